@@ -15,12 +15,12 @@ def strip_white_space(text: Column) -> Column:
 
 def fixed_decimals(number: str, places: int) -> Column:
     """A SQL expression's value rounded half-even to so many decimals. Zero has no sign."""
-    return F.expr(f"nvl2({number}, format_string('%.{places}f', bround({number}, {places}) + 0D), NULL)")
+    return F.expr(f"replace(format_number(bround({number}, {places}) + 0D, {places}), ',', '')")
 
 
 def grouped_whole(number: str) -> Column:
     """A SQL expression's value rounded half-even to a whole number, with a space between thousands."""
-    return F.expr(f"nvl2({number}, replace(format_string('%,.0f', bround({number}) + 0D), ',', ' '), NULL)")
+    return F.expr(f"replace(format_number(rint({number}) + 0D, 0), ',', ' ')")
 
 
 def plain_decimal(number: str) -> Column:

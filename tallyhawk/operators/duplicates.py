@@ -28,7 +28,7 @@ def group_duplicates(invoices: DataFrame, window_days: int = WINDOW_DAYS) -> Dat
     No pairs are formed. Bills are counted per day first, so a chain of any size costs one row per day.
     """
     days = (
-        comparable_bills(invoices)
+        _with_repeated_price(comparable_bills(invoices))
         .groupBy(*_PRICE_AND_DAY)
         .agg(F.count("*").alias("n"), F.min("invoice_id").alias("first_id"))
     )
@@ -59,10 +59,7 @@ def pair_duplicates(invoices: DataFrame, earlier: DataFrame | None = None, windo
     bills = comparable_bills(invoices).withColumn("is_new", F.lit(True))
     if earlier is not None:
         bills = bills.union(_with_price_among(comparable_bills(earlier), bills).withColumn("is_new", F.lit(False)))
-    bills = bills.withColumn("price_hash", F.xxhash64(*PRICE))
-    repeated = bills.groupBy("price_hash").count().where("count > 1")
-    repeated = repeated.selectExpr("price_hash", f"ceil(count / {BILLS_PER_BLOCK}) AS n_blocks")
-    suspects = join_lookup(bills, repeated, ["price_hash"], "inner")
+    suspects = _with_repeated_price(bills).withColumn("n_blocks", F.expr(f"ceil(n_alike / {BILLS_PER_BLOCK})"))
 
     def side(name: str, other: str, periods: Column) -> DataFrame:
         return suspects.select(
@@ -140,6 +137,13 @@ def find_id_collisions(history: DataFrame, batches: DataFrame) -> DataFrame:
     return collisions.where("n_rows > 1")
 
 
+def _with_repeated_price(bills: DataFrame) -> DataFrame:
+    """Narrow bills down to those that may share a vendor and amount, `n_alike` in all. Only hashes are counted."""
+    hashed = bills.withColumn("price_hash", F.xxhash64(*PRICE))
+    repeated = hashed.groupBy("price_hash").agg(F.count("*").alias("n_alike")).where("n_alike > 1")
+    return join_lookup(hashed, repeated, ["price_hash"], "inner")
+
+
 def _with_price_among(bills: DataFrame, others: DataFrame) -> DataFrame:
     """Narrow bills down to those that may share a vendor and amount with one of the others, by an 8-byte hash."""
     price_hash = F.xxhash64(*PRICE).alias("price_hash")

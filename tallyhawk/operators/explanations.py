@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhawk.functions import prompts, replies
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.review import QUEUE_LENGTH, queue_head, rank_queue
-from tallyhawk.operators.vendor_history import attach_vendor_history
+from tallyhawk.operators.vendor_history import attach_vendor_history, history_of_vendors
 from tallyhawk.session import run_together
 from tallyhawk.sources.chat_backends import ChatBackend
 from tallyhawk.sources.scratch import materialize
@@ -26,7 +26,7 @@ def build_requests(
     """
     message = prompts.invoice_message(queue.columns)
     if history is not None:
-        queue = attach_vendor_history(queue, history)
+        queue = attach_vendor_history(queue, history_of_vendors(history, queue))
         message = F.concat_ws("\n", message, prompts.vendor_context())
     messages = queue.withColumn("user_message", message)
     return messages.withColumn("request_body", prompts.request_body(F.col("user_message"), settings))
@@ -93,4 +93,6 @@ def _explain(queue: DataFrame, history: DataFrame | None, backend: ChatBackend |
     if backend is None:
         notice = {"status": F.lit(BACKEND_DOWN), "explanation": F.lit(BACKEND_DOWN_NOTICE)}
         return build_requests(queue, history).withColumns(notice)
-    return explain_requests(build_requests(queue, history, backend.settings), backend)
+    requests = build_requests(queue, history, backend.settings)
+    # A backend may read the requests twice, and the history should not be summarised twice for that.
+    return explain_requests(requests if history is None else materialize(requests), backend)

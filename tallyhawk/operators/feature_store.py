@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.signals import utc_midnight
 from tallyhawk.operators.joins import join_lookup
-from tallyhawk.operators.merging import merge_latest
-from tallyhawk.operators.ordering import latest_rows, plan_slices, running_maximum
+from tallyhawk.operators.ordering import latest_rows, running_maximum
+from tallyhawk.operators.slicing import plan_slices
 from tallyhawk.schemas import FEATURES, SERVED_FEATURES
 
 TIME_TO_LIVE = timedelta(days=365)
@@ -35,14 +35,14 @@ def serving_view(stored: DataFrame, *extra: str, features: Sequence[str] = FEATU
     return stored.selectExpr("invoice_id", "event_timestamp", *served, *extra)
 
 
-def current_features(log: DataFrame, arrival: str = "pushed_at") -> DataFrame:
-    """The winning row of each invoice."""
-    return latest_rows(_servable(log), ["invoice_id"], ["event_timestamp", arrival])
+def servable(rows: DataFrame) -> DataFrame:
+    """The rows that have an event time."""
+    return rows.where("event_timestamp IS NOT NULL")
 
 
-def upsert_features(snapshot: DataFrame | None, rows: DataFrame, arrival: str = "pushed_at") -> DataFrame:
-    """A snapshot with the rows merged in, and each invoice's `outcome`. A late row with an older event time loses."""
-    return merge_latest(snapshot, _servable(rows), ["event_timestamp", arrival])
+def current_features(log: DataFrame, arrival: str = "pushed_at") -> DataFrame:
+    """The winning row of each invoice."""
+    return latest_rows(servable(log), ["invoice_id"], ["event_timestamp", arrival])
 
 
 def features_at_cutoff(log: DataFrame, cutoff: datetime, time_to_live: timedelta = TIME_TO_LIVE) -> DataFrame:
@@ -70,14 +70,13 @@ def features_as_of(
     """
     stored = ["event_timestamp", "pushed_at", *FEATURES]
     visible_from = F.greatest("event_timestamp", "pushed_at") if pushed_by_then else F.col("event_timestamp")
-    versions = _servable(log).select(
+    versions = servable(log).select(
         "invoice_id", F.unix_micros(visible_from).alias("_moment"), F.struct(*stored).alias("_best")
     )
     timeline = requests.withColumn("_moment", F.unix_micros("requested_at")).unionByName(versions, True)
     # A feature row has a null request id, so it sorts before the requests of its own instant.
-    order = ["_moment", "request_id"]
-    slicing = plan_slices(timeline, ["invoice_id"], order)
-    answered = running_maximum(timeline.distinct(), ["invoice_id"], order, "_best", slicing)
+    slicing = plan_slices(timeline, ["invoice_id"], ["_moment", "request_id"])
+    answered = running_maximum(timeline.distinct(), slicing, "_best")
 
     is_alive = f"_moment - unix_micros(_best.event_timestamp) <= {time_to_live // timedelta(microseconds=1)}"
     return answered.where("request_id IS NOT NULL").selectExpr(
@@ -111,9 +110,5 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp")
 
 
-def _servable(rows: DataFrame) -> DataFrame:
-    return rows.where("event_timestamp IS NOT NULL")
-
-
 def _as_served(feature: str, prefix: str = "") -> str:
     return f"try_cast({prefix}{feature} AS {SERVED_FEATURES[feature]})"

@@ -79,7 +79,7 @@ def fit_forest(
     n_rows, scaler = run_together(rows.sparkSession, rows.count, lambda: fit_scaler(rows, columns))
     if n_rows < 2:
         raise ValueError(f"an isolation forest needs at least two rows, not {n_rows}")
-    sample_size, seed, node_columns = min(params.max_samples, n_rows), params.seed, list(TREE_NODES)
+    seed, node_columns = params.seed, list(TREE_NODES)
 
     def grow(sample: pa.Table) -> pa.Table:
         tree_no = sample["tree_no"][0].as_py()
@@ -88,9 +88,25 @@ def fit_forest(
         arrays = [[tree_no] * len(node_no), node_no, pa.array(feature, pa.int32()), cut, pa.array(size, pa.int32())]
         return pa.table(arrays, names=node_columns)
 
-    samples = _sample_per_tree(rows.select(*key, *columns), n_rows, sample_size, params, key)
+    samples = sample_per_tree(rows.select(*key, *columns), n_rows, params, key)
     nodes = scaler.transform(samples.drop(*key)).groupBy("tree_no").applyInArrow(grow, ddl(TREE_NODES))
-    return Forest(scaler, nodes.toArrow(), sample_size)
+    return Forest(scaler, nodes.toArrow(), min(params.max_samples, n_rows))
+
+
+def sample_per_tree(rows: DataFrame, n_rows: int, params: ForestParams, key: Sequence[str]) -> DataFrame:
+    """Draw the sample of each `tree_no` while shuffling only a few rows per sampled row, however large the table is.
+
+    Rows are dealt at random into pools that are all but certain to hold a sample (the odds against are below
+    1e-25). Tree t draws from pool t modulo the number of pools; on a large table most pools serve no tree.
+    """
+    n_pools = max(n_rows // max(2 * params.max_samples, params.max_samples + 256), 1)
+    pooled = rows.withColumn("pool", Draws(params.seed, key).index("pool", n_pools)).where(f"pool < {params.n_trees}")
+    candidates = pooled.withColumn("tree_no", F.expr(f"explode(sequence(pool, {params.n_trees - 1}L, {n_pools}L))"))
+    shuffled = Window.partitionBy("tree_no").orderBy(Draws(params.seed, ["tree_no", *key]).bits("sample"), *key)
+    # A stated partition count keeps adaptive execution from merging these small, slow groups into one task.
+    n_tasks = min(params.n_trees, rows.sparkSession.sparkContext.defaultParallelism)
+    drawn = candidates.repartition(n_tasks, "tree_no").withColumn("draw_no", F.row_number().over(shuffled))
+    return drawn.where(f"draw_no <= {params.max_samples}").drop("pool", "draw_no")
 
 
 def collect_nodes(nodes: DataFrame) -> pa.Table:
@@ -142,24 +158,6 @@ def mean_path_length_by_choice(
     return path_length(choice.cast("int"), F.when(choice.isNotNull(), vector.cast("array<double>")))
 
 
-def _sample_per_tree(
-    rows: DataFrame, n_rows: int, sample_size: int, params: ForestParams, key: Sequence[str]
-) -> DataFrame:
-    """Draw each tree's sample while shuffling only a few rows per sampled row, however large the table is.
-
-    Rows are dealt at random into pools that are all but certain to hold a sample (the odds against are below
-    1e-25). Tree t draws from pool t modulo the number of pools; on a large table most pools serve no tree.
-    """
-    n_pools = max(n_rows // max(2 * sample_size, sample_size + 256), 1)
-    pooled = rows.withColumn("pool", Draws(params.seed, key).index("pool", n_pools)).where(f"pool < {params.n_trees}")
-    candidates = pooled.withColumn("tree_no", F.expr(f"explode(sequence(pool, {params.n_trees - 1}L, {n_pools}L))"))
-    shuffled = Window.partitionBy("tree_no").orderBy(Draws(params.seed, ["tree_no", *key]).bits("sample"), *key)
-    # A stated partition count keeps adaptive execution from merging these small, slow groups into one task.
-    n_tasks = min(params.n_trees, rows.sparkSession.sparkContext.defaultParallelism)
-    drawn = candidates.repartition(n_tasks, "tree_no").withColumn("draw_no", F.row_number().over(shuffled))
-    return drawn.where(f"draw_no <= {sample_size}").drop("pool", "draw_no")
-
-
 def _index_parts(nodes: pa.Table) -> list[pa.Table]:
     """Split the nodes into runs of whole trees with about `NODES_PER_INDEX` nodes each."""
     _, tree_of_node, sizes = np.unique(nodes["tree_no"].to_numpy(), return_inverse=True, return_counts=True)

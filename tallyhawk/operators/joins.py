@@ -5,29 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.sizing import fits_broadcast, measured
+from tallyhawk.operators.slicing import has_key_hash
 from tallyhawk.session import rows_per_task
-from tallyhawk.sources.scratch import materialize
 
 # Any key that is not among this many busiest ones holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A table whose size estimate can be acted on.
-
-    Spark takes an aggregate to be about as large as its input. Unless even that is small, the table is written
-    out, and the size of its files speaks for it from then on.
-    """
-    return table if fits_broadcast(table) or _is_plain_scan(table) else materialize(table)
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, row_id: str = "invoice_id"
 ) -> DataFrame:
@@ -45,9 +31,9 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, list(keys), how)
     n_salts = min(max(hot.values()) // rows_per_task(rows.sparkSession) + 1, MAX_SALTS)
-    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
-    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, int(pmod(xxhash64({row_id}), {n_salts})), 0)"))
-    repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0)))"))
+    salts = F.when(has_key_hash(keys, list(hot)), n_salts).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -56,7 +42,3 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = counts.where(F.col("count") > rows_per_task(rows.sparkSession))
     return dict(hot.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).collect())
-
-
-def _is_plain_scan(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().optimizedPlan().children().isEmpty()

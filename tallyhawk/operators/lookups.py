@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import fits_broadcast, join_lookup, measured
-from tallyhawk.operators.ordering import number_rows
+from tallyhawk.operators.joins import join_lookup
+from tallyhawk.operators.ordering import number_summary_rows
+from tallyhawk.operators.sizing import fits_broadcast, measured
 from tallyhawk.session import run_together
+from tallyhawk.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def fit_category_stats(invoices: DataFrame) -> DataFrame:
 def index_categories(invoices: DataFrame) -> DataFrame:
     """The distinct categories, numbered from 0 in code-point order."""
     categories = invoices.where("category IS NOT NULL").select("category").distinct()
-    numbered = number_rows(categories, [], ["category"], "position")
+    numbered = number_summary_rows(categories, ["category"], "position")
     return numbered.selectExpr("category", "int(position - 1) AS category_idx")
 
 
@@ -78,12 +80,13 @@ def trim_category_stats(invoices: DataFrame, *, max_deviations: float = 3.0, max
         F.expr("first(n_rounds) + int(count(*) < first(kept.n_amounts)) AS n_rounds"),
     ]
 
-    state = measured(amounts.groupBy("category").agg(kept, F.count("*").alias("n_amounts"), F.lit(0).alias("n_rounds")))
+    untrimmed = amounts.groupBy("category").agg(kept, F.count("*").alias("n_amounts"), F.lit(0).alias("n_rounds"))
+    state = measured(untrimmed)
     # The state keeps its size from pass to pass, so one check covers them all.
     is_small = fits_broadcast(state)
     for _ in range(max_passes):
         joined = amounts.join(F.broadcast(state), "category") if is_small else join_lookup(amounts, state, ["category"])
-        state = joined.where(stays).groupBy("category").agg(*next_state)
+        state = checkpoint(joined.where(stays).groupBy("category").agg(*next_state))
     return state.selectExpr(
         "category",
         "n_amounts",

@@ -5,26 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.ordering import latest_rows
-
 
 def merge_latest(stored: DataFrame | None, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
-    """Per invoice the whole row that is greatest in the `recency` columns, null being the least.
+    """Of two tables with one row per invoice, the whole row that is greatest in the `recency` columns.
 
-    `outcome` tells whether the row was "inserted", "updated" or "kept". A change that is as recent as the stored
-    row replaces it, so a corrected rerun takes effect while an unchanged one keeps everything.
+    Null is the least recent. `outcome` tells whether the row was "inserted", "updated" or "kept". A change that is
+    as recent as the stored row replaces it, so a corrected rerun takes effect while an unchanged one keeps everything.
     """
-    newest = latest_rows(changes, ["invoice_id"], recency)
     if stored is None:
-        return newest.withColumn("outcome", F.lit("inserted"))
+        return changes.withColumn("outcome", F.lit("inserted"))
 
     values = [name for name in changes.columns if name != "invoice_id"]
     old = stored.select("invoice_id", F.struct(*values).alias("old"))
-    new = newest.select("invoice_id", F.struct(*values).alias("new"))
+    new = changes.select("invoice_id", F.struct(*values).alias("new"))
     old_age, new_age = (f"struct({', '.join(f'{side}.{name}' for name in recency)})" for side in ("old", "new"))
     outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {new_age} >= {old_age} AND new != old THEN 'updated' END"
-    return (
-        old.join(new, "invoice_id", "full")
-        .withColumn("outcome", F.expr(f"coalesce({outcome}, 'kept')"))
-        .selectExpr("invoice_id", *(f"if(outcome = 'kept', old.{name}, new.{name}) AS {name}" for name in values), "outcome")
-    )
+    merged = old.join(new, "invoice_id", "full").withColumn("outcome", F.expr(f"coalesce({outcome}, 'kept')"))
+    winners = (f"if(outcome = 'kept', old.{name}, new.{name}) AS {name}" for name in values)
+    return merged.selectExpr("invoice_id", *winners, "outcome")

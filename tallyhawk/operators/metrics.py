@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import join_lookup, measured
-from tallyhawk.operators.ordering import plan_slices, running_totals, top_rows
+from tallyhawk.operators.joins import join_lookup
+from tallyhawk.operators.ordering import running_totals, top_rows
 from tallyhawk.operators.quantiles import RankedValues
+from tallyhawk.operators.slicing import plan_slices
 
 MIN_ROC_AUC = 0.85
 REVIEW_DEPTHS = (50, 100, 200, 500)
@@ -39,8 +40,7 @@ def score_ladder(rows: DataFrame, keys: Sequence[str] = (), score: str = "anomal
         "false_positives": F.col("n_negative"),
         "step_no": F.expr("int(score IS NOT NULL)"),
     }
-    highest_first = [F.expr("-score")]
-    return running_totals(steps, keys, highest_first, terms, plan_slices(scores, keys, highest_first))
+    return running_totals(steps, plan_slices(scores, keys, [F.expr("-score")]), terms)
 
 
 def total_of(count: str) -> Column:
@@ -171,7 +171,7 @@ def approximate_cutoff(
     """
     cutoffs = rows.groupBy(*keys).agg(F.percentile_approx(score, 1 - contamination, SKETCH_ACCURACY).alias("threshold"))
     return (
-        join_lookup(rows, measured(cutoffs), keys)
+        join_lookup(rows, cutoffs, keys)
         .groupBy(*keys)
         .agg(
             F.count(score).alias("n_scores"),

@@ -1,111 +1,64 @@
 """Ranks and running aggregates that hold up when one group is far too large for a task.
 
-A plain window sends each group to a single task. Here the sort order is first cut into slices of about equal size,
-so a large group spans many slices. The window runs inside each slice, and a table of per-slice subtotals supplies
-what the group's other slices add. The rows are shuffled once, and results do not depend on where the cuts fall.
-
-Unless a function says otherwise, `order` is a list of ascending sort expressions (negate a number to reverse it).
-It should tell the rows of a group apart, because equal rows share a slice. Rows with a null key belong to no group.
+A plain window sends each group to a single task. Here a large group is first cut into slices along its order. The
+window runs inside each slice, and a small table of per-slice subtotals supplies what the other slices add. The rows
+are shuffled once, and results do not depend on where the cuts fall. Rows with a null key belong to no group.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from tallyhawk.session import rows_per_task
 
-Order = Sequence[Column | str]
+from tallyhawk.operators.sizing import fits_broadcast, measured
+from tallyhawk.operators.slicing import SLICE, Order, Slicing, plan_slices
 
-SLICE = "_slice"
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 16
 # Up to this rank, Spark drops the surplus rows of a group in each input partition, before the shuffle.
 EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-@dataclass(frozen=True)
-class Slicing:
-    """A cut of a sort order. `number` is a row's slice, which never decreases along the order of its group."""
-
-    number: Column
-    count: int
-
-
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing:
-    """Choose cuts from a sample of at most about `MAX_SLICES * SAMPLES_PER_SLICE` sort keys.
-
-    The cuts become a constant in the plan, so a row lands in the same slice however often it is recomputed.
-    """
-    n_rows = rows.count()
-    count = min(max(math.ceil(n_rows / rows_per_task(rows.sparkSession)), 1), MAX_SLICES)
-    parts = [F.xxhash64(*keys)] if keys else []
-    parts += [F.col(part) if isinstance(part, str) else part for part in order]
-    sort_key = F.struct(*(part.alias(f"k{i}") for i, part in enumerate(parts)))
-    sort_keys = rows.select(sort_key.alias("sort_key"))
-
-    cuts_json = "[]"
-    if count > 1:
-        sample = sort_keys.sample(min(1.0, count * SAMPLES_PER_SLICE / n_rows), seed=0)
-        evenly_spaced = f"transform(sequence(1L, {count - 1}L), i -> get(sample, int(i * size(sample) DIV {count})))"
-        cuts_json = (
-            sample.agg(F.sort_array(F.collect_list("sort_key")).alias("sample"))
-            .selectExpr(f"to_json({evenly_spaced})")
-            .first()[0]
-        )
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sort_keys.schema["sort_key"].dataType))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= sort_key, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range((count - 1).bit_length()))]
-    return Slicing(F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), bisect), count)
-
-
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, terms: Mapping[str, Column], slicing: Slicing | None = None
-) -> DataFrame:
+def running_totals(rows: DataFrame, slicing: Slicing, terms: Mapping[str, Column]) -> DataFrame:
     """For each named term add `<name>`, its sum up to and including the row, and `<name>_total`, its group's sum.
 
-    Pass a `slicing` when it can be planned on something cheaper than `rows`, such as the input of an aggregation.
+    The slicing may have been planned on something cheaper than `rows`, such as the input of an aggregation.
     """
-    slicing = slicing or plan_slices(rows, keys, order)
-    sliced = rows.withColumn(SLICE, slicing.number)
-    so_far = _up_to_row(keys, order)
+    sliced = slicing.assign(rows)
+    so_far = _up_to_row(slicing)
     whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     result = sliced.select(
         "*",
         *(F.sum(term).over(so_far).alias(name) for name, term in terms.items()),
         *(F.sum(term).over(whole_slice).alias(f"{name}_total") for name, term in terms.items()),
     )
-    columns = {name: F.col(name) for name in result.columns if name != SLICE}
-    if slicing.count > 1:
-        result = _join_other_slices(result, sliced, keys, F.sum, terms)
-        for name in terms:
-            columns[name] = F.expr(f"{name} + coalesce(_earlier_{name}, 0) AS {name}")
-            columns[f"{name}_total"] = F.expr(f"coalesce(_overall_{name}, {name}_total) AS {name}_total")
-    return result.select(*columns.values())
+    if not slicing.cuts:
+        return result.drop(SLICE)
+    return _join_other_slices(result, sliced, slicing, F.sum, terms).selectExpr(
+        *rows.columns,
+        *(f"{name} + coalesce(_earlier_{name}, 0) AS {name}" for name in terms),
+        *(f"coalesce(_overall_{name}, {name}_total) AS {name}_total" for name in terms),
+    )
 
 
-def running_maximum(
-    rows: DataFrame, keys: Sequence[str], order: Order, column: str, slicing: Slicing | None = None
-) -> DataFrame:
+def running_maximum(rows: DataFrame, slicing: Slicing, column: str) -> DataFrame:
     """Replace a column by its greatest non-null value up to and including each row."""
-    slicing = slicing or plan_slices(rows, keys, order)
-    sliced = rows.withColumn(SLICE, slicing.number)
-    result = sliced.withColumn(column, F.max(column).over(_up_to_row(keys, order)))
-    if slicing.count > 1:
-        result = _join_other_slices(result, sliced, keys, F.max, {column: F.col(column)})
+    sliced = slicing.assign(rows)
+    result = sliced.withColumn(column, F.max(column).over(_up_to_row(slicing)))
+    if slicing.cuts:
+        result = _join_other_slices(result, sliced, slicing, F.max, {column: F.col(column)})
         result = result.withColumn(column, F.greatest(column, f"_earlier_{column}"))
     return result.select(*rows.columns)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1 without gaps, as a bigint."""
-    return running_totals(rows, keys, order, {name: F.lit(1)}).drop(f"{name}_total")
+    return _numbered(rows, plan_slices(rows, keys, order), name)
+
+
+def number_summary_rows(summary: DataFrame, order: Order, name: str) -> DataFrame:
+    """`number_rows` over an aggregate that is usually tiny. If its size confirms that, it is not sliced."""
+    summary = measured(summary)
+    slicing = Slicing([], order) if fits_broadcast(summary) else plan_slices(summary, [], order)
+    return _numbered(summary, slicing, name)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: str = "rank") -> DataFrame:
@@ -113,40 +66,47 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: s
     if n > int(rows.sparkSession.conf.get(EARLY_LIMIT_SETTING)):
         numbered = number_rows(rows, keys, order, name)
         return numbered.where(f"{name} <= {n}").withColumn(name, F.col(name).cast("int"))
-    if not keys:
-        rows = rows.orderBy(*order).limit(n)
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"{name} <= {n}")
+    return _first_rows(rows if keys else rows.orderBy(*order).limit(n), keys, order, n, name)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The row of each group that is greatest in the `recency` columns, null being the least."""
-    return top_rows(rows, keys, [F.desc(column) for column in recency], 1, "_recency").drop("_recency")
+    return _first_rows(rows, keys, [F.desc(column) for column in recency], 1, "_recency").drop("_recency")
+
+
+def _numbered(rows: DataFrame, slicing: Slicing, name: str) -> DataFrame:
+    return running_totals(rows, slicing, {name: F.lit(1)}).drop(f"{name}_total")
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"{name} <= {n}")
 
 
-def _up_to_row(keys: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _up_to_row(slicing: Slicing) -> WindowSpec:
+    in_slice = Window.partitionBy(*slicing.keys, SLICE).orderBy(*slicing.order)
+    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _join_other_slices(
     result: DataFrame,
     sliced: DataFrame,
-    keys: Sequence[str],
+    slicing: Slicing,
     combine: Callable[[Column | str], Column],
     terms: Mapping[str, Column],
 ) -> DataFrame:
     """Give the rows of split groups each term combined over the group's earlier slices and over all its slices.
 
-    A cut splits one group at most, so the broadcast subtotals have no more than `2 * MAX_SLICES` rows.
+    The broadcast table has one row per slice of a split group, and so fewer than `2 * MAX_SLICES`.
     """
-    subtotals = sliced.groupBy(*keys, SLICE).agg(*(combine(term).alias(name) for name, term in terms.items()))
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    slice_key = [*slicing.keys, SLICE]
+    per_slice = sliced.where(slicing.is_split()).groupBy(*slice_key)
+    subtotals = per_slice.agg(*(combine(term).alias(name) for name, term in terms.items()))
+    by_slice = Window.partitionBy(*slicing.keys).orderBy(SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     overall = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = subtotals.select(
-        *keys,
-        SLICE,
-        F.count("*").over(overall).alias("_n_slices"),
+        *slice_key,
         *(combine(name).over(earlier).alias(f"_earlier_{name}") for name in terms),
         *(combine(name).over(overall).alias(f"_overall_{name}") for name in terms),
     )
-    return result.join(F.broadcast(carried.where("_n_slices > 1")), [*keys, SLICE], "left")
+    return result.join(F.broadcast(carried), slice_key, "left")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions import signals
 from tallyhawk.functions.draws import Draws
-from tallyhawk.operators.ordering import number_rows, top_rows
-from tallyhawk.sources.scratch import materialize
+from tallyhawk.operators.ordering import number_summary_rows, top_rows
 
 HISTOGRAM_BINS = 60
 
@@ -33,9 +32,8 @@ def summarize_categories(invoices: DataFrame, *, count_red_flags: bool = False)
     if count_red_flags:
         measures["n_red_flags"] = F.count_if(signals.has_red_flag())
     by_category = invoices.where("category IS NOT NULL").groupBy("category")
-    # Stored first, because a sum of doubles may differ in its last bits each time it is computed.
-    totals = materialize(by_category.agg(*(measure.alias(name) for name, measure in measures.items())))
-    ranked = number_rows(totals, [], [F.expr("-total_czk"), "category"], "rank")
+    totals = by_category.agg(*(measure.alias(name) for name, measure in measures.items()))
+    ranked = number_summary_rows(totals, [F.expr("-total_czk"), "category"], "rank")
     return ranked.selectExpr("category", "int(rank) AS rank", *measures)
 
 

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.ordering import plan_slices
+from tallyhawk.operators.slicing import SLICE, count_tasks, plan_slices
 
 # The task-side functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,22 +24,26 @@ def running_middle_values(rows: DataFrame, *, key: str, day: str, value: str, ro
 
     An odd number of values gives one row and an even number two, so the median is the average of a day's rows.
     """
-    values = rows.selectExpr(f"{key} AS key", f"{day} AS day", f"{value} AS value", f"xxhash64({row_id}) AS tie").dropna()
+    values = rows.select(key, day, value, F.xxhash64(row_id)).toDF("key", "day", "value", "tie").dropna()
     slicing = plan_slices(values, ["key"], ["value", "tie"])
-    sliced = values.select("key", "day", "value", slicing.number.alias("slice"))
+    sliced = slicing.assign(values).select("key", "day", "value", F.col(SLICE).alias("slice"))
     entries = sliced.selectExpr("*", "0L AS n_lower", "0L AS n_higher")
-    if slicing.count > 1:
-        entries = entries.unionByName(_counts_from_other_slices(sliced), allowMissingColumns=True)
-    middles = entries.groupBy("slice").applyInArrow(_middles_in_slice, "key string, day date, middle double")
+    if slicing.cuts:
+        counts = _counts_from_other_slices(sliced.where(slicing.is_split()))
+        entries = entries.unionByName(counts, allowMissingColumns=True)
+    # Each slice of a split key is a part by itself. Whole keys are dealt into parts of about the same size.
+    shared_part = F.expr(f"-1 - pmod(xxhash64(key), {count_tasks(values, values.count())})")
+    parts = entries.withColumn("part", F.when(slicing.is_split(), F.col("slice")).otherwise(shared_part))
+    middles = parts.groupBy("part").applyInArrow(_middles_in_part, "key string, day date, middle double")
     return middles.toDF(key, day, "middle")
 
 
 def _counts_from_other_slices(sliced: DataFrame) -> DataFrame:
     """For every day and slice of a split key, how many of that day's values lie in lower and in higher slices."""
+    cells = sliced.groupBy("key", "day", "slice").agg(F.count("*").alias("n"))
+    # There are fewer split keys than `slicing.MAX_SLICES`.
     spans = sliced.groupBy("key").agg(F.min("slice").alias("first"), F.max("slice").alias("last"))
-    # A cut splits one key at most, so there are fewer of these than `ordering.MAX_SLICES`.
-    split = sliced.join(F.broadcast(spans.where("first < last")), "key")
-    filled = split.groupBy("key", "day", "first", "last", "slice").agg(F.count("*").alias("n"))
+    filled = cells.join(F.broadcast(spans), "key")
     by_slice = Window.partitionBy("key", "day").orderBy("slice")
     whole_day = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Each filled slice also speaks for the empty ones below it, and the highest for those above.
@@ -47,7 +51,9 @@ def _counts_from_other_slices(sliced: DataFrame) -> DataFrame:
         F.coalesce(F.lag("slice").over(by_slice) + 1, "first"),
         F.when(F.lead("slice").over(by_slice).isNull(), F.col("last")).otherwise(F.col("slice")),
     )
-    counted = filled.withColumns({"through": F.sum("n").over(by_slice), "total": F.sum("n").over(whole_day), "reach": reach})
+    counted = filled.withColumns(
+        {"through": F.sum("n").over(by_slice), "total": F.sum("n").over(whole_day), "reach": reach}
+    )
     return counted.withColumn("target", F.explode("reach")).selectExpr(
         "key",
         "day",
@@ -57,7 +63,8 @@ def _counts_from_other_slices(sliced: DataFrame) -> DataFrame:
     )
 
 
-def _middles_in_slice(entries: pa.Table) -> pa.Table:
+def _middles_in_part(entries: pa.Table) -> pa.Table:
+    """The middle values that lie among these entries, which hold at most one slice of any key."""
     key_no = entries["key"].combine_chunks().dictionary_encode().indices.to_numpy()
     day = entries["day"].cast(pa.int32()).to_numpy()
     order = np.lexsort((day, key_no))

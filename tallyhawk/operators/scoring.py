@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhawk.operators.features import FeatureSet, add_features
 from tallyhawk.operators.forest import Forest, mean_path_length, mean_path_length_by_choice, raw_score
 from tallyhawk.operators.lookups import Lookups
+from tallyhawk.operators.sizing import spread_out
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Bundle:
 
 def score_invoices(invoices: DataFrame, bundle: Bundle) -> DataFrame:
     """Add the features, `raw_score`, `anomaly_score` and `is_flagged`. Nothing is refitted, so streams work too."""
-    features = add_features(invoices, bundle.lookups, bundle.feature_set)
+    features = add_features(spread_out(invoices), bundle.lookups, bundle.feature_set)
     return apply_threshold(add_raw_score(features, bundle.forest), bundle.threshold)
 
 

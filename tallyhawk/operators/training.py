@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tallyhawk.operators import metrics
-from tallyhawk.operators.features import FULL, FeatureSet, fit_features
+from tallyhawk.operators.features import FULL, FeatureSet, add_features
 from tallyhawk.operators.forest import Forest, ForestParams, fit_forest
-from tallyhawk.operators.lookups import Lookups
+from tallyhawk.operators.lookups import Lookups, fit_lookups
 from tallyhawk.operators.scoring import Bundle, add_raw_score, apply_threshold
+from tallyhawk.operators.sizing import spread_out
 from tallyhawk.schemas import FEATURES
 from tallyhawk.sources.scratch import materialize
 
@@ -44,7 +45,8 @@ def training_features(
     invoices: DataFrame, feature_set: FeatureSet = FULL, keep: Sequence[str] = ("invoice_id",)
 ) -> tuple[DataFrame, Lookups]:
     """Fit the lookups and store the features, the `keep` columns and any label, so that the joins run only once."""
-    features, lookups = fit_features(invoices, feature_set=feature_set)
+    lookups = fit_lookups(invoices)
+    features = add_features(spread_out(invoices), lookups, feature_set)
     label = ["is_anomaly"] if "is_anomaly" in invoices.columns else []
     return materialize(features.select(*keep, *label, *FEATURES)), lookups
 

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions import signals
-from tallyhawk.operators.joins import fits_broadcast, join_lookup
+from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.ordering import running_totals, top_rows
 from tallyhawk.operators.quantiles import RankedValues, quantile_without
 from tallyhawk.operators.running_median import running_middle_values
+from tallyhawk.operators.sizing import measured
+from tallyhawk.operators.slicing import plan_slices
 
 AMOUNT_QUANTILES = {"amount_median": 0.5, "amount_p10": 0.1, "amount_p90": 0.9, "amount_max": 1.0}
 HABITS = (
@@ -61,29 +63,36 @@ def sketch_vendors(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
     )
 
 
+def history_of_vendors(history: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The part of a history that concerns the vendors of a few invoices. A large history is read only once."""
+    relevant = join_lookup(history, invoices.select("vendor").distinct(), ["vendor"], "left_semi")
+    return measured(relevant.select("invoice_id", "vendor", "category", "amount_czk", "issued_on", "po_number"))
+
+
 def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
     """Add `SUMMARY_COLUMNS`: the vendor's profile over the history, without a row that has the invoice's own id.
 
     For a vendor with no other history, `n_invoices` is 0, `is_new_vendor` is true and the rest is null.
     """
     history = history.where("vendor IS NOT NULL")
-    vendors = invoices.select("vendor")
-    if fits_broadcast(vendors):
-        history = history.join(F.broadcast(vendors), "vendor", "left_semi")
     flags = _counted_flags()
     own_row = F.struct("amount_czk", "category", "issued_on", *(flag.alias(name) for name, flag in flags.items()))
-    own_rows = history.select("invoice_id", "vendor", own_row.alias("own"))
-    joined = join_lookup(invoices, _digest(history), ["vendor"]).join(own_rows, ["invoice_id", "vendor"], "left")
+    resent = history.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+    own_rows = resent.select("invoice_id", "vendor", own_row.alias("own"))
+    joined = join_lookup(join_lookup(invoices, own_rows, ["invoice_id", "vendor"]), _digest(history), ["vendor"])
 
     def quantile(name: str, share: float) -> Column:
         without_own = quantile_without(share, f"{name}_neighbours", "n_amounts", "own.amount_czk")
         return F.when(F.isnull("own.amount_czk"), F.col(name)).otherwise(without_own)
 
-    contenders = "transform(top_categories, c -> struct(int(c.category <=> own.category) - c.n AS n, c.category))"
+    def contender(entry: str) -> str:
+        n = f"{entry}.n - int({entry}.category <=> own.category)"
+        return f"if({n} > 0, struct(-({n}) AS n, {entry}.category AS category), NULL)"
+
     remaining = joined.withColumns(
         {
             "n_invoices": F.expr("coalesce(n_invoices, 0L) - int(own IS NOT NULL)"),
-            "typical": F.expr(f"array_min(filter({contenders}, c -> c.n < 0))"),
+            "typical": F.least(*(F.expr(contender(f"get(top_categories, {i})")) for i in (0, 1))),
         }
     )
     habits = {
@@ -157,7 +166,8 @@ def from_new_vendors(invoices: DataFrame, history: DataFrame) -> DataFrame:
     """The invoices whose vendor has no history row under another id. An invoice without a vendor is one of them."""
     by_vendor = history.where("vendor IS NOT NULL").groupBy("vendor")
     known = by_vendor.agg(F.count("*").alias("_n"), F.expr("if(count(*) = 1, min(invoice_id), NULL) AS _only_id"))
-    return join_lookup(invoices, known, ["vendor"]).where("_n IS NULL OR _only_id = invoice_id").select(invoices.columns)
+    unknown = join_lookup(invoices, known, ["vendor"]).where("_n IS NULL OR _only_id = invoice_id")
+    return unknown.select(invoices.columns)
 
 
 def find_high_first_invoices(ledger: DataFrame, limit: float = signals.HIGH_AMOUNT_CZK) -> DataFrame:
@@ -193,8 +203,8 @@ def _digest(history: DataFrame) -> DataFrame:
 
 
 def _rank_amounts(history: DataFrame) -> DataFrame:
-    order = ["amount_czk", F.xxhash64("invoice_id")]
-    return running_totals(history, ["vendor"], order, {"amount_no": F.expr("int(amount_czk IS NOT NULL)")})
+    slicing = plan_slices(history, ["vendor"], ["amount_czk", F.xxhash64("invoice_id")])
+    return running_totals(history, slicing, {"amount_no": F.expr("int(amount_czk IS NOT NULL)")})
 
 
 def _count_categories(history: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.feature_store import feature_rows, instant, upsert_features
+from tallyhawk.operators.feature_store import current_features, feature_rows, instant, servable
 from tallyhawk.operators.features import FULL, FeatureSet, add_features, fit_features
 from tallyhawk.operators.lookups import Lookups
+from tallyhawk.operators.merging import merge_latest
+from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden
 from tallyhawk.sources.store import TableStore
 
 OFFLINE = "features"
@@ -44,8 +46,11 @@ def read_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def merge_into_snapshot(store: TableStore, rows: DataFrame, arrival: str = "pushed_at") -> DataFrame:
-    """Write the store's snapshot with the rows merged in. It takes effect when the caller commits."""
-    return store.replace(SNAPSHOT, upsert_features(store.read(SNAPSHOT) if SNAPSHOT in store else None, rows, arrival))
+    """Write the store's snapshot with the rows merged in. It takes effect when the caller commits.
+
+    A row that arrives later but has an older event time than the stored one loses.
+    """
+    return _merge(store, current_features(rows, arrival), arrival)
 
 
 def upsert_snapshot(rows: DataFrame, store_dir: str, arrival: str = "pushed_at") -> DataFrame:
@@ -77,11 +82,11 @@ def materialize_until(log: DataFrame, store_dir: str, end: datetime) -> DataFram
 def publish_history_features(features: DataFrame, store_dir: str) -> DataFrame:
     """Make a ledger's features the offline table and merge them into the snapshot, which is returned.
 
-    They have a null `batch_date` there, so a nightly batch with the same event time takes precedence.
+    The ledger has one row per id. Its `batch_date` is null, so a nightly batch with the same event time wins.
     """
+    rows = _replace_offline(feature_rows(features), store_dir)
     store = TableStore(features.sparkSession, store_dir)
-    rows = store.replace(OFFLINE, feature_rows(features))
-    snapshot = merge_into_snapshot(store, rows.withColumn("batch_date", F.lit(None).cast("date")), "batch_date")
+    snapshot = _merge(store, servable(rows).withColumn("batch_date", F.lit(None).cast("date")), "batch_date")
     store.commit()
     return snapshot
 
@@ -98,8 +103,13 @@ def fill_feature_store(history: DataFrame, batches: DataFrame, store_dir: str) -
     return publish_batch_features(add_features(batches, lookups), store_dir)
 
 
+def _merge(store: TableStore, changes: DataFrame, arrival: str) -> DataFrame:
+    return store.replace(SNAPSHOT, merge_latest(store.get(SNAPSHOT), changes, ["event_timestamp", arrival]))
+
+
 def _replace_offline(rows: DataFrame, store_dir: str) -> DataFrame:
     store = TableStore(rows.sparkSession, store_dir)
-    written = store.replace(OFFLINE, rows)
+    with overridden(rows.sparkSession, MICROSECOND_TIMESTAMPS):
+        written = store.replace(OFFLINE, rows)
     store.commit()
     return written

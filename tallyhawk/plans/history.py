@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.merging import merge_latest
+from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.schemas import BATCH, INVOICE
 from tallyhawk.sources.store import TableStore
 
@@ -17,10 +18,11 @@ def merge_batches(batches: DataFrame, history_dir: str, opening_ledger: DataFram
     changes nothing. While nothing is stored, the history is the `opening_ledger`, with a null `batch_date`.
     """
     store = TableStore(batches.sparkSession, history_dir)
-    stored = store.read(HISTORY) if HISTORY in store else None
+    stored = store.get(HISTORY)
     if stored is None and opening_ledger is not None:
         stored = opening_ledger.select(*INVOICE, F.lit(None).cast("date").alias("batch_date"))
-    history = store.replace(HISTORY, merge_latest(stored, batches.select(*BATCH), ["batch_date"]).drop("outcome"))
+    changes = latest_rows(batches.select(*BATCH), ["invoice_id"], ["batch_date"])
+    history = store.replace(HISTORY, merge_latest(stored, changes, ["batch_date"]).drop("outcome"))
     store.commit()
     return history
 

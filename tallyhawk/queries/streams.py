@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from the tables. Each is stopped half-way and started again for the rest."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,8 @@ from tallyhawk.streaming.scoring import read_scores, refresh_standing_queue, sco
 
 def score_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new invoice with its score, flag and reason, scored as its batch lands."""
-    bundle = read_newest_bundle(spark, data_dir)
-    output_dir = _backfill(spark, data_dir, "new_invoices", "batch_date", lambda rows, to: score_arrivals(rows, bundle, to))
+    job = partial(score_arrivals, bundle=read_newest_bundle(spark, data_dir))
+    output_dir = _backfill(spark, data_dir, "new_invoices", "batch_date", job)
     return read_scores(spark, output_dir).select(
         "batch_date", "invoice_id", "vendor", "amount_czk", "issued_on", "anomaly_score", "is_flagged", "reason"
     )
@@ -46,15 +47,17 @@ def stream_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor counts and category statistics over the ledger and the first arrival of each new id."""
-    ledger = read_table(spark, data_dir, "invoices")
-    store_dir = _backfill(spark, data_dir, "new_invoices", "batch_date", lambda rows, to: refresh_lookups(rows, ledger, to))
+    job = partial(refresh_lookups, history=read_table(spark, data_dir, "invoices"))
+    store_dir = _backfill(spark, data_dir, "new_invoices", "batch_date", job)
     lookups = read_refreshed_lookups(spark, store_dir)
     vendors = lookups.vendor_counts.selectExpr("'vendor' AS lookup", "vendor AS name", "n_invoices")
     categories = lookups.category_stats.selectExpr("'category' AS lookup", "category AS name", "* EXCEPT (category)")
     return vendors.unionByName(categories, allowMissingColumns=True)
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str, arrival: str, job: Callable[[DataFrame, str], None]) -> str:
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, arrival: str, job: Callable[[DataFrame, str], None]
+) -> str:
     """Replay a table through `job(stream, output_dir)` and return the output folder."""
     landing_dir, output_dir = scratch_path(spark, "landing"), scratch_path(spark, "stream")
 

@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK_SETTING = "spark.tallyhawk.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 50_000
 MAX_CONCURRENT_STEPS = 8
+# Spark's default is a legacy timestamp type that other Parquet readers do not take for UTC.
+MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def build_session(app_name: str = "tallyhawk", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running the jobs. Master, memory and partition counts come from `settings` or spark-submit."""
     defaults = {
+        **MICROSECOND_TIMESTAMPS,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

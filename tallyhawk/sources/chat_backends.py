@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhawk.functions.prompts import ChatSettings
-from tallyhawk.operators.joins import fits_broadcast
 from tallyhawk.operators.ordering import latest_rows
+from tallyhawk.operators.sizing import fits_broadcast
 from tallyhawk.sources.chat_service import HttpChatService, Send, call_in_turn
 from tallyhawk.sources.scratch import materialize
 

@@ -15,7 +15,14 @@ QUEUE_FILE_PREFIX = "review_queue_"
 # Naming the line separator stops the reader from rewriting the line breaks inside quoted fields.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # Left unset, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:

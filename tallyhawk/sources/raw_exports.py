@@ -22,6 +22,11 @@ _VALID_TEXT = {"double": r"\A-?\d++(\.\d++)?\z", "date": r"\A(?!0000)\d{4}-\d\d-
 _PROBLEMS = {"amount_czk": "amount", "issued_on": "date", "due_on": "date", "is_anomaly": "label"}
 
 
+def read_exports(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
+    """The `accepted_records` of a CSV file or of a folder of them."""
+    return accepted_records(parse_records(read_export_lines(spark, path)), strict=strict)
+
+
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of a folder of them, as `file_name`, `line_no` and `line`.
 
@@ -53,18 +58,23 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     The problems are "shape" (stray quotes, or neither 9 nor 11 fields), "id", "amount", "date" and "label".
     """
-    as_text = lines.where(is_record()).select(*PLACE, "line", F.explode(F.array(_fields())).alias("fields"))
     null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
-    text = {name: f"if(get(fields, {i}) IN ({null_words}), NULL, get(fields, {i}))" for i, name in enumerate(INVOICE)}
-    typed = {name: _typed(text[name], sql_type) for name, sql_type in INVOICE.items()}
     unreadable = " ".join(
-        f"WHEN {text[name]} IS NOT NULL AND {typed[name]} IS NULL THEN '{problem}'" for name, problem in _PROBLEMS.items()
+        f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{problem}'" for name, problem in _PROBLEMS.items()
     )
     problem = f"""
-        CASE WHEN fields IS NULL OR size(fields) NOT IN ({len(INVOICE_FIELDS)}, {len(INVOICE)}) THEN 'shape'
-             WHEN {text["invoice_id"]} IS NULL THEN 'id'
+        CASE WHEN n_fields NOT IN ({len(INVOICE_FIELDS)}, {len(INVOICE)}) THEN 'shape'
+             WHEN invoice_id IS NULL THEN 'id'
              {unreadable} END"""
-    return as_text.selectExpr(*PLACE, "line", *(f"{typed[name]} AS {name}" for name in INVOICE), f"{problem} AS problem")
+    records = (
+        lines.where(is_record())
+        .select(*PLACE, "line", _split_fields().alias("fields"))
+        .withColumns({"n_fields": F.size("fields")} | {name: _unquoted_field(i) for i, name in enumerate(INVOICE)})
+        .withColumns({f"{name}_text": F.expr(f"if({name} IN ({null_words}), NULL, {name})") for name in INVOICE})
+        .withColumns({name: _typed(f"{name}_text", sql_type) for name, sql_type in INVOICE.items()})
+    )
+    # A filter cannot be pushed through a generator, so one on the result does not parse each line a second time.
+    return records.select(*PLACE, "line", F.inline(F.array(F.struct(*INVOICE, F.expr(problem).alias("problem")))))
 
 
 def accepted_records(records: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -81,22 +91,24 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select(*PLACE, "line", "problem")
 
 
-def _fields() -> Column:
-    """The line's fields without their quotes, or null if its quotes are not in order.
-
-    The caller passes this through a generator, which keeps later filters from splitting the line again.
-    """
-    unquote = """if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+def _split_fields() -> Column:
+    """The line's fields as written, or none if its quotes are not in order."""
     return F.expr(
         f"""
         CASE WHEN NOT contains(line, '"') THEN split(line, ',')
-             WHEN line RLIKE r'{_RECORD}'
-             THEN transform(regexp_extract_all(line || ',', r'({_FIELD}),'), field -> {unquote}) END
+             WHEN line RLIKE r'{_RECORD}' THEN regexp_extract_all(line || ',', r'({_FIELD}),')
+             ELSE array() END
         """
     )
 
 
-def _typed(text: str, sql_type: str) -> str:
+def _unquoted_field(position: int) -> Column:
+    field = f"get(fields, {position})"
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
+
+
+def _typed(text: str, sql_type: str) -> Column:
     if sql_type == "string":
-        return text
-    return f"if({text} RLIKE r'{_VALID_TEXT[sql_type]}', try_cast({text} AS {sql_type}), NULL)"
+        return F.col(text)
+    return F.expr(f"if({text} RLIKE r'{_VALID_TEXT[sql_type]}', try_cast({text} AS {sql_type}), NULL)")

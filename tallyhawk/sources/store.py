@@ -41,6 +41,10 @@ class TableStore:
         paths = self.paths(name)
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
 
+    def get(self, name: str) -> DataFrame | None:
+        """A table's rows, or None if it has never been written."""
+        return self.read(name) if name in self else None
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in place of a table and return the table as written."""
         return self._write(name, rows, [])

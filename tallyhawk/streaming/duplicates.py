@@ -15,7 +15,7 @@ def alert_on_duplicates(batches: DataFrame, store_dir: str, window_days: int = W
     """
 
     def update(store: TableStore, rows: DataFrame) -> None:
-        pairs = pair_duplicates(rows, store.read("bills") if "bills" in store else None, window_days)
+        pairs = pair_duplicates(rows, store.get("bills"), window_days)
         alerts = pairs.selectExpr("least(first_id, second_id) AS id_a", "greatest(first_id, second_id) AS id_b")
         unreported = alerts.subtract(store.read("alerts")) if "alerts" in store else alerts.distinct()
         run_together(

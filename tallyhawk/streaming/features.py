@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.lookups import Lookups, amount_moments, count_vendors
-from tallyhawk.plans.feature_publishing import merge_into_snapshot
 from tallyhawk.operators.ordering import top_rows
+from tallyhawk.plans.feature_publishing import merge_into_snapshot
 from tallyhawk.session import run_together
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
@@ -17,7 +17,7 @@ def refresh_snapshot(pushes: DataFrame, store_dir: str) -> None:
     update_store(pushes, store_dir, merge_into_snapshot)
 
 
-def refresh_lookups(batches: DataFrame, history: DataFrame, store_dir: str) -> None:
+def refresh_lookups(batches: DataFrame, store_dir: str, history: DataFrame) -> None:
     """Add the waiting batches to stored vendor counts and category moments, which start from the history.
 
     Only an id's first arrival counts. Old invoices are never aggregated again; only their ids are consulted.
@@ -49,7 +49,8 @@ def _count_in(store: TableStore, invoices: DataFrame) -> None:
     by_category = invoices.where("category IS NOT NULL").groupBy("category")
     categories = by_category.agg(F.count("*").alias("n_invoices"), *amount_moments())
     if "counted_ids" in store:
-        vendors = vendors.union(store.read("vendor_counts")).groupBy("vendor").agg(F.sum("n_invoices").alias("n_invoices"))
+        by_vendor = vendors.union(store.read("vendor_counts")).groupBy("vendor")
+        vendors = by_vendor.agg(F.sum("n_invoices").alias("n_invoices"))
         categories = _pool_moments(categories.unionByName(store.read("category_moments")))
     run_together(
         invoices.sparkSession,

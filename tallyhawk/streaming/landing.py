@@ -13,7 +13,9 @@ from tallyhawk.sources.store import TableStore
 PROGRESS = "progress"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None
+) -> DataFrame:
     """The folder as a stream, oldest files first: all waiting files at once, or so many per micro-batch."""
     reader = spark.readStream.schema(ddl(schema))
     if files_per_batch is not None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.functions.reasons import reason_text
 from tallyhawk.operators.merging import merge_latest
+from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.review import QUEUE_LENGTH, queue_head
 from tallyhawk.operators.scoring import Bundle, score_invoices
 from tallyhawk.schemas import QUEUE, ddl
@@ -13,7 +14,7 @@ from tallyhawk.streaming.landing import PROGRESS, update_store
 SCORES = {"batch_date": "date", **QUEUE, "is_flagged": "int"}
 
 
-def score_arrivals(batches: DataFrame, bundle: Bundle, output_dir: str) -> None:
+def score_arrivals(batches: DataFrame, output_dir: str, bundle: Bundle) -> None:
     """Score the batch files that are waiting and append them to the output, each exactly once.
 
     The stream has no state and no watermark, so a back-dated invoice is scored like any other.
@@ -35,7 +36,7 @@ def refresh_standing_queue(runs: DataFrame, store_dir: str, length: int = QUEUE_
     """
 
     def update(store: TableStore, rows: DataFrame) -> None:
-        merged = merge_latest(store.read("latest") if "latest" in store else None, rows, ["run_date"])
+        merged = merge_latest(store.get("latest"), latest_rows(rows, ["invoice_id"], ["run_date"]), ["run_date"])
         latest = store.replace("latest", merged.select("run_date", *QUEUE))
         store.replace("queue", queue_head(latest, length=length).select("rank", *latest.columns))
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallyhawk.session import ROWS_PER_TASK_SETTING, build_session, overridden
+from tests.hostile_data import write_hostile_tables
 
 # Under these settings a few hundred rows take the paths meant for billions: slices, salts and no size-based broadcast.
 AS_IF_HUGE = {ROWS_PER_TASK_SETTING: "23", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Not UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -46,3 +48,10 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory, tiny_dir):
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    write_hostile_tables(folder, tiny_dir)
+    return folder

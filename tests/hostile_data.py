@@ -12,14 +12,14 @@ from tallyhawk.sources.tables import table_path
 
 AWKWARD_TEXT = [
     *(None, "", " ", "-", "NA", "null", "#1", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash", "end\\"),
-    *('\\"', "two\nlines", "crlf\r\nend", "cr\rend", "\ttab", "Žluť", "Žluť", "～", "😀", "x" * 3000),
+    *('\\"', "two\nlines", "crlf\r\nend", "cr\rend", "\ttab", "Žluť", "Z\u030clut\u030c", "～", "😀", "x" * 3000),
 ]
 AMOUNTS = [
     *(None, 0.0, -0.5, -1.0, -20000.0, 0.004, 1.0, 1450.0, 1450.0, 1450.0, 1234.5, 1235.5, 2900.0, 9999.996),
     *(10000.0, 10000.004, 19999.998, 100000.0, 100000.01, 250000.0, 57398647.33, 4.5e12),
 ]
 DAYS = [None, date(1925, 6, 1), date(2025, 5, 1), date(2025, 7, 5), date(2026, 1, 1), date(2205, 2, 3)]
-REASONS = [None, "", ";", " ; \t;", "a; ;b;", " x y ;x y\n", "one;one", "long " * 500]
+REASONS = [None, "", ";", " ; \t;", "a; ;b;", "\u00a0x y\u2003;x y\n", "one;one", "long " * 500]
 BODIES = [
     *(None, "", "<html>", '{"choices":[{"message":{"content":"cut', '{"choices":[]}', '{"error":{}}', "[1]", "7"),
     '{"choices":[{"message":{"content":"ok"}}]} trailing',
@@ -29,16 +29,18 @@ BODIES = [
     '{"choices":[{"message":{}},{"message":{"content":"second"}}]}',
     *(
         json.dumps({"choices": [{"message": {"content": content}}, 3]}, indent=1)
-        for content in (None, 5, True, ["a"], {}, "", "  \n", "null", "12", ' "é"\\\n😀 ', "　wide\u0085")
+        for content in (None, 5, True, ["a"], {}, "", " \u00a0\n", "null", "12", ' "é"\\\n😀 ', "\u3000wide\u0085")
     ),
 ]
+# The first four values of each list are readable, and are drawn most often.
 CSV_FIELDS = {
     "amount_czk": ["12", "-0.50", '"7.25"', "", "NaN", "1e3", "1.", ".5", " 1", "+1", "1 200", "٣"],
     "issued_on": ["2025-03-04", "2024-02-29", "1500-01-01", "N/A", "2025-02-29", "2025-3-4", "2025-03-04 ", "4.3.2025"],
     "due_on": ["2025-04-05", '"2025-04-06"', "9999-12-31", "None", "2025-13-01", "2025-04-05T00"],
     "is_anomaly": ["0", "1", '"1"', "", "2", "01", "yes"],
 }
-CSV_TEXT = ["abc", "Žluť", '"a,b"', '"say ""hi"""', '""', '"NA"', "na", " x ", "a\\", '"a\\"', '""""', 'a"b', '"open', '"a" ']
+CSV_TEXT = ["abc", "Žluť", '"a,b"', '"say ""hi"""']
+CSV_TEXT += ['""', '"NA"', "na", " x ", "a\\", '"a\\"', '""""', 'a"b', '"open', '"a" ']
 
 
 def write_hostile_tables(folder, model_dir, seed=0):
@@ -110,7 +112,7 @@ def _csv_lines(rng):
 
     files = {"big.csv": 400, "Big.csv": 60, "header only.csv": 0}
     return [
-        {"file_name": name, "line_no": line_no, "line": line() if line_no > 1 else "﻿" + ",".join(INVOICE)}
+        {"file_name": name, "line_no": line_no, "line": line() if line_no > 1 else "\ufeff" + ",".join(INVOICE)}
         for name, size in files.items()
         for line_no in range(1, size + 2)
     ]
@@ -139,7 +141,8 @@ def _feature_log(rng):
 
 def _feature_request(rng, number):
     offset = timedelta(days=rng.choice([0, 0, 365]), microseconds=rng.choice([-1, 0, 0, 1]))
-    invoice_id = rng.choice([None, _invoice_id(0), _invoice_id(0), _invoice_id(0).lower(), _invoice_id(rng.randrange(70))])
+    hot = _invoice_id(0)
+    invoice_id = rng.choice([None, hot, hot, hot.lower(), _invoice_id(rng.randrange(70))])
     return {"request_id": number - 5, "invoice_id": invoice_id, "requested_at": _midnight(rng) + offset}
 
 

@@ -1,11 +1,17 @@
 """Builders for small tables, and comparisons of results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
+from unittest import mock
 
 import duckdb
+import numpy as np
+import pytest
 
 from tallyhawk.schemas import BATCH, INVOICE, SCORED_QUEUE, TABLES, ddl
+from tallyhawk.sources.files import Folder
 from tallyhawk.sources.tables import table_path
 
 # A made-up invoice that trips no rule.
@@ -52,6 +58,26 @@ def column(frame, expression, order="invoice_id"):
     return [row[0] for row in frame.orderBy(order).select(expression).collect()]
 
 
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stopped_before_commit():
+    """Expect the block to write its data and then die just before the manifest that would publish it."""
+    with mock.patch.object(Folder, "create_json", side_effect=OSError("stopped on purpose")):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def pairwise_roc_auc(scores, labels):
+    """ROC-AUC straight from its definition."""
+    positives, negatives = (np.asarray(scores)[np.asarray(labels) == label] for label in (1, 0))
+    return np.mean([np.mean(score > negatives) + np.mean(score == negatives) / 2 for score in positives])
+
+
 def run_sql(data_dir, sql):
     """The Arrow result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -10,8 +10,10 @@ import pytest
 import tallyhawk.queries
 from tallyhawk.schemas import TABLES
 from tallyhawk.sources.tables import table_path
-from tests.hostile_data import write_hostile_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
+
+# Joins of everything with everything, and Python called row by row.
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def queries_with_sql():
@@ -27,13 +29,6 @@ def queries_with_sql():
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 
 
-@pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory, tiny_dir):
-    folder = str(tmp_path_factory.mktemp("hostile"))
-    write_hostile_tables(folder, tiny_dir)
-    return folder
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory, tiny_dir):
     """The models, and no rows in any other table."""
@@ -45,7 +40,10 @@ def empty_dir(tmp_path_factory, tiny_dir):
 
 
 def test_on_sample_data(spark, tiny_dir, query, sql):
-    assert_matches_sql(query(spark, tiny_dir), tiny_dir, sql)
+    result = query(spark, tiny_dir)
+    plan = physical_plan(result)
+    assert not [step for step in SLOW_STEPS if step in plan]
+    assert_matches_sql(result, tiny_dir, sql)
 
 
 def test_on_hostile_data_at_scale(spark, as_if_huge, hostile_dir, query, sql):
