@@ -71,7 +71,16 @@ class Forest:
 def fit_forest(
     rows: DataFrame, columns: Sequence[str], params: ForestParams = ForestParams(), key: Sequence[str] = ("invoice_id",)
 ) -> Forest:
-    """Scale the feature columns and grow each tree, in a task, on its own uniform sample of the rows.
+    """The result of `grow_trees`, ready for scoring."""
+    nodes, scaler = grow_trees(rows, columns, params, key)
+    grown = nodes.toArrow()
+    return Forest(scaler, grown, max_samples=pc.max(grown["n_samples"]).as_py())
+
+
+def grow_trees(
+    rows: DataFrame, columns: Sequence[str], params: ForestParams = ForestParams(), key: Sequence[str] = ("invoice_id",)
+) -> tuple[DataFrame, Scaler]:
+    """Scale the feature columns and grow each tree's nodes, in a task, on its own uniform sample of the rows.
 
     `key` must tell the rows apart. Equal rows and seed give equal trees under any partitioning, and the first trees
     of a larger forest are those of a smaller one. The rows are read more than once, so pass a stored table.
@@ -89,8 +98,7 @@ def fit_forest(
         return pa.table(arrays, names=node_columns)
 
     samples = sample_per_tree(rows.select(*key, *columns), n_rows, params, key)
-    nodes = scaler.transform(samples.drop(*key)).groupBy("tree_no").applyInArrow(grow, ddl(TREE_NODES))
-    return Forest(scaler, nodes.toArrow(), min(params.max_samples, n_rows))
+    return scaler.transform(samples.drop(*key)).groupBy("tree_no").applyInArrow(grow, ddl(TREE_NODES)), scaler
 
 
 def sample_per_tree(rows: DataFrame, n_rows: int, params: ForestParams, key: Sequence[str]) -> DataFrame:

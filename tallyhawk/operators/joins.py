@@ -32,7 +32,8 @@ def join_lookup(
         return rows.join(lookup, list(keys), how)
     n_salts = min(max(hot.values()) // rows_per_task(rows.sparkSession) + 1, MAX_SALTS)
     salts = F.when(has_key_hash(keys, list(hot)), n_salts).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
+    # The partition number spreads even exact copies, and unlike a random number it is the same when a task reruns.
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

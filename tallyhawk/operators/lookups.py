@@ -84,9 +84,11 @@ def trim_category_stats(invoices: DataFrame, *, max_deviations: float = 3.0, max
     state = measured(untrimmed)
     # The state keeps its size from pass to pass, so one check covers them all.
     is_small = fits_broadcast(state)
-    for _ in range(max_passes):
+    for pass_no in range(1, max_passes + 1):
         joined = amounts.join(F.broadcast(state), "category") if is_small else join_lookup(amounts, state, ["category"])
         state = checkpoint(joined.where(stays).groupBy("category").agg(*next_state))
+        if state.where(f"n_rounds = {pass_no}").isEmpty():
+            break
     return state.selectExpr(
         "category",
         "n_amounts",

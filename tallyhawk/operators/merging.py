@@ -5,16 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.sizing import fits_broadcast
+
 
 def merge_latest(stored: DataFrame | None, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
     """Of two tables with one row per invoice, the whole row that is greatest in the `recency` columns.
 
     Null is the least recent. `outcome` tells whether the row was "inserted", "updated" or "kept". A change that is
     as recent as the stored row replaces it, so a corrected rerun takes effect while an unchanged one keeps everything.
+    When the changes are few, the stored rows that they do not concern pass through without a shuffle.
     """
     if stored is None:
         return changes.withColumn("outcome", F.lit("inserted"))
+    stored, changed_ids = stored.select(changes.columns), changes.select("invoice_id")
+    if not fits_broadcast(changed_ids):
+        return _merge(stored, changes, recency)
+    concerned, others = (stored.join(F.broadcast(changed_ids), "invoice_id", how) for how in ("left_semi", "left_anti"))
+    return _merge(concerned, changes, recency).unionByName(others.withColumn("outcome", F.lit("kept")))
+
 
+def _merge(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
     values = [name for name in changes.columns if name != "invoice_id"]
     old = stored.select("invoice_id", F.struct(*values).alias("old"))
     new = changes.select("invoice_id", F.struct(*values).alias("new"))

@@ -21,26 +21,25 @@ SKETCH_ACCURACY = 10_000
 _LADDER = RankedValues("score", position="selected_total - selected", size="selected_total")
 
 
-def score_ladder(rows: DataFrame, keys: Sequence[str] = (), score: str = "anomaly_score") -> DataFrame:
+def score_ladder(
+    rows: DataFrame, keys: Sequence[str] = (), score: str = "anomaly_score", *, numbered: bool = False
+) -> DataFrame:
     """One step per group and distinct `score`, with its `n_scored`, `n_positive` and `n_negative` rows.
 
-    `selected`, `true_positives`, `false_positives` and `step_no` run from the highest score down, and each has a
-    `_total`. Unscored rows make a step that counts nothing, so their group is not lost. Labels are optional.
+    `selected`, `true_positives`, `false_positives` and, if `numbered`, `step_no` run from the highest score down,
+    and each has a `_total`. Unscored rows make a step that counts nothing, so their group is not lost.
     """
-    label = "is_anomaly" if "is_anomaly" in rows.columns else "int(NULL)"
-    scores = rows.selectExpr(*keys, f"{score} AS score", f"nvl2({score}, {label}, NULL) AS label")
-    steps = scores.groupBy(*keys, "score").agg(
-        F.expr("count(score) AS n_scored"),
-        F.expr("count_if(label = 1) AS n_positive"),
-        F.expr("count_if(label = 0) AS n_negative"),
+    label = "is_anomaly" if "is_anomaly" in rows.columns else "NULL"
+    counts = {"n_scored": "true", "n_positive": f"{label} <=> 1", "n_negative": f"{label} <=> 0"}
+    scores = rows.selectExpr(
+        *keys, f"{score} AS score", *(f"int({score} IS NOT NULL AND {test}) AS {name}" for name, test in counts.items())
     )
-    terms = {
-        "selected": F.col("n_scored"),
-        "true_positives": F.col("n_positive"),
-        "false_positives": F.col("n_negative"),
-        "step_no": F.expr("int(score IS NOT NULL)"),
-    }
-    return running_totals(steps, plan_slices(scores, keys, [F.expr("-score")]), terms)
+    steps = scores.groupBy(*keys, "score").agg(*(F.sum(name).alias(name) for name in counts))
+    slicing = plan_slices(scores, keys, [F.expr("-score")])
+    terms = dict(zip(("selected", "true_positives", "false_positives"), map(F.col, counts), strict=True))
+    if numbered:
+        return running_totals(steps, slicing, {**terms, "step_no": F.expr("int(score IS NOT NULL)")})
+    return running_totals(steps, slicing, terms, summed_from=scores)
 
 
 def total_of(count: str) -> Column:
@@ -132,7 +131,7 @@ def sweep_contamination(rows: DataFrame, percentages: Sequence[int], score: str
 
 def precision_recall_points(rows: DataFrame, keys: Sequence[str] = (), score: str = "anomaly_score") -> DataFrame:
     """Precision and recall at every distinct score of each group, numbered from the highest."""
-    return score_ladder(rows.where(_is_counted(score)), keys, score).selectExpr(
+    return score_ladder(rows.where(_is_counted(score)), keys, score, numbered=True).selectExpr(
         *keys,
         "step_no AS point_no",
         "score AS threshold",

@@ -17,10 +17,12 @@ from tallyhawk.operators.slicing import SLICE, Order, Slicing, plan_slices
 EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def running_totals(rows: DataFrame, slicing: Slicing, terms: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, slicing: Slicing, terms: Mapping[str, Column], summed_from: DataFrame | None = None
+) -> DataFrame:
     """For each named term add `<name>`, its sum up to and including the row, and `<name>_total`, its group's sum.
 
-    The slicing may have been planned on something cheaper than `rows`, such as the input of an aggregation.
+    If the rows are sums, pass what they were `summed_from`: the subtotals then need not wait for that shuffle.
     """
     sliced = slicing.assign(rows)
     so_far = _up_to_row(slicing)
@@ -32,7 +34,8 @@ def running_totals(rows: DataFrame, slicing: Slicing, terms: Mapping[str, Column
     )
     if not slicing.cuts:
         return result.drop(SLICE)
-    return _join_other_slices(result, sliced, slicing, F.sum, terms).selectExpr(
+    parts = sliced if summed_from is None else slicing.assign(summed_from)
+    return _join_other_slices(result, parts, slicing, F.sum, terms).selectExpr(
         *rows.columns,
         *(f"{name} + coalesce(_earlier_{name}, 0) AS {name}" for name in terms),
         *(f"coalesce(_overall_{name}, {name}_total) AS {name}_total" for name in terms),

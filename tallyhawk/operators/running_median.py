@@ -13,7 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.slicing import SLICE, count_tasks, plan_slices
+from tallyhawk.operators.slicing import SLICE, plan_slices
+from tallyhawk.session import rows_per_task
 
 # The task-side functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +33,7 @@ def running_middle_values(rows: DataFrame, *, key: str, day: str, value: str, ro
         counts = _counts_from_other_slices(sliced.where(slicing.is_split()))
         entries = entries.unionByName(counts, allowMissingColumns=True)
     # Each slice of a split key is a part by itself. Whole keys are dealt into parts of about the same size.
-    shared_part = F.expr(f"-1 - pmod(xxhash64(key), {count_tasks(values, values.count())})")
+    shared_part = F.expr(f"-1 - pmod(xxhash64(key), {values.count() // rows_per_task(rows.sparkSession) + 1})")
     parts = entries.withColumn("part", F.when(slicing.is_split(), F.col("slice")).otherwise(shared_part))
     middles = parts.groupBy("part").applyInArrow(_middles_in_part, "key string, day date, middle double")
     return middles.toDF(key, day, "middle")
@@ -65,7 +66,7 @@ def _counts_from_other_slices(sliced: DataFrame) -> DataFrame:
 
 def _middles_in_part(entries: pa.Table) -> pa.Table:
     """The middle values that lie among these entries, which hold at most one slice of any key."""
-    key_no = entries["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+    key_no = entries["key"].dictionary_encode().combine_chunks().indices.to_numpy()
     day = entries["day"].cast(pa.int32()).to_numpy()
     order = np.lexsort((day, key_no))
     key_no, day = key_no[order], day[order]

@@ -57,8 +57,8 @@ class Slicing:
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing:
     """Cut the large groups about every `rows_per_task` rows, going by `SAMPLES_PER_SLICE` sort keys per slice."""
     n_rows = rows.count()
-    n_slices = count_tasks(rows, n_rows)
-    if n_slices == 1:
+    n_slices = min(math.ceil(n_rows / rows_per_task(rows.sparkSession)), MAX_SLICES)
+    if n_slices <= 1:
         return Slicing(keys, order)
     sample = rows.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list(_sort_key(keys, order))).alias("sample"))
@@ -71,11 +71,6 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing:
     return Slicing(keys, order, cuts)
 
 
-def count_tasks(rows: DataFrame, n_rows: int) -> int:
-    """Into how many parts so many rows should be cut."""
-    return min(max(math.ceil(n_rows / rows_per_task(rows.sparkSession)), 1), MAX_SLICES)
-
-
 def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     """Whether the `xxhash64` of a row's keys is one of the given, non-empty, list."""
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")

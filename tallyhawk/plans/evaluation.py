@@ -69,6 +69,7 @@ def sweep_forest_sizes(
     ladders = metrics.score_ladder(by_size, ["n_trees"], "score").groupBy("n_trees")
     found = materialize(ladders.agg(*metrics.cutoff_measures(params.contamination), metrics.roc_auc().alias("roc_auc")))
     last_threshold = found.agg(F.max_by("threshold", "n_trees")).scalar()
+    # `found` has one row per size, which bounds the broadcast.
     agreement = (
         by_size.where(F.col("last_score") > last_threshold)
         .join(F.broadcast(found.select("n_trees", "threshold")), "n_trees")

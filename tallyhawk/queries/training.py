@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.feature_store import features_at_cutoff
-from tallyhawk.operators.forest import fit_forest
+from tallyhawk.operators.forest import grow_trees
 from tallyhawk.operators.metrics import MIN_ROC_AUC
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.training import fit_detector, training_features
@@ -24,7 +24,8 @@ FEATURE_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
 def iforest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of an isolation forest grown on the ledger."""
     features, _ = training_features(read_table(spark, data_dir, "invoices"))
-    return fit_forest(features, FEATURES).node_table(spark)
+    nodes, _ = grow_trees(features, FEATURES)
+    return nodes
 
 
 def iforest_training_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ class TableStore:
             raise FileNotFoundError(f"no table {name!r} in {self._folder.path}")
         return [self._folder.child(folder) for folder in self._tables[name]["folders"]]
 
+    def superseded_paths(self, name: str) -> list[str]:
+        """A table's folders that earlier commits or stopped jobs left behind, for a retention job to remove."""
+        written = (folder for folder in self._folder.sizes(name) if int(folder.partition("-")[0]) <= self.version)
+        return sorted({self._folder.child(f"{name}/{folder}") for folder in written} - set(self.paths(name)))
+
     def read(self, name: str) -> DataFrame:
         """A table's rows. They stay readable after later commits."""
         paths = self.paths(name)

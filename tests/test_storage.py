@@ -40,6 +40,17 @@ def test_a_store_shows_only_committed_writes(spark, tmp_path):
     assert before.read("a").count() == 2
 
 
+def test_only_folders_that_no_commit_can_need_are_superseded(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("a", spark.range(1))
+    store.commit()
+    first = store.paths("a")
+    store.replace("a", spark.range(2))
+    store.commit()
+    store.replace("a", spark.range(3))
+    assert TableStore(spark, str(tmp_path)).superseded_paths("a") == first
+
+
 def test_the_second_of_two_competing_commits_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit(by="first")
