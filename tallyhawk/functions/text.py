@@ -3,14 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear on text with long runs of inner white space.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that have the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _MAX_FRACTION_DIGITS = 325
 
 
 def strip_white_space(text: Column) -> Column:
     """Text without leading and trailing Unicode white space, which includes line breaks and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def fixed_decimals(number: str, places: int) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.signals import utc_midnight
-from tallyhawk.operators.joins import join_lookup
-from tallyhawk.operators.ordering import latest_rows, running_maximum
+from tallyhawk.operators.joins import join_skewed, narrow_to
+from tallyhawk.operators.ordering import accumulate, latest_rows, running_max
 from tallyhawk.operators.slicing import plan_slices
 from tallyhawk.schemas import FEATURES, SERVED_FEATURES
 
@@ -53,8 +53,8 @@ def features_at_cutoff(log: DataFrame, cutoff: datetime, time_to_live: timedelta
 
 def look_up_features(requests: DataFrame, snapshot: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add `found` and the chosen features, in their served types, to each request for an `invoice_id`."""
-    served = serving_view(snapshot, features=features)
-    return join_lookup(requests, served, ["invoice_id"], row_id="request_id").selectExpr(
+    served = serving_view(narrow_to(snapshot, requests, ["invoice_id"]), features=features)
+    return join_skewed(requests, served, ["invoice_id"], row_id="request_id").selectExpr(
         *requests.columns, "event_timestamp IS NOT NULL AS found", *features
     )
 
@@ -71,12 +71,12 @@ def features_as_of(
     stored = ["event_timestamp", "pushed_at", *FEATURES]
     visible_from = F.greatest("event_timestamp", "pushed_at") if pushed_by_then else F.col("event_timestamp")
     versions = servable(log).select(
-        "invoice_id", F.unix_micros(visible_from).alias("_moment"), F.struct(*stored).alias("_best")
+        "invoice_id", F.unix_micros(visible_from).alias("_moment"), F.struct(*stored).alias("_version")
     )
     timeline = requests.withColumn("_moment", F.unix_micros("requested_at")).unionByName(versions, True)
     # A feature row has a null request id, so it sorts before the requests of its own instant.
     slicing = plan_slices(timeline, ["invoice_id"], ["_moment", "request_id"])
-    answered = running_maximum(timeline.distinct(), slicing, "_best")
+    answered = accumulate(timeline.distinct(), slicing, {"_best": running_max("_version")})
 
     is_alive = f"_moment - unix_micros(_best.event_timestamp) <= {time_to_live // timedelta(microseconds=1)}"
     return answered.where("request_id IS NOT NULL").selectExpr(
@@ -96,7 +96,7 @@ def check_parity(computed: DataFrame, snapshot: DataFrame, keys: Sequence[str])
         return f"if({ours} <=> {theirs} OR {rounded}, array(), array('{name}'))"
 
     mismatched = f"concat({', '.join(name_if_different(name) for name in FEATURES)})"
-    stored = snapshot.select("invoice_id", F.struct(*FEATURES).alias("stored"))
+    stored = narrow_to(snapshot, computed, ["invoice_id"]).select("invoice_id", F.struct(*FEATURES).alias("stored"))
     compared = computed.join(stored, "invoice_id", "left").selectExpr(
         *keys, "stored IS NOT NULL AS found", f"if(stored IS NOT NULL, {mismatched}, NULL) AS mismatched"
     )

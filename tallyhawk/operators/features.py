@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhawk.functions import signals
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.lookups import Lookups, fit_lookups
-from tallyhawk.schemas import CATEGORY_INDEX, CATEGORY_STATS, FEATURES, VENDOR_COUNTS
+from tallyhawk.schemas import FEATURES, VENDOR_COUNTS
 
 LOOKUP_FEATURES = ("amount_zscore_in_category", "vendor_frequency", "category_idx")
 
@@ -59,9 +59,7 @@ def encode(invoices: DataFrame, lookups: Lookups) -> DataFrame:
     not vary is divided by 1.
     """
     joined = join_lookup(invoices, lookups.vendor_counts.select(*VENDOR_COUNTS), ["vendor"])
-    joined = join_lookup(joined, lookups.category_stats.select(*CATEGORY_STATS), ["category"])
-    joined = join_lookup(joined, lookups.category_index.select(*CATEGORY_INDEX), ["category"])
-    return joined.selectExpr(
+    return join_lookup(joined, lookups.categories, ["category"]).selectExpr(
         *invoices.columns,
         "(amount_czk - amount_mean) / coalesce(nullif(amount_std, 0D), 1D) AS amount_zscore_in_category",
         "coalesce(n_invoices, 0L) AS vendor_frequency",

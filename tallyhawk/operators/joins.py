@@ -1,45 +1,74 @@
-"""Lookup joins that broadcast only what is known to be small, and otherwise spread the busiest keys."""
+"""Joins that broadcast only what is known to be small, and otherwise spread the busiest keys over many tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.sizing import fits_broadcast, measured
+from tallyhawk.operators.sizing import estimated_bytes, fits_broadcast, measured
 from tallyhawk.operators.slicing import has_key_hash
 from tallyhawk.session import rows_per_task
 
 # Any key that is not among this many busiest ones holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
+# Hot keys are found in a sample that takes this many of every `rows_per_task` rows.
+SAMPLES_PER_TASK = 32
+# Filtering by a list of keys pays off when the list is at most this share of the table's keys.
+SELECTIVE_SHARE = 0.25
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, row_id: str = "invoice_id"
+) -> DataFrame:
+    """`join_skewed` for an aggregate, which is measured first because it is often far smaller than Spark expects."""
+    return join_skewed(rows, measured(lookup), keys, how, row_id=row_id)
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, row_id: str = "invoice_id"
 ) -> DataFrame:
     """Join (left, inner or left_semi) a table with few rows per key to rows in which one key may dominate.
 
     A small lookup is broadcast. With a large one, the rows of each hot key are salted by `row_id` and the key's
-    lookup rows are repeated once per salt, so that no task receives the whole key. A stream cannot be counted
+    lookup rows are repeated once per salt, so that no task receives the whole key. A stream cannot be sampled
     ahead; its skewed partitions are split by adaptive execution.
     """
-    lookup = measured(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    hot = {} if rows.isStreaming else _hot_keys(rows, keys)
-    if not hot:
+    tasks_needed = {} if rows.isStreaming else _hot_keys(rows, keys)
+    if not tasks_needed:
         return rows.join(lookup, list(keys), how)
-    n_salts = min(max(hot.values()) // rows_per_task(rows.sparkSession) + 1, MAX_SALTS)
-    salts = F.when(has_key_hash(keys, list(hot)), n_salts).otherwise(1).cast("bigint")
+    n_salts = min(max(tasks_needed.values()), MAX_SALTS)
+    salts = F.when(has_key_hash(keys, list(tasks_needed)), n_salts).otherwise(1).cast("bigint")
     # The partition number spreads even exact copies, and unlike a random number it is the same when a task reruns.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with a short table, drop the rows that cannot match it, so that they are never shuffled.
+
+    Unless the wanted table `is_selective`, all rows are returned and the join does the work.
+    """
+    if not is_selective(wanted, rows, keys):
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+
+
+def is_selective(wanted: DataFrame, rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the wanted keys are small enough to broadcast, and few compared with those of the rows."""
+    wanted_keys, all_keys = wanted.select(*keys), rows.select(*keys)
+    return fits_broadcast(wanted_keys) and estimated_bytes(wanted_keys) / SELECTIVE_SHARE <= estimated_bytes(all_keys)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The row counts, by key hash, of the busiest keys that have more rows than a task should take."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = counts.where(F.col("count") > rows_per_task(rows.sparkSession))
-    return dict(hot.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).collect())
+    """By key hash, how many tasks each of the busiest keys would fill. A miss here costs time, never rows."""
+    task_size = rows_per_task(rows.sparkSession)
+    per_task = min(SAMPLES_PER_TASK, task_size)
+    counts = rows.sample(per_task / task_size, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    busiest = counts.where(F.col("count") > per_task).orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS)
+    return {key_hash: math.ceil(count / per_task) for key_hash, count in busiest.collect()}

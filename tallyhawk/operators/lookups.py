@@ -8,18 +8,31 @@ from pyspark.sql import functions as F
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.ordering import number_summary_rows
 from tallyhawk.operators.sizing import fits_broadcast, measured
+from tallyhawk.schemas import CATEGORIES, CATEGORY_INDEX, CATEGORY_STATS
 from tallyhawk.session import run_together
 from tallyhawk.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
 class Lookups:
-    """Vendor counts, category statistics and category numbers. They stay tables, since they grow with the ledger."""
+    """Vendor counts, category statistics and category numbers. They stay tables, since they grow with the ledger.
+
+    One table may serve as both category lookups, which saves a join.
+    """
 
     vendor_counts: DataFrame | None = None
     category_stats: DataFrame | None = None
     category_index: DataFrame | None = None
 
+    @property
+    def categories(self) -> DataFrame:
+        """Both category lookups side by side."""
+        if self.category_stats is self.category_index:
+            return self.category_stats.select(*CATEGORIES)
+        return self.category_stats.select(*CATEGORY_STATS).join(
+            self.category_index.select(*CATEGORY_INDEX), "category", "full"
+        )
+
 
 def fit_lookups(invoices: DataFrame, given: Lookups = Lookups()) -> Lookups:
     """All three lookups: those that are given as they are, the others fitted on the invoices."""
@@ -27,11 +40,12 @@ def fit_lookups(invoices: DataFrame, given: Lookups = Lookups()) -> Lookups:
     def vendors() -> DataFrame:
         return measured(count_vendors(invoices)) if given.vendor_counts is None else given.vendor_counts
 
-    def categories() -> tuple[DataFrame, DataFrame]:
-        stats, known_categories = given.category_stats, invoices
-        if stats is None:
-            stats = known_categories = measured(fit_category_stats(invoices))
-        return stats, index_categories(known_categories) if given.category_index is None else given.category_index
+    def categories() -> list[DataFrame]:
+        tables = [given.category_stats, given.category_index]
+        if all(table is not None for table in tables):
+            return tables
+        fitted = measured(_number_categories(fit_category_stats(invoices)))
+        return [fitted if table is None else table for table in tables]
 
     vendor_counts, (category_stats, category_index) = run_together(invoices.sparkSession, vendors, categories)
     return Lookups(vendor_counts, category_stats, category_index)
@@ -52,9 +66,7 @@ def fit_category_stats(invoices: DataFrame) -> DataFrame:
 
 def index_categories(invoices: DataFrame) -> DataFrame:
     """The distinct categories, numbered from 0 in code-point order."""
-    categories = invoices.where("category IS NOT NULL").select("category").distinct()
-    numbered = number_summary_rows(categories, ["category"], "position")
-    return numbered.selectExpr("category", "int(position - 1) AS category_idx")
+    return _number_categories(invoices.where("category IS NOT NULL").select("category").distinct())
 
 
 def trim_category_stats(invoices: DataFrame, *, max_deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
@@ -112,3 +124,8 @@ def amount_moments() -> list[Column]:
         F.expr(f"if({all_equal}, min(amount_czk), avg(amount_czk)) AS mean"),
         F.expr(f"if({all_equal} AND count(amount_czk) > 1, 0D, stddev_samp(amount_czk)) AS std"),
     ]
+
+
+def _number_categories(categories: DataFrame) -> DataFrame:
+    numbered = number_summary_rows(categories, ["category"], "position")
+    return numbered.selectExpr(*categories.columns, "int(position - 1) AS category_idx")

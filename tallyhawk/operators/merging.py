@@ -1,35 +1,40 @@
-"""Upserts into tables that keep one row per invoice."""
+"""Merging tables that keep one row per invoice."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.sizing import fits_broadcast
+from tallyhawk.operators.joins import is_selective
 
 
-def merge_latest(stored: DataFrame | None, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
-    """Of two tables with one row per invoice, the whole row that is greatest in the `recency` columns.
+def merge_latest(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
+    """For each invoice in either table, the whole row that is greatest in the `recency` columns.
 
-    Null is the least recent. `outcome` tells whether the row was "inserted", "updated" or "kept". A change that is
-    as recent as the stored row replaces it, so a corrected rerun takes effect while an unchanged one keeps everything.
-    When the changes are few, the stored rows that they do not concern pass through without a shuffle.
+    Null is the least recent. A change that is as recent as the stored row replaces it, so a corrected rerun takes
+    effect. When the changes are few, the stored rows that they do not concern pass through without a shuffle.
     """
-    if stored is None:
-        return changes.withColumn("outcome", F.lit("inserted"))
-    stored, changed_ids = stored.select(changes.columns), changes.select("invoice_id")
-    if not fits_broadcast(changed_ids):
+    stored = stored.select(changes.columns)
+    if not is_selective(changes, stored, ["invoice_id"]):
         return _merge(stored, changes, recency)
-    concerned, others = (stored.join(F.broadcast(changed_ids), "invoice_id", how) for how in ("left_semi", "left_anti"))
-    return _merge(concerned, changes, recency).unionByName(others.withColumn("outcome", F.lit("kept")))
+    changed_ids = F.broadcast(changes.select("invoice_id"))
+    concerned, others = (stored.join(changed_ids, "invoice_id", how) for how in ("left_semi", "left_anti"))
+    return _merge(concerned, changes, recency).unionByName(others)
+
+
+def label_outcomes(before: DataFrame, after: DataFrame, recency: Sequence[str]) -> DataFrame:
+    """The table after a merge, with the `outcome` for each invoice: "inserted", "updated" or "kept"."""
+    former = before.select("invoice_id", F.struct(*recency).alias("former"))
+    outcome = (
+        F.when(F.isnull("former"), "inserted").when(F.col("former") != F.struct(*recency), "updated").otherwise("kept")
+    )
+    return after.join(former, "invoice_id", "left").select(*after.columns, outcome.alias("outcome"))
 
 
 def _merge(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
     values = [name for name in changes.columns if name != "invoice_id"]
     old = stored.select("invoice_id", F.struct(*values).alias("old"))
     new = changes.select("invoice_id", F.struct(*values).alias("new"))
-    old_age, new_age = (f"struct({', '.join(f'{side}.{name}' for name in recency)})" for side in ("old", "new"))
-    outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {new_age} >= {old_age} AND new != old THEN 'updated' END"
-    merged = old.join(new, "invoice_id", "full").withColumn("outcome", F.expr(f"coalesce({outcome}, 'kept')"))
-    winners = (f"if(outcome = 'kept', old.{name}, new.{name}) AS {name}" for name in values)
-    return merged.selectExpr("invoice_id", *winners, "outcome")
+    old_recency, new_recency = (F.struct(*(f"{side}.{name}" for name in recency)) for side in ("old", "new"))
+    winner = F.when(F.isnull("new") | (old_recency > new_recency), F.col("old")).otherwise(F.col("new"))
+    return old.join(new, "invoice_id", "full").withColumn("winner", winner).select("invoice_id", "winner.*")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.joins import join_lookup
-from tallyhawk.operators.ordering import running_totals, top_rows
+from tallyhawk.operators.ordering import accumulate, running_sum, top_rows
 from tallyhawk.operators.quantiles import RankedValues
 from tallyhawk.operators.slicing import plan_slices
 
@@ -36,10 +36,14 @@ def score_ladder(
     )
     steps = scores.groupBy(*keys, "score").agg(*(F.sum(name).alias(name) for name in counts))
     slicing = plan_slices(scores, keys, [F.expr("-score")])
-    terms = dict(zip(("selected", "true_positives", "false_positives"), map(F.col, counts), strict=True))
+    totals = {
+        "selected": running_sum("n_scored"),
+        "true_positives": running_sum("n_positive"),
+        "false_positives": running_sum("n_negative"),
+    }
     if numbered:
-        return running_totals(steps, slicing, {**terms, "step_no": F.expr("int(score IS NOT NULL)")})
-    return running_totals(steps, slicing, terms, summed_from=scores)
+        return accumulate(steps, slicing, {**totals, "step_no": running_sum(F.expr("int(score IS NOT NULL)"))})
+    return accumulate(steps, slicing, totals, aggregated_from=scores)
 
 
 def total_of(count: str) -> Column:

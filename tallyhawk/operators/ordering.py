@@ -2,12 +2,13 @@
 
 A plain window sends each group to a single task. Here a large group is first cut into slices along its order. The
 window runs inside each slice, and a small table of per-slice subtotals supplies what the other slices add. The rows
-are shuffled once, and results do not depend on where the cuts fall. Rows with a null key belong to no group.
+are shuffled once, and results do not depend on where the cuts fall. Keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.sizing import fits_broadcast, measured
@@ -17,41 +18,54 @@ from tallyhawk.operators.slicing import SLICE, Order, Slicing, plan_slices
 EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def running_totals(
-    rows: DataFrame, slicing: Slicing, terms: Mapping[str, Column], summed_from: DataFrame | None = None
+@dataclass(frozen=True)
+class Running:
+    """An aggregate that can be taken slice by slice: its `term`, and how to `merge` two partial results."""
+
+    term: Column | str
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def running_sum(term: Column | str) -> Running:
+    """The sum of a term that is never null."""
+    return Running(term, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+
+
+def running_max(term: Column | str) -> Running:
+    """The greatest non-null value of a term."""
+    return Running(term, F.max, F.greatest)
+
+
+def accumulate(
+    rows: DataFrame, slicing: Slicing, measures: Mapping[str, Running], aggregated_from: DataFrame | None = None
 ) -> DataFrame:
-    """For each named term add `<name>`, its sum up to and including the row, and `<name>_total`, its group's sum.
+    """For each measure add `<name>`, its value up to and including the row, and `<name>_total`, that of the group.
 
-    If the rows are sums, pass what they were `summed_from`: the subtotals then need not wait for that shuffle.
+    If the rows are themselves aggregates, pass what they were `aggregated_from`: the subtotals then need not wait
+    for that shuffle.
     """
     sliced = slicing.assign(rows)
-    so_far = _up_to_row(slicing)
-    whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    result = sliced.select(
+    so_far = slicing.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_slice = slicing.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    aggregates = {name: measure.aggregate(measure.term) for name, measure in measures.items()}
+    within_slices = sliced.select(
         "*",
-        *(F.sum(term).over(so_far).alias(name) for name, term in terms.items()),
-        *(F.sum(term).over(whole_slice).alias(f"{name}_total") for name, term in terms.items()),
+        *(aggregate.over(so_far).alias(name) for name, aggregate in aggregates.items()),
+        *(aggregate.over(whole_slice).alias(f"{name}_total") for name, aggregate in aggregates.items()),
     )
     if not slicing.cuts:
-        return result.drop(SLICE)
-    parts = sliced if summed_from is None else slicing.assign(summed_from)
-    return _join_other_slices(result, parts, slicing, F.sum, terms).selectExpr(
+        return within_slices.drop(SLICE)
+
+    others = _other_slices(sliced if aggregated_from is None else slicing.assign(aggregated_from), slicing, measures)
+    # One row per slice of a split group, and so fewer than `2 * MAX_SLICES`.
+    return within_slices.join(F.broadcast(others), [*slicing.keys, SLICE], "left").select(
         *rows.columns,
-        *(f"{name} + coalesce(_earlier_{name}, 0) AS {name}" for name in terms),
-        *(f"coalesce(_overall_{name}, {name}_total) AS {name}_total" for name in terms),
+        *(measure.merge(F.col(name), F.col(f"_earlier_{name}")).alias(name) for name, measure in measures.items()),
+        *(F.coalesce(f"_overall_{name}", f"{name}_total").alias(f"{name}_total") for name in measures),
     )
 
 
-def running_maximum(rows: DataFrame, slicing: Slicing, column: str) -> DataFrame:
-    """Replace a column by its greatest non-null value up to and including each row."""
-    sliced = slicing.assign(rows)
-    result = sliced.withColumn(column, F.max(column).over(_up_to_row(slicing)))
-    if slicing.cuts:
-        result = _join_other_slices(result, sliced, slicing, F.max, {column: F.col(column)})
-        result = result.withColumn(column, F.greatest(column, f"_earlier_{column}"))
-    return result.select(*rows.columns)
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1 without gaps, as a bigint."""
     return _numbered(rows, plan_slices(rows, keys, order), name)
@@ -73,43 +87,31 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: s
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The row of each group that is greatest in the `recency` columns, null being the least."""
+    """The row of each group that is greatest in the `recency` columns, null being the least.
+
+    Each input partition passes on one row per group, so a hot key costs no more than any other.
+    """
     return _first_rows(rows, keys, [F.desc(column) for column in recency], 1, "_recency").drop("_recency")
 
 
 def _numbered(rows: DataFrame, slicing: Slicing, name: str) -> DataFrame:
-    return running_totals(rows, slicing, {name: F.lit(1)}).drop(f"{name}_total")
+    return accumulate(rows, slicing, {name: running_sum(F.lit(1))}).drop(f"{name}_total")
 
 
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"{name} <= {n}")
 
 
-def _up_to_row(slicing: Slicing) -> WindowSpec:
-    in_slice = Window.partitionBy(*slicing.keys, SLICE).orderBy(*slicing.order)
-    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _join_other_slices(
-    result: DataFrame,
-    sliced: DataFrame,
-    slicing: Slicing,
-    combine: Callable[[Column | str], Column],
-    terms: Mapping[str, Column],
-) -> DataFrame:
-    """Give the rows of split groups each term combined over the group's earlier slices and over all its slices.
-
-    The broadcast table has one row per slice of a split group, and so fewer than `2 * MAX_SLICES`.
-    """
-    slice_key = [*slicing.keys, SLICE]
-    per_slice = sliced.where(slicing.is_split()).groupBy(*slice_key)
-    subtotals = per_slice.agg(*(combine(term).alias(name) for name, term in terms.items()))
+def _other_slices(sliced: DataFrame, slicing: Slicing, measures: Mapping[str, Running]) -> DataFrame:
+    """For each slice of a split group, every measure over the group's earlier slices and over all its slices."""
+    per_slice = sliced.where(slicing.is_split()).groupBy(*slicing.keys, SLICE)
+    subtotals = per_slice.agg(*(measure.aggregate(measure.term).alias(name) for name, measure in measures.items()))
     by_slice = Window.partitionBy(*slicing.keys).orderBy(SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     overall = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = subtotals.select(
-        *slice_key,
-        *(combine(name).over(earlier).alias(f"_earlier_{name}") for name in terms),
-        *(combine(name).over(overall).alias(f"_overall_{name}") for name in terms),
+    return subtotals.select(
+        *slicing.keys,
+        SLICE,
+        *(measure.aggregate(name).over(earlier).alias(f"_earlier_{name}") for name, measure in measures.items()),
+        *(measure.aggregate(name).over(overall).alias(f"_overall_{name}") for name, measure in measures.items()),
     )
-    return result.join(F.broadcast(carried), slice_key, "left")

@@ -1,6 +1,6 @@
 """Exact, linearly interpolated quantiles as ordinary aggregates over rows that know their rank.
 
-Spark's own `percentile` holds all of a group's values in one task. With ranks from `ordering.running_totals`, a
+Spark's own `percentile` holds all of a group's values in one task. With ranks from `ordering.accumulate`, a
 quantile is two conditional maxima, which are combined in constant memory.
 """
 
@@ -31,36 +31,50 @@ class RankedValues:
     def quantile(self, share: float) -> Column:
         """Aggregate: the value at position `share * (size - 1)`. Null for a group without values."""
         below = _whole_position(share, self.size)
-        return _interpolate(self._at(below), self._at(f"{below} + 1"), share, f"max({self.size})")
+        return _interpolate(self._at(below), self._at(f"{below} + 1"), _weight(share, f"max({self.size})"))
 
     def is_above(self, share: float) -> Column:
         """Whether a row lies strictly above the quantile, where each row stands for all that have its value."""
         return F.expr(f"{self.position} > {_whole_position(share, self.size)}")
 
     def neighbours(self, share: float) -> Column:
-        """Aggregate: the three consecutive values from which `quantile_without` can work."""
+        """Aggregate: all that `quantile_without` needs to know of a group, null unless it has two values or more.
+
+        With one value fewer, the quantile lies `weight` of the way between two of the three consecutive values
+        `low`, `middle` and `high`.
+        """
         below = _whole_position(share, f"{self.size} - 1")
-        return F.expr(f"array({', '.join(self._at(f'{below} + {step}') for step in range(3))})")
+        low, middle, high = (self._at(f"{below} + {step}") for step in range(3))
+        weight = _weight(share, f"max({self.size}) - 1")
+        around = f"struct({low} AS low, {middle} AS middle, {high} AS high, {weight} AS weight)"
+        return F.expr(f"if(max({self.size}) > 1, {around}, NULL)")
 
     def _at(self, position: str) -> str:
         return f"max(if({self.position} <= {position}, {self.value}, NULL))"
 
 
-def quantile_without(share: float, neighbours: str, size: str, removed: str) -> Column:
-    """A group's quantile once one of its `size` values is removed. Null if it was the only one.
+def quantile_without(neighbours: str, removed: str) -> Column:
+    """A group's quantile once one of its values is `removed`. Null if that was the only one.
 
     Removing a value moves every later one down a place, so comparing each neighbour with it is enough.
     """
-    low, high = (f"if({neighbours}[{i}] < {removed}, {neighbours}[{i}], {neighbours}[{i + 1}])" for i in (0, 1))
-    return F.when(F.expr(f"{size} > 1"), _interpolate(low, high, share, f"{size} - 1"))
+    low, middle, high, weight = (f"{neighbours}.{field}" for field in ("low", "middle", "high", "weight"))
+    lower = f"if({low} < {removed}, {low}, {middle})"
+    upper = f"if({middle} < {removed}, {middle}, {high})"
+    return _interpolate(lower, upper, weight)
 
 
 def _whole_position(share: float, size: str) -> str:
+    """The whole part of `share * (size - 1)`."""
     fraction = as_fraction(share)
     return f"(({size} - 1) * {fraction.numerator} DIV {fraction.denominator})"
 
 
-def _interpolate(low: str, high: str, share: float, size: str) -> Column:
+def _weight(share: float, size: str) -> str:
+    """The fractional part of `share * (size - 1)`."""
     fraction = as_fraction(share)
-    weight = f"(({size} - 1) * {fraction.numerator} % {fraction.denominator} / {fraction.denominator})"
-    return F.expr(f"if({low} = {high}, {low}, {low} * (1 - {weight}) + {high} * {weight})")
+    return f"(({size} - 1) * {fraction.numerator} % {fraction.denominator} / {fraction.denominator})"
+
+
+def _interpolate(lower: str, upper: str, weight: str) -> Column:
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})")

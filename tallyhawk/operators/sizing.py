@@ -8,9 +8,14 @@ from tallyhawk.sources.scratch import materialize
 MIN_BYTES_PER_TASK = 512 * 1024
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that `explain("cost")` shows. It starts from the files read and expects no filter to drop a row."""
+    return int(str(_plan(table).stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return _estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -29,7 +34,7 @@ def spread_out(rows: DataFrame, row_id: str = "invoice_id") -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    n_bytes, n_cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes, n_cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(n_bytes // MIN_BYTES_PER_TASK, n_cores)
     n_scan_tasks = n_bytes // max(_sql_settings(rows).filesOpenCostInBytes(), 1) + 1
     return rows.repartition(n_tasks, row_id) if n_tasks >= 2 * n_scan_tasks else rows
@@ -40,10 +45,6 @@ def _is_plain_scan(table: DataFrame) -> bool:
     return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(_plan(table).stats().sizeInBytes()))
-
-
 def _plan(table: DataFrame):
     return table._jdf.queryExecution().optimizedPlan()
 

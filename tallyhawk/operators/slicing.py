@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -47,6 +47,14 @@ class Slicing:
             searched = searched.withColumn(SLICE, narrowed)
         return searched.drop("_sort_key")
 
+    def window(self) -> WindowSpec:
+        """The rows of one group and slice, in order. It applies to the result of `assign`."""
+        group = [*self.keys, SLICE]
+        if self.keys and self.cuts:
+            # A leading hash lets the sort tell groups apart without comparing long keys that start alike.
+            group = [F.xxhash64(*group), *group]
+        return Window.partitionBy(*group).orderBy(*self.order)
+
     def is_split(self) -> Column:
         """Whether a row's group has a cut. Together, such groups have fewer than `2 * MAX_SLICES` slices."""
         if not (self.keys and self.cuts):

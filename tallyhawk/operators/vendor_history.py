@@ -8,23 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions import signals
-from tallyhawk.operators.joins import join_lookup
-from tallyhawk.operators.ordering import running_totals, top_rows
+from tallyhawk.operators.joins import join_lookup, join_skewed, narrow_to
+from tallyhawk.operators.ordering import accumulate, running_max, running_sum, top_rows
 from tallyhawk.operators.quantiles import RankedValues, quantile_without
 from tallyhawk.operators.running_median import running_middle_values
-from tallyhawk.operators.sizing import measured
 from tallyhawk.operators.slicing import plan_slices
+from tallyhawk.sources.scratch import materialize
 
 AMOUNT_QUANTILES = {"amount_median": 0.5, "amount_p10": 0.1, "amount_p90": 0.9, "amount_max": 1.0}
-HABITS = (
-    *AMOUNT_QUANTILES,
-    "typical_category",
-    "typical_category_count",
-    "missing_po_count",
-    "weekend_count",
-    "round_sum_count",
-    "last_seen",
-)
+_FLAG_COUNTS = ("missing_po_count", "weekend_count", "round_sum_count")
+HABITS = (*AMOUNT_QUANTILES, "typical_category", "typical_category_count", *_FLAG_COUNTS, "last_seen")
 SUMMARY_COLUMNS = ("n_invoices", "is_new_vendor", *HABITS, "multiple_of_median")
 
 _AMOUNTS = RankedValues("amount_czk", position="amount_no - 1", size="amount_no_total")
@@ -32,12 +25,8 @@ _AMOUNTS = RankedValues("amount_czk", position="amount_no - 1", size="amount_no_
 
 def profile_vendors(history: DataFrame) -> DataFrame:
     """Each vendor's billing habits: exact amount quantiles, usual category, red-flag counts and last invoice."""
-    history = history.where("vendor IS NOT NULL")
-    typical = _count_categories(history).groupBy("vendor").agg(F.expr("min(struct(-n AS n, category)) AS typical"))
-    profile = _rank_amounts(history).groupBy("vendor").agg(*_habit_aggregates()).join(typical, "vendor", "left")
-    return profile.withColumns(
-        {"typical_category": F.col("typical.category"), "typical_category_count": F.expr("coalesce(-typical.n, 0L)")}
-    ).select("vendor", "n_invoices", *HABITS)
+    typical = {"typical_category": F.col("usual.category"), "typical_category_count": F.expr("coalesce(usual.n, 0L)")}
+    return _digest(_entries(history)).withColumns(typical).select("vendor", "n_invoices", *HABITS)
 
 
 def sketch_vendors(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -64,9 +53,9 @@ def sketch_vendors(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 
 def history_of_vendors(history: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The part of a history that concerns the vendors of a few invoices. A large history is read only once."""
+    """The part of a history that concerns the vendors of a few invoices, stored so that the rest is read only once."""
     relevant = join_lookup(history, invoices.select("vendor").distinct(), ["vendor"], "left_semi")
-    return measured(relevant.select("invoice_id", "vendor", "category", "amount_czk", "issued_on", "po_number"))
+    return materialize(relevant.select("invoice_id", "vendor", "category", "amount_czk", "issued_on", "po_number"))
 
 
 def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
@@ -74,40 +63,18 @@ def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
 
     For a vendor with no other history, `n_invoices` is 0, `is_new_vendor` is true and the rest is null.
     """
-    history = history.where("vendor IS NOT NULL")
-    flags = _counted_flags()
-    own_row = F.struct("amount_czk", "category", "issued_on", *(flag.alias(name) for name, flag in flags.items()))
-    resent = history.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
-    own_rows = resent.select("invoice_id", "vendor", own_row.alias("own"))
-    joined = join_lookup(join_lookup(invoices, own_rows, ["invoice_id", "vendor"]), _digest(history), ["vendor"])
-
-    def quantile(name: str, share: float) -> Column:
-        without_own = quantile_without(share, f"{name}_neighbours", "n_amounts", "own.amount_czk")
-        return F.when(F.isnull("own.amount_czk"), F.col(name)).otherwise(without_own)
-
-    def contender(entry: str) -> str:
-        n = f"{entry}.n - int({entry}.category <=> own.category)"
-        return f"if({n} > 0, struct(-({n}) AS n, {entry}.category AS category), NULL)"
-
-    remaining = joined.withColumns(
-        {
-            "n_invoices": F.expr("coalesce(n_invoices, 0L) - int(own IS NOT NULL)"),
-            "typical": F.least(*(F.expr(contender(f"get(top_categories, {i})")) for i in (0, 1))),
-        }
-    )
-    habits = {
-        **{name: quantile(name, share) for name, share in AMOUNT_QUANTILES.items()},
-        "typical_category": F.col("typical.category"),
-        "typical_category_count": F.expr("coalesce(-typical.n, 0L)"),
-        **{name: F.expr(f"{name} - coalesce(int(own.{name}), 0)") for name in flags},
-        "last_seen": F.expr("if(own.issued_on = last_seen, last_seen_but_one, last_seen)"),
-    }
-    has_history = F.expr("n_invoices > 0")
-    summary = remaining.select(
+    entries = _entries(history)
+    own_row = F.struct("amount_czk", "category", "issued_on", *_FLAG_COUNTS).alias("own")
+    own_rows = narrow_to(entries, invoices, ["invoice_id"]).select("invoice_id", "vendor", own_row)
+    joined = join_lookup(join_skewed(invoices, own_rows, ["invoice_id", "vendor"]), _digest(entries), ["vendor"])
+
+    n_others = F.expr("coalesce(n_invoices, 0L) - int(own IS NOT NULL)")
+    has_history = n_others > 0
+    summary = joined.withColumn("typical", _typical_category_without_own_row()).select(
         *invoices.columns,
-        "n_invoices",
+        n_others.alias("n_invoices"),
         (~has_history).alias("is_new_vendor"),
-        *(F.when(has_history, habits[name]).alias(name) for name in HABITS),
+        *(F.when(has_history, habit).alias(name) for name, habit in _habits_without_own_row().items()),
     )
     return summary.withColumn("multiple_of_median", _multiple_of_median())
 
@@ -117,9 +84,13 @@ def compare_with_peers(ledger: DataFrame) -> DataFrame:
     middles = (
         _rank_amounts(ledger.where("vendor IS NOT NULL"))
         .groupBy("vendor")
-        .agg(F.count("*").alias("n"), F.count("amount_czk").alias("n_amounts"), *_quantile_aggregates("median", 0.5))
+        .agg(
+            F.count("*").alias("n"),
+            _AMOUNTS.quantile(0.5).alias("median"),
+            _AMOUNTS.neighbours(0.5).alias("neighbours"),
+        )
     )
-    without_own = quantile_without(0.5, "median_neighbours", "n_amounts", "amount_czk")
+    without_own = quantile_without("neighbours", "amount_czk")
     peers = join_lookup(ledger, middles, ["vendor"]).withColumns(
         {
             "n_peers": F.expr("coalesce(n - 1, 0L)"),
@@ -181,55 +152,86 @@ def find_high_first_invoices(ledger: DataFrame, limit: float = signals.HIGH_AMOU
     return opened.where(signals.is_high_amount(limit))
 
 
-def _digest(history: DataFrame) -> DataFrame:
-    """One row per vendor: its habits, the amounts around each quantile, two categories and two last dates."""
-    neighbours = (_AMOUNTS.neighbours(share).alias(f"{name}_neighbours") for name, share in AMOUNT_QUANTILES.items())
-    amounts = (
-        _rank_amounts(history)
-        .groupBy("vendor")
-        .agg(*_habit_aggregates(), F.count("amount_czk").alias("n_amounts"), *neighbours)
+def _entries(history: DataFrame) -> DataFrame:
+    """What a profile needs of each invoice that has a vendor. Each flag is named after the count it adds to."""
+    return history.where("vendor IS NOT NULL").select(
+        "invoice_id",
+        "vendor",
+        "category",
+        "amount_czk",
+        "issued_on",
+        signals.lacks_order().alias("missing_po_count"),
+        signals.issued_at_weekend().alias("weekend_count"),
+        signals.is_round_sum(to_the_cent=False).alias("round_sum_count"),
     )
-    categories = (
-        top_rows(_count_categories(history), ["vendor"], [F.expr("-n"), "category"], 2)
+
+
+def _digest(entries: DataFrame) -> DataFrame:
+    """One row per vendor: its habits, and the runners-up that take their place if one invoice is left out."""
+    # Where several invoices share the last day, leaving one out changes nothing.
+    last_seen_but_one = """
+        if(count_if(issued_on = last_day_total) > 1,
+           max(issued_on),
+           max(if(issued_on < last_day_total, issued_on, NULL)))"""
+    habits = (
+        _rank_amounts(entries)
         .groupBy("vendor")
-        .agg(F.expr("collect_list(struct(n, category)) AS top_categories"))
-    )
-    dates = (
-        top_rows(history.where("issued_on IS NOT NULL"), ["vendor"], [F.expr("-unix_date(issued_on)")], 2)
-        .where("rank = 2")
-        .selectExpr("vendor", "issued_on AS last_seen_but_one")
+        .agg(
+            F.count("*").alias("n_invoices"),
+            *(_AMOUNTS.quantile(share).alias(name) for name, share in AMOUNT_QUANTILES.items()),
+            *(_AMOUNTS.neighbours(share).alias(f"{name}_neighbours") for name, share in AMOUNT_QUANTILES.items()),
+            *(F.count_if(name).alias(name) for name in _FLAG_COUNTS),
+            F.max("issued_on").alias("last_seen"),
+            F.expr(last_seen_but_one).alias("last_seen_but_one"),
+        )
     )
-    return amounts.join(categories, "vendor", "left").join(dates, "vendor", "left")
+    return habits.join(_top_categories(entries), "vendor", "left")
 
 
 def _rank_amounts(history: DataFrame) -> DataFrame:
+    """Add each amount's `amount_no` among its vendor's amounts, and the vendor's last date as `last_day_total`."""
     slicing = plan_slices(history, ["vendor"], ["amount_czk", F.xxhash64("invoice_id")])
-    return running_totals(history, slicing, {"amount_no": F.expr("int(amount_czk IS NOT NULL)")})
+    measures = {"amount_no": running_sum(F.expr("int(amount_czk IS NOT NULL)")), "last_day": running_max("issued_on")}
+    return accumulate(history, slicing, measures)
 
 
-def _count_categories(history: DataFrame) -> DataFrame:
-    return history.where("category IS NOT NULL").groupBy("vendor", "category").agg(F.count("*").alias("n"))
+def _top_categories(entries: DataFrame) -> DataFrame:
+    """Each vendor's `usual` category and its `runner_up`, both as a struct of the `category` and its `n` invoices."""
+    counts = entries.where("category IS NOT NULL").groupBy("vendor", "category").agg(F.count("*").alias("n"))
+    return (
+        top_rows(counts, ["vendor"], [F.expr("-n"), "category"], 2)
+        .groupBy("vendor")
+        .agg(
+            F.expr("max(if(rank = 1, struct(category, n), NULL)) AS usual"),
+            F.expr("max(if(rank = 2, struct(category, n), NULL)) AS runner_up"),
+        )
+    )
 
 
-def _counted_flags() -> dict[str, Column]:
-    return {
-        "missing_po_count": signals.lacks_order(),
-        "weekend_count": signals.issued_at_weekend(),
-        "round_sum_count": signals.is_round_sum(to_the_cent=False),
-    }
+def _typical_category_without_own_row() -> Column:
+    """The better of a digest's two categories once the `own` row is not counted. Its count is negated, to sort by."""
+
+    def contender(entry: str) -> Column:
+        n = f"({entry}.n - int({entry}.category <=> own.category))"
+        return F.expr(f"if({n} > 0, struct(-{n} AS negated_n, {entry}.category AS category), NULL)")
 
+    return F.least(contender("usual"), contender("runner_up"))
 
-def _habit_aggregates() -> list[Column]:
-    return [
-        F.count("*").alias("n_invoices"),
-        *(_AMOUNTS.quantile(share).alias(name) for name, share in AMOUNT_QUANTILES.items()),
-        *(F.count_if(flag).alias(name) for name, flag in _counted_flags().items()),
-        F.max("issued_on").alias("last_seen"),
-    ]
 
+def _habits_without_own_row() -> dict[str, Column]:
+    """`HABITS` from a digest and the `typical` category, less what the `own` row, if there is one, added to them."""
+
+    def quantile(name: str) -> Column:
+        without_own = quantile_without(f"{name}_neighbours", "own.amount_czk")
+        return F.when(F.isnull("own.amount_czk"), F.col(name)).otherwise(without_own)
 
-def _quantile_aggregates(name: str, share: float) -> list[Column]:
-    return [_AMOUNTS.quantile(share).alias(name), _AMOUNTS.neighbours(share).alias(f"{name}_neighbours")]
+    return {
+        **{name: quantile(name) for name in AMOUNT_QUANTILES},
+        "typical_category": F.col("typical.category"),
+        "typical_category_count": F.expr("coalesce(-typical.negated_n, 0L)"),
+        **{name: F.expr(f"{name} - coalesce(int(own.{name}), 0)") for name in _FLAG_COUNTS},
+        "last_seen": F.expr("if(own.issued_on = last_seen, last_seen_but_one, last_seen)"),
+    }
 
 
 def _multiple_of_median() -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhawk.operators.feature_store import current_features, feature_rows, instant, servable
 from tallyhawk.operators.features import FULL, FeatureSet, add_features, fit_features
 from tallyhawk.operators.lookups import Lookups
-from tallyhawk.operators.merging import merge_latest
 from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden
 from tallyhawk.sources.store import TableStore
+from tallyhawk.sources.upserts import read_current, upsert
 
 OFFLINE = "features"
 SNAPSHOT = "snapshot"
@@ -41,24 +41,24 @@ def read_feature_table(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The snapshot of a store. `outcome` tells what the latest merge did to each row."""
-    return TableStore(spark, store_dir).read(SNAPSHOT)
+    """The snapshot of a store: the current feature row of each invoice."""
+    return read_current(TableStore(spark, store_dir), SNAPSHOT)
 
 
-def merge_into_snapshot(store: TableStore, rows: DataFrame, arrival: str = "pushed_at") -> DataFrame:
-    """Write the store's snapshot with the rows merged in. It takes effect when the caller commits.
+def merge_into_snapshot(store: TableStore, rows: DataFrame, arrival: str = "pushed_at") -> None:
+    """Merge feature rows into the store's snapshot. It takes effect when the caller commits.
 
     A row that arrives later but has an older event time than the stored one loses.
     """
-    return _merge(store, current_features(rows, arrival), arrival)
+    upsert(store, SNAPSHOT, current_features(rows, arrival), ["event_timestamp", arrival])
 
 
 def upsert_snapshot(rows: DataFrame, store_dir: str, arrival: str = "pushed_at") -> DataFrame:
-    """Merge feature rows into the stored snapshot and return it. Merging the same rows again changes no feature."""
+    """Merge feature rows into the stored snapshot and return it. Merging the same rows again changes nothing."""
     store = TableStore(rows.sparkSession, store_dir)
-    snapshot = merge_into_snapshot(store, rows, arrival)
+    merge_into_snapshot(store, rows, arrival)
     store.commit()
-    return snapshot
+    return read_current(store, SNAPSHOT)
 
 
 def materialize_until(log: DataFrame, store_dir: str, end: datetime) -> DataFrame:
@@ -72,11 +72,11 @@ def materialize_until(log: DataFrame, store_dir: str, end: datetime) -> DataFram
     if "mark" in store.notes:
         mark = datetime.fromisoformat(store.notes["mark"])
         if end <= mark:
-            return store.read(SNAPSHOT)
+            return read_current(store, SNAPSHOT)
         is_due &= F.col("event_timestamp") > instant(mark)
-    snapshot = merge_into_snapshot(store, log.where(is_due).withColumn("loaded_by", instant(end)))
+    merge_into_snapshot(store, log.where(is_due).withColumn("loaded_by", instant(end)))
     store.commit(mark=end.isoformat())
-    return snapshot
+    return read_current(store, SNAPSHOT)
 
 
 def publish_history_features(features: DataFrame, store_dir: str) -> DataFrame:
@@ -84,11 +84,11 @@ def publish_history_features(features: DataFrame, store_dir: str) -> DataFrame:
 
     The ledger has one row per id. Its `batch_date` is null, so a nightly batch with the same event time wins.
     """
-    rows = _replace_offline(feature_rows(features), store_dir)
+    rows = _replace_offline(feature_rows(features), store_dir).withColumn("batch_date", F.lit(None).cast("date"))
     store = TableStore(features.sparkSession, store_dir)
-    snapshot = _merge(store, servable(rows).withColumn("batch_date", F.lit(None).cast("date")), "batch_date")
+    upsert(store, SNAPSHOT, servable(rows), ["event_timestamp", "batch_date"])
     store.commit()
-    return snapshot
+    return read_current(store, SNAPSHOT)
 
 
 def publish_batch_features(features: DataFrame, store_dir: str) -> DataFrame:
@@ -103,10 +103,6 @@ def fill_feature_store(history: DataFrame, batches: DataFrame, store_dir: str) -
     return publish_batch_features(add_features(batches, lookups), store_dir)
 
 
-def _merge(store: TableStore, changes: DataFrame, arrival: str) -> DataFrame:
-    return store.replace(SNAPSHOT, merge_latest(store.get(SNAPSHOT), changes, ["event_timestamp", arrival]))
-
-
 def _replace_offline(rows: DataFrame, store_dir: str) -> DataFrame:
     store = TableStore(rows.sparkSession, store_dir)
     with overridden(rows.sparkSession, MICROSECOND_TIMESTAMPS):

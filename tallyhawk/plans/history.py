@@ -7,6 +7,7 @@ from tallyhawk.operators.merging import merge_latest
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.schemas import BATCH, INVOICE
 from tallyhawk.sources.store import TableStore
+from tallyhawk.sources.upserts import read_current, upsert
 
 HISTORY = "history"
 
@@ -18,15 +19,15 @@ def merge_batches(batches: DataFrame, history_dir: str, opening_ledger: DataFram
     changes nothing. While nothing is stored, the history is the `opening_ledger`, with a null `batch_date`.
     """
     store = TableStore(batches.sparkSession, history_dir)
-    stored = store.get(HISTORY)
-    if stored is None and opening_ledger is not None:
-        stored = opening_ledger.select(*INVOICE, F.lit(None).cast("date").alias("batch_date"))
     changes = latest_rows(batches.select(*BATCH), ["invoice_id"], ["batch_date"])
-    history = store.replace(HISTORY, merge_latest(stored, changes, ["batch_date"]).drop("outcome"))
+    if HISTORY not in store and opening_ledger is not None:
+        opening = opening_ledger.select(*INVOICE, F.lit(None).cast("date").alias("batch_date"))
+        changes = merge_latest(opening, changes, ["batch_date"])
+    upsert(store, HISTORY, changes, ["batch_date"])
     store.commit()
-    return history
+    return read_current(store, HISTORY)
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The history as of the last complete merge."""
-    return TableStore(spark, history_dir).read(HISTORY)
+    return read_current(TableStore(spark, history_dir), HISTORY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.session import run_together
-from tallyhawk.sources.raw_exports import accepted_records, is_record, parse_records, rejected_records
+from tallyhawk.sources.raw_exports import ACCEPTED_COLUMNS, REJECTED_COLUMNS, is_record, parse_records, rejected_records
 from tallyhawk.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -73,10 +73,9 @@ def _update(store: TableStore, lines: DataFrame, files: DataFrame) -> None:
 
 
 def _stage(store: TableStore, lines: DataFrame, *, append: bool = False) -> None:
-    write = store.append if append else store.replace
-    records = parse_records(lines)
-    run_together(
-        lines.sparkSession,
-        lambda: write("invoices", accepted_records(records)),
-        lambda: write("quarantine", rejected_records(records)),
+    """Parse each line once, and send it to `invoices` as typed columns or to `quarantine` as it stood."""
+    is_readable = F.isnull("problem")
+    records = parse_records(lines).withColumns(
+        {"table": F.when(is_readable, "invoices").otherwise("quarantine"), "line": F.when(~is_readable, F.col("line"))}
     )
+    store.split(records, "table", {"invoices": ACCEPTED_COLUMNS, "quarantine": REJECTED_COLUMNS}, append=append)

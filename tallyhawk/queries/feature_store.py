@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.operators import feature_store
 from tallyhawk.operators.features import add_features
+from tallyhawk.operators.merging import label_outcomes
 from tallyhawk.plans import feature_publishing
 from tallyhawk.sources.bundles import read_newest_lookups
 from tallyhawk.sources.scratch import scratch_path
@@ -44,8 +45,9 @@ def feature_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of mid-2024 with all later pushes merged in, and what that did to each invoice."""
     log, store_dir = read_table(spark, data_dir, "feature_log"), scratch_path(spark, "features")
     is_early = F.col("pushed_at") < feature_store.instant(MID_2024)
-    feature_publishing.upsert_snapshot(log.where(is_early), store_dir)
-    return feature_publishing.upsert_snapshot(log.where(~is_early), store_dir)
+    before = feature_publishing.upsert_snapshot(log.where(is_early), store_dir)
+    after = feature_publishing.upsert_snapshot(log.where(~is_early), store_dir)
+    return label_outcomes(before, after, ["event_timestamp", "pushed_at"])
 
 
 def feature_materialize_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def feature_materialize_incremental(spark: SparkSession, data_dir: str) -> DataF
     log, store_dir = read_table(spark, data_dir, "feature_log"), scratch_path(spark, "features")
     for end in QUARTER_ENDS_2024:
         feature_publishing.materialize_until(log, store_dir, end)
-    return feature_publishing.read_snapshot(spark, store_dir).drop("outcome")
+    return feature_publishing.read_snapshot(spark, store_dir)
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

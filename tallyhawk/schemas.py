@@ -50,6 +50,7 @@ TREE_NODES: Schema = {
 VENDOR_COUNTS: Schema = {"vendor": "string", "n_invoices": "bigint"}
 CATEGORY_STATS: Schema = {"category": "string", "amount_mean": "double", "amount_std": "double"}
 CATEGORY_INDEX: Schema = {"category": "string", "category_idx": "int"}
+CATEGORIES: Schema = {**CATEGORY_STATS, **CATEGORY_INDEX}
 
 TABLES: Mapping[str, Schema] = {
     "invoices": INVOICE,
@@ -66,7 +67,7 @@ TABLES: Mapping[str, Schema] = {
         "threshold": "double",
     },
     "model_nodes": {"model_version": "string", **TREE_NODES},
-    "model_categories": {"model_version": "string", **CATEGORY_STATS, **CATEGORY_INDEX},
+    "model_categories": {"model_version": "string", **CATEGORIES},
     "model_vendor_counts": {"model_version": "string", **VENDOR_COUNTS},
     "feature_log": FEATURE_LOG,
     "feature_requests": {"request_id": "bigint", "invoice_id": "string", "requested_at": "timestamp"},

@@ -18,19 +18,14 @@ from tallyhawk.operators.forest import MAX_NODES, Forest, collect_nodes
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.scaling import Scaler
 from tallyhawk.operators.scoring import Bundle
-from tallyhawk.schemas import CATEGORY_INDEX, CATEGORY_STATS, TREE_NODES, VENDOR_COUNTS, ddl
+from tallyhawk.schemas import CATEGORIES, TREE_NODES, VENDOR_COUNTS, ddl
 from tallyhawk.session import run_together
 from tallyhawk.sources.files import Folder
 from tallyhawk.sources.tables import read_table
 
 MANIFEST = "manifest.json"
 MAX_LOADED_VERSIONS = 256
-BUNDLE_TABLES = {
-    "nodes": TREE_NODES,
-    "vendor_counts": VENDOR_COUNTS,
-    "category_stats": CATEGORY_STATS,
-    "category_index": CATEGORY_INDEX,
-}
+BUNDLE_TABLES = {"nodes": TREE_NODES, "vendor_counts": VENDOR_COUNTS, "categories": CATEGORIES}
 _VERSION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -48,7 +43,11 @@ def publish_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> bool:
     folder = Folder(spark, model_dir)
     if folder.exists(f"{bundle.version}/{MANIFEST}"):
         return False
-    tables = {"nodes": bundle.forest.node_table(spark).coalesce(1), **vars(bundle.lookups)}
+    tables = {
+        "nodes": bundle.forest.node_table(spark).coalesce(1),
+        "vendor_counts": bundle.lookups.vendor_counts,
+        "categories": bundle.lookups.categories,
+    }
     with folder.staging() as draft:
 
         def write(name: str) -> tuple[str, dict[str, int]]:
@@ -82,14 +81,13 @@ def load_bundle(spark: SparkSession, model_dir: str, version: str | None = None)
             raise IncompleteBundleError(f"{folder.child(name)} does not hold the files that were published")
 
     tables = {name: spark.read.schema(ddl(BUNDLE_TABLES[name])).parquet(folder.child(name)) for name in BUNDLE_TABLES}
-    nodes = collect_nodes(tables.pop("nodes"))
     holidays = tuple(date.fromisoformat(day) for day in manifest["holidays"])
     return Bundle(
         version=manifest["model_version"],
         published_at=datetime.fromisoformat(manifest["published_at"]),
         feature_set=FeatureSet(tuple(manifest["feature_columns"]), holidays, manifest["round_sum_to_the_cent"]),
-        lookups=Lookups(**tables),
-        forest=Forest(_scaler(manifest), nodes, manifest["max_samples"]),
+        lookups=Lookups(tables["vendor_counts"], tables["categories"], tables["categories"]),
+        forest=Forest(_scaler(manifest), collect_nodes(tables["nodes"]), manifest["max_samples"]),
         contamination=manifest["contamination"],
         threshold=manifest["threshold"],
         training=manifest["training"],
@@ -127,12 +125,9 @@ def _newest_manifest(spark: SparkSession, data_dir: str) -> Row:
 
 def _read_lookups(spark: SparkSession, data_dir: str, version: str) -> Lookups:
     is_own = F.col("model_version") == version
-    categories = read_table(spark, data_dir, "model_categories").where(is_own)
-    return Lookups(
-        vendor_counts=read_table(spark, data_dir, "model_vendor_counts").where(is_own).select(*VENDOR_COUNTS),
-        category_stats=categories.select(*CATEGORY_STATS),
-        category_index=categories.select(*CATEGORY_INDEX),
-    )
+    vendor_counts = read_table(spark, data_dir, "model_vendor_counts").where(is_own).select(*VENDOR_COUNTS)
+    categories = read_table(spark, data_dir, "model_categories").where(is_own).select(*CATEGORIES)
+    return Lookups(vendor_counts, categories, categories)
 
 
 def _read_bundles(spark: SparkSession, data_dir: str, manifests: Sequence[Row]) -> list[Bundle]:

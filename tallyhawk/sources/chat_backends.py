@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhawk.functions.prompts import ChatSettings
+from tallyhawk.operators.joins import narrow_to
 from tallyhawk.operators.ordering import latest_rows
-from tallyhawk.operators.sizing import fits_broadcast
 from tallyhawk.sources.chat_service import HttpChatService, Send, call_in_turn
 from tallyhawk.sources.scratch import materialize
 
@@ -47,9 +47,7 @@ class RecordedReplies:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Join the replies. For a short queue, those of other invoices are discarded before any shuffle."""
-        replies, asked = self.replies, requests.select("invoice_id")
-        if fits_broadcast(asked):
-            replies = replies.join(F.broadcast(asked), "invoice_id", "left_semi")
+        replies = narrow_to(self.replies, requests, ["invoice_id"])
         latest = latest_rows(replies, ["invoice_id"], ["reply_id"]).select("invoice_id", "transport", "body")
         return requests.join(latest, "invoice_id", "left")
 

@@ -14,6 +14,8 @@ from tallyhawk.sources.scratch import materialize
 # The words that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NaN", "null", "None")
 PLACE = ("file_name", "line_no")
+ACCEPTED_COLUMNS = (*PLACE, *INVOICE)
+REJECTED_COLUMNS = (*PLACE, "line", "problem")
 
 # Possessive quantifiers never backtrack, so matching takes linear time and no stack on a line of any length.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -83,12 +85,12 @@ def accepted_records(records: DataFrame, *, strict: bool = False) -> DataFrame:
     if strict:
         complaint = F.format_string("unreadable record (%s) in %s, line %d", "problem", *PLACE)
         is_readable = F.assert_true(is_readable, complaint).isNull()
-    return records.where(is_readable).select(*PLACE, *INVOICE)
+    return records.where(is_readable).select(*ACCEPTED_COLUMNS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The unreadable records, untouched, with their place and problem."""
-    return records.where("problem IS NOT NULL").select(*PLACE, "line", "problem")
+    return records.where("problem IS NOT NULL").select(*REJECTED_COLUMNS)
 
 
 def _split_fields() -> Column:

@@ -1,11 +1,15 @@
-"""Parquet tables that change together or not at all.
+"""A job's output tables, published together or not at all.
 
-Every write goes to a new folder, and a numbered manifest, written last, says which folders are current. A job that
-stops half-way therefore leaves the previous tables readable, and a table can be rebuilt from itself. Superseded
-folders are left for the storage's retention policy: nothing is deleted here.
+Every write goes to a new Parquet folder, and a numbered manifest, written last, says which folders are current. A
+job that stops half-way therefore leaves the previous tables readable, and a table can be rebuilt from itself.
+Superseded folders are left for the storage's retention policy: nothing is deleted here.
+
+    <path>/manifests/000002.json
+    <path>/data/000002-snapshot-<random>/part-*.parquet
 """
 
 import uuid
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +18,14 @@ from pyspark.sql.types import StructType
 from tallyhawk.sources.files import Folder
 
 MANIFESTS = "manifests"
+DATA = "data"
 
 
 class TableStore:
-    """The tables under one path as last committed, plus what this object has written since."""
+    """The tables under one path as last committed, plus what this object has written since.
+
+    `notes` are small JSON values, such as a progress mark, that are committed with the tables.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -34,12 +42,13 @@ class TableStore:
         """The folders that hold a table, for tools that read plain Parquet."""
         if name not in self._tables:
             raise FileNotFoundError(f"no table {name!r} in {self._folder.path}")
-        return [self._folder.child(folder) for folder in self._tables[name]["folders"]]
+        return [self._folder.child(f"{DATA}/{folder}") for folder in self._tables[name]["folders"]]
 
-    def superseded_paths(self, name: str) -> list[str]:
-        """A table's folders that earlier commits or stopped jobs left behind, for a retention job to remove."""
-        written = (folder for folder in self._folder.sizes(name) if int(folder.partition("-")[0]) <= self.version)
-        return sorted({self._folder.child(f"{name}/{folder}") for folder in written} - set(self.paths(name)))
+    def superseded_paths(self) -> list[str]:
+        """The folders that earlier commits or stopped jobs left behind, for a retention job to remove."""
+        in_use = {folder.partition("/")[0] for table in self._tables.values() for folder in table["folders"]}
+        finished = {folder for folder in self._folder.sizes(DATA) if int(folder.partition("-")[0]) <= self.version}
+        return [self._folder.child(f"{DATA}/{folder}") for folder in sorted(finished - in_use)]
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. They stay readable after later commits."""
@@ -47,19 +56,32 @@ class TableStore:
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
 
     def get(self, name: str) -> DataFrame | None:
-        """A table's rows, or None if it has never been written."""
+        """A table's rows, or None if there is no such table."""
         return self.read(name) if name in self else None
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in place of a table and return the table as written."""
-        return self._write(name, rows, [])
+        return self._write(name, rows, append=False)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in addition to a table and return the whole table."""
-        return self._write(name, rows, self._tables[name]["folders"] if name in self else [])
+        return self._write(name, rows, append=True)
+
+    def split(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], *, append: bool = False) -> None:
+        """Write several tables in one pass. Column `by` names each row's table, and `tables` lists their columns."""
+        folder = self._new_folder("-".join(tables))
+        rows.write.partitionBy(by).parquet(self._folder.child(f"{DATA}/{folder}"))
+        partitions = self._folder.sizes(f"{DATA}/{folder}")
+        for name, columns in tables.items():
+            written = [f"{folder}/{by}={name}"] if f"{by}={name}" in partitions else []
+            self._register(name, rows.select(*columns).schema, written, append)
+
+    def forget(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next commit. Its files stay."""
+        self._tables.pop(name, None)
 
     def commit(self, **notes: Any) -> None:
-        """Publish all writes, and notes such as a progress mark, in one step.
+        """Publish all writes and notes in one step.
 
         Raises `FileExistsError` if another job has committed since this store was opened.
         """
@@ -68,12 +90,19 @@ class TableStore:
         self.version += 1
         self.notes = notes
 
-    def _write(self, name: str, rows: DataFrame, kept_folders: list[str]) -> DataFrame:
-        folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder.child(folder))
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept_folders, folder]}
+    def _write(self, name: str, rows: DataFrame, append: bool) -> DataFrame:
+        folder = self._new_folder(name)
+        rows.write.parquet(self._folder.child(f"{DATA}/{folder}"))
+        self._register(name, rows.schema, [folder], append)
         return self.read(name)
 
+    def _new_folder(self, name: str) -> str:
+        return f"{self.version + 1:06d}-{name}-{uuid.uuid4().hex[:12]}"
+
+    def _register(self, name: str, schema: StructType, folders: list[str], append: bool) -> None:
+        kept = self._tables[name]["folders"] if append and name in self else []
+        self._tables[name] = {"schema": schema.jsonValue(), "folders": [*kept, *folders]}
+
 
 def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:06d}.json"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.joins import narrow_to
 from tallyhawk.operators.lookups import Lookups, amount_moments, count_vendors
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.plans.feature_publishing import merge_into_snapshot
@@ -29,7 +30,8 @@ def refresh_lookups(batches: DataFrame, store_dir: str, history: DataFrame) -> N
 
     def update(store: TableStore, rows: DataFrame) -> None:
         first_arrivals = top_rows(rows, ["invoice_id"], ["batch_date"], 1)
-        unseen = first_arrivals.join(store.read("counted_ids"), "invoice_id", "left_anti")
+        counted = narrow_to(store.read("counted_ids"), rows, ["invoice_id"])
+        unseen = first_arrivals.join(counted, "invoice_id", "left_anti")
         _count_in(store, materialize(unseen.select("invoice_id", "vendor", "category", "amount_czk")))
 
     update_store(batches, store_dir, update)

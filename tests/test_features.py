@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhawk.operators import feature_store
 from tallyhawk.operators.features import LOOKUP_FEATURES, encode, fit_features
 from tallyhawk.operators.lookups import Lookups, fit_lookups, trim_category_stats
+from tallyhawk.operators.merging import label_outcomes
 from tallyhawk.plans import feature_publishing
 from tallyhawk.schemas import FEATURE_LOG, FEATURE_TABLE, FEATURES, TABLES
 from tallyhawk.session import overridden
@@ -98,12 +99,13 @@ def test_an_audit_sees_only_what_had_been_pushed(spark):
 
 
 def test_upserts_keep_the_newest_event_and_can_be_repeated(spark, tmp_path):
-    feature_publishing.upsert_snapshot(pushes(spark, [("a", 5, 5, 1.0), ("b", 5, 5, 1.0)]), str(tmp_path))
+    stored = feature_publishing.upsert_snapshot(pushes(spark, [("a", 5, 5, 1.0), ("b", 5, 5, 1.0)]), str(tmp_path))
     later = pushes(spark, [("a", 5, 6, None), ("b", 4, 6, 2.0), ("c", 0, 6, 2.0)])
     merged = feature_publishing.upsert_snapshot(later, str(tmp_path))
-    assert column(merged, F.struct("log_amount", "outcome")) == [(None, "updated"), (1.0, "kept"), (2.0, "inserted")]
+    outcomes = label_outcomes(stored, merged, ["event_timestamp", "pushed_at"])
+    assert column(outcomes, F.struct("log_amount", "outcome")) == [(None, "updated"), (1.0, "kept"), (2.0, "inserted")]
     again = feature_publishing.upsert_snapshot(later, str(tmp_path))
-    assert_same_rows(records(again), records(merged.withColumn("outcome", F.lit("kept"))))
+    assert_same_rows(records(again), records(merged))
 
 
 def test_the_mark_moves_only_together_with_its_rows(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhawk.operators import ordering
-from tallyhawk.operators.joins import join_lookup
+from tallyhawk.operators.joins import join_lookup, narrow_to
 from tallyhawk.operators.sizing import fits_broadcast, measured, spread_out
 from tallyhawk.operators.slicing import SLICE, plan_slices
 from tallyhawk.session import ROWS_PER_TASK_SETTING, overridden
@@ -29,17 +29,20 @@ def test_running_aggregates_match_a_plain_loop(spark, any_scale):
     rng = random.Random(3)
     keys = (rng.choice(["hot", "hot", "", str(i % 9)]) for i in range(600))
     rows = [{"id": i, "key": key, "value": rng.choice([None, 1, 1, rng.randrange(50)])} for i, key in enumerate(keys)]
-    frame = table(spark, {"id": "int", "key": "string", "value": "int"}, rows).withColumn("peak", F.col("value"))
+    frame = table(spark, {"id": "int", "key": "string", "value": "int"}, rows)
     slicing = plan_slices(frame, ["key"], [F.expr("-id")])
-    actual = ordering.running_maximum(ordering.running_totals(frame, slicing, {"sum": F.col("id")}), slicing, "peak")
+    measures = {"sum": ordering.running_sum("id"), "peak": ordering.running_max("value")}
+    actual = ordering.accumulate(frame, slicing, measures)
+
+    def measure(group, suffix=""):
+        peak = max((row["value"] for row in group if row["value"] is not None), default=None)
+        return {f"sum{suffix}": sum(row["id"] for row in group), f"peak{suffix}": peak}
 
     seen, expected = defaultdict(list), []
     for row in reversed(rows):
         seen[row["key"]].append(row)
-        so_far = seen[row["key"]]
-        peak = max((other["value"] for other in so_far if other["value"] is not None), default=None)
-        total = sum(other["id"] for other in rows if other["key"] == row["key"])
-        expected.append({**row, "peak": peak, "sum": sum(other["id"] for other in so_far), "sum_total": total})
+        whole_group = [other for other in rows if other["key"] == row["key"]]
+        expected.append({**row, **measure(seen[row["key"]]), **measure(whole_group, "_total")})
     assert_same_rows(records(actual), expected)
 
 
@@ -86,6 +89,13 @@ def test_an_aggregate_of_a_large_table_is_broadcast_once_it_is_measured(spark, s
         assert "BroadcastHashJoin" in physical_plan(join_lookup(skewed, lookup, ["key"], row_id="id"))
 
 
+def test_rows_are_narrowed_only_to_a_short_list_of_keys(spark, skewed):
+    assert narrow_to(skewed, spark.range(10), ["id"]).count() == 10
+    assert narrow_to(skewed, spark.range(50_000), ["id"]) is skewed
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "50"}):
+        assert narrow_to(skewed, spark.range(10), ["id"]) is skewed
+
+
 def test_only_a_middling_table_is_spread_out(spark):
     shuffled = ["Exchange" in physical_plan(spread_out(spark.range(n), "id")) for n in (100, 400_000, 10**10)]
     assert shuffled == [False, spark.sparkContext.defaultParallelism > 1, False]

@@ -48,7 +48,18 @@ def test_only_folders_that_no_commit_can_need_are_superseded(spark, tmp_path):
     store.replace("a", spark.range(2))
     store.commit()
     store.replace("a", spark.range(3))
-    assert TableStore(spark, str(tmp_path)).superseded_paths("a") == first
+    assert TableStore(spark, str(tmp_path)).superseded_paths() == first
+
+
+def test_one_pass_can_fill_several_tables_and_leave_one_empty(spark, tmp_path):
+    store, tables = TableStore(spark, str(tmp_path)), {"odd": ["id"], "even": ["half"], "neither": ["id"]}
+    rows = spark.range(5).selectExpr("id", "id DIV 2 AS half", "if(id % 2 = 0, 'even', 'odd') AS kind")
+    for _ in range(2):
+        store.split(rows, "kind", tables, append=True)
+    store.commit()
+    found = {name: sorted(row[0] for row in store.read(name).collect()) for name in tables}
+    assert found == {"odd": [1, 1, 3, 3], "even": [0, 0, 1, 1, 2, 2], "neither": []}
+    assert store.superseded_paths() == []
 
 
 def test_the_second_of_two_competing_commits_is_refused(spark, tmp_path):
