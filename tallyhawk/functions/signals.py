@@ -6,26 +6,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhawk.functions.holidays import HOLIDAYS_2025
+
 HIGH_AMOUNT_CZK = 100_000
 ROUND_SUM_CZK = 10_000
 
-# The Czech public holidays of 2025.
-HOLIDAYS_2025 = (
-    date(2025, 1, 1),
-    date(2025, 4, 18),
-    date(2025, 4, 21),
-    date(2025, 5, 1),
-    date(2025, 5, 8),
-    date(2025, 7, 5),
-    date(2025, 7, 6),
-    date(2025, 9, 28),
-    date(2025, 10, 28),
-    date(2025, 11, 17),
-    date(2025, 12, 24),
-    date(2025, 12, 25),
-    date(2025, 12, 26),
-)
-
 
 def log_amount() -> Column:
     """ln(1 + amount), null where that is undefined."""

@@ -1,15 +1,19 @@
 """The model's features, built by one plan for training and for scoring."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions import signals
-from tallyhawk.operators.joins import join_lookup
+from tallyhawk.functions.holidays import HOLIDAYS_2025
+from tallyhawk.operators.joins import join_lookup, join_skewed
 from tallyhawk.operators.lookups import Lookups, fit_lookups
-from tallyhawk.schemas import FEATURES, VENDOR_COUNTS
+from tallyhawk.operators.sizing import measured
+from tallyhawk.schemas import CATEGORIES, FEATURES, VENDOR_COUNTS, Schema
 
 LOOKUP_FEATURES = ("amount_zscore_in_category", "vendor_frequency", "category_idx")
 
@@ -19,7 +23,7 @@ class FeatureSet:
     """Which features a model takes, in order, and how they are computed. It is saved with the model."""
 
     columns: tuple[str, ...] = FEATURES
-    holidays: tuple[date, ...] = signals.HOLIDAYS_2025
+    holidays: tuple[date, ...] = HOLIDAYS_2025
     round_sum_to_the_cent: bool = True
 
 
@@ -38,18 +42,20 @@ def fit_features(
 
 def add_features(invoices: DataFrame, lookups: Lookups, feature_set: FeatureSet = FULL) -> DataFrame:
     """Add all nine features as doubles from complete lookups. No row depends on another, so streams work too."""
-    features = {
-        "log_amount": signals.log_amount(),
-        "is_weekend": signals.issued_at_weekend(),
-        "is_holiday": signals.issued_on_holiday(feature_set.holidays),
-        "missing_po": signals.lacks_order(),
-        "round_sum_flag": signals.is_round_sum(to_the_cent=feature_set.round_sum_to_the_cent),
-        "days_to_due": signals.days_to_due(),
-        **{name: F.col(name) for name in LOOKUP_FEATURES},
-    }
-    return encode(invoices, lookups).select(
-        *invoices.columns, *(features[name].cast("double").alias(name) for name in FEATURES)
-    )
+    joined = _join_lookups(invoices, lookups.vendor_counts.select(*VENDOR_COUNTS), lookups.categories)
+    return joined.select(*invoices.columns, *_features(feature_set))
+
+
+def add_features_side_by_side(invoices: DataFrame, variants: Mapping[str, tuple[Lookups, FeatureSet]]) -> DataFrame:
+    """Add one struct of the nine features per named variant, such as the lookups of several models.
+
+    The variants' lookups are put side by side first, so the invoices are joined no more often than for one.
+    """
+    lookups = {name: variant_lookups for name, (variant_lookups, _) in variants.items()}
+    vendors = _side_by_side({name: each.vendor_counts for name, each in lookups.items()}, VENDOR_COUNTS)
+    categories = _side_by_side({name: each.categories for name, each in lookups.items()}, CATEGORIES)
+    structs = (F.struct(*_features(feature_set, f"{name}_")).alias(name) for name, (_, feature_set) in variants.items())
+    return _join_lookups(invoices, vendors, categories).select(*invoices.columns, *structs)
 
 
 def encode(invoices: DataFrame, lookups: Lookups) -> DataFrame:
@@ -58,29 +64,65 @@ def encode(invoices: DataFrame, lookups: Lookups) -> DataFrame:
     An unseen vendor has frequency 0. An unseen category has index -1 and no z-score. A category whose amounts do
     not vary is divided by 1.
     """
-    joined = join_lookup(invoices, lookups.vendor_counts.select(*VENDOR_COUNTS), ["vendor"])
-    return join_lookup(joined, lookups.categories, ["category"]).selectExpr(
-        *invoices.columns,
-        "(amount_czk - amount_mean) / coalesce(nullif(amount_std, 0D), 1D) AS amount_zscore_in_category",
-        "coalesce(n_invoices, 0L) AS vendor_frequency",
-        "coalesce(category_idx, -1) AS category_idx",
-    )
+    joined = _join_lookups(invoices, lookups.vendor_counts.select(*VENDOR_COUNTS), lookups.categories)
+    return joined.select(*invoices.columns, *(feature.alias(name) for name, feature in _lookup_features().items()))
 
 
 def lookup_drift(invoices: DataFrame, frozen: Lookups, refitted: Lookups, *, tolerance: float = 1e-4) -> DataFrame:
     """For each lookup feature, how far the invoices' values move when the frozen lookups are replaced."""
-    rows = invoices.select("invoice_id", "vendor", "category", "amount_czk")
-    with_frozen = encode(rows, frozen).select(*rows.columns, F.struct(*LOOKUP_FEATURES).alias("frozen"))
-
-    def drift_of(feature: str) -> str:
-        distance = f"abs(double({feature}) - frozen.{feature})"
-        return f"""struct(
-            '{feature}' AS feature,
-            count(*) AS n_rows,
-            count_if(isnull({feature}) != isnull(frozen.{feature})) AS n_one_null,
-            count_if({distance} > {float(tolerance)}D) AS n_different,
-            avg({distance}) AS mean_abs_diff,
-            max({distance}) AS max_abs_diff)"""
-
-    drifts = F.array(*(F.expr(drift_of(feature)) for feature in LOOKUP_FEATURES))
-    return encode(with_frozen, refitted).agg(drifts.alias("drifts")).select(F.inline("drifts"))
+
+    def drift_of(feature: str) -> Column:
+        before, after = F.col(f"frozen.{feature}"), F.col(f"refitted.{feature}")
+        distance = F.abs(after - before)
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            F.count("*").alias("n_rows"),
+            F.count_if(before.isNull() != after.isNull()).alias("n_one_null"),
+            F.count_if(distance > tolerance).alias("n_different"),
+            F.avg(distance).alias("mean_abs_diff"),
+            F.max(distance).alias("max_abs_diff"),
+        )
+
+    both = add_features_side_by_side(invoices, {"frozen": (frozen, FULL), "refitted": (refitted, FULL)})
+    return both.agg(F.array(*map(drift_of, LOOKUP_FEATURES)).alias("drifts")).select(F.inline("drifts"))
+
+
+def _join_lookups(invoices: DataFrame, vendors: DataFrame, categories: DataFrame) -> DataFrame:
+    with_vendors = join_lookup(invoices, vendors, ["vendor"])
+    return join_skewed(with_vendors, measured(categories), ["category"], same_keys=invoices)
+
+
+def _features(feature_set: FeatureSet, prefix: str = "") -> list[Column]:
+    """The nine features, in model order, of a row that has been joined to the lookups."""
+    features = {
+        "log_amount": signals.log_amount(),
+        "is_weekend": signals.issued_at_weekend(),
+        "is_holiday": signals.issued_on_holiday(feature_set.holidays),
+        "missing_po": signals.lacks_order(),
+        "round_sum_flag": signals.is_round_sum(to_the_cent=feature_set.round_sum_to_the_cent),
+        "days_to_due": signals.days_to_due(),
+        **_lookup_features(prefix),
+    }
+    return [features[name].cast("double").alias(name) for name in FEATURES]
+
+
+def _lookup_features(prefix: str = "") -> dict[str, Column]:
+    """The features that come from the lookups' columns, whose names start with `prefix`."""
+    spread = f"coalesce(nullif({prefix}amount_std, 0D), 1D)"
+    return {
+        "amount_zscore_in_category": F.expr(f"(amount_czk - {prefix}amount_mean) / {spread}"),
+        "vendor_frequency": F.expr(f"coalesce({prefix}n_invoices, 0L)"),
+        "category_idx": F.expr(f"coalesce({prefix}category_idx, -1)"),
+    }
+
+
+def _side_by_side(tables: Mapping[str, DataFrame], schema: Schema) -> DataFrame:
+    """Lookups of one schema as one: its first column is the key, and the others become `<table name>_<column>`."""
+    key, *values = schema
+    tagged = (table.select(*schema, F.lit(name).alias("source")) for name, table in tables.items())
+    entries = (
+        F.max(F.when(F.col("source") == name, F.col(value))).alias(f"{name}_{value}")
+        for name in tables
+        for value in values
+    )
+    return reduce(DataFrame.union, tagged).groupBy(key).agg(*entries)

@@ -4,7 +4,7 @@ A forest's size follows from its parameters alone (at most `n_trees * (2 * max_s
 the data. It is checked against `MAX_NODES` and broadcast, so scoring needs no shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -127,17 +127,22 @@ def raw_score(path_length: Column) -> Column:
     return F.pow(F.lit(2.0), -path_length)
 
 
-def mean_path_length(spark: SparkSession, forest: Forest) -> Column:
-    """A row's mean path length, in units of the expected one, from the unscaled columns that the scaler names."""
-    return mean_path_length_by_choice(spark, [forest], F.lit(0), F.array(*forest.scaler.columns))
+def mean_path_length(spark: SparkSession, forest: Forest, vector: Column | None = None) -> Column:
+    """A row's mean path length, in units of the expected one.
+
+    The unscaled `vector` is by default made of the columns that the forest's scaler names.
+    """
+    vector = F.array(*forest.scaler.columns) if vector is None else vector
+    return mean_path_length_by_choice(spark, [forest], F.lit(0), vector)
 
 
 def mean_path_length_by_choice(
     spark: SparkSession, forests: Sequence[Forest], choice: Column, vector: Column
 ) -> Column:
-    """The mean path length of each row's unscaled vector in the forest at position `choice`, in a single pass.
+    """The mean path length of each row's unscaled vector in the forest at position `choice`.
 
-    The vector must have that forest's width; a missing entry stands for the mean. A null choice gives null.
+    The vector must have that forest's width; a missing entry stands for the mean. A null choice gives null. Any
+    number of these columns in one projection cost a single trip to the Python worker.
     """
     shared = [
         spark.sparkContext.broadcast(
@@ -145,23 +150,26 @@ def mean_path_length_by_choice(
         )
         for forest in forests
     ]
+    # Each task gets its own copy of this, and indexes a forest when it first meets a row that chooses it.
+    indexes: dict[int, list[LeafIndex]] = {}
+
+    def lengths_in(position: int, vectors: pa.Array) -> np.ndarray:
+        parts, mean, scale, max_samples, n_trees = shared[position].value
+        if position not in indexes:
+            indexes[position] = [LeafIndex(part, len(mean), max_samples) for part in parts]
+        values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean))
+        with np.errstate(over="ignore"):
+            scaled = np.nan_to_num((values - mean) / scale)
+        return sum(index.total_path_length(scaled) for index in indexes[position]) / n_trees
 
     @F.arrow_udf("double")
-    def path_length(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        indexes: dict[int, list[LeafIndex]] = {}
-        for choices, vectors in batches:
-            chosen = choices.fill_null(-1).to_numpy()
-            lengths = np.zeros(len(chosen))
-            for position in np.unique(chosen[chosen >= 0]):
-                parts, mean, scale, max_samples, n_trees = shared[position].value
-                if position not in indexes:
-                    indexes[position] = [LeafIndex(part, len(mean), max_samples) for part in parts]
-                wanted = chosen == position
-                values = vectors.filter(wanted).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean))
-                with np.errstate(over="ignore"):
-                    scaled = np.nan_to_num((values - mean) / scale)
-                lengths[wanted] = sum(index.total_path_length(scaled) for index in indexes[position]) / n_trees
-            yield pa.array(lengths, mask=chosen < 0)
+    def path_length(choices: pa.Array, vectors: pa.Array) -> pa.Array:
+        chosen = choices.fill_null(-1).to_numpy()
+        lengths = np.zeros(len(chosen))
+        for position in np.unique(chosen[chosen >= 0]):
+            is_chosen = chosen == position
+            lengths[is_chosen] = lengths_in(position, vectors.filter(is_chosen))
+        return pa.array(lengths, mask=chosen < 0)
 
     return path_length(choice.cast("int"), F.when(choice.isNotNull(), vector.cast("array<double>")))
 

@@ -27,18 +27,26 @@ def join_lookup(
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, row_id: str = "invoice_id"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    row_id: str = "invoice_id",
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join (left, inner or left_semi) a table with few rows per key to rows in which one key may dominate.
 
     A small lookup is broadcast. With a large one, the rows of each hot key are salted by `row_id` and the key's
-    lookup rows are repeated once per salt, so that no task receives the whole key. A stream cannot be sampled
-    ahead; its skewed partitions are split by adaptive execution.
+    lookup rows are repeated once per salt, so that no task receives the whole key.
+
+    Hot keys are found in a sample of the rows or, if those are costly to compute, of a table with the `same_keys`.
+    A stream cannot be sampled ahead; its skewed partitions are split by adaptive execution.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    tasks_needed = {} if rows.isStreaming else _hot_keys(rows, keys)
+    tasks_needed = {} if rows.isStreaming else _hot_keys(rows if same_keys is None else same_keys, keys)
     if not tasks_needed:
         return rows.join(lookup, list(keys), how)
     n_salts = min(max(tasks_needed.values()), MAX_SALTS)

@@ -2,7 +2,8 @@
 
 A plain window sends each group to a single task. Here a large group is first cut into slices along its order. The
 window runs inside each slice, and a small table of per-slice subtotals supplies what the other slices add. The rows
-are shuffled once, and results do not depend on where the cuts fall. Keys must not be null.
+are shuffled once, and results do not depend on where the cuts fall.
+Rows with a null key belong to no group, and their results mean nothing.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.draws import Draws
-from tallyhawk.functions.signals import HOLIDAYS_2025
+from tallyhawk.functions.holidays import HOLIDAYS_2025
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.ordering import number_rows
 from tallyhawk.operators.quantiles import as_fraction

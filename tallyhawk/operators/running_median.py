@@ -13,8 +13,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.slicing import SLICE, plan_slices
+from tallyhawk.operators.joins import join_lookup
+from tallyhawk.operators.ordering import accumulate, running_sum
+from tallyhawk.operators.sizing import measured
+from tallyhawk.operators.slicing import SLICE, Slicing, plan_slices
 from tallyhawk.session import rows_per_task
+from tallyhawk.sources.scratch import materialize
 
 # The task-side functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,24 +31,39 @@ def running_middle_values(rows: DataFrame, *, key: str, day: str, value: str, ro
     """
     values = rows.select(key, day, value, F.xxhash64(row_id)).toDF("key", "day", "value", "tie").dropna()
     slicing = plan_slices(values, ["key"], ["value", "tie"])
-    sliced = slicing.assign(values).select("key", "day", "value", F.col(SLICE).alias("slice"))
+    sliced = _slice_by_rank(values, slicing) if slicing.is_coarse else _slice_by_cuts(values, slicing)
     entries = sliced.selectExpr("*", "0L AS n_lower", "0L AS n_higher")
-    if slicing.cuts:
-        counts = _counts_from_other_slices(sliced.where(slicing.is_split()))
-        entries = entries.unionByName(counts, allowMissingColumns=True)
+    if slicing.cuts or slicing.is_coarse:
+        entries = entries.unionByName(_counts_from_other_slices(sliced.where("is_split")), allowMissingColumns=True)
     # Each slice of a split key is a part by itself. Whole keys are dealt into parts of about the same size.
-    shared_part = F.expr(f"-1 - pmod(xxhash64(key), {values.count() // rows_per_task(rows.sparkSession) + 1})")
-    parts = entries.withColumn("part", F.when(slicing.is_split(), F.col("slice")).otherwise(shared_part))
-    middles = parts.groupBy("part").applyInArrow(_middles_in_part, "key string, day date, middle double")
-    return middles.toDF(key, day, "middle")
+    parts = entries.withColumns(
+        {
+            "part": F.expr(f"if(is_split, xxhash64(key), pmod(xxhash64(key), {slicing.n_tasks}))"),
+            "slice": F.expr("if(is_split, slice, 0)"),
+        }
+    ).groupBy("part", "slice")
+    return parts.applyInArrow(_middles_in_part, "key string, day date, middle double").toDF(key, day, "middle")
+
+
+def _slice_by_cuts(values: DataFrame, slicing: Slicing) -> DataFrame:
+    """The values with their `slice`, and whether their key `is_split` into several."""
+    own_slice, is_split = F.col(SLICE).alias("slice"), slicing.is_split().alias("is_split")
+    return slicing.assign(values).select("key", "day", "value", own_slice, is_split)
+
+
+def _slice_by_rank(values: DataFrame, slicing: Slicing) -> DataFrame:
+    """Like `_slice_by_cuts`, where the cuts leave slices that a task can sort on disk but not hold in memory."""
+    size = rows_per_task(values.sparkSession)
+    ranked = accumulate(values, slicing, {"rank": running_sum(F.lit(1))})
+    own_slice, is_split = f"(rank - 1) DIV {size} AS slice", f"rank_total > {size} AS is_split"
+    return materialize(ranked.selectExpr("key", "day", "value", own_slice, is_split))
 
 
 def _counts_from_other_slices(sliced: DataFrame) -> DataFrame:
     """For every day and slice of a split key, how many of that day's values lie in lower and in higher slices."""
-    cells = sliced.groupBy("key", "day", "slice").agg(F.count("*").alias("n"))
-    # There are fewer split keys than `slicing.MAX_SLICES`.
-    spans = sliced.groupBy("key").agg(F.min("slice").alias("first"), F.max("slice").alias("last"))
-    filled = cells.join(F.broadcast(spans), "key")
+    cells = measured(sliced.groupBy("key", "day", "slice").agg(F.count("*").alias("n")))
+    spans = cells.groupBy("key").agg(F.min("slice").alias("first"), F.max("slice").alias("last"))
+    filled = join_lookup(cells, spans, ["key"], "inner", row_id="day")
     by_slice = Window.partitionBy("key", "day").orderBy("slice")
     whole_day = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Each filled slice also speaks for the empty ones below it, and the highest for those above.
@@ -59,6 +78,7 @@ def _counts_from_other_slices(sliced: DataFrame) -> DataFrame:
         "key",
         "day",
         "target AS slice",
+        "true AS is_split",
         "if(target > slice, through, through - n) AS n_lower",
         "total - if(target < slice, through - n, through) AS n_higher",
     )

@@ -27,11 +27,20 @@ SAMPLES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the groups of `keys` are cut along `order`. The cuts are ascending sort keys; a small group has none."""
+    """Where the groups of `keys` are cut along `order`, in a table whose rows would fill `n_tasks` tasks.
+
+    The cuts are ascending sort keys; a small group has none.
+    """
 
     keys: Sequence[str]
     order: Order
     cuts: Sequence[dict[str, Any]] = ()
+    n_tasks: int = 1
+
+    @property
+    def is_coarse(self) -> bool:
+        """Whether the table is so large that `MAX_SLICES` slices each hold more than `rows_per_task` rows."""
+        return self.n_tasks > MAX_SLICES
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, the number of cuts at or below each row. It never decreases along a group's order.
@@ -65,9 +74,10 @@ class Slicing:
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing:
     """Cut the large groups about every `rows_per_task` rows, going by `SAMPLES_PER_SLICE` sort keys per slice."""
     n_rows = rows.count()
-    n_slices = min(math.ceil(n_rows / rows_per_task(rows.sparkSession)), MAX_SLICES)
-    if n_slices <= 1:
+    n_tasks = math.ceil(n_rows / rows_per_task(rows.sparkSession))
+    if n_tasks <= 1:
         return Slicing(keys, order)
+    n_slices = min(n_tasks, MAX_SLICES)
     sample = rows.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list(_sort_key(keys, order))).alias("sample"))
     evenly_spaced = f"transform(sequence(1L, {n_slices - 1}L), i -> get(sample, int(i * size(sample) DIV {n_slices})))"
@@ -76,7 +86,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing:
         # A group that only one cut falls into is smaller than two slices, and is left whole.
         cuts_per_group = Counter(cut["key_hash"] for cut in cuts)
         cuts = [cut for cut in cuts if cuts_per_group[cut["key_hash"]] > 1]
-    return Slicing(keys, order, cuts)
+    return Slicing(keys, order, cuts, n_tasks)
 
 
 def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:

@@ -12,6 +12,7 @@ from tallyhawk.operators.joins import join_lookup, join_skewed, narrow_to
 from tallyhawk.operators.ordering import accumulate, running_max, running_sum, top_rows
 from tallyhawk.operators.quantiles import RankedValues, quantile_without
 from tallyhawk.operators.running_median import running_middle_values
+from tallyhawk.operators.sizing import measured
 from tallyhawk.operators.slicing import plan_slices
 from tallyhawk.sources.scratch import materialize
 
@@ -66,7 +67,8 @@ def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
     entries = _entries(history)
     own_row = F.struct("amount_czk", "category", "issued_on", *_FLAG_COUNTS).alias("own")
     own_rows = narrow_to(entries, invoices, ["invoice_id"]).select("invoice_id", "vendor", own_row)
-    joined = join_lookup(join_skewed(invoices, own_rows, ["invoice_id", "vendor"]), _digest(entries), ["vendor"])
+    with_own_row = join_skewed(invoices, own_rows, ["invoice_id", "vendor"])
+    joined = join_skewed(with_own_row, measured(_digest(entries)), ["vendor"], same_keys=invoices)
 
     n_others = F.expr("coalesce(n_invoices, 0L) - int(own IS NOT NULL)")
     has_history = n_others > 0

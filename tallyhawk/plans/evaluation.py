@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.operators import metrics
-from tallyhawk.operators.features import FULL
+from tallyhawk.operators.features import FULL, add_features_side_by_side
 from tallyhawk.operators.forest import ForestParams, fit_forest, mean_path_length, raw_score
 from tallyhawk.operators.planting import (
     MUTATIONS,
@@ -20,6 +20,7 @@ from tallyhawk.operators.planting import (
     rekey_at_random,
 )
 from tallyhawk.operators.scoring import Bundle, score_invoices
+from tallyhawk.operators.sizing import spread_out
 from tallyhawk.operators.training import bundle_detector, fit_detector, training_features
 from tallyhawk.schemas import INVOICE
 from tallyhawk.session import run_together
@@ -64,7 +65,7 @@ def sweep_forest_sizes(
     scores = {
         size: raw_score(F.expr(f"({' + '.join(list(additions)[: i + 1])}) / {size}")) for i, size in enumerate(sizes)
     }
-    by_size = materialize(_side_by_side(features.withColumns(additions), "n_trees", scores))
+    by_size = materialize(_one_row_per_model(features.withColumns(additions), "n_trees", scores))
 
     ladders = metrics.score_ladder(by_size, ["n_trees"], "score").groupBy("n_trees")
     found = materialize(ladders.agg(*metrics.cutoff_measures(params.contamination), metrics.roc_auc().alias("roc_auc")))
@@ -86,12 +87,17 @@ def backtest_bundles(ledger: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
 
     A row is scored by all bundles in one pass, so their results need no join.
     """
-    bundles = sorted(bundles, key=lambda bundle: bundle.version)
-    scored = ledger
-    for i, bundle in enumerate(bundles):
-        scored = score_invoices(scored, bundle).selectExpr(*scored.columns, f"anomaly_score AS score_{i}")
-    scores = {bundle.version: F.col(f"score_{i}") for i, bundle in enumerate(bundles)}
-    by_version = materialize(_side_by_side(scored, "model_version", scores))
+    models = {f"model_{i}": bundle for i, bundle in enumerate(sorted(bundles, key=lambda bundle: bundle.version))}
+    variants = {name: (bundle.lookups, bundle.feature_set) for name, bundle in models.items()}
+    features = add_features_side_by_side(spread_out(ledger), variants)
+
+    def anomaly_score(name: str, bundle: Bundle) -> Column:
+        vector = F.array(*(f"{name}.{feature}" for feature in bundle.feature_set.columns))
+        return raw_score(mean_path_length(ledger.sparkSession, bundle.forest, vector)) - bundle.threshold
+
+    scored = features.withColumns({name: anomaly_score(name, bundle) for name, bundle in models.items()})
+    scores = {bundle.version: F.col(name) for name, bundle in models.items()}
+    by_version = materialize(_one_row_per_model(scored, "model_version", scores))
 
     flags = by_version.groupBy("model_version").agg(
         F.expr("count(*) AS n_rows"),
@@ -157,7 +163,7 @@ def build_labelled_ledger(ledger: DataFrame, n_invoices: int, rate: float = 0.03
     return rekey_at_random(complete, seed).select(*INVOICE)
 
 
-def _side_by_side(rows: DataFrame, name: str, scores: dict[int | str, Column]) -> DataFrame:
+def _one_row_per_model(rows: DataFrame, name: str, scores: dict[int | str, Column]) -> DataFrame:
     """One row per input row and model, with its label, that model's `score` and the last model's `last_score`."""
     entries = (F.struct(F.lit(model).alias(name), score.alias("score")) for model, score in scores.items())
     *_, last = scores.values()

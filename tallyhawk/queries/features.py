@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhawk.functions import signals
+from tallyhawk.functions.holidays import HOLIDAYS_2025
 from tallyhawk.operators import lookups
 from tallyhawk.operators.features import COMPACT, LOOKUP_FEATURES, encode, fit_features, lookup_drift
 from tallyhawk.operators.scaling import fit_scaler
@@ -61,7 +62,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         signals.issue_day_name().alias("issued_dow"),
         _flag(signals.issued_at_weekend(), "is_weekend"),
-        _flag(signals.issued_on_holiday(signals.HOLIDAYS_2025), "is_holiday"),
+        _flag(signals.issued_on_holiday(HOLIDAYS_2025), "is_holiday"),
         signals.days_to_due().alias("days_to_due"),
     )
 

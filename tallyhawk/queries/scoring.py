@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions import reasons
 from tallyhawk.operators import review
+from tallyhawk.operators.attribution import attribute_scores
 from tallyhawk.operators.feature_store import features_as_of
 from tallyhawk.operators.features import add_features
 from tallyhawk.operators.lookups import fit_lookups
@@ -40,6 +41,13 @@ def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("batch_date", "invoice_id", codes, text)
 
 
+def score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every new invoice that the newest bundle flags, how much of its score each feature accounts for."""
+    bundle = read_newest_bundle(spark, data_dir)
+    flagged = score_invoices(read_table(spark, data_dir, "new_invoices"), bundle).where("is_flagged = 1")
+    return attribute_scores(flagged, bundle.forest, ["batch_date", "invoice_id"])
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 new invoices to review first, and why."""
     return review.build_queue(_score_table(spark, data_dir, "new_invoices"))

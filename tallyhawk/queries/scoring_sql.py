@@ -71,6 +71,19 @@ SELECT batch_date, invoice_id, coalesce(nullif([met[2] FOR met IN {_MET_RULES}],
 FROM ({BATCHES_WITH_FROZEN_FEATURES})
 """
 
+_FLAGGED_WITH_ONE_TYPICAL_FEATURE = f"""
+SELECT batch_date, invoice_id, model_version, raw_score AS actual_score, feature_columns[pos] AS feature,
+       actual[pos] AS value, scaler_mean[pos] AS typical_value,
+       [if(i = pos, NULL, x) FOR x, i IN actual] AS variant
+FROM (SELECT *, {_NAMED_FEATURES} AS actual, generate_subscripts(feature_columns, 1) AS pos
+      FROM ({SCORED_BATCHES}) JOIN model_versions USING (model_version) WHERE is_flagged = 1)
+"""
+
+SCORE_ATTRIBUTION = f"""
+SELECT batch_date, invoice_id, feature, value, typical_value, actual_score - raw_score AS contribution
+FROM ({_with_scores(_FLAGGED_WITH_ONE_TYPICAL_FEATURE, "variant")})
+"""
+
 REVIEW_QUEUE = f"""
 SELECT (row_number() OVER (ORDER BY anomaly_score DESC, invoice_id, batch_date))::INT AS rank, batch_date,
        {_QUEUE_FIELDS}, anomaly_score, {REASON}

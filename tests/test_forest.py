@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhawk.operators.attribution import attribute_scores
 from tallyhawk.operators.forest import Forest, ForestParams, fit_forest, sample_per_tree
 from tallyhawk.operators.scaling import Scaler, fit_scaler
 from tallyhawk.operators.scoring import add_raw_score
@@ -94,6 +95,16 @@ def test_every_tree_gets_a_full_uniform_sample(spark, n_rows):
     assert list(tenths.values()) == pytest.approx([len(drawn) / 10] * 10, rel=0.06)
 
 
+def test_the_feature_that_isolates_a_row_gets_the_credit(spark):
+    cloud = np.random.default_rng(1).normal(size=(500, 2)).tolist()
+    forest = fit_forest(points(spark, cloud), ["x", "y"], ForestParams(n_trees=30))
+    scored = add_raw_score(points(spark, [(9.0, 0.1), (-0.1, -9.0), (None, 9.0)]), forest)
+    credit = {(row.invoice_id, row.feature): row.contribution for row in attribute_scores(scored, forest).collect()}
+    assert credit["I0000", "x"] > 0.1 > abs(credit["I0000", "y"])
+    assert credit["I0001", "y"] > 0.1 > abs(credit["I0001", "x"])
+    assert credit["I0002", "x"] == 0
+
+
 def test_equal_rows_score_one_half_and_none_is_flagged(spark):
     detector = fit_detector(points(spark, [(0.1, None)] * 40), ["x", "y"])
     assert {(row.raw_score, row.is_flagged) for row in detector.scores.collect()} == {(0.5, 0)}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.prompts import vendor_context
+from tallyhawk.operators import slicing
 from tallyhawk.operators.running_median import running_middle_values
 from tallyhawk.operators.vendor_history import attach_vendor_history, profile_vendors
 from tests.support import column, invoices
@@ -47,8 +48,10 @@ def test_the_context_mentions_only_an_unusual_multiple(spark):
     assert multiples == ["0.5", "", "", "2.0", "2.2", "0.4"]
 
 
+@pytest.mark.parametrize("max_slices", [slicing.MAX_SLICES, 6], ids=["enough_cuts", "too_few_cuts"])
 @pytest.mark.parametrize("drift", [0, 40], ids=["steady", "rising"])
-def test_running_medians_match_a_plain_loop(spark, any_scale, drift):
+def test_running_medians_match_a_plain_loop(spark, any_scale, drift, max_slices, monkeypatch):
+    monkeypatch.setattr(slicing, "MAX_SLICES", max_slices)
     rng = random.Random(drift)
     rows = [
         {
