@@ -47,14 +47,17 @@ class Slicing:
 
         This is a binary search with one projection per level, which keeps it inside generated code.
         """
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
         searched = rows.select("*", _sort_key(self.keys, self.order).alias("_sort_key"), F.lit(0).alias(SLICE))
         cuts_type = ArrayType(searched.schema["_sort_key"].dataType)
         for level in reversed(range(len(self.cuts).bit_length())):
             pivots = F.from_json(F.lit(json.dumps(self.cuts[2**level - 1 :: 2 ** (level + 1)])), cuts_type)
             is_past_pivot = F.get(pivots, SLICE) <= F.col("_sort_key")
-            narrowed = F.when(is_past_pivot, F.expr(f"2 * {SLICE} + 1")).otherwise(F.expr(f"2 * {SLICE}"))
-            searched = searched.withColumn(SLICE, narrowed)
-        return searched.drop("_sort_key")
+            searched = searched.withColumn(SLICE, F.expr(f"2 * {SLICE}") + F.when(is_past_pivot, 1).otherwise(0))
+        # Each level uses the one before twice, so tracing a join key back through them takes the optimizer exponential
+        # time. It does not look behind a generator.
+        return searched.drop("_sort_key").withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def window(self) -> WindowSpec:
         """The rows of one group and slice, in order. It applies to the result of `assign`."""

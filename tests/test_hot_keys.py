@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhawk.operators import ordering
 from tallyhawk.operators.joins import join_lookup, narrow_to
 from tallyhawk.operators.sizing import fits_broadcast, measured, spread_out
-from tallyhawk.operators.slicing import SLICE, plan_slices
+from tallyhawk.operators.slicing import MAX_SLICES, SLICE, plan_slices
 from tallyhawk.session import ROWS_PER_TASK_SETTING, overridden
 from tests.support import assert_same_rows, physical_plan, records, table
 
@@ -59,6 +59,14 @@ def test_numbering_a_whole_table_leaves_no_gap(skewed):
     assert numbered.where("position != 60000 - id").count() == 0
 
 
+def test_a_table_with_as_many_slices_as_the_very_largest_is_still_planned_and_numbered(spark, skewed):
+    with overridden(spark, {ROWS_PER_TASK_SETTING: "1"}):
+        slicing = plan_slices(skewed, [], ["id"])
+    assert slicing.is_coarse and len(slicing.cuts) == MAX_SLICES - 1
+    numbered = ordering.accumulate(skewed, slicing, {"position": ordering.running_sum(F.lit(1))})
+    assert numbered.where("position != id + 1").count() == 0
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in physical_plan(ordering.top_rows(skewed, ["key"], ["id"], 25))
     assert "TakeOrderedAndProject" in physical_plan(ordering.top_rows(skewed, [], ["value"], 25))
