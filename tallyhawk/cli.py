@@ -2,42 +2,60 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk import queries
+from tallyhawk.functions.holidays import czech_holidays
+from tallyhawk.operators import feature_store, planting
+from tallyhawk.operators.features import FeatureSet
 from tallyhawk.operators.forest import ForestParams
 from tallyhawk.operators.metrics import MIN_ROC_AUC
 from tallyhawk.operators.review import QUEUE_LENGTH
+from tallyhawk.operators.scoring import predict_vectors
 from tallyhawk.plans import evaluation, exploration, feature_publishing, history, ingestion, nightly_review, training
-from tallyhawk.schemas import BATCH, FEATURE_LOG, INVOICE, SCORED_QUEUE, Schema, ddl
+from tallyhawk.schemas import BATCH, FEATURE_LOG, FEATURES, SCORED_QUEUE
 from tallyhawk.session import build_session
-from tallyhawk.sources.bundles import load_bundle
+from tallyhawk.sources.bundles import load_all_bundles, load_bundle
 from tallyhawk.sources.chat_backends import configured_backend
 from tallyhawk.sources.csv_files import export_csv
-from tallyhawk.sources.raw_exports import read_export_lines, read_exports
+from tallyhawk.sources.ledgers import read_batches, read_ledger
+from tallyhawk.sources.raw_exports import read_export_lines
+from tallyhawk.sources.store import TableStore
+from tallyhawk.sources.upserts import compact_all
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import refresh_lookups, refresh_snapshot
 from tallyhawk.streaming.landing import read_landing
 from tallyhawk.streaming.scoring import refresh_standing_queue, score_arrivals
 
-GATE_FAILED = 3
-INVOICES_HELP = "Parquet, or CSV if the path ends in .csv (globs work)"
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
+GATE_FAILED = 3
+INVOICES_HELP = "Parquet, *.csv, or the output of ingest, merge-history or make-labelled-ledger"
+FOREST_OPTIONS = ("trees", "max-samples", "contamination", "seed")
 OPTIONS = {
     "exports": {"required": True, "help": "a raw CSV export, or a folder of them"},
     "ledger": {"required": True, "help": f"the invoice history, one row per id: {INVOICES_HELP}"},
-    "batches": {"required": True, "help": f"new invoices, dated today unless they have a batch_date: {INVOICES_HELP}"},
+    "batches": {"required": True, "help": f"the new invoices: {INVOICES_HELP}"},
+    "batch-date": {"type": date.fromisoformat, "help": "the date of invoices without a batch_date; by default today"},
     "models": {"required": True, "help": "a folder of published versions of one model"},
     "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "requests": {"required": True, "help": "the requests, as Parquet"},
+    "feature-store": {"required": True, "help": "the folder of a feature store"},
     "feature-log": {"required": True, "help": "the pushed feature rows, as Parquet"},
+    "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "NAME", "help": "what to serve"},
     "until": {"required": True, "type": datetime.fromisoformat, "help": "an instant such as 2025-01-01T00:00Z"},
+    "query": {"required": True, "choices": list(queries.catalog()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "tables": {"required": True, "help": "a folder with one <table>.parquet per input table"},
     "rows": {"required": True, "type": int, "help": "how many invoices to draw"},
+    "period": {"nargs": 2, "type": date.fromisoformat, "default": planting.YEAR_2025, "help": "first and last day"},
     "output": {"required": True, "help": "the folder that the job keeps its results in"},
     "version": {"help": "the model version; by default the current time when training, the newest when scoring"},
     "model-name": {"default": training.DEFAULT_MODEL_NAME, "help": "the name to publish under"},
+    "holiday-years": {"nargs": "+", "type": int, "default": [2025], "help": "the years that the model will see"},
     "trees": {"type": int, "default": ForestParams.n_trees, "help": "the number of trees"},
     "max-samples": {"type": int, "default": ForestParams.max_samples, "help": "the rows per tree"},
     "contamination": {"type": float, "default": ForestParams.contamination, "help": "the share of anomalies"},
@@ -45,26 +63,46 @@ OPTIONS = {
     "min-roc-auc": {"type": float, "default": MIN_ROC_AUC, "help": "the quality gate"},
     "queue-length": {"type": int, "default": QUEUE_LENGTH, "help": "how many invoices a queue holds"},
 }
-FOREST_OPTIONS = ("trees", "max-samples", "contamination", "seed")
+COMMANDS: dict[Command, Sequence[str]] = {}
+
 
+def command(*options: str) -> Callable[[Command], Command]:
+    """Offer a function as the command of the same name, with these `OPTIONS` besides --output."""
 
+    def register(function: Command) -> Command:
+        COMMANDS[function] = (*options, "output")
+        return function
+
+    return register
+
+
+@command("exports")
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage raw exports and account for every record."""
     ingestion.stage_exports(read_export_lines(spark, args.exports), args.output).account().show()
 
 
+@command("exports")
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report spend, amounts and red flags of raw exports."""
-    report = exploration.explore_exports(read_export_lines(spark, args.exports), args.output)
-    report.read("category_summary").orderBy("rank").show()
+    first_look = exploration.explore_exports(read_export_lines(spark, args.exports), args.output)
+    first_look.read("category_summary").orderBy("rank").show()
 
 
+@command("ledger", "model-name", "version", "holiday-years", *FOREST_OPTIONS)
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a ledger's features, fit a detector and save its bundle."""
-    ledger = _read_invoices(spark, args.ledger)
-    training.train_bundle(ledger, args.output, _forest(args), model_name=args.model_name, version=args.version)
+    training.train_bundle(
+        read_ledger(spark, args.ledger),
+        args.output,
+        _forest(args),
+        feature_set=_feature_set(args),
+        model_name=args.model_name,
+        version=args.version,
+    )
 
 
+@command("exports", "model-name", "version", "min-roc-auc", *FOREST_OPTIONS)
 def train_gated(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on raw exports and publish the model only if it passes the gate; exits with 3 if it does not."""
     run = training.train_behind_gate(
@@ -79,91 +117,128 @@ def train_gated(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(GATE_FAILED)
 
 
+@command("models", "version", "batches", "batch-date", "ledger", "queue-length")
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score batches and export each one's explained review queue."""
-    bundle, ledger = load_bundle(spark, args.models, args.version), _read_invoices(spark, args.ledger)
     review = nightly_review.score_and_export(
-        bundle, _read_batches(spark, args.batches), ledger, args.output, configured_backend(spark), args.queue_length
+        load_bundle(spark, args.models, args.version),
+        _batches(spark, args),
+        read_ledger(spark, args.ledger),
+        args.output,
+        configured_backend(spark),
+        args.queue_length,
     )
     review.load.orderBy(F.desc("batch_date")).show()
 
 
+@command("ledger", "batches", "batch-date", "queue-length", "holiday-years", *FOREST_OPTIONS)
 def train_and_review(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a ledger and rank new invoices in one run."""
-    ledger, batches = _read_invoices(spark, args.ledger), _read_batches(spark, args.batches)
-    queue = nightly_review.train_then_review(ledger, batches, args.output, _forest(args), args.queue_length)
+    queue = nightly_review.train_then_review(
+        read_ledger(spark, args.ledger),
+        _batches(spark, args),
+        args.output,
+        _forest(args),
+        args.queue_length,
+        feature_set=_feature_set(args),
+    )
     queue.orderBy("rank").show(args.queue_length)
 
 
-def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold batches into the stored history, which starts as the ledger."""
-    history.merge_batches(_read_batches(spark, args.batches), args.output, _read_invoices(spark, args.ledger))
+@command("models", "ledger")
+def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure every published version of a model on a labelled ledger."""
+    bundles = load_all_bundles(spark, args.models)
+    _deliver(evaluation.backtest_bundles(read_ledger(spark, args.ledger), bundles), args.output)
+
+
+@command("models", "requests")
+def predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score requests that have a request_id, a model_version and ready-made feature_values."""
+    predicted = predict_vectors(spark.read.parquet(args.requests), load_all_bundles(spark, args.models))
+    _deliver(predicted.select("request_id", "status", "anomaly_score", "prediction"), args.output)
+
 
+@command("feature-store", "requests", "features")
+def look_up_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve the current features for requests that have a request_id and an invoice_id."""
+    snapshot = feature_publishing.read_snapshot(spark, args.feature_store)
+    _deliver(feature_store.look_up_features(spark.read.parquet(args.requests), snapshot, args.features), args.output)
 
+
+@command("feature-log", "until")
 def materialize_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new event times from the feature log into the serving snapshot."""
     feature_publishing.materialize_until(spark.read.parquet(args.feature_log), args.output, args.until)
 
 
+@command("ledger", "batches", "batch-date")
+def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold batches into the stored history, which starts as the ledger."""
+    history.merge_batches(_batches(spark, args), args.output, read_ledger(spark, args.ledger))
+
+
+@command()
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold pending changes into a job's stored tables, and print the folders that are no longer needed."""
+    store = TableStore(spark, args.output)
+    compact_all(store)
+    print(*store.superseded_paths(), sep="\n")
+
+
+@command("ledger", "rows", "period", "contamination", "seed")
 def make_labelled_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export, as CSV, a fully labelled stand-in for a ledger."""
-    ledger = _read_invoices(spark, args.ledger)
-    print(export_csv(evaluation.build_labelled_ledger(ledger, args.rows, args.contamination, args.seed), args.output))
+    ledger = read_ledger(spark, args.ledger)
+    stand_in = evaluation.build_labelled_ledger(ledger, args.rows, args.contamination, args.seed, tuple(args.period))
+    print(export_csv(stand_in, args.output))
+
 
+@command("query", "tables")
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the result of a ready-made query."""
+    _deliver(queries.catalog()[args.query](spark, args.tables), args.output)
 
+
+@command("landing", "models", "version")
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the batch files that have landed since the last run."""
     score_arrivals(read_landing(spark, args.landing, BATCH), args.output, load_bundle(spark, args.models, args.version))
 
 
+@command("landing", "queue-length")
 def stream_queue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the standing queue with the scoring runs that have landed."""
     refresh_standing_queue(read_landing(spark, args.landing, SCORED_QUEUE), args.output, args.queue_length)
 
 
+@command("landing")
 def stream_duplicates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise alerts for possible double payments among the batch files that have landed."""
     alert_on_duplicates(read_landing(spark, args.landing, BATCH), args.output)
 
 
+@command("landing")
 def stream_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feature pushes that have landed into the serving snapshot."""
     refresh_snapshot(read_landing(spark, args.landing, FEATURE_LOG), args.output)
 
 
+@command("landing", "ledger")
 def stream_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the batch files that have landed to the next training run's lookups."""
-    refresh_lookups(read_landing(spark, args.landing, BATCH), args.output, _read_invoices(spark, args.ledger))
-
-
-# Each command with the options that it takes besides --output.
-COMMANDS = {
-    ingest: ("exports",),
-    explore: ("exports",),
-    train: ("ledger", "model-name", "version", *FOREST_OPTIONS),
-    train_gated: ("exports", "model-name", "version", "min-roc-auc", *FOREST_OPTIONS),
-    score: ("models", "version", "batches", "ledger", "queue-length"),
-    train_and_review: ("ledger", "batches", "queue-length", *FOREST_OPTIONS),
-    merge_history: ("ledger", "batches"),
-    materialize_features: ("feature-log", "until"),
-    make_labelled_ledger: ("ledger", "rows", "contamination", "seed"),
-    stream_scores: ("landing", "models", "version"),
-    stream_queue: ("landing", "queue-length"),
-    stream_duplicates: ("landing",),
-    stream_features: ("landing",),
-    stream_lookups: ("landing", "ledger"),
-}
+    refresh_lookups(read_landing(spark, args.landing, BATCH), args.output, read_ledger(spark, args.ledger))
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tallyhawk", description="Find and explain suspicious supplier invoices.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command, options in COMMANDS.items():
-        name = command.__name__.replace("_", "-")
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for option in (*options, "output"):
+    for function, options in COMMANDS.items():
+        name = function.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(command=function)
+        for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
     return parser
 
@@ -180,13 +255,15 @@ def _forest(args: argparse.Namespace) -> ForestParams:
     return ForestParams(args.trees, args.max_samples, args.contamination, args.seed)
 
 
-def _read_invoices(spark: SparkSession, path: str, schema: Schema = INVOICE) -> DataFrame:
-    if path.endswith(".csv"):
-        return read_exports(spark, path, strict=True).select(*INVOICE)
-    return spark.read.schema(ddl(schema)).parquet(path)
+def _feature_set(args: argparse.Namespace) -> FeatureSet:
+    return FeatureSet(holidays=czech_holidays(*args.holiday_years))
+
+
+def _batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_batches(spark, args.batches, args.batch_date or date.today())
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    batches, today = _read_invoices(spark, path, BATCH), F.lit(datetime.now().date())
-    batch_date = F.coalesce("batch_date", today) if "batch_date" in batches.columns else today
-    return batches.withColumn("batch_date", batch_date)
+def _deliver(result: DataFrame, output_dir: str) -> None:
+    """Write a result as Parquet to a folder that does not exist yet, and show its first rows."""
+    result.write.parquet(output_dir)
+    result.sparkSession.read.parquet(output_dir).show()

@@ -75,8 +75,3 @@ def red_flags() -> dict[str, Column]:
 def has_red_flag() -> Column:
     """At least one of the plain rules holds."""
     return F.greatest(*red_flags().values())
-
-
-def utc_midnight(day: str) -> Column:
-    """The instant at which a date column's day starts in UTC, whatever the session's time zone."""
-    return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")

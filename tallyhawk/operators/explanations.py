@@ -1,5 +1,6 @@
 """Plain-language explanations of queued invoices, grounded in their fields, reasons and vendor history."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tallyhawk.session import run_together
 from tallyhawk.sources.chat_backends import ChatBackend
 from tallyhawk.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BACKEND_DOWN = "backend_down"
 BACKEND_DOWN_NOTICE = "(služba pro vysvětlení neodpovídá)"
 
@@ -86,7 +89,10 @@ def explain_queue(
 
 
 def _if_available(backend: ChatBackend | None) -> ChatBackend | None:
-    return backend if backend is not None and backend.is_up() else None
+    if backend is None or backend.is_up():
+        return backend
+    log.warning("the chat service does not answer, so nothing will be explained by it")
+    return None
 
 
 def _explain(queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None) -> DataFrame:

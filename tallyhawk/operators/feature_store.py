@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.functions.signals import utc_midnight
+from tallyhawk.functions.times import instant, utc_midnight
 from tallyhawk.operators.joins import join_skewed, narrow_to
 from tallyhawk.operators.ordering import accumulate, latest_rows, running_max
 from tallyhawk.operators.slicing import plan_slices
@@ -103,12 +103,5 @@ def check_parity(computed: DataFrame, snapshot: DataFrame, keys: Sequence[str])
     return compared.selectExpr(*keys, "found", "array_size(mismatched) <=> 0 AS is_match", "mismatched")
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp constant that means the same in every session time zone."""
-    if moment.tzinfo is None:
-        raise ValueError(f"{moment} has no time zone")
-    return F.lit(moment.isoformat()).cast("timestamp")
-
-
 def _as_served(feature: str, prefix: str = "") -> str:
     return f"try_cast({prefix}{feature} AS {SERVED_FEATURES[feature]})"

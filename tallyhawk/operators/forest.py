@@ -22,6 +22,8 @@ from tallyhawk.session import run_together
 MAX_NODES = 2_000_000
 # A leaf index grows with the square of its nodes, so a forest is indexed in parts of about this many.
 NODES_PER_INDEX = 12_000
+# A task keeps this many forests indexed. Rows that choose among more should come sorted by their choice.
+MAX_INDEXED_FORESTS = 8
 
 
 @dataclass(frozen=True)
@@ -156,6 +158,8 @@ def mean_path_length_by_choice(
     def lengths_in(position: int, vectors: pa.Array) -> np.ndarray:
         parts, mean, scale, max_samples, n_trees = shared[position].value
         if position not in indexes:
+            if len(indexes) == MAX_INDEXED_FORESTS:
+                indexes.clear()
             indexes[position] = [LeafIndex(part, len(mean), max_samples) for part in parts]
         values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean))
         with np.errstate(over="ignore"):

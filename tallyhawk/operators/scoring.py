@@ -8,11 +8,20 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.functions.times import instant
 from tallyhawk.operators.features import FeatureSet, add_features
-from tallyhawk.operators.forest import Forest, mean_path_length, mean_path_length_by_choice, raw_score
+from tallyhawk.operators.forest import (
+    MAX_INDEXED_FORESTS,
+    Forest,
+    mean_path_length,
+    mean_path_length_by_choice,
+    raw_score,
+)
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.sizing import spread_out
 
+_CHOICE = "_bundle"
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -51,11 +60,10 @@ def predict_vectors(requests: DataFrame, bundles: Sequence[Bundle]) -> DataFrame
     `status` is "unknown_model", "bad_width" or "ok". Only the last has an `anomaly_score` and a `prediction`
     (-1 for an anomaly, 1 otherwise); a bad request never fails the job.
     """
-    named = _last_match([F.col("model_version") == bundle.version for bundle in bundles])
-    width = _pick(named, [F.lit(len(bundle.feature_set.columns)) for bundle in bundles], "int")
-    fits = F.array_size("feature_values") == width
-    status = F.when(named.isNull(), "unknown_model").when(fits, "ok").otherwise("bad_width")
-    chosen = requests.withColumns({"status": status, "_bundle": F.when(fits, named)})
+    named = requests.withColumn("_named", _last_match([F.col("model_version") == each.version for each in bundles]))
+    fits = F.array_size("feature_values") == _at("_named", [len(each.feature_set.columns) for each in bundles], "int")
+    status = F.when(F.isnull("_named"), "unknown_model").when(fits, "ok").otherwise("bad_width")
+    chosen = named.withColumns({"status": status, _CHOICE: F.when(fits, F.col("_named"))}).drop("_named")
     scored = _score_with_chosen(chosen, bundles, F.col("feature_values"))
     return scored.withColumn("prediction", F.expr("1 - 2 * is_flagged"))
 
@@ -63,18 +71,21 @@ def predict_vectors(requests: DataFrame, bundles: Sequence[Bundle]) -> DataFrame
 def score_with_live_model(features: DataFrame, bundles: Sequence[Bundle], moment: str, scorable: Column) -> DataFrame:
     """Add the `model_version` that was the newest at each row's `moment`, and its scores where `scorable` holds."""
     bundles = sorted(bundles, key=lambda bundle: bundle.version)
-    live = _last_match([F.col(moment) >= F.lit(b.published_at.isoformat()).cast("timestamp") for b in bundles])
-    version = _pick(live, [F.lit(bundle.version) for bundle in bundles], "string")
-    chosen = features.withColumns({"model_version": version, "_bundle": F.when(scorable, live)})
-    vectors = [F.array(*bundle.feature_set.columns) for bundle in bundles]
-    return _score_with_chosen(chosen, bundles, _pick(F.col("_bundle"), vectors, "array<double>"))
+    live = _last_match([F.col(moment) >= instant(bundle.published_at) for bundle in bundles])
+    version = _at(live, [bundle.version for bundle in bundles], "string")
+    chosen = features.withColumns({"model_version": version, _CHOICE: F.when(scorable, live)})
+    vectors = (F.when(F.col(_CHOICE) == i, F.array(*bundle.feature_set.columns)) for i, bundle in enumerate(bundles))
+    return _score_with_chosen(chosen, bundles, F.coalesce(*vectors, F.lit(None)))
 
 
 def _score_with_chosen(rows: DataFrame, bundles: Sequence[Bundle], vector: Column) -> DataFrame:
-    choice = F.col("_bundle")
-    length = mean_path_length_by_choice(rows.sparkSession, [bundle.forest for bundle in bundles], choice, vector)
-    threshold = _pick(choice, [F.lit(bundle.threshold) for bundle in bundles], "double")
-    return apply_threshold(rows.withColumn("raw_score", raw_score(length)), threshold).drop("_bundle")
+    """Score each row's vector with the bundle at the position in its `_CHOICE` column, if any."""
+    if len(bundles) > MAX_INDEXED_FORESTS:
+        rows = rows.sortWithinPartitions(_CHOICE)
+    forests = [bundle.forest for bundle in bundles]
+    length = mean_path_length_by_choice(rows.sparkSession, forests, F.col(_CHOICE), vector)
+    threshold = _at(_CHOICE, [bundle.threshold for bundle in bundles], "double")
+    return apply_threshold(rows.withColumn("raw_score", raw_score(length)), threshold).drop(_CHOICE)
 
 
 def _last_match(conditions: Sequence[Column]) -> Column:
@@ -83,6 +94,6 @@ def _last_match(conditions: Sequence[Column]) -> Column:
     return F.coalesce(*reversed(matches), F.lit(None).cast("int"))
 
 
-def _pick(position: Column, options: Sequence[Column], sql_type: str) -> Column:
-    """The option at a position, null for a null position."""
-    return F.coalesce(*(F.when(position == i, option) for i, option in enumerate(options)), F.lit(None).cast(sql_type))
+def _at(position: Column | str, constants: list, sql_type: str) -> Column:
+    """The constant at a position, null for a null position."""
+    return F.get(F.lit(constants).cast(f"array<{sql_type}>"), position)

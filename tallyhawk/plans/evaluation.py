@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.functions.holidays import czech_holidays
 from tallyhawk.operators import metrics
 from tallyhawk.operators.features import FULL, add_features_side_by_side
 from tallyhawk.operators.forest import ForestParams, fit_forest, mean_path_length, raw_score
 from tallyhawk.operators.planting import (
     MUTATIONS,
+    YEAR_2025,
     billing_profiles,
     expand_profiles,
     plant_anomalies,
@@ -151,14 +154,17 @@ def measure_planted_recall(ledger: DataFrame, rate: float = 0.03, params: Forest
     )
 
 
-def build_labelled_ledger(ledger: DataFrame, n_invoices: int, rate: float = 0.03, seed: int = 42) -> DataFrame:
+def build_labelled_ledger(
+    ledger: DataFrame, n_invoices: int, rate: float = 0.03, seed: int = 42, period: tuple[date, date] = YEAR_2025
+) -> DataFrame:
     """A fully labelled stand-in for a ledger: its regular vendors' usual bills, with six kinds of anomaly planted.
 
     The kinds share `rate` equally. Duplicates come on top of `n_invoices`, and all ids are issued afresh.
     """
-    ordinary = materialize(expand_profiles(billing_profiles(ledger), n_invoices, seed))
+    holidays = czech_holidays(*range(period[0].year, period[1].year + 1))
+    ordinary = materialize(expand_profiles(billing_profiles(ledger), n_invoices, seed, period, holidays))
     share_per_kind = rate / (len(MUTATIONS) + 1)
-    mutated = materialize(plant_anomalies(ordinary, rate - share_per_kind, seed).select(*INVOICE))
+    mutated = materialize(plant_anomalies(ordinary, rate - share_per_kind, seed, period).select(*INVOICE))
     complete = materialize(plant_duplicates(mutated, share_per_kind, seed).select(*INVOICE))
     return rekey_at_random(complete, seed).select(*INVOICE)
 

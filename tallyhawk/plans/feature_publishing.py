@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.feature_store import current_features, feature_rows, instant, servable
+from tallyhawk.functions.times import instant
+from tallyhawk.operators.feature_store import current_features, feature_rows, servable
 from tallyhawk.operators.features import FULL, FeatureSet, add_features, fit_features
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden

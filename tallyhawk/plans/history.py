@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tallyhawk.operators.merging import merge_latest
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.schemas import BATCH, INVOICE
+from tallyhawk.sources.ledgers import HISTORY
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import read_current, upsert
 
-HISTORY = "history"
-
 
 def merge_batches(batches: DataFrame, history_dir: str, opening_ledger: DataFrame | None = None) -> DataFrame:
     """Fold batches into the stored history, one row per id, and return it as stored.

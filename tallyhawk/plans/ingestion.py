@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.session import run_together
+from tallyhawk.sources.ledgers import STAGED
 from tallyhawk.sources.raw_exports import ACCEPTED_COLUMNS, REJECTED_COLUMNS, is_record, parse_records, rejected_records
 from tallyhawk.sources.store import TableStore
 
@@ -47,7 +48,7 @@ def stage_exports(lines: DataFrame, staging_dir: str) -> StagedExports:
     else:
         run_together(lines.sparkSession, lambda: store.replace("files", files), lambda: _stage(store, lines))
         store.commit()
-    return StagedExports(store.read("invoices"), store.read("quarantine"), store.read("files"))
+    return StagedExports(store.read(STAGED), store.read("quarantine"), store.read("files"))
 
 
 def quarantine_rejects(lines: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -76,6 +77,6 @@ def _stage(store: TableStore, lines: DataFrame, *, append: bool = False) -> None
     """Parse each line once, and send it to `invoices` as typed columns or to `quarantine` as it stood."""
     is_readable = F.isnull("problem")
     records = parse_records(lines).withColumns(
-        {"table": F.when(is_readable, "invoices").otherwise("quarantine"), "line": F.when(~is_readable, F.col("line"))}
+        {"table": F.when(is_readable, STAGED).otherwise("quarantine"), "line": F.when(~is_readable, F.col("line"))}
     )
-    store.split(records, "table", {"invoices": ACCEPTED_COLUMNS, "quarantine": REJECTED_COLUMNS}, append=append)
+    store.split(records, "table", {STAGED: ACCEPTED_COLUMNS, "quarantine": REJECTED_COLUMNS}, append=append)

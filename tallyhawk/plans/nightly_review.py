@@ -1,5 +1,6 @@
 """From new invoices to the CSV file that a controller opens in the morning."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.operators.explanations import explain_rows
 from tallyhawk.operators.feature_store import check_parity
+from tallyhawk.operators.features import FULL, FeatureSet
 from tallyhawk.operators.forest import ForestParams
 from tallyhawk.operators.review import QUEUE_LENGTH, build_queue, review_load
 from tallyhawk.operators.scoring import Bundle, score_invoices
@@ -21,6 +23,8 @@ from tallyhawk.sources.csv_files import write_queue_files
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 EXPLAINED_QUEUE = {**QUEUE, "explanation": "string"}
 
 
@@ -69,6 +73,7 @@ def score_and_export(
         spark, export_queues, publish_features, lambda: report.replace("load", review_load(scored))
     )
     report.commit(model_version=bundle.version)
+    log.info("model %s filled %d review queues in %s/review_queue", bundle.version, len(files), output_dir)
     return NightlyReview(queues, load, parity_failures, files)
 
 
@@ -78,14 +83,16 @@ def train_then_review(
     output_dir: str,
     params: ForestParams = ForestParams(),
     queue_length: int = QUEUE_LENGTH,
+    *,
+    feature_set: FeatureSet = FULL,
 ) -> DataFrame:
     """Train on the ledger, save the bundle, and rank all the batches together with the reloaded copy.
 
     The queue is returned, and written to `review_queue` as one CSV file under the day of training.
     """
     spark, model_dir = ledger.sparkSession, f"{output_dir}/models/{DEFAULT_MODEL_NAME}"
-    features, lookups = training_features(ledger)
-    trained = bundle_detector(fit_detector(features, params=params), lookups)
+    features, lookups = training_features(ledger, feature_set)
+    trained = bundle_detector(fit_detector(features, feature_set.columns, params), lookups, feature_set)
     publish_bundle(spark, trained, model_dir)
     bundle = load_bundle(spark, model_dir, trained.version)
 

@@ -3,3 +3,23 @@
 Each query is a function of `(spark, data_dir)` that returns a DataFrame. Queries that run a job write its outputs
 to a scratch folder. Beside each module, `<module>_sql` states the same results in plain DuckDB SQL for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's modules."""
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.name.endswith("_sql"))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.functions.times import instant
 from tallyhawk.operators import feature_store
 from tallyhawk.operators.features import add_features
 from tallyhawk.operators.merging import label_outcomes
@@ -44,7 +45,7 @@ def feature_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of mid-2024 with all later pushes merged in, and what that did to each invoice."""
     log, store_dir = read_table(spark, data_dir, "feature_log"), scratch_path(spark, "features")
-    is_early = F.col("pushed_at") < feature_store.instant(MID_2024)
+    is_early = F.col("pushed_at") < instant(MID_2024)
     before = feature_publishing.upsert_snapshot(log.where(is_early), store_dir)
     after = feature_publishing.upsert_snapshot(log.where(~is_early), store_dir)
     return label_outcomes(before, after, ["event_timestamp", "pushed_at"])

@@ -22,6 +22,10 @@ def build_session(app_name: str = "tallyhawk", settings: Mapping[str, str] | Non
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # The JVM does not compile longer methods, so a stage that needs one is faster without whole-stage code.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A job has more distinct stages than the default cache holds, and streams repeat theirs.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording the Python call site of every column operation takes longer than planning does.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -94,6 +94,14 @@ def load_bundle(spark: SparkSession, model_dir: str, version: str | None = None)
     )
 
 
+def load_all_bundles(spark: SparkSession, model_dir: str) -> list[Bundle]:
+    """Every version in a model folder, oldest first."""
+    versions = _within_limit(published_versions(spark, model_dir))
+    if not versions:
+        raise FileNotFoundError(f"no model is published in {model_dir}")
+    return run_together(spark, *(partial(load_bundle, spark, model_dir, version) for version in versions))
+
+
 def read_newest_bundle(spark: SparkSession, data_dir: str) -> Bundle:
     """The bundle with the greatest version in the `model_*` tables of a data folder."""
     return _read_bundles(spark, data_dir, [_newest_manifest(spark, data_dir)])[0]
@@ -107,9 +115,13 @@ def read_newest_lookups(spark: SparkSession, data_dir: str) -> Lookups:
 def read_all_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
     """Every bundle in the `model_*` tables of a data folder, oldest first."""
     manifests = _read_manifests(spark, data_dir).orderBy("model_version").take(MAX_LOADED_VERSIONS + 1)
-    if len(manifests) > MAX_LOADED_VERSIONS:
+    return _read_bundles(spark, data_dir, _within_limit(manifests))
+
+
+def _within_limit(versions: list) -> list:
+    if len(versions) > MAX_LOADED_VERSIONS:
         raise ValueError(f"more than {MAX_LOADED_VERSIONS} model versions cannot be loaded at once")
-    return _read_bundles(spark, data_dir, manifests)
+    return versions
 
 
 def _read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

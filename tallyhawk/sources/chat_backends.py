@@ -18,6 +18,8 @@ from tallyhawk.sources.scratch import materialize
 
 ENDPOINT_SETTING = "spark.tallyhawk.chat.endpoint"
 MODEL_SETTING = "spark.tallyhawk.chat.model"
+MAX_IN_FLIGHT_SETTING = "spark.tallyhawk.chat.maxInFlight"
+TIMEOUT_SETTING = "spark.tallyhawk.chat.timeoutSeconds"
 # Spark hides settings with "token" in their name from its logs.
 TOKEN_SETTING = "spark.tallyhawk.chat.token"
 
@@ -92,4 +94,10 @@ def configured_backend(spark: SparkSession) -> LiveChat | None:
     if not endpoint:
         return None
     service = HttpChatService(endpoint, spark.conf.get(TOKEN_SETTING, None))
-    return LiveChat(service.send, service.probe, ChatSettings(spark.conf.get(MODEL_SETTING, ChatSettings.model)))
+    return LiveChat(
+        service.send,
+        service.probe,
+        ChatSettings(spark.conf.get(MODEL_SETTING, ChatSettings.model)),
+        max_in_flight=int(spark.conf.get(MAX_IN_FLIGHT_SETTING, str(LiveChat.max_in_flight))),
+        timeout=float(spark.conf.get(TIMEOUT_SETTING, str(LiveChat.timeout))),
+    )

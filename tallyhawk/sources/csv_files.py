@@ -11,6 +11,7 @@ from tallyhawk.sources.files import Folder
 from tallyhawk.sources.store import TableStore
 
 QUEUE_FILE_PREFIX = "review_queue_"
+EXPORT_NOTE = "export_folder"
 
 # Naming the line separator stops the reader from rewriting the line breaks inside quoted fields.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -38,16 +39,16 @@ def export_csv(rows: DataFrame, export_dir: str) -> str:
     store = TableStore(rows.sparkSession, export_dir)
     folder = f"export-{store.version + 1:06d}-{uuid.uuid4().hex[:12]}"
     rows.write.options(**_WRITE_OPTIONS).csv(f"{export_dir}/{folder}")
-    store.commit(folder=folder)
+    store.commit(**{EXPORT_NOTE: folder})
     return f"{export_dir}/{folder}"
 
 
 def current_export(spark: SparkSession, export_dir: str) -> str:
     """The folder with the files of the latest complete `export_csv`."""
     store = TableStore(spark, export_dir)
-    if "folder" not in store.notes:
+    if EXPORT_NOTE not in store.notes:
         raise FileNotFoundError(f"nothing has been exported to {export_dir}")
-    return f"{export_dir}/{store.notes['folder']}"
+    return f"{export_dir}/{store.notes[EXPORT_NOTE]}"
 
 
 def write_queue_files(queues: DataFrame, day: str, schema: Schema, queue_dir: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 A small batch is only appended to the table's pending changes, which readers merge in. The table itself is rewritten
 once those changes have grown to a fair share of it, so over time the cost of writing follows the size of the
-batches, not that of the table. As with any write to a store, nothing takes effect until the caller commits.
+batches, not that of the table.
 """
 
 from collections.abc import Sequence
@@ -18,11 +18,16 @@ from tallyhawk.sources.store import TableStore
 # Past either limit, an upsert rewrites the table.
 MAX_PENDING_SHARE = 0.1
 MAX_PENDING_BATCHES = 32
+# The store's note of the columns that decide, for each upserted table, which row of an invoice wins.
+RECENCY_NOTE = "recency"
 
 
 def upsert(store: TableStore, name: str, changes: DataFrame, recency: Sequence[str]) -> None:
-    """Take in changes with one row per invoice. They win or lose against stored rows as in `merge_latest`."""
-    store.notes[_recency_note(name)] = list(recency)
+    """Take in changes with one row per invoice. It takes effect when the caller commits the store.
+
+    The changes win or lose against stored rows as in `merge_latest`.
+    """
+    store.notes.setdefault(RECENCY_NOTE, {})[name] = list(recency)
     if name not in store:
         store.replace(name, changes)
         return
@@ -44,14 +49,16 @@ def read_current(store: TableStore, name: str) -> DataFrame:
     pending = store.get(_pending(name))
     if pending is None:
         return store.read(name)
-    recency = store.notes[_recency_note(name)]
+    recency = store.notes[RECENCY_NOTE][name]
     return merge_latest(store.read(name), _winning_changes(pending, recency), recency)
 
 
-def compact(store: TableStore, name: str) -> None:
-    """Rewrite a table with its pending changes, if it has any, so that `store.paths(name)` hold all of it."""
-    if _pending(name) in store:
-        _rewrite(store, name, read_current(store, name))
+def compact_all(store: TableStore) -> None:
+    """Rewrite and commit each table that has pending changes, so that its `paths` hold all of it as plain Parquet."""
+    for name in store.notes.get(RECENCY_NOTE, {}):
+        if _pending(name) in store:
+            _rewrite(store, name, read_current(store, name))
+            store.commit()
 
 
 def _rewrite(store: TableStore, name: str, rows: DataFrame) -> None:
@@ -65,7 +72,3 @@ def _winning_changes(batches: DataFrame, recency: Sequence[str]) -> DataFrame:
 
 def _pending(name: str) -> str:
     return f"{name}_pending"
-
-
-def _recency_note(name: str) -> str:
-    return f"{name}_recency"

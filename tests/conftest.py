@@ -4,17 +4,16 @@ import os
 
 import pytest
 
-from tallyhawk.session import ROWS_PER_TASK_SETTING, build_session, overridden
+from tallyhawk.session import build_session, overridden
 from tests.hostile_data import write_hostile_tables
-
-# Under these settings a few hundred rows take the paths meant for billions: slices, salts and no size-based broadcast.
-AS_IF_HUGE = {ROWS_PER_TASK_SETTING: "23", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that the tests can make the first one fail.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

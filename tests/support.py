@@ -11,9 +11,13 @@ import numpy as np
 import pytest
 
 from tallyhawk.schemas import BATCH, INVOICE, SCORED_QUEUE, TABLES, ddl
+from tallyhawk.session import ROWS_PER_TASK_SETTING
 from tallyhawk.sources.files import Folder
 from tallyhawk.sources.tables import table_path
 
+# Under these settings a few hundred rows take the paths meant for billions: slices, salts and no size-based broadcast.
+AS_IF_HUGE = {ROWS_PER_TASK_SETTING: "23", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # A made-up invoice that trips no rule.
 ORDINARY_INVOICE = {
     "vendor": "Acme",
@@ -88,7 +92,10 @@ def run_sql(data_dir, sql):
 
 
 def assert_matches_sql(frame, data_dir, sql):
-    actual, expected = frame.toArrow(), run_sql(data_dir, sql)
+    assert_same_table(frame.toArrow(), run_sql(data_dir, sql))
+
+
+def assert_same_table(actual, expected):
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

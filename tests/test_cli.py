@@ -1,10 +1,13 @@
 """The commands, chained as an office would run them."""
 
+from datetime import date
+
 import pytest
 
 from tallyhawk import cli
 from tallyhawk.plans.feature_publishing import read_snapshot
 from tallyhawk.plans.history import read_history
+from tallyhawk.sources.bundles import load_bundle
 from tallyhawk.sources.csv_files import current_export
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.tables import read_table, table_path
@@ -12,42 +15,117 @@ from tallyhawk.streaming.scoring import read_scores
 
 
 def run(command, **options):
-    cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    words = [command]
+    for name, value in options.items():
+        words += [f"--{name.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
+    cli.main(words)
+
+
+@pytest.fixture(scope="module")
+def ledger(tiny_dir):
+    return table_path(tiny_dir, "invoices")
+
+
+@pytest.fixture(scope="module")
+def new_invoices(tiny_dir):
+    return table_path(tiny_dir, "new_invoices")
+
 
+@pytest.fixture(scope="module")
+def exports(spark, ledger, tmp_path_factory):
+    """A folder of labelled CSV exports from early 2026."""
+    folder = tmp_path_factory.mktemp("labelled")
+    run("make-labelled-ledger", ledger=ledger, rows=1_000, period=["2026-01-01", "2026-04-30"], output=folder)
+    return current_export(spark, str(folder))
 
-def test_from_csv_exports_to_the_morning_queue(spark, tiny_dir, tmp_path):
-    ledger, new_invoices = table_path(tiny_dir, "invoices"), table_path(tiny_dir, "new_invoices")
-    run("make-labelled-ledger", ledger=ledger, rows=1_000, output=tmp_path / "labelled")
-    exports = current_export(spark, f"{tmp_path}/labelled")
+
+@pytest.fixture(scope="module")
+def trained(exports, tmp_path_factory):
+    """The output of a training run on the exports."""
+    folder = tmp_path_factory.mktemp("trained")
+    names = {"model_name": "screen", "version": "v1"}
+    run("train", ledger=f"{exports}/*.csv", trees=20, holiday_years=[2025, 2026], output=folder, **names)
+    return folder
+
+
+@pytest.fixture
+def models(trained):
+    return trained / "models/screen"
+
+
+def test_exports_are_staged_and_explored(spark, exports, tmp_path):
     run("ingest", exports=exports, output=tmp_path / "staging")
     run("explore", exports=exports, output=tmp_path)
     assert TableStore(spark, f"{tmp_path}/report").notes["n_rows"] == 1_005
+    assert TableStore(spark, f"{tmp_path}/staging").read("invoices").where("year(issued_on) != 2026").isEmpty()
+
 
+def test_a_failed_gate_has_its_own_exit_code(exports, tmp_path):
     with pytest.raises(SystemExit) as stop:
-        run("train-gated", exports=exports, trees=20, min_roc_auc=1, model_name="screen", output=tmp_path)
+        run("train-gated", exports=exports, trees=20, min_roc_auc=1, output=tmp_path)
     assert stop.value.code == cli.GATE_FAILED
-    run("train", ledger=f"{exports}/*.csv", trees=20, model_name="screen", output=tmp_path)
 
-    models = tmp_path / "models/screen"
-    run("score", models=models, batches=f"{exports}/*.csv", ledger=ledger, queue_length=3, output=tmp_path / "night")
+
+def test_a_model_keeps_the_calendar_it_was_trained_with(spark, models):
+    assert date(2026, 4, 6) in load_bundle(spark, str(models)).feature_set.holidays
+
+
+def test_batches_become_the_morning_queue(exports, models, ledger, new_invoices, tmp_path):
+    batch = {"batches": f"{exports}/*.csv", "batch_date": "2026-05-04"}
+    run("score", models=models, ledger=ledger, queue_length=3, output=tmp_path / "night", **batch)
     run("train-and-review", ledger=ledger, batches=new_invoices, trees=20, output=tmp_path / "fresh")
+    assert (tmp_path / "night/review_queue/review_queue_2026-05-04.csv").exists()
     assert len(list(tmp_path.glob("*/review_queue/*.csv"))) == 2
 
-    read_table(spark, tiny_dir, "new_invoices").write.parquet(f"{tmp_path}/landing")
-    run("stream-scores", landing=tmp_path / "landing", models=models, output=tmp_path / "scores")
-    assert read_scores(spark, f"{tmp_path}/scores").count() == spark.read.parquet(new_invoices).count()
+
+def test_a_model_is_backtested_on_the_merged_history(spark, models, ledger, new_invoices, tmp_path, capsys):
+    for _ in range(2):
+        run("merge-history", ledger=ledger, batches=new_invoices, output=tmp_path / "history")
+    run("compact", output=tmp_path / "history")
+    assert len(capsys.readouterr().out.split()) == 1
+
+    run("backtest", models=models, ledger=tmp_path / "history", output=tmp_path / "backtest")
+    n_rows = read_history(spark, f"{tmp_path}/history").count()
+    assert spark.read.parquet(f"{tmp_path}/backtest").first()[:2] == ("v1", n_rows)
+    assert n_rows > spark.read.parquet(ledger).count()
 
 
-def test_history_and_snapshot_commands(spark, tiny_dir, tmp_path):
-    ledger, new_invoices = table_path(tiny_dir, "invoices"), table_path(tiny_dir, "new_invoices")
-    run("merge-history", ledger=ledger, batches=new_invoices, output=tmp_path / "history")
-    assert read_history(spark, f"{tmp_path}/history").count() > spark.read.parquet(ledger).count()
+def test_requests_are_served_features_and_predictions(spark, trained, models, tmp_path):
+    requests = spark.sql(
+        """
+        VALUES (1L, 'INV-000001', 'v1', array_repeat(0D, 9)), (2L, 'unknown', 'v1', array(0D))
+        AS requests(request_id, invoice_id, model_version, feature_values)
+        """
+    )
+    requests.write.parquet(path := f"{tmp_path}/requests")
+    store = trained / "feature_store"
+    run("look-up-features", feature_store=store, requests=path, features=["log_amount"], output=tmp_path / "served")
+    run("predict", models=models, requests=path, output=tmp_path / "predicted")
+    served, predicted = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("served", "predicted"))
+    outcomes = served.join(predicted, "request_id").orderBy("request_id").select("found", "status")
+    assert outcomes.collect() == [(True, "ok"), (False, "bad_width")]
 
+
+def test_the_snapshot_is_loaded_from_the_feature_log(spark, tiny_dir, tmp_path):
     log = table_path(tiny_dir, "feature_log")
     run("materialize-features", feature_log=log, until="2024-07-01T00:00Z", output=tmp_path / "features")
     assert not read_snapshot(spark, f"{tmp_path}/features").isEmpty()
 
 
+def test_a_report_is_written_but_never_over_another(spark, tiny_dir, tmp_path):
+    run("report", query="corpus_profile", tables=tiny_dir, output=tmp_path / "profile")
+    with pytest.raises(Exception, match="already exists"):
+        run("report", query="label_mix", tables=tiny_dir, output=tmp_path / "profile")
+    assert spark.read.parquet(f"{tmp_path}/profile").count() == 2
+
+
+def test_landed_batches_are_scored(spark, tiny_dir, models, tmp_path):
+    batches = read_table(spark, tiny_dir, "new_invoices")
+    batches.write.parquet(f"{tmp_path}/landing")
+    run("stream-scores", landing=tmp_path / "landing", models=models, output=tmp_path / "scores")
+    assert read_scores(spark, f"{tmp_path}/scores").count() == batches.count()
+
+
 @pytest.mark.parametrize(
     ("command", "source", "result"),
     [
@@ -57,8 +135,8 @@ def test_history_and_snapshot_commands(spark, tiny_dir, tmp_path):
         ("stream-lookups", "new_invoices", "vendor_counts"),
     ],
 )
-def test_streaming_commands(spark, tiny_dir, tmp_path, command, source, result):
+def test_streaming_commands(spark, tiny_dir, ledger, tmp_path, command, source, result):
     read_table(spark, tiny_dir, source).write.parquet(f"{tmp_path}/landing")
-    ledger = {"ledger": table_path(tiny_dir, "invoices")} if command == "stream-lookups" else {}
-    run(command, landing=tmp_path / "landing", output=tmp_path / "out", **ledger)
+    history = {"ledger": ledger} if command == "stream-lookups" else {}
+    run(command, landing=tmp_path / "landing", output=tmp_path / "out", **history)
     assert not TableStore(spark, f"{tmp_path}/out").read(result).isEmpty()

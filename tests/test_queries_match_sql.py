@@ -1,54 +1,59 @@
-"""Every query that has SQL returns what that SQL returns in DuckDB."""
+"""Every query that has SQL returns what that SQL returns in DuckDB: on sample data, hostile data and no data."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
-import tallyhawk.queries
+from tallyhawk.queries import catalog
 from tallyhawk.schemas import TABLES
 from tallyhawk.sources.tables import table_path
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AS_IF_HUGE, assert_same_table, physical_plan, run_sql
 
 # Joins of everything with everything, and Python called row by row.
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SETTINGS = {"sample": {}, "hostile_as_if_huge": AS_IF_HUGE, "empty": {}}
+QUERIES_AT_ONCE = 4
 
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(tallyhawk.queries.__path__, "tallyhawk.queries."):
-        if found.name.endswith("_sql"):
-            statements = importlib.import_module(found.name)
-            queries = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def sql_of(query):
+    module = f"{query.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory, tiny_dir):
-    """The models, and no rows in any other table."""
-    folder = str(tmp_path_factory.mktemp("empty"))
+def folders(tmp_path_factory, tiny_dir, hostile_dir):
+    """The data folders. The empty one has the models, and no rows in any other table."""
+    empty_dir = str(tmp_path_factory.mktemp("empty"))
     for name in TABLES:
         rows = pq.read_table(table_path(tiny_dir, name))
-        pq.write_table(rows if name.startswith("model_") else rows.slice(0, 0), table_path(folder, name))
-    return folder
+        pq.write_table(rows if name.startswith("model_") else rows.slice(0, 0), table_path(empty_dir, name))
+    return {"sample": tiny_dir, "hostile_as_if_huge": hostile_dir, "empty": empty_dir}
 
 
-def test_on_sample_data(spark, tiny_dir, query, sql):
-    result = query(spark, tiny_dir)
-    plan = physical_plan(result)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. One small query leaves most cores idle, so several run at once."""
+
+    def run(query, data):
+        session = spark.newSession()
+        for name, value in SETTINGS[data].items():
+            session.conf.set(name, value)
+        frame = query(session, folders[data])
+        return frame, frame.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", SETTINGS)
+@pytest.mark.parametrize("query", [query for query in catalog().values() if sql_of(query)])
+def test_query_matches_its_sql(results, folders, query, data):
+    frame, rows = results[query, data].result()
+    plan = physical_plan(frame)
     assert not [step for step in SLOW_STEPS if step in plan]
-    assert_matches_sql(result, tiny_dir, sql)
-
-
-def test_on_hostile_data_at_scale(spark, as_if_huge, hostile_dir, query, sql):
-    assert_matches_sql(query(spark, hostile_dir), hostile_dir, sql)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+    assert_same_table(rows, run_sql(folders[data], sql_of(query)))

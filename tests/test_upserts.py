@@ -72,11 +72,11 @@ def test_compaction_changes_no_row_and_is_safe_to_stop(spark, store, tmp_path):
     store.commit()
     expected = current_rows(spark, tmp_path)
 
-    upserts.compact(store, "t")
     with stopped_before_commit():
-        store.commit()
+        upserts.compact_all(TableStore(spark, str(tmp_path)))
     assert current_rows(spark, tmp_path) == expected
-    store.commit()
+    upserts.compact_all(store)
     assert current_rows(spark, tmp_path) == expected
     assert spark.read.parquet(*store.paths("t")).count() == N_STORED + 1
-    assert len(store.superseded_paths()) == 2
+    # The old table, its pending changes, and what the stopped run wrote.
+    assert len(store.superseded_paths()) == 3
