@@ -21,7 +21,7 @@ from tallyhawk.session import run_together
 
 MAX_NODES = 2_000_000
 # A leaf index grows with the square of its nodes, so a forest is indexed in parts of about this many.
-NODES_PER_INDEX = 12_000
+NODES_PER_INDEX = 30_000
 # A task keeps this many forests indexed. Rows that choose among more should come sorted by their choice.
 MAX_INDEXED_FORESTS = 8
 

@@ -19,6 +19,7 @@ EULER_GAMMA = 0.5772156649
 WORD_BITS = 64
 # Few enough rows for their bit sets to stay in the processor's cache.
 ROWS_PER_STEP = 256
+MAX_SHARED_BIT_SETS = 400
 
 
 def expected_path_length(n_rows: np.ndarray | int) -> np.ndarray:
@@ -65,6 +66,7 @@ class LeafIndex:
     def __init__(self, nodes: pa.Table, n_features: int, max_samples: int):
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         tree, node, feature, cut = (nodes[name].to_numpy() for name in ("tree_no", "node_no", "feature_pos", "cut"))
+        _, tree = np.unique(tree, return_inverse=True)
         leaves = np.flatnonzero(feature == LEAF)
         above, up_to = _leaf_boxes(tree, node, feature, cut, n_features)
 
@@ -87,18 +89,31 @@ class LeafIndex:
 
     def total_path_length(self, scaled: np.ndarray) -> np.ndarray:
         """Each row's path lengths summed over the trees, in units of the length expected for a whole sample."""
-        stretches = [np.searchsorted(cuts, values) for cuts, values in zip(self._cuts, scaled.T, strict=True)]
+        (first_sets, first_choice), *others = self._bit_sets(scaled)
         word_starts = np.arange(len(self._lengths)) * (WORD_BITS + 1)
         totals = np.empty(len(scaled))
         for start in range(0, len(scaled), ROWS_PER_STEP):
             step = slice(start, start + ROWS_PER_STEP)
-            reached = self._covering[0].take(stretches[0][step], axis=0)
-            for covering, stretch in zip(self._covering[1:], stretches[1:], strict=True):
-                reached &= covering.take(stretch[step], axis=0)
+            reached = first_sets.take(first_choice[step], axis=0)
+            for bit_sets, choice in others:
+                reached &= bit_sets.take(choice[step], axis=0)
             bit = np.bitwise_count(reached - np.uint64(1))
             totals[step] = self._lengths.take(word_starts + bit).sum(axis=1)
         return totals
 
+    def _bit_sets(self, scaled: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tables of bit sets, each with the rows' positions in it. Features with few values share one table."""
+        shared_sets, shared_choice = ~np.zeros((1, len(self._lengths)), np.uint64), np.zeros(len(scaled), np.intp)
+        for cuts, covering, values in zip(self._cuts, self._covering, scaled.T, strict=True):
+            stretch = np.searchsorted(cuts, values)
+            occurs = np.bincount(stretch) > 0
+            if len(shared_sets) * occurs.sum() > MAX_SHARED_BIT_SETS:
+                yield covering, stretch
+                continue
+            shared_sets = np.vstack(shared_sets[:, None] & covering[np.flatnonzero(occurs)])
+            shared_choice = shared_choice * occurs.sum() + (np.cumsum(occurs) - 1)[stretch]
+        yield shared_sets, shared_choice
+
 
 def _leaf_boxes(
     tree: np.ndarray, node: np.ndarray, feature: np.ndarray, cut: np.ndarray, n_features: int
