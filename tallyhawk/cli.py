@@ -13,6 +13,7 @@ from tallyhawk.functions.holidays import czech_holidays
 from tallyhawk.operators import feature_store, planting
 from tallyhawk.operators.features import FeatureSet
 from tallyhawk.operators.forest import ForestParams
+from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.metrics import MIN_ROC_AUC
 from tallyhawk.operators.review import QUEUE_LENGTH
 from tallyhawk.operators.scoring import predict_vectors
@@ -22,12 +23,12 @@ from tallyhawk.session import build_session
 from tallyhawk.sources.bundles import load_all_bundles, load_bundle
 from tallyhawk.sources.chat_backends import configured_backend
 from tallyhawk.sources.csv_files import export_csv
+from tallyhawk.sources.export_files import ExportFolder
 from tallyhawk.sources.ledgers import read_batches, read_ledger
-from tallyhawk.sources.raw_exports import read_export_lines
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import compact_all
 from tallyhawk.streaming.duplicates import alert_on_duplicates
-from tallyhawk.streaming.features import refresh_lookups, refresh_snapshot
+from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups, refresh_snapshot
 from tallyhawk.streaming.landing import read_landing
 from tallyhawk.streaming.scoring import refresh_standing_queue, score_arrivals
 
@@ -42,6 +43,7 @@ OPTIONS = {
     "batches": {"required": True, "help": f"the new invoices: {INVOICES_HELP}"},
     "batch-date": {"type": date.fromisoformat, "help": "the date of invoices without a batch_date; by default today"},
     "models": {"required": True, "help": "a folder of published versions of one model"},
+    "lookups": {"help": "the output of stream-lookups, to use instead of counting the ledger again"},
     "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
     "requests": {"required": True, "help": "the requests, as Parquet"},
     "feature-store": {"required": True, "help": "the folder of a feature store"},
@@ -79,17 +81,17 @@ def command(*options: str) -> Callable[[Command], Command]:
 @command("exports")
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage raw exports and account for every record."""
-    ingestion.stage_exports(read_export_lines(spark, args.exports), args.output).account().show()
+    ingestion.stage_exports(ExportFolder(spark, args.exports), args.output).account().show()
 
 
 @command("exports")
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report spend, amounts and red flags of raw exports."""
-    first_look = exploration.explore_exports(read_export_lines(spark, args.exports), args.output)
+    first_look = exploration.explore_exports(ExportFolder(spark, args.exports), args.output)
     first_look.read("category_summary").orderBy("rank").show()
 
 
-@command("ledger", "model-name", "version", "holiday-years", *FOREST_OPTIONS)
+@command("ledger", "lookups", "model-name", "version", "holiday-years", *FOREST_OPTIONS)
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a ledger's features, fit a detector and save its bundle."""
     training.train_bundle(
@@ -97,6 +99,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output,
         _forest(args),
         feature_set=_feature_set(args),
+        given=read_refreshed_lookups(spark, args.lookups) if args.lookups else Lookups(),
         model_name=args.model_name,
         version=args.version,
     )
@@ -106,7 +109,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 def train_gated(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on raw exports and publish the model only if it passes the gate; exits with 3 if it does not."""
     run = training.train_behind_gate(
-        read_export_lines(spark, args.exports),
+        ExportFolder(spark, args.exports),
         args.output,
         _forest(args),
         min_roc_auc=args.min_roc_auc,

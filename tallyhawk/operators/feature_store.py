@@ -52,17 +52,16 @@ def features_at_cutoff(log: DataFrame, cutoff: datetime, time_to_live: timedelta
 
 
 def look_up_features(requests: DataFrame, snapshot: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add `found` and the chosen features, in their served types, to each request for an `invoice_id`."""
+    """Add `found` and the chosen features, in their served types, to each distinct request for an `invoice_id`."""
     served = serving_view(narrow_to(snapshot, requests, ["invoice_id"]), features=features)
-    return join_skewed(requests, served, ["invoice_id"], row_id="request_id").selectExpr(
-        *requests.columns, "event_timestamp IS NOT NULL AS found", *features
-    )
+    answered = join_skewed(requests.distinct(), served, ["invoice_id"], row_id="request_id", same_keys=requests)
+    return answered.selectExpr(*requests.columns, "event_timestamp IS NOT NULL AS found", *features)
 
 
 def features_as_of(
     requests: DataFrame, log: DataFrame, time_to_live: timedelta = TIME_TO_LIVE, *, pushed_by_then: bool = False
 ) -> DataFrame:
-    """Add the feature row that was valid at each request's `requested_at`, or nulls.
+    """Add the feature row that was valid at each distinct request's `requested_at`, or nulls.
 
     With `pushed_by_then`, rows that reached the store after the request are hidden too. There is no range join:
     requests and feature rows are sorted into one timeline per invoice, along which the best row so far is carried.
@@ -90,15 +89,21 @@ def check_parity(computed: DataFrame, snapshot: DataFrame, keys: Sequence[str])
     Returns the `keys`, `found`, `is_match` and the names of the `mismatched` features (null if not found).
     """
 
-    def name_if_different(name: str) -> str:
+    def agrees(name: str) -> str:
         ours, theirs = _as_served(name), _as_served(name, "stored.")
+        if SERVED_FEATURES[name] == "int":
+            return f"{ours} <=> {theirs}"
         rounded = " <=> ".join(f"bround(double({value}), {PARITY_DECIMALS})" for value in (ours, theirs))
-        return f"if({ours} <=> {theirs} OR {rounded}, array(), array('{name}'))"
+        return f"({ours} <=> {theirs} OR {rounded})"
 
-    mismatched = f"concat({', '.join(name_if_different(name) for name in FEATURES)})"
+    names_if_different = ", ".join(f"if({agrees(name)}, array(), array('{name}'))" for name in FEATURES)
+    # Nearly all rows are stored exactly as they were computed, and are settled by one comparison.
+    mismatched = f"""
+        CASE WHEN stored = struct({", ".join(FEATURES)}) THEN array()
+             WHEN stored IS NOT NULL THEN concat({names_if_different}) END"""
     stored = narrow_to(snapshot, computed, ["invoice_id"]).select("invoice_id", F.struct(*FEATURES).alias("stored"))
     compared = computed.join(stored, "invoice_id", "left").selectExpr(
-        *keys, "stored IS NOT NULL AS found", f"if(stored IS NOT NULL, {mismatched}, NULL) AS mismatched"
+        *keys, "stored IS NOT NULL AS found", f"{mismatched} AS mismatched"
     )
     return compared.selectExpr(*keys, "found", "array_size(mismatched) <=> 0 AS is_match", "mismatched")
 

@@ -37,31 +37,33 @@ class RankedValues:
         """Whether a row lies strictly above the quantile, where each row stands for all that have its value."""
         return F.expr(f"{self.position} > {_whole_position(share, self.size)}")
 
-    def neighbours(self, share: float) -> Column:
-        """Aggregate: all that `quantile_without` needs to know of a group, null unless it has two values or more.
+    def neighbours(self, share: float, name: str) -> list[Column]:
+        """Aggregates: all that `quantile_without(name, ...)` needs to know of a group.
 
-        With one value fewer, the quantile lies `weight` of the way between two of the three consecutive values
-        `low`, `middle` and `high`.
+        With one value fewer, the quantile lies `<name>_weight` of the way between two of the three consecutive values
+        `<name>_low`, `<name>_middle` and `<name>_high`. The weight is null if no value would be left.
         """
         below = _whole_position(share, f"{self.size} - 1")
-        low, middle, high = (self._at(f"{below} + {step}") for step in range(3))
-        weight = _weight(share, f"max({self.size}) - 1")
-        around = f"struct({low} AS low, {middle} AS middle, {high} AS high, {weight} AS weight)"
-        return F.expr(f"if(max({self.size}) > 1, {around}, NULL)")
+        n_left = f"(max({self.size}) - 1)"
+        return [
+            F.expr(f"{self._at(below)} AS {name}_low"),
+            F.expr(f"{self._at(f'{below} + 1')} AS {name}_middle"),
+            F.expr(f"{self._at(f'{below} + 2')} AS {name}_high"),
+            F.expr(f"if({n_left} > 0, {_weight(share, n_left)}, NULL) AS {name}_weight"),
+        ]
 
     def _at(self, position: str) -> str:
         return f"max(if({self.position} <= {position}, {self.value}, NULL))"
 
 
-def quantile_without(neighbours: str, removed: str) -> Column:
-    """A group's quantile once one of its values is `removed`. Null if that was the only one.
+def quantile_without(name: str, removed: str) -> Column:
+    """A group's quantile, from its `neighbours`, once one of its values is `removed`. Null if that was the only one.
 
     Removing a value moves every later one down a place, so comparing each neighbour with it is enough.
     """
-    low, middle, high, weight = (f"{neighbours}.{field}" for field in ("low", "middle", "high", "weight"))
-    lower = f"if({low} < {removed}, {low}, {middle})"
-    upper = f"if({middle} < {removed}, {middle}, {high})"
-    return _interpolate(lower, upper, weight)
+    lower = f"if({name}_low < {removed}, {name}_low, {name}_middle)"
+    upper = f"if({name}_middle < {removed}, {name}_middle, {name}_high)"
+    return F.when(F.isnotnull(f"{name}_weight"), _interpolate(lower, upper, f"{name}_weight"))
 
 
 def _whole_position(share: float, size: str) -> str:

@@ -42,10 +42,17 @@ class Detector:
 
 
 def training_features(
-    invoices: DataFrame, feature_set: FeatureSet = FULL, keep: Sequence[str] = ("invoice_id",)
+    invoices: DataFrame,
+    feature_set: FeatureSet = FULL,
+    *,
+    keep: Sequence[str] = ("invoice_id",),
+    given: Lookups = Lookups(),
 ) -> tuple[DataFrame, Lookups]:
-    """Fit the lookups and store the features, the `keep` columns and any label, so that the joins run only once."""
-    lookups = fit_lookups(invoices)
+    """Store the features with the `keep` columns and any label, so that the joins run only once.
+
+    The lookups that are not `given` are fitted on the invoices; all three are returned too.
+    """
+    lookups = fit_lookups(invoices, given)
     features = add_features(spread_out(invoices), lookups, feature_set)
     label = ["is_anomaly"] if "is_anomaly" in invoices.columns else []
     return materialize(features.select(*keep, *label, *FEATURES)), lookups

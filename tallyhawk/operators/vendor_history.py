@@ -65,12 +65,12 @@ def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
     For a vendor with no other history, `n_invoices` is 0, `is_new_vendor` is true and the rest is null.
     """
     entries = _entries(history)
-    own_row = F.struct("amount_czk", "category", "issued_on", *_FLAG_COUNTS).alias("own")
-    own_rows = narrow_to(entries, invoices, ["invoice_id"]).select("invoice_id", "vendor", own_row)
+    own_values = (f"{name} AS own_{name}" for name in entries.columns if name != "invoice_id")
+    own_rows = narrow_to(entries, invoices, ["invoice_id"]).selectExpr("invoice_id", "vendor", *own_values)
     with_own_row = join_skewed(invoices, own_rows, ["invoice_id", "vendor"])
     joined = join_skewed(with_own_row, measured(_digest(entries)), ["vendor"], same_keys=invoices)
 
-    n_others = F.expr("coalesce(n_invoices, 0L) - int(own IS NOT NULL)")
+    n_others = F.expr("coalesce(n_invoices, 0L) - int(own_vendor IS NOT NULL)")
     has_history = n_others > 0
     summary = joined.withColumn("typical", _typical_category_without_own_row()).select(
         *invoices.columns,
@@ -86,13 +86,9 @@ def compare_with_peers(ledger: DataFrame) -> DataFrame:
     middles = (
         _rank_amounts(ledger.where("vendor IS NOT NULL"))
         .groupBy("vendor")
-        .agg(
-            F.count("*").alias("n"),
-            _AMOUNTS.quantile(0.5).alias("median"),
-            _AMOUNTS.neighbours(0.5).alias("neighbours"),
-        )
+        .agg(F.count("*").alias("n"), _AMOUNTS.quantile(0.5).alias("median"), *_AMOUNTS.neighbours(0.5, "median"))
     )
-    without_own = quantile_without("neighbours", "amount_czk")
+    without_own = quantile_without("median", "amount_czk")
     peers = join_lookup(ledger, middles, ["vendor"]).withColumns(
         {
             "n_peers": F.expr("coalesce(n - 1, 0L)"),
@@ -181,7 +177,7 @@ def _digest(entries: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_invoices"),
             *(_AMOUNTS.quantile(share).alias(name) for name, share in AMOUNT_QUANTILES.items()),
-            *(_AMOUNTS.neighbours(share).alias(f"{name}_neighbours") for name, share in AMOUNT_QUANTILES.items()),
+            *(value for name, share in AMOUNT_QUANTILES.items() for value in _AMOUNTS.neighbours(share, name)),
             *(F.count_if(name).alias(name) for name in _FLAG_COUNTS),
             F.max("issued_on").alias("last_seen"),
             F.expr(last_seen_but_one).alias("last_seen_but_one"),
@@ -211,28 +207,27 @@ def _top_categories(entries: DataFrame) -> DataFrame:
 
 
 def _typical_category_without_own_row() -> Column:
-    """The better of a digest's two categories once the `own` row is not counted. Its count is negated, to sort by."""
+    """The better of a digest's two categories once the own row is not counted. Its count is negated, to sort by."""
 
     def contender(entry: str) -> Column:
-        n = f"({entry}.n - int({entry}.category <=> own.category))"
+        n = f"({entry}.n - int({entry}.category <=> own_category))"
         return F.expr(f"if({n} > 0, struct(-{n} AS negated_n, {entry}.category AS category), NULL)")
 
     return F.least(contender("usual"), contender("runner_up"))
 
 
 def _habits_without_own_row() -> dict[str, Column]:
-    """`HABITS` from a digest and the `typical` category, less what the `own` row, if there is one, added to them."""
+    """`HABITS` from a digest and the `typical` category, less what the own row, if there is one, added to them."""
 
     def quantile(name: str) -> Column:
-        without_own = quantile_without(f"{name}_neighbours", "own.amount_czk")
-        return F.when(F.isnull("own.amount_czk"), F.col(name)).otherwise(without_own)
+        return F.when(F.isnull("own_amount_czk"), F.col(name)).otherwise(quantile_without(name, "own_amount_czk"))
 
     return {
         **{name: quantile(name) for name in AMOUNT_QUANTILES},
         "typical_category": F.col("typical.category"),
         "typical_category_count": F.expr("coalesce(-typical.negated_n, 0L)"),
-        **{name: F.expr(f"{name} - coalesce(int(own.{name}), 0)") for name in _FLAG_COUNTS},
-        "last_seen": F.expr("if(own.issued_on = last_seen, last_seen_but_one, last_seen)"),
+        **{name: F.expr(f"{name} - coalesce(int(own_{name}), 0)") for name in _FLAG_COUNTS},
+        "last_seen": F.expr("if(own_issued_on = last_seen, last_seen_but_one, last_seen)"),
     }
 
 

@@ -25,7 +25,7 @@ from tallyhawk.operators.planting import (
 from tallyhawk.operators.scoring import Bundle, score_invoices
 from tallyhawk.operators.sizing import spread_out
 from tallyhawk.operators.training import bundle_detector, fit_detector, training_features
-from tallyhawk.schemas import INVOICE
+from tallyhawk.schemas import INVOICE, INVOICE_FIELDS
 from tallyhawk.session import run_together
 from tallyhawk.sources.bundles import load_bundle, publish_bundle
 from tallyhawk.sources.scratch import materialize
@@ -35,7 +35,9 @@ FOREST_SIZES = (50, 100, 200, 400)
 
 def evaluate_on_holdout(ledger: DataFrame, holdout: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Train on the ledger and report its in-sample figures ("train") beside those on unseen rows ("holdout")."""
-    features, lookups = training_features(ledger)
+    (features, lookups), holdout = run_together(
+        ledger.sparkSession, lambda: training_features(ledger), lambda: materialize(holdout)
+    )
     detector = fit_detector(features, params=params)
     unseen = materialize(score_invoices(holdout, bundle_detector(detector, lookups)).select("raw_score", "is_anomaly"))
     n_flagged = metrics.total_of(f"if(score > {detector.threshold!r}D, n_scored, 0)").alias("n_flagged")
@@ -138,7 +140,7 @@ def verify_saved_bundles(invoices: DataFrame, bundles: Sequence[Bundle], model_d
 def measure_planted_recall(ledger: DataFrame, rate: float = 0.03, params: ForestParams = ForestParams()) -> DataFrame:
     """Plant anomalies among the rows that are not known ones, train blind, and report the share caught per kind."""
     planted = plant_anomalies(ledger.where("NOT is_anomaly <=> 1"), rate, params.seed)
-    blind = materialize(planted.withColumn("kind", F.expr("if(planted, anomaly_type, 'untouched')")).drop("is_anomaly"))
+    blind = materialize(planted.selectExpr(*INVOICE_FIELDS, "if(planted, anomaly_type, 'untouched') AS kind"))
     features, _ = training_features(blind, keep=("invoice_id", "kind"))
     scores = fit_detector(features, params=params).scores
     every_kind = ledger.sparkSession.range(1).select(F.explode(F.lit([*MUTATIONS, "untouched"])).alias("kind"))

@@ -2,26 +2,26 @@
 
 import logging
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.signals import has_red_flag
 from tallyhawk.operators.profiling import bin_amounts, shortlist_red_flags, summarize_categories
 from tallyhawk.plans.ingestion import stage_exports
 from tallyhawk.session import run_together
+from tallyhawk.sources.export_files import Exports
 from tallyhawk.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 
-def explore_exports(lines: DataFrame, output_dir: str) -> TableStore:
+def explore_exports(exports: Exports, output_dir: str) -> TableStore:
     """Stage the exports under `staging`, and write a report under `report`, which is returned.
 
     The report has the tables `category_summary`, `amount_histogram` and `red_flags`, and the notes `n_rows`,
     `n_red_flags` and `red_flag_share`.
     """
-    spark = lines.sparkSession
-    invoices = stage_exports(lines, f"{output_dir}/staging").invoices
+    spark = exports.spark
+    invoices = stage_exports(exports, f"{output_dir}/staging").invoices
     report = TableStore(spark, f"{output_dir}/report")
     (n_rows, n_red_flags), *_ = run_together(
         spark,

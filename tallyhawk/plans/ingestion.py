@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import join_lookup
-from tallyhawk.session import run_together
+from tallyhawk.sources.export_files import Exports
 from tallyhawk.sources.ledgers import STAGED
-from tallyhawk.sources.raw_exports import ACCEPTED_COLUMNS, REJECTED_COLUMNS, is_record, parse_records, rejected_records
+from tallyhawk.sources.raw_exports import ACCEPTED_COLUMNS, REJECTED_COLUMNS, parse_records, rejected_records
 from tallyhawk.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+QUARANTINE = "quarantine"
+FILES = "files"
+
 
 @dataclass(frozen=True)
 class StagedExports:
@@ -24,59 +26,53 @@ class StagedExports:
     files: DataFrame
 
     def account(self) -> DataFrame:
-        """Per file, its records and how many of them were staged, rejected and labelled."""
-        staged = self.invoices.groupBy("file_name").agg(
-            F.count("*").alias("n_staged"), F.count("is_anomaly").alias("n_labelled")
+        """Per file, even an empty one, its records and how many of them were staged, rejected and labelled."""
+        stored = self.invoices.unionByName(self.quarantine, allowMissingColumns=True)
+        return (
+            stored.unionByName(self.files, allowMissingColumns=True)
+            .groupBy("file_name")
+            .agg(
+                F.count("line_no").alias("n_records"),
+                F.count("invoice_id").alias("n_staged"),
+                F.count("problem").alias("n_rejected"),
+                F.count("is_anomaly").alias("n_labelled"),
+            )
         )
-        rejected = self.quarantine.groupBy("file_name").agg(F.count("*").alias("n_rejected"))
-        joined = self.files.join(staged, "file_name", "left").join(rejected, "file_name", "left")
-        return joined.select("file_name", "n_records", "n_staged", "n_rejected", "n_labelled").fillna(0)
 
 
-def stage_exports(lines: DataFrame, staging_dir: str) -> StagedExports:
+def stage_exports(exports: Exports, staging_dir: str) -> StagedExports:
     """Bring a staging folder up to date with the exports. Running it again, or after a stop, stages nothing twice.
 
-    Files are recognised by a checksum of their lines. If all are known nothing is parsed; if files were only added,
-    just those are; if one changed or went away, everything is staged afresh.
+    Files are recognised by their fingerprints. If all are known nothing is parsed; if files were only added, just
+    those are; if one changed or went away, everything is staged afresh.
     """
-    store = TableStore(lines.sparkSession, staging_dir)
-    files = lines.groupBy("file_name").agg(
-        F.count_if(is_record()).alias("n_records"), F.expr("bit_xor(xxhash64(line_no, line)) AS checksum")
-    )
-    if "files" in store:
-        _update(store, lines, files)
+    store = TableStore(exports.spark, staging_dir)
+    known = store.get(FILES)
+    current = store.replace(FILES, exports.fingerprints())
+    if known is None or not known.subtract(current).isEmpty():
+        log.info("staging all exports in %s", staging_dir)
+        _stage(store, exports.lines_of(current), append=False)
+    elif not (added := current.subtract(known)).isEmpty():
+        log.info("staging the added exports in %s", staging_dir)
+        _stage(store, exports.lines_of(added), append=True)
     else:
-        run_together(lines.sparkSession, lambda: store.replace("files", files), lambda: _stage(store, lines))
-        store.commit()
-    return StagedExports(store.read(STAGED), store.read("quarantine"), store.read("files"))
+        log.info("the exports are already staged in %s", staging_dir)
+    store.commit()
+    return StagedExports(store.read(STAGED), store.read(QUARANTINE), current)
 
 
 def quarantine_rejects(lines: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Validate the exports without staging them: store the unreadable records and return them as stored."""
+    """Validate the exports' lines without staging them: store the unreadable records and return them as stored."""
     store = TableStore(lines.sparkSession, quarantine_dir)
-    rejects = store.replace("quarantine", rejected_records(parse_records(lines)))
+    rejects = store.replace(QUARANTINE, rejected_records(parse_records(lines)))
     store.commit()
     return rejects
 
 
-def _update(store: TableStore, lines: DataFrame, files: DataFrame) -> None:
-    known = store.read("files")
-    current = store.replace("files", files)
-    added = current.subtract(known)
-    if not known.subtract(current).isEmpty():
-        _stage(store, lines)
-    elif not added.isEmpty():
-        new_lines = join_lookup(lines, added.select("file_name"), ["file_name"], "left_semi", row_id="line_no")
-        _stage(store, new_lines, append=True)
-    else:
-        log.info("the exports are already staged")
-    store.commit()
-
-
-def _stage(store: TableStore, lines: DataFrame, *, append: bool = False) -> None:
-    """Parse each line once, and send it to `invoices` as typed columns or to `quarantine` as it stood."""
+def _stage(store: TableStore, lines: DataFrame, *, append: bool) -> None:
+    """Parse each line once, and store it as typed columns or, if it is unreadable, as it stood."""
     is_readable = F.isnull("problem")
     records = parse_records(lines).withColumns(
-        {"table": F.when(is_readable, STAGED).otherwise("quarantine"), "line": F.when(~is_readable, F.col("line"))}
+        {"table": F.when(is_readable, STAGED).otherwise(QUARANTINE), "line": F.when(~is_readable, F.col("line"))}
     )
-    store.split(records, "table", {STAGED: ACCEPTED_COLUMNS, "quarantine": REJECTED_COLUMNS}, append=append)
+    store.split(records, "table", {STAGED: ACCEPTED_COLUMNS, QUARANTINE: REJECTED_COLUMNS}, append=append)

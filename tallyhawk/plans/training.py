@@ -9,10 +9,12 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhawk.operators.feature_store import look_up_features
+from tallyhawk.operators.feature_store import serving_view
 from tallyhawk.operators.features import COMPACT, FULL, FeatureSet
 from tallyhawk.operators.forest import ForestParams
+from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.metrics import MIN_ROC_AUC, precision_recall_at
 from tallyhawk.operators.profiling import sample_invoices
 from tallyhawk.operators.scoring import Bundle
@@ -21,6 +23,7 @@ from tallyhawk.plans.feature_publishing import publish_history_features
 from tallyhawk.plans.ingestion import stage_exports
 from tallyhawk.session import run_together
 from tallyhawk.sources.bundles import publish_bundle
+from tallyhawk.sources.export_files import Exports
 from tallyhawk.sources.files import Folder
 from tallyhawk.sources.raw_exports import PLACE
 
@@ -45,12 +48,16 @@ def train_bundle(
     params: ForestParams = ForestParams(),
     *,
     feature_set: FeatureSet = FULL,
+    given: Lookups = Lookups(),
     model_name: str = DEFAULT_MODEL_NAME,
     version: str | None = None,
 ) -> TrainingRun:
-    """Publish the ledger's features to `feature_store`, fit and measure a detector, and save its bundle."""
+    """Publish the ledger's features to `feature_store`, fit and measure a detector, and save its bundle.
+
+    Lookups that are not `given`, for instance by `streaming.features.refresh_lookups`, are fitted on the ledger.
+    """
     spark, model_dir = ledger.sparkSession, f"{output_dir}/models/{model_name}"
-    features, lookups = training_features(ledger, feature_set, keep=("invoice_id", "issued_on"))
+    features, lookups = training_features(ledger, feature_set, keep=("invoice_id", "issued_on"), given=given)
     detector, _ = run_together(
         spark,
         lambda: fit_detector(features, feature_set.columns, params),
@@ -66,7 +73,7 @@ def train_bundle(
 
 
 def train_behind_gate(
-    lines: DataFrame,
+    exports: Exports,
     output_dir: str,
     params: ForestParams = ForestParams(),
     *,
@@ -78,8 +85,8 @@ def train_behind_gate(
 
     Without labels of both kinds the model cannot be measured, and its ROC-AUC counts as 0.
     """
-    spark, model_dir = lines.sparkSession, f"{output_dir}/models/{model_name}"
-    staged = stage_exports(lines, f"{output_dir}/staging").invoices
+    spark, model_dir = exports.spark, f"{output_dir}/models/{model_name}"
+    staged = stage_exports(exports, f"{output_dir}/staging").invoices
     features, lookups = training_features(staged, COMPACT, keep=PLACE)
     detector = fit_detector(features, COMPACT.columns, params, key=PLACE)
     log.info("trained on %d staged records", detector.metrics.n_rows)
@@ -100,10 +107,12 @@ def promote(spark: SparkSession, run: TrainingRun) -> bool:
 
 def _check_serving(features: DataFrame, snapshot: DataFrame) -> None:
     """Look one sampled invoice up in the snapshot, as a scoring service would."""
-    request = sample_invoices(features.where("issued_on IS NOT NULL"), 1).selectExpr("0L AS request_id", "invoice_id")
-    served = look_up_features(request, snapshot.join(request, "invoice_id", "left_semi")).first()
-    if served is not None and not served.found:
-        raise RuntimeError(f"the feature snapshot does not serve {served.invoice_id}")
+    sampled = sample_invoices(features.where("issued_on IS NOT NULL").select("invoice_id"), 1).first()
+    if sampled is None:
+        return
+    served = serving_view(snapshot).where(F.col("invoice_id") == sampled.invoice_id).drop("event_timestamp").first()
+    if served is None:
+        raise RuntimeError(f"the feature snapshot does not serve {sampled.invoice_id}")
     log.info("sample feature lookup: %s", served)
 
 

@@ -8,6 +8,7 @@ from tallyhawk.plans.history import merge_batches
 from tallyhawk.plans.ingestion import quarantine_rejects, stage_exports
 from tallyhawk.schemas import INVOICE, QUEUE
 from tallyhawk.sources.csv_files import export_csv, read_csv, read_queue_files, write_queue_files
+from tallyhawk.sources.export_files import ExportTable
 from tallyhawk.sources.raw_exports import accepted_records, parse_records
 from tallyhawk.sources.scratch import scratch_path
 from tallyhawk.sources.tables import read_table
@@ -25,13 +26,14 @@ def invoice_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw exports and account for the records of each file."""
-    return stage_exports(read_table(spark, data_dir, "invoice_csv_lines"), scratch_path(spark, "staging")).account()
+    exports = ExportTable(read_table(spark, data_dir, "invoice_csv_lines"))
+    return stage_exports(exports, scratch_path(spark, "staging")).account()
 
 
 def explore_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first-look report on the raw exports and return its spend and red flags by category."""
-    report = explore_exports(read_table(spark, data_dir, "invoice_csv_lines"), scratch_path(spark, "exploration"))
-    return report.read("category_summary")
+    exports = ExportTable(read_table(spark, data_dir, "invoice_csv_lines"))
+    return explore_exports(exports, scratch_path(spark, "exploration")).read("category_summary")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def feature_materialize_incremental(spark: SparkSession, data_dir: str) -> DataF
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current features for each distinct request."""
-    requests = read_table(spark, data_dir, "feature_requests").select("request_id", "invoice_id").distinct()
+    requests = read_table(spark, data_dir, "feature_requests").select("request_id", "invoice_id")
     snapshot = feature_store.current_features(read_table(spark, data_dir, "feature_log"))
     return feature_store.look_up_features(requests, snapshot)
 

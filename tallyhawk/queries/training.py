@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.operators.feature_store import features_at_cutoff
 from tallyhawk.operators.forest import grow_trees
+from tallyhawk.operators.joins import narrow_to
 from tallyhawk.operators.metrics import MIN_ROC_AUC
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.training import fit_detector, training_features
@@ -15,6 +16,7 @@ from tallyhawk.plans.nightly_review import train_then_review
 from tallyhawk.plans.training import promote, train_behind_gate, train_bundle
 from tallyhawk.schemas import FEATURES
 from tallyhawk.sources.bundles import load_bundle, published_versions
+from tallyhawk.sources.export_files import ExportTable
 from tallyhawk.sources.scratch import materialize, scratch_path
 from tallyhawk.sources.tables import read_table
 
@@ -61,7 +63,8 @@ def train_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled training job on the raw exports, retry its publishing step, and summarise it in one row."""
-    run = train_behind_gate(read_table(spark, data_dir, "invoice_csv_lines"), scratch_path(spark, "training"))
+    exports = ExportTable(read_table(spark, data_dir, "invoice_csv_lines"))
+    run = train_behind_gate(exports, scratch_path(spark, "training"))
     promote(spark, run)
     return _one_row(
         spark,
@@ -86,7 +89,8 @@ def train_and_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh model's figures on the ledger, and on the latest version of each new invoice that is not in it."""
     ledger, batches = (read_table(spark, data_dir, name) for name in ("invoices", "new_invoices"))
-    unseen = latest_rows(batches, ["invoice_id"], ["batch_date"]).join(ledger, "invoice_id", "left_anti")
+    resent = narrow_to(ledger, batches, ["invoice_id"])
+    unseen = latest_rows(batches, ["invoice_id"], ["batch_date"]).join(resent, "invoice_id", "left_anti")
     return evaluation.evaluate_on_holdout(ledger, unseen)
 
 

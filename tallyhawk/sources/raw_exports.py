@@ -4,12 +4,11 @@ Spark's own CSV reader guesses its way past stray quotes and does not tell where
 checked and split with built-in expressions. A record may not span lines; `csv_files.read_csv` reads such files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import join_lookup
 from tallyhawk.schemas import INVOICE, INVOICE_FIELDS
-from tallyhawk.sources.scratch import materialize
+from tallyhawk.sources.export_files import read_export_lines
 
 # The words that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NaN", "null", "None")
@@ -29,36 +28,11 @@ def read_exports(spark: SparkSession, path: str, *, strict: bool = False) -> Dat
     return accepted_records(parse_records(read_export_lines(spark, path)), strict=strict)
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, or of a folder of them, as `file_name`, `line_no` and `line`.
-
-    Large files are read in blocks. Lines are counted within each block, and the blocks' sizes give the offsets.
-    """
-    in_blocks = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            r"regexp_replace(value, r'\r\z', '') AS line",
-        )
-    )
-    blocks = in_blocks.groupBy("file_path", "block").agg(F.max("position").alias("last"), F.count("*").alias("n"))
-    lines_through_block = F.sum("n").over(Window.partitionBy("file_path").orderBy("block"))
-    offsets = blocks.select("file_path", "block", (lines_through_block - F.col("last")).alias("offset"))
-    numbered = join_lookup(in_blocks, offsets, ["file_path", "block"], row_id="position")
-    return numbered.selectExpr("file_name", "position + offset AS line_no", "line")
-
-
-def is_record() -> Column:
-    """Whether a line is a record, and not a file's header or an empty line."""
-    return F.expr("line_no != 1 AND line != ''")
-
-
 def parse_records(lines: DataFrame) -> DataFrame:
     """Every record with its place, its `line`, the typed invoice columns and its first `problem`, if any.
 
-    The problems are "shape" (stray quotes, or neither 9 nor 11 fields), "id", "amount", "date" and "label".
+    A file's header and its empty lines are not records. The problems are "shape" (stray quotes, or neither 9 nor 11
+    fields), "id", "amount", "date" and "label".
     """
     null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
     unreadable = " ".join(
@@ -69,7 +43,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
              WHEN invoice_id IS NULL THEN 'id'
              {unreadable} END"""
     records = (
-        lines.where(is_record())
+        lines.where("line_no != 1 AND line != ''")
         .select(*PLACE, "line", _split_fields().alias("fields"))
         .withColumns({"n_fields": F.size("fields")} | {name: _unquoted_field(i) for i, name in enumerate(INVOICE)})
         .withColumns({f"{name}_text": F.expr(f"if({name} IN ({null_words}), NULL, {name})") for name in INVOICE})

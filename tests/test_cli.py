@@ -126,17 +126,24 @@ def test_landed_batches_are_scored(spark, tiny_dir, models, tmp_path):
     assert read_scores(spark, f"{tmp_path}/scores").count() == batches.count()
 
 
+def test_training_takes_the_lookups_that_the_stream_keeps(spark, tiny_dir, ledger, tmp_path):
+    read_table(spark, tiny_dir, "new_invoices").write.parquet(f"{tmp_path}/landing")
+    run("stream-lookups", landing=tmp_path / "landing", ledger=ledger, output=tmp_path / "lookups")
+    run("train", ledger=ledger, lookups=tmp_path / "lookups", trees=20, model_name="screen", output=tmp_path)
+    kept = TableStore(spark, f"{tmp_path}/lookups").read("vendor_counts").collect()
+    saved = load_bundle(spark, f"{tmp_path}/models/screen").lookups.vendor_counts.collect()
+    assert kept and sorted(saved) == sorted(kept)
+
+
 @pytest.mark.parametrize(
     ("command", "source", "result"),
     [
         ("stream-queue", "scored_queue", "queue"),
         ("stream-duplicates", "new_invoices", "alerts"),
         ("stream-features", "feature_log", "snapshot"),
-        ("stream-lookups", "new_invoices", "vendor_counts"),
     ],
 )
-def test_streaming_commands(spark, tiny_dir, ledger, tmp_path, command, source, result):
+def test_streaming_commands(spark, tiny_dir, tmp_path, command, source, result):
     read_table(spark, tiny_dir, source).write.parquet(f"{tmp_path}/landing")
-    history = {"ledger": ledger} if command == "stream-lookups" else {}
-    run(command, landing=tmp_path / "landing", output=tmp_path / "out", **history)
+    run(command, landing=tmp_path / "landing", output=tmp_path / "out")
     assert not TableStore(spark, f"{tmp_path}/out").read(result).isEmpty()

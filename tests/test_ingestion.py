@@ -1,5 +1,7 @@
 """Reading folders of raw CSV exports, and staging them once."""
 
+import gzip
+import os
 from datetime import date
 
 import pytest
@@ -9,7 +11,8 @@ from tallyhawk.plans.exploration import explore_exports
 from tallyhawk.plans.ingestion import stage_exports
 from tallyhawk.schemas import INVOICE
 from tallyhawk.session import overridden
-from tallyhawk.sources.raw_exports import parse_records, read_export_lines, read_exports
+from tallyhawk.sources.export_files import ExportFolder, ExportTable, read_export_lines
+from tallyhawk.sources.raw_exports import parse_records, read_exports
 from tests.support import column, stopped_before_commit
 
 
@@ -66,9 +69,14 @@ def test_strict_mode_names_the_unreadable_record(spark, exports):
         read_exports(spark, str(exports), strict=True).count()
 
 
-def test_staging_follows_the_exports_and_stages_nothing_twice(spark, exports, tmp_path):
+def as_table(spark, path):
+    return ExportTable(read_export_lines(spark, path))
+
+
+@pytest.mark.parametrize("source", [ExportFolder, as_table])
+def test_staging_follows_the_exports_and_stages_nothing_twice(spark, exports, tmp_path, source):
     def stage():
-        return stage_exports(read_export_lines(spark, str(exports)), f"{tmp_path}/staging")
+        return stage_exports(source(spark, str(exports)), f"{tmp_path}/staging")
 
     write_export(exports / "a.csv", [record("a"), record("a"), "broken"])
     first = stage()
@@ -85,9 +93,25 @@ def test_staging_follows_the_exports_and_stages_nothing_twice(spark, exports, tm
     assert sorted(stage().account().collect()) == [("a.csv", 0, 0, 0, 0), ("b.csv", 1, 1, 0, 0)]
 
 
+def test_known_files_of_a_folder_are_not_opened_again(spark, exports, tmp_path):
+    def write_old_file(content):
+        (exports / "old.csv.gz").write_bytes(content)
+        os.utime(exports / "old.csv.gz", (1_000_000, 1_000_000))
+
+    packed = gzip.compress(f"header\n{record('a')}\n".encode())
+    write_old_file(packed)
+    stage_exports(ExportFolder(spark, str(exports)), f"{tmp_path}/staging")
+
+    # Deliberately corrupted, with its size and time kept, so that reading it would fail.
+    write_old_file(bytes(len(packed)))
+    write_export(exports / "a b+c%.csv", [record("b")])
+    staged = stage_exports(ExportFolder(spark, str(exports)), f"{tmp_path}/staging")
+    assert column(staged.invoices, "file_name") == ["old.csv.gz", "a b+c%.csv"]
+
+
 def test_exploration_writes_its_whole_report(spark, exports, tmp_path):
     write_export(exports / "a.csv", [record("a"), record("b", amount="20000"), record("c", amount="-1"), "broken"])
-    report = explore_exports(read_export_lines(spark, str(exports)), f"{tmp_path}/out")
+    report = explore_exports(ExportFolder(spark, str(exports)), f"{tmp_path}/out")
     assert report.notes == {"n_rows": 3, "n_red_flags": 1, "red_flag_share": 1 / 3}
     assert column(report.read("red_flags"), "invoice_id") == ["b"]
     assert column(report.read("amount_histogram"), "n_invoices", order="bin_no") == [1, *[0] * 58, 1]

@@ -9,8 +9,8 @@ from tallyhawk.plans.history import merge_batches
 from tallyhawk.plans.ingestion import stage_exports
 from tallyhawk.schemas import INVOICE, INVOICE_FIELDS
 from tallyhawk.sources.csv_files import export_csv
+from tallyhawk.sources.export_files import ExportFolder
 from tallyhawk.sources.ledgers import read_batches, read_ledger
-from tallyhawk.sources.raw_exports import read_export_lines
 from tests.support import assert_same_rows, batches, column, invoices, records
 
 
@@ -48,6 +48,6 @@ def test_of_an_ids_records_in_raw_exports_the_last_counts(spark, tmp_path):
     header, rest = ",".join(INVOICE_FIELDS), "tools,5,2025-03-04,2025-04-03,PO-1,CC-1,clerk"
     (tmp_path / "1.csv").write_text(f"{header}\na,First,{rest}\nb,First,{rest}\nb,Second,{rest}\n")
     (tmp_path / "2.csv").write_text(f"{header}\na,Third,{rest}\n")
-    stage_exports(read_export_lines(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/staging")
+    stage_exports(ExportFolder(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/staging")
     for source in ("*.csv", "staging"):
         assert column(read_ledger(spark, f"{tmp_path}/{source}"), "vendor") == ["Third", "Second"]

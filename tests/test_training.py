@@ -17,6 +17,7 @@ from tallyhawk.plans.nightly_review import score_and_export, train_then_review
 from tallyhawk.queries import training as queries
 from tallyhawk.schemas import FEATURES
 from tallyhawk.sources.bundles import load_bundle, published_versions, read_newest_bundle
+from tallyhawk.sources.export_files import ExportTable
 from tallyhawk.sources.tables import read_table
 from tests.support import batches, column, invoices, pairwise_roc_auc, records, run_sql
 
@@ -137,7 +138,8 @@ def test_the_gate_decides_what_is_published_and_every_run_is_recorded(spark, tin
     unlabelled = lines.withColumn("line", F.regexp_replace("line", r",[01],\w*$", ""))
 
     def train(source, version, min_roc_auc):
-        return training.train_behind_gate(source, str(tmp_path), SMALL_FOREST, min_roc_auc=min_roc_auc, version=version)
+        options = {"min_roc_auc": min_roc_auc, "version": version}
+        return training.train_behind_gate(ExportTable(source), str(tmp_path), SMALL_FOREST, **options)
 
     too_weak = train(lines, "v1", 1.0)
     just_enough = train(lines, "v2", too_weak.metrics.roc_auc)
