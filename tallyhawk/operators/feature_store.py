@@ -55,7 +55,7 @@ def look_up_features(requests: DataFrame, snapshot: DataFrame, features: Sequenc
     """Add `found` and the chosen features, in their served types, to each distinct request for an `invoice_id`."""
     served = serving_view(narrow_to(snapshot, requests, ["invoice_id"]), features=features)
     answered = join_skewed(requests.distinct(), served, ["invoice_id"], row_id="request_id", same_keys=requests)
-    return answered.selectExpr(*requests.columns, "event_timestamp IS NOT NULL AS found", *features)
+    return answered.select(*requests.columns, F.isnotnull("event_timestamp").alias("found"), *features)
 
 
 def features_as_of(
@@ -78,8 +78,8 @@ def features_as_of(
     answered = accumulate(timeline.distinct(), slicing, {"_best": running_max("_version")})
 
     is_alive = f"_moment - unix_micros(_best.event_timestamp) <= {time_to_live // timedelta(microseconds=1)}"
-    return answered.where("request_id IS NOT NULL").selectExpr(
-        *requests.columns, *(f"if({is_alive}, _best.{name}, NULL) AS {name}" for name in stored)
+    return answered.where("request_id IS NOT NULL").select(
+        *requests.columns, *(F.expr(f"if({is_alive}, _best.{name}, NULL) AS {name}") for name in stored)
     )
 
 

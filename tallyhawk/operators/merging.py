@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.joins import is_selective
@@ -32,9 +32,7 @@ def label_outcomes(before: DataFrame, after: DataFrame, recency: Sequence[str])
 
 
 def _merge(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
-    values = [name for name in changes.columns if name != "invoice_id"]
-    old = stored.select("invoice_id", F.struct(*values).alias("old"))
-    new = changes.select("invoice_id", F.struct(*values).alias("new"))
-    old_recency, new_recency = (F.struct(*(f"{side}.{name}" for name in recency)) for side in ("old", "new"))
-    winner = F.when(F.isnull("new") | (old_recency > new_recency), F.col("old")).otherwise(F.col("new"))
-    return old.join(new, "invoice_id", "full").withColumn("winner", winner).select("invoice_id", "winner.*")
+    """A window in place of an outer join: filters on the id reach the scans, and a later join needs no new shuffle."""
+    both = stored.withColumn("_is_change", F.lit(False)).unionByName(changes.withColumn("_is_change", F.lit(True)))
+    successor = F.lead("_is_change").over(Window.partitionBy("invoice_id").orderBy(*recency, "_is_change"))
+    return both.withColumn("_is_last", successor.isNull()).where("_is_last").select(changes.columns)

@@ -108,8 +108,8 @@ def rekey_at_random(ledger: DataFrame, seed: int = 42) -> DataFrame:
     """Issue dense new ids in a random order, so that an id gives away neither a row's origin nor its label."""
     numbered = number_rows(ledger, [], [Draws(seed).bits("rekey"), "invoice_id"], "position")
     others = (name for name in ledger.columns if name != "invoice_id")
-    new_id = "format_string('INV-%06d', position) AS invoice_id"
-    return numbered.selectExpr("invoice_id AS old_invoice_id", new_id, *others)
+    new_id = F.format_string("INV-%06d", "position").alias("invoice_id")
+    return numbered.select(F.col("invoice_id").alias("old_invoice_id"), new_id, *others)
 
 
 def billing_profiles(ledger: DataFrame, min_invoices: int = 2) -> DataFrame:

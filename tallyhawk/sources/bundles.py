@@ -1,9 +1,10 @@
 """Model bundles at rest: one self-contained folder per version, or four shared tables holding all versions.
 
-A bundle folder has a Parquet table for the trees and for each lookup, and a JSON manifest with everything else.
-Nothing is pickled, so loading a bundle runs no code from it.
+A bundle folder has a Parquet table each for the trees, the vendors and the categories, and a JSON manifest with
+everything else. Nothing is pickled, so loading a bundle runs no code from it.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -23,6 +24,8 @@ from tallyhawk.session import run_together
 from tallyhawk.sources.files import Folder
 from tallyhawk.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "manifest.json"
 MAX_LOADED_VERSIONS = 256
 BUNDLE_TABLES = {"nodes": TREE_NODES, "vendor_counts": VENDOR_COUNTS, "categories": CATEGORIES}
@@ -42,6 +45,7 @@ def publish_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> bool:
         raise ValueError(f"{bundle.version!r} cannot name a folder; use letters, digits, '.', '_' and '-'")
     folder = Folder(spark, model_dir)
     if folder.exists(f"{bundle.version}/{MANIFEST}"):
+        log.info("version %s is already published in %s, and stays as it is", bundle.version, model_dir)
         return False
     tables = {
         "nodes": bundle.forest.node_table(spark).coalesce(1),
@@ -58,6 +62,7 @@ def publish_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> bool:
         files = dict(run_together(spark, *(partial(write, name) for name in BUNDLE_TABLES)))
         folder.create_json(f"{draft}/{MANIFEST}", {**_describe(bundle), "files": files})
         folder.rename(draft, bundle.version)
+    log.info("published %s", folder.child(bundle.version))
     return True
 
 

@@ -5,6 +5,7 @@ once those changes have grown to a fair share of it, so over time the cost of wr
 batches, not that of the table.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.sizing import estimated_bytes
 from tallyhawk.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # Past either limit, an upsert rewrites the table.
 MAX_PENDING_SHARE = 0.1
 MAX_PENDING_BATCHES = 32
@@ -62,6 +65,7 @@ def compact_all(store: TableStore) -> None:
 
 
 def _rewrite(store: TableStore, name: str, rows: DataFrame) -> None:
+    log.info("rewriting %s with its changes merged in", name)
     store.replace(name, rows)
     store.forget(_pending(name))
 

@@ -1,5 +1,6 @@
 """Folders in which Parquet files land, and the bookkeeping that the streaming jobs share."""
 
+import logging
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyhawk.schemas import Schema, ddl
+from tallyhawk.sources.files import Folder
 from tallyhawk.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 PROGRESS = "progress"
 
 
@@ -26,20 +30,24 @@ def read_landing(
 def update_store(arrivals: DataFrame, store_dir: str, update: Callable[[TableStore, DataFrame], object]) -> None:
     """Call `update(store, rows)` for each micro-batch that is waiting, commit what it wrote, and then stop.
 
-    The batch's number is committed with the tables, so a batch that Spark offers again after a stop is skipped. The
-    stream's progress lies inside the store's folder, because one is meaningless without the other.
+    The batch's identity is committed with the tables, so a batch that Spark offers again after a stop is skipped. If
+    the stream's progress folder is lost, all files arrive anew; an update must leave its results unchanged by those.
 
     The state is kept in tables, not in Spark's state store, since no watermark can bound it: an invoice counts
     however far it is back-dated.
     """
+    progress_dir = f"{store_dir}/{PROGRESS}"
 
     def apply_once(rows: DataFrame, batch_no: int) -> None:
         store = TableStore(rows.sparkSession, store_dir)
-        if batch_no > store.notes.get("batch_no", -1):
+        stream_id = Folder(rows.sparkSession, progress_dir).read_json("metadata")["id"]
+        batch = f"{stream_id}/{batch_no}"
+        if batch != store.notes.get("last_batch"):
             update(store, rows)
-            store.commit(batch_no=batch_no)
+            store.commit(last_batch=batch)
+            log.info("took micro-batch %d into %s", batch_no, store_dir)
 
-    writer = arrivals.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store_dir}/{PROGRESS}")
+    writer = arrivals.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress_dir)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 

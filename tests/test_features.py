@@ -84,6 +84,16 @@ def test_a_lookup_returns_the_chosen_features(spark):
     assert found.drop("requested_at").collect() == [(0, "a", True, 2.0)]
 
 
+def test_a_callers_own_columns_pass_through_whatever_their_names(spark):
+    def with_note(rows):
+        return rows.withColumn("poznámka účetní", F.lit("kept"))
+
+    log, requests = pushes(spark, [("a", 0, 0, 2.0)]), with_note(requests_at(spark, [START]))
+    features, _ = fit_features(with_note(invoices(spark, [{}])))
+    results = [features, feature_store.look_up_features(requests, log), feature_store.features_as_of(requests, log)]
+    assert [result.first()["poznámka účetní"] for result in results] == ["kept"] * 3
+
+
 def test_a_feature_row_is_valid_for_exactly_its_time_to_live(spark):
     tick = timedelta(microseconds=1)
     requests = requests_at(spark, [START - tick, START, START + 365 * DAY, START + 365 * DAY + tick])

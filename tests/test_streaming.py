@@ -10,6 +10,7 @@ from tallyhawk.operators.features import fit_features
 from tallyhawk.schemas import BATCH, SCORED_QUEUE
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.store import TableStore
+from tallyhawk.streaming import landing
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups
 from tallyhawk.streaming.landing import PROGRESS, read_landing
@@ -26,10 +27,10 @@ def output_dir(tmp_path):
 def land(spark, tmp_path):
     """Lands each given table as one file, and returns the folder as a stream of one file per micro-batch."""
 
-    def land_files(*tables, schema=BATCH):
+    def land_files(*tables, schema=BATCH, files_per_batch=1):
         for rows in tables:
             rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
-        return read_landing(spark, f"{tmp_path}/landing", schema, files_per_batch=1)
+        return read_landing(spark, f"{tmp_path}/landing", schema, files_per_batch)
 
     return land_files
 
@@ -82,3 +83,11 @@ def test_refreshed_lookups_count_each_id_once_and_feed_training(spark, land, out
 
     features, _ = fit_features(invoices(spark, [{"amount_czk": 50.0}]), read_refreshed_lookups(spark, output_dir))
     assert features.select("vendor_frequency", "amount_zscore_in_category").first() == pytest.approx((3.0, 3.0))
+
+
+def test_a_stream_that_starts_afresh_skips_no_file_and_counts_none_twice(spark, land, output_dir, monkeypatch):
+    history = invoices(spark, [{"invoice_id": "old"}])
+    refresh_lookups(land(batches(spark, [{"invoice_id": "a"}])), output_dir, history)
+    monkeypatch.setattr(landing, "PROGRESS", "other_progress")
+    refresh_lookups(land(batches(spark, [{"invoice_id": "b"}]), files_per_batch=None), output_dir, history)
+    assert read_refreshed_lookups(spark, output_dir).vendor_counts.collect() == [("Acme", 3)]

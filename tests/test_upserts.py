@@ -67,6 +67,12 @@ def test_stored_rows_pass_a_few_pending_changes_without_a_shuffle(spark, store):
     assert "BroadcastHashJoin LeftAnti" in physical_plan(upserts.read_current(store, "t"))
 
 
+def test_a_filter_on_the_id_reaches_the_stored_files(spark, as_if_huge, store):
+    upserts.upsert(store, "t", small_batch(spark, ("0", 9, "pending")), ["day"])
+    plan = physical_plan(upserts.read_current(store, "t").where("invoice_id = '7'"))
+    assert plan.count("EqualTo(invoice_id,7)") == plan.count("PushedFilters") == 2
+
+
 def test_compaction_changes_no_row_and_is_safe_to_stop(spark, store, tmp_path):
     upserts.upsert(store, "t", small_batch(spark, ("0", 9, "corrected"), ("new", 1, None)), ["day"])
     store.commit()
