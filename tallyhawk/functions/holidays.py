@@ -2,6 +2,23 @@
 
 from datetime import date, timedelta
 
+# The default calendar: the Czech public holidays of 2025.
+HOLIDAYS_2025 = (
+    date(2025, 1, 1),
+    date(2025, 4, 18),
+    date(2025, 4, 21),
+    date(2025, 5, 1),
+    date(2025, 5, 8),
+    date(2025, 7, 5),
+    date(2025, 7, 6),
+    date(2025, 9, 28),
+    date(2025, 10, 28),
+    date(2025, 11, 17),
+    date(2025, 12, 24),
+    date(2025, 12, 25),
+    date(2025, 12, 26),
+)
+
 # The public holidays that fall on the same month and day every year.
 FIXED_HOLIDAYS = ((1, 1), (5, 1), (5, 8), (7, 5), (7, 6), (9, 28), (10, 28), (11, 17), (12, 24), (12, 25), (12, 26))
 GOOD_FRIDAY_SINCE = 2016
@@ -22,7 +39,3 @@ def easter_sunday(year: int) -> date:
     days_to_full_moon = (19 * lunar_year + lunar_shift) % 30
     full_moon = date(year, 3, 21) + timedelta(days=days_to_full_moon - (days_to_full_moon + lunar_year // 11) // 29)
     return full_moon + timedelta(days=7 - full_moon.isoweekday() % 7)
-
-
-# The default calendar, which the models in the shared `model_*` tables were trained with.
-HOLIDAYS_2025 = czech_holidays(2025)
