@@ -126,7 +126,7 @@ def history_as_of_issue(ledger: DataFrame) -> DataFrame:
         F.max("amount_max").over(earlier).alias("amount_max"),
         F.max("issued_on").over(earlier).alias("last_seen"),
     )
-    return join_lookup(dated, known, ["vendor", "issued_on"]).select(
+    return join_skewed(dated, known, ["vendor", "issued_on"]).select(
         "invoice_id", *known.columns[2:], _multiple_of_median().alias("multiple_of_median")
     )
 

@@ -1,6 +1,7 @@
 """Alerts for possible double payments, across batches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhawk.operators.duplicates import WINDOW_DAYS, comparable_bills, pair_duplicates
 from tallyhawk.session import run_together
@@ -15,13 +16,30 @@ def alert_on_duplicates(batches: DataFrame, store_dir: str, window_days: int = W
     """
 
     def update(store: TableStore, rows: DataFrame) -> None:
-        pairs = pair_duplicates(rows, store.get("bills"), window_days)
+        bills = comparable_bills(rows)
+        earlier = _within_reach(store.read("bills"), bills, window_days) if "bills" in store else None
+        pairs = pair_duplicates(bills, earlier, window_days)
         alerts = pairs.selectExpr("least(first_id, second_id) AS id_a", "greatest(first_id, second_id) AS id_b")
         unreported = alerts.subtract(store.read("alerts")) if "alerts" in store else alerts.distinct()
         run_together(
             rows.sparkSession,
             lambda: store.append("alerts", unreported),
-            lambda: store.append("bills", comparable_bills(rows)),
+            lambda: store.append("bills", bills.withColumn("month", _month(0))),
         )
 
     update_store(batches, store_dir, update)
+
+
+def _within_reach(stored: DataFrame, arrivals: DataFrame, window_days: int) -> DataFrame:
+    """The stored bills of the months in which an arrival could have a match. Parquet skips files of other months.
+
+    The calendar bounds the list of months. A range would not do, since a single mistyped year would stretch it.
+    """
+    reach = F.explode(F.sequence(_month(-window_days), _month(window_days)))
+    months = [month for (month,) in arrivals.select(reach).distinct().collect()]
+    return stored.where(F.col("month").isin(months))
+
+
+def _month(days_after_issue: int) -> Column:
+    day = F.date_add("issued_on", days_after_issue)
+    return F.year(day) * 12 + F.month(day)

@@ -74,6 +74,16 @@ def test_an_alert_is_raised_once_however_often_its_bills_are_resent(spark, land,
     assert TableStore(spark, output_dir).read("alerts").collect() == [("a", "b")]
 
 
+def test_late_arrivals_find_their_matches_across_the_turn_of_a_month(spark, land, output_dir):
+    def bills(**days):
+        return batches(spark, [{"invoice_id": invoice_id, "issued_on": day} for invoice_id, day in days.items()])
+
+    earlier = bills(a=date(2019, 12, 25), b=date(2025, 7, 1), c=date(2025, 10, 31))
+    later = bills(x=date(2020, 1, 1), y=date(2025, 6, 24), z=date(2025, 11, 8))
+    alert_on_duplicates(land(earlier, bills(undated=None), later), output_dir)
+    assert sorted(TableStore(spark, output_dir).read("alerts").collect()) == [("a", "x"), ("b", "y")]
+
+
 def test_refreshed_lookups_count_each_id_once_and_feed_training(spark, land, output_dir):
     history = invoices(spark, [{"amount_czk": 10.0}])
     refresh_lookups(land(batches(spark, [{"amount_czk": 999.0}, {"amount_czk": 20.0}])), output_dir, history)
