@@ -12,14 +12,14 @@ def merge_latest(stored: DataFrame, changes: DataFrame, recency: Sequence[str])
     """For each invoice in either table, the whole row that is greatest in the `recency` columns.
 
     Null is the least recent. A change that is as recent as the stored row replaces it, so a corrected rerun takes
-    effect. When the changes are few, the stored rows that they do not concern pass through without a shuffle.
+    effect. A column that only one table has is null in the other's rows. When the changes are few, the stored rows
+    that they do not concern pass through without a shuffle.
     """
-    stored = stored.select(changes.columns)
     if not is_selective(changes, stored, ["invoice_id"]):
         return _merge(stored, changes, recency)
     changed_ids = F.broadcast(changes.select("invoice_id"))
     concerned, others = (stored.join(changed_ids, "invoice_id", how) for how in ("left_semi", "left_anti"))
-    return _merge(concerned, changes, recency).unionByName(others)
+    return _merge(concerned, changes, recency).unionByName(others, allowMissingColumns=True)
 
 
 def label_outcomes(before: DataFrame, after: DataFrame, recency: Sequence[str]) -> DataFrame:
@@ -33,6 +33,7 @@ def label_outcomes(before: DataFrame, after: DataFrame, recency: Sequence[str])
 
 def _merge(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
     """A window in place of an outer join: filters on the id reach the scans, and a later join needs no new shuffle."""
-    both = stored.withColumn("_is_change", F.lit(False)).unionByName(changes.withColumn("_is_change", F.lit(True)))
+    old, new = stored.withColumn("_is_change", F.lit(False)), changes.withColumn("_is_change", F.lit(True))
     successor = F.lead("_is_change").over(Window.partitionBy("invoice_id").orderBy(*recency, "_is_change"))
-    return both.withColumn("_is_last", successor.isNull()).where("_is_last").select(changes.columns)
+    both = old.unionByName(new, allowMissingColumns=True).withColumn("_is_last", successor.isNull())
+    return both.where("_is_last").drop("_is_change", "_is_last")

@@ -62,7 +62,8 @@ def history_of_vendors(history: DataFrame, invoices: DataFrame) -> DataFrame:
 def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
     """Add `SUMMARY_COLUMNS`: the vendor's profile over the history, without a row that has the invoice's own id.
 
-    For a vendor with no other history, `n_invoices` is 0, `is_new_vendor` is true and the rest is null.
+    For a vendor with no other history, `n_invoices` is 0, `is_new_vendor` is true and the rest is null. Both inputs
+    are read more than once, so pass stored tables.
     """
     entries = _entries(history)
     own_values = (f"{name} AS own_{name}" for name in entries.columns if name != "invoice_id")

@@ -9,6 +9,7 @@ from tallyhawk.functions.times import instant
 from tallyhawk.operators.feature_store import current_features, feature_rows, servable
 from tallyhawk.operators.features import FULL, FeatureSet, add_features, fit_features
 from tallyhawk.operators.lookups import Lookups
+from tallyhawk.operators.sizing import measured
 from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import read_current, upsert
@@ -51,7 +52,9 @@ def merge_into_snapshot(store: TableStore, rows: DataFrame, arrival: str = "push
 
     A row that arrives later but has an older event time than the stored one loses.
     """
-    upsert(store, SNAPSHOT, current_features(rows, arrival), ["event_timestamp", arrival])
+    changes = current_features(rows, arrival)
+    # Unmeasured, one night's rows from a long log would be taken for the whole log, and cause a rewrite.
+    upsert(store, SNAPSHOT, measured(changes) if SNAPSHOT in store else changes, ["event_timestamp", arrival])
 
 
 def upsert_snapshot(rows: DataFrame, store_dir: str, arrival: str = "pushed_at") -> DataFrame:

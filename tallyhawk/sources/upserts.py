@@ -30,21 +30,23 @@ def upsert(store: TableStore, name: str, changes: DataFrame, recency: Sequence[s
 
     The changes win or lose against stored rows as in `merge_latest`.
     """
-    store.notes.setdefault(RECENCY_NOTE, {})[name] = list(recency)
+    established = store.notes.setdefault(RECENCY_NOTE, {}).setdefault(name, list(recency))
+    if established != list(recency):
+        raise ValueError(f"the rows of {name} are ordered by {established}, not by {list(recency)}")
     if name not in store:
         store.replace(name, changes)
         return
 
-    pending = store.get(_pending(name))
+    stored, pending = store.read(name), store.get(_pending(name))
     batch_no = 0 if pending is None else len(store.paths(_pending(name)))
     batch = changes.withColumn("_batch_no", F.lit(batch_no))
-    backlog = batch if pending is None else pending.unionByName(batch)
-    is_small = estimated_bytes(backlog) <= MAX_PENDING_SHARE * estimated_bytes(store.read(name))
-    if is_small and batch_no < MAX_PENDING_BATCHES:
+    backlog = batch if pending is None else pending.unionByName(batch, allowMissingColumns=True)
+    is_small = estimated_bytes(backlog) <= MAX_PENDING_SHARE * estimated_bytes(stored)
+    if is_small and batch_no < MAX_PENDING_BATCHES and set(changes.columns) == set(stored.columns):
         store.append(_pending(name), batch)
     else:
         winners = changes if pending is None else _winning_changes(backlog, recency)
-        _rewrite(store, name, merge_latest(store.read(name), winners, recency))
+        _rewrite(store, name, merge_latest(stored, winners, recency))
 
 
 def read_current(store: TableStore, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyhawk.plans import feature_publishing
 from tallyhawk.schemas import FEATURE_LOG, FEATURE_TABLE, FEATURES, TABLES
 from tallyhawk.session import overridden
 from tallyhawk.sources.store import TableStore
+from tallyhawk.sources.tables import read_table
 from tests.support import assert_same_rows, column, invoices, records, stopped_before_commit, table
 
 DAY = timedelta(days=1)
@@ -131,6 +132,26 @@ def test_the_mark_moves_only_together_with_its_rows(spark, tmp_path):
         assert TableStore(spark, store_dir).version == 2
 
 
+def test_a_row_that_the_mark_has_passed_can_be_upserted_between_loads(spark, tmp_path):
+    log, store_dir = pushes(spark, [("a", 1, 1, 1.0), ("b", 12, 12, 1.0)]), str(tmp_path)
+    feature_publishing.materialize_until(log, store_dir, START + 10 * DAY)
+    feature_publishing.upsert_snapshot(pushes(spark, [("late", 2, 15, 1.0)]), store_dir)
+    snapshot = feature_publishing.materialize_until(log, store_dir, START + 20 * DAY)
+    loaded_by = {row["invoice_id"]: row["loaded_by"] for row in records(snapshot)}
+    assert loaded_by == {"a": START + 10 * DAY, "late": None, "b": START + 20 * DAY}
+
+
+def test_a_short_load_from_a_long_log_does_not_rewrite_the_snapshot(spark, as_if_huge, small_dir, tmp_path):
+    def files_after_loading(days):
+        feature_publishing.materialize_until(read_table(spark, small_dir, "feature_log"), str(tmp_path), START + days)
+        return TableStore(spark, str(tmp_path)).paths(feature_publishing.SNAPSHOT)
+
+    files = files_after_loading(300 * DAY)
+    n_rows = feature_publishing.read_snapshot(spark, str(tmp_path)).count()
+    assert files_after_loading(304 * DAY) == files
+    assert feature_publishing.read_snapshot(spark, str(tmp_path)).count() > n_rows
+
+
 def test_parity_names_the_features_that_differ(spark):
     computed = pushes(spark, [("a", 0, 0, 1.00001), ("b", 0, 0, 1.0002), ("c", 0, 0, None), ("d", 0, 0, 1.0)])
     stored = pushes(spark, [(key, 0, 0, 1.0) for key in "abc"])

@@ -73,6 +73,11 @@ def test_a_filter_on_the_id_reaches_the_stored_files(spark, as_if_huge, store):
     assert plan.count("EqualTo(invoice_id,7)") == plan.count("PushedFilters") == 2
 
 
+def test_changes_that_are_ordered_by_other_columns_are_refused(spark, store):
+    with pytest.raises(ValueError, match="ordered by"):
+        upserts.upsert(store, "t", small_batch(spark, ("0", 9, "later")), ["note"])
+
+
 def test_compaction_changes_no_row_and_is_safe_to_stop(spark, store, tmp_path):
     upserts.upsert(store, "t", small_batch(spark, ("0", 9, "corrected"), ("new", 1, None)), ["day"])
     store.commit()
