@@ -17,6 +17,12 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def numbered(prefix: str, number: Column | str, min_digits: int = 1) -> Column:
+    """An id such as INV-000042. A number with more than `min_digits` digits is kept whole."""
+    digits = (F.col(number) if isinstance(number, str) else number).cast("string")
+    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), min_digits - F.length(digits)), digits)
+
+
 def fixed_decimals(number: str, places: int) -> Column:
     """A SQL expression's value rounded half-even to so many decimals. Zero has no sign."""
     return F.expr(f"replace(format_number(bround({number}, {places}) + 0D, {places}), ',', '')")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.draws import Draws
 from tallyhawk.functions.holidays import HOLIDAYS_2025
+from tallyhawk.functions.text import numbered
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.ordering import number_rows
 from tallyhawk.operators.quantiles import as_fraction
@@ -20,6 +21,7 @@ from tallyhawk.sources.scratch import materialize
 MUTATIONS = ("round_sum", "off_hours", "new_vendor_high", "amount_outlier", "missing_po")
 YEAR_2025 = (date(2025, 1, 1), date(2025, 12, 31))
 SATURDAY = 5
+ID_DIGITS = 6
 
 # The values and the ranges, from low to high, that made-up invoices are drawn from.
 ROUND_SUMS_CZK = (50_000.0, 100_000.0, 150_000.0, 200_000.0, 250_000.0)
@@ -92,7 +94,7 @@ def plant_duplicates(ledger: DataFrame, rate: float = 0.005, seed: int = 42) ->
     issued_on = F.date_add("issued_on", draws.integer("delay", *DUPLICATE_DELAY_DAYS))
     copies = _draw_rows(candidates, draws.uniform("duplicate"), _share_of(n_rows, rate), n_eligible).withColumns(
         {
-            "invoice_id": F.format_string("DUP-%06d", "draw_no"),
+            "invoice_id": numbered("DUP-", "draw_no", ID_DIGITS),
             "issued_on": issued_on,
             "due_on": _due_date(issued_on, draws),
             "is_anomaly": F.lit(1),
@@ -106,10 +108,10 @@ def plant_duplicates(ledger: DataFrame, rate: float = 0.005, seed: int = 42) ->
 
 def rekey_at_random(ledger: DataFrame, seed: int = 42) -> DataFrame:
     """Issue dense new ids in a random order, so that an id gives away neither a row's origin nor its label."""
-    numbered = number_rows(ledger, [], [Draws(seed).bits("rekey"), "invoice_id"], "position")
+    shuffled = number_rows(ledger, [], [Draws(seed).bits("rekey"), "invoice_id"], "position")
     others = (name for name in ledger.columns if name != "invoice_id")
-    new_id = F.format_string("INV-%06d", "position").alias("invoice_id")
-    return numbered.select(F.col("invoice_id").alias("old_invoice_id"), new_id, *others)
+    new_id = numbered("INV-", "position", ID_DIGITS).alias("invoice_id")
+    return shuffled.select(F.col("invoice_id").alias("old_invoice_id"), new_id, *others)
 
 
 def billing_profiles(ledger: DataFrame, min_invoices: int = 2) -> DataFrame:
@@ -139,20 +141,20 @@ def expand_profiles(
         raise ValueError("drawing invoices takes at least one profile and one working day")
 
     draws = Draws(seed)
-    slots = profiles.sparkSession.range(1, n_invoices + 1).selectExpr("format_string('INV-%06d', id) AS invoice_id")
+    slots = profiles.sparkSession.range(1, n_invoices + 1).select(numbered("INV-", "id", ID_DIGITS).alias("invoice_id"))
     slots = slots.withColumn("profile_no", draws.index("profile", n_profiles) + 1)
     drawn = join_lookup(slots, number_rows(profiles, [], ["vendor", "category"], "profile_no"), ["profile_no"])
     amount = F.col("amount_mean") + F.col("amount_std") * draws.normal("usual amount")
     issued_on = F.date_add(F.lit(period[0]), draws.choice("day", offsets))
-    order = F.format_string("PO-%d", draws.integer("order", 10_000, 99_999))
+    order = numbered("PO-", draws.integer("order", 10_000, 99_999))
     return drawn.withColumns(
         {
             "amount_czk": F.round(F.greatest(amount, F.lit(MIN_AMOUNT_CZK)), 2),
             "issued_on": issued_on,
             "due_on": _due_date(issued_on, draws),
             "po_number": F.when(draws.uniform("has order") >= MISSING_PO_SHARE, order),
-            "cost_center": F.format_string("CC-%d", draws.integer("cost center", 100, 399)),
-            "approver": F.format_string("approver_%d", draws.integer("approver", 1, 5)),
+            "cost_center": numbered("CC-", draws.integer("cost center", 100, 399)),
+            "approver": numbered("approver_", draws.integer("approver", 1, 5)),
             "is_anomaly": F.lit(0),
             "anomaly_type": F.lit(None).cast("string"),
         }

@@ -43,13 +43,14 @@ class Slicing:
         return self.n_tasks > MAX_SLICES
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE`, the number of cuts at or below each row. It never decreases along a group's order.
+        """Add `SLICE`: 0 in a group that is not split, else the number of cuts at or below the row.
 
         This is a binary search with one projection per level, which keeps it inside generated code.
         """
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        searched = rows.select("*", _sort_key(self.keys, self.order).alias("_sort_key"), F.lit(0).alias(SLICE))
+        sort_key = F.when(self.is_split(), _sort_key(self.keys, self.order))
+        searched = rows.select("*", sort_key.alias("_sort_key"), F.lit(0).alias(SLICE))
         cuts_type = ArrayType(searched.schema["_sort_key"].dataType)
         for level in reversed(range(len(self.cuts).bit_length())):
             pivots = F.from_json(F.lit(json.dumps(self.cuts[2**level - 1 :: 2 ** (level + 1)])), cuts_type)

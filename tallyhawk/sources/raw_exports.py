@@ -24,8 +24,14 @@ _PROBLEMS = {"amount_czk": "amount", "issued_on": "date", "due_on": "date", "is_
 
 
 def read_exports(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
-    """The `accepted_records` of a CSV file or of a folder of them."""
-    return accepted_records(parse_records(read_export_lines(spark, path)), strict=strict)
+    """The `accepted_records` of a CSV file or of a folder of them.
+
+    Fields are read by position, so strict mode also fails on a header that names other columns or another order.
+    """
+    lines = read_export_lines(spark, path)
+    if strict:
+        _require_headers(lines)
+    return accepted_records(parse_records(lines), strict=strict)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -67,6 +73,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select(*REJECTED_COLUMNS)
 
 
+def _require_headers(lines: DataFrame) -> None:
+    names = F.translate("line", '\ufeff"', "")
+    wrong = lines.where((F.col("line_no") == 1) & ~names.isin(",".join(INVOICE), ",".join(INVOICE_FIELDS))).first()
+    if wrong is not None:
+        raise ValueError(f"the header of {wrong.file_name} does not name the invoice columns in order")
+
+
 def _split_fields() -> Column:
     """The line's fields as written, or none if its quotes are not in order."""
     return F.expr(

@@ -20,7 +20,7 @@ ROWS_PER_TASK = 1_000
 def skewed(spark):
     """60,000 rows, a third of them under one key and with one value."""
     with overridden(spark, {ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK)}):
-        yield spark.range(60_000).selectExpr(
+        yield spark.range(60_000, numPartitions=8).selectExpr(
             "id", "if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "if(id % 3 = 0, 0.5D, sin(id)) AS value"
         )
 

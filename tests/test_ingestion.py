@@ -69,6 +69,13 @@ def test_strict_mode_names_the_unreadable_record(spark, exports):
         read_exports(spark, str(exports), strict=True).count()
 
 
+@pytest.mark.parametrize("header", [",".join(sorted(INVOICE)), record("headless")])
+def test_strict_mode_refuses_a_file_with_another_header(spark, exports, header):
+    (exports / "a.csv").write_text(f"{header}\n{record('a')}\n")
+    with pytest.raises(ValueError, match="header of a.csv"):
+        read_exports(spark, str(exports), strict=True)
+
+
 def as_table(spark, path):
     return ExportTable(read_export_lines(spark, path))
 
