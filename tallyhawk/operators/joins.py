@@ -16,7 +16,7 @@ MAX_SALTS = 4_096
 # Hot keys are found in a sample that takes this many of every `rows_per_task` rows.
 SAMPLES_PER_TASK = 32
 # Filtering by a list of keys pays off when the list is at most this share of the table's keys.
-SELECTIVE_SHARE = 0.25
+SELECTIVE_SHARE = 0.5
 
 
 def join_lookup(

@@ -7,6 +7,7 @@ from tallyhawk.functions.prompts import SYSTEM_MESSAGE, vendor_context
 from tallyhawk.functions.reasons import split_reasons
 from tallyhawk.operators import explanations
 from tallyhawk.operators.review import queue_head
+from tallyhawk.operators.sizing import spread_out
 from tallyhawk.operators.vendor_history import attach_vendor_history
 from tallyhawk.sources.chat_backends import RecordedReplies, configured_backend
 from tallyhawk.sources.scratch import materialize
@@ -23,12 +24,12 @@ def reason_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_context_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queue row's vendor history as the text that grounds its explanation."""
     queue, ledger = (read_table(spark, data_dir, name) for name in ("scored_queue", "invoices"))
-    return attach_vendor_history(queue, ledger).select(*ROW_KEY, vendor_context().alias("context"))
+    return attach_vendor_history(spread_out(queue), ledger).select(*ROW_KEY, vendor_context().alias("context"))
 
 
 def explanation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The system and user messages for each queue row, without vendor history."""
-    requests = explanations.build_requests(read_table(spark, data_dir, "scored_queue"))
+    requests = explanations.build_requests(spread_out(read_table(spark, data_dir, "scored_queue")))
     return requests.select(*ROW_KEY, F.lit(SYSTEM_MESSAGE).alias("system_message"), "user_message")
 
 
@@ -41,7 +42,7 @@ def grounded_chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """An explanation or a failure notice for every queue row, from the recorded replies."""
     backend = RecordedReplies(read_table(spark, data_dir, "chat_replies"))
-    explained = explanations.explain_rows(read_table(spark, data_dir, "scored_queue"), None, backend)
+    explained = explanations.explain_rows(spread_out(read_table(spark, data_dir, "scored_queue")), None, backend)
     return explained.select(*ROW_KEY, "status", "explanation")
 
 

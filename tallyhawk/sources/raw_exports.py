@@ -7,6 +7,7 @@ checked and split with built-in expressions. A record may not span lines; `csv_f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.sizing import spread_out
 from tallyhawk.schemas import INVOICE, INVOICE_FIELDS
 from tallyhawk.sources.export_files import read_export_lines
 
@@ -49,7 +50,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
              WHEN invoice_id IS NULL THEN 'id'
              {unreadable} END"""
     records = (
-        lines.where("line_no != 1 AND line != ''")
+        spread_out(lines, "line_no")
+        .where("line_no != 1 AND line != ''")
         .select(*PLACE, "line", _split_fields().alias("fields"))
         .withColumns({"n_fields": F.size("fields")} | {name: _unquoted_field(i) for i, name in enumerate(INVOICE)})
         .withColumns({f"{name}_text": F.expr(f"if({name} IN ({null_words}), NULL, {name})") for name in INVOICE})
