@@ -75,14 +75,24 @@ class Slicing:
         return has_key_hash(self.keys, sorted({cut["key_hash"] for cut in self.cuts}))
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing:
-    """Cut the large groups about every `rows_per_task` rows, going by `SAMPLES_PER_SLICE` sort keys per slice."""
-    n_rows = rows.count()
+def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order, n_rows: int | None = None) -> Slicing:
+    """Cut the large groups about every `rows_per_task` rows, going by `SAMPLES_PER_SLICE` sort keys per slice.
+
+    Pass `n_rows` if it is known, to save counting them.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
     n_tasks = math.ceil(n_rows / rows_per_task(rows.sparkSession))
     if n_tasks <= 1:
         return Slicing(keys, order)
+    sample = rows.sample(min(1.0, min(n_tasks, MAX_SLICES) * SAMPLES_PER_SLICE / n_rows), seed=0)
+    return slices_of_sample(sample, keys, order, n_tasks)
+
+
+def slices_of_sample(sample: DataFrame, keys: Sequence[str], order: Order, n_tasks: int) -> Slicing:
+    """Cuts that divide a sample, of a few rows per slice, evenly among `n_tasks`."""
     n_slices = min(n_tasks, MAX_SLICES)
-    sample = rows.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
+    if n_slices <= 1:
+        return Slicing(keys, order)
     in_order = sample.agg(F.sort_array(F.collect_list(_sort_key(keys, order))).alias("sample"))
     evenly_spaced = f"transform(sequence(1L, {n_slices - 1}L), i -> get(sample, int(i * size(sample) DIV {n_slices})))"
     cuts = json.loads(in_order.selectExpr(f"to_json(array_compact({evenly_spaced}))").first()[0])

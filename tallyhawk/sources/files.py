@@ -19,6 +19,11 @@ class Folder:
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(self.path).getFileSystem(self._configuration)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, name: str) -> str:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.path}/{name}"
