@@ -101,8 +101,7 @@ def _predict(model: ChainModel, texts: pa.Array) -> pa.Array:
 
     labels = probabilities.argmax(axis=0)
     edges = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
-    firsts, last_words = edges[:-1], kept[edges[1:] - 1]
-    ends = words.origins[last_words] + words.bounds[last_words + 1] - words.bounds[last_words] - 1
+    firsts, ends = edges[:-1], words.ends_of(kept[edges[1:] - 1])
     spans = pa.StructArray.from_arrays(
         [names.take(labels[firsts]), words.origins[kept[firsts]], ends], ["lang", "start_byte", "end_byte"]
     )

@@ -3,17 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.llm.embedding_dedup import embedding_groups
 from tallyhawk.llm.language_id import identify_languages, train_language_model
+from tallyhawk.llm.licenses import scan_licenses
+from tallyhawk.llm.lm_scoring import score_documents
 from tallyhawk.llm.mixing import plan_mix
 from tallyhawk.llm.packing import pack_documents
 from tallyhawk.llm.simhash import simhash_groups
 from tallyhawk.llm.tokens import default_tokenizer_path
+from tallyhawk.llm.top_k import quantized, top_inner_products
+from tallyhawk.llm.warc import read_archive, write_archive
+from tallyhawk.sources.scratch import scratch_path
 from tallyhawk.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_DOCUMENT_ID = 2
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest quantized inner product."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trigram counts of all other documents predict each one."""
+    return score_documents(_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with at most three epochs of a source."""
     return plan_mix(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).report()
@@ -24,6 +41,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups(_table(spark, data_dir, "documents"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and its group of near copies."""
+    return embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that never saw the quarter of them that is `held_out`."""
     documents = _table(spark, data_dir, "documents")
@@ -34,6 +56,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, if any."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a web archive of all pages holds when it is read back."""
+    path = scratch_path(spark, "archive")
+    write_archive(_table(spark, data_dir, "pages"), path)
+    records = read_archive(spark, path, with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), default_tokenizer_path(), end_id=END_OF_DOCUMENT_ID)

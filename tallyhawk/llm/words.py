@@ -39,6 +39,15 @@ class Words:
         encoded = cut_bytes(self.joined, self.bounds, pa.large_binary()).dictionary_encode()
         return encoded.indices.to_numpy(), pc.ascii_rtrim(encoded.dictionary.cast(pa.string()), " ")
 
+    def places_in(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's place in a list of words, or -1."""
+        listed = pc.binary_join_element_wise(vocabulary, "", " ").cast(pa.large_binary())
+        return pc.index_in(cut_bytes(self.joined, self.bounds, pa.large_binary()), listed).fill_null(-1).to_numpy()
+
+    def ends_of(self, words: np.ndarray | int) -> np.ndarray:
+        """The byte offset just after each of some words in its own text."""
+        return self.origins[words] + self.bounds[words + 1] - self.bounds[words] - 1
+
 
 def split_words(texts: pa.Array, *, at_punctuation: bool = False) -> Words:
     """Split texts without nulls at ASCII white space and, if asked, at ASCII, Latin-1 and typographic punctuation."""
