@@ -18,13 +18,20 @@ CONTENT_PATH = "choices[0].message.content"
 def reply_content() -> Column:
     """The variant at `CONTENT_PATH` of `body`. SQL null if the body is not valid JSON or has no such path.
 
-    Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed as the first element
-    of an array whose second is its own hash: anything trailing would displace that.
+    Spark's parsers ignore whatever follows the first JSON value. The body is therefore parsed as the first element
+    of an array whose second is its own hash: anything trailing would displace that. The variant parser also refuses
+    an object that repeats a key, which is valid JSON, so a body that it refuses is read by schema instead.
     """
-    parsed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
+    marked = "concat('[', body, ',', string(xxhash64(body)), ']')"
     is_whole = "try_variant_get(json, '$[1]', 'bigint') = xxhash64(body)"
-    content = f"try_variant_get(json, '$[0].{CONTENT_PATH}')"
-    return F.expr(f"transform(array({parsed}), json -> if({is_whole}, {content}, NULL))[0]")
+    from_variant = f"if({is_whole}, try_variant_get(json, '$[0].{CONTENT_PATH}'), NULL)"
+
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    is_valid = f"get(from_json({marked}, 'array<string>', {strictly}), 1) = string(xxhash64(body))"
+    choices = f"from_json(body, 'choices array<struct<message: struct<content: variant>>>', {strictly}).choices"
+    by_schema = f"if({is_valid}, get({choices}, 0).message.content, NULL)"
+    either = f"json -> if(json IS NULL, {by_schema}, {from_variant})"
+    return F.expr(f"transform(array(try_parse_json({marked})), {either})[0]")
 
 
 def reply_text(content: str = "content") -> Column:

@@ -36,13 +36,13 @@ def build_requests(
 
 
 def explain_requests(requests: DataFrame, backend: ChatBackend) -> DataFrame:
-    """Add each request's `status` and `explanation`. A failure gives a notice, never an error or a lost row."""
+    """Add each request's `status`, `failure_cause` and `explanation`. A failure gives a notice, never an error."""
     return (
         backend.answer(requests)
         .withColumn("content", replies.reply_content())
         .withColumn("text", replies.reply_text())
         .withColumn("status", replies.reply_status())
-        .select(*requests.columns, "status", replies.text_or_notice().alias("explanation"))
+        .select(*requests.columns, "status", "failure_cause", replies.text_or_notice().alias("explanation"))
     )
 
 
@@ -97,8 +97,8 @@ def _if_available(backend: ChatBackend | None) -> ChatBackend | None:
 
 def _explain(queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None) -> DataFrame:
     if backend is None:
-        notice = {"status": F.lit(BACKEND_DOWN), "explanation": F.lit(BACKEND_DOWN_NOTICE)}
-        return build_requests(queue, history).withColumns(notice)
+        notice = {"status": BACKEND_DOWN, "failure_cause": "no service answers", "explanation": BACKEND_DOWN_NOTICE}
+        return build_requests(queue, history).withColumns({name: F.lit(text) for name, text in notice.items()})
     requests = build_requests(queue, history, backend.settings)
     # A backend may read the requests twice, and the history should not be summarised twice for that.
     return explain_requests(requests if history is None else materialize(requests), backend)

@@ -35,7 +35,8 @@ def explanation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grounded_chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete chat request, with vendor history, for the top 25 of each queue."""
-    requests = explanations.build_requests(_queue_heads(spark, data_dir), read_table(spark, data_dir, "invoices"))
+    heads = materialize(queue_head(read_table(spark, data_dir, "scored_queue"), ["run_date"]))
+    requests = explanations.build_requests(heads, read_table(spark, data_dir, "invoices"))
     return requests.select("run_date", "rank", "invoice_id", "user_message", "request_body")
 
 
@@ -55,14 +56,10 @@ def explained_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generated_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three sentences on the top 25 of each queue, by the chat service in `spark.tallyhawk.chat.endpoint`.
+    """Up to three sentences on every queued invoice, by the chat service in `spark.tallyhawk.chat.endpoint`.
 
     Where no service is set or it gives no answer, fixed sentences state the same facts; `written_by` tells which.
     """
-    ledger = read_table(spark, data_dir, "invoices")
-    explained = explanations.explain_or_summarize(_queue_heads(spark, data_dir), ledger, configured_backend(spark))
-    return explained.select("run_date", "rank", "invoice_id", "user_message", "status", "written_by", "explanation")
-
-
-def _queue_heads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(queue_head(read_table(spark, data_dir, "scored_queue"), ["run_date"]))
+    queue, ledger = (read_table(spark, data_dir, name) for name in ("scored_queue", "invoices"))
+    explained = explanations.explain_or_summarize(spread_out(queue), ledger, configured_backend(spark))
+    return explained.select(*ROW_KEY, "user_message", "status", "failure_cause", "written_by", "explanation")

@@ -1,18 +1,19 @@
 """Where explanations come from: a live chat service, or a table of replies recorded from one."""
 
 import itertools
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhawk.functions.prompts import ChatSettings
 from tallyhawk.operators.joins import narrow_to
 from tallyhawk.operators.ordering import latest_rows
-from tallyhawk.sources.chat_service import HttpChatService, Send, call_in_turn
+from tallyhawk.sources.chat_service import HttpChatService, Outcome, Send, call_in_turn
 from tallyhawk.sources.scratch import materialize
 
 ENDPOINT_SETTING = "spark.tallyhawk.chat.endpoint"
@@ -32,7 +33,7 @@ class ChatBackend(Protocol):
         """Whether it is worth sending requests at all."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Add `transport` and `body` to rows with an `invoice_id` and a `request_body`. No row is lost."""
+        """Add the fields of an `Outcome` to rows with an `invoice_id` and a `request_body`. No row is lost."""
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ class RecordedReplies:
         """Join the replies. For a short queue, those of other invoices are discarded before any shuffle."""
         replies = narrow_to(self.replies, requests, ["invoice_id"])
         latest = latest_rows(replies, ["invoice_id"], ["reply_id"]).select("invoice_id", "transport", "body")
-        return requests.join(latest, "invoice_id", "left")
+        cause = "nullif(coalesce(transport, 'no reply was recorded'), 'ok') AS failure_cause"
+        return requests.join(latest, "invoice_id", "left").selectExpr("*", cause)
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,12 @@ class LiveChat:
     timeout: float = 60.0
 
     def is_up(self) -> bool:
-        """Ask the probe, if there is one."""
-        return self.probe is None or self.probe(self.timeout)
+        """Ask the probe. Without one, see whether a trial request, which names no invoice, gets through in time."""
+        if self.probe is not None:
+            return self.probe(self.timeout)
+        trial = {"model": self.settings.model, "messages": [{"role": "user", "content": "OK?"}], "max_tokens": 1}
+        (outcome,) = call_in_turn(self.send, [json.dumps(trial)], self.timeout)
+        return outcome.transport not in ("unreachable", "timeout")
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Make the calls now, one at a time in each of `max_in_flight` tasks.
@@ -80,10 +86,11 @@ class LiveChat:
             replies = call_in_turn(send, bodies, timeout)
             for batch in to_extend:
                 outcomes = list(itertools.islice(replies, len(batch)))
-                transport, body = (pa.array([outcome[i] for outcome in outcomes], pa.string()) for i in (0, 1))
-                yield batch.append_column("transport", transport).append_column("body", body)
+                for name in Outcome._fields:
+                    batch = batch.append_column(name, pa.array([getattr(each, name) for each in outcomes], pa.string()))
+                yield batch
 
-        schema = StructType(list(requests.schema)).add("transport", "string").add("body", "string")
+        schema = StructType([*requests.schema, *(StructField(name, StringType()) for name in Outcome._fields)])
         return materialize(requests.repartition(self.max_in_flight).mapInArrow(call, schema))
 
 

@@ -1,6 +1,7 @@
 """Calls to a live chat service, made from inside tasks."""
 
 import http.client
+import logging
 import queue
 import sys
 import threading
@@ -8,6 +9,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 
@@ -19,6 +21,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Send = Callable[[str, float], str]
 
 
+class Outcome(NamedTuple):
+    """What became of a call: its `transport` status, and either the reply's `body` or the `failure_cause`."""
+
+    transport: str
+    body: str | None = None
+    failure_cause: str | None = None
+
+
 @dataclass(frozen=True)
 class HttpChatService:
     """A service with the common chat-completions HTTP interface, under a base URL such as `https://host/v1`."""
@@ -38,7 +48,8 @@ class HttpChatService:
         """Whether the service answers a request for its models."""
         try:
             self._fetch("models", None, timeout)
-        except (OSError, http.client.HTTPException):
+        except (OSError, http.client.HTTPException) as error:
+            logging.getLogger(__name__).warning("the chat service failed its probe: %s", error)
             return False
         return True
 
@@ -51,11 +62,11 @@ class HttpChatService:
             with urllib.request.urlopen(request, timeout=timeout) as reply:
                 return reply.read().decode(errors="replace")
         except urllib.error.URLError as error:
-            raise ConnectionError(error.reason) from error
+            raise ConnectionError(str(error)) from error
 
 
-def call_in_turn(send: Send, request_bodies: Iterable[str], timeout: float) -> Iterator[tuple[str, str | None]]:
-    """Yield `(transport, body)` for each request, with one call in flight at most. It never raises.
+def call_in_turn(send: Send, request_bodies: Iterable[str], timeout: float) -> Iterator[Outcome]:
+    """Yield the outcome of each request, with one call in flight at most. It never raises.
 
     A call that overruns its time is given up, but it keeps its place until it returns: later requests wait for it,
     and time out in their turn if it still has not.
@@ -70,22 +81,26 @@ def call_in_turn(send: Send, request_bodies: Iterable[str], timeout: float) -> I
 
     for request_body in request_bodies:
         if not in_flight.acquire(timeout=timeout):
-            yield "timeout", None
+            yield Outcome("timeout", failure_cause="an earlier call was still running")
             continue
         outcome = queue.SimpleQueue()
         threading.Thread(target=call, args=(request_body, outcome), daemon=True).start()
         try:
             yield outcome.get(timeout=timeout)
         except queue.Empty:
-            yield "timeout", None
+            yield Outcome("timeout", failure_cause=f"no reply within {timeout} seconds")
 
 
-def _attempt(send: Send, request_body: str, timeout: float) -> tuple[str, str | None]:
+def _attempt(send: Send, request_body: str, timeout: float) -> Outcome:
     try:
-        return "ok", send(request_body, timeout).encode(errors="replace").decode()
-    except TimeoutError:
-        return "timeout", None
-    except ConnectionError:
-        return "unreachable", None
+        return Outcome("ok", send(request_body, timeout).encode(errors="replace").decode())
+    except TimeoutError as error:
+        return _failed("timeout", error)
+    except ConnectionError as error:
+        return _failed("unreachable", error)
     except Exception as error:
-        return type(error).__name__, None
+        return _failed("error", error)
+
+
+def _failed(transport: str, error: Exception) -> Outcome:
+    return Outcome(transport, failure_cause=f"{type(error).__name__}: {error}".encode(errors="replace").decode())

@@ -15,8 +15,9 @@ from tallyhawk.queries.explanations_sql import GROUNDED_MESSAGES
 from tallyhawk.schemas import INVOICE, SCORED_QUEUE
 from tallyhawk.session import overridden
 from tallyhawk.sources import chat_backends
-from tallyhawk.sources.chat_backends import LiveChat
+from tallyhawk.sources.chat_backends import LiveChat, RecordedReplies
 from tallyhawk.sources.chat_service import HttpChatService, call_in_turn
+from tallyhawk.sources.tables import read_table
 from tests.support import assert_matches_sql, column, invoices, queue
 
 
@@ -50,6 +51,7 @@ def test_each_failure_gets_its_own_notice_and_no_row_is_lost(spark, tmp_path):
     explained = explanations.explain_rows(rows, None, LiveChat(scripted_service(tmp_path)))
     assert column(explained, "status") == list(wishes.values())
     assert column(explained, "explanation") == [NOTICES.get(status, "About Acme.") for status in wishes.values()]
+    assert column(explained, "failure_cause")[:3] == [None, "ConnectionRefusedError: ", "KeyError: 'crash'"]
     assert len(list(tmp_path.iterdir())) == len(wishes)
 
 
@@ -81,7 +83,7 @@ def test_an_overrunning_call_times_out_and_keeps_its_place():
         time.sleep(float(seconds))
         return running.pop()
 
-    outcomes = list(call_in_turn(send, ["0", "1.25", "0", "0"], timeout=0.5))
+    outcomes = [outcome[:2] for outcome in call_in_turn(send, ["0", "1.25", "0", "0"], timeout=0.5)]
     assert outcomes == [("ok", "0"), ("timeout", None), ("timeout", None), ("ok", "0")]
     assert overlaps == [0, 0, 0]
 
@@ -113,7 +115,44 @@ def test_a_configured_service_that_cannot_be_reached_is_down(spark, monkeypatch)
     with overridden(spark, {chat_backends.ENDPOINT_SETTING: "https://chat.invalid", chat_backends.MODEL_SETTING: "m"}):
         backend = chat_backends.configured_backend(spark)
     assert backend.settings.model == "m" and not backend.is_up()
-    assert list(call_in_turn(backend.send, ["{}"], 5)) == [("unreachable", None)]
+    (outcome,) = call_in_turn(backend.send, ["{}"], 5)
+    assert outcome[:2] == ("unreachable", None) and "no such host" in outcome.failure_cause
+
+
+def test_a_refused_token_can_be_told_from_an_outage(monkeypatch):
+    def urlopen(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 401, "Unauthorized", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    (outcome,) = call_in_turn(HttpChatService("https://chat.invalid", "made-up-key").send, ["{}"], 5)
+    assert "401" in outcome.failure_cause and "made-up-key" not in outcome.failure_cause
+
+
+def test_a_dead_backend_without_a_probe_is_found_out_by_one_trial_request(spark):
+    sent = []
+
+    def send(request_body, timeout):
+        sent.append(request_body)
+        raise ConnectionRefusedError
+
+    explained = explanations.explain_queue(queue(spark, [{}] * 4), None, LiveChat(send), top_n=2)
+    assert column(explained, "explanation") == [explanations.BACKEND_DOWN_NOTICE] * 4
+    assert len(sent) == 1 and "Acme" not in sent[0]
+
+
+def test_a_reply_that_repeats_a_key_is_valid_json(spark):
+    bodies = {
+        '{"id":1,"id":2,"choices":[{"message":{"content":" hi "}}]}': "ok",
+        '{"id":1,"id":2,"choices":[{"message":{"content":null}}]}': "failed",
+        '{"id":1,"id":2,"choices":[{"message":{"content":7}}]}': "failed",
+        '{"id":1,"id":2,"choices":[{"message":{}}]}': "malformed",
+        '{"id":1,"id":2,"choices":[{"message":{"content":"hi"}}]} trailing': "malformed",
+        """{'id':1,"choices":[{"message":{"content":"hi"}}]}""": "malformed",
+    }
+    rows = [(i, f"I{i:03d}", "ok", body) for i, body in enumerate(bodies)]
+    replies = spark.createDataFrame(rows, "reply_id long, invoice_id string, transport string, body string")
+    explained = explanations.explain_rows(queue(spark, [{}] * len(rows)), None, RecordedReplies(replies))
+    assert column(explained, "explanation") == [NOTICES.get(status, "hi") for status in bodies.values()]
 
 
 def test_the_message_shows_category_and_due_date_when_the_queue_has_them(spark):
@@ -160,3 +199,15 @@ def test_without_a_service_no_explanation_is_passed_off_as_the_models(spark, tin
     rows = generated_explanations(spark, tiny_dir).collect()
     assert {(row.status, row.written_by) for row in rows} == {(explanations.BACKEND_DOWN, "template")}
     assert all(row.invoice_id in row.explanation for row in rows)
+
+
+def test_the_model_writes_about_every_queued_invoice(spark, tiny_dir, monkeypatch):
+    def send(request_body, timeout):
+        id_line = json.loads(request_body)["messages"][-1]["content"].splitlines()[1:2]
+        return json.dumps({"choices": [{"message": {"content": "".join(id_line)}}]})
+
+    monkeypatch.setattr("tallyhawk.queries.explanations.configured_backend", lambda spark: LiveChat(send))
+    rows = generated_explanations(spark, tiny_dir).collect()
+    queued = read_table(spark, tiny_dir, "scored_queue").select("run_date", "invoice_id").collect()
+    assert sorted(row[:2] for row in rows) == sorted(queued)
+    assert all((row.written_by, row.explanation) == ("model", f"- invoice_id: {row.invoice_id}") for row in rows)
