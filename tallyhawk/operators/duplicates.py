@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import join_lookup
+from tallyhawk.operators.joins import join_lookup, join_skewed
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.schemas import INVOICE_FIELDS
 from tallyhawk.sources.scratch import materialize
@@ -14,6 +14,7 @@ BILLS_PER_BLOCK = 1_000
 
 PRICE = ("vendor", "amount_czk")
 _PRICE_AND_DAY = (*PRICE, "issued_on")
+_PRICE_AND_PERIOD = (*PRICE, "period")
 
 
 def comparable_bills(invoices: DataFrame, *extra: str) -> DataFrame:
@@ -53,34 +54,40 @@ def pair_duplicates(invoices: DataFrame, earlier: DataFrame | None = None, windo
     """One row per two like bills with different ids, the one issued first as `first_id`.
 
     `earlier` holds bills that were paired before: they are paired with the invoices but not with each other.
-    Only bills of neighbouring weeks are compared, so the work is proportional to the pairs returned. Where one bill
-    has thousands of copies, `group_duplicates` tells the same story in a single row.
+    Each of the invoices looks for its partners in the two periods around it, and a crowded period is cut into blocks by
+    how many look and how many are there, so the work follows the pairs returned. Where one bill has thousands of copies,
+    `group_duplicates` tells the same story in a single row.
     """
     bills = comparable_bills(invoices).withColumn("is_new", F.lit(True))
     if earlier is not None:
         bills = bills.union(_with_price_among(comparable_bills(earlier), bills).withColumn("is_new", F.lit(False)))
-    suspects = _with_repeated_price(bills).withColumn("n_blocks", F.expr(f"ceil(n_alike / {BILLS_PER_BLOCK})"))
-
-    def side(name: str, other: str, periods: Column) -> DataFrame:
-        return suspects.select(
-            *PRICE,
-            F.struct("issued_on", "invoice_id", "is_new").alias(name),
-            F.expr(f"pmod(xxhash64(invoice_id), n_blocks) AS {name}_block"),
-            F.expr(f"explode(sequence(0L, n_blocks - 1)) AS {other}_block"),
-            F.explode(periods).alias("period"),
+    bill = F.struct("issued_on", "invoice_id", "is_new").alias("bill")
+    suspects = materialize(_with_repeated_price(bills).select(*PRICE, bill))
+    reach = F.explode(_periods(-window_days, window_days, 2 * window_days))
+    seekers = suspects.where("bill.is_new").withColumn("period", reach).withColumnRenamed("bill", "seeker")
+    partners = suspects.withColumn("period", _periods(0, 0, 2 * window_days)[0]).withColumnRenamed("bill", "partner")
+
+    n_blocks = (F.ceil(F.count(name) / BILLS_PER_BLOCK).alias(f"{name}_blocks") for name in ("seeker", "partner"))
+    cells = seekers.unionByName(partners, allowMissingColumns=True).groupBy(*_PRICE_AND_PERIOD).agg(*n_blocks)
+    crowded = materialize(cells.where("seeker_blocks > 1 OR partner_blocks > 1"))
+
+    def in_blocks(rows: DataFrame, name: str, other: str) -> DataFrame:
+        return join_skewed(rows, crowded, _PRICE_AND_PERIOD, row_id=name).selectExpr(
+            *rows.columns,
+            f"int(pmod(xxhash64({name}.invoice_id), coalesce({name}_blocks, 1))) AS {name}_block",
+            f"posexplode(array_repeat(0, int(coalesce({other}_blocks, 1)))) AS ({other}_block, {name}_copy)",
         )
 
-    firsts = side("first", "second", _periods(0, window_days, window_days))
-    seconds = side("second", "first", _periods(0, 0, window_days))
     # The hint rules out a broadcast, for which Spark's size estimate overlooks the exploded rows.
-    matched = firsts.join(seconds.hint("merge"), [*PRICE, "period", "first_block", "second_block"]).where(
-        "first < second AND first.invoice_id != second.invoice_id AND (first.is_new OR second.is_new)"
+    met = in_blocks(seekers, "seeker", "partner").join(
+        in_blocks(partners, "partner", "seeker").hint("merge"), [*_PRICE_AND_PERIOD, "seeker_block", "partner_block"]
     )
-    return matched.selectExpr(
-        "first.invoice_id AS first_id",
-        "second.invoice_id AS second_id",
+    pairs = met.where("seeker.invoice_id != partner.invoice_id AND (seeker < partner OR NOT partner.is_new)")
+    return pairs.selectExpr(
+        "least(seeker, partner).invoice_id AS first_id",
+        "greatest(seeker, partner).invoice_id AS second_id",
         *PRICE,
-        "datediff(second.issued_on, first.issued_on) AS gap_days",
+        "abs(datediff(seeker.issued_on, partner.issued_on)) AS gap_days",
     ).where(f"gap_days <= {window_days}")
 
 

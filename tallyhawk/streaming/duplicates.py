@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.duplicates import WINDOW_DAYS, comparable_bills, pair_duplicates
+from tallyhawk.operators.joins import join_lookup
 from tallyhawk.session import run_together
+from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 from tallyhawk.streaming.landing import update_store
 
@@ -20,7 +22,7 @@ def alert_on_duplicates(batches: DataFrame, store_dir: str, window_days: int = W
         earlier = _within_reach(store.read("bills"), bills, window_days) if "bills" in store else None
         pairs = pair_duplicates(bills, earlier, window_days)
         alerts = pairs.selectExpr("least(first_id, second_id) AS id_a", "greatest(first_id, second_id) AS id_b")
-        unreported = alerts.subtract(store.read("alerts")) if "alerts" in store else alerts.distinct()
+        unreported = _not_among(alerts, store.read("alerts")) if "alerts" in store else alerts.distinct()
         run_together(
             rows.sparkSession,
             lambda: store.append("alerts", unreported),
@@ -30,6 +32,13 @@ def alert_on_duplicates(batches: DataFrame, store_dir: str, window_days: int = W
     update_store(batches, store_dir, update)
 
 
+def _not_among(alerts: DataFrame, past_alerts: DataFrame) -> DataFrame:
+    """The distinct alerts that are new. Past alerts about other ids are dropped as they are read."""
+    alerts = materialize(alerts.distinct())
+    related = join_lookup(past_alerts, alerts.select("id_a").distinct(), ["id_a"], "left_semi", row_id="id_b")
+    return alerts.join(related, ["id_a", "id_b"], "left_anti")
+
+
 def _within_reach(stored: DataFrame, arrivals: DataFrame, window_days: int) -> DataFrame:
     """The stored bills of the months in which an arrival could have a match. Parquet skips files of other months.
 

@@ -6,6 +6,8 @@ from itertools import combinations
 import pytest
 
 from tallyhawk.operators import duplicates
+from tallyhawk.session import overridden
+from tests.event_log import recorded_work
 from tests.support import batches, invoices
 
 
@@ -13,6 +15,16 @@ def on_days(offsets, start=date(2025, 3, 1)):
     return [{"issued_on": start + timedelta(offset)} for offset in offsets]
 
 
+def copies_of_one_bill(spark, n_copies):
+    return spark.range(n_copies).selectExpr(
+        "format_string('C%06d', id) AS invoice_id",
+        "'Acme' AS vendor",
+        "1234.5D AS amount_czk",
+        "DATE '2025-03-04' AS issued_on",
+        "DATE '2026-01-05' AS batch_date",
+    )
+
+
 @pytest.mark.parametrize("window_days", [0, 3, 7])
 def test_each_pair_within_the_window_comes_once(spark, any_scale, monkeypatch, window_days):
     monkeypatch.setattr(duplicates, "BILLS_PER_BLOCK", 16)
@@ -26,6 +38,25 @@ def test_each_pair_within_the_window_comes_once(spark, any_scale, monkeypatch, w
     assert sorted(found.select("first_id", "second_id", "gap_days").collect()) == expected
 
 
+def test_earlier_bills_pair_with_new_ones_but_not_with_each_other(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(duplicates, "BILLS_PER_BLOCK", 4)
+    offsets = sorted([*range(0, 40, 2), *[5] * 12])
+    bills = invoices(spark, on_days(offsets))
+    new, earlier = (bills.where(f"int(substr(invoice_id, 2)) % 3 {test} 0") for test in ("=", "!="))
+    expected = [
+        (f"I{i:03d}", f"I{j:03d}")
+        for (i, first), (j, second) in combinations(enumerate(offsets), 2)
+        if second - first <= 7 and 0 in (i % 3, j % 3)
+    ]
+    assert sorted(duplicates.pair_duplicates(new, earlier).select("first_id", "second_id").collect()) == expected
+
+
+def test_one_arrival_against_many_stored_copies_shuffles_each_only_a_few_times(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_work(spark) as work:
+        n_pairs = duplicates.pair_duplicates(invoices(spark, [{}]), copies_of_one_bill(spark, 100_000)).count()
+    assert n_pairs == 100_000 and work.shuffled_rows < 5 * n_pairs
+
+
 def test_zero_amounts_pair_whatever_their_sign(spark):
     bills = invoices(spark, [{"amount_czk": 0.0}, {"amount_czk": -0.0}])
     assert duplicates.pair_duplicates(bills).count() == duplicates.group_duplicates(bills).count() == 1
@@ -37,13 +68,7 @@ def test_weekly_instalments_form_one_chain_until_a_gap(spark):
 
 
 def test_many_copies_of_a_bill_are_counted_without_pairing_them(spark):
-    copies = spark.range(300_000).selectExpr(
-        "format_string('C%06d', id) AS invoice_id",
-        "'Acme' AS vendor",
-        "1234.5D AS amount_czk",
-        "DATE '2025-03-04' AS issued_on",
-        "DATE '2026-01-05' AS batch_date",
-    )
+    copies = copies_of_one_bill(spark, 300_000)
     assert duplicates.group_duplicates(copies).select("first_id", "n_invoices").collect() == [("C000000", 300_000)]
     matches = duplicates.match_against_history(copies, copies).groupBy("n_matches", "history_id").count()
     assert sorted(matches.collect()) == [(299_999, "C000000", 299_999), (299_999, "C000001", 1)]
