@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk import queries
 from tallyhawk.functions.holidays import czech_holidays
-from tallyhawk.operators import feature_store, planting
+from tallyhawk.operators import feature_store
 from tallyhawk.operators.features import FeatureSet
 from tallyhawk.operators.forest import ForestParams
 from tallyhawk.operators.lookups import Lookups
@@ -20,13 +20,12 @@ from tallyhawk.operators.scoring import predict_vectors
 from tallyhawk.plans import evaluation, exploration, feature_publishing, history, ingestion, nightly_review, training
 from tallyhawk.schemas import BATCH, FEATURE_LOG, FEATURES, SCORED_QUEUE
 from tallyhawk.session import build_session
-from tallyhawk.sources.bundles import load_all_bundles, load_bundle
+from tallyhawk.sources.bundles import load_bundle, open_models
 from tallyhawk.sources.chat_backends import configured_backend
 from tallyhawk.sources.csv_files import export_csv
 from tallyhawk.sources.export_files import ExportFolder
 from tallyhawk.sources.ledgers import read_batches, read_ledger
 from tallyhawk.sources.store import TableStore
-from tallyhawk.sources.upserts import compact_all
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups, refresh_snapshot
 from tallyhawk.streaming.landing import read_landing
@@ -35,7 +34,7 @@ from tallyhawk.streaming.scoring import refresh_standing_queue, score_arrivals
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 GATE_FAILED = 3
-INVOICES_HELP = "Parquet, *.csv, or the output of ingest, merge-history or make-labelled-ledger"
+INVOICES_HELP = "Parquet, *.csv, or the output of ingest, merge-history or export"
 FOREST_OPTIONS = ("trees", "max-samples", "contamination", "seed")
 OPTIONS = {
     "exports": {"required": True, "help": "a raw CSV export, or a folder of them"},
@@ -52,8 +51,6 @@ OPTIONS = {
     "until": {"required": True, "type": datetime.fromisoformat, "help": "an instant such as 2025-01-01T00:00Z"},
     "query": {"required": True, "choices": list(queries.catalog()), "metavar": "NAME", "help": "one of %(choices)s"},
     "tables": {"required": True, "help": "a folder with one <table>.parquet per input table"},
-    "rows": {"required": True, "type": int, "help": "how many invoices to draw"},
-    "period": {"nargs": 2, "type": date.fromisoformat, "default": planting.YEAR_2025, "help": "first and last day"},
     "output": {"required": True, "help": "the folder that the job keeps its results in"},
     "version": {"help": "the model version; by default the current time when training, the newest when scoring"},
     "model-name": {"default": training.DEFAULT_MODEL_NAME, "help": "the name to publish under"},
@@ -151,14 +148,13 @@ def train_and_review(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("models", "ledger")
 def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Measure every published version of a model on a labelled ledger."""
-    bundles = load_all_bundles(spark, args.models)
-    _deliver(evaluation.backtest_bundles(read_ledger(spark, args.ledger), bundles), args.output)
+    _deliver(evaluation.backtest_models(read_ledger(spark, args.ledger), open_models(spark, args.models)), args.output)
 
 
 @command("models", "requests")
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score requests that have a request_id, a model_version and ready-made feature_values."""
-    predicted = predict_vectors(spark.read.parquet(args.requests), load_all_bundles(spark, args.models))
+    predicted = predict_vectors(spark.read.parquet(args.requests), open_models(spark, args.models))
     _deliver(predicted.select("request_id", "status", "anomaly_score", "prediction"), args.output)
 
 
@@ -183,18 +179,16 @@ def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @command()
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold pending changes into a job's stored tables, and print the folders that are no longer needed."""
+    """Merge the folders of a job's appended tables, and print the folders that are no longer needed."""
     store = TableStore(spark, args.output)
-    compact_all(store)
+    store.compact()
     print(*store.superseded_paths(), sep="\n")
 
 
-@command("ledger", "rows", "period", "contamination", "seed")
-def make_labelled_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export, as CSV, a fully labelled stand-in for a ledger."""
-    ledger = read_ledger(spark, args.ledger)
-    stand_in = evaluation.build_labelled_ledger(ledger, args.rows, args.contamination, args.seed, tuple(args.period))
-    print(export_csv(stand_in, args.output))
+@command("ledger")
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a ledger as CSV, in place of the previous export."""
+    print(export_csv(read_ledger(spark, args.ledger), args.output))
 
 
 @command("query", "tables")

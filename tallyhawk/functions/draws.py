@@ -39,8 +39,3 @@ class Draws:
     def choice(self, purpose: str, options: Sequence[Any]) -> Column:
         """One of a few constants."""
         return F.get(F.lit(list(options)), self.integer(purpose, 0, len(options) - 1))
-
-    def normal(self, purpose: str) -> Column:
-        """A standard normal number, by the Box-Muller transform."""
-        radius = F.sqrt(-2 * F.log1p(-self.uniform(f"{purpose}/radius")))
-        return radius * F.cos(2 * F.pi() * self.uniform(f"{purpose}/angle"))

@@ -22,8 +22,8 @@ from tallyhawk.session import run_together
 MAX_NODES = 2_000_000
 # A leaf index grows with the square of its nodes, so a forest is indexed in parts of about this many.
 NODES_PER_INDEX = 30_000
-# A task keeps this many forests indexed. Rows that choose among more should come sorted by their choice.
-MAX_INDEXED_FORESTS = 8
+# With `MAX_NODES`, this bounds what one scoring step broadcasts and what a task keeps indexed.
+MAX_FORESTS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -146,6 +146,8 @@ def mean_path_length_by_choice(
     The vector must have that forest's width; a missing entry stands for the mean. A null choice gives null. Any
     number of these columns in one projection cost a single trip to the Python worker.
     """
+    if len(forests) > MAX_FORESTS_AT_ONCE:
+        raise ValueError(f"one step can choose among {MAX_FORESTS_AT_ONCE} forests at most")
     shared = [
         spark.sparkContext.broadcast(
             (_index_parts(forest.nodes), forest.scaler.mean, forest.scaler.scale, forest.max_samples, forest.n_trees)
@@ -158,8 +160,6 @@ def mean_path_length_by_choice(
     def lengths_in(position: int, vectors: pa.Array) -> np.ndarray:
         parts, mean, scale, max_samples, n_trees = shared[position].value
         if position not in indexes:
-            if len(indexes) == MAX_INDEXED_FORESTS:
-                indexes.clear()
             indexes[position] = [LeafIndex(part, len(mean), max_samples) for part in parts]
         values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean))
         with np.errstate(over="ignore"):

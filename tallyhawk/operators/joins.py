@@ -64,7 +64,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """
     if not is_selective(wanted, rows, keys):
         return rows
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def is_selective(wanted: DataFrame, rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import is_selective
-
 
 def merge_latest(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
     """For each invoice in either table, the whole row that is greatest in the `recency` columns.
 
     Null is the least recent. A change that is as recent as the stored row replaces it, so a corrected rerun takes
-    effect. A column that only one table has is null in the other's rows. When the changes are few, the stored rows
-    that they do not concern pass through without a shuffle.
+    effect. A column that only one table has is null in the other's rows. Tables that are partitioned alike by
+    `invoice_id` are not shuffled, and every row stays in its partition.
     """
-    if not is_selective(changes, stored, ["invoice_id"]):
-        return _merge(stored, changes, recency)
-    changed_ids = F.broadcast(changes.select("invoice_id"))
-    concerned, others = (stored.join(changed_ids, "invoice_id", how) for how in ("left_semi", "left_anti"))
-    return _merge(concerned, changes, recency).unionByName(others, allowMissingColumns=True)
+    types = {field.name: field.dataType for field in (*stored.schema, *changes.schema)}
+
+    def whole_rows(table: DataFrame, name: str) -> DataFrame:
+        fields = (F.col(c) if c in table.columns else F.lit(None).cast(kind).alias(c) for c, kind in types.items())
+        return table.select("invoice_id", F.struct(*fields).alias(name))
+
+    old_age, new_age = (F.struct(*(f"{side}.{column}" for column in recency)) for side in ("old", "new"))
+    winner = F.when(F.isnull("new") | (old_age > new_age), F.col("old")).otherwise(F.col("new"))
+    both = whole_rows(stored, "old").join(whole_rows(changes, "new"), "invoice_id", "full")
+    return both.select(winner.alias("row")).select("row.*")
 
 
 def label_outcomes(before: DataFrame, after: DataFrame, recency: Sequence[str]) -> DataFrame:
@@ -29,11 +32,3 @@ def label_outcomes(before: DataFrame, after: DataFrame, recency: Sequence[str])
         F.when(F.isnull("former"), "inserted").when(F.col("former") != F.struct(*recency), "updated").otherwise("kept")
     )
     return after.join(former, "invoice_id", "left").select(*after.columns, outcome.alias("outcome"))
-
-
-def _merge(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
-    """A window in place of an outer join: filters on the id reach the scans, and a later join needs no new shuffle."""
-    old, new = stored.withColumn("_is_change", F.lit(False)), changes.withColumn("_is_change", F.lit(True))
-    successor = F.lead("_is_change").over(Window.partitionBy("invoice_id").orderBy(*recency, "_is_change"))
-    both = old.unionByName(new, allowMissingColumns=True).withColumn("_is_last", successor.isNull())
-    return both.where("_is_last").drop("_is_change", "_is_last")

@@ -3,16 +3,13 @@
 Every draw is a hash of the seed and the invoice id, so equal data and seed give equal rows in any order.
 """
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.draws import Draws
-from tallyhawk.functions.holidays import HOLIDAYS_2025
 from tallyhawk.functions.text import numbered
-from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.ordering import number_rows
 from tallyhawk.operators.quantiles import as_fraction
 from tallyhawk.schemas import INVOICE, LABELS
@@ -23,7 +20,7 @@ YEAR_2025 = (date(2025, 1, 1), date(2025, 12, 31))
 SATURDAY = 5
 ID_DIGITS = 6
 
-# The values and the ranges, from low to high, that made-up invoices are drawn from.
+# The values and the ranges, from low to high, that planted anomalies are drawn from.
 ROUND_SUMS_CZK = (50_000.0, 100_000.0, 150_000.0, 200_000.0, 250_000.0)
 NEW_VENDOR_CATEGORY = "consulting"
 NEW_VENDOR_AMOUNT_CZK = (180_000, 400_000)
@@ -31,8 +28,6 @@ OUTLIER_FACTOR = (6, 12)
 MISSING_PO_AMOUNT_CZK = (120_000, 300_000)
 PAYMENT_TERM_DAYS = (14, 44)
 DUPLICATE_DELAY_DAYS = (1, 5)
-MIN_AMOUNT_CZK = 500.0
-MISSING_PO_SHARE = 0.05
 
 
 def plant_anomalies(
@@ -114,53 +109,6 @@ def rekey_at_random(ledger: DataFrame, seed: int = 42) -> DataFrame:
     return shuffled.select(F.col("invoice_id").alias("old_invoice_id"), new_id, *others)
 
 
-def billing_profiles(ledger: DataFrame, min_invoices: int = 2) -> DataFrame:
-    """The mean and spread of what each regular vendor bills in a category, known anomalies left out."""
-    usual = _with_labels(ledger).where("NOT is_anomaly <=> 1").dropna(subset=["vendor", "category", "amount_czk"])
-    profiles = usual.groupBy("vendor", "category").agg(
-        F.count("*").alias("n_invoices"),
-        F.avg("amount_czk").alias("amount_mean"),
-        F.expr("coalesce(stddev_samp(amount_czk), 0D) AS amount_std"),
-    )
-    return profiles.where(f"n_invoices >= {min_invoices}").drop("n_invoices")
-
-
-def expand_profiles(
-    profiles: DataFrame,
-    n_invoices: int,
-    seed: int = 42,
-    period: tuple[date, date] = YEAR_2025,
-    holidays: Collection[date] = HOLIDAYS_2025,
-) -> DataFrame:
-    """Ordinary invoices drawn from billing profiles: any profile, a normal amount and a working day of the period."""
-    days = (period[0] + timedelta(offset) for offset in range((period[1] - period[0]).days + 1))
-    offsets = [(day - period[0]).days for day in days if day.weekday() < SATURDAY and day not in holidays]
-    profiles = materialize(profiles)
-    n_profiles = profiles.count()
-    if n_invoices and not (n_profiles and offsets):
-        raise ValueError("drawing invoices takes at least one profile and one working day")
-
-    draws = Draws(seed)
-    slots = profiles.sparkSession.range(1, n_invoices + 1).select(numbered("INV-", "id", ID_DIGITS).alias("invoice_id"))
-    slots = slots.withColumn("profile_no", draws.index("profile", n_profiles) + 1)
-    drawn = join_lookup(slots, number_rows(profiles, [], ["vendor", "category"], "profile_no"), ["profile_no"])
-    amount = F.col("amount_mean") + F.col("amount_std") * draws.normal("usual amount")
-    issued_on = F.date_add(F.lit(period[0]), draws.choice("day", offsets))
-    order = numbered("PO-", draws.integer("order", 10_000, 99_999))
-    return drawn.withColumns(
-        {
-            "amount_czk": F.round(F.greatest(amount, F.lit(MIN_AMOUNT_CZK)), 2),
-            "issued_on": issued_on,
-            "due_on": _due_date(issued_on, draws),
-            "po_number": F.when(draws.uniform("has order") >= MISSING_PO_SHARE, order),
-            "cost_center": numbered("CC-", draws.integer("cost center", 100, 399)),
-            "approver": numbered("approver_", draws.integer("approver", 1, 5)),
-            "is_anomaly": F.lit(0),
-            "anomaly_type": F.lit(None).cast("string"),
-        }
-    ).select(*INVOICE)
-
-
 def _draw_rows(rows: DataFrame, lot: Column, n_wanted: int, n_rows: int) -> DataFrame:
     """The `n_wanted` rows with the lowest uniform `lot`, or all if there are fewer, numbered as `draw_no`.
 

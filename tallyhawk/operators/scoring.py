@@ -1,8 +1,10 @@
 """Applying trained models: to invoices, to stored features and to ready-made vectors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhawk.functions.times import instant
 from tallyhawk.operators.features import FeatureSet, add_features
 from tallyhawk.operators.forest import (
-    MAX_INDEXED_FORESTS,
+    MAX_FORESTS_AT_ONCE,
     Forest,
     mean_path_length,
     mean_path_length_by_choice,
@@ -19,6 +21,7 @@ from tallyhawk.operators.forest import (
 )
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.sizing import spread_out
+from tallyhawk.sources.scratch import materialize
 
 _CHOICE = "_bundle"
 
@@ -37,6 +40,30 @@ class Bundle:
     training: Mapping[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Models:
+    """When each version of a model was `published`, and how to `load` the bundles of some of them."""
+
+    published: Mapping[str, datetime]
+    load: Callable[[Sequence[str]], list[Bundle]]
+
+    @classmethod
+    def of(cls, bundles: Iterable[Bundle]) -> "Models":
+        """Bundles that are loaded already."""
+        by_version = {bundle.version: bundle for bundle in bundles}
+        published = {version: bundle.published_at for version, bundle in by_version.items()}
+        return cls(published, lambda versions: [by_version[version] for version in versions])
+
+    def in_groups(self, versions: Iterable[str], work: Callable[[list[Bundle]], DataFrame]) -> DataFrame:
+        """The union of `work` over the versions' bundles, a few at a time.
+
+        One group's result is stored before the next is loaded, so memory does not depend on the number of versions.
+        """
+        *earlier, last = [*batched(sorted(versions), MAX_FORESTS_AT_ONCE)] or [()]
+        results = [materialize(work(self.load(group))) for group in earlier]
+        return reduce(DataFrame.unionByName, results, work(self.load(last)))
+
+
 def score_invoices(invoices: DataFrame, bundle: Bundle) -> DataFrame:
     """Add the features, `raw_score`, `anomaly_score` and `is_flagged`. Nothing is refitted, so streams work too."""
     features = add_features(spread_out(invoices), bundle.lookups, bundle.feature_set)
@@ -54,34 +81,60 @@ def apply_threshold(scored: DataFrame, threshold: float | Column) -> DataFrame:
     return scored.withColumns({"anomaly_score": anomaly_score, "is_flagged": (anomaly_score > 0).cast("int")})
 
 
-def predict_vectors(requests: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
-    """Score each request's `feature_values` with the `model_version` it names.
+def predict_vectors(requests: DataFrame, models: Models) -> DataFrame:
+    """Score each distinct request's `feature_values` with the `model_version` it names.
 
     `status` is "unknown_model", "bad_width" or "ok". Only the last has an `anomaly_score` and a `prediction`
     (-1 for an anomaly, 1 otherwise); a bad request never fails the job.
     """
-    named = requests.withColumn("_named", _last_match([F.col("model_version") == each.version for each in bundles]))
-    fits = F.array_size("feature_values") == _at("_named", [len(each.feature_set.columns) for each in bundles], "int")
-    status = F.when(F.isnull("_named"), "unknown_model").when(fits, "ok").otherwise("bad_width")
-    chosen = named.withColumns({"status": status, _CHOICE: F.when(fits, F.col("_named"))}).drop("_named")
-    scored = _score_with_chosen(chosen, bundles, F.col("feature_values"))
-    return scored.withColumn("prediction", F.expr("1 - 2 * is_flagged"))
+
+    def predict(rows: DataFrame, bundles: list[Bundle]) -> DataFrame:
+        width = _at(_CHOICE, [len(bundle.feature_set.columns) for bundle in bundles], "int")
+        fits = F.array_size("feature_values") == width
+        status = F.when(F.isnull(_CHOICE), "unknown_model").when(fits, "ok").otherwise("bad_width")
+        chosen = rows.withColumns({"status": status, _CHOICE: F.when(fits, F.col(_CHOICE))})
+        return _score_with_chosen(chosen, bundles, F.col("feature_values"))
+
+    return _by_version(requests.distinct(), models, predict).withColumn("prediction", F.expr("1 - 2 * is_flagged"))
 
 
-def score_with_live_model(features: DataFrame, bundles: Sequence[Bundle], moment: str, scorable: Column) -> DataFrame:
+def score_with_live_model(features: DataFrame, models: Models, moment: str, scorable: Column) -> DataFrame:
     """Add the `model_version` that was the newest at each row's `moment`, and its scores where `scorable` holds."""
-    bundles = sorted(bundles, key=lambda bundle: bundle.version)
-    live = _last_match([F.col(moment) >= instant(bundle.published_at) for bundle in bundles])
-    version = _at(live, [bundle.version for bundle in bundles], "string")
-    chosen = features.withColumns({"model_version": version, _CHOICE: F.when(scorable, live)})
-    vectors = (F.when(F.col(_CHOICE) == i, F.array(*bundle.feature_set.columns)) for i, bundle in enumerate(bundles))
-    return _score_with_chosen(chosen, bundles, F.coalesce(*vectors, F.lit(None)))
+
+    def score(rows: DataFrame, bundles: list[Bundle]) -> DataFrame:
+        vectors = (F.when(F.col(_CHOICE) == i, F.array(*each.feature_set.columns)) for i, each in enumerate(bundles))
+        chosen = rows.withColumn(_CHOICE, F.when(scorable, F.col(_CHOICE)))
+        return _score_with_chosen(chosen, bundles, F.coalesce(*vectors, F.lit(None)))
+
+    versions = sorted(models.published)
+    live = _last_match([F.col(moment) >= instant(models.published[version]) for version in versions])
+    return _by_version(features.withColumn("model_version", _at(live, versions, "string")), models, score)
+
+
+def _by_version(rows: DataFrame, models: Models, score: Callable[[DataFrame, list[Bundle]], DataFrame]) -> DataFrame:
+    """Pass each row to `score` once, with some bundles and the position of its `model_version` among them in `_CHOICE`.
+
+    If the versions do not fit one group, only those that some row names are loaded.
+    """
+
+    def score_chosen(some_rows: DataFrame, bundles: list[Bundle]) -> DataFrame:
+        choice = _last_match([F.col("model_version") == bundle.version for bundle in bundles])
+        return score(some_rows.withColumn(_CHOICE, choice), bundles)
+
+    if len(models.published) <= MAX_FORESTS_AT_ONCE:
+        return score_chosen(rows, models.load(sorted(models.published)))
+    # Sorted, so that each group's scan skips the rows of the others.
+    stored, version = materialize(rows.sortWithinPartitions("model_version")), F.col("model_version")
+    is_known = version.isin(*models.published).eqNullSafe(True)
+    named = [name for (name,) in stored.where(is_known).select(version).distinct().collect()]
+    scored = models.in_groups(
+        named, lambda bundles: score_chosen(stored.where(version.isin([each.version for each in bundles])), bundles)
+    )
+    return scored.unionByName(score_chosen(stored.where(~is_known), []))
 
 
 def _score_with_chosen(rows: DataFrame, bundles: Sequence[Bundle], vector: Column) -> DataFrame:
     """Score each row's vector with the bundle at the position in its `_CHOICE` column, if any."""
-    if len(bundles) > MAX_INDEXED_FORESTS:
-        rows = rows.sortWithinPartitions(_CHOICE)
     forests = [bundle.forest for bundle in bundles]
     length = mean_path_length_by_choice(rows.sparkSession, forests, F.col(_CHOICE), vector)
     threshold = _at(_CHOICE, [bundle.threshold for bundle in bundles], "double")

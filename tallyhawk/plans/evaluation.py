@@ -2,30 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.functions.holidays import czech_holidays
 from tallyhawk.operators import metrics
 from tallyhawk.operators.features import FULL, add_features_side_by_side
 from tallyhawk.operators.forest import ForestParams, fit_forest, mean_path_length, raw_score
-from tallyhawk.operators.planting import (
-    MUTATIONS,
-    YEAR_2025,
-    billing_profiles,
-    expand_profiles,
-    plant_anomalies,
-    plant_duplicates,
-    rekey_at_random,
-)
-from tallyhawk.operators.scoring import Bundle, score_invoices
+from tallyhawk.operators.planting import MUTATIONS, plant_anomalies
+from tallyhawk.operators.scoring import Bundle, Models, score_invoices
 from tallyhawk.operators.sizing import spread_out
 from tallyhawk.operators.training import bundle_detector, fit_detector, training_features
-from tallyhawk.schemas import INVOICE, INVOICE_FIELDS
+from tallyhawk.schemas import INVOICE_FIELDS
 from tallyhawk.session import run_together
 from tallyhawk.sources.bundles import load_bundle, publish_bundle
 from tallyhawk.sources.scratch import materialize
@@ -87,12 +77,21 @@ def sweep_forest_sizes(
     )
 
 
-def backtest_bundles(ledger: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
-    """Each bundle's flags, quality and gate on a labelled ledger, and how often it disagrees with the newest.
+def backtest_models(ledger: DataFrame, models: Models) -> DataFrame:
+    """Each version's flags, quality and gate on a labelled ledger, and how often it disagrees with the newest."""
+    newest = max(models.published)
 
-    A row is scored by all bundles in one pass, so their results need no join.
-    """
-    models = {f"model_{i}": bundle for i, bundle in enumerate(sorted(bundles, key=lambda bundle: bundle.version))}
+    def backtest_group(bundles: list[Bundle]) -> DataFrame:
+        if bundles[-1].version == newest:
+            return _backtest(ledger, bundles)
+        return _backtest(ledger, [*bundles, *models.load([newest])]).where(F.col("model_version") != newest)
+
+    return models.in_groups(models.published, backtest_group)
+
+
+def _backtest(ledger: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """Compare bundles with the last of them. A row is scored by all in one pass, so their results need no join."""
+    models = {f"model_{i}": bundle for i, bundle in enumerate(bundles)}
     variants = {name: (bundle.lookups, bundle.feature_set) for name, bundle in models.items()}
     features = add_features_side_by_side(spread_out(ledger), variants)
 
@@ -115,7 +114,7 @@ def backtest_bundles(ledger: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
     return report.select(*flags.columns, "roc_auc", "pr_auc", "passes_gate").fillna(0, flags.columns).fillna(False)
 
 
-def verify_saved_bundles(invoices: DataFrame, bundles: Sequence[Bundle], model_dir: str) -> DataFrame:
+def verify_saved_bundles(invoices: DataFrame, models: Models, model_dir: str) -> DataFrame:
     """Save each bundle, load it back, and report what the loaded copy holds and how it scores the invoices."""
     spark = invoices.sparkSession
 
@@ -134,7 +133,10 @@ def verify_saved_bundles(invoices: DataFrame, bundles: Sequence[Bundle], model_d
             F.expr("count_if(is_flagged = 1) AS n_flagged"),
         )
 
-    return reduce(DataFrame.union, run_together(spark, *(partial(describe_copy, bundle) for bundle in bundles)))
+    def describe_group(bundles: list[Bundle]) -> DataFrame:
+        return reduce(DataFrame.union, run_together(spark, *(partial(describe_copy, bundle) for bundle in bundles)))
+
+    return models.in_groups(models.published, describe_group)
 
 
 def measure_planted_recall(ledger: DataFrame, rate: float = 0.03, params: ForestParams = ForestParams()) -> DataFrame:
@@ -156,21 +158,6 @@ def measure_planted_recall(ledger: DataFrame, rate: float = 0.03, params: Forest
     )
 
 
-def build_labelled_ledger(
-    ledger: DataFrame, n_invoices: int, rate: float = 0.03, seed: int = 42, period: tuple[date, date] = YEAR_2025
-) -> DataFrame:
-    """A fully labelled stand-in for a ledger: its regular vendors' usual bills, with six kinds of anomaly planted.
-
-    The kinds share `rate` equally. Duplicates come on top of `n_invoices`, and all ids are issued afresh.
-    """
-    holidays = czech_holidays(*range(period[0].year, period[1].year + 1))
-    ordinary = materialize(expand_profiles(billing_profiles(ledger), n_invoices, seed, period, holidays))
-    share_per_kind = rate / (len(MUTATIONS) + 1)
-    mutated = materialize(plant_anomalies(ordinary, rate - share_per_kind, seed, period).select(*INVOICE))
-    complete = materialize(plant_duplicates(mutated, share_per_kind, seed).select(*INVOICE))
-    return rekey_at_random(complete, seed).select(*INVOICE)
-
-
 def _one_row_per_model(rows: DataFrame, name: str, scores: dict[int | str, Column]) -> DataFrame:
     """One row per input row and model, with its label, that model's `score` and the last model's `last_score`."""
     entries = (F.struct(F.lit(model).alias(name), score.alias("score")) for model, score in scores.items())

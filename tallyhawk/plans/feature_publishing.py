@@ -9,10 +9,9 @@ from tallyhawk.functions.times import instant
 from tallyhawk.operators.feature_store import current_features, feature_rows, servable
 from tallyhawk.operators.features import FULL, FeatureSet, add_features, fit_features
 from tallyhawk.operators.lookups import Lookups
-from tallyhawk.operators.sizing import measured
 from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden
 from tallyhawk.sources.store import TableStore
-from tallyhawk.sources.upserts import read_current, upsert
+from tallyhawk.sources.upserts import upsert
 
 OFFLINE = "features"
 SNAPSHOT = "snapshot"
@@ -44,7 +43,7 @@ def read_feature_table(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
     """The snapshot of a store: the current feature row of each invoice."""
-    return read_current(TableStore(spark, store_dir), SNAPSHOT)
+    return TableStore(spark, store_dir).read(SNAPSHOT)
 
 
 def merge_into_snapshot(store: TableStore, rows: DataFrame, arrival: str = "pushed_at") -> None:
@@ -52,9 +51,7 @@ def merge_into_snapshot(store: TableStore, rows: DataFrame, arrival: str = "push
 
     A row that arrives later but has an older event time than the stored one loses.
     """
-    changes = current_features(rows, arrival)
-    # Unmeasured, one night's rows from a long log would be taken for the whole log, and cause a rewrite.
-    upsert(store, SNAPSHOT, measured(changes) if SNAPSHOT in store else changes, ["event_timestamp", arrival])
+    upsert(store, SNAPSHOT, current_features(rows, arrival), ["event_timestamp", arrival])
 
 
 def upsert_snapshot(rows: DataFrame, store_dir: str, arrival: str = "pushed_at") -> DataFrame:
@@ -62,7 +59,7 @@ def upsert_snapshot(rows: DataFrame, store_dir: str, arrival: str = "pushed_at")
     store = TableStore(rows.sparkSession, store_dir)
     merge_into_snapshot(store, rows, arrival)
     store.commit()
-    return read_current(store, SNAPSHOT)
+    return store.read(SNAPSHOT)
 
 
 def materialize_until(log: DataFrame, store_dir: str, end: datetime) -> DataFrame:
@@ -76,11 +73,11 @@ def materialize_until(log: DataFrame, store_dir: str, end: datetime) -> DataFram
     if "mark" in store.notes:
         mark = datetime.fromisoformat(store.notes["mark"])
         if end <= mark:
-            return read_current(store, SNAPSHOT)
+            return store.read(SNAPSHOT)
         is_due &= F.col("event_timestamp") > instant(mark)
     merge_into_snapshot(store, log.where(is_due).withColumn("loaded_by", instant(end)))
     store.commit(mark=end.isoformat())
-    return read_current(store, SNAPSHOT)
+    return store.read(SNAPSHOT)
 
 
 def publish_history_features(features: DataFrame, store_dir: str) -> DataFrame:
@@ -92,7 +89,7 @@ def publish_history_features(features: DataFrame, store_dir: str) -> DataFrame:
     store = TableStore(features.sparkSession, store_dir)
     upsert(store, SNAPSHOT, servable(rows), ["event_timestamp", "batch_date"])
     store.commit()
-    return read_current(store, SNAPSHOT)
+    return store.read(SNAPSHOT)
 
 
 def publish_batch_features(features: DataFrame, store_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.merging import merge_latest
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.schemas import BATCH, INVOICE
 from tallyhawk.sources.ledgers import HISTORY
 from tallyhawk.sources.store import TableStore
-from tallyhawk.sources.upserts import read_current, upsert
+from tallyhawk.sources.upserts import upsert
 
 
 def merge_batches(batches: DataFrame, history_dir: str, opening_ledger: DataFrame | None = None) -> DataFrame:
@@ -19,14 +18,13 @@ def merge_batches(batches: DataFrame, history_dir: str, opening_ledger: DataFram
     """
     store = TableStore(batches.sparkSession, history_dir)
     changes = latest_rows(batches.select(*BATCH), ["invoice_id"], ["batch_date"])
-    if HISTORY not in store and opening_ledger is not None:
-        opening = opening_ledger.select(*INVOICE, F.lit(None).cast("date").alias("batch_date"))
-        changes = merge_latest(opening, changes, ["batch_date"])
-    upsert(store, HISTORY, changes, ["batch_date"])
+    undated = F.lit(None).cast("date").alias("batch_date")
+    opening = None if opening_ledger is None else opening_ledger.select(*INVOICE, undated)
+    merged = upsert(store, HISTORY, changes, ["batch_date"], opening)
     store.commit()
-    return read_current(store, HISTORY)
+    return merged
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The history as of the last complete merge."""
-    return read_current(TableStore(spark, history_dir), HISTORY)
+    return TableStore(spark, history_dir).read(HISTORY)

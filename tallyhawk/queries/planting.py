@@ -22,18 +22,6 @@ def shuffle_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     return planting.rekey_at_random(read_table(spark, data_dir, "invoices"))
 
 
-def invoices_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many ordinary invoices as the ledger has rows, drawn from its regular vendors' billing profiles."""
-    ledger = read_table(spark, data_dir, "invoices")
-    return planting.expand_profiles(planting.billing_profiles(ledger), ledger.count())
-
-
-def labelled_evaluation_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in of the ledger's size in which every row is labelled and all six kinds of anomaly occur."""
-    ledger = read_table(spark, data_dir, "invoices")
-    return evaluation.build_labelled_ledger(ledger, ledger.count())
-
-
 def planted_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each kind of planted anomaly that a detector fitted on the planted ledger flags."""
     return evaluation.measure_planted_recall(read_table(spark, data_dir, "invoices"))

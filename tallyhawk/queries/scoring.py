@@ -11,10 +11,10 @@ from tallyhawk.operators.features import add_features
 from tallyhawk.operators.lookups import fit_lookups
 from tallyhawk.operators.metrics import sweep_contamination
 from tallyhawk.operators.scoring import predict_vectors, score_invoices, score_with_live_model
-from tallyhawk.plans.evaluation import backtest_bundles, verify_saved_bundles
+from tallyhawk.plans.evaluation import backtest_models, verify_saved_bundles
 from tallyhawk.plans.nightly_review import score_and_export
 from tallyhawk.schemas import QUEUE
-from tallyhawk.sources.bundles import read_all_bundles, read_newest_bundle, read_newest_lookups
+from tallyhawk.sources.bundles import read_models, read_newest_bundle, read_newest_lookups
 from tallyhawk.sources.chat_backends import RecordedReplies
 from tallyhawk.sources.scratch import materialize, scratch_path
 from tallyhawk.sources.tables import read_table
@@ -85,8 +85,7 @@ def rules_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction, or the reason for none, for each distinct inference request."""
-    requests = read_table(spark, data_dir, "inference_requests").distinct()
-    predicted = predict_vectors(requests, read_all_bundles(spark, data_dir))
+    predicted = predict_vectors(read_table(spark, data_dir, "inference_requests"), read_models(spark, data_dir))
     return predicted.select("request_id", "status", "anomaly_score", "prediction")
 
 
@@ -94,8 +93,8 @@ def decision_audit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past request: the model that was live, the stored features it could see, and its decision."""
     requests, log = (read_table(spark, data_dir, name) for name in ("feature_requests", "feature_log"))
     visible = features_as_of(requests, log, pushed_by_then=True)
-    bundles = read_all_bundles(spark, data_dir)
-    decided = score_with_live_model(visible, bundles, "requested_at", scorable=F.isnotnull("event_timestamp"))
+    models = read_models(spark, data_dir)
+    decided = score_with_live_model(visible, models, "requested_at", scorable=F.isnotnull("event_timestamp"))
     return decided.select("request_id", "model_version", "event_timestamp", "pushed_at", "anomaly_score", "is_flagged")
 
 
@@ -107,13 +106,13 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_versions_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published models still pass the gate on the ledger, and how their flags differ from the newest's."""
-    return backtest_bundles(read_table(spark, data_dir, "invoices"), read_all_bundles(spark, data_dir))
+    return backtest_models(read_table(spark, data_dir, "invoices"), read_models(spark, data_dir))
 
 
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every published model to its own folder, and describe and apply the reloaded copies."""
-    batches, bundles = read_table(spark, data_dir, "new_invoices"), read_all_bundles(spark, data_dir)
-    return verify_saved_bundles(batches, bundles, scratch_path(spark, "models"))
+    batches, models = read_table(spark, data_dir, "new_invoices"), read_models(spark, data_dir)
+    return verify_saved_bundles(batches, models, scratch_path(spark, "models"))
 
 
 def _score_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhawk.operators.features import FeatureSet
 from tallyhawk.operators.forest import MAX_NODES, Forest, collect_nodes
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.scaling import Scaler
-from tallyhawk.operators.scoring import Bundle
+from tallyhawk.operators.scoring import Bundle, Models
 from tallyhawk.schemas import CATEGORIES, TREE_NODES, VENDOR_COUNTS, ddl
 from tallyhawk.session import run_together
 from tallyhawk.sources.files import Folder
@@ -27,7 +27,6 @@ from tallyhawk.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
-MAX_LOADED_VERSIONS = 256
 BUNDLE_TABLES = {"nodes": TREE_NODES, "vendor_counts": VENDOR_COUNTS, "categories": CATEGORIES}
 _VERSION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
@@ -99,12 +98,15 @@ def load_bundle(spark: SparkSession, model_dir: str, version: str | None = None)
     )
 
 
-def load_all_bundles(spark: SparkSession, model_dir: str) -> list[Bundle]:
-    """Every version in a model folder, oldest first."""
-    versions = _within_limit(published_versions(spark, model_dir))
+def open_models(spark: SparkSession, model_dir: str) -> Models:
+    """Every version in a model folder. Only the manifests are read until a bundle is needed."""
+    folder, versions = Folder(spark, model_dir), published_versions(spark, model_dir)
     if not versions:
         raise FileNotFoundError(f"no model is published in {model_dir}")
-    return run_together(spark, *(partial(load_bundle, spark, model_dir, version) for version in versions))
+    return Models(
+        {name: datetime.fromisoformat(folder.read_json(f"{name}/{MANIFEST}")["published_at"]) for name in versions},
+        lambda wanted: run_together(spark, *(partial(load_bundle, spark, model_dir, version) for version in wanted)),
+    )
 
 
 def read_newest_bundle(spark: SparkSession, data_dir: str) -> Bundle:
@@ -117,16 +119,17 @@ def read_newest_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     return _read_lookups(spark, data_dir, _newest_manifest(spark, data_dir).model_version)
 
 
-def read_all_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
-    """Every bundle in the `model_*` tables of a data folder, oldest first."""
-    manifests = _read_manifests(spark, data_dir).orderBy("model_version").take(MAX_LOADED_VERSIONS + 1)
-    return _read_bundles(spark, data_dir, _within_limit(manifests))
+def read_models(spark: SparkSession, data_dir: str) -> Models:
+    """Every version in the `model_*` tables of a data folder. Only the manifests are read until a bundle is needed."""
+    manifests = {manifest.model_version: manifest for manifest in _read_manifests(spark, data_dir).collect()}
+    return Models(
+        {version: _published_at(manifest) for version, manifest in manifests.items()},
+        lambda wanted: _read_bundles(spark, data_dir, [manifests[version] for version in wanted]),
+    )
 
 
-def _within_limit(versions: list) -> list:
-    if len(versions) > MAX_LOADED_VERSIONS:
-        raise ValueError(f"more than {MAX_LOADED_VERSIONS} model versions cannot be loaded at once")
-    return versions
+def _published_at(manifest: Row) -> datetime:
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=manifest.published_at)
 
 
 def _read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +162,7 @@ def _read_bundles(spark: SparkSession, data_dir: str, manifests: Sequence[Row])
             own_nodes = collect_nodes(nodes.where(F.col("model_version") == manifest.model_version))
         return Bundle(
             version=manifest.model_version,
-            published_at=datetime.fromtimestamp(0, UTC) + timedelta(microseconds=manifest.published_at),
+            published_at=_published_at(manifest),
             feature_set=FeatureSet(tuple(manifest.feature_columns)),
             lookups=_read_lookups(spark, data_dir, manifest.model_version),
             forest=Forest(_scaler(manifest), own_nodes.select(list(TREE_NODES)), manifest.max_samples),

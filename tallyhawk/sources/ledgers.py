@@ -11,7 +11,6 @@ from tallyhawk.sources.csv_files import EXPORT_NOTE, current_export, read_csv
 from tallyhawk.sources.raw_exports import PLACE, read_exports
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
-from tallyhawk.sources.upserts import read_current
 
 # The names under which the jobs store invoices.
 HISTORY = "history"
@@ -58,7 +57,7 @@ def _read_invoices(spark: SparkSession, path: str) -> DataFrame:
         return _last_records(read_exports(spark, path, strict=True))
     store = TableStore(spark, path)
     if HISTORY in store:
-        return read_current(store, HISTORY)
+        return store.read(HISTORY)
     if STAGED in store:
         return _last_records(store.read(STAGED))
     if EXPORT_NOTE in store.notes:

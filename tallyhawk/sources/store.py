@@ -9,7 +9,8 @@ Superseded folders are left for the storage's retention policy: nothing is delet
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tallyhawk.sources.files import Folder
 
 MANIFESTS = "manifests"
 DATA = "data"
+BUCKET_KEY = "invoice_id"
 
 
 class TableStore:
@@ -55,6 +57,23 @@ class TableStore:
         paths = self.paths(name)
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
 
+    def n_buckets(self, name: str) -> int | None:
+        """The number of a table's buckets, or None if it is not there or has none."""
+        return self._tables.get(name, {}).get("n_buckets")
+
+    def read_bucketed(self, name: str) -> DataFrame:
+        """Like `read`, for a join on `BUCKET_KEY`: if the table has buckets, Spark is told, and does not shuffle it."""
+        if self.n_buckets(name) is None:
+            return self.read(name)
+        location = Folder(self.spark, *self.paths(name)).uri.replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_entry() as entry:
+            self.spark.sql(
+                f"""CREATE TABLE {entry} ({StructType.fromJson(self._tables[name]["schema"]).toDDL()}) USING parquet
+                CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {self.n_buckets(name)} BUCKETS
+                LOCATION '{location}'"""
+            )
+            return self.spark.table(entry)
+
     def get(self, name: str) -> DataFrame | None:
         """A table's rows, or None if there is no such table."""
         return self.read(name) if name in self else None
@@ -63,6 +82,16 @@ class TableStore:
         """Write rows in place of a table and return the table as written."""
         return self._write(name, rows, append=False)
 
+    def replace_bucketed(self, name: str, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """Like `replace`, in sorted buckets of `BUCKET_KEY`. Rows that are partitioned alike give one file each."""
+        folder = self._new_folder(name)
+        writer = rows.write.bucketBy(n_buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+        with self._catalog_entry() as entry:
+            writer.saveAsTable(entry, format="parquet", path=f"{self._folder.uri}/{DATA}/{folder}")
+        self._register(name, rows.schema.toNullable(), [folder], append=False)
+        self._tables[name]["n_buckets"] = n_buckets
+        return self.read(name)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in addition to a table and return the whole table."""
         return self._write(name, rows, append=True)
@@ -76,9 +105,13 @@ class TableStore:
             written = [f"{folder}/{by}={name}"] if f"{by}={name}" in partitions else []
             self._register(name, rows.select(*columns).schema, written, append)
 
-    def forget(self, name: str) -> None:
-        """Leave a table, if there is one, out of the next commit. Its files stay."""
-        self._tables.pop(name, None)
+    def compact(self) -> None:
+        """Rewrite each table that appends have spread over several folders as one, and commit. No row changes."""
+        scattered = [name for name, table in self._tables.items() if len(table["folders"]) > 1]
+        for name in scattered:
+            self.replace(name, self.read(name))
+        if scattered:
+            self.commit()
 
     def commit(self, **notes: Any) -> None:
         """Publish all writes and notes in one step.
@@ -96,6 +129,15 @@ class TableStore:
         self._register(name, rows.schema, [folder], append)
         return self.read(name)
 
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A name for a short-lived external table, since only a catalog can describe buckets. Its files outlast it."""
+        entry = f"tallyhawk_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
     def _new_folder(self, name: str) -> str:
         return f"{self.version + 1:06d}-{name}-{uuid.uuid4().hex[:12]}"
 

@@ -1,80 +1,49 @@
-"""Stored tables with one row per invoice that take a nightly batch without being rewritten every night.
+"""Stored tables with one row per invoice, into which batches are merged when they are written.
 
-A small batch is only appended to the table's pending changes, which readers merge in. The table itself is rewritten
-once those changes have grown to a fair share of it, so over time the cost of writing follows the size of the
-batches, not that of the table.
+Such a table is kept in sorted buckets of `invoice_id`. A merge shuffles only the batch, streams each stored bucket past
+it and writes the table anew, so reading is always a plain scan of the committed files.
 """
 
-import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhawk.operators.merging import merge_latest
-from tallyhawk.operators.ordering import latest_rows
-from tallyhawk.operators.sizing import estimated_bytes
-from tallyhawk.sources.store import TableStore
+from tallyhawk.operators.sizing import MIN_BYTES_PER_TASK, estimated_bytes
+from tallyhawk.sources.store import BUCKET_KEY, TableStore
 
-log = logging.getLogger(__name__)
-
-# Past either limit, an upsert rewrites the table.
-MAX_PENDING_SHARE = 0.1
-MAX_PENDING_BATCHES = 32
+# A table whose buckets have grown past the larger size is dealt out again, into buckets of the smaller.
+BUCKET_BYTES = 128 * 2**20
+MAX_BUCKET_BYTES = 1024 * 2**20
 # The store's note of the columns that decide, for each upserted table, which row of an invoice wins.
 RECENCY_NOTE = "recency"
 
 
-def upsert(store: TableStore, name: str, changes: DataFrame, recency: Sequence[str]) -> None:
-    """Take in changes with one row per invoice. It takes effect when the caller commits the store.
+def upsert(
+    store: TableStore, name: str, changes: DataFrame, recency: Sequence[str], opening: DataFrame | None = None
+) -> DataFrame:
+    """Merge changes with one row per invoice into a table, as in `merge_latest`, and return it as written.
 
-    The changes win or lose against stored rows as in `merge_latest`.
+    It takes effect when the caller commits the store. While nothing is stored, the table is its `opening` rows.
     """
     established = store.notes.setdefault(RECENCY_NOTE, {}).setdefault(name, list(recency))
     if established != list(recency):
         raise ValueError(f"the rows of {name} are ordered by {established}, not by {list(recency)}")
-    if name not in store:
-        store.replace(name, changes)
-        return
-
-    stored, pending = store.read(name), store.get(_pending(name))
-    batch_no = 0 if pending is None else len(store.paths(_pending(name)))
-    batch = changes.withColumn("_batch_no", F.lit(batch_no))
-    backlog = batch if pending is None else pending.unionByName(batch, allowMissingColumns=True)
-    is_small = estimated_bytes(backlog) <= MAX_PENDING_SHARE * estimated_bytes(stored)
-    if is_small and batch_no < MAX_PENDING_BATCHES and set(changes.columns) == set(stored.columns):
-        store.append(_pending(name), batch)
+    stored = store.read_bucketed(name) if name in store else opening
+    n_buckets = _bucket_count(changes if stored is None else stored, store.n_buckets(name))
+    rows = changes.repartition(n_buckets, BUCKET_KEY)
+    if stored is not None:
+        in_buckets = stored if n_buckets == store.n_buckets(name) else stored.repartition(n_buckets, BUCKET_KEY)
+        rows = merge_latest(in_buckets, rows, recency)
+    return store.replace_bucketed(name, rows, n_buckets)
+
+
+def _bucket_count(rows: DataFrame, current: int | None) -> int:
+    """Rows that are not stored yet have only an estimated size, so the session's partition count limits theirs."""
+    n_bytes, settings = estimated_bytes(rows), rows.sparkSession.conf
+    if current is None:
+        wanted = min(n_bytes // MIN_BYTES_PER_TASK + 1, int(settings.get("spark.sql.shuffle.partitions")))
     else:
-        winners = changes if pending is None else _winning_changes(backlog, recency)
-        _rewrite(store, name, merge_latest(stored, winners, recency))
-
-
-def read_current(store: TableStore, name: str) -> DataFrame:
-    """An upserted table with its pending changes merged in."""
-    pending = store.get(_pending(name))
-    if pending is None:
-        return store.read(name)
-    recency = store.notes[RECENCY_NOTE][name]
-    return merge_latest(store.read(name), _winning_changes(pending, recency), recency)
-
-
-def compact_all(store: TableStore) -> None:
-    """Rewrite and commit each table that has pending changes, so that its `paths` hold all of it as plain Parquet."""
-    for name in store.notes.get(RECENCY_NOTE, {}):
-        if _pending(name) in store:
-            _rewrite(store, name, read_current(store, name))
-            store.commit()
-
-
-def _rewrite(store: TableStore, name: str, rows: DataFrame) -> None:
-    log.info("rewriting %s with its changes merged in", name)
-    store.replace(name, rows)
-    store.forget(_pending(name))
-
-
-def _winning_changes(batches: DataFrame, recency: Sequence[str]) -> DataFrame:
-    return latest_rows(batches, ["invoice_id"], [*recency, "_batch_no"]).drop("_batch_no")
-
-
-def _pending(name: str) -> str:
-    return f"{name}_pending"
+        wanted = current if n_bytes <= current * MAX_BUCKET_BYTES else math.ceil(n_bytes / BUCKET_BYTES)
+    return min(wanted, int(settings.get("spark.sql.sources.bucketing.maxBuckets")))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import narrow_to
 from tallyhawk.operators.lookups import Lookups, amount_moments, count_vendors
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.plans.feature_publishing import merge_into_snapshot
 from tallyhawk.session import run_together
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
+from tallyhawk.sources.upserts import upsert
 from tallyhawk.streaming.landing import update_store
 
 
@@ -30,8 +30,8 @@ def refresh_lookups(batches: DataFrame, store_dir: str, history: DataFrame) -> N
 
     def update(store: TableStore, rows: DataFrame) -> None:
         first_arrivals = top_rows(rows, ["invoice_id"], ["batch_date"], 1)
-        counted = narrow_to(store.read("counted_ids"), rows, ["invoice_id"])
-        unseen = first_arrivals.join(counted, "invoice_id", "left_anti")
+        in_buckets = first_arrivals.repartition(store.n_buckets("counted_ids"), "invoice_id")
+        unseen = in_buckets.join(store.read_bucketed("counted_ids"), "invoice_id", "left_anti")
         _count_in(store, materialize(unseen.select("invoice_id", "vendor", "category", "amount_czk")))
 
     update_store(batches, store_dir, update)
@@ -56,7 +56,7 @@ def _count_in(store: TableStore, invoices: DataFrame) -> None:
         categories = _pool_moments(categories.unionByName(store.read("category_moments")))
     run_together(
         invoices.sparkSession,
-        lambda: store.append("counted_ids", invoices.select("invoice_id")),
+        lambda: upsert(store, "counted_ids", invoices.select("invoice_id"), ["invoice_id"]),
         lambda: store.replace("vendor_counts", vendors),
         lambda: store.replace("category_moments", categories),
     )

@@ -8,7 +8,7 @@ from tallyhawk.operators.review import QUEUE_LENGTH, queue_head
 from tallyhawk.operators.scoring import Bundle, score_invoices
 from tallyhawk.schemas import QUEUE, ddl
 from tallyhawk.sources.store import TableStore
-from tallyhawk.sources.upserts import read_current, upsert
+from tallyhawk.sources.upserts import upsert
 from tallyhawk.streaming.landing import PROGRESS, update_store
 
 SCORES = {"batch_date": "date", **QUEUE, "is_flagged": "int"}
@@ -36,7 +36,7 @@ def refresh_standing_queue(runs: DataFrame, store_dir: str, length: int = QUEUE_
     """
 
     def update(store: TableStore, rows: DataFrame) -> None:
-        upsert(store, "latest", latest_rows(rows, ["invoice_id"], ["run_date"]), ["run_date"])
-        store.replace("queue", queue_head(read_current(store, "latest"), length=length).select("rank", *rows.columns))
+        latest = upsert(store, "latest", latest_rows(rows, ["invoice_id"], ["run_date"]), ["run_date"])
+        store.replace("queue", queue_head(latest, length=length).select("rank", *rows.columns))
 
     update_store(runs.select("run_date", *QUEUE), store_dir, update)

@@ -1,4 +1,4 @@
-"""Planted anomalies, duplicates, new ids and drawn invoices."""
+"""Planted anomalies, duplicates and new ids."""
 
 from collections import Counter
 from datetime import date
@@ -6,7 +6,6 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tallyhawk.functions.signals import HOLIDAYS_2025
 from tallyhawk.operators import planting
 from tallyhawk.operators.profiling import sample_invoices
 from tallyhawk.queries import planting as queries
@@ -99,31 +98,6 @@ def test_a_smaller_sample_is_the_start_of_a_larger_one(spark, small_dir, ledger)
     assert column(sample_invoices(reordered, 1, seed=1), "invoice_id") != [sample[0].invoice_id]
 
 
-def test_drawn_invoices_follow_their_profiles(spark):
-    schema = {"vendor": "string", "category": "string", "amount_mean": "double", "amount_std": "double"}
-    profiles = [dict(zip(schema, row, strict=True)) for row in [("Big", "a", 5e4, 4e3), ("Small", "b", 500.0, 100.0)]]
-    drawn = planting.expand_profiles(table(spark, schema, profiles), 20_000).toArrow().to_pandas()
-    big, small = (drawn[drawn.vendor == vendor].amount_czk for vendor in ("Big", "Small"))
-    assert drawn.invoice_id.is_unique and len(big) + len(small) == 20_000
-    assert (len(big), big.mean(), big.std()) == pytest.approx((10_000, 5e4, 4e3), rel=0.03)
-    assert small.min() == 500 and drawn.po_number.isna().mean() == pytest.approx(0.05, abs=0.01)
-    assert all(has_usual_term(row) for row in drawn.to_dict("records"))
-    year = map(date.fromordinal, range(date(2025, 1, 1).toordinal(), date(2026, 1, 1).toordinal()))
-    assert set(drawn.issued_on) == {day for day in year if day.weekday() < 5 and day not in HOLIDAYS_2025}
-
-
-def test_invoices_are_drawn_for_the_ledgers_own_vendors(spark, as_if_huge, hostile_dir):
-    rows, drawn = read_table(spark, hostile_dir, "invoices"), queries.invoices_from_profiles(spark, hostile_dir)
-    assert drawn.join(rows, ["vendor", "category"], "left_semi").count() == rows.count()
-
-
-def test_a_labelled_ledger_has_all_six_kinds(spark, small_dir, ledger):
-    rows = records(queries.labelled_evaluation_ledger(spark, small_dir))
-    kinds = Counter(row["anomaly_type"] for row in rows if row["is_anomaly"] == 1)
-    assert kinds.keys() == {*planting.MUTATIONS, "duplicate"} and kinds.total() == len(ledger) * 3 // 100
-    assert len({row["invoice_id"] for row in rows}) == len(rows) == len(ledger) + kinds["duplicate"]
-
-
 def test_every_planted_kind_scores_above_the_untouched_rows(spark, small_dir, ledger):
     by_kind = {row.kind: row for row in queries.planted_anomaly_recall(spark, small_dir).collect()}
     n_rows = sum(row["is_anomaly"] != 1 for row in ledger.values())

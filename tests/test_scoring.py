@@ -1,16 +1,19 @@
 """Scoring with several published models at once."""
 
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhawk.operators import scoring
 from tallyhawk.operators.features import COMPACT, FULL, add_features, add_features_side_by_side
-from tallyhawk.operators.forest import MAX_INDEXED_FORESTS
+from tallyhawk.operators.forest import MAX_FORESTS_AT_ONCE
 from tallyhawk.operators.lookups import fit_lookups
-from tallyhawk.operators.scoring import add_raw_score, predict_vectors
+from tallyhawk.operators.scoring import Models, add_raw_score, predict_vectors, score_with_live_model
+from tallyhawk.plans.evaluation import backtest_models
 from tallyhawk.schemas import FEATURES
-from tallyhawk.sources.bundles import read_newest_bundle
+from tallyhawk.sources.bundles import read_models, read_newest_bundle
 from tallyhawk.sources.tables import read_table
 from tests.support import assert_same_rows, column, records
 
@@ -20,20 +23,52 @@ def bundle(spark, hostile_dir):
     return read_newest_bundle(spark, hostile_dir)
 
 
-def test_more_versions_than_a_task_keeps_indexed_each_score_their_own_requests(spark, bundle):
-    n_versions = MAX_INDEXED_FORESTS + 2
-    bundles = [replace(bundle, version=f"{i}", forest=bundle.forest.trees(i, i + 1)) for i in range(n_versions)]
-    rows = spark.range(3 * n_versions, numPartitions=1).withColumns({name: F.lit(1.0) for name in FEATURES})
-    requests = rows.selectExpr(
-        "id", f"string(id % {n_versions}) AS model_version", f"array({', '.join(FEATURES)}) AS feature_values"
-    )
-    alone = [add_raw_score(rows, each.forest).first().raw_score for each in bundles]
-    assert len(set(alone)) > 1
-    assert column(predict_vectors(requests, bundles), "raw_score", order="id") == alone * 3
+@pytest.fixture
+def loads():
+    return []
+
+
+@pytest.fixture
+def daily_models(bundle, loads):
+    """300 versions of one tree each, published on the first 300 days of 1970, that note in `loads` what is loaded."""
+
+    def load(versions):
+        loads.append(list(versions))
+        return [replace(bundle, version=v, forest=bundle.forest.trees(int(v) % 97, int(v) % 97 + 1)) for v in versions]
+
+    return Models({f"{day:03d}": datetime(1970, 1, 1, tzinfo=UTC) + timedelta(day) for day in range(300)}, load)
+
+
+def test_of_many_versions_only_those_named_are_loaded_a_few_at_a_time(spark, daily_models, loads):
+    named = [f"{29 * i:03d}" for i in range(MAX_FORESTS_AT_ONCE + 2)]
+    rows = [(i, version, [1.0] * len(FEATURES)) for i, version in enumerate([*named, *named, "unknown", None])]
+    requests = spark.createDataFrame(rows + rows[:3], "id long, model_version string, feature_values array<double>")
+    predicted = column(predict_vectors(requests, daily_models), "raw_score", order="id")
+    assert sum(loads, []) == named and max(map(len, loads)) == MAX_FORESTS_AT_ONCE
+
+    ones = spark.range(1).withColumns({name: F.lit(1.0) for name in FEATURES})
+    alone = [add_raw_score(ones, each.forest).first().raw_score for each in daily_models.load(named)]
+    assert len(set(alone)) > 1 and predicted == [*alone, *alone, None, None]
+
+
+def test_the_live_model_is_the_newest_one_published_by_that_instant(spark, daily_models):
+    day = 86_400 * 10**6
+    moments = spark.createDataFrame([(-1,), (0,), (7 * day - 1,), (7 * day,), (999 * day,)], "micros long")
+    rows = moments.withColumns({"at": F.timestamp_micros("micros"), **{name: F.lit(1.0) for name in FEATURES}})
+    decided = score_with_live_model(rows, daily_models, "at", scorable=F.col("micros") != 0).orderBy("micros").collect()
+    assert [row.model_version for row in decided] == [None, "000", "006", "007", "299"]
+    assert [row.raw_score is not None for row in decided] == [False, False, True, True, True]
+
+
+def test_a_backtest_in_groups_equals_one_of_all_versions_at_once(spark, hostile_dir, monkeypatch):
+    ledger, models = read_table(spark, hostile_dir, "invoices"), read_models(spark, hostile_dir)
+    at_once = records(backtest_models(ledger, models))
+    monkeypatch.setattr(scoring, "MAX_FORESTS_AT_ONCE", 2)
+    assert_same_rows(records(backtest_models(ledger, models)), at_once)
 
 
 def test_without_any_model_every_request_is_refused(spark, hostile_dir):
-    refused = predict_vectors(read_table(spark, hostile_dir, "inference_requests"), [])
+    refused = predict_vectors(read_table(spark, hostile_dir, "inference_requests"), Models.of([]))
     assert refused.select("status", "prediction").distinct().collect() == [("unknown_model", None)]
 
 

@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, batches, column, invoices, queue, re
 
 @pytest.fixture(scope="module")
 def bundle(spark, tiny_dir):
-    return replace(bundles.read_all_bundles(spark, tiny_dir)[0], feature_set=COMPACT, training={"params": {"seed": 7}})
+    models = bundles.read_models(spark, tiny_dir)
+    return replace(*models.load([min(models.published)]), feature_set=COMPACT, training={"params": {"seed": 7}})
 
 
 def test_a_store_shows_only_committed_writes(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Small batches wait beside a table, large ones rewrite it, and readers cannot tell the difference."""
+"""Batches are merged when they are written, without shuffling the table, and reading is a plain scan."""
 
 import random
 
@@ -7,6 +7,7 @@ import pytest
 from tallyhawk.sources import upserts
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
+from tests.event_log import recorded_work
 from tests.support import physical_plan, stopped_before_commit, table
 
 ROW = {"invoice_id": "string", "day": "int", "note": "string"}
@@ -32,45 +33,56 @@ def small_batch(spark, *rows):
 
 
 def current_rows(spark, path):
-    rows = upserts.read_current(TableStore(spark, str(path)), "t").collect()
+    rows = TableStore(spark, str(path)).read("t").collect()
     by_id = {row.invoice_id: (row.day, row.note) for row in rows}
     assert len(by_id) == len(rows)
     return by_id
 
 
-def test_any_run_of_batches_gives_what_a_plain_loop_gives(spark, any_scale, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_PENDING_BATCHES", 3)
-    rng, expected, rewrites = random.Random(0), current_rows(spark, tmp_path), []
+def test_any_run_of_batches_gives_what_a_plain_loop_gives(spark, any_scale, store, tmp_path):
+    rng, expected = random.Random(0), current_rows(spark, tmp_path)
     for batch_no in range(6):
         ids = rng.sample(["0", "1", "2", "new", "New", ""], 4)
         batch = [(invoice_id, rng.choice([None, 4, 5, 5, 6]), rng.choice([None, f"{batch_no}"])) for invoice_id in ids]
         for invoice_id, day, note in batch:
             if invoice_id not in expected or (day or 0) >= (expected[invoice_id][0] or 0):
                 expected[invoice_id] = (day, note)
-        files_before = store.paths("t")
         upserts.upsert(store, "t", small_batch(spark, *batch), ["day"])
         store.commit()
-        rewrites.append(store.paths("t") != files_before)
         assert current_rows(spark, tmp_path) == expected
-    assert rewrites == [False, False, False, True, False, False]
 
 
-def test_a_large_batch_rewrites_the_table_together_with_what_was_pending(spark, store):
-    upserts.upsert(store, "t", small_batch(spark, ("0", 9, "pending")), ["day"])
+def test_the_files_hold_the_whole_table_after_a_batch_of_any_size(spark, store):
+    upserts.upsert(store, "t", small_batch(spark, ("0", 9, "small")), ["day"])
+    assert dict(spark.read.parquet(*store.paths("t")).groupBy("day").count().collect()) == {5: N_STORED - 1, 9: 1}
     upserts.upsert(store, "t", numbered_rows(spark, N_STORED // 2, day=6), ["day"])
     plain_parquet = spark.read.parquet(*store.paths("t"))
     assert dict(plain_parquet.groupBy("day").count().collect()) == {5: N_STORED // 2, 6: N_STORED // 2 - 1, 9: 1}
 
 
-def test_stored_rows_pass_a_few_pending_changes_without_a_shuffle(spark, store):
-    upserts.upsert(store, "t", small_batch(spark, ("0", 9, "pending")), ["day"])
-    assert "BroadcastHashJoin LeftAnti" in physical_plan(upserts.read_current(store, "t"))
+def test_a_merge_shuffles_only_the_batch_and_keeps_one_file_per_bucket(spark, as_if_huge, store):
+    batch = numbered_rows(spark, 300, day=6)
+    with recorded_work(spark) as work:
+        merged = upserts.upsert(store, "t", batch, ["day"])
+    assert work.shuffled_rows == 300
+    assert len(merged.inputFiles()) == store.n_buckets("t") > 1
 
 
-def test_a_filter_on_the_id_reaches_the_stored_files(spark, as_if_huge, store):
-    upserts.upsert(store, "t", small_batch(spark, ("0", 9, "pending")), ["day"])
-    plan = physical_plan(upserts.read_current(store, "t").where("invoice_id = '7'"))
-    assert plan.count("EqualTo(invoice_id,7)") == plan.count("PushedFilters") == 2
+def test_a_filtered_read_is_a_scan_with_the_filter_pushed_down(spark, as_if_huge, store):
+    upserts.upsert(store, "t", small_batch(spark, ("0", 9, "changed")), ["day"])
+    plan = physical_plan(store.read("t").where("note = 'changed'"))
+    assert "EqualTo(note,changed)" in plan and "Exchange" not in plan
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, f"{tmp_path}/it's 100%")
+    upserts.upsert(store, "t", numbered_rows(spark, 2_000, day=5), ["day"])
+    assert store.n_buckets("t") == 1
+    monkeypatch.setattr(upserts, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(upserts, "MAX_BUCKET_BYTES", 50_000)
+    for day in (6, 7):
+        merged = upserts.upsert(store, "t", numbered_rows(spark, 500, day), ["day"])
+    assert store.n_buckets("t") > 2 and dict(merged.groupBy("day").count().collect()) == {5: 1_500, 7: 500}
 
 
 def test_changes_that_are_ordered_by_other_columns_are_refused(spark, store):
@@ -78,16 +90,25 @@ def test_changes_that_are_ordered_by_other_columns_are_refused(spark, store):
         upserts.upsert(store, "t", small_batch(spark, ("0", 9, "later")), ["note"])
 
 
-def test_compaction_changes_no_row_and_is_safe_to_stop(spark, store, tmp_path):
-    upserts.upsert(store, "t", small_batch(spark, ("0", 9, "corrected"), ("new", 1, None)), ["day"])
-    store.commit()
+def test_a_stopped_merge_leaves_the_previous_table(spark, store, tmp_path):
+    expected = current_rows(spark, tmp_path)
+    with stopped_before_commit():
+        upserts.upsert(store, "t", small_batch(spark, ("0", 9, "corrected"), ("new", 1, None)), ["day"])
+        store.commit()
+    assert current_rows(spark, tmp_path) == expected and spark.catalog.listTables() == []
+
+
+def test_compaction_changes_no_row_and_is_safe_to_stop(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for invoice_id in "ab":
+        store.append("t", small_batch(spark, (invoice_id, 1, None)))
+        store.commit()
     expected = current_rows(spark, tmp_path)
 
     with stopped_before_commit():
-        upserts.compact_all(TableStore(spark, str(tmp_path)))
-    assert current_rows(spark, tmp_path) == expected
-    upserts.compact_all(store)
+        TableStore(spark, str(tmp_path)).compact()
     assert current_rows(spark, tmp_path) == expected
-    assert spark.read.parquet(*store.paths("t")).count() == N_STORED + 1
-    # The old table, its pending changes, and what the stopped run wrote.
+    store.compact()
+    assert current_rows(spark, tmp_path) == expected and len(store.paths("t")) == 1
+    # The two appended folders, and what the stopped run wrote.
     assert len(store.superseded_paths()) == 3
