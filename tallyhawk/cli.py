@@ -28,7 +28,7 @@ from tallyhawk.sources.ledgers import read_batches, read_ledger
 from tallyhawk.sources.store import TableStore
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups, refresh_snapshot
-from tallyhawk.streaming.landing import read_landing
+from tallyhawk.streaming.landing import read_csv_landing, read_landing
 from tallyhawk.streaming.scoring import refresh_standing_queue, score_arrivals
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -40,10 +40,11 @@ OPTIONS = {
     "exports": {"required": True, "help": "a raw CSV export, or a folder of them"},
     "ledger": {"required": True, "help": f"the invoice history, one row per id: {INVOICES_HELP}"},
     "batches": {"required": True, "help": f"the new invoices: {INVOICES_HELP}"},
-    "batch-date": {"type": date.fromisoformat, "help": "the date of invoices without a batch_date; by default today"},
+    "batch-date": {"type": date.fromisoformat, "help": "for invoices without a batch_date or a dated file name"},
     "models": {"required": True, "help": "a folder of published versions of one model"},
     "lookups": {"help": "the output of stream-lookups, to use instead of counting the ledger again"},
-    "landing": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "landing": {"required": True, "help": "the folder in which files arrive"},
+    "format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "the format of the batch files"},
     "requests": {"required": True, "help": "the requests, as Parquet"},
     "feature-store": {"required": True, "help": "the folder of a feature store"},
     "feature-log": {"required": True, "help": "the pushed feature rows, as Parquet"},
@@ -197,10 +198,10 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(queries.catalog()[args.query](spark, args.tables), args.output)
 
 
-@command("landing", "models", "version")
+@command("landing", "format", "models", "version")
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the batch files that have landed since the last run."""
-    score_arrivals(read_landing(spark, args.landing, BATCH), args.output, load_bundle(spark, args.models, args.version))
+    score_arrivals(_landed_batches(spark, args), args.output, load_bundle(spark, args.models, args.version))
 
 
 @command("landing", "queue-length")
@@ -209,10 +210,10 @@ def stream_queue(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_standing_queue(read_landing(spark, args.landing, SCORED_QUEUE), args.output, args.queue_length)
 
 
-@command("landing")
+@command("landing", "format")
 def stream_duplicates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise alerts for possible double payments among the batch files that have landed."""
-    alert_on_duplicates(read_landing(spark, args.landing, BATCH), args.output)
+    alert_on_duplicates(_landed_batches(spark, args), args.output)
 
 
 @command("landing")
@@ -221,10 +222,10 @@ def stream_features(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_snapshot(read_landing(spark, args.landing, FEATURE_LOG), args.output)
 
 
-@command("landing", "ledger")
+@command("landing", "format", "ledger")
 def stream_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the batch files that have landed to the next training run's lookups."""
-    refresh_lookups(read_landing(spark, args.landing, BATCH), args.output, read_ledger(spark, args.ledger))
+    refresh_lookups(_landed_batches(spark, args), args.output, read_ledger(spark, args.ledger))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -260,6 +261,10 @@ def _batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_batches(spark, args.batches, args.batch_date or date.today())
 
 
+def _landed_batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_csv_landing(spark, args.landing) if args.format == "csv" else read_landing(spark, args.landing, BATCH)
+
+
 def _deliver(result: DataFrame, output_dir: str) -> None:
     """Write a result as Parquet to a folder that does not exist yet, and show its first rows."""
     result.write.parquet(output_dir)

@@ -6,73 +6,94 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.sources.export_files import Exports
+from tallyhawk.schemas import INVOICE
+from tallyhawk.session import run_together
+from tallyhawk.sources import raw_exports
+from tallyhawk.sources.export_files import BLOCK, IS_HEADER, Exports, number_lines
 from tallyhawk.sources.ledgers import STAGED
-from tallyhawk.sources.raw_exports import ACCEPTED_COLUMNS, REJECTED_COLUMNS, parse_records, rejected_records
+from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-FILES = "files"
+OTHER_LINES = "other_lines"
+BLOCKS = "blocks"
 
 
 @dataclass(frozen=True)
 class StagedExports:
-    """The stored tables of a staging folder: accepted `invoices`, the `quarantine` and one row per source file."""
+    """A staging folder: accepted records, rejected ones, and counts and checksums for each block of each file."""
 
-    invoices: DataFrame
-    quarantine: DataFrame
-    files: DataFrame
+    store: TableStore
+
+    @property
+    def invoices(self) -> DataFrame:
+        """The accepted records with their place."""
+        return number_lines(self.store.read(STAGED), self.store.read(BLOCKS)).select(*raw_exports.ACCEPTED_COLUMNS)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The rejected lines with their place and problem."""
+        return number_lines(self.store.read(QUARANTINE), self.store.read(BLOCKS)).select(*raw_exports.REJECTED_COLUMNS)
 
     def account(self) -> DataFrame:
         """Per file, even an empty one, its records and how many of them were staged, rejected and labelled."""
-        stored = self.invoices.unionByName(self.quarantine, allowMissingColumns=True)
-        return (
-            stored.unionByName(self.files, allowMissingColumns=True)
-            .groupBy("file_name")
-            .agg(
-                F.count("line_no").alias("n_records"),
-                F.count("invoice_id").alias("n_staged"),
-                F.count("problem").alias("n_rejected"),
-                F.count("is_anomaly").alias("n_labelled"),
-            )
-        )
+        totals = (F.sum(name).alias(name) for name in ("n_records", "n_staged", "n_rejected", "n_labelled"))
+        return self.store.read(BLOCKS).groupBy("file_name").agg(*totals)
 
 
 def stage_exports(exports: Exports, staging_dir: str) -> StagedExports:
     """Bring a staging folder up to date with the exports. Running it again, or after a stop, stages nothing twice.
 
-    Files are recognised by their fingerprints. If all are known nothing is parsed; if files were only added, just
-    those are; if one changed or went away, everything is staged afresh.
+    A first run reads the text once. Later, files are recognised by their checksums. If all are known nothing is parsed;
+    if files were only added, just those are; if one changed or went away, everything is staged afresh. Fields are read
+    by position, and a header that puts them in another order is refused.
     """
     store = TableStore(exports.spark, staging_dir)
-    known = store.get(FILES)
-    current = store.replace(FILES, exports.fingerprints())
-    if known is None or not known.subtract(current).isEmpty():
-        log.info("staging all exports in %s", staging_dir)
-        _stage(store, exports.lines_of(current), append=False)
-    elif not (added := current.subtract(known)).isEmpty():
-        log.info("staging the added exports in %s", staging_dir)
-        _stage(store, exports.lines_of(added), append=True)
-    else:
+    added = _added_files(store, exports) if BLOCKS in store else None
+    if added is not None and added.isEmpty():
         log.info("the exports are already staged in %s", staging_dir)
-    store.commit()
-    return StagedExports(store.read(STAGED), store.read(QUARANTINE), current)
+    else:
+        log.info("staging %s exports in %s", "all" if added is None else "the added", staging_dir)
+        _stage(store, exports.read(added), append=added is not None)
+        store.commit()
+    return StagedExports(store)
 
 
 def quarantine_rejects(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     """Validate the exports' lines without staging them: store the unreadable records and return them as stored."""
     store = TableStore(lines.sparkSession, quarantine_dir)
-    rejects = store.replace(QUARANTINE, rejected_records(parse_records(lines)))
+    rejects = store.replace(QUARANTINE, raw_exports.rejected_records(raw_exports.parse_records(lines)))
     store.commit()
     return rejects
 
 
+def _added_files(store: TableStore, exports: Exports) -> DataFrame | None:
+    """The files that are not staged yet, or None if a staged one has changed or gone."""
+    known = store.read(BLOCKS).groupBy("file_name").agg(F.bit_xor("checksum"))
+    current = materialize(exports.checksums())
+    return current.subtract(known) if known.subtract(current).isEmpty() else None
+
+
 def _stage(store: TableStore, lines: DataFrame, *, append: bool) -> None:
-    """Parse each line once, and store it as typed columns or, if it is unreadable, as it stood."""
-    is_readable = F.isnull("problem")
-    records = parse_records(lines).withColumns(
-        {"table": F.when(is_readable, STAGED).otherwise(QUARANTINE), "line": F.when(~is_readable, F.col("line"))}
+    """Parse each line once, store it as typed columns or else as it stood, and count what was stored."""
+    place = (*BLOCK, "position")
+    tables = {STAGED: (*place, *INVOICE), QUARANTINE: (*place, "line", "problem"), OTHER_LINES: (*place, "line")}
+    table = F.when(~F.col("is_record"), OTHER_LINES).when(F.isnull("problem"), STAGED).otherwise(QUARANTINE)
+    parsed = raw_exports.parse_for_storage(lines).withColumn("table", table)
+    is_staged = F.col("table") == STAGED
+    written = store.split(parsed, "table", tables, append=append)
+    blocks = written.groupBy(*BLOCK).agg(
+        F.count("*").alias("n_lines"),
+        F.count_if("is_record").alias("n_records"),
+        F.count_if(is_staged).alias("n_staged"),
+        F.count_if(F.col("table") == QUARANTINE).alias("n_rejected"),
+        F.count_if(is_staged & F.isnotnull("is_anomaly")).alias("n_labelled"),
+        F.bit_xor("stamp").alias("checksum"),
+    )
+    run_together(
+        store.spark,
+        lambda: (store.append if append else store.replace)(BLOCKS, blocks),
+        lambda: raw_exports.refuse_reordered_headers(store.read(OTHER_LINES).where(IS_HEADER)),
     )
-    store.split(records, "table", {STAGED: ACCEPTED_COLUMNS, QUARANTINE: REJECTED_COLUMNS}, append=append)

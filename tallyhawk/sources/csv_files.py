@@ -1,17 +1,17 @@
 """Headered CSV that reads back without loss, except that empty text comes back as null."""
 
 import uuid
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.schemas import Schema, ddl
 from tallyhawk.sources.files import Folder
-from tallyhawk.sources.store import TableStore
 
 QUEUE_FILE_PREFIX = "review_queue_"
-EXPORT_NOTE = "export_folder"
+LATEST_EXPORT = "latest"
+EARLIER_EXPORTS = "_earlier"
 
 # Naming the line separator stops the reader from rewriting the line breaks inside quoted fields.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -32,23 +32,18 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> Data
 
 
 def export_csv(rows: DataFrame, export_dir: str) -> str:
-    """Export a table, one file per partition, in place of the previous export. Returns the folder of the files.
+    """Export a table, one file per partition, to `<export_dir>/latest`, and return that path.
 
-    The previous export stays current until this one is complete; `current_export` tells which one is.
+    The folder only ever holds one complete export. The previous one stays in it until this one is written, and is then
+    moved to `_earlier`, which Hadoop-based readers pass over, for a retention job to remove.
     """
-    store = TableStore(rows.sparkSession, export_dir)
-    folder = f"export-{store.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-    rows.write.options(**_WRITE_OPTIONS).csv(f"{export_dir}/{folder}")
-    store.commit(**{EXPORT_NOTE: folder})
-    return f"{export_dir}/{folder}"
-
-
-def current_export(spark: SparkSession, export_dir: str) -> str:
-    """The folder with the files of the latest complete `export_csv`."""
-    store = TableStore(spark, export_dir)
-    if EXPORT_NOTE not in store.notes:
-        raise FileNotFoundError(f"nothing has been exported to {export_dir}")
-    return f"{export_dir}/{store.notes[EXPORT_NOTE]}"
+    folder = Folder(rows.sparkSession, export_dir)
+    with folder.staging() as draft:
+        rows.write.options(**_WRITE_OPTIONS).csv(folder.child(draft))
+        if folder.exists(LATEST_EXPORT):
+            folder.rename(LATEST_EXPORT, f"{EARLIER_EXPORTS}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        folder.rename(draft, LATEST_EXPORT)
+    return folder.child(LATEST_EXPORT)
 
 
 def write_queue_files(queues: DataFrame, day: str, schema: Schema, queue_dir: str) -> list[str]:

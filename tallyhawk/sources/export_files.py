@@ -1,17 +1,31 @@
-"""Where the lines of raw exports come from: the files themselves, or a table that already holds their lines."""
+"""Where the lines of raw exports come from: the files themselves, or a table that already holds their lines.
 
+A large file is read in blocks by several tasks, none of which knows how many lines came before. A line is therefore
+placed by its `file_name`, its `block` and its `position` there, from 1. `number_lines` turns that into a line number
+once the blocks have been counted, so the text is read only once.
+"""
+
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.joins import join_lookup
-from tallyhawk.sources.scratch import materialize
+from tallyhawk.sources.files import Folder
+
+BLOCK = ("file_name", "block")
+IS_HEADER = "block = 0 AND position = 1"
+# The `value` of Spark's text reader, when lines are split at line feeds only.
+TEXT_LINE = r"regexp_replace(value, r'\r\z', '') AS line"
 
-# Spark reports file names escaped as in a URL, except that a plus sign stands for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 _MODIFIED_AT = "unix_micros(_metadata.file_modification_time)"
+_FILE_CHECKSUM = f"xxhash64(_metadata.file_size, {_MODIFIED_AT})"
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 class Exports(Protocol):
@@ -21,35 +35,58 @@ class Exports(Protocol):
     def spark(self) -> SparkSession:
         """The session that reads them."""
 
-    def fingerprints(self) -> DataFrame:
-        """One row per `file_name`, with further columns that change whenever the file does."""
+    def checksums(self) -> DataFrame:
+        """One row per `file_name`, with a `checksum` that changes whenever the file does."""
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """The `file_name`, `line_no` and `line` of the files that some rows of `fingerprints` stand for."""
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """Each `line` with its place, of all files or of those named. A file's `stamp`s XOR to its checksum."""
 
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """A CSV file, a folder of them or a glob. Files are told by size and time, so known ones are not even opened."""
+    """A CSV file, a folder of them or a glob. Files are told by size and time, so known ones are not even opened.
+
+    A file's name is its path below the folder, or below the part of the glob before the first wildcard.
+    """
 
     spark: SparkSession
     path: str
 
-    def fingerprints(self) -> DataFrame:
+    def checksums(self) -> DataFrame:
         """The listing of the folder."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        files = listing.selectExpr(_FILE_NAME, "length", f"{_MODIFIED_AT} AS modified_at").groupBy("file_name")
-        return files.agg(F.sum("length").alias("length"), F.min("modified_at").alias("modified_at"))
+        return self._listing().select("file_name", "checksum")
+
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """Of the other files, those older than all that are named are not opened."""
+        text = self.spark.read.text(self.path, lineSep="\n")
+        if files is not None:
+            (oldest,) = self._listing().join(files, "file_name", "left_semi").agg(F.min("modified_at")).first()
+            text = text.where(F.expr(_MODIFIED_AT) >= oldest)
+        lines = text.select(
+            self._file_name(),
+            F.col("_metadata.file_block_start").alias("block"),
+            _position_in_run(F.xxhash64("_metadata.file_path", "_metadata.file_block_start")).alias("position"),
+            F.expr(TEXT_LINE),
+            F.expr(_FILE_CHECKSUM).alias("stamp"),
+        )
+        return _only_of(lines.withColumn("stamp", F.expr(f"if({IS_HEADER}, stamp, 0)")), files)
+
+    def _listing(self) -> DataFrame:
+        details = (F.expr(f"{_MODIFIED_AT} AS modified_at"), F.expr(f"{_FILE_CHECKSUM} AS checksum"))
+        return self.spark.read.format("binaryFile").load(self.path).select(self._file_name(), *details)
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """Read the files that are no older than the oldest one wanted, and keep the lines of those wanted."""
-        (oldest,) = files.agg(F.min("modified_at")).first()
-        return _only_of(read_export_lines(self.spark, self.path, modified_since=oldest), files)
+    def _file_name(self) -> Column:
+        """Spark reports paths escaped as in a URL, except that a plus sign stands for itself."""
+        pattern = re.sub(_SCHEME_AND_HOST, "", Folder(self.spark, self.path).uri)
+        root = re.match(r"[^*?\[{]*/", f"{pattern}/")[0]
+        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        below_root = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
+        return F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index(path, "/", -1)).alias("file_name")
 
 
 @dataclass(frozen=True)
 class ExportTable:
-    """Exports that have been loaded as a table of `file_name`, `line_no` and `line`."""
+    """Exports that have been loaded as a table of `file_name`, `line_no` and `line`. Each file is one block."""
 
     lines: DataFrame
 
@@ -58,40 +95,40 @@ class ExportTable:
         """The table's session."""
         return self.lines.sparkSession
 
-    def fingerprints(self) -> DataFrame:
+    def checksums(self) -> DataFrame:
         """A checksum of each file's lines."""
-        return self.lines.groupBy("file_name").agg(F.expr("bit_xor(xxhash64(line_no, line)) AS checksum"))
+        return self.read().groupBy("file_name").agg(F.bit_xor("stamp").alias("checksum"))
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """The table's rows of the files wanted."""
-        return _only_of(self.lines, files)
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """The table's rows."""
+        placed = ("file_name", "0L AS block", "line_no AS position", "line", "xxhash64(line_no, line) AS stamp")
+        return _only_of(self.lines.selectExpr(*placed), files)
 
 
-def read_export_lines(spark: SparkSession, path: str, *, modified_since: int | None = None) -> DataFrame:
-    """The lines of a CSV file, or of a folder of them, as `file_name`, `line_no` and `line`.
+def number_lines(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add each row's `line_no`, given the `n_lines` of all blocks. Spark skips the join if the number goes unused."""
+    before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_lines")
+    offsets = blocks.withColumn("before", before).groupBy(*BLOCK).agg(F.max("before").alias("before"))
+    return rows.join(offsets, list(BLOCK), "left").selectExpr(*rows.columns, "before + position AS line_no")
 
-    Large files are read in blocks. Lines are counted within each block, and the blocks' sizes give the offsets.
-    Files last changed before `modified_since`, in microseconds of Unix time, are skipped.
-    """
-    text = spark.read.text(path, lineSep="\n")
-    if modified_since is not None:
-        text = text.where(F.expr(_MODIFIED_AT) >= modified_since)
-    # Positions depend on how the files were divided among tasks, so they are stored before they are used twice.
-    in_blocks = materialize(
-        text.selectExpr(
-            _FILE_NAME,
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            r"regexp_replace(value, r'\r\z', '') AS line",
-        )
-    )
-    blocks = in_blocks.groupBy("file_path", "block").agg(F.max("position").alias("last"), F.count("*").alias("n"))
-    lines_through_block = F.sum("n").over(Window.partitionBy("file_path").orderBy("block"))
-    offsets = blocks.select("file_path", "block", (lines_through_block - F.col("last")).alias("offset"))
-    numbered = join_lookup(in_blocks, offsets, ["file_path", "block"], row_id="position")
-    return numbered.selectExpr("file_name", "position + offset AS line_no", "line")
+
+def _position_in_run(key: Column) -> Column:
+    """Count a task's rows from 1, starting again wherever the key changes. No built-in does so without a shuffle."""
+
+    @F.arrow_udf("long")
+    def positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_position = 0, 0
+        for batch in batches:
+            keys, places = batch.to_numpy(), np.arange(len(batch))
+            starts = np.where(np.diff(keys, prepend=last_key) != 0, places, -last_position)
+            counted = places - np.maximum.accumulate(starts) + 1
+            last_key, last_position = keys[-1], counted[-1]
+            yield pa.array(counted)
+
+    return positions.asNondeterministic()(key)
 
 
-def _only_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return join_lookup(lines, files.select("file_name"), ["file_name"], "left_semi", row_id="line_no")
+def _only_of(lines: DataFrame, files: DataFrame | None) -> DataFrame:
+    if files is None:
+        return lines
+    return join_lookup(lines, files.select("file_name"), ["file_name"], "left_semi", row_id="position")

@@ -1,17 +1,21 @@
 """Reading invoices from wherever a user or an earlier job has put them."""
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.schemas import BATCH, INVOICE, INVOICE_FIELDS, Schema
-from tallyhawk.sources.csv_files import EXPORT_NOTE, current_export, read_csv
-from tallyhawk.sources.raw_exports import PLACE, read_exports
+from tallyhawk.sources.csv_files import LATEST_EXPORT, read_csv
+from tallyhawk.sources.files import Folder
+from tallyhawk.sources.raw_exports import read_exports
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # The names under which the jobs store invoices.
 HISTORY = "history"
 STAGED = "invoices"
@@ -21,18 +25,29 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Invoices with the columns of `schemas.INVOICE`; labels that the source lacks are null.
 
     The path is raw CSV if it ends in `.csv` (globs work), the output of a job that stored invoices (a merged history,
-    staged exports or a CSV export), or else Parquet. Raw and staged exports may repeat an id; its last record counts,
-    going by file name and line.
+    staged exports or a CSV export), or else Parquet. Raw CSV is read by the names in its header. Raw and staged exports
+    may repeat an id; its last record counts, going by file name and line, and a warning says how many did not.
     """
-    return conform(_read_invoices(spark, path), INVOICE)
+    invoices, order_in_file = _read_invoices(spark, path)
+    return conform(_last_records(invoices, order_in_file) if order_in_file else invoices, INVOICE)
 
 
 def read_batches(spark: SparkSession, path: str, default_date: date) -> DataFrame:
-    """Like `read_ledger`, with a `batch_date`. Invoices that have none get the default."""
-    batches = conform(_read_invoices(spark, path), BATCH)
+    """Every row of a source as in `read_ledger`, repeated ids included, with a `batch_date`.
+
+    A CSV file's rows get the date in its name. Invoices that have no date get the default.
+    """
+    invoices, order_in_file = _read_invoices(spark, path)
+    batches = conform(invoices.withColumn("batch_date", date_in_file_name()) if order_in_file else invoices, BATCH)
     return batches.withColumn("batch_date", F.coalesce("batch_date", F.lit(default_date)))
 
 
+def date_in_file_name() -> Column:
+    """The last date like 2026-01-31 or 20260131 in `file_name`, or null."""
+    found = F.regexp_extract("file_name", r".*(?<!\d)((?:19|20)\d\d(-?)\d\d\2\d\d)(?!\d)", 1)
+    return F.regexp_replace(found, r"^(\d{4})(\d\d)", "$1-$2-").try_cast("date")
+
+
 def conform(invoices: DataFrame, schema: Schema = INVOICE) -> DataFrame:
     """Bring another tool's invoices to the declared types, such as decimal amounts to doubles.
 
@@ -52,19 +67,28 @@ def conform(invoices: DataFrame, schema: Schema = INVOICE) -> DataFrame:
     return invoices.selectExpr(*(f"cast({source(name)} AS {sql_type}) AS {name}" for name, sql_type in schema.items()))
 
 
-def _read_invoices(spark: SparkSession, path: str) -> DataFrame:
+def _read_invoices(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The rows and, if they are records of raw exports, the columns that order them within a file."""
     if path.endswith(".csv"):
-        return _last_records(read_exports(spark, path, strict=True))
-    store = TableStore(spark, path)
+        return read_exports(spark, path, strict=True, by_name=True), ["line_no"]
+    store, folder = TableStore(spark, path), Folder(spark, path)
     if HISTORY in store:
-        return store.read(HISTORY)
+        return store.read(HISTORY), []
     if STAGED in store:
-        return _last_records(store.read(STAGED))
-    if EXPORT_NOTE in store.notes:
-        return read_csv(spark, current_export(spark, path), INVOICE)
-    return spark.read.parquet(path)
+        return store.read(STAGED), ["block", "position"]
+    if folder.exists(LATEST_EXPORT):
+        return read_csv(spark, folder.child(LATEST_EXPORT), INVOICE), []
+    return spark.read.parquet(path), []
+
 
+def _last_records(records: DataFrame, order_in_file: list[str]) -> DataFrame:
+    """One record per id, stored so that a job with several passes shuffles them only once.
 
-def _last_records(records: DataFrame) -> DataFrame:
-    """One record per id, stored so that a job with several passes parses and shuffles them only once."""
-    return materialize(latest_rows(records, ["invoice_id"], PLACE))
+    Numbers in file names are compared by value, so that d10.csv comes after d9.csv.
+    """
+    padded = F.regexp_replace(F.regexp_replace("file_name", r"\d+", "0" * 20 + "$0"), r"\d*(\d{20})", "$1")
+    ordered = records.withColumn("file_order", padded)
+    last = materialize(latest_rows(ordered, ["invoice_id"], ["file_order", *order_in_file]).select(*INVOICE))
+    if n_superseded := records.count() - last.count():
+        log.warning("%d records were superseded by a later one with the same invoice_id", n_superseded)
+    return last

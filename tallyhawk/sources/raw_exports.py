@@ -7,9 +7,11 @@ checked and split with built-in expressions. A record may not span lines; `csv_f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.operators.joins import join_skewed
 from tallyhawk.operators.sizing import spread_out
 from tallyhawk.schemas import INVOICE, INVOICE_FIELDS
-from tallyhawk.sources.export_files import read_export_lines
+from tallyhawk.sources.export_files import BLOCK, IS_HEADER, ExportFolder, number_lines
+from tallyhawk.sources.scratch import materialize
 
 # The words that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NaN", "null", "None")
@@ -21,44 +23,64 @@ REJECTED_COLUMNS = (*PLACE, "line", "problem")
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _VALID_TEXT = {"double": r"\A-?\d++(\.\d++)?\z", "date": r"\A(?!0000)\d{4}-\d\d-\d\d\z", "int": r"\A[01]\z"}
+_TIME_OF_DAY = r"[ T]\d\d:\d\d[\d:.Z+-]*\z"
 _PROBLEMS = {"amount_czk": "amount", "issued_on": "date", "due_on": "date", "is_anomaly": "label"}
 
 
-def read_exports(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, *, strict: bool = False, by_name: bool = False) -> DataFrame:
     """The `accepted_records` of a CSV file or of a folder of them.
 
-    Fields are read by position, so strict mode also fails on a header that names other columns or another order.
+    Fields are read by position, so strict mode also fails on a header that names other columns or another order. With
+    `by_name` each file's header says where its columns are; it may have others too, and dates may carry a time.
     """
-    lines = read_export_lines(spark, path)
-    if strict:
-        _require_headers(lines)
-    return accepted_records(parse_records(lines), strict=strict)
+    lines = ExportFolder(spark, path).read()
+    if by_name:
+        headers = materialize(lines.where(IS_HEADER).select("file_name", header_names().alias("header")))
+        _refuse_headers(headers, F.size(F.array_except(F.lit(list(INVOICE_FIELDS)), "header")) > 0)
+        lines = join_skewed(lines, headers, ["file_name"], row_id="position")
+    parsed = materialize(parse_for_storage(lines).drop("header"))
+    if strict and not by_name:
+        _refuse_headers(parsed.where(IS_HEADER), ~is_standard_header())
+    numbered = number_lines(parsed, parsed.groupBy(*BLOCK).agg(F.count("*").alias("n_lines")))
+    return accepted_records(numbered.where("is_record"), strict=strict)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Every record with its place, its `line`, the typed invoice columns and its first `problem`, if any.
+    """`parse_lines` for numbered lines, less those that are no records: each file's header and its empty lines."""
+    return parse_lines(spread_out(lines, "line_no").where("line_no != 1 AND line != ''").select(*PLACE, "line"))
+
+
+def parse_for_storage(lines: DataFrame) -> DataFrame:
+    """`parse_lines` for all lines of `Exports`, with `is_record`. The text of a readable record is left out."""
+    parsed = parse_lines(spread_out(lines, "position").selectExpr("*", f"NOT ({IS_HEADER}) AND line != '' AS is_record"))
+    return parsed.withColumn("line", F.expr("if(is_record AND problem IS NULL, NULL, line)"))
+
 
-    A file's header and its empty lines are not records. The problems are "shape" (stray quotes, or neither 9 nor 11
-    fields), "id", "amount", "date" and "label".
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed invoice columns of each `line` and its first `problem`, if any. Streams work too.
+
+    The problems are "shape" (stray quotes, or neither 9 nor 11 fields), "id", "amount", "date" and "label". If the
+    lines come with the names in their `header`, those give the number and the order of the fields.
     """
+    by_name = "header" in lines.columns
     null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
     unreadable = " ".join(
         f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{problem}'" for name, problem in _PROBLEMS.items()
     )
+    widths = "size(header)" if by_name else f"{len(INVOICE_FIELDS)}, {len(INVOICE)}"
     problem = f"""
-        CASE WHEN n_fields NOT IN ({len(INVOICE_FIELDS)}, {len(INVOICE)}) THEN 'shape'
+        CASE WHEN n_fields NOT IN ({widths}) THEN 'shape'
              WHEN invoice_id IS NULL THEN 'id'
              {unreadable} END"""
-    records = (
-        spread_out(lines, "line_no")
-        .where("line_no != 1 AND line != ''")
-        .select(*PLACE, "line", _split_fields().alias("fields"))
-        .withColumns({"n_fields": F.size("fields")} | {name: _unquoted_field(i) for i, name in enumerate(INVOICE)})
+    fields = {name: _named_field(name) if by_name else _unquoted_field(i) for i, name in enumerate(INVOICE)}
+    parsed = (
+        lines.withColumn("fields", _split_fields())
+        .withColumns({"n_fields": F.size("fields"), **fields})
         .withColumns({f"{name}_text": F.expr(f"if({name} IN ({null_words}), NULL, {name})") for name in INVOICE})
         .withColumns({name: _typed(f"{name}_text", sql_type) for name, sql_type in INVOICE.items()})
     )
     # A filter cannot be pushed through a generator, so one on the result does not parse each line a second time.
-    return records.select(*PLACE, "line", F.inline(F.array(F.struct(*INVOICE, F.expr(problem).alias("problem")))))
+    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*INVOICE, F.expr(problem).alias("problem")))))
 
 
 def accepted_records(records: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -75,11 +97,25 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select(*REJECTED_COLUMNS)
 
 
-def _require_headers(lines: DataFrame) -> None:
-    names = F.translate("line", '\ufeff"', "")
-    wrong = lines.where((F.col("line_no") == 1) & ~names.isin(",".join(INVOICE), ",".join(INVOICE_FIELDS))).first()
-    if wrong is not None:
-        raise ValueError(f"the header of {wrong.file_name} does not name the invoice columns in order")
+def header_names() -> Column:
+    """The column names in a header `line`."""
+    return F.split(F.translate("line", '\ufeff"', ""), ",")
+
+
+def is_standard_header() -> Column:
+    """Whether a `line` names exactly the invoice columns, with or without the labels, in order."""
+    return F.array_join(header_names(), ",").isin(",".join(INVOICE), ",".join(INVOICE_FIELDS))
+
+
+def refuse_reordered_headers(headers: DataFrame) -> None:
+    """Raise `ValueError` if a header `line` has an invoice column where reading by position would not find it."""
+    is_misplaced = (~F.array_position(header_names(), name).isin(0, place) for place, name in enumerate(INVOICE, 1))
+    _refuse_headers(headers, F.greatest(*is_misplaced))
+
+
+def _refuse_headers(headers: DataFrame, is_wrong: Column) -> None:
+    if wrong := headers.where(is_wrong).select("file_name").orderBy("file_name").first():
+        raise ValueError(f"the header of {wrong.file_name} does not name the invoice columns as expected")
 
 
 def _split_fields() -> Column:
@@ -93,7 +129,12 @@ def _split_fields() -> Column:
     )
 
 
-def _unquoted_field(position: int) -> Column:
+def _named_field(name: str) -> Column:
+    field = _unquoted_field(f"int(array_position(header, '{name}')) - 1")
+    return F.regexp_replace(field, _TIME_OF_DAY, "") if INVOICE[name] == "date" else field
+
+
+def _unquoted_field(position: int | str) -> Column:
     field = f"get(fields, {position})"
     inner = f"substring({field}, 2, length({field}) - 2)"
     return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")

@@ -96,14 +96,20 @@ class TableStore:
         """Write rows in addition to a table and return the whole table."""
         return self._write(name, rows, append=True)
 
-    def split(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], *, append: bool = False) -> None:
-        """Write several tables in one pass. Column `by` names each row's table, and `tables` lists their columns."""
+    def split(
+        self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], *, append: bool = False
+    ) -> DataFrame:
+        """Write several tables in one pass, and return all the rows as written.
+
+        Column `by` names each row's table, and `tables` lists their columns.
+        """
         folder = self._new_folder("-".join(tables))
         rows.write.partitionBy(by).parquet(self._folder.child(f"{DATA}/{folder}"))
         partitions = self._folder.sizes(f"{DATA}/{folder}")
         for name, columns in tables.items():
             written = [f"{folder}/{by}={name}"] if f"{by}={name}" in partitions else []
             self._register(name, rows.select(*columns).schema, written, append)
+        return self.spark.read.schema(rows.schema).parquet(self._folder.child(f"{DATA}/{folder}"))
 
     def compact(self) -> None:
         """Rewrite each table that appends have spread over several folders as one, and commit. No row changes."""

@@ -1,4 +1,4 @@
-"""Folders in which Parquet files land, and the bookkeeping that the streaming jobs share."""
+"""Folders in which files land, and the bookkeeping that the streaming jobs share."""
 
 import logging
 from collections.abc import Callable
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tallyhawk.schemas import Schema, ddl
+from tallyhawk.schemas import INVOICE, Schema, ddl
+from tallyhawk.sources.export_files import TEXT_LINE
 from tallyhawk.sources.files import Folder
+from tallyhawk.sources.ledgers import date_in_file_name
+from tallyhawk.sources.raw_exports import header_names, is_standard_header, parse_lines
 from tallyhawk.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -20,13 +23,29 @@ PROGRESS = "progress"
 def read_landing(
     spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The folder as a stream, oldest files first: all waiting files at once, or so many per micro-batch."""
+    """A folder of Parquet as a stream, oldest files first: all waiting files at once, or so many per micro-batch."""
     reader = spark.readStream.schema(ddl(schema))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
 
 
+def read_csv_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A folder of raw CSV batches as a stream of invoices, each dated by its file's name or else its day of writing.
+
+    Fields are read by position. A header in another order, or an unreadable record, stops the stream before it commits
+    anything of that file, and the stream goes on once the file is mended.
+    """
+    written_on = "date(_metadata.file_modification_time) AS written_on"
+    lines = spark.readStream.text(landing_dir, lineSep="\n").selectExpr("_metadata.file_name", written_on, TEXT_LINE)
+    is_header = F.col("line").contains("invoice_id") & is_standard_header()
+    records = parse_lines(lines.where((F.col("line") != "") & ~is_header))
+    problem = F.when(F.array_contains(header_names(), "invoice_id"), "header").otherwise(F.col("problem"))
+    complaint = F.format_string("unreadable line (%s) in %s: %.200s", problem, "file_name", "line")
+    readable = records.where(F.assert_true(F.isnull("problem"), complaint).isNull())
+    return readable.select(*INVOICE, F.coalesce(date_in_file_name(), "written_on").alias("batch_date"))
+
+
 def update_store(arrivals: DataFrame, store_dir: str, update: Callable[[TableStore, DataFrame], object]) -> None:
     """Call `update(store, rows)` for each micro-batch that is waiting, commit what it wrote, and then stop.
 

@@ -1,5 +1,6 @@
 """The commands, chained as an office would run them."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -8,7 +9,6 @@ from tallyhawk import cli
 from tallyhawk.plans.feature_publishing import read_snapshot
 from tallyhawk.plans.history import read_history
 from tallyhawk.sources.bundles import load_bundle
-from tallyhawk.sources.csv_files import current_export
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.tables import read_table, table_path
 from tallyhawk.streaming.scoring import read_scores
@@ -38,7 +38,7 @@ def exports(spark, ledger, tmp_path_factory):
     fits_a_line = r"NOT concat_ws('', *) RLIKE '[\r\n]' AND amount_czk BETWEEN 1 AND 9e6"
     spark.read.parquet(ledger).where(fits_a_line).orderBy("invoice_id").limit(1_005).write.parquet(f"{folder}/ledger")
     run("export", ledger=folder / "ledger", output=folder / "export")
-    return current_export(spark, f"{folder}/export")
+    return folder / "export/latest"
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,13 @@ def test_batches_become_the_morning_queue(exports, models, ledger, new_invoices,
     assert len(list(tmp_path.glob("*/review_queue/*.csv"))) == 2
 
 
+def test_csv_batches_with_the_same_ids_are_scored_in_full(spark, exports, models, ledger, tmp_path):
+    for name in ("d9.csv", "d10.csv"):
+        shutil.copy(next(exports.glob("*.csv")), tmp_path / name)
+    run("score", models=models, ledger=ledger, batches=tmp_path / "d*.csv", output=tmp_path / "night")
+    assert TableStore(spark, f"{tmp_path}/night/report").read("scored").count() == 2 * 1_005
+
+
 def test_a_model_is_backtested_on_the_merged_history(spark, models, ledger, new_invoices, tmp_path, capsys):
     for _ in range(2):
         run("merge-history", ledger=ledger, batches=new_invoices, output=tmp_path / "history")
@@ -128,6 +135,11 @@ def test_landed_batches_are_scored(spark, tiny_dir, models, tmp_path):
     assert read_scores(spark, f"{tmp_path}/scores").count() == batches.count()
 
 
+def test_landed_csv_files_are_scored(spark, exports, models, tmp_path):
+    run("stream-scores", landing=exports, format="csv", models=models, output=tmp_path)
+    assert read_scores(spark, str(tmp_path)).count() == 1_005
+
+
 def test_training_takes_the_lookups_that_the_stream_keeps(spark, tiny_dir, ledger, tmp_path):
     read_table(spark, tiny_dir, "new_invoices").write.parquet(f"{tmp_path}/landing")
     run("stream-lookups", landing=tmp_path / "landing", ledger=ledger, output=tmp_path / "lookups")

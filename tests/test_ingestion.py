@@ -3,6 +3,7 @@
 import gzip
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,8 +12,10 @@ from tallyhawk.plans.exploration import explore_exports
 from tallyhawk.plans.ingestion import stage_exports
 from tallyhawk.schemas import INVOICE
 from tallyhawk.session import overridden
-from tallyhawk.sources.export_files import ExportFolder, ExportTable, read_export_lines
+from tallyhawk.sources.export_files import ExportFolder, ExportTable
 from tallyhawk.sources.raw_exports import parse_records, read_exports
+from tallyhawk.sources.scratch import materialize
+from tests.event_log import recorded_work
 from tests.support import column, stopped_before_commit
 
 
@@ -31,11 +34,20 @@ def write_export(path, lines, line_end="\n"):
     path.write_bytes(line_end.join(["\ufeff" + ",".join(INVOICE), *lines, ""]).encode())
 
 
+def as_table(spark, path):
+    texts = {file.name: file.read_text(encoding="utf-8") for file in Path(path).iterdir()}
+    lines = [(name, *numbered) for name, text in texts.items() for numbered in enumerate(text.splitlines(), 1)]
+    return ExportTable(materialize(spark.createDataFrame(lines, "file_name string, line_no long, line string")))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, any_scale, exports):
     write_export(exports / "a b+c%.csv", [record(number) for number in range(2, 400)], line_end="\r\n")
     write_export(exports / "short.csv", [record(2)])
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    small_parts = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with overridden(spark, small_parts):
         rows = read_exports(spark, str(exports)).collect()
+        staged = stage_exports(ExportFolder(spark, str(exports)), f"{exports}-staging")
+    assert sorted(staged.invoices.collect()) == sorted(rows)
     assert len(rows) == 399 and {row.file_name for row in rows} == {"a b+c%.csv", "short.csv"}
     assert all(row.line_no == int(row.invoice_id) and row.anomaly_type is None for row in rows)
 
@@ -55,7 +67,7 @@ def test_each_record_gets_its_first_problem(spark, exports):
         record("h", labels=", 1,"): "label",
     }
     write_export(exports / "a.csv", ["", *cases])
-    parsed = parse_records(read_export_lines(spark, str(exports)))
+    parsed = parse_records(as_table(spark, exports).lines)
     assert column(parsed, "problem", order="line_no") == list(cases.values())
     first = parsed.where("invoice_id = 'a'").first()
     assert (first.line_no, first.vendor, first.issued_on, first.is_anomaly) == (3, 'x, "y" \\', date(2025, 3, 4), None)
@@ -76,10 +88,6 @@ def test_strict_mode_refuses_a_file_with_another_header(spark, exports, header):
         read_exports(spark, str(exports), strict=True)
 
 
-def as_table(spark, path):
-    return ExportTable(read_export_lines(spark, path))
-
-
 @pytest.mark.parametrize("source", [ExportFolder, as_table])
 def test_staging_follows_the_exports_and_stages_nothing_twice(spark, exports, tmp_path, source):
     def stage():
@@ -87,7 +95,7 @@ def test_staging_follows_the_exports_and_stages_nothing_twice(spark, exports, tm
 
     write_export(exports / "a.csv", [record("a"), record("a"), "broken"])
     first = stage()
-    assert set(stage().invoices.inputFiles()) == set(first.invoices.inputFiles())
+    assert stage().store.version == first.store.version
 
     write_export(exports / "b.csv", [record("b", labels="")])
     with stopped_before_commit():
@@ -100,6 +108,37 @@ def test_staging_follows_the_exports_and_stages_nothing_twice(spark, exports, tm
     assert sorted(stage().account().collect()) == [("a.csv", 0, 0, 0, 0), ("b.csv", 1, 1, 0, 0)]
 
 
+@pytest.mark.parametrize(("source", "scan"), [(ExportFolder, "FileScan text"), (as_table, "line_no:bigint,line:")])
+def test_a_first_run_reads_the_text_once_and_keeps_no_copy_of_it(spark, exports, tmp_path, source, scan):
+    write_export(exports / "a.csv", [record("a"), "broken"])
+    raw = source(spark, str(exports))
+    with recorded_work(spark) as work:
+        staged = stage_exports(raw, f"{tmp_path}/staging")
+    assert "".join(work.plans).count(scan) == 1 and not any("Join" in plan for plan in work.plans)
+    assert column(spark.read.parquet(*staged.store.paths("invoices")), "line") == [None]
+    assert staged.quarantine.collect() == [("a.csv", 3, "broken", "shape")]
+
+
+def test_a_corrected_file_is_staged_again_though_another_folder_has_one_of_its_name(spark, exports, tmp_path):
+    def staged_amounts():
+        staged = stage_exports(ExportFolder(spark, f"{exports}/*/invoices.csv"), f"{tmp_path}/staging")
+        return dict(staged.invoices.select("file_name", "amount_czk").collect())
+
+    for branch, amount in (("a", "100"), ("b", "200")):
+        (exports / branch).mkdir()
+        write_export(exports / branch / "invoices.csv", [record("x", amount=amount)])
+    assert staged_amounts() == {"a/invoices.csv": 100, "b/invoices.csv": 200}
+    write_export(exports / "b/invoices.csv", [record("x", amount="900")])
+    assert staged_amounts() == {"a/invoices.csv": 100, "b/invoices.csv": 900}
+
+
+def test_staging_refuses_a_header_with_swapped_columns(spark, exports, tmp_path):
+    swapped = ",".join(INVOICE).replace("issued_on,due_on", "due_on,issued_on")
+    (exports / "a.csv").write_text(f"{swapped}\n{record('a')}\n")
+    with pytest.raises(ValueError, match="header of a.csv"):
+        stage_exports(ExportFolder(spark, f"{exports}/a.csv"), f"{tmp_path}/staging")
+
+
 def test_known_files_of_a_folder_are_not_opened_again(spark, exports, tmp_path):
     def write_old_file(content):
         (exports / "old.csv.gz").write_bytes(content)

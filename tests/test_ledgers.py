@@ -44,10 +44,37 @@ def test_a_merged_history_and_an_export_read_back_as_ledgers(spark, tmp_path):
         assert_same_rows(records(read_ledger(spark, f"{tmp_path}/{folder}")), records(invoices(spark, rows)))
 
 
-def test_of_an_ids_records_in_raw_exports_the_last_counts(spark, tmp_path):
-    header, rest = ",".join(INVOICE_FIELDS), "tools,5,2025-03-04,2025-04-03,PO-1,CC-1,clerk"
-    (tmp_path / "1.csv").write_text(f"{header}\na,First,{rest}\nb,First,{rest}\nb,Second,{rest}\n")
-    (tmp_path / "2.csv").write_text(f"{header}\na,Third,{rest}\n")
+def write_csv(path, **vendors):
+    rest = "tools,5,2025-03-04,2025-04-03,PO-1,CC-1,clerk"
+    lines = (f"{invoice_id},{vendor},{rest}\n" for vendor, invoice_id in vendors.items())
+    path.write_text(",".join(INVOICE_FIELDS) + "\n" + "".join(lines))
+
+
+def test_of_an_ids_records_in_raw_exports_the_last_counts(spark, tmp_path, caplog):
+    write_csv(tmp_path / "d9.csv", First="a", Early="b", Second="b")
+    write_csv(tmp_path / "d10.csv", Third="a")
     stage_exports(ExportFolder(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/staging")
     for source in ("*.csv", "staging"):
         assert column(read_ledger(spark, f"{tmp_path}/{source}"), "vendor") == ["Third", "Second"]
+    assert caplog.text.count("2 records were superseded") == 2
+
+
+def test_batches_keep_every_row_under_the_date_of_their_file(spark, tmp_path):
+    write_csv(tmp_path / "new_2026-01-09.csv", A="a", B="b")
+    write_csv(tmp_path / "20260110.csv", C="a", D="b")
+    write_csv(tmp_path / "d9.csv", E="a")
+    write_csv(tmp_path / "20261345.csv", F="a")
+    stage_exports(ExportFolder(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/staging")
+    for source in ("*.csv", "staging"):
+        days = column(read_batches(spark, f"{tmp_path}/{source}", date(2026, 1, 31)), "batch_date", order="vendor")
+        assert days == [date(2026, 1, day) for day in (9, 9, 10, 10, 31, 31)]
+
+
+def test_raw_csv_is_read_by_the_names_in_its_header(spark, tmp_path):
+    header = "note,approver,cost_center,po_number,due_on,issued_on,amount_czk,category,vendor,invoice_id"
+    line = '"x, y",clerk,CC-100,PO-1,2025-04-03T00:00:00Z,2025-03-04 13:30,1234.5,tools,Acme,I000'
+    (tmp_path / "other.csv").write_text(f"{header}\n{line}\n")
+    assert_same_rows(records(read_ledger(spark, f"{tmp_path}/other.csv")), records(invoices(spark, [{}])))
+    (tmp_path / "other.csv").write_text(f"{header.replace('due_on', 'due')}\n{line}\n")
+    with pytest.raises(ValueError, match="header of other.csv"):
+        read_ledger(spark, f"{tmp_path}/other.csv")

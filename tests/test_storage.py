@@ -146,16 +146,17 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     assert_same_rows(records(csv_files.read_csv(spark, folder, INVOICE)), records(ledger))
 
 
-def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
+def test_an_export_is_replaced_at_one_path_and_only_by_a_complete_one(spark, tmp_path):
     def exported_rows():
-        return csv_files.read_csv(spark, csv_files.current_export(spark, str(tmp_path)), INVOICE).count()
+        return sum(len(path.read_text().splitlines()) - 1 for path in tmp_path.glob("latest/*.csv"))
 
     csv_files.export_csv(invoices(spark, [{}] * 3), str(tmp_path))
-    with stopped_before_commit():
-        csv_files.export_csv(invoices(spark, [{}] * 2), str(tmp_path))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        failing = invoices(spark, [{}] * 2).where("assert_true(invoice_id = 'I000', 'stopped on purpose') IS NULL")
+        csv_files.export_csv(failing, str(tmp_path))
     assert exported_rows() == 3
-    csv_files.export_csv(invoices(spark, [{}]), str(tmp_path))
-    assert exported_rows() == 1
+    assert csv_files.export_csv(invoices(spark, [{}]), str(tmp_path)) == f"{tmp_path}/latest"
+    assert exported_rows() == spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 1
 
 
 def test_a_rerun_replaces_only_its_own_queue_file(spark, tmp_path):

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.features import fit_features
-from tallyhawk.schemas import BATCH, SCORED_QUEUE
+from tallyhawk.schemas import BATCH, INVOICE_FIELDS, SCORED_QUEUE
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.store import TableStore
 from tallyhawk.streaming import landing
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups
-from tallyhawk.streaming.landing import PROGRESS, read_landing
+from tallyhawk.streaming.landing import PROGRESS, read_csv_landing, read_landing
 from tallyhawk.streaming.scoring import read_scores, refresh_standing_queue, score_arrivals
 from tests.support import batches, column, invoices, queue, stopped_before_commit
 
@@ -51,6 +51,22 @@ def test_every_file_is_scored_exactly_once(spark, tiny_dir, land, output_dir):
     assert column(read_scores(spark, output_dir), "invoice_id") == ["I000", "I000", "I001"]
 
 
+def test_csv_files_are_scored_once_and_a_reordered_one_waits_until_it_is_mended(spark, tiny_dir, tmp_path, output_dir):
+    bundle, header, folder = read_newest_bundle(spark, tiny_dir), ",".join(INVOICE_FIELDS), tmp_path / "landing"
+    folder.mkdir()
+
+    def score_after(name, first_line):
+        (folder / name).write_text(f"{first_line}\r\nA1,Acme,tools,5,2025-03-04,2025-04-03,,CC-1,clerk\r\n\n")
+        score_arrivals(read_csv_landing(spark, str(folder)), output_dir, bundle)
+
+    score_after("2026-01-05.csv", header)
+    forget_completion(output_dir, 0)
+    with pytest.raises(Exception, match=r"\(header\) in 2026-01-06.csv"):
+        score_after("2026-01-06.csv", header.replace("issued_on,due_on", "due_on,issued_on"))
+    score_after("2026-01-06.csv", header)
+    assert column(read_scores(spark, output_dir), "batch_date", "batch_date") == [date(2026, 1, 5), date(2026, 1, 6)]
+
+
 def test_a_rescored_invoice_lets_another_back_into_the_queue(spark, land, output_dir):
     def queue_after(*runs):
         refresh_standing_queue(land(*runs, schema=SCORED_QUEUE), output_dir, length=2)
