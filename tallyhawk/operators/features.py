@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions import signals
 from tallyhawk.functions.holidays import HOLIDAYS_2025
-from tallyhawk.operators.joins import join_lookup, join_skewed
+from tallyhawk.operators.joins import join_skewed
 from tallyhawk.operators.lookups import Lookups, fit_lookups
 from tallyhawk.operators.sizing import measured
 from tallyhawk.schemas import CATEGORIES, FEATURES, VENDOR_COUNTS, Schema
@@ -88,7 +88,8 @@ def lookup_drift(invoices: DataFrame, frozen: Lookups, refitted: Lookups, *, tol
 
 
 def _join_lookups(invoices: DataFrame, vendors: DataFrame, categories: DataFrame) -> DataFrame:
-    with_vendors = join_lookup(invoices, vendors, ["vendor"])
+    frequency = "n_invoices" if "n_invoices" in vendors.columns else None
+    with_vendors = join_skewed(invoices, measured(vendors), ["vendor"], frequency=frequency)
     return join_skewed(with_vendors, measured(categories), ["category"], same_keys=invoices)
 
 

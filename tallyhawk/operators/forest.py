@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.draws import Draws
-from tallyhawk.operators.scaling import Scaler, fit_scaler
+from tallyhawk.operators.scaling import Scaler, count_and_fit_scaler
 from tallyhawk.operators.trees import LeafIndex, grow_tree
 from tallyhawk.schemas import TREE_NODES, ddl
-from tallyhawk.session import run_together
 
 MAX_NODES = 2_000_000
 # A leaf index grows with the square of its nodes, so a forest is indexed in parts of about this many.
@@ -71,23 +70,32 @@ class Forest:
 
 
 def fit_forest(
-    rows: DataFrame, columns: Sequence[str], params: ForestParams = ForestParams(), key: Sequence[str] = ("invoice_id",)
+    rows: DataFrame,
+    columns: Sequence[str],
+    params: ForestParams = ForestParams(),
+    key: Sequence[str] = ("invoice_id",),
+    measured: tuple[int, Scaler] | None = None,
 ) -> Forest:
     """The result of `grow_trees`, ready for scoring."""
-    nodes, scaler = grow_trees(rows, columns, params, key)
+    nodes, scaler = grow_trees(rows, columns, params, key, measured)
     grown = nodes.toArrow()
     return Forest(scaler, grown, max_samples=pc.max(grown["n_samples"]).as_py())
 
 
 def grow_trees(
-    rows: DataFrame, columns: Sequence[str], params: ForestParams = ForestParams(), key: Sequence[str] = ("invoice_id",)
+    rows: DataFrame,
+    columns: Sequence[str],
+    params: ForestParams = ForestParams(),
+    key: Sequence[str] = ("invoice_id",),
+    measured: tuple[int, Scaler] | None = None,
 ) -> tuple[DataFrame, Scaler]:
     """Scale the feature columns and grow each tree's nodes, in a task, on its own uniform sample of the rows.
 
     `key` must tell the rows apart. Equal rows and seed give equal trees under any partitioning, and the first trees
     of a larger forest are those of a smaller one. The rows are read more than once, so pass a stored table.
+    Their count and scaler may be passed if they are `measured` already.
     """
-    n_rows, scaler = run_together(rows.sparkSession, rows.count, lambda: fit_scaler(rows, columns))
+    n_rows, scaler = measured or count_and_fit_scaler(rows, columns)
     if n_rows < 2:
         raise ValueError(f"an isolation forest needs at least two rows, not {n_rows}")
     seed, node_columns = params.seed, list(TREE_NODES)

@@ -34,6 +34,7 @@ def join_skewed(
     *,
     row_id: str = "invoice_id",
     same_keys: DataFrame | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join (left, inner or left_semi) a table with few rows per key to rows in which one key may dominate.
 
@@ -41,12 +42,15 @@ def join_skewed(
     lookup rows are repeated once per salt, so that no task receives the whole key.
 
     Hot keys are found in a sample of the rows or, if those are costly to compute, of a table with the `same_keys`.
-    A stream cannot be sampled ahead; its skewed partitions are split by adaptive execution.
+    A stream cannot be sampled ahead, so it goes by the lookup's `frequency` column: how common each key has been.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    tasks_needed = {} if rows.isStreaming else _hot_keys(rows if same_keys is None else same_keys, keys)
+    if rows.isStreaming:
+        tasks_needed = _frequent_keys(lookup, keys, frequency) if frequency else {}
+    else:
+        tasks_needed = _hot_keys(rows if same_keys is None else same_keys, keys)
     if not tasks_needed:
         return rows.join(lookup, list(keys), how)
     n_salts = min(max(tasks_needed.values()), MAX_SALTS)
@@ -80,3 +84,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     counts = rows.sample(per_task / task_size, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     busiest = counts.where(F.col("count") > per_task).orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS)
     return {key_hash: math.ceil(count / per_task) for key_hash, count in busiest.collect()}
+
+
+def _frequent_keys(lookup: DataFrame, keys: Sequence[str], frequency: str) -> dict[int, int]:
+    """Like `_hot_keys`, for rows whose keys will be as common as the lookup says that they have been."""
+    (total,) = lookup.agg(F.sum(frequency)).first()
+    per_task = (total or 0) / int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = lookup.where(F.col(frequency) > per_task).orderBy(F.desc(frequency), *keys).limit(MAX_HOT_KEYS)
+    return {key_hash: math.ceil(n / per_task) for key_hash, n in busiest.select(F.xxhash64(*keys), frequency).collect()}

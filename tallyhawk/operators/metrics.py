@@ -22,12 +22,18 @@ _LADDER = RankedValues("score", position="selected_total - selected", size="sele
 
 
 def score_ladder(
-    rows: DataFrame, keys: Sequence[str] = (), score: str = "anomaly_score", *, numbered: bool = False
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    score: str = "anomaly_score",
+    *,
+    numbered: bool = False,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One step per group and distinct `score`, with its `n_scored`, `n_positive` and `n_negative` rows.
 
     `selected`, `true_positives`, `false_positives` and, if `numbered`, `step_no` run from the highest score down,
     and each has a `_total`. Unscored rows make a step that counts nothing, so their group is not lost.
+    Pass `n_rows` if it is known.
     """
     label = "is_anomaly" if "is_anomaly" in rows.columns else "NULL"
     counts = {"n_scored": "true", "n_positive": f"{label} <=> 1", "n_negative": f"{label} <=> 0"}
@@ -35,7 +41,7 @@ def score_ladder(
         *keys, f"{score} AS score", *(f"int({score} IS NOT NULL AND {test}) AS {name}" for name, test in counts.items())
     )
     steps = scores.groupBy(*keys, "score").agg(*(F.sum(name).alias(name) for name in counts))
-    slicing = plan_slices(scores, keys, [F.expr("-score")])
+    slicing = plan_slices(scores, keys, [F.expr("-score")], n_rows)
     totals = {
         "selected": running_sum("n_scored"),
         "true_positives": running_sum("n_positive"),

@@ -27,12 +27,18 @@ class Scaler:
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Measure the features' non-null values in one pass. A feature that does not vary gets the scale 1."""
-    moments = rows.selectExpr(
+    return count_and_fit_scaler(rows, columns)[1]
+
+
+def count_and_fit_scaler(rows: DataFrame, columns: Sequence[str]) -> tuple[int, Scaler]:
+    """The number of rows and `fit_scaler`, from the same pass."""
+    n_rows, *moments = rows.selectExpr(
+        "count(*)",
         *(
             f"if(min({name}) < max({name}), array(avg({name}), coalesce(nullif(stddev_pop({name}), 0D), 1D)), "
             f"array(coalesce(min({name}), 0D), 1D)) AS {name}"
             for name in columns
-        )
+        ),
     ).first()
     mean, scale = zip(*moments, strict=True)
-    return Scaler(tuple(columns), mean, scale)
+    return n_rows, Scaler(tuple(columns), mean, scale)

@@ -81,6 +81,12 @@ def apply_threshold(scored: DataFrame, threshold: float | Column) -> DataFrame:
     return scored.withColumns({"anomaly_score": anomaly_score, "is_flagged": (anomaly_score > 0).cast("int")})
 
 
+def only_flagged(scored: DataFrame) -> DataFrame:
+    """The flagged rows with their `raw_score`. A plain filter would have Spark walk the forest twice."""
+    if_flagged = F.when(F.col("is_flagged") == 1, F.array("raw_score"))
+    return scored.withColumn("raw_score", F.explode(if_flagged)).drop("anomaly_score", "is_flagged")
+
+
 def predict_vectors(requests: DataFrame, models: Models) -> DataFrame:
     """Score each distinct request's `feature_values` with the `model_version` it names.
 

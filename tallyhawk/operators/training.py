@@ -10,6 +10,7 @@ from tallyhawk.operators import metrics
 from tallyhawk.operators.features import FULL, FeatureSet, add_features
 from tallyhawk.operators.forest import Forest, ForestParams, fit_forest
 from tallyhawk.operators.lookups import Lookups, fit_lookups
+from tallyhawk.operators.scaling import count_and_fit_scaler
 from tallyhawk.operators.scoring import Bundle, add_raw_score, apply_threshold
 from tallyhawk.operators.sizing import spread_out
 from tallyhawk.schemas import FEATURES
@@ -65,9 +66,10 @@ def fit_detector(
     key: Sequence[str] = ("invoice_id",),
 ) -> Detector:
     """Grow a forest on stored features, score them all, and set the threshold at their exact quantile."""
-    forest = fit_forest(features, columns, params, key)
+    n_rows, scaler = count_and_fit_scaler(features, columns)
+    forest = fit_forest(features, columns, params, key, measured=(n_rows, scaler))
     scores = materialize(add_raw_score(features, forest).drop(*FEATURES))
-    ladder = metrics.score_ladder(scores, score="raw_score")
+    ladder = metrics.score_ladder(scores, score="raw_score", n_rows=n_rows)
     found = ladder.agg(*metrics.cutoff_measures(params.contamination), *metrics.quality_measures()).first()
     measured = TrainingMetrics(
         n_rows=found.n_scores,

@@ -15,6 +15,7 @@ from tallyhawk.sources.upserts import upsert
 
 OFFLINE = "features"
 SNAPSHOT = "snapshot"
+LABEL = "is_anomaly"
 
 
 def write_feature_table(
@@ -38,7 +39,7 @@ def write_feature_table(
 
 def read_feature_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The offline table of a store."""
-    return TableStore(spark, store_dir).read(OFFLINE)
+    return TableStore(spark, store_dir).read(OFFLINE).drop(LABEL)
 
 
 def read_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -80,16 +81,24 @@ def materialize_until(log: DataFrame, store_dir: str, end: datetime) -> DataFram
     return store.read(SNAPSHOT)
 
 
-def publish_history_features(features: DataFrame, store_dir: str) -> DataFrame:
-    """Make a ledger's features the offline table and merge them into the snapshot, which is returned.
+def store_history_features(features: DataFrame, store_dir: str, *, with_label: bool = False) -> DataFrame:
+    """Make a ledger's features the offline table, and return it as written.
+
+    A label that is stored beside them lets training work from these files. It is never read back as a feature.
+    """
+    return _replace_offline(feature_rows(features, *([LABEL] if with_label else [])), store_dir)
+
+
+def serve_history_features(offline: DataFrame, store_dir: str) -> DataFrame:
+    """Merge a ledger's offline table into the snapshot, which is returned.
 
     The ledger has one row per id. Its `batch_date` is null, so a nightly batch with the same event time wins.
     """
-    rows = _replace_offline(feature_rows(features), store_dir).withColumn("batch_date", F.lit(None).cast("date"))
-    store = TableStore(features.sparkSession, store_dir)
-    upsert(store, SNAPSHOT, servable(rows), ["event_timestamp", "batch_date"])
+    rows = servable(offline).drop(LABEL).withColumn("batch_date", F.lit(None).cast("date"))
+    store = TableStore(offline.sparkSession, store_dir)
+    snapshot = upsert(store, SNAPSHOT, rows, ["event_timestamp", "batch_date"])
     store.commit()
-    return store.read(SNAPSHOT)
+    return snapshot
 
 
 def publish_batch_features(features: DataFrame, store_dir: str) -> DataFrame:
@@ -100,7 +109,7 @@ def publish_batch_features(features: DataFrame, store_dir: str) -> DataFrame:
 def fill_feature_store(history: DataFrame, batches: DataFrame, store_dir: str) -> DataFrame:
     """Publish the history's features, then those of the batches, encoded with the history's lookups."""
     features, lookups = fit_features(history)
-    publish_history_features(features, store_dir)
+    serve_history_features(store_history_features(features, store_dir), store_dir)
     return publish_batch_features(add_features(batches, lookups), store_dir)
 
 

@@ -93,7 +93,8 @@ def train_then_review(
     spark, model_dir = ledger.sparkSession, f"{output_dir}/models/{DEFAULT_MODEL_NAME}"
     features, lookups = training_features(ledger, feature_set)
     trained = bundle_detector(fit_detector(features, feature_set.columns, params), lookups, feature_set)
-    publish_bundle(spark, trained, model_dir)
+    if not publish_bundle(spark, trained, model_dir):
+        raise FileExistsError(f"another run has just published version {trained.version} in {model_dir}")
     bundle = load_bundle(spark, model_dir, trained.version)
 
     queue = materialize(build_queue(score_invoices(batches, bundle), queue_length))

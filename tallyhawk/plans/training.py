@@ -11,18 +11,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.feature_store import serving_view
-from tallyhawk.operators.features import COMPACT, FULL, FeatureSet
+from tallyhawk.operators.feature_store import servable, serving_view
+from tallyhawk.operators.features import COMPACT, FULL, FeatureSet, add_features
 from tallyhawk.operators.forest import ForestParams
-from tallyhawk.operators.lookups import Lookups
+from tallyhawk.operators.lookups import Lookups, fit_lookups
 from tallyhawk.operators.metrics import MIN_ROC_AUC, precision_recall_at
 from tallyhawk.operators.profiling import sample_invoices
 from tallyhawk.operators.scoring import Bundle
+from tallyhawk.operators.sizing import spread_out
 from tallyhawk.operators.training import TrainingMetrics, bundle_detector, fit_detector, training_features
-from tallyhawk.plans.feature_publishing import publish_history_features
+from tallyhawk.plans.feature_publishing import LABEL, serve_history_features, store_history_features
 from tallyhawk.plans.ingestion import stage_exports
 from tallyhawk.session import run_together
-from tallyhawk.sources.bundles import publish_bundle
+from tallyhawk.sources.bundles import publish_bundle, published_versions
 from tallyhawk.sources.export_files import Exports
 from tallyhawk.sources.files import Folder
 from tallyhawk.sources.raw_exports import PLACE
@@ -55,19 +56,22 @@ def train_bundle(
     """Publish the ledger's features to `feature_store`, fit and measure a detector, and save its bundle.
 
     Lookups that are not `given`, for instance by `streaming.features.refresh_lookups`, are fitted on the ledger.
+    If the version is taken, the published bundle stays as it is, and the run is recorded as not `promoted`.
     """
     spark, model_dir = ledger.sparkSession, f"{output_dir}/models/{model_name}"
-    features, lookups = training_features(ledger, feature_set, keep=("invoice_id", "issued_on"), given=given)
+    store_dir, lookups = f"{output_dir}/feature_store", fit_lookups(ledger, given)
+    features = add_features(spread_out(ledger), lookups, feature_set)
+    offline = store_history_features(features, store_dir, with_label=LABEL in ledger.columns)
     detector, _ = run_together(
         spark,
-        lambda: fit_detector(features, feature_set.columns, params),
-        lambda: _check_serving(features, publish_history_features(features, f"{output_dir}/feature_store")),
+        lambda: fit_detector(offline.drop("event_timestamp"), feature_set.columns, params),
+        lambda: _check_serving(offline, serve_history_features(offline, store_dir)),
     )
     bundle = bundle_detector(detector, lookups, feature_set, version)
-    at_depth, _ = run_together(
+    at_depth, is_saved = run_together(
         spark, lambda: precision_recall_at(detector.scores).collect(), lambda: publish_bundle(spark, bundle, model_dir)
     )
-    run = TrainingRun(bundle, detector.metrics, model_dir, promoted=True)
+    run = TrainingRun(bundle, detector.metrics, model_dir, promoted=is_saved)
     _record(spark, run, output_dir, precision_recall_at_k=[row.asDict() for row in at_depth])
     return run
 
@@ -83,7 +87,8 @@ def train_behind_gate(
 ) -> TrainingRun:
     """Stage CSV exports, fit the eight-feature model, and publish it only if its ROC-AUC reaches the gate.
 
-    Without labels of both kinds the model cannot be measured, and its ROC-AUC counts as 0.
+    Without labels of both kinds the model cannot be measured, and its ROC-AUC counts as 0. A run under a version that
+    is taken saves nothing, and its record says so.
     """
     spark, model_dir = exports.spark, f"{output_dir}/models/{model_name}"
     staged = stage_exports(exports, f"{output_dir}/staging").invoices
@@ -95,7 +100,8 @@ def train_behind_gate(
 
     bundle = bundle_detector(detector, lookups, COMPACT, version)
     run = TrainingRun(bundle, detector.metrics, model_dir, promoted=detector.metrics.roc_auc >= min_roc_auc)
-    _record(spark, run, output_dir, min_roc_auc=min_roc_auc)
+    is_taken = bundle.version in published_versions(spark, model_dir)
+    _record(spark, replace(run, promoted=run.promoted and not is_taken), output_dir, min_roc_auc=min_roc_auc)
     promote(spark, run)
     return run
 
@@ -105,15 +111,15 @@ def promote(spark: SparkSession, run: TrainingRun) -> bool:
     return run.promoted and publish_bundle(spark, run.bundle, run.model_dir)
 
 
-def _check_serving(features: DataFrame, snapshot: DataFrame) -> None:
+def _check_serving(offline: DataFrame, snapshot: DataFrame) -> None:
     """Look one sampled invoice up in the snapshot, as a scoring service would."""
-    sampled = sample_invoices(features.where("issued_on IS NOT NULL").select("invoice_id"), 1).first()
+    sampled = sample_invoices(servable(offline).select("invoice_id"), 1).first()
     if sampled is None:
         return
-    served = serving_view(snapshot).where(F.col("invoice_id") == sampled.invoice_id).drop("event_timestamp").first()
-    if served is None:
+    served = serving_view(snapshot).where(F.col("invoice_id") == sampled.invoice_id).drop("event_timestamp").collect()
+    if not served:
         raise RuntimeError(f"the feature snapshot does not serve {sampled.invoice_id}")
-    log.info("sample feature lookup: %s", served)
+    log.info("sample feature lookup: %s", *served)
 
 
 def _record(spark: SparkSession, run: TrainingRun, output_dir: str, **findings: Any) -> None:

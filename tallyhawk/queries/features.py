@@ -9,6 +9,7 @@ from tallyhawk.operators.features import COMPACT, LOOKUP_FEATURES, encode, fit_f
 from tallyhawk.operators.scaling import fit_scaler
 from tallyhawk.schemas import FEATURES
 from tallyhawk.sources.bundles import read_newest_lookups
+from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.tables import read_table
 
 
@@ -133,7 +134,8 @@ def lookup_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stored feature row, centred and scaled."""
-    rows = read_table(spark, data_dir, "feature_log").select("invoice_id", "pushed_at", *FEATURES).distinct()
+    log = read_table(spark, data_dir, "feature_log")
+    rows = materialize(log.select("invoice_id", "pushed_at", *FEATURES).distinct())
     return fit_scaler(rows, FEATURES).transform(rows)
 
 

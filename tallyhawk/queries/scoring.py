@@ -10,7 +10,7 @@ from tallyhawk.operators.feature_store import features_as_of
 from tallyhawk.operators.features import add_features
 from tallyhawk.operators.lookups import fit_lookups
 from tallyhawk.operators.metrics import sweep_contamination
-from tallyhawk.operators.scoring import predict_vectors, score_invoices, score_with_live_model
+from tallyhawk.operators.scoring import only_flagged, predict_vectors, score_invoices, score_with_live_model
 from tallyhawk.plans.evaluation import backtest_models, verify_saved_bundles
 from tallyhawk.plans.nightly_review import score_and_export
 from tallyhawk.schemas import QUEUE
@@ -44,7 +44,7 @@ def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every new invoice that the newest bundle flags, how much of its score each feature accounts for."""
     bundle = read_newest_bundle(spark, data_dir)
-    flagged = score_invoices(read_table(spark, data_dir, "new_invoices"), bundle).where("is_flagged = 1")
+    flagged = only_flagged(score_invoices(read_table(spark, data_dir, "new_invoices"), bundle))
     return attribute_scores(flagged, bundle.forest, ["batch_date", "invoice_id"])
 
 

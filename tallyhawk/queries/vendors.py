@@ -19,7 +19,7 @@ def vendor_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_history_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new invoice with the profile of its vendor's other invoices in the ledger."""
     batches, ledger = (read_table(spark, data_dir, name) for name in ("new_invoices", "invoices"))
-    summaries = vendor_history.attach_vendor_history(batches, ledger)
+    summaries = vendor_history.attach_vendor_history(batches, vendor_history.history_of_vendors(ledger, batches))
     return summaries.select("batch_date", "invoice_id", *vendor_history.SUMMARY_COLUMNS)
 
 

@@ -44,7 +44,7 @@ def publish_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> bool:
         raise ValueError(f"{bundle.version!r} cannot name a folder; use letters, digits, '.', '_' and '-'")
     folder = Folder(spark, model_dir)
     if folder.exists(f"{bundle.version}/{MANIFEST}"):
-        log.info("version %s is already published in %s, and stays as it is", bundle.version, model_dir)
+        log.warning("version %s is already published in %s, and stays as it is", bundle.version, model_dir)
         return False
     tables = {
         "nodes": bundle.forest.node_table(spark).coalesce(1),

@@ -1,5 +1,7 @@
 """The streaming jobs under restarts, replays and late arrivals."""
 
+import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.features import fit_features
+from tallyhawk.operators.lookups import count_vendors
+from tallyhawk.operators.scoring import score_invoices
 from tallyhawk.schemas import BATCH, INVOICE_FIELDS, SCORED_QUEUE
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.store import TableStore
@@ -15,6 +19,7 @@ from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups
 from tallyhawk.streaming.landing import PROGRESS, read_csv_landing, read_landing
 from tallyhawk.streaming.scoring import read_scores, refresh_standing_queue, score_arrivals
+from tests.event_log import recorded_work
 from tests.support import batches, column, invoices, queue, stopped_before_commit
 
 
@@ -51,6 +56,17 @@ def test_every_file_is_scored_exactly_once(spark, tiny_dir, land, output_dir):
     assert column(read_scores(spark, output_dir), "invoice_id") == ["I000", "I000", "I001"]
 
 
+def test_a_stream_salts_the_vendor_that_was_hot_in_training(spark, as_if_huge, tiny_dir, land, output_dir):
+    rows = batches(spark, [{"vendor": f"V{i}" if i % 3 else "Hot", "amount_czk": 100.0 * i} for i in range(150)])
+    bundle = read_newest_bundle(spark, tiny_dir)
+    bundle = replace(bundle, lookups=replace(bundle.lookups, vendor_counts=count_vendors(rows)))
+    with recorded_work(spark) as work:
+        score_arrivals(land(rows), output_dir, bundle)
+    assert any(re.search(r"Join \[vendor#\d+, _salt", plan) for plan in work.plans)
+    in_one_batch = column(score_invoices(rows, bundle), "anomaly_score")
+    assert column(read_scores(spark, output_dir), "anomaly_score") == in_one_batch
+
+
 def test_csv_files_are_scored_once_and_a_reordered_one_waits_until_it_is_mended(spark, tiny_dir, tmp_path, output_dir):
     bundle, header, folder = read_newest_bundle(spark, tiny_dir), ",".join(INVOICE_FIELDS), tmp_path / "landing"
     folder.mkdir()

@@ -19,6 +19,7 @@ from tallyhawk.schemas import FEATURES
 from tallyhawk.sources.bundles import load_bundle, published_versions, read_newest_bundle
 from tallyhawk.sources.export_files import ExportTable
 from tallyhawk.sources.tables import read_table
+from tests.event_log import recorded_work
 from tests.support import batches, column, invoices, pairwise_roc_auc, records, run_sql
 
 SMALL_FOREST = ForestParams(n_trees=30, max_samples=64, contamination=0.05, seed=3)
@@ -127,6 +128,18 @@ def test_the_analysts_job_leaves_features_a_record_and_a_bundle(spark, tiny_dir,
     assert rescored.where("is_flagged = 1").count() == run.metrics.n_flagged == math.ceil(0.05 * (ledger.count() - 1))
 
 
+def test_a_run_writes_the_features_twice_and_a_rerun_of_its_version_saves_nothing(spark, tiny_dir, tmp_path):
+    ledger = read_table(spark, tiny_dir, "invoices")
+    with recorded_work(spark) as work:
+        first = training.train_bundle(ledger, str(tmp_path), ForestParams(n_trees=5), version="v1")
+    writes = [plan.splitlines()[1:3] for plan in work.plans if "InsertIntoHadoopFsRelationCommand" in plan]
+    assert sum("days_to_due" in "".join(head) for head in writes) == 2
+
+    second = training.train_bundle(ledger, str(tmp_path), ForestParams(n_trees=9), version="v1")
+    assert first.promoted and not second.promoted and load_bundle(spark, first.model_dir).forest.n_trees == 5
+    assert {record["params"]["n_trees"]: record["promoted"] for record in run_records(tmp_path)} == {5: True, 9: False}
+
+
 def test_the_scheduled_job_passes_its_gate_on_the_sample_exports(spark, small_dir):
     summary = queries.train_gate_publish(spark, small_dir).first()
     assert summary.roc_auc >= 0.85 and summary.n_rows > summary.n_labelled > summary.n_anomalies > 0
