@@ -60,9 +60,10 @@ def pair_duplicates(invoices: DataFrame, earlier: DataFrame | None = None, windo
     """
     bills = comparable_bills(invoices).withColumn("is_new", F.lit(True))
     if earlier is not None:
-        bills = bills.union(_with_price_among(comparable_bills(earlier), bills).withColumn("is_new", F.lit(False)))
+        related = materialize(_with_price_among(comparable_bills(earlier), bills))
+        bills = bills.union(related.withColumn("is_new", F.lit(False)))
     bill = F.struct("issued_on", "invoice_id", "is_new").alias("bill")
-    suspects = materialize(_with_repeated_price(bills).select(*PRICE, bill))
+    suspects = materialize(_with_repeated_price(bills).select(*PRICE, bill)).select("*", "bill.issued_on")
     reach = F.explode(_periods(-window_days, window_days, 2 * window_days))
     seekers = suspects.where("bill.is_new").withColumn("period", reach).withColumnRenamed("bill", "seeker")
     partners = suspects.withColumn("period", _periods(0, 0, 2 * window_days)[0]).withColumnRenamed("bill", "partner")
@@ -73,7 +74,8 @@ def pair_duplicates(invoices: DataFrame, earlier: DataFrame | None = None, windo
 
     def in_blocks(rows: DataFrame, name: str, other: str) -> DataFrame:
         return join_skewed(rows, crowded, _PRICE_AND_PERIOD, row_id=name).selectExpr(
-            *rows.columns,
+            *_PRICE_AND_PERIOD,
+            name,
             f"int(pmod(xxhash64({name}.invoice_id), coalesce({name}_blocks, 1))) AS {name}_block",
             f"posexplode(array_repeat(0, int(coalesce({other}_blocks, 1)))) AS ({other}_block, {name}_copy)",
         )
