@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallyhawk.session import build_session, overridden
+from tests.event_log import UNUSED_EVENTS
 from tests.hostile_data import write_hostile_tables
 from tests.support import AS_IF_HUGE
 
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
-        "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd,SparkListenerStageSubmitted",
+        "spark.eventLog.excludedPatterns": ",".join(UNUSED_EVENTS),
         "spark.sql.ui.explainMode": "simple",
         # Not UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

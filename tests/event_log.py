@@ -7,6 +7,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 
+UNUSED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerStageSubmitted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @dataclass
 class Work:
@@ -35,7 +42,7 @@ def recorded_work(spark):
     work = Work()
     with path.open("rb") as log:
         log.seek(0, 2)
-        _lines_so_far(spark, log)
+        list(_lines_so_far(spark, log))
         yield work
         for line in _lines_so_far(spark, log):
             work.note(json.loads(line))
@@ -43,17 +50,18 @@ def recorded_work(spark):
 
 def _lines_so_far(spark, log):
     """Events are written in the background, so run a marked job and read up to the mark."""
-    mark, lines, line = uuid.uuid4().hex, [], b""
+    mark, line = uuid.uuid4().hex, b""
     spark.sparkContext.setJobDescription(mark)
     spark.range(1, numPartitions=1).collect()
     spark.sparkContext.setJobDescription(None)
-    deadline = time.monotonic() + 60
+    deadline = time.monotonic() + 300
     while time.monotonic() < deadline:
         line += log.readline()
         if not line.endswith(b"\n"):
             time.sleep(0.02)
         elif mark.encode() in line and b"SparkListenerJobStart" in line:
-            return lines
+            return
         else:
-            lines, line = [*lines, line], b""
+            yield line
+            line = b""
     raise TimeoutError("the event log did not catch up")

@@ -10,6 +10,7 @@ import pytest
 from tallyhawk.queries import catalog
 from tallyhawk.schemas import TABLES
 from tallyhawk.sources.tables import table_path
+from tests.event_log import recorded_work
 from tests.support import AS_IF_HUGE, assert_same_table, physical_plan, run_sql
 
 # Joins of everything with everything, and Python called row by row.
@@ -35,7 +36,10 @@ def folders(tmp_path_factory, tiny_dir, hostile_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The future result of each selected case. One small query leaves most cores idle, so several run at once."""
+    """The future result of each selected case. One small query leaves most cores idle, so several run at once.
+
+    A job's own plan is only its last read, so at the end every statement that ran on the way is checked too.
+    """
 
     def run(query, data):
         session = spark.newSession()
@@ -45,9 +49,10 @@ def results(request, spark, folders):
         return frame, frame.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+    with recorded_work(spark) as work, ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
+    assert work.plans and not [plan for plan in work.plans if any(step in plan for step in SLOW_STEPS)]
 
 
 @pytest.mark.parametrize("data", SETTINGS)
