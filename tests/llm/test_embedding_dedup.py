@@ -50,7 +50,8 @@ def test_tight_and_loose_crowds_copies_chains_and_near_misses_match_all_pairs(sp
     chain = [seeds[0]]
     for _ in range(8):
         chain.append(turned(chain[-1], 0.96, random))
-    crowds = [turned(np.tile(seeds[i], (n, 1)), c, random) for i, n, c in [(1, 50, 0.997), (1, 9, 0.96), (2, 30, 0.975)]]
+    shapes = [(seeds[1], 50, 0.997), (seeds[1], 9, 0.96), (seeds[2], 30, 0.975)]
+    crowds = [turned(np.tile(centre, (size, 1)), cosine, random) for centre, size, cosine in shapes]
     misses = turned(seeds[10:], 0.9499, random)
     vectors = np.vstack([seeds, chain, *crowds, crowds[2][:4], np.tile(seeds[3], (60, 1)), 7 * seeds[4:6], misses])
     ids = random.permutation(len(vectors)).tolist()

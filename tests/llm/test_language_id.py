@@ -71,7 +71,7 @@ def test_transitions_learn_to_stay_and_the_model_ignores_partitioning(spark, mod
 
 
 def test_a_switch_of_language_is_found_word_by_word_and_the_whole_text_counts(spark, model):
-    parts = [("cc", invented_text("a", 700, "cc")), ("bb", invented_text("b", 12, "bb")), ("aa", invented_text("c", 1288))]
+    parts = [(lang, invented_text(seed, n, lang)) for seed, n, lang in zip("abc", (700, 12, 1288), ("cc", "bb", "aa"))]
     text = ", ".join(part for _, part in parts)
     (row,) = identify_languages(documents(spark, [(1, text, "cc")]), model).collect()
     assert (row.lang_pred, row.score) == ("aa", pytest.approx(1288 / 2000, abs=0.01))
@@ -82,8 +82,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*odd_rows(), (1, "12 — 34 € 😀 ×"), (2, "語"), (3, "µ"), (4, "ka" * 50_000)]
     found = identify_languages(documents(spark, rows), model).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
-    undetermined = [row for row in found if row.lang_pred not in model.languages]
-    assert {(row.doc_id, row.lang_pred, row.score) for row in undetermined} == {(i, "und", 0) for i in (1, 900, 901, 902)}
+    undetermined = {(row.doc_id, row.lang_pred, row.score) for row in found if row.lang_pred not in model.languages}
+    assert undetermined == {(i, "und", 0) for i in (1, 900, 901, 902)}
 
 
 def test_the_filter_drops_texts_in_which_no_language_has_a_majority(spark, model):

@@ -68,9 +68,11 @@ def test_every_id_of_every_row_lands_once_in_a_gapless_sequence(spark, as_if_hug
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         for piece, end in enumerate(range(len(ids), 0, -capacity)[::-1]):
             cut = ids[max(end - capacity, 0) : end]
-            expected.append((doc_id, piece, end - len(cut), len(cut), zlib.crc32(struct.pack(f"<{len(cut)}I", *cut)), cut))
+            checksum = zlib.crc32(struct.pack(f"<{len(cut)}I", *cut))
+            expected.append((doc_id, piece, end - len(cut), len(cut), checksum, cut))
 
-    packed = pack_documents(documents(spark, rows), default_tokenizer_path(), end_id=2, capacity=capacity, keep_ids=True)
+    table = documents(spark, rows)
+    packed = pack_documents(table, default_tokenizer_path(), end_id=2, capacity=capacity, keep_ids=True)
     pieces, columns = records(packed), ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
     assert in_order(tuple(piece[name] for name in columns) for piece in pieces) == in_order(expected)
 

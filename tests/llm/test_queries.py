@@ -1,11 +1,9 @@
 """The ready-made queries return what their SQL returns."""
 
-import duckdb
 import pytest
 
 from tallyhawk.llm import queries, queries_sql
-from tallyhawk.sources.tables import table_path
-from tests.support import assert_same_table
+from tests.support import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize(
@@ -14,7 +12,4 @@ from tests.support import assert_same_table
     ids=["nearest_vectors", "backoff_scores"],
 )
 def test_query_matches_its_sql(spark, tiny_dir, query, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(table_path(tiny_dir, name)).create_view(name)
-        assert_same_table(query(spark, tiny_dir).toArrow(), connection.sql(sql).to_arrow_table())
+    assert_same_table(query(spark, tiny_dir).toArrow(), run_sql(tiny_dir, sql, ["documents", "embeddings"]))

@@ -28,7 +28,8 @@ PAGES = [(i, f"http://example.org/{i * 37 % 90}", invented_text(i if i % 3 else
 
 
 def pages(spark, rows):
-    return spark.createDataFrame([(*row, "clash") for row in rows], "page_id long, url string, html string, payload string")
+    columns = "page_id long, url string, html string, payload string"
+    return spark.createDataFrame([(*row, "clash") for row in rows], columns)
 
 
 def archive_bytes(folder):
@@ -42,7 +43,7 @@ def test_round_trip(spark, as_if_huge, tmp_path, min_revisit_bytes):
         payload = (html or "").encode()
         known = (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         is_revisit = payload in responses and len(payload) >= min_revisit_bytes
-        expected.append((*known, *(("revisit", responses[payload], None) if is_revisit else ("response", None, payload))))
+        expected.append(known + (("revisit", responses[payload], None) if is_revisit else ("response", None, payload)))
         responses.setdefault(payload, page_id)
 
     write_archive(pages(spark, PAGES), str(tmp_path / "a b%20"), min_revisit_bytes=min_revisit_bytes, **SMALL_FILES)
