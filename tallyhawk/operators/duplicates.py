@@ -55,8 +55,8 @@ def pair_duplicates(invoices: DataFrame, earlier: DataFrame | None = None, windo
 
     `earlier` holds bills that were paired before: they are paired with the invoices but not with each other.
     Each of the invoices looks for its partners in the two periods around it, and a crowded period is cut into blocks by
-    how many look and how many are there, so the work follows the pairs returned. Where one bill has thousands of copies,
-    `group_duplicates` tells the same story in a single row.
+    how many look and how many are there, so the work follows the pairs returned. Where one bill has thousands of
+    copies, `group_duplicates` tells the same story in a single row.
     """
     bills = comparable_bills(invoices).withColumn("is_new", F.lit(True))
     if earlier is not None:

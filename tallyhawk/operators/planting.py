@@ -12,8 +12,7 @@ from tallyhawk.functions.draws import Draws
 from tallyhawk.functions.text import numbered
 from tallyhawk.operators.ordering import number_rows
 from tallyhawk.operators.quantiles import as_fraction
-from tallyhawk.schemas import INVOICE, LABELS
-from tallyhawk.sources.scratch import materialize
+from tallyhawk.schemas import LABELS
 
 MUTATIONS = ("round_sum", "off_hours", "new_vendor_high", "amount_outlier", "missing_po")
 YEAR_2025 = (date(2025, 1, 1), date(2025, 12, 31))

@@ -52,7 +52,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def parse_for_storage(lines: DataFrame) -> DataFrame:
     """`parse_lines` for all lines of `Exports`, with `is_record`. The text of a readable record is left out."""
-    parsed = parse_lines(spread_out(lines, "position").selectExpr("*", f"NOT ({IS_HEADER}) AND line != '' AS is_record"))
+    is_record = F.expr(f"NOT ({IS_HEADER}) AND line != ''")
+    parsed = parse_lines(spread_out(lines, "position").withColumn("is_record", is_record))
     return parsed.withColumn("line", F.expr("if(is_record AND problem IS NULL, NULL, line)"))
 
 

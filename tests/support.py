@@ -82,11 +82,11 @@ def pairwise_roc_auc(scores, labels):
     return np.mean([np.mean(score > negatives) + np.mean(score == negatives) / 2 for score in positives])
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=TABLES):
     """The Arrow result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 

@@ -1,7 +1,6 @@
 """Planted anomalies, duplicates and new ids."""
 
 from collections import Counter
-from datetime import date
 
 import numpy as np
 import pytest
@@ -12,7 +11,7 @@ from tallyhawk.queries import planting as queries
 from tallyhawk.queries.profiling import seeded_sample
 from tallyhawk.schemas import INVOICE, INVOICE_FIELDS, LABELS
 from tallyhawk.sources.tables import read_table
-from tests.support import assert_same_rows, column, invoices, records, table
+from tests.support import assert_same_rows, column, invoices, records
 
 
 @pytest.fixture(scope="module")
