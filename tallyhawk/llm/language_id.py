@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.draws import Draws
@@ -35,19 +35,10 @@ def train_language_model(
     partitioning. Rows with a null `lang` or without a letter are not learned from, and equal excerpts count once.
     With nothing to learn from, the model knows no language. More than `MAX_LANGUAGES` are refused.
     """
-    draws = Draws(seed, ["doc_id", "text"])
     texts = documents.select("doc_id", F.col("lang").cast("string"), clean_text().alias("text"))
-    spare = F.greatest(F.length("text") - excerpt_characters, F.lit(0))
-    start = F.pmod(draws.bits("excerpt"), spare + 1).cast("int") + 1
-    excerpts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
-        "lang", draws.bits("sample").alias("draw"), F.substring("text", start, excerpt_characters).alias("text")
-    )
-    chosen = top_rows(excerpts, ["lang"], ["draw"], documents_per_language).orderBy("rank", "lang")
-    sample = sorted(set(chosen.limit(MAX_LANGUAGES * documents_per_language + 1).select("lang", "text").collect()))
+    usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    sample = _sample(usable, documents_per_language, excerpt_characters, Draws(seed, ["doc_id", "text"]))
     languages = sorted({row.lang for row in sample})
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
-
     words = split_words(pa.array([row.text for row in sample], pa.string()), at_punctuation=True)
     vocabulary, codes, kept = _lettered(words)
     labels = np.repeat(np.array([languages.index(row.lang) for row in sample], int), words.per_text)
@@ -74,6 +65,19 @@ def keep_identified(documents: DataFrame, model: ChainModel, *, min_score: float
     return spread_out(documents, "text").where(_prediction(documents.sparkSession, model)["score"] > min_score)
 
 
+def _sample(usable: DataFrame, per_language: int, n_characters: int, draws: Draws) -> list[Row]:
+    """The distinct excerpts of each language's lowest draws. Only about twice as many as are wanted are shuffled."""
+    totals = usable.groupBy("lang").agg(F.approx_count_distinct(draws.bits("sample"))).take(MAX_LANGUAGES + 1)
+    if len(totals) > MAX_LANGUAGES:
+        raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
+    shares = (F.when(F.col("lang") == lang, 2 * per_language / n_draws) for lang, n_draws in totals)
+    spare = F.greatest(F.length("text") - n_characters, F.lit(0))
+    excerpt = F.substring("text", F.pmod(draws.bits("excerpt"), spare + 1).cast("int") + 1, n_characters)
+    drawn = usable.select("lang", draws.uniform("sample").alias("draw"), excerpt.alias("text"))
+    contenders = drawn.where(F.col("draw") < F.coalesce(*shares, F.lit(0))).distinct()
+    return sorted(set(top_rows(contenders, ["lang"], ["draw"], per_language).select("lang", "text").collect()))
+
+
 def _prediction(spark: SparkSession, model: ChainModel) -> Column:
     fields = spark.sparkContext.broadcast(vars(model))
     return map_texts(lambda texts: _predict(ChainModel(**fields.value), texts), _PREDICTION)
