@@ -61,7 +61,12 @@ def identify_languages(documents: DataFrame, model: ChainModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: ChainModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, in which one language has over `min_score` of the words. Those that are `und` go."""
+    """The rows, unchanged, in which one language has over `min_score` of the words. Texts without a letter go.
+
+    A model that knows no language has no grounds to reject any other text.
+    """
+    if not model.languages:
+        return documents.where(clean_text().rlike(LETTER))
     return spread_out(documents, "text").where(_prediction(documents.sparkSession, model)["score"] > min_score)
 
 

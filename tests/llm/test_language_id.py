@@ -97,6 +97,8 @@ def test_empty_tables(spark):
     knows_nothing = train_language_model(empty)
     assert identify_languages(empty, knows_nothing).collect() == []
     assert identify_languages(documents(spark, [(1, "words")]), knows_nothing).first().lang_pred == "und"
+    kept = keep_identified(documents(spark, [(1, "words"), (2, "42"), (3, None)]), knows_nothing)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, small_dir):
