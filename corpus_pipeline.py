@@ -18,7 +18,7 @@ from tallyhawk.sources.tables import table_path
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one language has most of the words, by a model learned from those with a `lang`.
 
-    Null texts and texts without a letter go. A null `lang` is no reason to go, but if no row has one, all rows do.
+    Null texts and texts without a letter go. A null `lang` is no reason to go; if no row has one, all other texts stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
