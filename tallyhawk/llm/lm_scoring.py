@@ -10,7 +10,8 @@ shard and one partition travel together as columns, in about seven bytes each, s
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners_of, places_within
-from tallyhawk.llm.columns import map_texts
+from tallyhawk.llm.columns import map_texts, text_slices
 from tallyhawk.llm.words import split_words
 
 # An n-gram is known by its partition and this much of its hash. About one in 10^8 shares both with another.
 KEY_BYTES = 6
+# A shard is worked through in runs of documents with this much text, which keeps the working arrays small.
+RUN_BYTES = 2 * 2**20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LARGE_COUNT = 255
@@ -33,6 +36,22 @@ _COUNTS = "shard int, n int, part int, small_counts binary, large_counts array<l
 _SCORES = "doc_id long, n_words long, n_top_order long, log10_score double"
 
 
+class _Run(NamedTuple):
+    """Consecutive documents of a shard: their ids, their numbers of words, and the hash of every word."""
+
+    doc_ids: pa.ChunkedArray
+    lengths: np.ndarray
+    words: np.ndarray
+
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that end an n-gram, and its hash. Every word ends the 0-gram, whose count is the corpus's size."""
+        hashes = np.zeros_like(self.words)
+        for _ in range(n):
+            hashes = np.roll(hashes, 1) * _MULTIPLIER + self.words
+        ends = np.flatnonzero(places_within(self.lengths) >= n - 1)
+        return ends, hashes[ends]
+
+
 def score_documents(
     documents: DataFrame,
     corpus: DataFrame | None = None,
@@ -67,7 +86,9 @@ def score_documents(
     joined = ngrams.groupBy("n", "part").applyInArrow(_count_and_join, _COUNTS)
 
     def score(shard: pa.Table, counts: pa.Table) -> pa.Table:
-        return _sum_per_document(shard, counts, order, backoff, scores_itself)
+        runs = _runs(shard)
+        tables = [_corpus_counts(runs, n, counts, scores_itself) for n in range(order + 1)]
+        return pa.concat_tables(_sum_per_document(run, tables, backoff, scores_itself) for run in runs)
 
     scores = shards.groupBy("shard").cogroup(joined.groupBy("shard")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words")))
@@ -90,9 +111,9 @@ def _exploded(shards: DataFrame, order: int, n_parts: int, *, is_counted: bool,
     """Step 1: each shard's distinct n-grams and their counts, by order and partition."""
 
     def explode(shard: pa.Table) -> pa.Table:
-        tables = []
-        for n, _, hashes in _ngrams(*_word_hashes(shard), order):
-            keys, counts = np.unique(hashes, return_counts=True)
+        runs, tables = _runs(shard), []
+        for n in range(order + 1):
+            keys, counts = _shard_counts(runs, n)
             parts, sizes = np.unique((keys >> 32) * n_parts >> 32, return_counts=True)
             offsets = offsets_of(sizes)
             short_keys = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
@@ -111,31 +132,47 @@ def _exploded(shards: DataFrame, order: int, n_parts: int, *, is_counted: bool,
 
 
 def _count_and_join(partition: pa.Table) -> pa.Table:
-    """Step 2: for each n-gram of a scored shard, in the order sent, its count in the corpus outside that shard."""
+    """Step 2: for each n-gram of a scored shard, in the order sent, its count in the corpus outside that shard.
+
+    One sort serves both the grouping and the merge join.
+    """
     sizes = pc.binary_length(partition["small_counts"]).to_numpy()
     short_keys = flat_bytes(partition["keys"].combine_chunks())[0].reshape(-1, KEY_BYTES)
-    keys = np.pad(short_keys, [(0, 0), (0, 8 - KEY_BYTES)]).view("<u8").ravel()
+    keys = np.pad(short_keys, [(0, 0), (0, 8 - KEY_BYTES)]).view("<i8").ravel()
     counts = _unpack_counts(partition) * np.repeat(partition["is_counted"].to_numpy(), sizes)
 
-    ngrams = pa.table({"key": keys, "count": counts})
-    count_table = ngrams.group_by("key", use_threads=False).aggregate([("count", "sum")])
-    totals = count_table["count_sum"].take(pc.index_in(ngrams["key"], count_table["key"]))
+    by_key = np.argsort(keys)
+    groups = np.flatnonzero(np.diff(keys[by_key], prepend=-1))
+    count_table = np.add.reduceat(counts[by_key], groups)
+    totals = np.empty_like(counts)
+    totals[by_key] = np.repeat(count_table, np.diff(groups, append=len(keys)))
 
-    elsewhere = _pack_counts(totals.to_numpy() - counts, offsets_of(sizes))
+    elsewhere = _pack_counts(totals - counts, offsets_of(sizes))
     answers = pa.table({**{name: partition[name] for name in ("shard", "n", "part")}, **elsewhere})
     return answers.filter(partition["is_scored"])
 
 
-def _sum_per_document(shard: pa.Table, joined: pa.Table, order: int, backoff: float, scores_itself: bool) -> pa.Table:
-    """Step 3. Partitions are ranges of the hash, so in their order the counts line up with the shard's sorted keys."""
-    words, lengths = _word_hashes(shard)
-    owners, scores = owners_of(lengths), np.zeros(len(words))
-    for n, ends, hashes in _ngrams(words, lengths, order):
-        _, places, in_shard = np.unique(hashes, return_inverse=True, return_counts=True)
-        counts = _unpack_counts(joined.filter(pc.equal(joined["n"], n)).sort_by("part"))[places]
-        if scores_itself:
+def _corpus_counts(runs: Sequence[_Run], n: int, joined: pa.Table, is_counted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's sorted n-grams and their counts in the whole corpus.
+
+    Partitions are ranges of the hash, so in their order the joined counts line up with the n-grams.
+    """
+    keys, in_shard = _shard_counts(runs, n)
+    return keys, _unpack_counts(joined.filter(pc.equal(joined["n"], n)).sort_by("part")) + in_shard * is_counted
+
+
+def _sum_per_document(
+    run: _Run, tables: Sequence[tuple[np.ndarray, np.ndarray]], backoff: float, leave_own_out: bool
+) -> pa.Table:
+    """Step 3: go up through the orders, each of which replaces a word's score or else discounts it."""
+    owners, scores = owners_of(run.lengths), np.zeros(len(run.words))
+    for n, (keys, totals) in enumerate(tables):
+        ends, hashes = run.ngrams(n)
+        distinct, places = np.unique(hashes, return_inverse=True)
+        counts = totals[np.searchsorted(keys, distinct)][places]
+        if leave_own_out:
             _, pairs, in_document = np.unique(owners[ends] << 32 | places, return_inverse=True, return_counts=True)
-            counts += in_shard[places] - in_document[pairs]
+            counts -= in_document[pairs]
         known = ends[counts > 0]
         if n == 0:
             contexts = np.maximum(counts, 1)
@@ -147,30 +184,27 @@ def _sum_per_document(shard: pa.Table, joined: pa.Table, order: int, backoff: fl
             contexts = np.roll(contexts, 1)
     return pa.table(
         {
-            "doc_id": shard["doc_id"],
-            "n_words": lengths,
-            "n_top_order": np.bincount(owners[known], minlength=len(shard)),
-            "log10_score": np.bincount(owners, scores, len(shard)).astype(float),
+            "doc_id": run.doc_ids,
+            "n_words": run.lengths,
+            "n_top_order": np.bincount(owners[known], minlength=len(run.lengths)),
+            "log10_score": np.bincount(owners, scores, len(run.lengths)).astype(float),
         }
     )
 
 
-def _word_hashes(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of a shard, and the number of words of each document."""
-    texts = map(zstandard.ZstdDecompressor().decompress, shard["text"].to_pylist())
-    words = split_words(pa.array(texts, pa.binary()))
-    codes, vocabulary = words.encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
-    return hashes[codes], words.per_text
+def _runs(shard: pa.Table) -> list[_Run]:
+    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, shard["text"].to_pylist()), pa.binary())
+    runs = []
+    for rows in text_slices(texts, RUN_BYTES):
+        words = split_words(texts[rows])
+        codes, vocabulary = words.encode()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+        runs.append(_Run(shard["doc_id"][rows], words.per_text, hashes[codes]))
+    return runs
 
 
-def _ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n, the words that end an n-gram and its hash. Every word ends the 0-gram, which counts the corpus."""
-    places, hashes = places_within(lengths), np.zeros_like(words)
-    for n in range(order + 1):
-        ends = np.flatnonzero(places >= n - 1)
-        yield n, ends, hashes[ends]
-        hashes = np.roll(hashes, 1) * _MULTIPLIER + words
+def _shard_counts(runs: Sequence[_Run], n: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([run.ngrams(n)[1] for run in runs]), return_counts=True)
 
 
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
