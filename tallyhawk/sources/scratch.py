@@ -3,17 +3,35 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A local property of Spark, so that the threads of `run_together` inherit it.
+_SCOPE_PROPERTY = "tallyhawk.scratchScope"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing else uses. It lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses. It lasts until its `scratch_scope` or else the application ends."""
+    unscoped = _application_folder(spark, _shared_folder(spark))
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or unscoped}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block in a new folder that goes when it ends, so that repeats do not pile them up."""
+    context, folder = spark.sparkContext, Folder(spark, _application_folder(spark, _shared_folder(spark)))
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with folder.staging() as name:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder.child(name))
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

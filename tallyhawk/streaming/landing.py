@@ -13,6 +13,7 @@ from tallyhawk.sources.export_files import TEXT_LINE
 from tallyhawk.sources.files import Folder
 from tallyhawk.sources.ledgers import date_in_file_name
 from tallyhawk.sources.raw_exports import header_names, is_standard_header, parse_lines
+from tallyhawk.sources.scratch import scratch_scope
 from tallyhawk.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,8 @@ def update_store(arrivals: DataFrame, store_dir: str, update: Callable[[TableSto
         stream_id = Folder(rows.sparkSession, progress_dir).read_json("metadata")["id"]
         batch = f"{stream_id}/{batch_no}"
         if batch != store.notes.get("last_batch"):
-            update(store, rows)
+            with scratch_scope(arrivals.sparkSession):
+                update(store, rows)
             store.commit(last_batch=batch)
             log.info("took micro-batch %d into %s", batch_no, store_dir)
 

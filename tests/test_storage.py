@@ -4,6 +4,7 @@ import csv
 import random
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -76,6 +77,17 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get(scratch.CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_only_the_scratch_tables_of_a_scope_go_when_it_ends(spark):
+    def new_file():
+        return Path(scratch.materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    before = new_file()
+    with scratch.scratch_scope(spark):
+        inside = [new_file(), *run_together(spark, new_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and new_file().exists() and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
