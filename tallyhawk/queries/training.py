@@ -46,12 +46,14 @@ def train_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analyst's training job on the ledger and summarise the saved bundle in one row."""
     run = train_bundle(read_table(spark, data_dir, "invoices"), scratch_path(spark, "training"))
     saved = load_bundle(spark, run.model_dir, run.bundle.version)
+    entries = saved.lookups.vendor_counts.unionByName(saved.lookups.category_index, allowMissingColumns=True)
+    n_vendors, n_categories = entries.agg(F.count("vendor"), F.count("category")).first()
     return _one_row(
         spark,
         n_rows=(run.metrics.n_rows, "bigint"),
         n_anomalies=(run.metrics.n_anomalies, "bigint"),
-        n_vendors=(saved.lookups.vendor_counts.count(), "bigint"),
-        n_categories=(saved.lookups.category_index.count(), "bigint"),
+        n_vendors=(n_vendors, "bigint"),
+        n_categories=(n_categories, "bigint"),
         feature_columns=(list(saved.feature_set.columns), "array<string>"),
         n_trees=(saved.forest.n_trees, "int"),
         threshold=(saved.threshold, "double"),
