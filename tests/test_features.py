@@ -17,6 +17,7 @@ from tallyhawk.schemas import FEATURE_LOG, FEATURE_TABLE, FEATURES, TABLES
 from tallyhawk.session import overridden
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.tables import read_table
+from tests.event_log import recorded_work
 from tests.support import assert_same_rows, column, invoices, records, stopped_before_commit, table
 
 DAY = timedelta(days=1)
@@ -141,15 +142,12 @@ def test_a_row_that_the_mark_has_passed_can_be_upserted_between_loads(spark, tmp
     assert loaded_by == {"a": START + 10 * DAY, "late": None, "b": START + 20 * DAY}
 
 
-def test_a_short_load_from_a_long_log_does_not_rewrite_the_snapshot(spark, as_if_huge, small_dir, tmp_path):
-    def files_after_loading(days):
-        feature_publishing.materialize_until(read_table(spark, small_dir, "feature_log"), str(tmp_path), START + days)
-        return TableStore(spark, str(tmp_path)).paths(feature_publishing.SNAPSHOT)
-
-    files = files_after_loading(300 * DAY)
-    n_rows = feature_publishing.read_snapshot(spark, str(tmp_path)).count()
-    assert files_after_loading(304 * DAY) == files
-    assert feature_publishing.read_snapshot(spark, str(tmp_path)).count() > n_rows
+def test_a_short_load_from_a_long_log_does_not_shuffle_the_snapshot(spark, as_if_huge, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "feature_log")
+    n_rows = feature_publishing.materialize_until(log, str(tmp_path), START + 300 * DAY).count()
+    with recorded_work(spark) as work:
+        snapshot = feature_publishing.materialize_until(log, str(tmp_path), START + 304 * DAY)
+    assert 0 < work.shuffled_rows < n_rows / 10 and snapshot.count() > n_rows
 
 
 def test_parity_names_the_features_that_differ(spark):
