@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhawk.llm.arrays import flat_bytes
 
 # Working arrays take about twenty times the text that they are made from.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 def clean_text() -> Column:

@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +17,14 @@ from tallyhawk.llm.columns import text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
-# The longer a slice, the more of its words are repeats that need no encoding.
-SLICE_BYTES = 32 * 2**20
+# Repeated words are looked for in this much text at a time, and ids are handed on for much less, to save memory.
+VOCABULARY_BYTES = 32 * 2**20
+OUTPUT_BYTES = 2**20
 WORDS_PER_CALL = 1024
 
+# Some rows, the ids of their texts end to end, and each text's offset in those.
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
 
 def default_tokenizer_path() -> str:
     """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -42,26 +47,24 @@ class TextEncoder:
         self._definition = spark.sparkContext.broadcast(definition)
         self._specials_as_text = specials_as_text
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """For each slice of rows with a non-null `text`: the rows, their ids end to end, and each text's offset."""
-        tokenizer = None
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        """Encode rows with a non-null `text`, a slice at a time."""
+        encode = None
         for batch in batches:
-            if tokenizer is None:
-                tokenizer = self._load()
-                token_bytes = _token_lengths(tokenizer)
-            for rows in text_slices(batch["text"], SLICE_BYTES):
-                texts = batch["text"][rows]
-                encoded = _by_word(tokenizer, token_bytes, texts) if self._by_word else _by_text(tokenizer, texts)
-                yield batch[rows], *encoded
-
-    def _load(self) -> Tokenizer:
+            encode = encode or self._load()
+            for rows in text_slices(batch["text"], VOCABULARY_BYTES):
+                yield from encode(batch[rows])
+
+    def _load(self) -> Callable[[pa.RecordBatch], Iterator[Encoded]]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._specials_as_text
-        return tokenizer
+        if self._by_word:
+            return partial(_by_word, tokenizer, _token_lengths(tokenizer))
+        return partial(_by_text, tokenizer)
 
 
 def _encodes_words_separately(definition: dict) -> bool:
@@ -88,24 +91,30 @@ def _token_lengths(tokenizer: Tokenizer) -> np.ndarray:
     return lengths
 
 
-def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32) for text in texts.to_pylist()]
-    return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+def _by_text(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[Encoded]:
+    for rows in text_slices(batch["text"], OUTPUT_BYTES):
+        encodings = tokenizer.encode_batch_fast(batch["text"][rows].to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        yield batch[rows], ids, offsets_of(list(map(len, encodings)))
 
 
-def _by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, batch: pa.RecordBatch) -> Iterator[Encoded]:
     """Encode each distinct word, with the white space before it, once."""
-    data, offsets = flat_bytes(texts)
+    data, offsets = flat_bytes(batch["text"])
     cuts = _word_ends(data, offsets)
-    words = cut_bytes(data, cuts, pa.large_binary()).dictionary_encode()
-    encodings = (
-        tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-        for group in batched(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-    )
+    first_words = np.searchsorted(cuts, offsets)
+    words = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
+    distinct = words.dictionary
+    groups = (distinct.slice(start, WORDS_PER_CALL) for start in range(0, len(distinct), WORDS_PER_CALL))
+    encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+    encodings = (encode([group.to_numpy(zero_copy_only=False).tolist()])[0].ids for group in groups)
     ids = np.fromiter(chain.from_iterable(encodings), np.int32)
-    first_ids = np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(words.dictionary)[1])
-    in_order = pa.LargeListArray.from_arrays(first_ids, ids).take(words.indices)
-    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    first_ids = np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(distinct)[1])
+    ids_of_word = pa.LargeListArray.from_arrays(first_ids, ids)
+    for rows in text_slices(batch["text"], OUTPUT_BYTES):
+        firsts = first_words[rows.start : rows.stop + 1]
+        in_order = ids_of_word.take(words.indices[firsts[0] : firsts[-1]])
+        yield batch[rows], in_order.values.to_numpy(), in_order.offsets.to_numpy()[firsts - firsts[0]]
 
 
 def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
