@@ -13,25 +13,19 @@ NOTICES = {
     "empty": "(prázdná odpověď)",
 }
 CONTENT_PATH = "choices[0].message.content"
+ERROR_PATH = "error.message"
 
+# Spark's parsers ignore whatever follows the first JSON value. A body is therefore parsed as the first element of an
+# array whose second is its own hash: anything trailing would displace that.
+_MARKED_BODY = "concat('[', body, ',', string(xxhash64(body)), ']')"
+_STRICTLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_IS_JSON = f"(get(from_json({_MARKED_BODY}, 'array<string>', {_STRICTLY}), 1) <=> string(xxhash64(body)))"
 
-def reply_content() -> Column:
-    """The variant at `CONTENT_PATH` of `body`. SQL null if the body is not valid JSON or has no such path.
-
-    Spark's parsers ignore whatever follows the first JSON value. The body is therefore parsed as the first element
-    of an array whose second is its own hash: anything trailing would displace that. The variant parser also refuses
-    an object that repeats a key, which is valid JSON, so a body that it refuses is read by schema instead.
-    """
-    marked = "concat('[', body, ',', string(xxhash64(body)), ']')"
-    is_whole = "try_variant_get(json, '$[1]', 'bigint') = xxhash64(body)"
-    from_variant = f"if({is_whole}, try_variant_get(json, '$[0].{CONTENT_PATH}'), NULL)"
 
-    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    is_valid = f"get(from_json({marked}, 'array<string>', {strictly}), 1) = string(xxhash64(body))"
-    choices = f"from_json(body, 'choices array<struct<message: struct<content: variant>>>', {strictly}).choices"
-    by_schema = f"if({is_valid}, get({choices}, 0).message.content, NULL)"
-    either = f"json -> if(json IS NULL, {by_schema}, {from_variant})"
-    return F.expr(f"transform(array(try_parse_json({marked})), {either})[0]")
+def reply_content() -> Column:
+    """The variant at `CONTENT_PATH` of `body`. SQL null if the body is not valid JSON or has no such path."""
+    choices = f"from_json(body, 'choices array<struct<message: struct<content: variant>>>', {_STRICTLY}).choices"
+    return F.expr(_value_at(CONTENT_PATH, f"get({choices}, 0).message.content"))
 
 
 def reply_text(content: str = "content") -> Column:
@@ -57,3 +51,45 @@ def reply_status(content: str = "content", text: str = "text") -> Column:
 def text_or_notice(status: str = "status", text: str = "text") -> Column:
     """The reply's text, or the notice for its status."""
     return F.coalesce(*(F.when(F.col(status) == name, notice) for name, notice in NOTICES.items()), F.col(text))
+
+
+def failure_cause(content: str = "content", text: str = "text") -> Column:
+    """Why a call gave no explanation, more finely than its status says. Null if it gave one."""
+    return F.expr(
+        f"""
+        CASE WHEN transport IS NULL THEN 'no_reply'
+             WHEN transport != 'ok' THEN 'transport'
+             WHEN body IS NULL THEN 'no_body'
+             WHEN {content} IS NULL THEN
+                 CASE WHEN NOT {_IS_JSON} THEN 'invalid_json'
+                      WHEN {_service_error()} IS NOT NULL THEN 'service_error'
+                      ELSE 'no_content' END
+             WHEN {text} IS NULL THEN 'not_text'
+             WHEN {text} = '' THEN 'blank' END
+        """
+    )
+
+
+def failure_detail(cause: str = "failure_cause") -> Column:
+    """The evidence for a `failure_cause`: the call's `error`, the service's message, or the unusable body."""
+    return F.expr(
+        f"""
+        CASE WHEN {cause} = 'transport' THEN error
+             WHEN {cause} = 'service_error' THEN {_service_error()}
+             WHEN {cause} IN ('invalid_json', 'no_content', 'not_text') THEN body END
+        """
+    )
+
+
+def _service_error() -> str:
+    """The string at `ERROR_PATH` of `body`, or null."""
+    message = _value_at(ERROR_PATH, f"from_json(body, 'error struct<message: variant>', {_STRICTLY}).{ERROR_PATH}")
+    return f"transform(array({message}), said -> if(schema_of_variant(said) = 'STRING', string(said), NULL))[0]"
+
+
+def _value_at(path: str, by_schema: str) -> str:
+    """The variant parser refuses an object that repeats a key, which is valid JSON; such a body is read `by_schema`."""
+    is_whole = "try_variant_get(json, '$[1]', 'bigint') = xxhash64(body)"
+    from_variant = f"if({is_whole}, try_variant_get(json, '$[0].{path}'), NULL)"
+    either = f"json -> if(json IS NULL, if({_IS_JSON}, {by_schema}, NULL), {from_variant})"
+    return f"transform(array(try_parse_json({_MARKED_BODY})), {either})[0]"

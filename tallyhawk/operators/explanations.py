@@ -3,15 +3,17 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions import prompts, replies
+from tallyhawk.functions.grounding import grounding_check
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.review import QUEUE_LENGTH, queue_head, rank_queue
 from tallyhawk.operators.vendor_history import attach_vendor_history, history_of_vendors
 from tallyhawk.session import run_together
 from tallyhawk.sources.chat_backends import ChatBackend
+from tallyhawk.sources.chat_service import Outcome
 from tallyhawk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -36,16 +38,35 @@ def build_requests(
 
 
 def explain_requests(requests: DataFrame, backend: ChatBackend) -> DataFrame:
-    """Add each request's `status`, `failure_cause` and `explanation`. A failure gives a notice, never an error."""
+    """Add each request's `status` and `explanation`, and any columns of the backend's own.
+
+    A failure gives a notice, never an error, and its `failure_cause` and `failure_detail` come from the same call.
+    """
     return (
         backend.answer(requests)
         .withColumn("content", replies.reply_content())
         .withColumn("text", replies.reply_text())
-        .withColumn("status", replies.reply_status())
-        .select(*requests.columns, "status", "failure_cause", replies.text_or_notice().alias("explanation"))
+        .withColumns({"status": replies.reply_status(), "failure_cause": replies.failure_cause()})
+        .withColumns({"failure_detail": replies.failure_detail(), "explanation": replies.text_or_notice()})
+        .drop(*Outcome._fields, "content", "text")
     )
 
 
+def failed_calls(explained: DataFrame) -> DataFrame:
+    """The rows that got a notice in place of an explanation."""
+    return _only(explained, F.col("status") != "ok")
+
+
+def successful_calls(explained: DataFrame) -> DataFrame:
+    """The rows that the model explained."""
+    return _only(explained, F.col("status") == "ok")
+
+
+def check_explanations(explained: DataFrame) -> DataFrame:
+    """Add the fields of `grounding_check` to rows with an `explanation` and the `user_message` that asked for it."""
+    return explained.select("*", F.inline(F.array(grounding_check())))
+
+
 def explain_rows(queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None) -> DataFrame:
     """Build and answer a request for every row. If there is no backend or it is down, all get one fixed notice."""
     return _explain(queue, history, _if_available(backend))
@@ -88,6 +109,11 @@ def explain_queue(
     return join_lookup(ranked, findings, key).fillna({"explanation": BACKEND_DOWN_NOTICE if backend is None else ""})
 
 
+def _only(rows: DataFrame, is_wanted: Column) -> DataFrame:
+    """Filter through a generator. A plain filter would be pushed down, and parse each reply several times over."""
+    return rows.select(F.inline(F.when(is_wanted, F.array(F.struct("*")))))
+
+
 def _if_available(backend: ChatBackend | None) -> ChatBackend | None:
     if backend is None or backend.is_up():
         return backend
@@ -97,8 +123,14 @@ def _if_available(backend: ChatBackend | None) -> ChatBackend | None:
 
 def _explain(queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None) -> DataFrame:
     if backend is None:
-        notice = {"status": BACKEND_DOWN, "failure_cause": "no service answers", "explanation": BACKEND_DOWN_NOTICE}
-        return build_requests(queue, history).withColumns({name: F.lit(text) for name, text in notice.items()})
+        return build_requests(queue, history).withColumns(
+            {
+                "status": F.lit(BACKEND_DOWN),
+                "failure_cause": F.lit("no_reply"),
+                "failure_detail": F.lit("no service answers"),
+                "explanation": F.lit(BACKEND_DOWN_NOTICE),
+            }
+        )
     requests = build_requests(queue, history, backend.settings)
     # A backend may read the requests twice, and the history should not be summarised twice for that.
     return explain_requests(requests if history is None else materialize(requests), backend)

@@ -37,9 +37,9 @@ def queue_head(queue: DataFrame, per: Sequence[str] = (), length: int = QUEUE_LE
     return top_rows(queue, per, _review_order("anomaly_score"), length)
 
 
-def rank_queue(queue: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def rank_queue(queue: DataFrame, per: Sequence[str] = (), score: str = "anomaly_score") -> DataFrame:
     """All rows of each unsorted queue, with their `rank`."""
-    return number_rows(queue, per, _review_order("anomaly_score"), "rank")
+    return number_rows(queue, per, _review_order(score), "rank")
 
 
 def review_load(scored: DataFrame, per: Sequence[str] = ("batch_date",)) -> DataFrame:

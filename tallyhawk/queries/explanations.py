@@ -9,6 +9,7 @@ from tallyhawk.operators import explanations
 from tallyhawk.operators.review import queue_head
 from tallyhawk.operators.sizing import spread_out
 from tallyhawk.operators.vendor_history import attach_vendor_history, history_of_vendors
+from tallyhawk.schemas import QUEUE
 from tallyhawk.sources.chat_backends import RecordedReplies, configured_backend
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.tables import read_table
@@ -43,9 +44,23 @@ def grounded_chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """An explanation or a failure notice for every queue row, from the recorded replies."""
-    backend = RecordedReplies(read_table(spark, data_dir, "chat_replies"))
-    explained = explanations.explain_rows(spread_out(read_table(spark, data_dir, "scored_queue")), None, backend)
-    return explained.select(*ROW_KEY, "status", "explanation")
+    return _replay_replies(spark, data_dir).select(*ROW_KEY, "status", "explanation")
+
+
+def chat_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every queue row that got no explanation, with the cause: an outage, a refusal or a broken reply."""
+    findings = ("reply_id", "status", "failure_cause AS cause", "failure_detail AS detail")
+    return explanations.failed_calls(_replay_replies(spark, data_dir).selectExpr(*ROW_KEY, *findings))
+
+
+def explanation_grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each recorded explanation is one short paragraph whose numbers all come from its prompt."""
+    replayed = _replay_replies(spark, data_dir).select("run_date", *QUEUE, "status", "explanation")
+    explained = spread_out(materialize(explanations.successful_calls(replayed)))
+    checked = explanations.check_explanations(
+        explanations.build_requests(explained, read_table(spark, data_dir, "invoices"))
+    )
+    return checked.select(*ROW_KEY, "n_numbers", "unsupported", "n_sentences", "passes")
 
 
 def explained_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +79,8 @@ def generated_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     queue, ledger = (read_table(spark, data_dir, name) for name in ("scored_queue", "invoices"))
     explained = explanations.explain_or_summarize(spread_out(queue), ledger, configured_backend(spark))
     return explained.select(*ROW_KEY, "user_message", "status", "failure_cause", "written_by", "explanation")
+
+
+def _replay_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    backend = RecordedReplies(read_table(spark, data_dir, "chat_replies"))
+    return explanations.explain_rows(spread_out(read_table(spark, data_dir, "scored_queue")), None, backend)

@@ -95,3 +95,53 @@ FROM ({RANKED_QUEUES}) JOIN ({EXPLANATION_PROMPT}) USING (run_date, invoice_id)
 JOIN ({VENDOR_CONTEXT_TEXT}) USING (run_date, invoice_id)
 WHERE rank <= 25
 """
+
+CHAT_FAILURE_CAUSES = f"""
+WITH latest AS (
+    SELECT *, if(json_valid(body), body, '{{}}') AS json, json_type(json, '$.choices[0].message.content') AS kind
+    FROM chat_replies QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY reply_id DESC) = 1)
+SELECT run_date, invoice_id, reply_id, status,
+       CASE WHEN reply_id IS NULL THEN 'no_reply'
+            WHEN transport != 'ok' THEN 'transport'
+            WHEN body IS NULL THEN 'no_body'
+            WHEN NOT json_valid(body) THEN 'invalid_json'
+            WHEN kind IS NULL AND json_type(json, '$.error.message') = 'VARCHAR' THEN 'service_error'
+            WHEN kind IS NULL THEN 'no_content'
+            WHEN kind != 'VARCHAR' THEN 'not_text'
+            ELSE 'blank' END AS cause,
+       CASE WHEN cause = 'transport' THEN transport
+            WHEN cause = 'service_error' THEN json_extract_string(json, '$.error.message')
+            WHEN cause IN ('invalid_json', 'no_content', 'not_text') THEN body END AS detail
+FROM ({EXPLAIN_BATCH}) LEFT JOIN latest USING (invoice_id) WHERE status != 'ok'
+"""
+
+
+def _numbers(text: str) -> str:
+    """DuckDB has no look-ahead, so a space before four digits or more is first made a bar."""
+    return rf"regexp_extract_all(regexp_replace({text}, ' (\d{{4}})', '|\1', 'g'), '\d+( \d{{3}})*([.,]\d+)?')"
+
+
+def _value(number: str) -> str:
+    return f"try_cast(replace(replace({number}, ' ', ''), ',', '.') AS DECIMAL(38, 18))"
+
+
+_HALF_A_UNIT = r"try_cast('0.' || repeat('0', length(regexp_extract(n, '[.,](\d+)', 1))) || '5' AS DECIMAL(38, 18))"
+_EXCESS = f"{_value('p')} - {_value('n')}"
+_ROUNDS_TO_N = f"p = n OR ({_EXCESS} >= -{_HALF_A_UNIT} AND {_EXCESS} < {_HALF_A_UNIT})"
+
+EXPLANATION_GROUNDING_CHECK = rf"""
+WITH texts AS (
+    SELECT run_date, invoice_id, explanation, {_numbers("explanation")} AS stated,
+           {_numbers("user_message || chr(10) || context")} AS known
+    FROM ({EXPLAIN_BATCH}) JOIN ({EXPLANATION_PROMPT}) USING (run_date, invoice_id)
+    JOIN ({VENDOR_CONTEXT_TEXT}) USING (run_date, invoice_id)
+    WHERE status = 'ok'),
+counted AS (
+    SELECT run_date, invoice_id, explanation, len(stated)::INT AS n_numbers,
+           [n FOR n IN stated IF len([p FOR p IN known IF {_ROUNDS_TO_N}]) = 0] AS unsupported,
+           (1 + len(regexp_extract_all(explanation, '[.!?][\pZ\t-\r\x85]+\p{{Lu}}')))::INT AS n_sentences
+    FROM texts)
+SELECT * EXCLUDE (explanation),
+       len(unsupported) = 0 AND n_sentences <= 3 AND NOT contains(explanation, chr(10)) AS passes
+FROM counted
+"""

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallyhawk.functions import reasons
 from tallyhawk.operators import review
 from tallyhawk.operators.attribution import attribute_scores
+from tallyhawk.operators.drift import batch_drift
 from tallyhawk.operators.feature_store import features_as_of
 from tallyhawk.operators.features import add_features
+from tallyhawk.operators.feedback import rerank_by_feedback
 from tallyhawk.operators.lookups import fit_lookups
 from tallyhawk.operators.metrics import sweep_contamination
 from tallyhawk.operators.scoring import only_flagged, predict_vectors, score_invoices, score_with_live_model
@@ -61,6 +63,13 @@ def zscore_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.build_queue(features.where(F.isnotnull(zscore)), score=zscore, by_magnitude=True)
 
 
+def feedback_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queue ranked anew, with less weight on vendors whose earlier alarms the controllers cleared."""
+    scored = ("run_date", "invoice_id", "anomaly_score")
+    reranked = rerank_by_feedback(read_table(spark, data_dir, "scored_queue").select(*scored, "vendor", "is_anomaly"))
+    return reranked.select(*scored, "n_cleared", "n_confirmed", "weight", "adjusted_score", "rank")
+
+
 def score_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job on every batch, with the recorded chat replies, and return the exported queues."""
     nightly = score_and_export(
@@ -78,6 +87,12 @@ def flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.review_load(_score_table(spark, data_dir, "new_invoices"))
 
 
+def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch's features and scores under the newest bundle have shifted from those of the ledger."""
+    batches, ledger = (read_table(spark, data_dir, name) for name in ("new_invoices", "invoices"))
+    return batch_drift(batches, ledger, read_newest_bundle(spark, data_dir))
+
+
 def rules_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of new invoice, what the model catches that the plain rules miss, and the reverse."""
     return review.compare_rules_with_model(_score_table(spark, data_dir, "new_invoices"))

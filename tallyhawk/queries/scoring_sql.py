@@ -179,3 +179,42 @@ JOIN (SELECT model_version, count(DISTINCT tree_no)::INT AS n_trees, count(*) AS
 LEFT JOIN (SELECT model_version, avg(raw_score) AS mean_raw_score, count(*) FILTER (is_flagged = 1) AS n_flagged
            FROM ({_scored_invoices("new_invoices", _EVERY_VERSION)}) GROUP BY 1) USING (model_version)
 """
+
+FEEDBACK_REVIEW_QUEUE = """
+WITH verdicts AS (
+    SELECT vendor, run_date, is_anomaly, count(*) AS n FROM scored_queue WHERE anomaly_score > 0 GROUP BY ALL),
+counted AS (
+    SELECT q.run_date, invoice_id, anomaly_score, coalesce(sum(n) FILTER (v.is_anomaly = 0), 0)::BIGINT AS n_cleared,
+           coalesce(sum(n) FILTER (v.is_anomaly = 1), 0)::BIGINT AS n_confirmed
+    FROM scored_queue q LEFT JOIN verdicts v ON v.vendor = q.vendor AND v.run_date < q.run_date GROUP BY ALL),
+weighed AS (
+    SELECT *, (1 + n_confirmed) / (1 + n_confirmed + n_cleared) AS weight,
+           if(anomaly_score > 0, anomaly_score * weight, anomaly_score) AS adjusted_score
+    FROM counted)
+SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY adjusted_score DESC NULLS LAST, invoice_id) AS rank
+FROM weighed
+"""
+
+_SIGNALS = ", ".join(f"{{signal: '{name}', x: {name}::DOUBLE}}" for name in (*FEATURES, "raw_score"))
+_BIN = "if(x IS NULL, -1, coalesce(len([edge FOR edge IN edges IF edge < x]), 0)) AS bin"
+
+BATCH_DRIFT_REPORT = f"""
+WITH history AS MATERIALIZED (
+    SELECT unnest([{_SIGNALS}], recursive := true) FROM ({_scored_invoices("invoices", NEWEST_VERSION)})),
+nights AS (SELECT batch_date, unnest([{_SIGNALS}], recursive := true) FROM ({SCORED_BATCHES})),
+deciles AS (
+    SELECT signal, [xs[ceil(i * len(xs) / 10)::BIGINT] FOR i IN range(1, 10)] AS edges
+    FROM (SELECT signal, list(x ORDER BY x) AS xs FROM history WHERE x IS NOT NULL GROUP BY signal)),
+baseline AS (SELECT signal, {_BIN}, count(*) AS n_old FROM history LEFT JOIN deciles USING (signal) GROUP BY ALL),
+batch AS MATERIALIZED (
+    SELECT batch_date, signal, {_BIN}, count(*) AS n_new FROM nights LEFT JOIN deciles USING (signal) GROUP BY ALL),
+shares AS (
+    SELECT *, (coalesce(n_new, 0) + 0.5) / (sum(n_new) OVER bins + 0.5 * count(*) OVER bins) AS q,
+           (coalesce(n_old, 0) + 0.5) / (sum(n_old) OVER bins + 0.5 * count(*) OVER bins) AS p
+    FROM batch FULL JOIN (FROM baseline JOIN (SELECT DISTINCT batch_date, signal FROM batch) USING (signal))
+        USING (batch_date, signal, bin)
+    WINDOW bins AS (PARTITION BY batch_date, signal))
+SELECT batch_date, signal, sum(n_new)::BIGINT AS n_rows, coalesce(sum(n_new) FILTER (bin = -1), 0)::BIGINT AS n_null,
+       sum((q - p) * ln(q / p)) AS psi
+FROM shares GROUP BY ALL
+"""

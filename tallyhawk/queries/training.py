@@ -13,9 +13,10 @@ from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.training import fit_detector, training_features
 from tallyhawk.plans import evaluation
 from tallyhawk.plans.nightly_review import train_then_review
+from tallyhawk.plans.retraining import challenge_live_model
 from tallyhawk.plans.training import promote, train_behind_gate, train_bundle
 from tallyhawk.schemas import FEATURES
-from tallyhawk.sources.bundles import load_bundle, published_versions
+from tallyhawk.sources.bundles import load_bundle, publish_bundle, published_versions, read_newest_bundle
 from tallyhawk.sources.export_files import ExportTable
 from tallyhawk.sources.scratch import materialize, scratch_path
 from tallyhawk.sources.tables import read_table
@@ -96,6 +97,26 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_on_holdout(ledger, unseen)
 
 
+def retrain_against_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the retraining cycle: whether a fresh model matches the live one on the last five nights, in one row."""
+    ledger, batches = (read_table(spark, data_dir, name) for name in ("invoices", "new_invoices"))
+    model_dir = scratch_path(spark, "models")
+    publish_bundle(spark, read_newest_bundle(spark, data_dir), model_dir)
+    found = challenge_live_model(ledger, batches, model_dir, scratch_path(spark, "retraining"))
+    return _one_row(
+        spark,
+        live_version=(found.live_version, "string"),
+        n_train=(found.n_train, "bigint"),
+        n_holdout=(found.n_holdout, "bigint"),
+        n_anomalies=(found.n_anomalies, "bigint"),
+        live_flagged=(found.live_flagged, "bigint"),
+        candidate_flagged=(found.candidate_flagged, "bigint"),
+        live_roc_auc=(found.live_roc_auc, "double"),
+        candidate_roc_auc=(found.candidate_roc_auc, "double"),
+        promoted=(found.promoted, "boolean"),
+    )
+
+
 def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and stability of forests of 50, 100, 200 and 400 trees on the ledger."""
     return evaluation.sweep_forest_sizes(read_table(spark, data_dir, "invoices"))

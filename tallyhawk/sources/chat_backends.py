@@ -38,7 +38,7 @@ class ChatBackend(Protocol):
 
 @dataclass(frozen=True)
 class RecordedReplies:
-    """Replays each invoice's latest recorded reply. An invoice without one gets a null `transport`."""
+    """Replays each invoice's latest reply, with its `reply_id`. An invoice without one gets a null `transport`."""
 
     replies: DataFrame
     settings: ChatSettings = ChatSettings()
@@ -50,9 +50,8 @@ class RecordedReplies:
     def answer(self, requests: DataFrame) -> DataFrame:
         """Join the replies. For a short queue, those of other invoices are discarded before any shuffle."""
         replies = narrow_to(self.replies, requests, ["invoice_id"])
-        latest = latest_rows(replies, ["invoice_id"], ["reply_id"]).select("invoice_id", "transport", "body")
-        cause = "nullif(coalesce(transport, 'no reply was recorded'), 'ok') AS failure_cause"
-        return requests.join(latest, "invoice_id", "left").selectExpr("*", cause)
+        latest = latest_rows(replies, ["invoice_id"], ["reply_id"]).select("invoice_id", "reply_id", "transport", "body")
+        return requests.join(latest, "invoice_id", "left").selectExpr("*", "nullif(transport, 'ok') AS error")
 
 
 @dataclass(frozen=True)

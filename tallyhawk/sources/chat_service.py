@@ -3,6 +3,7 @@
 import http.client
 import logging
 import queue
+import re
 import sys
 import threading
 import urllib.error
@@ -20,13 +21,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # `ConnectionError` if the service cannot be reached.
 Send = Callable[[str, float], str]
 
+REDACTED = "[redacted]"
+# Where an error message may quote a credential: in a URL, after an authorization scheme, or as a named value.
+_CREDENTIALS = (
+    r"(://)[^/\s]+(?=@)",
+    r"(?i)\b((?:bearer|basic)\s+)[\w.~+/=-]+",
+    r"""(?i)((?:token|key|secret|password|signature|authorization)["']?\s*[=:]\s*["']?(?:token\s+)?)[^\s"'&,;]+""",
+)
+
 
 class Outcome(NamedTuple):
-    """What became of a call: its `transport` status, and either the reply's `body` or the `failure_cause`."""
+    """What became of a call: its `transport` status, and the reply's `body` or its `error`'s kind and message."""
 
     transport: str
     body: str | None = None
-    failure_cause: str | None = None
+    error: str | None = None
 
 
 @dataclass(frozen=True)
@@ -41,8 +50,9 @@ class HttpChatService:
             raise ValueError("the chat service's URL must start with http:// or https://")
 
     def send(self, request_body: str, timeout: float) -> str:
-        """Post one request and return the body of the reply."""
-        return self._fetch("chat/completions", request_body.encode(), timeout)
+        """Post one request and return the body of the reply. An error reply that quotes the key loses it."""
+        body = self._fetch("chat/completions", request_body.encode(), timeout)
+        return body if '"choices"' in body else self._without_key(body)
 
     def probe(self, timeout: float) -> bool:
         """Whether the service answers a request for its models."""
@@ -62,7 +72,10 @@ class HttpChatService:
             with urllib.request.urlopen(request, timeout=timeout) as reply:
                 return reply.read().decode(errors="replace")
         except urllib.error.URLError as error:
-            raise ConnectionError(str(error)) from error
+            raise ConnectionError(self._without_key(str(error))) from error
+
+    def _without_key(self, text: str) -> str:
+        return text.replace(self.api_key, REDACTED) if self.api_key else text
 
 
 def call_in_turn(send: Send, request_bodies: Iterable[str], timeout: float) -> Iterator[Outcome]:
@@ -81,14 +94,14 @@ def call_in_turn(send: Send, request_bodies: Iterable[str], timeout: float) -> I
 
     for request_body in request_bodies:
         if not in_flight.acquire(timeout=timeout):
-            yield Outcome("timeout", failure_cause="an earlier call was still running")
+            yield Outcome("timeout", error="an earlier call was still running")
             continue
         outcome = queue.SimpleQueue()
         threading.Thread(target=call, args=(request_body, outcome), daemon=True).start()
         try:
             yield outcome.get(timeout=timeout)
         except queue.Empty:
-            yield Outcome("timeout", failure_cause=f"no reply within {timeout} seconds")
+            yield Outcome("timeout", error=f"no reply within {timeout} seconds")
 
 
 def _attempt(send: Send, request_body: str, timeout: float) -> Outcome:
@@ -103,4 +116,7 @@ def _attempt(send: Send, request_body: str, timeout: float) -> Outcome:
 
 
 def _failed(transport: str, error: Exception) -> Outcome:
-    return Outcome(transport, failure_cause=f"{type(error).__name__}: {error}".encode(errors="replace").decode())
+    message = str(error).encode(errors="replace").decode()
+    for pattern in _CREDENTIALS:
+        message = re.sub(pattern, rf"\1{REDACTED}", message)
+    return Outcome(transport, error=f"{type(error).__name__}: {message}")

@@ -51,7 +51,8 @@ def test_each_failure_gets_its_own_notice_and_no_row_is_lost(spark, tmp_path):
     explained = explanations.explain_rows(rows, None, LiveChat(scripted_service(tmp_path)))
     assert column(explained, "status") == list(wishes.values())
     assert column(explained, "explanation") == [NOTICES.get(status, "About Acme.") for status in wishes.values()]
-    assert column(explained, "failure_cause")[:3] == [None, "ConnectionRefusedError: ", "KeyError: 'crash'"]
+    assert column(explained, "failure_cause") == [None, "transport", "transport", "not_text", "invalid_json", "blank"]
+    assert column(explained, "failure_detail")[:3] == [None, "ConnectionRefusedError: ", "KeyError: 'crash'"]
     assert len(list(tmp_path.iterdir())) == len(wishes)
 
 
@@ -116,7 +117,7 @@ def test_a_configured_service_that_cannot_be_reached_is_down(spark, monkeypatch)
         backend = chat_backends.configured_backend(spark)
     assert backend.settings.model == "m" and not backend.is_up()
     (outcome,) = call_in_turn(backend.send, ["{}"], 5)
-    assert outcome[:2] == ("unreachable", None) and "no such host" in outcome.failure_cause
+    assert outcome[:2] == ("unreachable", None) and "no such host" in outcome.error
 
 
 def test_a_refused_token_can_be_told_from_an_outage(monkeypatch):
@@ -125,7 +126,7 @@ def test_a_refused_token_can_be_told_from_an_outage(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     (outcome,) = call_in_turn(HttpChatService("https://chat.invalid", "made-up-key").send, ["{}"], 5)
-    assert "401" in outcome.failure_cause and "made-up-key" not in outcome.failure_cause
+    assert "401" in outcome.error and "made-up-key" not in outcome.error
 
 
 def test_a_dead_backend_without_a_probe_is_found_out_by_one_trial_request(spark):
