@@ -1,5 +1,8 @@
 """Reading a chat service's replies, where every kind of failure becomes a notice of its own."""
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,8 +27,7 @@ _IS_JSON = f"(get(from_json({_MARKED_BODY}, 'array<string>', {_STRICTLY}), 1) <=
 
 def reply_content() -> Column:
     """The variant at `CONTENT_PATH` of `body`. SQL null if the body is not valid JSON or has no such path."""
-    choices = f"from_json(body, 'choices array<struct<message: struct<content: variant>>>', {_STRICTLY}).choices"
-    return F.expr(_value_at(CONTENT_PATH, f"get({choices}, 0).message.content"))
+    return F.expr(_value_at(CONTENT_PATH))
 
 
 def reply_text(content: str = "content") -> Column:
@@ -83,13 +85,32 @@ def failure_detail(cause: str = "failure_cause") -> Column:
 
 def _service_error() -> str:
     """The string at `ERROR_PATH` of `body`, or null."""
-    message = _value_at(ERROR_PATH, f"from_json(body, 'error struct<message: variant>', {_STRICTLY}).{ERROR_PATH}")
-    return f"transform(array({message}), said -> if(schema_of_variant(said) = 'STRING', string(said), NULL))[0]"
+    if_string = "said -> if(schema_of_variant(said) = 'STRING', string(said), NULL)"
+    return f"transform(array({_value_at(ERROR_PATH)}), {if_string})[0]"
 
 
-def _value_at(path: str, by_schema: str) -> str:
-    """The variant parser refuses an object that repeats a key, which is valid JSON; such a body is read `by_schema`."""
+def _value_at(path: str) -> str:
+    """The variant parser refuses an object that repeats a key, which is valid JSON, so such a body goes another way."""
     is_whole = "try_variant_get(json, '$[1]', 'bigint') = xxhash64(body)"
     from_variant = f"if({is_whole}, try_variant_get(json, '$[0].{path}'), NULL)"
-    either = f"json -> if(json IS NULL, if({_IS_JSON}, {by_schema}, NULL), {from_variant})"
+    either = f"json -> if(json IS NULL, if({_IS_JSON}, {_last_value_at(path)}, NULL), {from_variant})"
     return f"transform(array(try_parse_json({_MARKED_BODY})), {either})[0]"
+
+
+def _last_value_at(path: str) -> str:
+    """Follow a path one level at a time, taking a repeated key's last value. All but strings come back as JSON null.
+
+    Each level is read as text, so every string, keys included, first gets an "s" that tells it from other values.
+    """
+    *steps, last = re.findall(r"\w+", path)
+    marked = r"""regexp_replace(body, r'"((?:[^"\\]|\\.)*+)"', '"s$1"')"""
+    parent = reduce(_child, steps, marked)
+    value = _child(parent, last)
+    return f"""CASE WHEN startswith({value}, 's') THEN cast(substr({value}, 2) AS variant)
+                    WHEN array_contains(json_object_keys({parent}), 's{last}') THEN parse_json('null') END"""
+
+
+def _child(parent: str, step: str) -> str:
+    if step.isdigit():
+        return f"get(from_json({parent}, 'array<string>'), {step})"
+    return f"from_json({parent}, 's{step} string').s{step}"

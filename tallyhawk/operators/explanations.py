@@ -109,6 +109,11 @@ def explain_queue(
     return join_lookup(ranked, findings, key).fillna({"explanation": BACKEND_DOWN_NOTICE if backend is None else ""})
 
 
+def with_grounding(explained: DataFrame) -> DataFrame:
+    """Add the struct of `grounding_check` as `grounding`. It is null where a notice stands in for the explanation."""
+    return explained.withColumn("grounding", F.when(F.col("status") == "ok", grounding_check()))
+
+
 def _only(rows: DataFrame, is_wanted: Column) -> DataFrame:
     """Filter through a generator. A plain filter would be pushed down, and parse each reply several times over."""
     return rows.select(F.inline(F.when(is_wanted, F.array(F.struct("*")))))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.explanations import explain_rows
+from tallyhawk.operators.explanations import explain_rows, with_grounding
 from tallyhawk.operators.feature_store import check_parity
 from tallyhawk.operators.features import FULL, FeatureSet
 from tallyhawk.operators.forest import ForestParams
@@ -32,8 +32,8 @@ EXPLAINED_QUEUE = {**QUEUE, "explanation": "string"}
 class NightlyReview:
     """The stored results of a nightly run.
 
-    `queues` also holds the prompt behind each explanation, `load` the flagged and total rows of each batch, and
-    `parity_failures` the rows whose features are not the ones served under their id.
+    `queues` also holds the prompt behind each explanation and its `grounding` check, `load` the flagged and total rows
+    of each batch, and `parity_failures` the rows whose features are not the ones served under their id.
     """
 
     queues: DataFrame
@@ -61,7 +61,7 @@ def score_and_export(
 
     def export_queues() -> tuple[DataFrame, list[str]]:
         heads = materialize(build_queue(scored, queue_length, per=["batch_date"]))
-        queues = report.replace("queues", explain_rows(heads, history, backend))
+        queues = report.replace("queues", with_grounding(explain_rows(heads, history, backend)))
         return queues, write_queue_files(queues, "batch_date", EXPLAINED_QUEUE, f"{output_dir}/review_queue")
 
     def publish_features() -> DataFrame:
