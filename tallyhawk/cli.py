@@ -11,21 +11,26 @@ from pyspark.sql import functions as F
 from tallyhawk import queries
 from tallyhawk.functions.holidays import czech_holidays
 from tallyhawk.operators import feature_store
+from tallyhawk.operators.drift import batch_drift
 from tallyhawk.operators.features import FeatureSet
+from tallyhawk.operators.feedback import rerank_by_feedback
 from tallyhawk.operators.forest import ForestParams
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.metrics import MIN_ROC_AUC
 from tallyhawk.operators.review import QUEUE_LENGTH
 from tallyhawk.operators.scoring import predict_vectors
 from tallyhawk.plans import evaluation, exploration, feature_publishing, history, ingestion, nightly_review, training
+from tallyhawk.plans.retraining import HELD_OUT_NIGHTS, challenge_live_model
 from tallyhawk.schemas import BATCH, FEATURE_LOG, FEATURES, SCORED_QUEUE
 from tallyhawk.session import build_session
 from tallyhawk.sources.bundles import load_bundle, open_models
 from tallyhawk.sources.chat_backends import configured_backend
 from tallyhawk.sources.csv_files import export_csv
-from tallyhawk.sources.export_files import ExportFolder
+from tallyhawk.sources.export_files import ExportFolder, Exports
+from tallyhawk.sources.headered_files import HeaderedFolder
 from tallyhawk.sources.ledgers import read_batches, read_ledger
 from tallyhawk.sources.store import TableStore
+from tallyhawk.streaming.csv_scoring import read_output, score_landed_csv
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups, refresh_snapshot
 from tallyhawk.streaming.landing import read_csv_landing, read_landing
@@ -35,9 +40,11 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 GATE_FAILED = 3
 INVOICES_HELP = "Parquet, *.csv, or the output of ingest, merge-history or export"
+BATCH_OPTIONS = ("batches", "by-header", "batch-date")
 FOREST_OPTIONS = ("trees", "max-samples", "contamination", "seed")
 OPTIONS = {
     "exports": {"required": True, "help": "a raw CSV export, or a folder of them"},
+    "by-header": {"action": "store_true", "help": "take CSV files of mixed layouts, and set aside what is unreadable"},
     "ledger": {"required": True, "help": f"the invoice history, one row per id: {INVOICES_HELP}"},
     "batches": {"required": True, "help": f"the new invoices: {INVOICES_HELP}"},
     "batch-date": {"type": date.fromisoformat, "help": "for invoices without a batch_date or a dated file name"},
@@ -46,6 +53,7 @@ OPTIONS = {
     "landing": {"required": True, "help": "the folder in which files arrive"},
     "format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "the format of the batch files"},
     "requests": {"required": True, "help": "the requests, as Parquet"},
+    "queues": {"required": True, "help": "the scored queues with the controllers' verdicts, as Parquet"},
     "feature-store": {"required": True, "help": "the folder of a feature store"},
     "feature-log": {"required": True, "help": "the pushed feature rows, as Parquet"},
     "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "NAME", "help": "what to serve"},
@@ -61,6 +69,7 @@ OPTIONS = {
     "contamination": {"type": float, "default": ForestParams.contamination, "help": "the share of anomalies"},
     "seed": {"type": int, "default": ForestParams.seed, "help": "the seed of all random draws"},
     "min-roc-auc": {"type": float, "default": MIN_ROC_AUC, "help": "the quality gate"},
+    "held-out-nights": {"type": int, "default": HELD_OUT_NIGHTS, "help": "the latest batches to compare models on"},
     "queue-length": {"type": int, "default": QUEUE_LENGTH, "help": "how many invoices a queue holds"},
 }
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -76,24 +85,24 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("exports")
+@command("exports", "by-header")
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage raw exports and account for every record."""
-    ingestion.stage_exports(ExportFolder(spark, args.exports), args.output).account().show()
+    ingestion.stage_exports(_exports(spark, args), args.output).account().show()
 
 
-@command("exports")
+@command("exports", "by-header")
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report spend, amounts and red flags of raw exports."""
-    first_look = exploration.explore_exports(ExportFolder(spark, args.exports), args.output)
+    first_look = exploration.explore_exports(_exports(spark, args), args.output)
     first_look.read("category_summary").orderBy("rank").show()
 
 
-@command("ledger", "lookups", "model-name", "version", "holiday-years", *FOREST_OPTIONS)
+@command("ledger", "by-header", "lookups", "model-name", "version", "holiday-years", *FOREST_OPTIONS)
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a ledger's features, fit a detector and save its bundle."""
     training.train_bundle(
-        read_ledger(spark, args.ledger),
+        read_ledger(spark, _staged_if_asked(spark, args, "ledger")),
         args.output,
         _forest(args),
         feature_set=_feature_set(args),
@@ -103,11 +112,11 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-@command("exports", "model-name", "version", "min-roc-auc", *FOREST_OPTIONS)
+@command("exports", "by-header", "model-name", "version", "min-roc-auc", *FOREST_OPTIONS)
 def train_gated(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on raw exports and publish the model only if it passes the gate; exits with 3 if it does not."""
     run = training.train_behind_gate(
-        ExportFolder(spark, args.exports),
+        _exports(spark, args),
         args.output,
         _forest(args),
         min_roc_auc=args.min_roc_auc,
@@ -118,7 +127,24 @@ def train_gated(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(GATE_FAILED)
 
 
-@command("models", "version", "batches", "batch-date", "ledger", "queue-length")
+@command("models", "ledger", *BATCH_OPTIONS, "held-out-nights", "min-roc-auc", "holiday-years", *FOREST_OPTIONS)
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a candidate and publish it only if it matches the live model on the latest nights; else exits with 3."""
+    comparison = challenge_live_model(
+        read_ledger(spark, args.ledger),
+        _batches(spark, args),
+        args.models,
+        args.output,
+        _forest(args),
+        held_out_nights=args.held_out_nights,
+        min_roc_auc=args.min_roc_auc,
+        feature_set=_feature_set(args),
+    )
+    if not comparison.promoted:
+        raise SystemExit(GATE_FAILED)
+
+
+@command("models", "version", *BATCH_OPTIONS, "ledger", "queue-length")
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score batches and export each one's explained review queue."""
     review = nightly_review.score_and_export(
@@ -132,7 +158,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     review.load.orderBy(F.desc("batch_date")).show()
 
 
-@command("ledger", "batches", "batch-date", "queue-length", "holiday-years", *FOREST_OPTIONS)
+@command("ledger", *BATCH_OPTIONS, "queue-length", "holiday-years", *FOREST_OPTIONS)
 def train_and_review(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a ledger and rank new invoices in one run."""
     queue = nightly_review.train_then_review(
@@ -152,6 +178,21 @@ def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(evaluation.backtest_models(read_ledger(spark, args.ledger), open_models(spark, args.models)), args.output)
 
 
+@command("models", "version", "ledger", *BATCH_OPTIONS)
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure how far each batch's features and scores have shifted from the ledger's."""
+    bundle, store = load_bundle(spark, args.models, args.version), TableStore(spark, args.output)
+    shifts = store.replace("drift", batch_drift(_batches(spark, args), read_ledger(spark, args.ledger), bundle))
+    store.commit(model_version=bundle.version)
+    shifts.orderBy(F.desc("psi")).show()
+
+
+@command("queues")
+def rerank(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rank scored queues anew, with less weight on vendors whose earlier alarms were cleared."""
+    _deliver(rerank_by_feedback(spark.read.parquet(args.queues)), args.output)
+
+
 @command("models", "requests")
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score requests that have a request_id, a model_version and ready-made feature_values."""
@@ -172,7 +213,7 @@ def materialize_features(spark: SparkSession, args: argparse.Namespace) -> None:
     feature_publishing.materialize_until(spark.read.parquet(args.feature_log), args.output, args.until)
 
 
-@command("ledger", "batches", "batch-date")
+@command("ledger", *BATCH_OPTIONS)
 def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold batches into the stored history, which starts as the ledger."""
     history.merge_batches(_batches(spark, args), args.output, read_ledger(spark, args.ledger))
@@ -204,6 +245,13 @@ def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     score_arrivals(_landed_batches(spark, args), args.output, load_bundle(spark, args.models, args.version))
 
 
+@command("landing", "models", "version")
+def stream_csv_scores(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the raw CSV files that have landed since the last run, and quarantine their unreadable records."""
+    score_landed_csv(spark, args.landing, args.output, load_bundle(spark, args.models, args.version))
+    read_output(spark, args.output, "files").orderBy(F.desc("file_name")).show(truncate=False)
+
+
 @command("landing", "queue-length")
 def stream_queue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the standing queue with the scoring runs that have landed."""
@@ -257,8 +305,21 @@ def _feature_set(args: argparse.Namespace) -> FeatureSet:
     return FeatureSet(holidays=czech_holidays(*args.holiday_years))
 
 
+def _exports(spark: SparkSession, args: argparse.Namespace) -> Exports:
+    return (HeaderedFolder if args.by_header else ExportFolder)(spark, args.exports)
+
+
+def _staged_if_asked(spark: SparkSession, args: argparse.Namespace, option: str) -> str:
+    """The path in an option or, with --by-header, the folder under the output in which its files are staged."""
+    if not args.by_header:
+        return getattr(args, option)
+    staging_dir = f"{args.output}/staged_{option}"
+    ingestion.stage_exports(HeaderedFolder(spark, getattr(args, option)), staging_dir)
+    return staging_dir
+
+
 def _batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_batches(spark, args.batches, args.batch_date or date.today())
+    return read_batches(spark, _staged_if_asked(spark, args, "batches"), args.batch_date or date.today())
 
 
 def _landed_batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhawk.functions.csv_syntax import header_names
 from tallyhawk.schemas import INVOICE
 from tallyhawk.session import run_together
 from tallyhawk.sources import raw_exports
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 QUARANTINE = "quarantine"
 OTHER_LINES = "other_lines"
 BLOCKS = "blocks"
+REFUSED_FILES = "refused_files"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,13 @@ class StagedExports:
         """The rejected lines with their place and problem."""
         return number_lines(self.store.read(QUARANTINE), self.store.read(BLOCKS)).select(*raw_exports.REJECTED_COLUMNS)
 
+    @property
+    def refused_files(self) -> DataFrame:
+        """The files that were read by header and gave no rows for their `missing_columns`."""
+        if self.store.notes.get("by_header"):
+            return self.store.read(REFUSED_FILES)
+        return _incomplete_headers(self.store).limit(0)
+
     def account(self) -> DataFrame:
         """Per file, even an empty one, its records and how many of them were staged, rejected and labelled."""
         totals = (F.sum(name).alias(name) for name in ("n_records", "n_staged", "n_rejected", "n_labelled"))
@@ -47,8 +56,10 @@ def stage_exports(exports: Exports, staging_dir: str) -> StagedExports:
     """Bring a staging folder up to date with the exports. Running it again, or after a stop, stages nothing twice.
 
     A first run reads the text once. Later, files are recognised by their checksums. If all are known nothing is parsed;
-    if files were only added, just those are; if one changed or went away, everything is staged afresh. Fields are read
-    by position, and a header that puts them in another order is refused.
+    if files were only added, just those are; if one changed or went away, everything is staged afresh.
+
+    Where fields are read by position, a header that puts them in another order is an error. Where they are read by
+    header, a file that lacks one is listed in `refused_files`, its records are quarantined, and the job goes on.
     """
     store = TableStore(exports.spark, staging_dir)
     added = _added_files(store, exports) if BLOCKS in store else None
@@ -56,8 +67,8 @@ def stage_exports(exports: Exports, staging_dir: str) -> StagedExports:
         log.info("the exports are already staged in %s", staging_dir)
     else:
         log.info("staging %s exports in %s", "all" if added is None else "the added", staging_dir)
-        _stage(store, exports.read(added), append=added is not None)
-        store.commit()
+        _stage(store, exports.read(added), append=added is not None, by_header=exports.by_header)
+        store.commit(by_header=exports.by_header)
     return StagedExports(store)
 
 
@@ -76,7 +87,7 @@ def _added_files(store: TableStore, exports: Exports) -> DataFrame | None:
     return current.subtract(known) if known.subtract(current).isEmpty() else None
 
 
-def _stage(store: TableStore, lines: DataFrame, *, append: bool) -> None:
+def _stage(store: TableStore, lines: DataFrame, *, append: bool, by_header: bool) -> None:
     """Parse each line once, store it as typed columns or else as it stood, and count what was stored."""
     place = (*BLOCK, "position")
     tables = {STAGED: (*place, *INVOICE), QUARANTINE: (*place, "line", "problem"), OTHER_LINES: (*place, "line")}
@@ -95,5 +106,19 @@ def _stage(store: TableStore, lines: DataFrame, *, append: bool) -> None:
     run_together(
         store.spark,
         lambda: (store.append if append else store.replace)(BLOCKS, blocks),
-        lambda: raw_exports.refuse_reordered_headers(store.read(OTHER_LINES).where(IS_HEADER)),
+        lambda: _report_refused_files(store) if by_header else raw_exports.refuse_reordered_headers(_headers(store)),
     )
+
+
+def _report_refused_files(store: TableStore) -> None:
+    if n_refused := store.replace(REFUSED_FILES, _incomplete_headers(store)).count():
+        log.warning("%d files lack invoice columns and were refused; the table %s lists them", n_refused, REFUSED_FILES)
+
+
+def _headers(store: TableStore) -> DataFrame:
+    return store.read(OTHER_LINES).where(IS_HEADER)
+
+
+def _incomplete_headers(store: TableStore) -> DataFrame:
+    files = _headers(store).select("file_name", raw_exports.missing_columns(header_names()).alias("missing_columns"))
+    return files.where(F.size("missing_columns") > 0)

@@ -4,7 +4,7 @@ from tallyhawk.queries.profiling_sql import RED_FLAG
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
-_RECORDS = rf"""
+PARSED_RECORDS = rf"""
 WITH split AS (
     SELECT file_name, line_no, line, regexp_full_match(line, '{_FIELD}(,{_FIELD})*') AS well_quoted,
            [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line || ',', '({_FIELD}),', 1)]
@@ -24,14 +24,14 @@ SELECT file_name, line_no, line, f[1] AS invoice_id, f[2] AS vendor, f[3] AS cat
 FROM fields
 """
 
-INVOICE_CSV_SCAN = f"SELECT * EXCLUDE (line_no, line, problem) FROM ({_RECORDS}) WHERE problem IS NULL"
+INVOICE_CSV_SCAN = f"SELECT * EXCLUDE (line_no, line, problem) FROM ({PARSED_RECORDS}) WHERE problem IS NULL"
 
-INVOICE_CSV_REJECTS = f"SELECT file_name, line_no, line, problem FROM ({_RECORDS}) WHERE problem IS NOT NULL"
+INVOICE_CSV_REJECTS = f"SELECT file_name, line_no, line, problem FROM ({PARSED_RECORDS}) WHERE problem IS NOT NULL"
 
 INGEST_STAGE = f"""
 SELECT file_name, count(line) AS n_records, count(line) - count(problem) AS n_staged, count(problem) AS n_rejected,
        count(is_anomaly) FILTER (problem IS NULL) AS n_labelled
-FROM (SELECT DISTINCT file_name FROM invoice_csv_lines) LEFT JOIN ({_RECORDS}) USING (file_name)
+FROM (SELECT DISTINCT file_name FROM invoice_csv_lines) LEFT JOIN ({PARSED_RECORDS}) USING (file_name)
 GROUP BY file_name
 """
 

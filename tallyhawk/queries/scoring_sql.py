@@ -45,12 +45,12 @@ def _with_scores(rows: str, vector: str = _NAMED_FEATURES) -> str:
     """
 
 
-def _scored_invoices(table: str, version: str) -> str:
+def scored_invoices(table: str, version: str) -> str:
     rows = f"SELECT *, {version} AS model_version FROM {table}"
     return _with_scores(with_features(rows, "FROM model_vendor_counts", "FROM model_categories", "model_version,"))
 
 
-SCORED_BATCHES = _scored_invoices("new_invoices", NEWEST_VERSION)
+SCORED_BATCHES = scored_invoices("new_invoices", NEWEST_VERSION)
 
 _MET_RULES = """[rule FOR rule IN [
     (missing_po = 1 AND amount_czk > 100000, 'high_no_po', 'vysoká částka bez PO'),
@@ -142,7 +142,7 @@ FROM seen LEFT JOIN ({_with_scores("FROM seen WHERE pushed_at IS NOT NULL")}) US
 CONTAMINATION_SWEEP = f"""
 WITH tried AS (
     SELECT raw_score, is_anomaly, unnest([1, 2, 3, 5, 10]) AS contamination_pct
-    FROM ({_scored_invoices("invoices", NEWEST_VERSION)})),
+    FROM ({scored_invoices("invoices", NEWEST_VERSION)})),
 cutoffs AS (
     SELECT unnest([1, 2, 3, 5, 10]) AS contamination_pct,
            unnest(quantile_cont(raw_score, [0.99, 0.98, 0.97, 0.95, 0.9])) AS threshold
@@ -159,7 +159,7 @@ MODEL_VERSIONS_BACKTEST = f"""
 WITH verdicts AS MATERIALIZED (
     SELECT model_version, anomaly_score, is_anomaly, is_flagged,
            arg_max(is_flagged, model_version) OVER (PARTITION BY invoice_id) AS newest_flag
-    FROM ({_scored_invoices("invoices", _EVERY_VERSION)}))
+    FROM ({scored_invoices("invoices", _EVERY_VERSION)}))
 SELECT model_version, count(is_flagged) AS n_rows, count(*) FILTER (is_flagged = 1) AS n_flagged,
        count(*) FILTER (is_flagged != newest_flag) AS n_disagree, roc_auc, pr_auc,
        coalesce(passes_gate, false) AS passes_gate
@@ -177,7 +177,7 @@ FROM model_versions m
 JOIN (SELECT model_version, count(DISTINCT tree_no)::INT AS n_trees, count(*) AS n_nodes FROM model_nodes GROUP BY 1)
     USING (model_version)
 LEFT JOIN (SELECT model_version, avg(raw_score) AS mean_raw_score, count(*) FILTER (is_flagged = 1) AS n_flagged
-           FROM ({_scored_invoices("new_invoices", _EVERY_VERSION)}) GROUP BY 1) USING (model_version)
+           FROM ({scored_invoices("new_invoices", _EVERY_VERSION)}) GROUP BY 1) USING (model_version)
 """
 
 FEEDBACK_REVIEW_QUEUE = """
@@ -200,7 +200,7 @@ _BIN = "if(x IS NULL, -1, coalesce(len([edge FOR edge IN edges IF edge < x]), 0)
 
 BATCH_DRIFT_REPORT = f"""
 WITH history AS MATERIALIZED (
-    SELECT unnest([{_SIGNALS}], recursive := true) FROM ({_scored_invoices("invoices", NEWEST_VERSION)})),
+    SELECT unnest([{_SIGNALS}], recursive := true) FROM ({scored_invoices("invoices", NEWEST_VERSION)})),
 nights AS (SELECT batch_date, unnest([{_SIGNALS}], recursive := true) FROM ({SCORED_BATCHES})),
 deciles AS (
     SELECT signal, [xs[ceil(i * len(xs) / 10)::BIGINT] FOR i IN range(1, 10)] AS edges

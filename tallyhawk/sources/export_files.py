@@ -8,20 +8,19 @@ once the blocks have been counted, so the text is read only once.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhawk.functions.csv_syntax import without_carriage_return
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.sources.files import Folder
 
 BLOCK = ("file_name", "block")
 IS_HEADER = "block = 0 AND position = 1"
-# The `value` of Spark's text reader, when lines are split at line feeds only.
-TEXT_LINE = r"regexp_replace(value, r'\r\z', '') AS line"
 
 _MODIFIED_AT = "unix_micros(_metadata.file_modification_time)"
 _FILE_CHECKSUM = f"xxhash64(_metadata.file_size, {_MODIFIED_AT})"
@@ -29,7 +28,9 @@ _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 class Exports(Protocol):
-    """A set of raw CSV exports."""
+    """A set of raw CSV exports, whose fields are found by position or `by_header`."""
+
+    by_header: ClassVar[bool]
 
     @property
     def spark(self) -> SparkSession:
@@ -51,6 +52,7 @@ class ExportFolder:
 
     spark: SparkSession
     path: str
+    by_header: ClassVar[bool] = False
 
     def checksums(self) -> DataFrame:
         """The listing of the folder."""
@@ -58,18 +60,30 @@ class ExportFolder:
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """Of the other files, those older than all that are named are not opened."""
+        return self.read_raw(files).withColumn("line", without_carriage_return())
+
+    def read_raw(self, files: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but a line that ends in CRLF keeps its carriage return."""
         text = self.spark.read.text(self.path, lineSep="\n")
         if files is not None:
             (oldest,) = self._listing().join(files, "file_name", "left_semi").agg(F.min("modified_at")).first()
             text = text.where(F.expr(_MODIFIED_AT) >= oldest)
+        return _only_of(self._placed(text), files)
+
+    def stream(self) -> DataFrame:
+        """Like `read`, as a stream of the files that land. All lines of a file come in the same micro-batch."""
+        text = self.spark.readStream.text(self.path, lineSep="\n")
+        return self._placed(text).withColumn("line", without_carriage_return())
+
+    def _placed(self, text: DataFrame) -> DataFrame:
         lines = text.select(
             self._file_name(),
             F.col("_metadata.file_block_start").alias("block"),
             _position_in_run(F.xxhash64("_metadata.file_path", "_metadata.file_block_start")).alias("position"),
-            F.expr(TEXT_LINE),
+            F.col("value").alias("line"),
             F.expr(_FILE_CHECKSUM).alias("stamp"),
         )
-        return _only_of(lines.withColumn("stamp", F.expr(f"if({IS_HEADER}, stamp, 0)")), files)
+        return lines.withColumn("stamp", F.expr(f"if({IS_HEADER}, stamp, 0)"))
 
     def _listing(self) -> DataFrame:
         details = (F.expr(f"{_MODIFIED_AT} AS modified_at"), F.expr(f"{_FILE_CHECKSUM} AS checksum"))
@@ -89,6 +103,7 @@ class ExportTable:
     """Exports that have been loaded as a table of `file_name`, `line_no` and `line`. Each file is one block."""
 
     lines: DataFrame
+    by_header: ClassVar[bool] = False
 
     @property
     def spark(self) -> SparkSession:
@@ -105,6 +120,11 @@ class ExportTable:
         return _only_of(self.lines.selectExpr(*placed), files)
 
 
+def count_lines(lines: DataFrame) -> DataFrame:
+    """The `n_lines` of each block."""
+    return lines.groupBy(*BLOCK).agg(F.count("*").alias("n_lines"))
+
+
 def number_lines(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add each row's `line_no`, given the `n_lines` of all blocks. Spark skips the join if the number goes unused."""
     before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_lines")

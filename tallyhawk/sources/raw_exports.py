@@ -1,16 +1,19 @@
 """Raw CSV exports of invoices, read line by line so that every unreadable record can be named and set aside.
 
 Spark's own CSV reader guesses its way past stray quotes and does not tell where a record stood, so the lines are
-checked and split with built-in expressions. A record may not span lines; `csv_files.read_csv` reads such files.
+checked and split with built-in expressions. A record may span lines only in a `HeaderedFolder`.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.operators.joins import join_skewed
+from tallyhawk.functions.csv_syntax import header_names, split_fields, unquoted
 from tallyhawk.operators.sizing import spread_out
 from tallyhawk.schemas import INVOICE, INVOICE_FIELDS
-from tallyhawk.sources.export_files import BLOCK, IS_HEADER, ExportFolder, number_lines
+from tallyhawk.sources.export_files import IS_HEADER, ExportFolder, count_lines, number_lines
+from tallyhawk.sources.headered_files import HeaderedFolder
 from tallyhawk.sources.scratch import materialize
 
 # The words that stand for a missing value.
@@ -19,11 +22,10 @@ PLACE = ("file_name", "line_no")
 ACCEPTED_COLUMNS = (*PLACE, *INVOICE)
 REJECTED_COLUMNS = (*PLACE, "line", "problem")
 
-# Possessive quantifiers never backtrack, so matching takes linear time and no stack on a line of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _VALID_TEXT = {"double": r"\A-?\d++(\.\d++)?\z", "date": r"\A(?!0000)\d{4}-\d\d-\d\d\z", "int": r"\A[01]\z"}
-_TIME_OF_DAY = r"[ T]\d\d:\d\d[\d:.Z+-]*\z"
+# Files that are read by header come from other tools too, which write exponents and may have further label codes.
+_VALID_BY_HEADER = {**_VALID_TEXT, "double": r"\A-?\d++(\.\d++)?([eE][+-]?\d++)?\z", "int": r"\A-?\d++\z"}
+_TIME_OF_DAY = r"(?<=\d)[ T]\d\d:\d\d[\d:.Z+-]*\z"
 _PROBLEMS = {"amount_czk": "amount", "issued_on": "date", "due_on": "date", "is_anomaly": "label"}
 
 
@@ -31,18 +33,14 @@ def read_exports(spark: SparkSession, path: str, *, strict: bool = False, by_nam
     """The `accepted_records` of a CSV file or of a folder of them.
 
     Fields are read by position, so strict mode also fails on a header that names other columns or another order. With
-    `by_name` each file's header says where its columns are; it may have others too, and dates may carry a time.
+    `by_name` the files are read as a `HeaderedFolder`, and one that lacks an invoice column is an error.
     """
-    lines = ExportFolder(spark, path).read()
-    if by_name:
-        headers = materialize(lines.where(IS_HEADER).select("file_name", header_names().alias("header")))
-        _refuse_headers(headers, F.size(F.array_except(F.lit(list(INVOICE_FIELDS)), "header")) > 0)
-        lines = join_skewed(lines, headers, ["file_name"], row_id="position")
-    parsed = materialize(parse_for_storage(lines).drop("header"))
-    if strict and not by_name:
-        _refuse_headers(parsed.where(IS_HEADER), ~is_standard_header())
-    numbered = number_lines(parsed, parsed.groupBy(*BLOCK).agg(F.count("*").alias("n_lines")))
-    return accepted_records(numbered.where("is_record"), strict=strict)
+    lines = (HeaderedFolder if by_name else ExportFolder)(spark, path).read()
+    parsed = materialize(parse_for_storage(lines))
+    if by_name or strict:
+        is_wrong = F.size(missing_columns(header_names())) > 0 if by_name else ~is_standard_header()
+        _refuse_headers(parsed.where(IS_HEADER), is_wrong)
+    return accepted_records(number_lines(parsed, count_lines(parsed)).where("is_record"), strict=strict)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -54,14 +52,15 @@ def parse_for_storage(lines: DataFrame) -> DataFrame:
     """`parse_lines` for all lines of `Exports`, with `is_record`. The text of a readable record is left out."""
     is_record = F.expr(f"NOT ({IS_HEADER}) AND line != ''")
     parsed = parse_lines(spread_out(lines, "position").withColumn("is_record", is_record))
-    return parsed.withColumn("line", F.expr("if(is_record AND problem IS NULL, NULL, line)"))
+    return parsed.withColumn("line", F.expr("if(is_record AND problem IS NULL, NULL, line)")).drop("header")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed invoice columns of each `line` and its first `problem`, if any. Streams work too.
 
     The problems are "shape" (stray quotes, or neither 9 nor 11 fields), "id", "amount", "date" and "label". If the
-    lines come with the names in their `header`, those give the number and the order of the fields.
+    lines come with the names in their `header`, those give the number and the order of the fields, and all records
+    under a header that lacks an invoice field have the problem "header".
     """
     by_name = "header" in lines.columns
     null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
@@ -69,16 +68,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{problem}'" for name, problem in _PROBLEMS.items()
     )
     widths = "size(header)" if by_name else f"{len(INVOICE_FIELDS)}, {len(INVOICE)}"
+    is_refused = F.size(missing_columns(F.col("header"))) > 0 if by_name else F.lit(False)
     problem = f"""
-        CASE WHEN n_fields NOT IN ({widths}) THEN 'shape'
+        CASE WHEN is_refused THEN 'header'
+             WHEN n_fields NOT IN ({widths}) THEN 'shape'
              WHEN invoice_id IS NULL THEN 'id'
              {unreadable} END"""
-    fields = {name: _named_field(name) if by_name else _unquoted_field(i) for i, name in enumerate(INVOICE)}
+    fields = {name: _named_field(name) if by_name else _field_at(i) for i, name in enumerate(INVOICE)}
     parsed = (
-        lines.withColumn("fields", _split_fields())
-        .withColumns({"n_fields": F.size("fields"), **fields})
+        lines.withColumn("fields", split_fields())
+        .withColumns({"is_refused": is_refused, "n_fields": F.size("fields"), **fields})
         .withColumns({f"{name}_text": F.expr(f"if({name} IN ({null_words}), NULL, {name})") for name in INVOICE})
-        .withColumns({name: _typed(f"{name}_text", sql_type) for name, sql_type in INVOICE.items()})
+        .withColumns({name: _typed(f"{name}_text", sql_type, by_name) for name, sql_type in INVOICE.items()})
     )
     # A filter cannot be pushed through a generator, so one on the result does not parse each line a second time.
     return parsed.select(*lines.columns, F.inline(F.array(F.struct(*INVOICE, F.expr(problem).alias("problem")))))
@@ -98,9 +99,9 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select(*REJECTED_COLUMNS)
 
 
-def header_names() -> Column:
-    """The column names in a header `line`."""
-    return F.split(F.translate("line", '\ufeff"', ""), ",")
+def missing_columns(header: Column) -> Column:
+    """The invoice fields that are not among a header's names. The labels may be absent."""
+    return F.array_except(F.lit(list(INVOICE_FIELDS)), header)
 
 
 def is_standard_header() -> Column:
@@ -119,29 +120,20 @@ def _refuse_headers(headers: DataFrame, is_wrong: Column) -> None:
         raise ValueError(f"the header of {wrong.file_name} does not name the invoice columns as expected")
 
 
-def _split_fields() -> Column:
-    """The line's fields as written, or none if its quotes are not in order."""
-    return F.expr(
-        f"""
-        CASE WHEN NOT contains(line, '"') THEN split(line, ',')
-             WHEN line RLIKE r'{_RECORD}' THEN regexp_extract_all(line || ',', r'({_FIELD}),')
-             ELSE array() END
-        """
-    )
-
-
 def _named_field(name: str) -> Column:
-    field = _unquoted_field(f"int(array_position(header, '{name}')) - 1")
+    field = _field_at(F.array_position("header", name).cast("int") - 1)
     return F.regexp_replace(field, _TIME_OF_DAY, "") if INVOICE[name] == "date" else field
 
 
-def _unquoted_field(position: int | str) -> Column:
-    field = f"get(fields, {position})"
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
+def _field_at(position: int | Column) -> Column:
+    return unquoted(F.get("fields", position))
 
 
-def _typed(text: str, sql_type: str) -> Column:
+def _typed(text: str, sql_type: str, by_name: bool) -> Column:
     if sql_type == "string":
         return F.col(text)
-    return F.expr(f"if({text} RLIKE r'{_VALID_TEXT[sql_type]}', try_cast({text} AS {sql_type}), NULL)")
+    value = F.col(text).try_cast(sql_type)
+    is_valid = F.col(text).rlike((_VALID_BY_HEADER if by_name else _VALID_TEXT)[sql_type])
+    if by_name and sql_type == "double":
+        is_valid &= F.abs(value) < math.inf
+    return F.when(is_valid, value)

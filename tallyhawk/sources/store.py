@@ -96,6 +96,13 @@ class TableStore:
         """Write rows in addition to a table and return the whole table."""
         return self._write(name, rows, append=True)
 
+    def append_part(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `append`, but return only these rows as written, without listing the table's earlier folders."""
+        folder = self._new_folder(name)
+        rows.write.parquet(self._folder.child(f"{DATA}/{folder}"))
+        self._register(name, rows.schema, [folder], append=True)
+        return self.spark.read.schema(rows.schema).parquet(self._folder.child(f"{DATA}/{folder}"))
+
     def split(
         self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], *, append: bool = False
     ) -> DataFrame:

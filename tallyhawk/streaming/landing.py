@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tallyhawk.functions.csv_syntax import header_names, without_carriage_return
 from tallyhawk.schemas import INVOICE, Schema, ddl
-from tallyhawk.sources.export_files import TEXT_LINE
 from tallyhawk.sources.files import Folder
 from tallyhawk.sources.ledgers import date_in_file_name
-from tallyhawk.sources.raw_exports import header_names, is_standard_header, parse_lines
+from tallyhawk.sources.raw_exports import is_standard_header, parse_lines
 from tallyhawk.sources.scratch import scratch_scope
 from tallyhawk.sources.store import TableStore
 
@@ -37,8 +37,9 @@ def read_csv_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     Fields are read by position. A header in another order, or an unreadable record, stops the stream before it commits
     anything of that file, and the stream goes on once the file is mended.
     """
-    written_on = "date(_metadata.file_modification_time) AS written_on"
-    lines = spark.readStream.text(landing_dir, lineSep="\n").selectExpr("_metadata.file_name", written_on, TEXT_LINE)
+    written_on = F.to_date("_metadata.file_modification_time").alias("written_on")
+    text = spark.readStream.text(landing_dir, lineSep="\n")
+    lines = text.select("_metadata.file_name", written_on, without_carriage_return("value").alias("line"))
     is_header = F.col("line").contains("invoice_id") & is_standard_header()
     records = parse_lines(lines.where((F.col("line") != "") & ~is_header))
     problem = F.when(F.array_contains(header_names(), "invoice_id"), "header").otherwise(F.col("problem"))

@@ -161,3 +161,27 @@ def test_streaming_commands(spark, tiny_dir, tmp_path, command, source, result):
     read_table(spark, tiny_dir, source).write.parquet(f"{tmp_path}/landing")
     run(command, landing=tmp_path / "landing", output=tmp_path / "out")
     assert not TableStore(spark, f"{tmp_path}/out").read(result).isEmpty()
+
+
+def test_landed_csv_files_are_scored_and_counted(spark, exports, models, tmp_path):
+    run("stream-csv-scores", landing=exports, models=models, output=tmp_path)
+    assert sum(row.n_scored for row in TableStore(spark, str(tmp_path)).read("files").collect()) == 1_005
+
+
+def test_files_read_by_header_are_watched_for_drift_even_if_one_is_refused(spark, exports, models, ledger, tmp_path):
+    shutil.copytree(exports, tmp_path / "inbox")
+    (tmp_path / "inbox/other.csv").write_text("invoice_id,note\nA1,no amounts here\n")
+    run("drift", models=models, ledger=ledger, batches=tmp_path / "inbox", by_header=[], output=tmp_path / "watch")
+    assert [row.n_rows for row in TableStore(spark, f"{tmp_path}/watch").read("drift").collect()] == [1_005] * 10
+    assert TableStore(spark, f"{tmp_path}/watch/staged_batches").read("refused_files").first().file_name == "other.csv"
+
+
+def test_a_candidate_that_misses_the_gate_leaves_the_live_model(spark, models, ledger, new_invoices, tmp_path):
+    with pytest.raises(SystemExit) as stop:
+        run("retrain", models=models, ledger=ledger, batches=new_invoices, trees=20, min_roc_auc=1.1, output=tmp_path)
+    assert stop.value.code == cli.GATE_FAILED and load_bundle(spark, str(models)).version == "v1"
+
+
+def test_queues_are_reranked_in_full(spark, tiny_dir, tmp_path):
+    run("rerank", queues=table_path(tiny_dir, "scored_queue"), output=tmp_path / "reranked")
+    assert spark.read.parquet(f"{tmp_path}/reranked").count() == read_table(spark, tiny_dir, "scored_queue").count()
