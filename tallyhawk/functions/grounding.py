@@ -21,9 +21,11 @@ def grounding_check(explanation: str = "explanation", prompt: str = "user_messag
     """
     # Each lambda binds its argument once; a column that is used inside one would be computed again for every element.
     numbers = f"struct({_numbers(explanation)} AS stated, {_numbers(prompt)} AS known)"
-    precisions = f"array_distinct(transform(numbers.stated, stated -> {_decimals('stated')}))"
+    not_quoted = "array_except(numbers.stated, numbers.known)"
+    precisions = f"array_distinct(transform({not_quoted}, stated -> {_decimals('stated')}))"
     rounded = f"flatten(transform({precisions}, n -> transform(numbers.known, known -> {_rounded('known', 'n')})))"
-    is_unsupported = f"stated -> NOT array_contains(rounded, {_rounded('stated', _decimals('stated'))})"
+    is_rounded = f"array_contains(rounded, {_rounded('stated', _decimals('stated'))})"
+    is_unsupported = f"stated -> NOT (array_contains(numbers.known, stated) OR {is_rounded})"
     counts = f"""struct(
         size(numbers.stated) AS n_numbers,
         transform(array({rounded}), rounded -> filter(numbers.stated, {is_unsupported}))[0] AS unsupported,
