@@ -45,3 +45,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> n
     matrix = np.zeros((len(vectors), width), dtype)
     matrix[np.arange(width) < np.asarray(pc.list_value_length(vectors))[:, None]] = np.asarray(pc.list_flatten(vectors))
     return matrix
+
+
+def scaled_rows(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """Doubles, each row scaled by a power of two, which changes no cosine and keeps its squares in range."""
+    matrix = as_matrix(vectors, width or longest_vector(vectors), float)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -5,18 +5,18 @@ is tight, without being computed.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.arrays import as_matrix, longest_vector
+from tallyhawk.llm.arrays import longest_vector, scaled_rows
 from tallyhawk.llm.buckets import Comparison, count_matches, spanning_links
+from tallyhawk.llm.cell_sieve import sieved_cells
 from tallyhawk.llm.columns import is_finite_vector
 from tallyhawk.llm.components import label_components, name_components
-from tallyhawk.llm.lattice import LatticeHash, design_hash
+from tallyhawk.llm.lattice import design_hash
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.sources.scratch import materialize
 
@@ -47,8 +47,8 @@ def embedding_groups(
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    near = Comparison(_scaled_rows, lambda left, right: _all_cosines(left, right) >= threshold, tile_rows)
-    visits = _shared_cells(nodes, design_hash(threshold, recall, nodes.count(), seed))
+    near = Comparison(scaled_rows, lambda left, right: _all_cosines(left, right) >= threshold, tile_rows)
+    visits = _shared_cells(nodes, threshold, recall, seed)
     labels = label_components(_verified_links(nodes, visits, threshold, near))
     counts = _count_links(materialize(labels.join(nodes, "node")), threshold, near)
     named = name_components(nodes, labels).join(counts, "node", "left")
@@ -63,18 +63,10 @@ def embedding_groups(
     )
 
 
-def _shared_cells(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """Each `node` in or next to a cell (`bucket`) whose first inhabitant, the `pivot`, is another. No vector moves."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _scaled_rows(batch["value"])
-            for keys in lattice.cells(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)):
-                is_home = np.arange(keys.size) % keys.shape[1] == 0
-                visitors = batch["node"].to_numpy().repeat(keys.shape[1])
-                yield pa.record_batch({"bucket": keys.ravel(), "node": visitors, "is_home": is_home})
-
-    cells = materialize(nodes.select("node", "value").mapInArrow(locate, "bucket long, node long, is_home boolean"))
+def _shared_cells(nodes: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+    """Each `node` in or next to a cell (`bucket`) whose first inhabitant, the `pivot`, is another."""
+    n_nodes = nodes.count()
+    cells = materialize(sieved_cells(nodes, n_nodes, design_hash(threshold, recall, n_nodes, seed)))
     homes = cells.where("is_home").groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_homes"))
     visits = join_lookup(cells.drop("is_home"), homes, ["bucket"], "inner", row_id="node")
     return materialize(visits.where("node != pivot"))
@@ -114,12 +106,6 @@ def _count_links(members: DataFrame, threshold: float, near: Comparison) -> Data
     return counted.selectExpr("node", "IF(is_open, copies, core_rows) - 1 + coalesce(n_matches, 0) AS n_links")
 
 
-def _scaled_rows(vectors: pa.Array, width: int = 0) -> np.ndarray:
-    """Doubles, each row scaled by a power of two, which changes no cosine and keeps its squares in range."""
-    matrix = as_matrix(vectors, width or longest_vector(vectors), float)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
 def _all_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
@@ -128,7 +114,7 @@ def _cosine(one: str, other: str) -> Column:
     """The cosine of two columns, and 0 where it is undefined."""
 
     def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
-        left, right = (_scaled_rows(vectors, longest_vector(ones, others)) for vectors in (ones, others))
+        left, right = (scaled_rows(vectors, longest_vector(ones, others)) for vectors in (ones, others))
         with np.errstate(all="ignore"):
             lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
             return pa.array(np.nan_to_num(np.vecdot(left, right) / lengths))

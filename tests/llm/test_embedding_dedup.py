@@ -1,10 +1,12 @@
 """Lattice decoding, recall, and groups of embeddings against all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from tallyhawk.llm.cell_sieve import sieved_cells
 from tallyhawk.llm.embedding_dedup import embedding_groups
 from tallyhawk.llm.lattice import design_hash, nearest_points, shortest_vectors
 from tests.llm.support import in_order, smallest_ids, tuples
@@ -44,6 +46,20 @@ def test_pairs_right_at_the_threshold_meet_in_a_cell(threshold, n_vectors):
     assert have_met.mean() >= 0.97
 
 
+def test_the_sieve_keeps_every_visit_to_a_shared_cell_and_hardly_any_other(spark):
+    random, lattice = np.random.default_rng(3), design_hash(0.95, 0.99, 900, seed=5)
+    loners = units(random.standard_normal((700, 32)))
+    crowd = turned(np.tile(loners[0], (120, 1)), 0.999, random)
+    vectors = np.vstack([loners, turned(loners[:80], 0.95, random), crowd])
+    visits = [(key, node, probe == 0) for keys in lattice.cells(vectors) for (node, probe), key in np.ndenumerate(keys)]
+    homes, visitors = {key for key, _, is_home in visits if is_home}, Counter(key for key, _, _ in visits)
+    shared = {visit for visit in visits if visit[0] in homes and visitors[visit[0]] > 1}
+
+    nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), "node long, value array<double>")
+    kept = {tuple(row) for row in sieved_cells(nodes, len(vectors), lattice).collect()}
+    assert shared <= kept <= set(visits) and len(kept - shared) < len(visits) / 100
+
+
 def test_tight_and_loose_crowds_copies_chains_and_near_misses_match_all_pairs(spark):
     random = np.random.default_rng(2)
     seeds = units(random.standard_normal((40, 32)))
