@@ -28,13 +28,16 @@ def shortest_vectors() -> np.ndarray:
 
 
 _STEPS = shortest_vectors()
+# A product with ones adds up short rows several times faster than `sum` does.
+_ONES = np.ones(8)
 
 
 def nearest_points(places: np.ndarray) -> np.ndarray:
     """The nearest E8 point along the last axis: all whole or all half numbers, with an even sum."""
-    whole, halves = _nearest_even_sum(places), _nearest_even_sum(places - 0.5) + 0.5
-    is_whole = ((places - whole) ** 2).sum(axis=-1) <= ((places - halves) ** 2).sum(axis=-1)
-    return np.where(is_whole[..., None], whole, halves)
+    rows = places.reshape(-1, 8)
+    whole, halves = _nearest_even_sum(rows), _nearest_even_sum(rows - 0.5) + 0.5
+    is_whole = (rows - whole) ** 2 @ _ONES <= (rows - halves) ** 2 @ _ONES
+    return np.where(is_whole[:, None], whole, halves).reshape(places.shape)
 
 
 @dataclass(frozen=True)
@@ -86,8 +89,10 @@ def _nearest_even_sum(places: np.ndarray) -> np.ndarray:
     """Round, and if the sum is odd, round the coordinate that was furthest off the other way."""
     rounded = np.rint(places)
     errors = places - rounded
-    is_worst = np.arange(8) == np.abs(errors).argmax(axis=-1, keepdims=True)
-    return rounded + is_worst * np.where(errors < 0, -1, 1) * (rounded.sum(axis=-1, keepdims=True) % 2)
+    odd = np.flatnonzero((rounded @ _ONES).astype(np.int64) & 1)
+    worst = np.abs(errors[odd]).argmax(axis=1)
+    rounded[odd, worst] += np.where(errors[odd, worst] < 0, -1, 1)
+    return rounded
 
 
 def _multipliers(random: np.random.Generator, n_blocks: int) -> np.ndarray:
@@ -101,4 +106,9 @@ def _cell_keys(places: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     own = (2 * points).astype(np.int64).reshape(len(places), -1) @ multipliers.reshape(-1, 1)
     step_keys = (multipliers @ (2 * _STEPS).astype(np.int64).T).ravel()
     nearness = ((blocks - points).astype(np.float32) @ _STEPS.T.astype(np.float32)).reshape(len(places), -1)
-    return np.hstack([own, own + step_keys[np.argpartition(nearness, -PROBES)[:, -PROBES:]]])
+    keys = [own]
+    for _ in range(PROBES):
+        nearest = nearness.argmax(axis=1, keepdims=True)
+        keys.append(own + step_keys[nearest])
+        np.put_along_axis(nearness, nearest, -np.inf, axis=1)
+    return np.hstack(keys)
