@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhawk.functions.prompts import ChatSettings
 from tallyhawk.operators.joins import narrow_to
 from tallyhawk.operators.ordering import latest_rows
+from tallyhawk.schemas import TABLES
 from tallyhawk.sources.chat_service import HttpChatService, Outcome, Send, call_in_turn
 from tallyhawk.sources.scratch import materialize
 
@@ -49,8 +50,8 @@ class RecordedReplies:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Join the replies. For a short queue, those of other invoices are discarded before any shuffle."""
-        replies = narrow_to(self.replies, requests, ["invoice_id"])
-        latest = latest_rows(replies, ["invoice_id"], ["reply_id"]).select("invoice_id", "reply_id", "transport", "body")
+        replies = narrow_to(self.replies.select(*TABLES["chat_replies"]), requests, ["invoice_id"])
+        latest = latest_rows(replies, ["invoice_id"], ["reply_id"])
         return requests.join(latest, "invoice_id", "left").selectExpr("*", "nullif(transport, 'ok') AS error")
 
 
