@@ -35,6 +35,12 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Ar
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(kind)
 
 
+def cut_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Stretches of UTF-8 bytes, in order and not overlapping, as a column of strings."""
+    with_gaps = cut_bytes(data, np.append(np.stack([starts, stops], axis=1), len(data)), pa.large_binary())
+    return with_gaps.take(np.arange(0, len(with_gaps), 2)).cast(pa.string())
+
+
 def longest_vector(*columns: pa.Array | pa.ChunkedArray) -> int:
     """The greatest length in some list columns, and at least 1."""
     return max(pc.max(pc.list_value_length(vectors)).as_py() or 1 for vectors in columns)

@@ -11,11 +11,18 @@ from tallyhawk.llm.arrays import flat_bytes
 
 # Working arrays take about twenty times the text that they are made from.
 SLICE_BYTES = 4 * 2**20
+# The code for a language that is not known.
+UNDETERMINED = "und"
 
 
-def clean_text() -> Column:
-    """The `text` column with null read as empty and bytes that are not UTF-8 as replacement characters."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def clean_text(name: str = "text") -> Column:
+    """A text column with null read as empty and bytes that are not UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
+
+
+def text_bytes(documents: DataFrame) -> int:
+    """The size of all texts together."""
+    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def is_finite_vector(vector: str) -> Column:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.draws import Draws
 from tallyhawk.llm.arrays import offsets_of, owners_of
-from tallyhawk.llm.columns import clean_text, map_texts
+from tallyhawk.llm.columns import UNDETERMINED, clean_text, map_texts
 from tallyhawk.llm.crf import ChainModel, even_chains, fit_chain_model
 from tallyhawk.llm.words import Words, split_words
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.operators.sizing import spread_out
 
-UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # The weights take half a megabyte per language, so this bounds what is broadcast.
 MAX_LANGUAGES = 256

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.llm.collocations import mine_collocations
 from tallyhawk.llm.embedding_dedup import embedding_groups
 from tallyhawk.llm.language_id import identify_languages, train_language_model
 from tallyhawk.llm.licenses import scan_licenses
@@ -10,6 +11,8 @@ from tallyhawk.llm.lm_scoring import score_documents
 from tallyhawk.llm.mixing import plan_mix
 from tallyhawk.llm.packing import pack_documents
 from tallyhawk.llm.simhash import simhash_groups
+from tallyhawk.llm.spelled_tokens import ByteLevelSpeller, PieceSpeller
+from tallyhawk.llm.token_alignment import align_tokenizers
 from tallyhawk.llm.tokens import default_tokenizer_path
 from tallyhawk.llm.top_k import quantized, top_inner_products
 from tallyhawk.llm.warc import read_archive, write_archive
@@ -18,6 +21,7 @@ from tallyhawk.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_DOCUMENT_ID = 2
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +78,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_table(spark, data_dir, "documents"), default_tokenizer_path(), end_id=END_OF_DOCUMENT_ID)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, among those that occur 30 times."""
+    return mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    first = ByteLevelSpeller(spark, default_tokenizer_path())
+    second = PieceSpeller(spark, default_tokenizer_path(PIECE_TOKENIZER))
+    details = {"groups_sha256": F.sha2("groups", 256)}
+    alignment = align_tokenizers(_table(spark, data_dir, "documents"), first, second, details)
+    return alignment.per_document().fillna("", list(details))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

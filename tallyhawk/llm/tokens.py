@@ -26,9 +26,16 @@ WORDS_PER_CALL = 1024
 Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
 
-def default_tokenizer_path() -> str:
-    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+def default_tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
+    """A file, by default the byte-level BPE, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def read_tokenizer(path: str) -> bytes:
+    """The content of a tokenizer's file, which must be small enough to broadcast."""
+    if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes")
+    return Path(path).read_bytes()
 
 
 class TextEncoder:
@@ -39,10 +46,7 @@ class TextEncoder:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, *, specials_as_text: bool = False):
-        file = Path(tokenizer_path)
-        if file.stat().st_size > MAX_TOKENIZER_BYTES:
-            raise ValueError(f"{tokenizer_path} is larger than {MAX_TOKENIZER_BYTES} bytes")
-        definition = file.read_text(encoding="utf-8")
+        definition = read_tokenizer(tokenizer_path).decode()
         self._by_word = _encodes_words_separately(json.loads(definition))
         self._definition = spark.sparkContext.broadcast(definition)
         self._specials_as_text = specials_as_text
@@ -51,17 +55,22 @@ class TextEncoder:
         """Encode rows with a non-null `text`, a slice at a time."""
         encode = None
         for batch in batches:
-            encode = encode or self._load()
+            encode = encode or self.bound_to(self.tokenizer())
             for rows in text_slices(batch["text"], VOCABULARY_BYTES):
                 yield from encode(batch[rows])
 
-    def _load(self) -> Callable[[pa.RecordBatch], Iterator[Encoded]]:
+    def tokenizer(self) -> Tokenizer:
+        """Load the tokenizer inside a task."""
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._specials_as_text
+        return tokenizer
+
+    def bound_to(self, tokenizer: Tokenizer) -> Callable[[pa.RecordBatch], Iterator[Encoded]]:
+        """The function that encodes one slice of rows with the loaded `tokenizer`."""
         if self._by_word:
             return partial(_by_word, tokenizer, _token_lengths(tokenizer))
         return partial(_by_text, tokenizer)
@@ -101,7 +110,7 @@ def _by_text(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[Encoded]:
 def _by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, batch: pa.RecordBatch) -> Iterator[Encoded]:
     """Encode each distinct word, with the white space before it, once."""
     data, offsets = flat_bytes(batch["text"])
-    cuts = _word_ends(data, offsets)
+    cuts = word_ends(data, offsets)
     first_words = np.searchsorted(cuts, offsets)
     words = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
     distinct = words.dictionary
@@ -117,7 +126,7 @@ def _by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, batch: pa.RecordBatc
         yield batch[rows], in_order.values.to_numpy(), in_order.offsets.to_numpy()[firsts - firsts[0]]
 
 
-def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The texts' edges, and each space or line feed after printable ASCII or a character from U+00C0 to U+07FF."""
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
