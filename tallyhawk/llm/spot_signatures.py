@@ -27,9 +27,9 @@ STOP_WORDS = tuple(
     de du et en que qui dans pour pas au sur par
     y del se por con no para al""".split()
 )
-# A text with fewer anchors, in all or for each content word, is no prose in these languages. Every word anchors there.
-MIN_ANCHORS = 4
-MIN_ANCHOR_SHARE = 0.02
+# In a text of fewer content words, and in a stretch of as many without an anchor, such as a table or another
+# language, the anchors would say too little. Every word starts a chain there.
+SPARSE_WORDS = 40
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -47,26 +47,37 @@ class Spots:
     distance: int = 1
 
     def signatures(self, text: str = "text") -> Column:
-        """The sorted, distinct hashes of a text's signatures. Words are runs of letters and digits, in lower case."""
+        """The sorted hashes of a text's signatures. Words are runs of letters and digits, in lower case.
+
+        Each repeat of a signature gets a hash of its own, so the Jaccard of two such sets is that of the multisets.
+        """
         words = F.regexp_extract_all(F.lower(clean_text(text)), F.lit(_WORD), 0)
         skipped = sorted(set(self.stop_words) - set(self.anchors))
-        return F.sort_array(F.array_distinct(_once(F.filter(words, lambda word: ~word.isin(skipped)), self._chains)))
+        chains = _once(F.filter(words, lambda word: ~word.isin(skipped)), self._chains)
+        return F.sort_array(_once(F.sort_array(chains), _number_repeats))
 
     def _chains(self, words: Column) -> Column:
-        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*self.anchors), place)))
-        content = F.filter(words, lambda word: ~word.isin(*self.anchors))
-
-        def hashed(places: Column, content: Column) -> Column:
+        def hashed(anchors: Column, cuts: Column, content: Column) -> Column:
             def chain(anchor: Column, n_before: Column) -> Column:
                 steps = range(self.distance - 1, self.distance * self.chain_words, self.distance)
                 return F.xxhash64(anchor, *(F.get(content, n_before + step) for step in steps))
 
-            anchored = F.transform(places, lambda place, n_anchors: chain(words[place], place - n_anchors))
-            everywhere = F.transform(content, lambda word, place: chain(word, place + 1))
-            is_prose = F.size(places) >= F.greatest(F.lit(MIN_ANCHORS), MIN_ANCHOR_SHARE * F.size(content))
-            return F.when(is_prose, anchored).otherwise(F.concat(anchored, everywhere))
+            def if_sparse(start: Column, stop: Column) -> Column:
+                is_sparse = (stop - start >= SPARSE_WORDS) | (F.size(content) < SPARSE_WORDS)
+                return F.when(is_sparse & (stop > start), F.sequence(start, stop - 1)).otherwise(F.array())
+
+            stretches = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(content)), if_sparse)
+            unanchored = F.transform(F.flatten(stretches), lambda place: chain(content[place], place + 1))
+            return F.concat(F.zip_with(anchors, cuts, chain), unanchored)
 
-        return _once(places, lambda places: _once(content, lambda content: hashed(places, content)))
+        def anchored_at(places: Column) -> Column:
+            anchors = F.transform(places, lambda place: words[place])
+            n_content_before = F.transform(places, lambda place, n_anchors: place - n_anchors)
+            content = F.filter(words, lambda word: ~word.isin(*self.anchors))
+            return _once(content, lambda content: hashed(anchors, n_content_before, content))
+
+        places = F.transform(words, lambda word, place: F.when(word.isin(*self.anchors), place))
+        return _once(F.array_compact(places), anchored_at)
 
 
 def compare_texts(
@@ -77,8 +88,8 @@ def compare_texts(
     A fingerprint has 16 hex digits for each signature. It depends on the text alone, so equal texts have equal ones in
     every run. The likeness is its `pruned_jaccard` with that of `text`.
 
-    A text that is null or has no word has the empty fingerprint, and a very long one is read whole. Every row is
-    kept, repeated ones too, and the new columns replace any of their names. Nothing is shuffled.
+    A text that is null or has only stop words has the empty fingerprint, and a very long one is read whole. Every row
+    is kept, repeated ones too, and the new columns replace any of their names. Nothing is shuffled.
     """
     prints = {"fingerprint": "text", **{f"{name}_fingerprint": name for name in others}}
     likenesses = {
@@ -109,6 +120,20 @@ def pruned_jaccard(one: Column, other: Column, threshold: float) -> Column:
     return F.when(are_neighbours, _once(F.size(F.array_intersect(one, other)), jaccard)).otherwise(0.0)
 
 
+def _number_repeats(chains: Column) -> Column:
+    """Hash each repeat in a sorted array with its distance from the first of its kind, found by binary search."""
+
+    def numbered(chain: Column, place: Column) -> Column:
+        def go_back(distance: Column, level: Column) -> Column:
+            further = distance + F.pow(2, level).cast("int")
+            return F.when(F.get(chains, place - further) == chain, further).otherwise(distance)
+
+        distance = F.aggregate(F.sequence(F.ceil(F.log2(place)), F.lit(0)), F.lit(0), go_back)
+        return F.when(F.get(chains, place - 1) == chain, F.xxhash64(chain, distance)).otherwise(chain)
+
+    return F.transform(chains, numbered)
+
+
 def _as_hex(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.lpad(F.hex(signature), 16, "0")), ""))
 

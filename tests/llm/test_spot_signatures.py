@@ -1,6 +1,7 @@
 """Spot signatures against a plain loop over the words, and their groups against all pairs."""
 
 import random
+from collections import Counter
 from textwrap import wrap
 
 import pytest
@@ -14,14 +15,17 @@ from tests.llm.support import awkward_texts, documents, in_order, invented_text,
 
 
 def plain_signatures(text, chain_words=2, distance=1):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    function_words, ahead, chains = {*ANCHORS, *STOP_WORDS}, [], []
-    for word in reversed(words):
-        chains.append((word, *ahead[distance - 1 :: distance]))
-        ahead = ahead if word in function_words else [word, *ahead][: chain_words * distance]
-    anchored = [chain for chain in chains if chain[0] in ANCHORS]
-    others = [chain for chain in chains if chain[0] not in function_words]
-    return set(anchored if len(anchored) >= max(4, len(others) / 50) else anchored + others)
+    anchors, content, stretches = [], [], [[]]
+    for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()):
+        if word in ANCHORS:
+            anchors.append((word, len(content)))
+            stretches.append([])
+        elif word not in STOP_WORDS:
+            content.append(word)
+            stretches[-1].append((word, len(content)))
+    anchors += [start for stretch in stretches if len(stretch) >= 40 or len(content) < 40 for start in stretch]
+    chains = Counter((word, *content[n + distance - 1 : n + distance * chain_words : distance]) for word, n in anchors)
+    return {(*chain, repeat) for chain, n in chains.items() for repeat in range(n)}
 
 
 def jaccard(one, other):
@@ -41,14 +45,12 @@ def edited(text, seed, n_edits):
     return " ".join(words)
 
 
-def test_a_signature_is_an_anchor_and_the_content_words_after_it():
-    assert plain_signatures("At a rally to kick off a campaign for the primary, Obama is the winner") == {
-        ("a", "rally", "kick"),
-        ("a", "campaign", "primary"),
-        ("the", "primary", "obama"),
-        ("is", "winner"),
-        ("the", "winner"),
-    }
+def test_a_menu_around_the_prose_changes_nothing_and_a_text_without_anchors_is_still_recognised(spark):
+    article, foreign = f"The {prose(0, 100)} end here", invented_text(0, 300, "cc")
+    pairs = [(article, f"Home | News | Sport\n{article}\nImprint | Contact"), (foreign, f"{foreign} {prose(1, 30)}")]
+    rows = spark.createDataFrame(pairs, "text string, other string")
+    with_menu, with_prose = (row.other_likeness for row in compare_texts(rows, ["other"]).collect())
+    assert with_menu == 1 and 0.9 < with_prose < 1
 
 
 @pytest.mark.parametrize("options", [{}, {"chain_words": 3, "distance": 2}])
@@ -69,7 +71,7 @@ def test_fingerprints_and_likenesses_match_a_plain_loop(spark, options):
 
 
 def test_sets_of_very_different_lengths_are_not_compared(spark):
-    rows = spark.createDataFrame([(prose(0, 2000), prose(0, 30))], "text string, start string")
+    rows = spark.createDataFrame([(prose(0, 4000), prose(0, 60))], "text string, start string")
     (row,) = compare_texts(rows, ["start"]).collect()
     assert row.start_likeness == 0 and set(wrap(row.fingerprint, 16)) & set(wrap(row.start_fingerprint, 16))
 
