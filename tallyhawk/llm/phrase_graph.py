@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,12 @@ from tallyhawk.sources.scratch import materialize
 
 # No phrase reaches across one of these.
 PIECE_MARKS = b".,;:!?\n\v\f\r"
+# Equal edges are summed within this much text before they are shuffled.
+SLICE_BYTES = 3 * 2**19
 SHARDS_PER_TASK = 4
-SAMPLED_BYTES_PER_SHARD = 32 * 2**10
+SAMPLED_BYTES_PER_SHARD = 8 * 2**10
 # A shard with more rows is not held in memory to be folded. Its rows go to the aggregate as they are.
-MAX_FOLDED_ROWS = 2_000_000
+MAX_FOLDED_ROWS = 1_000_000
 
 _STEPS = "lang string, phrase string, weight long"
 
@@ -71,7 +74,7 @@ class PhraseGraph:
 
 
 def build_phrase_graph(
-    documents: DataFrame, *, edge_words: int = 4, min_count: int = 30, shard_bytes: int = 4 * 2**20
+    documents: DataFrame, *, edge_words: int = 4, min_count: int = 30, shard_bytes: int = 2 * 2**20
 ) -> PhraseGraph:
     """The graph of all of each `text`, by `lang`. Both of its tables are stored.
 
@@ -129,7 +132,8 @@ def _folded(texts: DataFrame, edge_words: int, min_count: int, shard_bytes: int)
         phrases = _frequent_prefixes(steps["phrase"], steps["weight"].to_numpy(), min_count)
         yield from _summed(steps["lang"], phrases, steps["weight"])
 
-    sharded = _steps(texts, edge_words).withColumn("shard", shard.cast("int")).repartition(n_tasks, "shard")
+    # The shard is worked out again after the shuffle, which is cheaper than sending it along.
+    sharded = _steps(texts, edge_words).repartition(n_tasks, shard).withColumn("shard", shard)
     return sharded.groupBy("shard").applyInArrow(fold, _STEPS)
 
 
@@ -146,7 +150,7 @@ def _steps(texts: DataFrame, edge_words: int) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], SLICE_BYTES):
                 owners, phrases = _longest_phrases(batch["text"][rows], edge_words)
                 yield from _summed(batch["lang"][rows].take(owners), phrases, np.ones(len(owners), np.int64))
 
@@ -182,9 +186,11 @@ def _frequent_prefixes(phrases: pa.Array, weights: np.ndarray, min_count: int) -
 
 
 def _summed(langs: pa.Array, phrases: pa.Array, weights: pa.Array | np.ndarray) -> list[pa.RecordBatch]:
+    """Rows of the same shape come out side by side, so that a shuffle compresses away nearly all but their words."""
     steps = pa.table({"lang": langs, "phrase": phrases, "weight": weights})
     sums = steps.group_by(["lang", "phrase"], use_threads=False).aggregate([("weight", "sum")])
-    return sums.rename_columns({"weight_sum": "weight"}).to_batches()
+    shapes = (pc.binary_length(sums["phrase"]), sums["weight_sum"], pc.index_in(sums["lang"], sums["lang"].unique()))
+    return sums.rename_columns({"weight_sum": "weight"}).take(np.lexsort(shapes)).to_batches()
 
 
 def _compact(edges: DataFrame, ends: DataFrame) -> DataFrame:
