@@ -6,6 +6,8 @@ from tallyhawk.sources.scratch import materialize
 
 # Below this many stored bytes per task, starting the task costs more than sharing the work saves.
 MIN_BYTES_PER_TASK = 512 * 1024
+# The rows of a broadcast table may take this many times the threshold that applies to its files.
+MAX_EXPANSION = 4
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -14,8 +16,16 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
+    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`, and not far above it in memory.
+
+    Spark's estimate goes by compressed files, in which a row may take a single byte. If that many rows would be too
+    many once decoded, they are counted.
+    """
+    n_bytes, threshold = estimated_bytes(table), _sql_settings(table).autoBroadcastJoinThreshold()
+    if n_bytes > threshold:
+        return False
+    max_rows = MAX_EXPANSION * threshold // _row_bytes(table)
+    return n_bytes <= max_rows or table.count() <= max_rows
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -40,6 +50,12 @@ def spread_out(rows: DataFrame, row_id: str = "invoice_id") -> DataFrame:
     return rows.repartition(n_tasks, row_id) if n_tasks >= 2 * n_scan_tasks else rows
 
 
+def _row_bytes(table: DataFrame) -> int:
+    """A row in memory: a word for the nulls and for each column, and Spark's default size for a text or an array."""
+    sizes = (field.dataType().defaultSize() for field in table._jdf.schema().fields())
+    return 8 + sum(8 if size <= 8 else 8 + size for size in sizes)
+
+
 def _is_plain_scan(table: DataFrame) -> bool:
     plan = _plan(table)
     return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"

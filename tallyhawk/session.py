@@ -13,6 +13,8 @@ DEFAULT_ROWS_PER_TASK = 50_000
 MAX_CONCURRENT_STEPS = 8
 # Spark's default is a legacy timestamp type that other Parquet readers do not take for UTC.
 MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Where every step is written out, its shuffle files can go as soon as it ends, not at some later garbage collection.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(app_name: str = "tallyhawk", settings: Mapping[str, str] | None = None) -> SparkSession:
