@@ -12,11 +12,12 @@ from tallyhawk.llm.components import label_components, name_components
 from tallyhawk.llm.spot_signatures import Spots, length_partition
 from tallyhawk.operators.joins import join_lookup, join_skewed
 from tallyhawk.operators.sizing import spread_out
+from tallyhawk.session import SHORT_LIVED_SHUFFLES, overridden
 from tallyhawk.sources.scratch import materialize, scratch_path, scratch_scope
 
 # The signatures that go last in every set are the most common in a sample. Any choice gives the same groups.
 MAX_COMMON_SIGNATURES = 4096
-SAMPLED_SETS = 20_000
+SAMPLED_SETS = 10_000
 TILE_ROWS = 256
 
 _ROUNDING = 1e-9
@@ -33,7 +34,7 @@ def spot_groups(documents: DataFrame, *, threshold: float = 0.8, spots: Spots =
     """
     spark = documents.sparkSession
     result_path = scratch_path(spark, "groups")
-    with scratch_scope(spark):
+    with scratch_scope(spark), overridden(spark, SHORT_LIVED_SHUFFLES):
         signed = spread_out(documents, "doc_id").select("doc_id", spots.signatures().alias("signatures"))
         signed = materialize(signed.withColumn("digest", F.unhex(F.md5(F.col("signatures").cast("string")))))
         distinct = signed.groupBy("digest", "signatures").agg(F.min("doc_id").alias("first_id"))
@@ -52,12 +53,10 @@ def _label_sets(sets: DataFrame, threshold: float) -> DataFrame:
     members = materialize(join_lookup(entries, lists.where("n > 1"), ["bucket"], "inner", row_id="node"))
     sets = materialize(join_lookup(sets, members.select("node").distinct(), ["node"], "left_semi", row_id="node"))
 
-    pairs = materialize(members.where("node != pivot").select("node", "pivot").distinct())
-    pivots = sets.toDF("pivot", "others")
-    both = join_skewed(pairs.join(sets, "node"), pivots, ["pivot"], "inner", row_id="node", same_keys=pairs)
-    labels = label_components(both.where(_are_alike(threshold)).selectExpr("pivot AS a", "node AS b"))
+    with_pivots = members.where("node != pivot").selectExpr("node AS a", "pivot AS b")
+    labels = label_components(_verified(with_pivots, sets, threshold))
     members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = materialize(_links_across_groups(materialize(members), sets, threshold))
+    further = materialize(_verified(_candidates_across_groups(materialize(members), threshold), sets, threshold))
     return labels if further.isEmpty() else label_components(further.union(labels.select("node", "component")))
 
 
@@ -77,9 +76,13 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
         length_partition(F.col("signatures"), threshold).alias("partition"),
         first.alias("first"),
     )
-    buckets = "explode(array(xxhash64(col, partition), xxhash64(col, partition + 1))) AS bucket"
-    placed = entries.select("node", "size", "n_rare", "partition", F.posexplode("first"))
-    return placed.selectExpr("node", "size", "n_rare", "size - pos AS n_left", buckets)
+    placed = entries.select("node", "size", "n_rare", "partition", F.posexplode("first").alias("pos", "signature"))
+    placed = materialize(placed)
+    # Most signatures are in one set only, and need no list.
+    shared = placed.groupBy("signature").count().where("count > 1").drop("count")
+    listed = join_lookup(placed, shared, ["signature"], "left_semi", row_id="node")
+    buckets = "explode(array(xxhash64(signature, partition), xxhash64(signature, partition + 1))) AS bucket"
+    return materialize(listed.selectExpr("node", "size", "n_rare", "size - pos AS n_left", buckets))
 
 
 def _common_signatures(sets: DataFrame) -> list[int]:
@@ -89,10 +92,10 @@ def _common_signatures(sets: DataFrame) -> list[int]:
     return [row.signature for row in repeated.take(MAX_COMMON_SIGNATURES)]
 
 
-def _links_across_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links (`a`, `b`) between groups, from comparing each list with its members outside its largest group.
+def _candidates_across_groups(members: DataFrame, threshold: float) -> DataFrame:
+    """Nodes (`a`, `b`) of different groups that meet in a list early enough to overlap as much as they must.
 
-    A long list is a grid of tiles, with all members down the side and those outsiders along the top.
+    A long list is a grid of tiles, with all members down the side and those outside its largest group along the top.
     """
     shares = members.groupBy("bucket", "component").count()
     grids = shares.groupBy("bucket").agg(
@@ -100,32 +103,25 @@ def _links_across_groups(members: DataFrame, sets: DataFrame, threshold: float)
         F.expr(f"ceil(sum(count) / {TILE_ROWS}) AS height"),
         F.expr(f"ceil((sum(count) - max(count)) / {TILE_ROWS}) AS width"),
     )
-    placed = join_lookup(members, grids.where("width > 0"), ["bucket"], "inner", row_id="node").join(sets, "node")
-    side = placed.selectExpr(
-        "bucket",
-        "pmod(hash(node), height) AS y",
-        "explode(sequence(0, width - 1)) AS x",
-        "component AS a",
-        "component = largest AS is_inside",
-        "size",
-        "n_left",
-        "signatures",
-    )
-    top = placed.where("component != largest").selectExpr(
-        "bucket",
-        "explode(sequence(0, height - 1)) AS y",
-        "pmod(hash(node), width) AS x",
-        "component AS b",
-        "size AS other_size",
-        "n_left AS other_left",
-        "signatures AS others",
-    )
-    can_overlap = f"least(n_left, other_left) >= {threshold / (1 + threshold) - _ROUNDING}D * (size + other_size)"
-    is_linked = F.when(F.expr(f"(is_inside OR a < b) AND {can_overlap}"), _are_alike(threshold))
-    return side.join(top.hint("merge"), ["bucket", "y", "x"]).where(is_linked).select("a", "b").distinct()
-
-
-def _are_alike(threshold: float) -> Column:
-    """Whether the Jaccard likeness of `signatures` and `others` reaches the threshold."""
-    n_needed = threshold / (1 + threshold) * (F.size("signatures") + F.size("others"))
-    return F.size(F.array_intersect("signatures", "others")) >= n_needed - _ROUNDING
+    placed = join_lookup(members, grids.where("width > 0"), ["bucket"], "inner", row_id="node")
+    entry = "struct(node, component, size, n_left, component = largest AS is_inside)"
+    row, column = "pmod(hash(node), height) AS y", "pmod(hash(node), width) AS x"
+    side = placed.selectExpr("bucket", row, "explode(sequence(0, width - 1)) AS x", f"{entry} AS a")
+    top = placed.selectExpr("bucket", "explode(sequence(0, height - 1)) AS y", column, f"{entry} AS b")
+    can_overlap = F.least("a.n_left", "b.n_left") >= _least_overlap(F.col("a.size"), F.col("b.size"), threshold)
+    met = side.join(top.where("NOT b.is_inside").hint("merge"), ["bucket", "y", "x"]).where(can_overlap)
+    return met.where("a.is_inside OR a.component < b.component").selectExpr("a.node AS a", "b.node AS b")
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct candidates (`a`, `b`) whose sets are alike enough."""
+    both = pairs = materialize(candidates.distinct())
+    for side, other in ("ab", "ba"):
+        both = join_skewed(both, sets.toDF(side, f"{side}_set"), [side], "inner", row_id=other, same_keys=pairs)
+    n_needed = _least_overlap(F.size("a_set"), F.size("b_set"), threshold)
+    return both.where(F.size(F.array_intersect("a_set", "b_set")) >= n_needed).select("a", "b")
+
+
+def _least_overlap(size: Column, other_size: Column, threshold: float) -> Column:
+    """How many signatures two sets must share for their Jaccard likeness to reach the threshold."""
+    return threshold / (1 + threshold) * (size + other_size) - _ROUNDING

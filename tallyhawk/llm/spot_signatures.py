@@ -43,7 +43,7 @@ class Spots:
 
     anchors: Sequence[str] = ANCHORS
     stop_words: Sequence[str] = STOP_WORDS
-    chain_words: int = 2
+    chain_words: int = 4
     distance: int = 1
 
     def signatures(self, text: str = "text") -> Column:

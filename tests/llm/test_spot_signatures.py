@@ -14,7 +14,7 @@ from tests.event_log import recorded_work
 from tests.llm.support import awkward_texts, documents, in_order, invented_text, odd_rows, smallest_ids, tuples
 
 
-def plain_signatures(text, chain_words=2, distance=1):
+def plain_signatures(text, chain_words=4, distance=1):
     anchors, content, stretches = [], [], [[]]
     for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()):
         if word in ANCHORS:
@@ -46,7 +46,7 @@ def edited(text, seed, n_edits):
 
 
 def test_a_menu_around_the_prose_changes_nothing_and_a_text_without_anchors_is_still_recognised(spark):
-    article, foreign = f"The {prose(0, 100)} end here", invented_text(0, 300, "cc")
+    article, foreign = f"The {prose(0, 100)} all ends right here", invented_text(0, 300, "cc")
     pairs = [(article, f"Home | News | Sport\n{article}\nImprint | Contact"), (foreign, f"{foreign} {prose(1, 30)}")]
     rows = spark.createDataFrame(pairs, "text string, other string")
     with_menu, with_prose = (row.other_likeness for row in compare_texts(rows, ["other"]).collect())
