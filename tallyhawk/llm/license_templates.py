@@ -1,44 +1,60 @@
 """The license wordings that are looked for by default. Licenses go by their SPDX identifiers."""
 
+from collections.abc import Mapping
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
+# The kinds of wording, from the strongest evidence to the weakest: the license itself, a sentence that applies it to
+# the document, and its bare name.
+KINDS = TEXT, STATEMENT, MENTION = "text", "statement", "mention"
+
 
 class Template(NamedTuple):
-    """One wording of a license. The words in braces tell it from its relatives, and a match must have them all."""
+    """One wording of a license. Words in braces tell it from its relatives, and a match must have them unbroken."""
 
     license: str
     family: str
     text: str
+    kind: str = STATEMENT
 
 
-# The granting paragraphs of the licenses, and the notices that their stewards ask users to attach.
-_MIT = """{Permission} is hereby {granted, free of charge}, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
-and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
-copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
-_ISC = """{Permission} to use, copy, modify, and/or distribute this software for any purpose {with or without fee} is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
-_BSD = """{Redistribution} and use in {source and binary} forms, with or without modification, are permitted provided
-that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list
-of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
-this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
-{endorse or promote} products derived from this software without specific prior written permission."""
-_APACHE = """Licensed under the {Apache License}, Version {2.0} (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at"""
-_MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}. If a copy of the
-MPL was not distributed with this file, You can obtain one at"""
-_UNLICENSE = "This is free and {unencumbered} software released into the {public domain}."
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the {%s} as
+# The family of each license, by the first part of its identifier.
+FAMILIES = {
+    **dict.fromkeys(("Apache", "Artistic", "BSD", "ISC", "MIT"), "permissive"),
+    **dict.fromkeys(("AGPL", "GFDL", "GPL", "LGPL", "MPL"), "copyleft"),
+    **dict.fromkeys(("CC0", "Unlicense"), "public-domain"),
+}
+# The notices that the licenses' stewards ask users to attach.
+_NOTICES = {
+    "Apache-2.0": """Licensed under the {Apache License}, Version {2.0} (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}. If a copy of
+        the MPL was not distributed with this file, You can obtain one at""",
+    "Unlicense": "This is free and {unencumbered} software released into the {public domain}.",
+}
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {%s} as
 published by the Free Software Foundation, either {version %s} of the License, or (at your option) any {later}
 version."""
 
-# Identifier, name and version of the GNU licenses.
+# The usual names of the licenses.
+_NAMES = {
+    "MIT": "{MIT License}",
+    "ISC": "{ISC License}",
+    "BSD-2-Clause": "{BSD 2-Clause} License",
+    "BSD-3-Clause": "{BSD 3-Clause} License",
+    "Apache-2.0": "{Apache License}, Version {2.0}",
+    "MPL-1.1": "{Mozilla Public License}, Version {1.1}",
+    "MPL-2.0": "{Mozilla Public License}, Version {2.0}",
+    "CC0-1.0": "{CC0 1.0}",
+    "GFDL-1.2": "{GNU Free Documentation License}, Version {1.2}",
+    "GFDL-1.3": "{GNU Free Documentation License}, Version {1.3}",
+}
+# Identifier, name and version of the GNU software licenses.
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
@@ -47,39 +63,44 @@ _GNU_LICENSES = (
 _COMMONS_LICENSES = (
     ("BY", "Attribution", "permissive"),
     ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-SA", "Attribution-Share Alike", "copyleft"),
     ("BY-ND", "Attribution-NoDerivatives", "no-derivatives"),
     ("BY-NC", "Attribution-NonCommercial", "non-commercial"),
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non-commercial"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non-commercial"),
 )
 _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+# The words that turn a name into a statement.
+_CUES = ("{under}", "{under the}", "{under a}", "{under the terms of the}")
+
+
+def read_license_texts(folder: Traversable, families: Mapping[str, str] = FAMILIES) -> list[Template]:
+    """A template for each `<identifier>.txt` in a local folder, such as the `text` folder of the SPDX license list."""
+    texts = {file.name[:-4]: file.read_text("utf-8") for file in folder.iterdir() if file.name.endswith(".txt")}
+    plain = {name: text.replace("{", "(").replace("}", ")") for name, text in sorted(texts.items())}
+    return [Template(name, families.get(name.partition("-")[0], "other"), text, TEXT) for name, text in plain.items()]
 
 
 def default_templates() -> list[Template]:
-    """Full wordings, one-line statements and SPDX tags of the most common licenses."""
-    templates = [
-        Template("MIT", "permissive", _MIT),
-        Template("MIT", "permissive", "under the {MIT License}"),
-        Template("ISC", "permissive", _ISC),
-        Template("ISC", "permissive", "under the {ISC License}"),
-        Template("BSD-2-Clause", "permissive", _BSD),
-        Template("BSD-2-Clause", "permissive", "{BSD 2-Clause} License"),
-        Template("BSD-3-Clause", "permissive", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
-        Template("BSD-3-Clause", "permissive", "{BSD 3-Clause} License"),
-        Template("Apache-2.0", "permissive", _APACHE),
-        Template("Apache-2.0", "permissive", "{Apache License}, Version {2.0}"),
-        Template("MPL-2.0", "copyleft", _MOZILLA),
-        Template("MPL-2.0", "copyleft", "{Mozilla Public License}, Version {2.0}"),
-        Template("Unlicense", "public-domain", _UNLICENSE),
-        Template("CC0-1.0", "public-domain", "{CC0 1.0}"),
-    ]
+    """The whole texts, notices, statements, SPDX tags and names of the most common licenses."""
+    names, notices = list(_NAMES.items()), dict(_NOTICES)
     for identifier, name, version in _GNU_LICENSES:
-        templates.append(Template(f"{identifier}-or-later", "copyleft", _GNU % (name, version)))
-        templates.append(Template(identifier, "copyleft", f"{{{name}}}, version {{{version}}}"))
+        names.append((identifier, f"{{{name}}}, version {{{version}}}"))
+        notices[f"{identifier}-or-later"] = _GNU_NOTICE % (name, version)
+    families = {identifier: FAMILIES[identifier.partition("-")[0]] for identifier in (*dict(names), *notices)}
     for terms, name, family in _COMMONS_LICENSES:
         for version in _COMMONS_VERSIONS:
-            wordings = (f"{{CC {terms} {version}}}", f"{{Creative Commons {name} {version}}}")
-            templates += [Template(f"CC-{terms}-{version}", family, wording) for wording in wordings]
-    families = {template.license: template.family for template in templates}
-    tags = [Template(name, family, f"{{SPDX-License-Identifier: {name}}}") for name, family in families.items()]
-    return [*templates, *tags, Template("LicenseRef-All-Rights-Reserved", "proprietary", "{All rights reserved}")]
+            families[identifier := f"CC-{terms}-{version}"] = family
+            names += [(identifier, f"{{{words} {version}}}") for words in (f"CC {terms}", f"Creative Commons {name}")]
+    names = list(dict.fromkeys(names))
+    statements = [
+        *notices.items(),
+        *((identifier, f"{cue} {name}") for identifier, name in names for cue in _CUES),
+        *((identifier, f"{{SPDX-License-Identifier: {identifier}}}") for identifier in families),
+    ]
+    return [
+        *read_license_texts(files(__package__) / "license_texts"),
+        *(Template(identifier, families[identifier], text) for identifier, text in statements),
+        Template("LicenseRef-All-Rights-Reserved", "proprietary", "{All rights reserved}"),
+        *(Template(identifier, families[identifier], name, MENTION) for identifier, name in names),
+    ]

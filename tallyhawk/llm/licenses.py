@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,114 +13,190 @@ from pyspark.sql import functions as F
 
 from tallyhawk.llm.arrays import owners_of
 from tallyhawk.llm.columns import map_texts
-from tallyhawk.llm.license_templates import Template, default_templates
-from tallyhawk.llm.patience import align
+from tallyhawk.llm.license_templates import KINDS, MENTION, TEXT, Template, default_templates
+from tallyhawk.llm.patience import Pair, align
 from tallyhawk.llm.words import split_words
 from tallyhawk.operators.sizing import spread_out
 
-# A match may spread over this many times its template's words.
-MAX_STRETCH = 2
+# Of a whole license text, only so many words in a row count as found. Any long document has the others by chance.
+RUN_WORDS = 3
 
-_MATCHES = "array<struct<license: string, family: string, coverage: double, start_byte: long, end_byte: long>>"
 _MATCH_FIELDS = {
     "license": pa.string(),
     "family": pa.string(),
+    "kind": pa.string(),
     "coverage": pa.float64(),
     "start_byte": pa.int64(),
     "end_byte": pa.int64(),
 }
+_MATCHES = """array<struct<
+    license: string, family: string, kind: string, coverage: double, start_byte: long, end_byte: long>>"""
+_UNKNOWN = -1
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _Wording:
-    """A template's words as codes, the places of its required ones, and how many words a match needs."""
+    """A template's words as codes, the places of each stretch of required ones, and how many words a match needs."""
 
     template: Template
     codes: np.ndarray
-    required: np.ndarray
+    required: Sequence[Sequence[int]]
     n_needed: int
 
 
 class _Match(NamedTuple):
     wording: _Wording
-    n_matched: int
-    first_word: int
-    last_word: int
+    pairs: Sequence[Pair]
+
+    @property
+    def rank(self) -> tuple:
+        """Smaller is better: by kind, then words found less those skipped between them, then coverage, then place."""
+        n_skipped = self.pairs[-1][1] + 1 - self.pairs[0][1] - len(self.pairs)
+        kind = KINDS.index(self.wording.template.kind)
+        return kind, n_skipped - len(self.pairs), len(self.wording.codes), self.pairs[0][0]
 
 
 def scan_licenses(
-    documents: DataFrame, templates: Sequence[Template] | None = None, *, min_coverage: float = 0.8
+    documents: DataFrame,
+    templates: Sequence[Template] | None = None,
+    *,
+    min_coverage: float = 0.8,
+    min_text_coverage: float = 0.25,
 ) -> DataFrame:
     """Align each document (`doc_id`, `text`) with the templates, ignoring punctuation, layout and the case of A-Z.
 
-    Coverage is the share of a template's words that a stretch of the text has in the right order. A match needs
-    `min_coverage` and all required words. Of matches that overlap, the one with the most words found less words
-    missing stays; ties go to the earlier one, and then to the earlier template.
+    Coverage is the share of a template's words that the document has in the right order. A license's whole text is
+    aligned with the whole document, however much is inserted, and is reported from `min_text_coverage`. A statement or
+    a mention needs `min_coverage` after each inserted word is taken off the words found.
+
+    A word belongs to one match at most. Texts go before statements and those before mentions, and within a kind the
+    match with the most words found less words skipped. Ties go to the shorter template, then to the earlier place, and
+    then to the earlier template.
 
-    The result has one row per input row: `doc_id`; `license`, `family` and `coverage` of the best match; and all
-    `matches`, best first, each with its `start_byte` and `end_byte` in the UTF-8 text. Without a match, as for a null
-    or empty text, the list is empty and the three columns are null. Null and repeated ids pass through.
+    The result has one row per input row: `doc_id`; `license`, `family`, `kind` and `coverage` of the best match that
+    is more than a mention, or nulls; and all `matches`, best first, each with its `start_byte` and `end_byte` in the
+    UTF-8 text. A null or empty text has no match, and a very long one is scanned whole. Null and repeated ids pass
+    through. No other column is read, and no rows give no rows.
     """
-    vocabulary, wordings = _encode(default_templates() if templates is None else templates, min_coverage)
-    matches = map_texts(lambda texts: _scan(texts, vocabulary, wordings), _MATCHES).alias("matches")
-    best = [F.get("matches", 0)[name].alias(name) for name in ("license", "family", "coverage")]
+    if not (0 < min_coverage <= 1 and 0 < min_text_coverage <= 1):
+        raise ValueError("a coverage must lie between 0 and 1")
+    scanner = _Scanner(default_templates() if templates is None else templates, min_coverage, min_text_coverage)
+    matches, first = map_texts(scanner.scan, _MATCHES).alias("matches"), F.get("matches", 0)
+    stated = F.when(first["kind"] != MENTION, first)
+    best = [stated[name].alias(name) for name in ("license", "family", "kind", "coverage")]
     return spread_out(documents, "doc_id").select("doc_id", matches).select("doc_id", *best, "matches")
 
 
-def _encode(templates: Sequence[Template], min_coverage: float) -> tuple[pa.Array, list[_Wording]]:
-    words = split_words(pa.array([template.text for template in templates], pa.string()), at_punctuation=True)
-    if not (0 < min_coverage <= 1 and words.per_text.all()):
-        raise ValueError("the coverage must lie between 0 and 1, and every template needs a word")
-    codes, vocabulary = words.encode()
-    wordings = []
-    for template, first, end in zip(templates, words.firsts, words.firsts[1:]):
-        text = np.frombuffer(template.text.encode(), np.uint8)
-        depth = np.cumsum(text == ord("{")) - np.cumsum(text == ord("}"))
-        required = np.flatnonzero(depth[words.origins[first:end]])
-        wordings.append(_Wording(template, codes[first:end], required, math.ceil(min_coverage * (end - first) - 1e-9)))
-    return vocabulary, wordings
-
-
-def _scan(texts: pa.Array, vocabulary: pa.Array, wordings: Sequence[_Wording]) -> pa.Array:
-    """A text is aligned with a template only if it has enough of its words in any order, which loses no match."""
-    words = split_words(texts, at_punctuation=True)
-    codes, n_codes = words.places_in(vocabulary), max(len(vocabulary), 1)
-    pairs, counts = np.unique((owners_of(words.per_text) * n_codes + codes)[codes >= 0], return_counts=True)
-    rows, known = np.divmod(pairs, n_codes)
-
-    def n_present(wanted: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, np.minimum(counts, np.bincount(wanted, minlength=n_codes)[known]), len(texts))
-
-    found: list[list[_Match]] = [[] for _ in range(len(texts))]
-    for wording in wordings:
-        is_possible = n_present(wording.codes[wording.required]) == len(wording.required)
-        if is_possible.any():
-            for row in np.flatnonzero(is_possible & (n_present(wording.codes) >= wording.n_needed)):
-                found[row] += _find(codes[words.firsts[row] : words.firsts[row + 1]], wording)
-
-    def described(match: _Match, first: int) -> tuple:
-        template, coverage = match.wording.template, match.n_matched / len(match.wording.codes)
-        span = words.origins[first + match.first_word], words.ends_of(first + match.last_word)
-        return template.license, template.family, coverage, *span
-
-    listed = [[described(match, first) for match in _winners(matches)] for matches, first in zip(found, words.firsts)]
-    return pa.array(listed, pa.list_(pa.struct(_MATCH_FIELDS)))
-
-
-def _find(codes: np.ndarray, wording: _Wording) -> Iterator[_Match]:
-    """Align window by window, richest first: in a long text few words are unique, and a license may occur again."""
-    template, width = wording.codes.tolist(), MAX_STRETCH * len(wording.codes)
-    is_taken = np.zeros(len(codes), bool)
+class _Scanner:
+    """The templates in the form in which tasks use them. Its filters skip only alignments that cannot give a match."""
+
+    def __init__(self, templates: Sequence[Template], min_coverage: float, min_text_coverage: float):
+        words = split_words(pa.array([template.text for template in templates], pa.string()), at_punctuation=True)
+        if not words.per_text.all():
+            raise ValueError("every template needs a word")
+        codes, self.vocabulary = words.encode()
+        self.n_codes, self.texts, self.phrases = max(len(self.vocabulary), 1), [], []
+        for template, first, end in zip(templates, words.firsts, words.firsts[1:]):
+            text, origins = np.frombuffer(template.text.encode(), np.uint8), words.origins[first:end]
+            opened, closed = (np.cumsum(text == ord(brace))[origins] for brace in "{}")
+            required = [np.flatnonzero((opened == n) & (closed < n)).tolist() for n in set(opened[opened > closed])]
+            share, kin = (min_text_coverage, self.texts) if template.kind == TEXT else (min_coverage, self.phrases)
+            kin.append(_Wording(template, codes[first:end], required, math.ceil(share * (end - first) - 1e-9)))
+        runs = [self._runs(wording.codes)[1] for wording in self.texts]
+        self.known_runs = np.unique(np.concatenate([[_UNKNOWN], *runs]))
+        self.runs_of_texts = [np.searchsorted(self.known_runs, each) for each in runs]
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """The matches of each text."""
+        words = split_words(texts, at_punctuation=True)
+        codes, owners = words.places_in(self.vocabulary).copy(), owners_of(words.per_text)
+        found: list[list[_Match]] = [[] for _ in range(len(texts))]
+        for row in self._may_hold_texts(codes, owners):
+            found[row] += self._take_texts(codes[words.firsts[row] : words.firsts[row + 1]])
+        for row, wording in self._may_hold_phrases(codes, owners):
+            found[row] += _find_phrase(codes[words.firsts[row] : words.firsts[row + 1]], wording)
+
+        def described(match: _Match, first: int) -> tuple:
+            template, coverage = match.wording.template, len(match.pairs) / len(match.wording.codes)
+            span = words.origins[first + match.pairs[0][0]], words.ends_of(first + match.pairs[-1][0])
+            return template.license, template.family, template.kind, coverage, *span
+
+        listed = [[described(match, first) for match in _winners(each)] for each, first in zip(found, words.firsts)]
+        return pa.array(listed, pa.list_(pa.struct(_MATCH_FIELDS)))
+
+    def _runs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where `RUN_WORDS` known words stand in a row, and a number for those words."""
+        starts, numbers = np.flatnonzero(codes[: max(len(codes) + 1 - RUN_WORDS, 0)] != _UNKNOWN), np.int64(0)
+        for step in range(1, RUN_WORDS):
+            starts = starts[codes[starts + step] != _UNKNOWN]
+        for step in range(RUN_WORDS):
+            numbers = numbers * self.n_codes + codes[starts + step]
+        return starts, numbers
+
+    def _may_hold_texts(self, codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        starts, numbers = self._runs(codes)
+        n_shared = np.bincount(owners[starts[np.isin(numbers, self.known_runs)]])
+        return np.flatnonzero(RUN_WORDS * n_shared >= min((each.n_needed for each in self.texts), default=math.inf))
+
+    def _take_texts(self, codes: np.ndarray) -> Iterator[_Match]:
+        """Find the best license text, strike its words out, and look again: a document may have several."""
+        while True:
+            numbers = self._runs(codes)[1]
+            places = np.searchsorted(self.known_runs, numbers, "right") - 1
+            is_shared = np.zeros(len(self.known_runs), bool)
+            is_shared[places[self.known_runs[places] == numbers]] = True
+            n_covered = (_n_covered(np.flatnonzero(is_shared[runs])) for runs in self.runs_of_texts)
+            tried = (_align_text(codes, each) for each, n in zip(self.texts, n_covered) if n >= each.n_needed)
+            matches = [match for match in tried if len(match.pairs) >= match.wording.n_needed and _is_complete(match)]
+            if not matches:
+                return
+            best = min(matches, key=lambda match: match.rank)
+            codes[[place for place, _ in best.pairs]] = _UNKNOWN
+            yield best
+
+    def _may_hold_phrases(self, codes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, _Wording]]:
+        """Each text with each short template of which it has enough words, in any order."""
+        pairs, counts = np.unique((owners * self.n_codes + codes)[codes != _UNKNOWN], return_counts=True)
+        rows, known = np.divmod(pairs, self.n_codes)
+        occurs = np.bincount(known, minlength=self.n_codes) > 0
+
+        def n_present(wanted: np.ndarray) -> np.ndarray:
+            return np.bincount(rows, np.minimum(counts, np.bincount(wanted, minlength=self.n_codes)[known]))
+
+        for wording in self.phrases:
+            required = wording.codes[[place for stretch in wording.required for place in stretch]]
+            if occurs[required].all():
+                is_possible = (n_present(required) == len(required)) & (n_present(wording.codes) >= wording.n_needed)
+                yield from ((row, wording) for row in np.flatnonzero(is_possible))
+
+
+def _n_covered(starts: np.ndarray) -> int:
+    """How many words the runs that begin at some ascending places have together."""
+    return np.minimum(np.diff(starts, prepend=-RUN_WORDS), RUN_WORDS).sum()
+
+
+def _align_text(codes: np.ndarray, wording: _Wording) -> _Match:
+    pairs = align(codes.tolist(), wording.codes.tolist())
+    runs = (list(run) for _, run in groupby(enumerate(pairs), lambda at: (at[1][0] - at[0], at[1][1] - at[0])))
+    return _Match(wording, [pair for run in runs if len(run) >= RUN_WORDS for _, pair in run])
+
+
+def _find_phrase(codes: np.ndarray, wording: _Wording) -> Iterator[_Match]:
+    """Since inserted words count against it, a match cannot be longer than the template and the words it may lose."""
+    template, width = wording.codes.tolist(), 2 * len(wording.codes) - wording.n_needed
     for start in _promising_starts(codes, wording, width).tolist():
-        taken = is_taken[start : start + width]
-        n_free = taken.argmax() if taken.any() else width
-        pairs = align(codes[start : start + n_free].tolist(), template) if n_free >= wording.n_needed else []
-        if len(pairs) >= wording.n_needed and {place for _, place in pairs}.issuperset(wording.required.tolist()):
-            match = _Match(wording, len(pairs), start + pairs[0][0], start + pairs[-1][0])
-            is_taken[match.first_word : match.last_word + 1] = True
+        pairs = [(start + i, j) for i, j in align(codes[start : start + width].tolist(), template)]
+        n_inserted = pairs[-1][0] + 1 - pairs[0][0] - len(pairs)
+        if len(pairs) - n_inserted >= wording.n_needed and _is_complete(match := _Match(wording, pairs)):
             yield match
 
 
+def _is_complete(match: _Match) -> bool:
+    """Whether each stretch of required words is found, with nothing inserted."""
+    shifts = {j: i - j for i, j in match.pairs}
+    return all(shifts.get(j, "missing") == shifts.get(places[0]) for places in match.wording.required for j in places)
+
+
 def _promising_starts(codes: np.ndarray, wording: _Wording, width: int) -> np.ndarray:
     """Where a window begins with a template word and has enough of them, each counted as often as the template has it.
 
@@ -132,13 +209,12 @@ def _promising_starts(codes: np.ndarray, wording: _Wording, width: int) -> np.nd
     rivals[(earlier < 0) | (codes[rivals] != codes[by_word])] = -1
     counted_after = np.sort(np.maximum(rivals, by_word - width))
     n_present = np.searchsorted(counted_after, places) - np.arange(len(places))
-    return places[np.lexsort([places, n_present])[::-1][: (n_present >= wording.n_needed).sum()]]
+    return places[n_present >= wording.n_needed]
 
 
 def _winners(matches: Sequence[_Match]) -> Iterator[_Match]:
     claimed: set[int] = set()
-    for match in sorted(matches, key=lambda one: (len(one.wording.codes) - 2 * one.n_matched, one.first_word)):
-        span = range(match.first_word, match.last_word + 1)
-        if claimed.isdisjoint(span):
-            claimed.update(span)
+    for match in sorted(matches, key=lambda each: each.rank):
+        if claimed.isdisjoint(places := [place for place, _ in match.pairs]):
+            claimed.update(places)
             yield match

@@ -12,11 +12,23 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
     """Pairs of places with equal words, rising in both sequences.
 
     Words that occur once on each side are anchors, the longest series of them that keeps its order is matched, and the
-    gaps between are aligned in the same way: a word that is common in the whole is often unique in a gap.
+    gaps between are aligned in the same way: a word that is common in the whole is often unique in a gap. Equal
+    words next to a match are matched first.
     """
-    matched, gaps = [], [((-1, -1), (len(text), len(template)))]
+    outside = (-1, -1), (len(text), len(template))
+    matched, gaps = [], [outside]
+
+    def extended(end: Pair, other_end: Pair, step: int) -> Pair:
+        i, j = end[0] + step, end[1] + step
+        while end not in outside and i != other_end[0] and j != other_end[1] and text[i] == template[j]:
+            matched.append((i, j))
+            i, j = i + step, j + step
+        return i - step, j - step
+
     while gaps:
         before, after = gaps.pop()
+        before = extended(before, after, 1)
+        after = extended(after, before, -1)
         if min(after[0] - before[0], after[1] - before[1]) > 1:
             found = _anchors(text[before[0] + 1 : after[0]], template[before[1] + 1 : after[1]], before[0] < 0)
             if anchors := [(before[0] + 1 + i, before[1] + 1 + j) for i, j in found]:

@@ -1,17 +1,23 @@
 """Patience alignment, and license scans of made-up documents."""
 
+import math
+import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhawk.llm.license_templates import Template, default_templates
+from tallyhawk.llm.license_templates import TEXT, Template, default_templates
 from tallyhawk.llm.licenses import scan_licenses
 from tallyhawk.llm.patience import align, longest_increasing
+from tallyhawk.llm.queries import document_licenses
+from tallyhawk.sources.tables import table_path
 from tests.llm.support import documents, invented_text, odd_rows
 
 FILLER = invented_text("filler", 300)
+TEXTS = {template.license: template.text for template in default_templates() if template.kind == TEXT}
 WORD_LISTS = st.lists(st.sampled_from("abcde"), max_size=12)
 
 
@@ -48,14 +54,16 @@ def test_every_template_is_told_from_its_relatives(spark):
     templates = default_templates()
     texts = [f"é {FILLER}\n# {wording(template).upper()}\n{FILLER}" for template in templates]
     for template, text, row in zip(templates, texts, scan(spark, texts), strict=True):
-        assert (row.license, row.family, row.coverage, len(row.matches)) == (template.license, template.family, 1, 1)
+        assert [match[:4] for match in row.matches] == [(template.license, template.family, template.kind, 1)]
+        assert row.license == (None if template.kind == "mention" else template.license)
         assert text.encode()[row.matches[0].start_byte : row.matches[0].end_byte].decode() in wording(template).upper()
 
 
 def test_coverage_is_the_share_of_the_template_found_in_order(spark):
     template = Template("Own", "test", "one two three {four} five six seven eight nine ten")
     texts = {
-        "one two NEW three four five seven eight NEW NEW nine ten": 0.9,
+        "one two NEW three four five seven eight nine ten": 0.9,
+        "one two NEW three four five seven eight NEW NEW nine ten": None,
         "two three four five six seven eight nine": 0.8,
         "three four five six seven eight nine": None,
         "one two three five six seven eight nine ten": None,
@@ -66,21 +74,85 @@ def test_coverage_is_the_share_of_the_template_found_in_order(spark):
 
 
 def test_repeated_and_different_licenses_are_all_found_at_the_end_of_a_long_text(spark):
-    mit = wording(default_templates()[0])
+    mit = TEXTS["MIT"]
     notices = f"{mit} {mit}\n" + "Released under the MIT License.\n" * 3 + "Photos: CC BY-NC 4.0. All rights reserved."
     (row,) = scan(spark, [f"{'the license of the software is under review ' * 9000}{FILLER} {notices}"])
     assert [match.license for match in row.matches] == [
-        *["MIT"] * 2,
-        "CC-BY-NC-4.0",
-        *["MIT"] * 3,
+        *["MIT"] * (2 + 3),
         "LicenseRef-All-Rights-Reserved",
+        "CC-BY-NC-4.0",
     ]
     assert {match.coverage for match in row.matches} == {1}
 
 
+def test_whole_texts_are_found_however_much_is_inserted_and_in_part(spark):
+    mit, gpl = TEXTS["MIT"].split(), TEXTS["GPL-3.0"].split()
+    stretched = " ".join([*mit[:70], "of the people and " * 150, invented_text(0, 400), *mit[70:]])
+    texts = [stretched, " ".join(gpl[: len(gpl) // 2]), f"{TEXTS['GPL-2.0']} {TEXTS['LGPL-2.1']} {TEXTS['ISC']}"]
+    found = [[(match.license, round(match.coverage, 1)) for match in row.matches] for row in scan(spark, texts)]
+    assert found == [[("MIT", 1)], [("GPL-3.0", 0.5)], [("LGPL-2.1", 1), ("GPL-2.0", 1), ("ISC", 1)]]
+    assert scan(spark, [stretched])[0].coverage == 1
+
+
+def test_everyday_sentences_state_no_license(spark):
+    texts = ["Please cc me by 4.0 pm", "Not all of these rights are reserved.", "I dislike the MIT License."]
+    assert [(row.license, len(row.matches)) for row in scan(spark, texts)] == [(None, 0), (None, 0), (None, 1)]
+
+
+def plain_matches(text, template):
+    """The rank and coverage of every match, from aligning the whole text or else every window, with no filter."""
+    words, wanted = (re.findall(r"[^\W_]+", each.lower()) for each in (text, template.text))
+    required = [" ".join(re.findall(r"\w+", part.lower())) for part in re.findall(r"{(.*?)}", template.text)]
+    if template.kind == TEXT:
+        pairs = set(align(words, wanted))
+        runs = ({(i + step, j + step) for step in range(3)} for i, j in pairs)
+        found = [sorted(set().union(*(run for run in runs if run <= pairs)))]
+        found = [pairs for pairs in found if len(pairs) >= 0.25 * len(wanted)]
+    else:
+        found, n_needed = [], math.ceil(0.8 * len(wanted))
+        for start in range(len(words)):
+            pairs = [(start + i, j) for i, j in align(words[start : start + 2 * len(wanted) - n_needed], wanted)]
+            span = words[pairs[0][0] : pairs[-1][0] + 1] if pairs else []
+            has_required = all(f" {part} " in f" {' '.join(span)} " for part in required)
+            if has_required and 2 * len(pairs) - len(span) >= n_needed:
+                found.append(pairs)
+    for pairs in found:
+        score = pairs[-1][1] + 1 - pairs[0][1] - 2 * len(pairs)
+        yield (template.kind != TEXT, score, len(wanted), pairs[0][0]), (template.license, len(pairs) / len(wanted))
+
+
+def test_the_scan_equals_aligning_every_text_with_every_template(spark):
+    names = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "LGPL-3.0", "LGPL-3.0-or-later", "GPL-2.0-or-later")
+    templates = [each for each in default_templates() if each.license in names and each.kind != "mention"]
+    draw, texts = random.Random(0), []
+    for template in templates * 2:
+        words = wording(template).split()
+        for _ in range(draw.randint(0, len(words) // 5 + 1)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 3)] = draw.choices(["the", "or", "odd"], k=draw.randint(1, 2))
+        texts.append(" ".join(["the", "end", "of", *words, "license"]))
+    for text, row in zip(texts, scan(spark, texts, templates), strict=True):
+        matches = [match for template in templates for match in plain_matches(text, template)]
+        assert (row.license, row.coverage) == min(matches, key=lambda match: match[0], default=(0, (None, None)))[1]
+
+
+def test_ties_go_to_the_earlier_place_and_then_the_earlier_template(spark):
+    templates = [Template(name, "test", text) for name, text in (("A", "x y"), ("B", "p q"), ("C", "p q"))]
+    assert [match.license for match in scan(spark, ["p q . x y"], templates)[0].matches] == ["B", "A"]
+
+
+def test_the_query_finds_the_statements_in_the_sample_corpus(spark, small_dir):
+    lines = {"MIT": "under the MIT License", "CC-BY-NC-4.0": "under CC BY-NC 4.0", "GPL-3.0": "License, version 3"}
+    found = document_licenses(spark, small_dir).join(spark.read.parquet(table_path(small_dir, "documents")), "doc_id")
+    rows = found.collect()
+    for name, line in lines.items():
+        assert {row.doc_id for row in rows if row.license == name} >= {row.doc_id for row in rows if line in row.text}
+    assert 0 < sum(row.license is not None for row in rows) < len(rows) / 10
+
+
 def test_odd_rows_have_no_license_and_all_stay(spark):
     found = scan_licenses(documents(spark, odd_rows())).collect()
-    assert [tuple(row)[1:] for row in found] == [(None, None, None, [])] * len(odd_rows())
+    assert [tuple(row)[1:] for row in found] == [(None, None, None, None, [])] * len(odd_rows())
     assert scan(spark, []) == []
 
 
