@@ -1,5 +1,7 @@
 """Moving between Arrow columns and flat NumPy arrays inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,15 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
+    """Stretches of consecutive runs that have at most `limit` elements together, or else are a single run."""
+    start = 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column end to end, and each value's offset in them."""
     values = values.cast(pa.large_binary())

@@ -2,15 +2,14 @@
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.arrays import flat_bytes
+from tallyhawk.llm.arrays import bounded_slices, flat_bytes
 
 # Working arrays take about twenty times the text that they are made from.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 # The code for a language that is not known.
 UNDETERMINED = "und"
 
@@ -40,11 +39,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive stretches of a column that hold at most `max_bytes`, or else a single text."""
-    offsets, start = flat_bytes(texts)[1], 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
+    return bounded_slices(flat_bytes(texts)[1], max_bytes)
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -12,9 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhawk.llm.arrays import flat_bytes, offsets_of, owners_of, places_within
+from tallyhawk.llm.arrays import bounded_slices, flat_bytes, offsets_of, owners_of, places_within
 
+# Features are hashed to this many bits, or to fewer where the languages are so many that the weights would be too.
 HASH_BITS = 17
+MAX_HASHED_WEIGHTS = 2**23
+# Words are labelled so many at a time that their number times that of the languages stays within this.
+MAX_CELLS = 2**21
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 LEXICON_WORDS = 500
@@ -40,15 +44,21 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def n_bytes(self) -> int:
+        """The size in memory."""
+        return sum(values.nbytes for values in (*self.lexicons, self.weights, self.transitions))
+
     def features(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature, the words that have one and the column of its weights."""
         lengths = pc.utf8_length(words).to_numpy()
         characters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         owners, offsets = owners_of(lengths), offsets_of(lengths)
         hashes = np.zeros(len(characters) + 1, np.uint64)
+        hash_bits = (self.weights.shape[1] - len(self.languages) - 1).bit_length()
         for n in range(1, LONGEST_AFFIX + 1):
             hashes = (hashes[:-1] + characters[n - 1 :]) * _MULTIPLIER
-            columns = (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
+            columns = (hashes >> np.uint64(64 - hash_bits)).view(np.int64)
             long_enough = np.flatnonzero(lengths >= n)
             yield long_enough, columns[offsets[long_enough]] ^ _PREFIX
             yield long_enough, columns[offsets[long_enough + 1] - n] ^ _SUFFIX
@@ -57,7 +67,7 @@ class ChainModel:
                 yield owners[n - 1 :][in_one_word], columns[in_one_word] ^ _NGRAM
         for number, lexicon in enumerate(self.lexicons):
             listed = np.flatnonzero(pc.is_in(words, lexicon))
-            yield listed, np.full(len(listed), 2**HASH_BITS + number)
+            yield listed, np.full(len(listed), 2**hash_bits + number)
 
     def scores(self, words: pa.Array) -> np.ndarray:
         """Each word's score for each language, before its neighbours are considered."""
@@ -69,9 +79,39 @@ class ChainModel:
 
     def infer(self, vocabulary: pa.Array, codes: np.ndarray, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`forward_backward` for words given as places in a vocabulary."""
-        scores = self.scores(vocabulary)
-        potentials = np.exp(scores - scores.max(axis=0)).astype(np.float32)
-        return forward_backward(potentials.take(codes, axis=1), np.exp(self.transitions), chains)
+        return forward_backward(self._potentials(vocabulary, codes), np.exp(self.transitions), chains)
+
+    def label(self, vocabulary: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """The label probabilities of the words of whole texts, each text one chain, in parts of `MAX_CELLS`."""
+        offsets, max_words = offsets_of(lengths), MAX_CELLS // len(self.languages)
+        for texts in bounded_slices(offsets, max_words):
+            words = codes[offsets[texts.start] : offsets[texts.stop]]
+            if len(words) > max_words:
+                yield from self._label_in_parts(vocabulary, np.split(words, range(max_words, len(words), max_words)))
+            elif len(words):
+                yield self.infer(vocabulary, words, lengths[texts][lengths[texts] > 0])[0]
+
+    def _label_in_parts(self, vocabulary: pa.Array, parts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """One chain that is too long to hold. What the rest says of a part's first and last word is carried in."""
+        moves, neutral = np.exp(self.transitions), np.ones(len(self.languages), np.float32)
+
+        def infer(part: np.ndarray, from_before: np.ndarray, from_after: np.ndarray) -> np.ndarray:
+            potentials = self._potentials(vocabulary, part)
+            potentials[:, 0] *= from_before
+            potentials[:, -1] *= from_after
+            return forward_backward(potentials, moves, np.array([len(part)]))[0]
+
+        backward, forward = [neutral], neutral
+        for part in reversed(parts[1:]):
+            backward.append(moves @ infer(part, neutral, backward[-1])[:, 0])
+        for part in parts:
+            yield infer(part, forward, backward.pop())
+            forward = moves.T @ infer(part, forward, neutral)[:, -1]
+
+    def _potentials(self, vocabulary: pa.Array, codes: np.ndarray) -> np.ndarray:
+        is_used = np.bincount(codes, minlength=len(vocabulary)) > 0
+        scores = self.scores(vocabulary.filter(is_used))
+        return np.exp(scores - scores.max(axis=0)).astype(np.float32).take(np.cumsum(is_used)[codes] - 1, axis=1)
 
 
 def forward_backward(potentials: np.ndarray, moves: np.ndarray, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +161,12 @@ def fit_chain_model(
     Texts with one label each show no change of language, so every step splices random runs of their words together.
     """
     n_labels = len(languages)
+    hash_bits = min(HASH_BITS, (MAX_HASHED_WEIGHTS // max(n_labels, 1)).bit_length() - 1)
     counts = (np.bincount(codes[labels == label], minlength=len(vocabulary)) for label in range(n_labels))
     model = ChainModel(
         tuple(languages),
         tuple(vocabulary.take(np.argsort(-n, kind="stable")[: min(LEXICON_WORDS, (n > 1).sum())]) for n in counts),
-        np.zeros((n_labels, 2**HASH_BITS + n_labels), np.float32),
+        np.zeros((n_labels, 2**hash_bits + n_labels), np.float32),
         np.zeros((n_labels, n_labels), np.float32),
     )
     random = np.random.default_rng(seed)

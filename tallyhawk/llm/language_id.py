@@ -1,5 +1,7 @@
 """Language identification word by word, so that a text that switches language is seen as such."""
 
+from collections.abc import Collection
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,34 +11,37 @@ from pyspark.sql import functions as F
 from tallyhawk.functions.draws import Draws
 from tallyhawk.llm.arrays import offsets_of, owners_of
 from tallyhawk.llm.columns import UNDETERMINED, clean_text, map_texts
-from tallyhawk.llm.crf import ChainModel, even_chains, fit_chain_model
+from tallyhawk.llm.crf import ChainModel, fit_chain_model
 from tallyhawk.llm.words import Words, split_words
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.operators.sizing import spread_out
 
 LETTER = r"\p{L}"
-# The weights take half a megabyte per language, so this bounds what is broadcast.
-MAX_LANGUAGES = 256
-# A longer text is labelled in consecutive chains of up to this many words.
-CHAIN_WORDS = 512
+MAX_MODEL_BYTES = 256 * 2**20
 
 _SPAN = "struct<lang: string, start_byte: long, end_byte: long>"
 _PREDICTION = f"struct<lang_pred: string, score: double, spans: array<{_SPAN}>>"
 
 
 def train_language_model(
-    documents: DataFrame, *, documents_per_language: int = 500, excerpt_characters: int = 600, seed: int = 42
+    documents: DataFrame,
+    *,
+    documents_per_language: int = 500,
+    max_documents: int = 5_000,
+    max_bytes: int = 8 * 2**20,
+    seed: int = 42,
 ) -> ChainModel:
-    """Fit a model on a bounded sample of documents (`doc_id`, `text`, `lang`).
+    """Fit a model on the whole texts of a bounded sample of documents (`doc_id`, `text`, `lang`).
 
-    The sample is up to `documents_per_language` documents of each language, and from each of them up to
-    `excerpt_characters` at a random place. The id only seeds these draws, so the model does not depend on
-    partitioning. Rows with a null `lang` or without a letter are not learned from, and equal excerpts count once.
-    With nothing to learn from, the model knows no language. More than `MAX_LANGUAGES` are refused.
+    The languages take turns to add a random document, up to `documents_per_language` each and `max_documents` in all.
+    A document that would take the sample past `max_bytes` is passed over, never cut. The id only seeds the draws, so
+    the model does not depend on partitioning. Rows with a null `lang` or without a letter are not learned from, equal
+    rows count once, and no other column is read. With nothing to learn from, the model knows no language.
     """
     texts = documents.select("doc_id", F.col("lang").cast("string"), clean_text().alias("text"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    sample = _sample(usable, documents_per_language, excerpt_characters, Draws(seed, ["doc_id", "text"]))
+    drawn = usable.withColumn("draw", Draws(seed, ["doc_id", "lang", "text"]).bits("sample"))
+    sample = _sample(drawn, documents_per_language, max_documents, max_bytes)
     languages = sorted({row.lang for row in sample})
     words = split_words(pa.array([row.text for row in sample], pa.string()), at_punctuation=True)
     vocabulary, codes, kept = _lettered(words)
@@ -52,37 +57,47 @@ def identify_languages(documents: DataFrame, model: ChainModel) -> DataFrame:
     `end_byte` of the text in UTF-8.
 
     A null text, one without a letter, and any text if the model knows no language, is `und` with score 0 and no spans.
-    Every row is kept, and no other column is looked at.
+    A text of any length is one chain. Every row is kept, repeated ones too, so no rows give no rows. No other column is
+    looked at.
     """
     prediction = _prediction(documents.sparkSession, model)
     fields = {name: prediction[name] for name in ("lang_pred", "score", "spans")}
     return spread_out(documents, "text").withColumns(fields)
 
 
-def keep_identified(documents: DataFrame, model: ChainModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, in which one language has over `min_score` of the words. Texts without a letter go.
+def keep_identified(
+    documents: DataFrame, model: ChainModel, *, languages: Collection[str] | None = None, min_score: float = 0.5
+) -> DataFrame:
+    """The rows in which one language, of the given `languages` if any, has over `min_score` of the words.
 
-    A model that knows no language has no grounds to reject any other text.
+    Rows are judged as in `identify_languages` and keep exactly their columns, whatever those are called. Texts without
+    a letter go. A model that knows no language has no grounds to reject any other text, unless languages are asked for.
     """
-    if not model.languages:
+    if not model.languages and languages is None:
         return documents.where(clean_text().rlike(LETTER))
-    return spread_out(documents, "text").where(_prediction(documents.sparkSession, model)["score"] > min_score)
+    wanted = list(model.languages if languages is None else languages)
+    # The prediction is used twice, and as an array's element it is made only once.
+    is_kept = F.exists(
+        F.array(_prediction(documents.sparkSession, model)),
+        lambda prediction: (prediction["score"] > min_score) & prediction["lang_pred"].isin(wanted),
+    )
+    return spread_out(documents, "text").where(is_kept)
 
 
-def _sample(usable: DataFrame, per_language: int, n_characters: int, draws: Draws) -> list[Row]:
-    """The distinct excerpts of each language's lowest draws. Only about twice as many as are wanted are shuffled."""
-    totals = usable.groupBy("lang").agg(F.approx_count_distinct(draws.bits("sample"))).take(MAX_LANGUAGES + 1)
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
-    shares = (F.when(F.col("lang") == lang, 2 * per_language / n_draws) for lang, n_draws in totals)
-    spare = F.greatest(F.length("text") - n_characters, F.lit(0))
-    excerpt = F.substring("text", F.pmod(draws.bits("excerpt"), spare + 1).cast("int") + 1, n_characters)
-    drawn = usable.select("lang", draws.uniform("sample").alias("draw"), excerpt.alias("text"))
-    contenders = drawn.where(F.col("draw") < F.coalesce(*shares, F.lit(0))).distinct()
-    return sorted(set(top_rows(contenders, ["lang"], ["draw"], per_language).select("lang", "text").collect()))
+def _sample(drawn: DataFrame, per_language: int, max_documents: int, max_bytes: int) -> list[Row]:
+    """The documents are chosen by their draws and sizes, and only the chosen texts leave the tasks."""
+    sizes = drawn.select("lang", "draw", F.octet_length("text").alias("n_bytes")).distinct()
+    chosen, n_free = [], max_bytes
+    for row in top_rows(sizes, ["lang"], ["draw"], per_language).orderBy("rank", "draw").take(max_documents):
+        if row.n_bytes <= n_free:
+            chosen.append(f"{row.draw}L")
+            n_free -= row.n_bytes
+    return sorted(drawn.where(f"draw IN ({', '.join(chosen) or 'NULL'})").select("lang", "text").distinct().collect())
 
 
 def _prediction(spark: SparkSession, model: ChainModel) -> Column:
+    if model.n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {model.n_bytes} bytes is too large to broadcast")
     fields = spark.sparkContext.broadcast(vars(model))
     return map_texts(lambda texts: _predict(ChainModel(**fields.value), texts), _PREDICTION)
 
@@ -100,14 +115,15 @@ def _predict(model: ChainModel, texts: pa.Array) -> pa.Array:
     if not model.languages:
         kept = kept[:0]
     n_words = np.diff(np.searchsorted(kept, words.firsts))
-    chains = even_chains(n_words, CHAIN_WORDS)
-    probabilities = model.infer(vocabulary, codes, chains)[0] if len(kept) else np.zeros((1, 0))
-
     owners, names = owners_of(n_words), pa.array([*model.languages, UNDETERMINED])
-    shares = np.array([np.bincount(owners, row, len(texts)) for row in probabilities]) / np.maximum(n_words, 1)
+    labels, shares, n_done = np.zeros(len(kept), int), np.zeros((len(names), len(texts))), 0
+    for probabilities in model.label(vocabulary, codes, n_words) if len(kept) else ():
+        part = slice(n_done, n_done := n_done + probabilities.shape[1])
+        labels[part] = probabilities.argmax(axis=0)
+        shares[:-1] += [np.bincount(owners[part], row, len(texts)) for row in probabilities]
+    shares /= np.maximum(n_words, 1)
     best = np.where(n_words > 0, shares.argmax(axis=0), len(model.languages))
 
-    labels = probabilities.argmax(axis=0)
     edges = np.flatnonzero(np.diff(owners * len(names) + labels, prepend=-1, append=-1))
     firsts, ends = edges[:-1], words.ends_of(kept[edges[1:] - 1])
     spans = pa.StructArray.from_arrays(

@@ -1,11 +1,14 @@
 """The chain model against enumeration, and its predictions on texts that it has not seen."""
 
+import tracemalloc
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhawk.llm import crf
 from tallyhawk.llm.crf import HASH_BITS, ChainModel, even_chains, forward_backward, likelihood_gradient
 from tallyhawk.llm.language_id import identify_languages, keep_identified, train_language_model
 from tallyhawk.llm.queries import document_languages
@@ -78,6 +81,49 @@ def test_a_switch_of_language_is_found_word_by_word_and_the_whole_text_counts(sp
     assert [(span.lang, text.encode()[span.start_byte : span.end_byte].decode()) for span in row.spans] == parts
 
 
+@pytest.mark.parametrize("max_cells", [crf.MAX_CELLS, 3 * 37])
+def test_a_long_text_gets_what_one_plain_chain_gives(spark, model, monkeypatch, max_cells):
+    monkeypatch.setattr(crf, "MAX_CELLS", max_cells)
+    # With faint evidence from the words, every label depends on its neighbours.
+    model = replace(model, weights=model.weights / 30)
+    words = " ".join(invented_text(i, 25, lang) for i, lang in enumerate(["aa", "bb", "cc", "bb"] * 50)).split()
+    potentials, moves = np.exp(model.scores(pa.array(words)).T), np.exp(model.transitions.astype(float))
+    forward, backward = [potentials[0]], [np.ones(3)]
+    for ahead, behind in zip(potentials[1:], potentials[::-1]):
+        forward.append(forward[-1] @ moves * ahead / forward[-1].sum())
+        backward.append(moves @ (backward[-1] * behind) / backward[-1].sum())
+    joint = np.array(forward) * backward[::-1]
+    shares = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+    (row,) = identify_languages(documents(spark, [(1, " ".join(words))]), model).collect()
+    assert (row.lang_pred, row.score) == (model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-5))
+
+
+def test_training_takes_whole_texts_and_fewer_of_them_if_they_are_too_large(spark):
+    rows = [(1, "ka " * 2000 + "finale " * 2, "aa"), (2, "ein " * 900_000, "bb"), (3, "ung " * 5, "bb")]
+    model = train_language_model(documents(spark, rows), max_bytes=10_000)
+    assert [lexicon.to_pylist() for lexicon in model.lexicons] == [["ka", "finale"], ["ung"]]
+
+
+def test_three_hundred_languages_are_learned_and_labelled_in_bounded_memory(spark, monkeypatch):
+    monkeypatch.setattr(crf, "TRAINING_STEPS", 12)
+    table = documents(spark, [(i, f"{chr(0x4E00 + i) * 3} " * 20, f"l{i:03d}") for i in range(300)]).coalesce(1)
+    model = train_language_model(table)
+    assert identify_languages(table, model).where("lang = lang_pred").count() == 300
+    tracemalloc.start()
+    parts = model.label(pa.array(["一一一"]), np.zeros(200_000, int), np.full(2000, 100))
+    assert sum(part.shape[1] for part in parts) == 200_000
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * 2**20 and model.n_bytes < 40 * 2**20
+
+
+def test_a_tie_goes_to_the_first_language_and_is_no_majority(spark):
+    undecided = ChainModel(("aa", "bb"), (), np.zeros((2, 18), np.float32), np.zeros((2, 2), np.float32))
+    table = documents(spark, [(1, "either way")])
+    assert identify_languages(table, undecided).select("lang_pred", "score").collect() == [("aa", 0.5)]
+    assert keep_identified(table, undecided).collect() == []
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*odd_rows(), (1, "12 — 34 € 😀 ×"), (2, "語"), (3, "µ"), (4, "ka" * 50_000)]
     found = identify_languages(documents(spark, rows), model).collect()
