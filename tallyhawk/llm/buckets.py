@@ -45,8 +45,11 @@ def spanning_links(members: DataFrame, comparison: Comparison) -> DataFrame:
     return _tiled(members, comparison.tile_rows).mapInArrow(link, "a long, b long")
 
 
-def count_matches(members: DataFrame, comparison: Comparison) -> DataFrame:
-    """For each `node` with a match, `n_matches`: the sum of the `copies` of the other members that it matches."""
+def count_matches(members: DataFrame, comparison: Comparison, *, across: bool = False) -> DataFrame:
+    """For each `node` with a match, `n_matches`: the sum of the `copies` of the other members that it matches.
+
+    With `across`, open members are compared only with closed ones.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, starts in _whole_tiles(batches):
@@ -59,7 +62,10 @@ def count_matches(members: DataFrame, comparison: Comparison) -> DataFrame:
                 totals[tile][right] += closed_copies[tile][left] @ matches
             yield pa.record_batch({"node": batch["node"], "n_matches": totals}).filter(totals > 0)
 
-    per_tile = _tiled(members, comparison.tile_rows).mapInArrow(count, "node long, n_matches long")
+    tiles = _tiled(members, comparison.tile_rows)
+    if across:
+        tiles = tiles.withColumn("is_left", F.expr("is_left AND NOT is_open"))
+    per_tile = tiles.mapInArrow(count, "node long, n_matches long")
     return per_tile.groupBy("node").agg(F.sum("n_matches").alias("n_matches"))
 
 

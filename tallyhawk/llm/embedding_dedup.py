@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: lattice cells propose pairs, and the cosine in double precision decides.
 
 A large group of near copies has quadratically many links. They are counted without being listed, and where the group
-is tight, without being computed.
+is tight, without being computed. A group too large for one tile is cut into patches, and only patches that share a
+lattice cell are compared, so a long chain of near copies costs in proportion to its length.
 """
 
 import math
@@ -20,8 +21,10 @@ from tallyhawk.llm.lattice import design_hash
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.sources.scratch import materialize
 
-# Keeps rounding from putting a vector into the core of a component that it is not in.
+# Keeps rounding from putting a vector into the core of a patch that it is not in.
 _MARGIN = 1e-9
+# Where more patches than this share a cell they become one, so that their pairs are never listed.
+PATCHES_PER_CELL = 32
 
 
 def embedding_groups(
@@ -33,11 +36,11 @@ def embedding_groups(
     smallest id in its group) and `kept` (whether that is its own).
 
     No pair below the threshold is linked. A pair right at it is found with probability `recall`, closer ones more
-    surely, and within a group every link is counted.
+    surely. Within a group of up to `tile_rows` distinct vectors every link is counted.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Shorter vectors
     are padded with zeros. Repeated rows link with each other. A null id takes part, names no group and is not kept.
-    No rows give no rows.
+    No other column is read, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold and the recall must lie between 0 and 1")
@@ -49,8 +52,13 @@ def embedding_groups(
 
     near = Comparison(scaled_rows, lambda left, right: _all_cosines(left, right) >= threshold, tile_rows)
     visits = _shared_cells(nodes, threshold, recall, seed)
-    labels = label_components(_verified_links(nodes, visits, threshold, near))
-    counts = _count_links(materialize(labels.join(nodes, "node")), threshold, near)
+    links = materialize(_verified_links(nodes, visits, threshold, near))
+    labels = label_components(links)
+    patches, borders = _patches(labels, links, visits, tile_rows)
+    members = materialize(patches.join(nodes, "node"))
+    counts = _count_links(members, threshold, near)
+    if borders is not None:
+        counts = counts.union(_count_across(members, borders, near)).groupBy("node").agg(F.expr("sum(n_links) n_links"))
     named = name_components(nodes, labels).join(counts, "node", "left")
     named = named.select("value", "component_id", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
 
@@ -89,17 +97,56 @@ def _verified_links(nodes: DataFrame, visits: DataFrame, threshold: float, near:
     return pairs.where("NOT is_open").selectExpr("pivot AS a", "node AS b").union(spanning_links(members, near))
 
 
+def _patches(
+    labels: DataFrame, links: DataFrame, visits: DataFrame, tile_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Each linked `node` with its `patch`, and any pairs of a `patch` and a later `neighbour` that share a cell.
+
+    A small component is one patch. In a large one, each vector goes with the first that it is known to be linked to.
+    """
+    large = labels.groupBy("component").count().where(F.col("count") > tile_rows)
+    if large.isEmpty():
+        return labels.withColumnRenamed("component", "patch"), None
+    firsts = links.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("first"))
+    sized = join_lookup(labels.join(firsts, "node", "left"), large, ["component"], row_id="node")
+    placed = materialize(sized.withColumn("patch", F.expr("if(count IS NULL, component, coalesce(first, node))")))
+
+    everyone = visits.select("bucket", F.explode(F.array("node", "pivot")).alias("node"))
+    divided = join_lookup(everyone, placed.where("count IS NOT NULL"), ["node"], "inner", row_id="bucket")
+    present = materialize(divided.select(F.xxhash64("bucket", "component").alias("cell"), "patch").distinct())
+    cells = present.groupBy("cell").agg(F.min("patch").alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = materialize(join_lookup(present, cells, ["cell"], "inner", row_id="patch"))
+    merges = label_components(shared.where(F.col("n") > PATCHES_PER_CELL).selectExpr("first AS a", "patch AS b"))
+
+    def merged(rows: DataFrame, other: str) -> DataFrame:
+        joined = join_lookup(rows.select(other, "patch"), merges.toDF("patch", "into"), ["patch"], row_id=other)
+        return joined.selectExpr(other, "coalesce(into, patch) AS patch")
+
+    sparse = merged(shared.where(F.col("n") <= PATCHES_PER_CELL), "cell")
+    borders = sparse.join(sparse.toDF("cell", "neighbour"), "cell").where("patch < neighbour").drop("cell")
+    return merged(placed, "node"), materialize(borders.distinct())
+
+
+def _count_across(members: DataFrame, borders: DataFrame, near: Comparison) -> DataFrame:
+    """Each `node`'s links with other patches. A patch is visited by its later neighbours, so each pair meets once."""
+    hosts = join_lookup(members, borders.select("patch").distinct(), ["patch"], "left_semi", row_id="node")
+    visitors = members.withColumnRenamed("patch", "neighbour")
+    guests = join_lookup(visitors, borders, ["neighbour"], "inner", row_id="node")
+    both = hosts.withColumn("is_open", F.lit(True)).unionByName(guests, allowMissingColumns=True).fillna(False)
+    return count_matches(both.selectExpr("patch AS bucket", "node", "value", "copies", "is_open"), near, across=True)
+
+
 def _count_links(members: DataFrame, threshold: float, near: Comparison) -> DataFrame:
-    """Each `node`'s exact `n_links` within its component.
+    """Each `node`'s exact `n_links` within its patch.
 
-    Vectors within half the threshold angle of the component's centre, its core, are all linked with each other. Only
+    Vectors within half the threshold angle of the patch's centre, its core, are all linked with each other. Only
     pairs with a vector outside the core are computed.
     """
-    terms = members.select("component", F.posexplode("value")).groupBy("component", "pos").agg(F.sum("col").alias("x"))
-    centres = terms.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre"))
+    terms = members.select("patch", F.posexplode("value")).groupBy("patch", "pos").agg(F.sum("col").alias("x"))
+    centres = terms.groupBy("patch").agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre"))
     is_outside = _cosine("value", "centre") < math.sqrt((1 + threshold) / 2) + _MARGIN
-    placed = join_lookup(members, centres, ["component"], "inner", row_id="node").withColumn("is_open", is_outside)
-    placed = materialize(placed.selectExpr("component AS bucket", "node", "value", "copies", "is_open"))
+    placed = join_lookup(members, centres, ["patch"], "inner", row_id="node").withColumn("is_open", is_outside)
+    placed = materialize(placed.selectExpr("patch AS bucket", "node", "value", "copies", "is_open"))
 
     cores = placed.where("NOT is_open").groupBy("bucket").agg(F.sum("copies").alias("core_rows"))
     counted = join_lookup(placed, cores, ["bucket"], row_id="node").join(count_matches(placed, near), "node", "left")

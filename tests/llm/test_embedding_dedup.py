@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyhawk.llm import embedding_dedup
 from tallyhawk.llm.cell_sieve import sieved_cells
 from tallyhawk.llm.embedding_dedup import embedding_groups
 from tallyhawk.llm.lattice import design_hash, nearest_points, shortest_vectors
+from tests.event_log import recorded_work
 from tests.llm.support import in_order, smallest_ids, tuples
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
@@ -60,7 +62,9 @@ def test_the_sieve_keeps_every_visit_to_a_shared_cell_and_hardly_any_other(spark
     assert shared <= kept <= set(visits) and len(kept - shared) < len(visits) / 100
 
 
-def test_tight_and_loose_crowds_copies_chains_and_near_misses_match_all_pairs(spark):
+@pytest.mark.parametrize("patches_per_cell", [embedding_dedup.PATCHES_PER_CELL, 2])
+def test_tight_and_loose_crowds_copies_chains_and_near_misses_match_all_pairs(spark, monkeypatch, patches_per_cell):
+    monkeypatch.setattr(embedding_dedup, "PATCHES_PER_CELL", patches_per_cell)
     random = np.random.default_rng(2)
     seeds = units(random.standard_normal((40, 32)))
     chain = [seeds[0]]
@@ -79,6 +83,21 @@ def test_tight_and_loose_crowds_copies_chains_and_near_misses_match_all_pairs(sp
     assert tuples(found, *RESULT) == in_order(expected)
 
 
+def test_a_chain_four_times_as_long_costs_about_four_times_as_much(spark):
+    def shuffled_rows(length):
+        random = np.random.default_rng(4)
+        chain = [units(random.standard_normal((1, 32)))[0]]
+        for _ in range(length - 1):
+            chain.append(turned(chain[-1], 0.985, random))
+        with recorded_work(spark) as work:
+            found = embedding_groups(embeddings(spark, enumerate(np.array(chain).tolist())), tile_rows=4).collect()
+        n_links = (np.array(chain) @ np.array(chain).T >= 0.95).sum() - length
+        assert {row.component_id for row in found} == {0} and 0.999 <= sum(row.n_links for row in found) / n_links <= 1
+        return work.shuffled_rows
+
+    assert shuffled_rows(2000) < 6 * shuffled_rows(500)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.nan, 1.0], [math.inf, 1.0]]
     at_threshold = [(10, [1.0]), (11, [19.0, 5.0, 3.0, 2.0, 1.0])]
