@@ -5,12 +5,15 @@
    table, and joins the table back to them.
 3. The joined rows return to their shard, which backs off word by word and sums per document.
 
-No count table is pruned, broadcast or collected, and a very common n-gram is one row per shard. The rows between one
-shard and one partition travel together as columns, in about seven bytes each, since they outnumber the corpus's words.
+No count table is pruned, broadcast or collected, and a very common n-gram is one row per shard.
+
+`count_ngrams` and `score_by_counts` do step 2 as a Spark aggregate and a Spark join, so the tables can be stored and
+used for any number of batches. `score_documents` counts and scores in one go and keeps no table. There the rows between
+one shard and one partition travel together as columns, in about seven bytes each, which shuffles several times less.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners_of, places_within
-from tallyhawk.llm.columns import map_texts, text_slices
+from tallyhawk.llm.columns import clean_text, map_texts, text_slices
 from tallyhawk.llm.words import split_words
+from tallyhawk.operators.sizing import spread_out
 
 # An n-gram is known by its partition and this much of its hash. About one in 10^8 shares both with another.
 KEY_BYTES = 6
@@ -32,6 +36,7 @@ RUN_BYTES = 2 * 2**20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LARGE_COUNT = 255
+_NGRAMS = "ngram long, n int, count long"
 _COUNTS = "shard int, n int, part int, small_counts binary, large_counts array<long>"
 _SCORES = "doc_id long, n_words long, n_top_order long, log10_score double"
 
@@ -39,7 +44,7 @@ _SCORES = "doc_id long, n_words long, n_top_order long, log10_score double"
 class _Run(NamedTuple):
     """Consecutive documents of a shard: their ids, their numbers of words, and the hash of every word."""
 
-    doc_ids: pa.ChunkedArray
+    doc_ids: pa.ChunkedArray | None
     lengths: np.ndarray
     words: np.ndarray
 
@@ -70,10 +75,10 @@ def score_documents(
 
     The result has `doc_id`, `n_words`, `n_top_order` (words whose n-gram of full order is known), `log10_score` (the
     sum over the words) and `perplexity`. Every row gets its own, also with a null or repeated id, and a repeated row
-    sees its twin's counts. A null or blank text has score 0 and a null perplexity. No rows give no rows.
+    sees its twin's counts. A null or blank text has score 0 and a null perplexity, and a very long one is scored whole.
+    No other column is read, and no rows give no rows.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
+    _check_settings(order, backoff)
     scores_itself = corpus is None
     shards, n_parts = _sharded(documents, shard_bytes)
     if scores_itself:
@@ -90,10 +95,71 @@ def score_documents(
         tables = [_corpus_counts(runs, n, counts, scores_itself) for n in range(order + 1)]
         return pa.concat_tables(_sum_per_document(run, tables, backoff, scores_itself) for run in runs)
 
+    return _scored(shards, joined, score)
+
+
+def count_ngrams(corpus: DataFrame, *, order: int = 3) -> DataFrame:
+    """The count tables of a corpus's `text`: for each `n` from 0 to the order, each `ngram` hash and its `count`."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], RUN_BYTES):
+                yield from _ngram_rows([_Run(None, *_hashed_words(batch["text"][rows]))], order)
+
+    exploded = spread_out(corpus, "text").select(clean_text().alias("text")).mapInArrow(explode, _NGRAMS)
+    return exploded.groupBy("ngram", "n").agg(F.sum("count").alias("count"))
+
+
+def score_by_counts(
+    documents: DataFrame,
+    counts: DataFrame,
+    *,
+    are_counted: bool = False,
+    order: int = 3,
+    backoff: float = 0.4,
+    shard_bytes: int = 4 * 2**20,
+) -> DataFrame:
+    """Like `score_documents`, by the stored tables of `count_ngrams`, which must reach the order.
+
+    If the documents themselves `are_counted` in them, each is scored without its own counts.
+    """
+    _check_settings(order, backoff)
+    shards, _ = _sharded(documents, shard_bytes)
+
+    def explode(shard: pa.Table) -> pa.Table:
+        ngrams = pa.Table.from_batches(_ngram_rows(_runs(shard), order)).drop_columns("count")
+        return ngrams.append_column("shard", pa.repeat(shard["shard"][0], len(ngrams)))
+
+    def score(shard: pa.Table, found: pa.Table) -> pa.Table:
+        runs, tables = _runs(shard), []
+        for n in range(order + 1):
+            keys, known = _shard_counts(runs, n)[0], found.filter(pc.equal(found["n"], n))
+            totals = np.full(len(keys), int(are_counted))
+            totals[np.searchsorted(keys, known["ngram"].to_numpy().view(np.uint64))] = known["count"].to_numpy()
+            tables.append((keys, totals))
+        return pa.concat_tables(_sum_per_document(run, tables, backoff, are_counted) for run in runs)
+
+    ngrams = shards.groupBy("shard").applyInArrow(explode, "ngram long, n int, shard int")
+    # Most n-grams occur once. If that is in the document itself, its shard need not be told.
+    return _scored(shards, ngrams.join(counts.where(F.col("count") > int(are_counted)), ["ngram", "n"]), score)
+
+
+def _check_settings(order: int, backoff: float) -> None:
+    if order < 1 or not 0 < backoff <= 1:
+        raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
+
+
+def _scored(shards: DataFrame, joined: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
     scores = shards.groupBy("shard").cogroup(joined.groupBy("shard")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words")))
 
 
+def _ngram_rows(runs: Sequence[_Run], order: int) -> Iterator[pa.RecordBatch]:
+    for n in range(order + 1):
+        keys, counts = _shard_counts(runs, n)
+        yield pa.record_batch({"ngram": keys.view(np.int64), "n": np.full(len(keys), n, np.int32), "count": counts})
+
+
 def _sharded(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Compressed texts in shards that depend on the rows alone, so that steps 1 and 3, and any retry, see the same."""
 
@@ -194,13 +260,14 @@ def _sum_per_document(
 
 def _runs(shard: pa.Table) -> list[_Run]:
     texts = pa.array(map(zstandard.ZstdDecompressor().decompress, shard["text"].to_pylist()), pa.binary())
-    runs = []
-    for rows in text_slices(texts, RUN_BYTES):
-        words = split_words(texts[rows])
-        codes, vocabulary = words.encode()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
-        runs.append(_Run(shard["doc_id"][rows], words.per_text, hashes[codes]))
-    return runs
+    return [_Run(shard["doc_id"][rows], *_hashed_words(texts[rows])) for rows in text_slices(texts, RUN_BYTES)]
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    codes, vocabulary = words.encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+    return words.per_text, hashes[codes]
 
 
 def _shard_counts(runs: Sequence[_Run], n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from tallyhawk.llm.collocations import mine_collocations
 from tallyhawk.llm.embedding_dedup import embedding_groups
 from tallyhawk.llm.language_id import identify_languages, train_language_model
 from tallyhawk.llm.licenses import scan_licenses
-from tallyhawk.llm.lm_scoring import score_documents
+from tallyhawk.llm.lm_scoring import count_ngrams, score_by_counts, score_documents
 from tallyhawk.llm.mixing import plan_mix
 from tallyhawk.llm.packing import pack_documents
 from tallyhawk.llm.simhash import simhash_groups
@@ -16,7 +16,7 @@ from tallyhawk.llm.token_alignment import align_tokenizers
 from tallyhawk.llm.tokens import default_tokenizer_path
 from tallyhawk.llm.top_k import quantized, top_inner_products
 from tallyhawk.llm.warc import read_archive, write_archive
-from tallyhawk.sources.scratch import scratch_path
+from tallyhawk.sources.scratch import materialize, scratch_path
 from tallyhawk.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -35,6 +35,12 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(_table(spark, data_dir, "documents"))
 
 
+def stored_backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores by way of stored count tables, which could then score further batches."""
+    documents = _table(spark, data_dir, "documents")
+    return score_by_counts(documents, materialize(count_ngrams(documents)), are_counted=True)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with at most three epochs of a source."""
     return plan_mix(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).report()

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from tallyhawk.llm.lm_scoring import score_documents
+from tallyhawk.llm.lm_scoring import count_ngrams, score_by_counts, score_documents
+from tallyhawk.sources.scratch import materialize
 from tests.llm.support import documents, invented_text, odd_rows, plain_words
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, physical_plan, records
 
 
 def ngram_counts(words, order):
@@ -51,6 +52,18 @@ def test_each_row_is_scored_by_all_the_others(spark, order):
         others = Counter({ngram: everything[ngram] - count for ngram, count in counts.items()})
         expected.append(expected_row(*row, others, order))
     assert_same_rows(records(score_documents(documents(spark, rows), order=order, shard_bytes=30_000)), expected)
+    counts = materialize(count_ngrams(documents(spark, rows), order=order))
+    assert_same_rows(records(score_by_counts(documents(spark, rows), counts, are_counted=True, order=order)), expected)
+
+
+def test_stored_counts_score_further_batches_by_a_join(spark):
+    corpus = [(i, invented_text(i, 200)) for i in range(20)]
+    counting = count_ngrams(documents(spark, corpus))
+    everything, stored = sum((ngram_counts(text.split(), 3) for _, text in corpus), Counter()), materialize(counting)
+    for batch in ([(1, invented_text("new", 50)), (2, None)], corpus[:2], []):
+        scored = score_by_counts(documents(spark, batch), stored)
+        assert "HashAggregate" in physical_plan(counting) and "Join" in physical_plan(scored)
+        assert_same_rows(records(scored), [expected_row(*row, everything, 3) for row in batch])
 
 
 def test_empty_tables_and_a_corpus_without_words(spark):
