@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: identify languages, drop near copies, mix sources, pack.
 
-Each stage is a function of `(spark, docs, sf_dir)`. All but the last return the columns that they were given.
+Each stage is a function of `(spark, docs, sf_dir)`. All but the last return the columns that they were given,
+whatever those are called. Every stage reads very long texts whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,42 @@ from tallyhawk.llm.tokens import default_tokenizer_path
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.tables import table_path
 
+# A Spark setting: the languages to keep, separated by commas. Without it, all are kept.
+LANGUAGES_SETTING = "spark.tallyhawk.corpus.languages"
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language has most of the words, by a model learned from those with a `lang`.
+    """Keep the documents in which one wanted language has most of the words, by a model of those with a `lang`.
 
-    Null texts and texts without a letter go. A null `lang` is no reason to go; if no row has one, all other texts stay.
+    Null texts, texts without a letter and those in which two languages tie go. Repeated rows share their fate. A null
+    `lang` is no reason to go; if no row has one and no languages are named, all other texts stay.
     """
-    return keep_identified(docs, train_language_model(docs))
+    wanted = spark.conf.get(LANGUAGES_SETTING, "").replace(",", " ").split()
+    return keep_identified(docs, train_language_model(docs), languages=wanted or None)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, the one with the smallest id. Null and blank texts are one group."""
+    """Keep one row of each group of near copies, the one with the smallest id, and of repeated rows one.
+
+    Null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document 0 to 3 times, under its own id, so that sources reach their weights. Null is a source."""
+    """Return each document 0 to 3 times, under its own id, so that sources reach their weights.
+
+    Null is a source, a null text has no words, and each of several equal rows counts as a document. A seeded hash
+    decides between documents that are otherwise alike.
+    """
     return plan_mix(docs, SOURCE_WEIGHTS).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of 1024 tokens. A null text is an empty one."""
+    """Place every piece of every row, repeats included, in a sequence of 1024 tokens.
+
+    A null text is an empty one, and pieces of equal length are interchangeable.
+    """
     return pack_documents(docs, default_tokenizer_path(), end_id=END_OF_DOCUMENT_ID)
 
 

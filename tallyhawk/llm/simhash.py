@@ -26,6 +26,8 @@ HASH_SEED = 42
 # Each further bit of distance doubles the number of tables.
 MAX_DISTANCE = 8
 SHINGLES_AT_ONCE = 50_000
+# The keys of up to this many dropped rows, 32 bytes each, are broadcast. With more, the documents are shuffled once.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def simhash_groups(
@@ -38,7 +40,7 @@ def simhash_groups(
 
     Null and blank texts have fingerprint zero and link like any other. Repeated rows each get their row, and texts
     that share an id are not linked by it. A null id takes part but names no group, so a group of only null ids has
-    a null `component_id`. No rows give no rows.
+    a null `component_id`. A very long text is read whole. No other column is read, and no rows give no rows.
     """
     prints = materialize(spread_out(documents, "doc_id").select("doc_id", fingerprint(shingle_words).alias("node")))
     nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
@@ -52,7 +54,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `simhash_groups`: the one with the smallest id.
 
-    Null ids come last, and a hash of the text decides between rows that share an id.
+    Null ids come last, and a hash of the text decides between rows that share an id. Of rows that are equal in both, one
+    stays. Other columns pass through whatever they are called, and no rows give no rows.
     """
     key = unused_name(documents, "_key")
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
@@ -61,7 +64,23 @@ def drop_near_duplicates(
     nodes = materialize(prints.groupBy("node").agg(F.min(key).alias(key)))
     labelled = nodes.join(_label_fingerprints(nodes, max_distance, tile_rows), "node", "left")
     keepers = labelled.groupBy(F.coalesce("component", "node")).agg(F.min(key).alias(key)).select(key)
-    return documents.withColumn(key, identity).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    # The keys whose rows do not simply all stay: each with whether one of its rows does.
+    counts = prints.select(key, F.lit(1).alias("n")).unionByName(keepers, allowMissingColumns=True).groupBy(key)
+    verdicts = counts.agg(F.count("n").alias("n_rows"), F.bool_or(F.isnull("n")).alias("is_kept"))
+    affected = materialize(verdicts.where("NOT is_kept OR n_rows > 1"))
+    n_affected, n_repeated = affected.agg(F.count("*"), F.count_if("is_kept")).first()
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return keyed.join(F.broadcast(keys.select(key)), key, how)
+
+    keyed = documents.withColumn(key, identity)
+    if n_affected > MAX_BROADCAST_KEYS:
+        distinct = keyed.dropDuplicates([key]) if n_repeated else keyed
+        return distinct.join(affected.where("NOT is_kept").select(key), key, "left_anti").drop(key)
+    kept = joined(affected, "left_anti")
+    if n_repeated:
+        kept = kept.unionByName(joined(affected.where("is_kept"), "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint(shingle_words: int = 4) -> Column:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from tallyhawk.session import overridden
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.tables import table_path
 from tests.llm.support import SYLLABLES, documents, invented_text, odd_rows
@@ -26,6 +27,13 @@ def test_stage_by_stage(spark):
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == mixed
 
 
+def test_chosen_languages_are_kept(spark):
+    docs = documents(spark, [(i, invented_text(i, 50, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 8)])
+    with overridden(spark, {corpus_pipeline.LANGUAGES_SETTING: "aa, cc"}):
+        kept = corpus_pipeline.filter_languages(spark, docs, "unused")
+    assert Counter(row.lang for row in kept.collect()) == {"aa": 8, "cc": 8}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 import xxhash
 
+from tallyhawk.llm import simhash
 from tallyhawk.llm.components import label_components
 from tallyhawk.llm.simhash import covering_masks, drop_near_duplicates, simhash_groups
 from tests.llm.support import documents, in_order, invented_text, odd_rows, plain_words, smallest_ids, tuples
+from tests.support import physical_plan
 
 
 def plain_fingerprint(text):
@@ -41,7 +43,9 @@ def test_groups_match_all_pairs_when_buckets_are_cut_into_tiles(spark, corpus):
     assert tuples(found, "doc_id", "fingerprint", "component_id") == in_order(expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+@pytest.mark.parametrize("max_broadcast_keys", [simhash.MAX_BROADCAST_KEYS, 0])
+def test_exactly_one_row_of_each_group_stays(spark, corpus, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     rows, _, groups = corpus
     table = documents(spark, rows).withColumnRenamed("size", "_key")
     kept = drop_near_duplicates(table)
@@ -49,6 +53,11 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     assert tuples(kept, "doc_id", "text") == in_order({row for row, group in zip(rows, groups) if row[0] == group})
 
 
+def test_dropping_a_few_rows_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [(i, invented_text(i % 9, 30)) for i in range(12)]))
+    assert ") Exchange" not in physical_plan(kept) and tuples(kept, "doc_id") == [(i,) for i in range(9)]
+
+
 def test_no_rows_give_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 
