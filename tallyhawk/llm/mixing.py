@@ -70,7 +70,7 @@ def plan_mix(
 
     A null source is a source of its own. A null or empty text has size 0. A source without words, or without a
     positive weight, has target 0 and is not taken. Rows of one source with the same id, null included, all count and
-    are drawn together. No rows give an empty mix.
+    are drawn together. A very long text is counted whole. No other column is read, and no rows give an empty mix.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("the budget must not be negative, and the epoch limit must be positive")

@@ -36,7 +36,8 @@ def pack_documents(
     within the sequence) and, with `keep_ids`, the `ids` that `assemble_sequences` needs.
 
     A null or empty text is one piece holding `end_id`. Every row is packed, also one with a null or repeated
-    `doc_id`. Among pieces of equal length, places go by input order. No rows give no pieces.
+    `doc_id`. Among pieces of equal length, places go by input order. A very long text is tokenised whole, in one task.
+    No other column is read, and no rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -31,7 +31,7 @@ def count_tokens(
 
     Two separators in a row enclose a document of 0 tokens. Tokens after a file's last separator are a document that is
     not terminated; documents never span files. Bytes that do not fill a last token are ignored. An empty file or
-    folder gives no rows.
+    folder gives no rows. A very long document may span any number of blocks.
     """
     if not np.iinfo(dtype).min <= separator <= np.iinfo(dtype).max:
         raise ValueError(f"no token of type {dtype} can be {separator}")

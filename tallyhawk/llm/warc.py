@@ -61,7 +61,8 @@ def write_archive(
     pass `max_file_bytes`; only a file with a single record can be larger. Payloads are shuffled once.
 
     A null `html` is an empty payload, and a null or empty `url` is "about:blank". A null id is left out of the header
-    and is the last choice for a response. Repeated rows each get a record. No rows give a manifest without files.
+    and is the last choice for a response. Repeated rows each get a record. A very long page is one record, however
+    large that makes its file. No other column is read, and no rows give a manifest without files.
     Raises `FileExistsError` if the path holds a finished archive; an unfinished one is completed.
     """
     folder = Folder(pages.sparkSession, path)

@@ -5,8 +5,9 @@ import re
 
 from tests.support import records
 
-# The last three columns have names that the operators use for their own.
-DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, size string, node string, score string"
+# Extra columns with names that the operators use for their own.
+CLASHING = "size node score shard n matches coverage piece length offset phrase weight digest copies signatures".split()
+DOCUMENT_COLUMNS = ", ".join(["doc_id long", *(f"{name} string" for name in ("text", "lang", "source", *CLASHING))])
 
 SYLLABLES = {
     "aa": ["ka", "lo", "mi", "tu", "ne", "ra"],
@@ -17,7 +18,7 @@ SYLLABLES = {
 
 def documents(spark, rows):
     """A table from tuples of id, text and, optionally, language and source."""
-    return spark.createDataFrame([(*row, *[None] * (4 - len(row)), "x", "y", "z") for row in rows], DOCUMENT_COLUMNS)
+    return spark.createDataFrame([(*row, *[None] * (4 - len(row)), *CLASHING) for row in rows], DOCUMENT_COLUMNS)
 
 
 def invented_text(seed, n_words, lang="aa"):

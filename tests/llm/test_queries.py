@@ -1,15 +1,59 @@
-"""The ready-made queries return what their SQL returns."""
+"""The ready-made queries return what their SQL returns, or else account for every row of their table."""
 
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tallyhawk.llm import queries, queries_sql
+from tallyhawk.llm.tokens import default_tokenizer_path
+from tallyhawk.sources.tables import table_path
+from tests.llm.support import plain_words
 from tests.support import assert_same_table, run_sql
 
+WITH_SQL = {
+    queries.nearest_vectors: queries_sql.NEAREST_VECTORS,
+    queries.backoff_scores: queries_sql.BACKOFF_SCORES,
+    queries.stored_backoff_scores: queries_sql.BACKOFF_SCORES,
+}
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [(queries.nearest_vectors, queries_sql.NEAREST_VECTORS), (queries.backoff_scores, queries_sql.BACKOFF_SCORES)],
-    ids=["nearest_vectors", "backoff_scores"],
-)
-def test_query_matches_its_sql(spark, tiny_dir, query, sql):
-    assert_same_table(query(spark, tiny_dir).toArrow(), run_sql(tiny_dir, sql, ["documents", "embeddings"]))
+
+def by_id(data_dir, table, *columns):
+    return dict(zip(*pq.read_table(table_path(data_dir, table), columns=list(columns)).to_pydict().values()))
+
+
+@pytest.fixture(scope="module")
+def texts(tiny_dir):
+    return by_id(tiny_dir, "documents", "doc_id", "text")
+
+
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_query_matches_its_sql(spark, tiny_dir, query):
+    assert_same_table(query(spark, tiny_dir).toArrow(), run_sql(tiny_dir, WITH_SQL[query], ["documents", "embeddings"]))
+
+
+def test_the_mix_sizes_every_document_and_takes_it_at_most_three_times(spark, tiny_dir, texts):
+    rows = queries.source_mix(spark, tiny_dir).collect()
+    assert {row.doc_id: row.size for row in rows} == {doc_id: len(plain_words(text)) for doc_id, text in texts.items()}
+    assert all(0 <= row.taken <= 3 * row.size for row in rows)
+
+
+def test_equal_texts_are_in_one_simhash_group(spark, tiny_dir, texts):
+    rows = queries.simhash_duplicates(spark, tiny_dir).collect()
+    assert len({(texts[row.doc_id], row.component_id) for row in rows}) == len(set(texts.values())) < len(rows)
+
+
+def test_every_embedding_has_a_group_whose_first_member_is_kept(spark, tiny_dir):
+    rows = queries.embedding_duplicates(spark, tiny_dir).collect()
+    assert sorted(row.vec_id for row in rows) == sorted(by_id(tiny_dir, "embeddings", "vec_id", "embedding"))
+    assert {row.component_id for row in rows} == {row.vec_id for row in rows if row.kept}
+
+
+def test_every_page_comes_back_from_the_archive_at_its_size(spark, tiny_dir):
+    sizes = {page: len((html or "").encode()) for page, html in by_id(tiny_dir, "pages", "page_id", "html").items()}
+    assert dict(queries.archived_pages(spark, tiny_dir).select("page_id", "payload_bytes").collect()) == sizes
+
+
+def test_every_token_is_packed(spark, tiny_dir, texts):
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    lengths = {key: len(tokenizer.encode(text or "", add_special_tokens=False)) + 1 for key, text in texts.items()}
+    assert dict(queries.packed_pieces(spark, tiny_dir).groupBy("doc_id").sum("length").collect()) == lengths

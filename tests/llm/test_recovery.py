@@ -2,8 +2,16 @@
 
 import pytest
 
+from tallyhawk.llm.collocations import mine_collocations
+from tallyhawk.llm.licenses import scan_licenses
 from tallyhawk.llm.lm_scoring import score_documents
+from tallyhawk.llm.mixing import plan_mix
 from tallyhawk.llm.packing import pack_documents
+from tallyhawk.llm.queries import PIECE_TOKENIZER
+from tallyhawk.llm.simhash import simhash_groups
+from tallyhawk.llm.spelled_tokens import ByteLevelSpeller, PieceSpeller
+from tallyhawk.llm.spot_matching import spot_groups
+from tallyhawk.llm.token_alignment import align_tokenizers
 from tallyhawk.llm.tokens import default_tokenizer_path
 from tallyhawk.llm.warc import write_archive
 from tallyhawk.sources.scratch import materialize, scratch_path
@@ -21,7 +29,24 @@ def archived(table):
     return write_archive(pages, scratch_path(table.sparkSession, "archive"), n_shards=2)
 
 
-@pytest.mark.parametrize("job", [score_documents, packed, archived])
+def mixed(table):
+    return plan_mix(table, (5, 2, 1)).report()
+
+
+def collocations(table):
+    return mine_collocations(table, min_count=2)
+
+
+def aligned(table):
+    first = ByteLevelSpeller(table.sparkSession, default_tokenizer_path())
+    second = PieceSpeller(table.sparkSession, default_tokenizer_path(PIECE_TOKENIZER))
+    return align_tokenizers(table, first, second).per_document()
+
+
+JOBS = [score_documents, packed, archived, mixed, simhash_groups, scan_licenses, collocations, aligned, spot_groups]
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_retried_tasks_give_the_same_rows(spark, job):
     table = materialize(documents(spark, [(i, invented_text(i % 30, 20)) for i in range(40)]).coalesce(2))
     assert_same_rows(records(job(failing_once(table))), records(job(table)))
