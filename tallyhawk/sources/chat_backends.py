@@ -15,12 +15,15 @@ from tallyhawk.operators.joins import narrow_to
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.schemas import TABLES
 from tallyhawk.sources.chat_service import HttpChatService, Outcome, Send, call_in_turn
-from tallyhawk.sources.scratch import materialize
+from tallyhawk.sources.reply_log import answer_in_chunks
+from tallyhawk.sources.scratch import scratch_path
 
 ENDPOINT_SETTING = "spark.tallyhawk.chat.endpoint"
 MODEL_SETTING = "spark.tallyhawk.chat.model"
 MAX_IN_FLIGHT_SETTING = "spark.tallyhawk.chat.maxInFlight"
 TIMEOUT_SETTING = "spark.tallyhawk.chat.timeoutSeconds"
+CHUNK_SETTING = "spark.tallyhawk.chat.callsPerChunk"
+REPLIES_SETTING = "spark.tallyhawk.chat.repliesDir"
 # Spark hides settings with "token" in their name from its logs.
 TOKEN_SETTING = "spark.tallyhawk.chat.token"
 
@@ -57,13 +60,19 @@ class RecordedReplies:
 
 @dataclass(frozen=True)
 class LiveChat:
-    """Sends each request through `send`, with at most `max_in_flight` calls running across the whole cluster."""
+    """Sends each request through `send`, with at most `max_in_flight` calls running across the whole cluster.
+
+    Replies are committed every `calls_per_chunk` calls to `replies_dir`, where later runs find them. Without that
+    folder they last as long as the application.
+    """
 
     send: Send
     probe: Callable[[float], bool] | None = None
     settings: ChatSettings = ChatSettings()
     max_in_flight: int = 5
     timeout: float = 60.0
+    calls_per_chunk: int = 250
+    replies_dir: str | None = None
 
     def is_up(self) -> bool:
         """Ask the probe. Without one, see whether a trial request, which names no invoice, gets through in time."""
@@ -74,10 +83,12 @@ class LiveChat:
         return outcome.transport not in ("unreachable", "timeout")
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Make the calls now, one at a time in each of `max_in_flight` tasks.
+        """Make the calls that are still needed now. Using the result again repeats none."""
+        replies_dir = self.replies_dir or scratch_path(requests.sparkSession, "replies")
+        return answer_in_chunks(requests, replies_dir, self._call, self.calls_per_chunk)
 
-        The replies are stored, so using the result again repeats no call. Only a lost task's calls are repeated.
-        """
+    def _call(self, requests: DataFrame) -> DataFrame:
+        """One call at a time in each of `max_in_flight` tasks."""
         send, timeout = self.send, self.timeout
 
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +102,10 @@ class LiveChat:
                 yield batch
 
         schema = StructType([*requests.schema, *(StructField(name, StringType()) for name in Outcome._fields)])
-        return materialize(requests.repartition(self.max_in_flight).mapInArrow(call, schema))
+        return requests.repartition(self.max_in_flight).mapInArrow(call, schema)
 
 
-def configured_backend(spark: SparkSession) -> LiveChat | None:
+def configured_backend(spark: SparkSession, default_replies_dir: str | None = None) -> LiveChat | None:
     """The HTTP service named by the session's `spark.tallyhawk.chat.*` settings. There is no default service."""
     endpoint = spark.conf.get(ENDPOINT_SETTING, None)
     if not endpoint:
@@ -106,4 +117,6 @@ def configured_backend(spark: SparkSession) -> LiveChat | None:
         ChatSettings(spark.conf.get(MODEL_SETTING, ChatSettings.model)),
         max_in_flight=int(spark.conf.get(MAX_IN_FLIGHT_SETTING, str(LiveChat.max_in_flight))),
         timeout=float(spark.conf.get(TIMEOUT_SETTING, str(LiveChat.timeout))),
+        calls_per_chunk=int(spark.conf.get(CHUNK_SETTING, str(LiveChat.calls_per_chunk))),
+        replies_dir=spark.conf.get(REPLIES_SETTING, None) or default_replies_dir,
     )

@@ -1,6 +1,7 @@
 """Calls to a live chat service, made from inside tasks."""
 
 import http.client
+import json
 import logging
 import queue
 import re
@@ -71,6 +72,8 @@ class HttpChatService:
         try:
             with urllib.request.urlopen(request, timeout=timeout) as reply:
                 return reply.read().decode(errors="replace")
+        except urllib.error.HTTPError as error:
+            raise ConnectionError(self._without_key(f"{error}{_stated_reason(error)}")) from error
         except urllib.error.URLError as error:
             raise ConnectionError(self._without_key(str(error))) from error
 
@@ -104,6 +107,14 @@ def call_in_turn(send: Send, request_bodies: Iterable[str], timeout: float) -> I
             yield Outcome("timeout", error=f"no reply within {timeout} seconds")
 
 
+def _stated_reason(refusal: urllib.error.HTTPError) -> str:
+    """The `error.message` in the body of a refusal, in brackets, if it has one."""
+    try:
+        return f" ({json.load(refusal)['error']['message']})"
+    except (OSError, http.client.HTTPException, ValueError, LookupError, TypeError):
+        return ""
+
+
 def _attempt(send: Send, request_body: str, timeout: float) -> Outcome:
     try:
         return Outcome("ok", send(request_body, timeout).encode(errors="replace").decode())
