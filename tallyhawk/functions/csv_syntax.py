@@ -8,6 +8,7 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _OPEN_RECORD = rf'\A(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}\z'
+_RECORD_MIDDLE = rf'\A{_QUOTED_TEXT}(?:",(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT})?\z'
 _RECORD_END = rf'\A{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+\r?\z'
 
 
@@ -38,16 +39,16 @@ def without_carriage_return(line: str = "line") -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def has_unpaired_quote() -> Column:
-    """Whether the number of quotes is odd, as in the first and the last line of a record that has several."""
-    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
-
-
 def opens_record() -> Column:
     """Whether the line is in order as the start of a record, and ends inside a quoted field."""
     return F.col("line").rlike(_OPEN_RECORD)
 
 
+def continues_record() -> Column:
+    """Whether the line is in order as the middle of a record, if it starts inside a quoted field, and ends in one."""
+    return ~F.col("line").contains('"') | F.col("line").rlike(_RECORD_MIDDLE)
+
+
 def closes_record() -> Column:
     """Whether the line is in order as the end of a record, if it starts inside a quoted field."""
     return F.col("line").rlike(_RECORD_END)

@@ -1,20 +1,20 @@
 """CSV files of mixed layouts, each read by its own header, whose quoted fields may span lines.
 
 Spark's reader gives such a file to one task, and one unclosed quote there swallows the records after it. Here a large
-file is still read in blocks. Only the numbers of the lines with an unpaired quote are brought together to find where
-records begin and end, and a quote that is never closed spoils no line but its own.
+file is still read in blocks. Each block works out what its lines do to the quote state, a prefix scan over one row per
+block tells it the state in which it begins, and a quote that is never closed spoils no line but its own.
 """
 
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhawk.functions import csv_syntax
 from tallyhawk.operators.joins import join_skewed
 from tallyhawk.session import run_together
-from tallyhawk.sources.export_files import IS_HEADER, ExportFolder, count_lines, number_lines
+from tallyhawk.sources.export_files import BLOCK, IS_HEADER, ExportFolder, count_lines, number_lines
 from tallyhawk.sources.scratch import materialize
 
 
@@ -22,12 +22,12 @@ from tallyhawk.sources.scratch import materialize
 class HeaderedFolder:
     """Like an `ExportFolder`, but columns are found by name: any order, unknown ones ignored, absent labels null.
 
-    A quote that stays open for `max_record_lines` counts as unclosed, and the lines are then judged one by one.
+    A record may have any number of lines. If a line with a quote cannot go on with an open one, or the file ends, that
+    counts as never closed, and its lines are judged one by one.
     """
 
     spark: SparkSession
     path: str
-    max_record_lines: int = 100_000
     by_header: ClassVar[bool] = True
 
     def checksums(self) -> DataFrame:
@@ -37,12 +37,12 @@ class HeaderedFolder:
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """Each line with its file's `header`. A record stands whole at its first line; its others are empty."""
         raw = ExportFolder(self.spark, self.path).read_raw(files)
-        lines = materialize(raw.withColumn("is_unpaired", csv_syntax.has_unpaired_quote()))
+        lines = materialize(raw.withColumn("turn", _turn()))
         numbered = number_lines(lines, materialize(count_lines(lines)))
         first_lines = lines.where(IS_HEADER).withColumn("line", csv_syntax.without_carriage_return())
         spans, headers = run_together(
             self.spark,
-            lambda: materialize(_spanned_lines(numbered.where("is_unpaired"), self.max_record_lines)),
+            lambda: materialize(_spanned_lines(numbered.where("turn IS NOT NULL"))),
             lambda: materialize(first_lines.select("file_name", csv_syntax.header_names().alias("header"))),
         )
         records = _join_spanned_lines(numbered, spans).withColumns(
@@ -51,22 +51,42 @@ class HeaderedFolder:
         return join_skewed(records, headers, ["file_name"], row_id="position", same_keys=lines)
 
 
-def _spanned_lines(unpaired: DataFrame, max_record_lines: int) -> DataFrame:
-    """The `line_no` and `first_line` of each line of a record that has several, from the lines with an unpaired quote.
+def _turn() -> Column:
+    """Whether a line `opens` a record and whether it `closes` an open one. Null if it leaves the state as it is."""
+    turn = F.struct(csv_syntax.opens_record().alias("opens"), csv_syntax.closes_record().alias("closes"))
+    return F.when(~F.expr(IS_HEADER) & ~csv_syntax.continues_record(), turn)
 
-    Such a record runs from a line that opens one to the next unpaired line, if that closes it. A line like `",x,"`
-    could do either, so in a chain of possible links every second one is taken.
+
+def _spanned_lines(turns: DataFrame) -> DataFrame:
+    """The `line_no` and `first_line` of each line of a record that has several, from the lines that have a `turn`.
+
+    Such a record runs from a line that opens one to the next of these lines, if that closes it. A line like `",x,"` can
+    do either, and so flips the state. Every other one sets it, whatever it was.
     """
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    ends = unpaired.where("line_no > 1").select(
-        "file_name", "line_no", csv_syntax.opens_record().alias("opens"), csv_syntax.closes_record().alias("closes")
+    in_block, in_file = Window.partitionBy(*BLOCK).orderBy("line_no"), Window.partitionBy("file_name").orderBy("block")
+    steps = turns.selectExpr(
+        *BLOCK, "line_no", "turn.closes", "turn.opens AS is_open", "NOT (turn.opens AND turn.closes) AS is_settled"
     )
-    last_line = F.lead("line_no").over(in_file)
-    may_link = F.col("opens") & F.lead("closes").over(in_file) & (last_line - F.col("line_no") < max_record_lines)
-    links = ends.withColumns({"last_line": last_line, "may_link": may_link, "place": F.row_number().over(in_file)})
-    before_chain = F.max(F.expr("if(may_link, 0, place)")).over(in_file)
-    taken = links.withColumn("in_chain", F.col("place") - before_chain).where("may_link AND in_chain % 2 = 1")
-    return taken.selectExpr("file_name", "line_no AS first_line", "explode(sequence(line_no, last_line)) AS line_no")
+    within = _scan(steps, in_block).withColumn("previous", F.lag("state").over(in_block))
+    effects = within.groupBy(*BLOCK).agg(F.max("state").alias("state")).select(*BLOCK, "state.*")
+    entries = _scan(effects, in_file).select(*BLOCK, F.lag("state").over(in_file).alias("entry"))
+
+    was_open = "(previous.is_open <=> true) != (entry.is_open <=> true AND NOT previous.is_settled <=> true)"
+    last_lines = within.where("closes").join(entries, list(BLOCK)).where(was_open)
+    spans = last_lines.selectExpr("file_name", "coalesce(previous.line_no, entry.line_no) AS first_line", "line_no")
+    return spans.selectExpr("file_name", "first_line", "explode(sequence(first_line, line_no)) AS line_no")
+
+
+def _scan(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add as `state` the one step that does what all steps up to each row do together.
+
+    A step that `is_settled` leaves the quote as `is_open` says. Any other flips it if `is_open`, and else keeps it.
+    """
+    counted = steps.withColumn("n_open", F.count_if("is_open").over(order))
+    before_settled = F.max(F.expr("if(is_settled, n_open - int(is_open), NULL)")).over(order)
+    is_open = "(n_open - coalesce(before_settled, 0)) % 2 = 1 AS is_open"
+    state = F.expr(f"struct(line_no, {is_open}, before_settled IS NOT NULL AS is_settled)")
+    return counted.withColumn("before_settled", before_settled).withColumn("state", state)
 
 
 def _join_spanned_lines(numbered: DataFrame, spans: DataFrame) -> DataFrame:
