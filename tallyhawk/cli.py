@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from tallyhawk import queries
 from tallyhawk.functions.holidays import czech_holidays
-from tallyhawk.operators import feature_store
 from tallyhawk.operators.drift import batch_drift
 from tallyhawk.operators.features import FeatureSet
 from tallyhawk.operators.feedback import rerank_by_feedback
 from tallyhawk.operators.forest import ForestParams
+from tallyhawk.operators.lookalikes import match_new_vendors
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.operators.metrics import MIN_ROC_AUC
+from tallyhawk.operators.precedents import find_precedents
 from tallyhawk.operators.review import QUEUE_LENGTH
 from tallyhawk.operators.scoring import predict_vectors
 from tallyhawk.plans import evaluation, exploration, feature_publishing, history, ingestion, nightly_review, training
 from tallyhawk.plans.retraining import HELD_OUT_NIGHTS, challenge_live_model
-from tallyhawk.schemas import BATCH, FEATURE_LOG, FEATURES, SCORED_QUEUE
+from tallyhawk.schemas import BATCH, FEATURE_LOG, FEATURES, SCORED_QUEUE, TABLES
 from tallyhawk.session import build_session
 from tallyhawk.sources.bundles import load_bundle, open_models
 from tallyhawk.sources.chat_backends import configured_backend
@@ -30,10 +31,12 @@ from tallyhawk.sources.export_files import ExportFolder, Exports
 from tallyhawk.sources.headered_files import HeaderedFolder
 from tallyhawk.sources.ledgers import read_batches, read_ledger
 from tallyhawk.sources.store import TableStore
+from tallyhawk.streaming.csv_landing import Arrivals, CsvLanding
 from tallyhawk.streaming.csv_scoring import read_output, score_landed_csv
+from tallyhawk.streaming.decisions import answer_requests
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups, refresh_snapshot
-from tallyhawk.streaming.landing import read_csv_landing, read_landing
+from tallyhawk.streaming.landing import read_landing
 from tallyhawk.streaming.scoring import refresh_standing_queue, score_arrivals
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -55,7 +58,7 @@ OPTIONS = {
     "requests": {"required": True, "help": "the requests, as Parquet"},
     "queues": {"required": True, "help": "the scored queues with the controllers' verdicts, as Parquet"},
     "feature-store": {"required": True, "help": "the folder of a feature store"},
-    "feature-log": {"required": True, "help": "the pushed feature rows, as Parquet"},
+    "feature-log": {"required": True, "help": "the pushed feature rows: Parquet, or the output of push-features"},
     "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "NAME", "help": "what to serve"},
     "until": {"required": True, "type": datetime.fromisoformat, "help": "an instant such as 2025-01-01T00:00Z"},
     "query": {"required": True, "choices": list(queries.catalog()), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -152,7 +155,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
         _batches(spark, args),
         read_ledger(spark, args.ledger),
         args.output,
-        configured_backend(spark),
+        configured_backend(spark, f"{args.output}/chat_replies"),
         args.queue_length,
     )
     review.load.orderBy(F.desc("batch_date")).show()
@@ -187,6 +190,21 @@ def drift(spark: SparkSession, args: argparse.Namespace) -> None:
     shifts.orderBy(F.desc("psi")).show()
 
 
+@command("models", "version", "ledger", *BATCH_OPTIONS)
+def precedents(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the eight most similar past invoices of each flagged new one, and how they were judged."""
+    bundle, store = load_bundle(spark, args.models, args.version), TableStore(spark, args.output)
+    store.replace("precedents", find_precedents(_batches(spark, args), read_ledger(spark, args.ledger), bundle)).show()
+    store.commit(model_version=bundle.version)
+
+
+@command("ledger", "batches")
+def lookalikes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell which of the batches' new vendors are respellings or imitations of known ones."""
+    batches = read_batches(spark, args.batches, date.today())
+    _deliver(match_new_vendors(batches, read_ledger(spark, args.ledger)), args.output)
+
+
 @command("queues")
 def rerank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank scored queues anew, with less weight on vendors whose earlier alarms were cleared."""
@@ -203,14 +221,21 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("feature-store", "requests", "features")
 def look_up_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Serve the current features for requests that have a request_id and an invoice_id."""
-    snapshot = feature_publishing.read_snapshot(spark, args.feature_store)
-    _deliver(feature_store.look_up_features(spark.read.parquet(args.requests), snapshot, args.features), args.output)
+    requests = spark.read.parquet(args.requests)
+    _deliver(feature_publishing.serve_features(requests, args.feature_store, args.features), args.output)
+
+
+@command("feature-log")
+def push_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add feature rows to a store's log, which is partitioned by event month."""
+    feature_publishing.append_pushes(spark.read.parquet(args.feature_log), args.output)
 
 
 @command("feature-log", "until")
 def materialize_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new event times from the feature log into the serving snapshot."""
-    feature_publishing.materialize_until(spark.read.parquet(args.feature_log), args.output, args.until)
+    log = feature_publishing.read_pushes(spark, args.feature_log)
+    feature_publishing.materialize_until(log, args.output, args.until)
 
 
 @command("ledger", *BATCH_OPTIONS)
@@ -252,6 +277,13 @@ def stream_csv_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     read_output(spark, args.output, "files").orderBy(F.desc("file_name")).show(truncate=False)
 
 
+@command("landing", "feature-store", "models", "version")
+def stream_predictions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the landed requests for invoice ids from the stored features, and log each decision."""
+    requests = read_landing(spark, args.landing, TABLES["feature_requests"])
+    answer_requests(requests, args.output, args.feature_store, load_bundle(spark, args.models, args.version))
+
+
 @command("landing", "queue-length")
 def stream_queue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the standing queue with the scoring runs that have landed."""
@@ -322,8 +354,8 @@ def _batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_batches(spark, _staged_if_asked(spark, args, "batches"), args.batch_date or date.today())
 
 
-def _landed_batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_csv_landing(spark, args.landing) if args.format == "csv" else read_landing(spark, args.landing, BATCH)
+def _landed_batches(spark: SparkSession, args: argparse.Namespace) -> Arrivals:
+    return CsvLanding(spark, args.landing) if args.format == "csv" else read_landing(spark, args.landing, BATCH)
 
 
 def _deliver(result: DataFrame, output_dir: str) -> None:

@@ -16,3 +16,9 @@ def instant(moment: datetime) -> Column:
 def utc_midnight(day: str) -> Column:
     """The instant at which a date column's day starts in UTC."""
     return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")
+
+
+def utc_month(moment: Column) -> Column:
+    """The month in which an instant falls in UTC, as a number like 202407."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+    return F.year(day) * 100 + F.month(day)

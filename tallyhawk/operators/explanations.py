@@ -10,7 +10,7 @@ from tallyhawk.functions import prompts, replies
 from tallyhawk.functions.grounding import grounding_check
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.review import QUEUE_LENGTH, queue_head, rank_queue
-from tallyhawk.operators.vendor_history import attach_vendor_history, history_of_vendors
+from tallyhawk.operators.vendor_history import attach_vendor_history, of_vendors
 from tallyhawk.session import run_together
 from tallyhawk.sources.chat_backends import ChatBackend
 from tallyhawk.sources.chat_service import Outcome
@@ -23,15 +23,20 @@ BACKEND_DOWN_NOTICE = "(služba pro vysvětlení neodpovídá)"
 
 
 def build_requests(
-    queue: DataFrame, history: DataFrame | None = None, settings: prompts.ChatSettings = prompts.ChatSettings()
+    queue: DataFrame,
+    history: DataFrame | None = None,
+    settings: prompts.ChatSettings = prompts.ChatSettings(),
+    digests: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's `user_message` and `request_body`.
 
-    With a history, the vendor's summary columns are added too, and the message ends in their text.
+    With a history, the vendor's summary columns are added too, and the message ends in their text. They come from the
+    `digests` of the queue's vendors, if those are at hand.
     """
     message = prompts.invoice_message(queue.columns)
     if history is not None:
-        queue = attach_vendor_history(queue, history_of_vendors(history, queue))
+        relevant = materialize(of_vendors(history, queue)) if digests is None else history
+        queue = attach_vendor_history(queue, relevant, digests)
         message = F.concat_ws("\n", message, prompts.vendor_context())
     messages = queue.withColumn("user_message", message)
     return messages.withColumn("request_body", prompts.request_body(F.col("user_message"), settings))
@@ -67,9 +72,11 @@ def check_explanations(explained: DataFrame) -> DataFrame:
     return explained.select("*", F.inline(F.array(grounding_check())))
 
 
-def explain_rows(queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None) -> DataFrame:
+def explain_rows(
+    queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None, digests: DataFrame | None = None
+) -> DataFrame:
     """Build and answer a request for every row. If there is no backend or it is down, all get one fixed notice."""
-    return _explain(queue, history, _if_available(backend))
+    return _explain(queue, history, _if_available(backend), digests)
 
 
 def explain_or_summarize(queue: DataFrame, history: DataFrame, backend: ChatBackend | None) -> DataFrame:
@@ -126,9 +133,11 @@ def _if_available(backend: ChatBackend | None) -> ChatBackend | None:
     return None
 
 
-def _explain(queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None) -> DataFrame:
+def _explain(
+    queue: DataFrame, history: DataFrame | None, backend: ChatBackend | None, digests: DataFrame | None = None
+) -> DataFrame:
     if backend is None:
-        return build_requests(queue, history).withColumns(
+        return build_requests(queue, history, digests=digests).withColumns(
             {
                 "status": F.lit(BACKEND_DOWN),
                 "failure_cause": F.lit("no_reply"),
@@ -136,6 +145,6 @@ def _explain(queue: DataFrame, history: DataFrame | None, backend: ChatBackend |
                 "explanation": F.lit(BACKEND_DOWN_NOTICE),
             }
         )
-    requests = build_requests(queue, history, backend.settings)
+    requests = build_requests(queue, history, backend.settings, digests)
     # A backend may read the requests twice, and the history should not be summarised twice for that.
     return explain_requests(requests if history is None else materialize(requests), backend)

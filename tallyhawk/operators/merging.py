@@ -2,27 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_latest(stored: DataFrame, changes: DataFrame, recency: Sequence[str]) -> DataFrame:
-    """For each invoice in either table, the whole row that is greatest in the `recency` columns.
+def side_by_side(stored: DataFrame, changes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two tables into their `keys`, the whole `old` row and the whole `new` one. Either may be null.
 
-    Null is the least recent. A change that is as recent as the stored row replaces it, so a corrected rerun takes
-    effect. A column that only one table has is null in the other's rows. Tables that are partitioned alike by
-    `invoice_id` are not shuffled, and every row stays in its partition.
+    A column that only one table has is null in the other's rows.
     """
     types = {field.name: field.dataType for field in (*stored.schema, *changes.schema)}
 
     def whole_rows(table: DataFrame, name: str) -> DataFrame:
         fields = (F.col(c) if c in table.columns else F.lit(None).cast(kind).alias(c) for c, kind in types.items())
-        return table.select("invoice_id", F.struct(*fields).alias(name))
+        return table.select(*keys, F.struct(*fields).alias(name))
 
+    return whole_rows(stored, "old").join(whole_rows(changes, "new"), list(keys), how)
+
+
+def replaces_stored(recency: Sequence[str]) -> Column:
+    """Whether there is a `new` row and no `old` one that is greater in the `recency` columns. Null is the least."""
     old_age, new_age = (F.struct(*(f"{side}.{column}" for column in recency)) for side in ("old", "new"))
-    winner = F.when(F.isnull("new") | (old_age > new_age), F.col("old")).otherwise(F.col("new"))
-    both = whole_rows(stored, "old").join(whole_rows(changes, "new"), "invoice_id", "full")
-    return both.select(winner.alias("row")).select("row.*")
+    return F.isnotnull("new") & (old_age <= new_age)
 
 
 def label_outcomes(before: DataFrame, after: DataFrame, recency: Sequence[str]) -> DataFrame:

@@ -37,6 +37,14 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) or _is_plain_scan(table) else materialize(table)
 
 
+def computed_once(table: DataFrame) -> DataFrame:
+    """A table that can be read several times without joining or aggregating anything again."""
+    plan = _plan(table)
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return table if plan.nodeName() == "LogicalRelation" else materialize(table)
+
+
 def spread_out(rows: DataFrame, row_id: str = "invoice_id") -> DataFrame:
     """Deal out a table whose files are too small to occupy every core, ahead of costly per-row work.
 

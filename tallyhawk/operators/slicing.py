@@ -37,6 +37,11 @@ class Slicing:
     cuts: Sequence[dict[str, Any]] = ()
     n_tasks: int = 1
 
+    @classmethod
+    def at_values(cls, column: str, values: Sequence[Any]) -> "Slicing":
+        """A whole table cut at some ascending values of one column."""
+        return cls([], [column], [{"by_0": value} for value in values])
+
     @property
     def is_coarse(self) -> bool:
         """Whether the table is so large that `MAX_SLICES` slices each hold more than `rows_per_task` rows."""

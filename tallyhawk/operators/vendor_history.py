@@ -12,6 +12,7 @@ from tallyhawk.operators.joins import join_lookup, join_skewed, narrow_to
 from tallyhawk.operators.ordering import accumulate, running_max, running_sum, top_rows
 from tallyhawk.operators.quantiles import RankedValues, quantile_without
 from tallyhawk.operators.running_median import running_middle_values
+from tallyhawk.operators.selection import coarsen_between_quantiles
 from tallyhawk.operators.sizing import measured
 from tallyhawk.operators.slicing import plan_slices
 from tallyhawk.sources.scratch import materialize
@@ -21,13 +22,14 @@ _FLAG_COUNTS = ("missing_po_count", "weekend_count", "round_sum_count")
 HABITS = (*AMOUNT_QUANTILES, "typical_category", "typical_category_count", *_FLAG_COUNTS, "last_seen")
 SUMMARY_COLUMNS = ("n_invoices", "is_new_vendor", *HABITS, "multiple_of_median")
 
-_AMOUNTS = RankedValues("amount_czk", position="amount_no - 1", size="amount_no_total")
+_AMOUNTS = RankedValues("amount_czk", position="amount_no - n", size="amount_no_total")
 
 
 def profile_vendors(history: DataFrame) -> DataFrame:
     """Each vendor's billing habits: exact amount quantiles, usual category, red-flag counts and last invoice."""
     typical = {"typical_category": F.col("usual.category"), "typical_category_count": F.expr("coalesce(usual.n, 0L)")}
-    return _digest(_entries(history)).withColumns(typical).select("vendor", "n_invoices", *HABITS)
+    entries = _entries(history)
+    return _digest(entries, entries).withColumns(typical).select("vendor", "n_invoices", *HABITS)
 
 
 def sketch_vendors(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
@@ -53,23 +55,45 @@ def sketch_vendors(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
     )
 
 
-def history_of_vendors(history: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The part of a history that concerns the vendors of a few invoices, stored so that the rest is read only once."""
+def of_vendors(history: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The part of a history that concerns the vendors of some invoices."""
     relevant = join_lookup(history, invoices.select("vendor").distinct(), ["vendor"], "left_semi")
-    return materialize(relevant.select("invoice_id", "vendor", "category", "amount_czk", "issued_on", "po_number"))
+    return relevant.select("invoice_id", "vendor", "category", "amount_czk", "issued_on", "po_number")
+
+
+def vendor_checksums(history: DataFrame) -> DataFrame:
+    """Each vendor's `n_invoices`, and a `checksum` that changes whenever anything in its digest might."""
+    by_vendor = _entries(history).groupBy("vendor")
+    return by_vendor.agg(F.count("*").alias("n_invoices"), F.bit_xor("checksum").alias("checksum"))
+
+
+def digest_vendors(history: DataFrame) -> DataFrame:
+    """One row per vendor for `attach_vendor_history`, with its `vendor_checksums`. The history is read once.
+
+    A large vendor's amounts are not ranked. They are counted in narrow bins, and only the few bins in which a quantile
+    lies are sorted; each stretch between those shrinks to one row per day before anything is shuffled.
+    """
+    entries = materialize(_entries(history))
+    shares = list(AMOUNT_QUANTILES.values())
+    coarse = coarsen_between_quantiles(entries, "vendor", "amount_czk", shares)
+    sums = (F.sum(F.col(name).cast("long")).alias(name) for name in ("n", *_FLAG_COUNTS))
+    tallies = coarse.groupBy("vendor", "amount_czk", "issued_on").agg(*sums, F.bit_xor("checksum").alias("checksum"))
+    return _digest(entries, entries if coarse is entries else materialize(tallies))
 
 
-def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
+def attach_vendor_history(invoices: DataFrame, history: DataFrame, digests: DataFrame | None = None) -> DataFrame:
     """Add `SUMMARY_COLUMNS`: the vendor's profile over the history, without a row that has the invoice's own id.
 
     For a vendor with no other history, `n_invoices` is 0, `is_new_vendor` is true and the rest is null. Both inputs
-    are read more than once, so pass stored tables.
+    are read more than once, so pass stored tables. Given the `digests` of these vendors over this history, it is only
+    searched for the invoices' own ids.
     """
     entries = _entries(history)
-    own_values = (f"{name} AS own_{name}" for name in entries.columns if name != "invoice_id")
+    own_values = (f"{name} AS own_{name}" for name in entries.columns if name not in ("invoice_id", "n", "checksum"))
     own_rows = narrow_to(entries, invoices, ["invoice_id"]).selectExpr("invoice_id", "vendor", *own_values)
     with_own_row = join_skewed(invoices, own_rows, ["invoice_id", "vendor"])
-    joined = join_skewed(with_own_row, measured(_digest(entries)), ["vendor"], same_keys=invoices)
+    digests = _digest(entries, entries) if digests is None else digests
+    joined = join_skewed(with_own_row, measured(digests.drop("checksum")), ["vendor"], same_keys=invoices)
 
     n_others = F.expr("coalesce(n_invoices, 0L) - int(own_vendor IS NOT NULL)")
     has_history = n_others > 0
@@ -85,7 +109,7 @@ def attach_vendor_history(invoices: DataFrame, history: DataFrame) -> DataFrame:
 def compare_with_peers(ledger: DataFrame) -> DataFrame:
     """Each invoice against the exact median of its vendor's other invoices in the same ledger."""
     middles = (
-        _rank_amounts(ledger.where("vendor IS NOT NULL"))
+        _rank_amounts(_entries(ledger))
         .groupBy("vendor")
         .agg(F.count("*").alias("n"), _AMOUNTS.quantile(0.5).alias("median"), *_AMOUNTS.neighbours(0.5, "median"))
     )
@@ -162,24 +186,31 @@ def _entries(history: DataFrame) -> DataFrame:
         signals.lacks_order().alias("missing_po_count"),
         signals.issued_at_weekend().alias("weekend_count"),
         signals.is_round_sum(to_the_cent=False).alias("round_sum_count"),
+        F.lit(1).alias("n"),
+        # A hash skips nulls, so the constants keep a value from passing for its null neighbour.
+        F.expr("xxhash64(invoice_id, category, 0, amount_czk, 1, issued_on, 2, po_number) AS checksum"),
     )
 
 
-def _digest(entries: DataFrame) -> DataFrame:
-    """One row per vendor: its habits, and the runners-up that take their place if one invoice is left out."""
+def _digest(entries: DataFrame, tallies: DataFrame) -> DataFrame:
+    """One row per vendor: its habits, and the runners-up that take their place if one invoice is left out.
+
+    The `tallies` are the entries themselves, or sums in which one row stands for `n` of them.
+    """
     # Where several invoices share the last day, leaving one out changes nothing.
     last_seen_but_one = """
-        if(count_if(issued_on = last_day_total) > 1,
+        if(sum(if(issued_on = last_day_total, n, 0)) > 1,
            max(issued_on),
            max(if(issued_on < last_day_total, issued_on, NULL)))"""
     habits = (
-        _rank_amounts(entries)
+        _rank_amounts(tallies)
         .groupBy("vendor")
         .agg(
-            F.count("*").alias("n_invoices"),
+            F.sum("n").alias("n_invoices"),
+            F.bit_xor("checksum").alias("checksum"),
             *(_AMOUNTS.quantile(share).alias(name) for name, share in AMOUNT_QUANTILES.items()),
             *(value for name, share in AMOUNT_QUANTILES.items() for value in _AMOUNTS.neighbours(share, name)),
-            *(F.count_if(name).alias(name) for name in _FLAG_COUNTS),
+            *(F.sum(F.col(name).cast("long")).alias(name) for name in _FLAG_COUNTS),
             F.max("issued_on").alias("last_seen"),
             F.expr(last_seen_but_one).alias("last_seen_but_one"),
         )
@@ -187,11 +218,11 @@ def _digest(entries: DataFrame) -> DataFrame:
     return habits.join(_top_categories(entries), "vendor", "left")
 
 
-def _rank_amounts(history: DataFrame) -> DataFrame:
-    """Add each amount's `amount_no` among its vendor's amounts, and the vendor's last date as `last_day_total`."""
-    slicing = plan_slices(history, ["vendor"], ["amount_czk", F.xxhash64("invoice_id")])
-    measures = {"amount_no": running_sum(F.expr("int(amount_czk IS NOT NULL)")), "last_day": running_max("issued_on")}
-    return accumulate(history, slicing, measures)
+def _rank_amounts(tallies: DataFrame) -> DataFrame:
+    """Add each row's last `amount_no` among its vendor's amounts, and the vendor's last date as `last_day_total`."""
+    tie_break = F.xxhash64("invoice_id" if "invoice_id" in tallies.columns else "issued_on")
+    measures = {"amount_no": running_sum(F.expr("nvl2(amount_czk, n, 0)")), "last_day": running_max("issued_on")}
+    return accumulate(tallies, plan_slices(tallies, ["vendor"], ["amount_czk", tie_break]), measures)
 
 
 def _top_categories(entries: DataFrame) -> DataFrame:

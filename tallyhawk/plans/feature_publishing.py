@@ -1,20 +1,25 @@
-"""Writing the feature store: the offline table of all feature rows, and the snapshot with one row per invoice."""
+"""The feature store: a ledger's offline table, the log of pushed rows, and the snapshot with one row per invoice."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.functions.times import instant
-from tallyhawk.operators.feature_store import current_features, feature_rows, servable
+from tallyhawk.functions.times import instant, utc_month
+from tallyhawk.operators.feature_store import check_parity, current_features, feature_rows, look_up_features, servable
 from tallyhawk.operators.features import FULL, FeatureSet, add_features, fit_features
 from tallyhawk.operators.lookups import Lookups
+from tallyhawk.schemas import FEATURES
 from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden
+from tallyhawk.sources.key_ranges import KeyedTable
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import upsert
 
 OFFLINE = "features"
+PUSHES = "pushes"
 SNAPSHOT = "snapshot"
+EVENT_MONTH = "event_month"
 LABEL = "is_anomaly"
 
 
@@ -47,6 +52,48 @@ def read_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
     return TableStore(spark, store_dir).read(SNAPSHOT)
 
 
+def open_snapshot(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """The snapshot of a store, for reading it by key."""
+    return KeyedTable(TableStore(spark, store_dir), SNAPSHOT)
+
+
+def serve_features(requests: DataFrame, store_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """`look_up_features` in a store's snapshot, of which only the requested rows leave the tasks that read them."""
+    return look_up_features(requests, open_snapshot(requests.sparkSession, store_dir).rows_for(requests), features)
+
+
+def check_served_features(computed: DataFrame, store_dir: str, keys: Sequence[str]) -> DataFrame:
+    """`check_parity` against a store's snapshot, which is read by key as in `serve_features`."""
+    return check_parity(computed, open_snapshot(computed.sparkSession, store_dir).rows_for(computed), keys)
+
+
+def append_pushes(rows: DataFrame, store_dir: str) -> DataFrame:
+    """Add pushed feature rows to the store's log, which is partitioned by `EVENT_MONTH`, and return the whole log."""
+    store = TableStore(rows.sparkSession, store_dir)
+    by_month = rows.withColumn(EVENT_MONTH, utc_month(F.col("event_timestamp")))
+    with overridden(rows.sparkSession, MICROSECOND_TIMESTAMPS):
+        log = store.append_partitioned(PUSHES, by_month, EVENT_MONTH)
+    store.commit()
+    return log
+
+
+def read_pushes(spark: SparkSession, path: str) -> DataFrame:
+    """The log of a store that `append_pushes` has filled, or else plain Parquet."""
+    store = TableStore(spark, path)
+    return store.read(PUSHES) if PUSHES in store else spark.read.parquet(path)
+
+
+def events_between(log: DataFrame, after: datetime | None, until: datetime) -> DataFrame:
+    """The rows whose event time is past one moment, if given, and not past another. Other months are not opened."""
+    event_time, by_month = F.col("event_timestamp"), EVENT_MONTH in log.columns
+    bounds = [(event_time <= instant(until), F.col(EVENT_MONTH) <= utc_month(instant(until)))]
+    if after is not None:
+        bounds.append((event_time > instant(after), F.col(EVENT_MONTH) >= utc_month(instant(after))))
+    for on_time, on_month in bounds:
+        log = log.where(on_time & on_month if by_month else on_time)
+    return log.drop(EVENT_MONTH)
+
+
 def merge_into_snapshot(store: TableStore, rows: DataFrame, arrival: str = "pushed_at") -> None:
     """Merge feature rows into the store's snapshot. It takes effect when the caller commits.
 
@@ -68,15 +115,15 @@ def materialize_until(log: DataFrame, store_dir: str, end: datetime) -> DataFram
 
     The mark is committed with the rows, which note the run they were `loaded_by`; a run that does not pass the mark
     does nothing. Rows that arrive after the mark has passed their event time need `upsert_snapshot`.
+
+    From the log of `append_pushes`, a run reads only the months since the mark.
     """
     store = TableStore(log.sparkSession, store_dir)
-    is_due = (F.col("pushed_at") <= instant(end)) & (F.col("event_timestamp") <= instant(end))
-    if "mark" in store.notes:
-        mark = datetime.fromisoformat(store.notes["mark"])
-        if end <= mark:
-            return store.read(SNAPSHOT)
-        is_due &= F.col("event_timestamp") > instant(mark)
-    merge_into_snapshot(store, log.where(is_due).withColumn("loaded_by", instant(end)))
+    mark = datetime.fromisoformat(store.notes["mark"]) if "mark" in store.notes else None
+    due = events_between(log, mark, end).where(F.col("pushed_at") <= instant(end))
+    if mark is not None and end <= mark:
+        return store.read(SNAPSHOT)
+    merge_into_snapshot(store, due.withColumn("loaded_by", instant(end)))
     store.commit(mark=end.isoformat())
     return store.read(SNAPSHOT)
 

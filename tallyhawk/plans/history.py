@@ -18,13 +18,28 @@ def merge_batches(batches: DataFrame, history_dir: str, opening_ledger: DataFram
     """
     store = TableStore(batches.sparkSession, history_dir)
     changes = latest_rows(batches.select(*BATCH), ["invoice_id"], ["batch_date"])
-    undated = F.lit(None).cast("date").alias("batch_date")
-    opening = None if opening_ledger is None else opening_ledger.select(*INVOICE, undated)
+    opening = None if opening_ledger is None else _undated(opening_ledger)
     merged = upsert(store, HISTORY, changes, ["batch_date"], opening)
     store.commit()
     return merged
 
 
+def merge_ledger_and_batches(ledger: DataFrame, batches: DataFrame, history_dir: str) -> DataFrame:
+    """Like `merge_batches`, but a history that is already stored also takes the ledger's new and corrected invoices.
+
+    A row from a batch still wins over the ledger's. If the ledger has not changed, it causes no write.
+    """
+    store = TableStore(ledger.sparkSession, history_dir)
+    if HISTORY in store:
+        upsert(store, HISTORY, _undated(ledger), ["batch_date"])
+        store.commit()
+    return merge_batches(batches, history_dir, ledger)
+
+
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The history as of the last complete merge."""
     return TableStore(spark, history_dir).read(HISTORY)
+
+
+def _undated(ledger: DataFrame) -> DataFrame:
+    return ledger.select(*INVOICE, F.lit(None).cast("date").alias("batch_date"))

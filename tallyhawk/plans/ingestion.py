@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhawk.functions.csv_syntax import header_names
 from tallyhawk.schemas import INVOICE
 from tallyhawk.session import run_together
 from tallyhawk.sources import raw_exports
+from tallyhawk.sources.deletions import remove_rows
 from tallyhawk.sources.export_files import BLOCK, IS_HEADER, Exports, number_lines
 from tallyhawk.sources.ledgers import STAGED
 from tallyhawk.sources.scratch import materialize
@@ -55,20 +57,21 @@ class StagedExports:
 def stage_exports(exports: Exports, staging_dir: str) -> StagedExports:
     """Bring a staging folder up to date with the exports. Running it again, or after a stop, stages nothing twice.
 
-    A first run reads the text once. Later, files are recognised by their checksums. If all are known nothing is parsed;
-    if files were only added, just those are; if one changed or went away, everything is staged afresh.
+    A first run reads the text once. Later, files are recognised by their checksums, and only new and corrected ones are
+    parsed. The rows of a file that was corrected or went away are taken out in the same commit, which rewrites only
+    the Parquet files that hold them.
 
     Where fields are read by position, a header that puts them in another order is an error. Where they are read by
     header, a file that lacks one is listed in `refused_files`, its records are quarantined, and the job goes on.
     """
     store = TableStore(exports.spark, staging_dir)
-    added = _added_files(store, exports) if BLOCKS in store else None
-    if added is not None and added.isEmpty():
+    if BLOCKS not in store:
+        log.info("staging all exports in %s", staging_dir)
+        _stage(store, exports.read(), by_header=exports.by_header)
+    elif not _catch_up(store, exports):
         log.info("the exports are already staged in %s", staging_dir)
-    else:
-        log.info("staging %s exports in %s", "all" if added is None else "the added", staging_dir)
-        _stage(store, exports.read(added), append=added is not None, by_header=exports.by_header)
-        store.commit(by_header=exports.by_header)
+        return StagedExports(store)
+    store.commit(by_header=exports.by_header)
     return StagedExports(store)
 
 
@@ -80,21 +83,30 @@ def quarantine_rejects(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     return rejects
 
 
-def _added_files(store: TableStore, exports: Exports) -> DataFrame | None:
-    """The files that are not staged yet, or None if a staged one has changed or gone."""
-    known = store.read(BLOCKS).groupBy("file_name").agg(F.bit_xor("checksum"))
-    current = materialize(exports.checksums())
-    return current.subtract(known) if known.subtract(current).isEmpty() else None
+def _catch_up(store: TableStore, exports: Exports) -> bool:
+    """Replace what is staged file by file, and say whether anything differed."""
+    known = store.read(BLOCKS).groupBy("file_name").agg(F.bit_xor("checksum").alias("staged"))
+    compared = known.join(exports.checksums(), "file_name", "full")
+    differing = materialize(compared.where("NOT staged <=> checksum"))
+    n_outdated, n_unstaged = differing.agg(F.count("staged"), F.count("checksum")).first()
+    log.info("%d staged files are out of date, and %d files are to be parsed", n_outdated, n_unstaged)
+    if n_outdated:
+        outdated = differing.where("staged IS NOT NULL").select("file_name")
+        tables = (name for name in (STAGED, QUARANTINE, OTHER_LINES, BLOCKS, REFUSED_FILES) if name in store)
+        run_together(store.spark, *(partial(remove_rows, store, name, outdated) for name in tables))
+    if n_unstaged:
+        _stage(store, exports.read(differing.where("checksum IS NOT NULL")), by_header=exports.by_header)
+    return bool(n_outdated or n_unstaged)
 
 
-def _stage(store: TableStore, lines: DataFrame, *, append: bool, by_header: bool) -> None:
+def _stage(store: TableStore, lines: DataFrame, *, by_header: bool) -> None:
     """Parse each line once, store it as typed columns or else as it stood, and count what was stored."""
     place = (*BLOCK, "position")
     tables = {STAGED: (*place, *INVOICE), QUARANTINE: (*place, "line", "problem"), OTHER_LINES: (*place, "line")}
     table = F.when(~F.col("is_record"), OTHER_LINES).when(F.isnull("problem"), STAGED).otherwise(QUARANTINE)
     parsed = raw_exports.parse_for_storage(lines).withColumn("table", table)
     is_staged = F.col("table") == STAGED
-    written = store.split(parsed, "table", tables, append=append)
+    written = store.split(parsed, "table", tables, append=True)
     blocks = written.groupBy(*BLOCK).agg(
         F.count("*").alias("n_lines"),
         F.count_if("is_record").alias("n_records"),
@@ -105,7 +117,7 @@ def _stage(store: TableStore, lines: DataFrame, *, append: bool, by_header: bool
     )
     run_together(
         store.spark,
-        lambda: (store.append if append else store.replace)(BLOCKS, blocks),
+        lambda: store.append(BLOCKS, blocks),
         lambda: _report_refused_files(store) if by_header else raw_exports.refuse_reordered_headers(_headers(store)),
     )
 

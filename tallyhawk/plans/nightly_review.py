@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.explanations import explain_rows, with_grounding
-from tallyhawk.operators.feature_store import check_parity
 from tallyhawk.operators.features import FULL, FeatureSet
 from tallyhawk.operators.forest import ForestParams
 from tallyhawk.operators.review import QUEUE_LENGTH, build_queue, review_load
 from tallyhawk.operators.scoring import Bundle, score_invoices
 from tallyhawk.operators.training import bundle_detector, fit_detector, training_features
-from tallyhawk.plans.feature_publishing import publish_batch_features
+from tallyhawk.plans.feature_publishing import check_served_features, publish_batch_features
 from tallyhawk.plans.training import DEFAULT_MODEL_NAME
+from tallyhawk.plans.vendor_digests import refresh_digests
 from tallyhawk.schemas import QUEUE
 from tallyhawk.session import run_together
 from tallyhawk.sources.bundles import load_bundle, publish_bundle
@@ -53,7 +53,8 @@ def score_and_export(
     """Score batches with a frozen bundle and export each one's explained queue to `review_queue`.
 
     The batches are scored once, into the `report` store. Their features are merged into `feature_store` and checked
-    against what it then serves. A rerun replaces the report and the files of its dates.
+    against what it then serves. The queued vendors' histories are summarised in `vendor_digests`, where later nights
+    find them. A rerun replaces the report and the files of its dates.
     """
     spark = batches.sparkSession
     report = TableStore(spark, f"{output_dir}/report")
@@ -61,12 +62,13 @@ def score_and_export(
 
     def export_queues() -> tuple[DataFrame, list[str]]:
         heads = materialize(build_queue(scored, queue_length, per=["batch_date"]))
-        queues = report.replace("queues", with_grounding(explain_rows(heads, history, backend)))
+        digests = refresh_digests(history, heads, f"{output_dir}/vendor_digests")
+        queues = report.replace("queues", with_grounding(explain_rows(heads, history, backend, digests)))
         return queues, write_queue_files(queues, "batch_date", EXPLAINED_QUEUE, f"{output_dir}/review_queue")
 
     def publish_features() -> DataFrame:
-        snapshot = publish_batch_features(scored, f"{output_dir}/feature_store")
-        parity = check_parity(scored, snapshot, ["batch_date", "invoice_id"])
+        publish_batch_features(scored, f"{output_dir}/feature_store")
+        parity = check_served_features(scored, f"{output_dir}/feature_store", ["batch_date", "invoice_id"])
         return report.replace("parity_failures", parity.where("NOT is_match"))
 
     (queues, files), parity_failures, load = run_together(

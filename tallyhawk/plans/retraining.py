@@ -13,7 +13,7 @@ from tallyhawk.operators.metrics import MIN_ROC_AUC
 from tallyhawk.operators.scoring import Bundle, Models
 from tallyhawk.operators.training import bundle_detector, fit_detector, training_features
 from tallyhawk.plans.evaluation import backtest_models
-from tallyhawk.plans.history import merge_batches
+from tallyhawk.plans.history import merge_ledger_and_batches
 from tallyhawk.session import run_together
 from tallyhawk.sources.bundles import load_bundle, publish_bundle
 from tallyhawk.sources.files import Folder
@@ -55,13 +55,13 @@ def challenge_live_model(
     """Fold the batches into the history, train on all but the latest nights, and compare with the newest model there.
 
     The candidate becomes the newest version in `model_dir` only if its ROC-AUC reaches both the gate and the live
-    model's. The output folder keeps the merged `history`, as `merge_batches` does, and every decision under `runs`.
+    model's. The output folder keeps the merged `history`, which later runs add to, and every decision under `runs`.
     """
     spark = history.sparkSession
     live, merged, nights = run_together(
         spark,
         lambda: load_bundle(spark, model_dir),
-        lambda: merge_batches(batches, f"{output_dir}/history", opening_ledger=history),
+        lambda: merge_ledger_and_batches(history, batches, f"{output_dir}/history"),
         lambda: batches.select("batch_date").dropna().distinct().orderBy(F.desc("batch_date")).take(held_out_nights),
     )
     is_held_out = F.col("batch_date").isin([night.batch_date for night in nights]).eqNullSafe(True)

@@ -8,7 +8,7 @@ from tallyhawk.functions.reasons import split_reasons
 from tallyhawk.operators import explanations
 from tallyhawk.operators.review import queue_head
 from tallyhawk.operators.sizing import spread_out
-from tallyhawk.operators.vendor_history import attach_vendor_history, history_of_vendors
+from tallyhawk.operators.vendor_history import attach_vendor_history
 from tallyhawk.schemas import QUEUE
 from tallyhawk.sources.chat_backends import RecordedReplies, configured_backend
 from tallyhawk.sources.scratch import materialize
@@ -25,7 +25,7 @@ def reason_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_context_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queue row's vendor history as the text that grounds its explanation."""
     queue, ledger = (read_table(spark, data_dir, name) for name in ("scored_queue", "invoices"))
-    summaries = attach_vendor_history(spread_out(queue), history_of_vendors(ledger, queue))
+    summaries = attach_vendor_history(spread_out(queue), ledger)
     return summaries.select(*ROW_KEY, vendor_context().alias("context"))
 
 

@@ -53,17 +53,19 @@ def feature_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_materialize_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after an incremental load at the end of each quarter of 2024."""
-    log, store_dir = read_table(spark, data_dir, "feature_log"), scratch_path(spark, "features")
+    store_dir = scratch_path(spark, "features")
+    log = feature_publishing.append_pushes(read_table(spark, data_dir, "feature_log"), store_dir)
     for end in QUARTER_ENDS_2024:
         feature_publishing.materialize_until(log, store_dir, end)
     return feature_publishing.read_snapshot(spark, store_dir)
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current features for each distinct request."""
+    """The current features for each distinct request, served by key from the stored snapshot."""
     requests = read_table(spark, data_dir, "feature_requests").select("request_id", "invoice_id")
-    snapshot = feature_store.current_features(read_table(spark, data_dir, "feature_log"))
-    return feature_store.look_up_features(requests, snapshot)
+    store_dir = scratch_path(spark, "features")
+    feature_publishing.upsert_snapshot(read_table(spark, data_dir, "feature_log"), store_dir)
+    return feature_publishing.serve_features(requests, store_dir)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +77,6 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the store, once the batches are published, serves each new invoice the features that scoring computes."""
     computed = add_features(read_table(spark, data_dir, "new_invoices"), read_newest_lookups(spark, data_dir))
-    snapshot = feature_publishing.publish_batch_features(computed, scratch_path(spark, "features"))
-    return feature_store.check_parity(computed, snapshot, ["batch_date", "invoice_id"])
+    store_dir = scratch_path(spark, "features")
+    feature_publishing.publish_batch_features(computed, store_dir)
+    return feature_publishing.check_served_features(computed, store_dir, ["batch_date", "invoice_id"])

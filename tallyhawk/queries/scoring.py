@@ -12,6 +12,7 @@ from tallyhawk.operators.features import add_features
 from tallyhawk.operators.feedback import rerank_by_feedback
 from tallyhawk.operators.lookups import fit_lookups
 from tallyhawk.operators.metrics import sweep_contamination
+from tallyhawk.operators.precedents import find_precedents
 from tallyhawk.operators.scoring import only_flagged, predict_vectors, score_invoices, score_with_live_model
 from tallyhawk.plans.evaluation import backtest_models, verify_saved_bundles
 from tallyhawk.plans.nightly_review import score_and_export
@@ -130,5 +131,11 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_saved_bundles(batches, models, scratch_path(spark, "models"))
 
 
+def similar_past_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flagged new invoice, the eight most similar invoices of the ledger and how reviewers judged them."""
+    batches, ledger = (read_table(spark, data_dir, name) for name in ("new_invoices", "invoices"))
+    return find_precedents(batches, ledger, read_newest_bundle(spark, data_dir))
+
+
 def _score_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return score_invoices(read_table(spark, data_dir, table), read_newest_bundle(spark, data_dir))

@@ -22,7 +22,7 @@ def _expected_length(n: str) -> str:
     return f"CASE WHEN {n} <= 2 THEN {n} - 1 ELSE 2 * (ln({n} - 1) + 0.5772156649) - 2 * ({n} - 1) / {n} END"
 
 
-def _with_scores(rows: str, vector: str = _NAMED_FEATURES) -> str:
+def with_scores(rows: str, vector: str = _NAMED_FEATURES) -> str:
     """A query of the rows, each scored by the model in its `model_version`."""
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED (
@@ -47,7 +47,7 @@ def _with_scores(rows: str, vector: str = _NAMED_FEATURES) -> str:
 
 def scored_invoices(table: str, version: str) -> str:
     rows = f"SELECT *, {version} AS model_version FROM {table}"
-    return _with_scores(with_features(rows, "FROM model_vendor_counts", "FROM model_categories", "model_version,"))
+    return with_scores(with_features(rows, "FROM model_vendor_counts", "FROM model_categories", "model_version,"))
 
 
 SCORED_BATCHES = scored_invoices("new_invoices", NEWEST_VERSION)
@@ -81,7 +81,7 @@ FROM (SELECT *, {_NAMED_FEATURES} AS actual, generate_subscripts(feature_columns
 
 SCORE_ATTRIBUTION = f"""
 SELECT batch_date, invoice_id, feature, value, typical_value, actual_score - raw_score AS contribution
-FROM ({_with_scores(_FLAGGED_WITH_ONE_TYPICAL_FEATURE, "variant")})
+FROM ({with_scores(_FLAGGED_WITH_ONE_TYPICAL_FEATURE, "variant")})
 """
 
 REVIEW_QUEUE = f"""
@@ -128,7 +128,7 @@ WITH checked AS (
                               WHEN len(feature_values) = len(feature_columns) THEN 'ok' ELSE 'bad_width' END AS status
     FROM inference_requests r LEFT JOIN model_versions USING (model_version))
 SELECT request_id, checked.status, anomaly_score, CASE is_flagged WHEN 1 THEN -1 WHEN 0 THEN 1 END AS prediction
-FROM checked LEFT JOIN ({_with_scores("FROM checked WHERE status = 'ok'", "feature_values")}) USING (request_id)
+FROM checked LEFT JOIN ({with_scores("FROM checked WHERE status = 'ok'", "feature_values")}) USING (request_id)
 """
 
 DECISION_AUDIT_REPLAY = f"""
@@ -136,7 +136,7 @@ WITH seen AS (
     SELECT *, (SELECT max(model_version) FROM model_versions WHERE published_at <= requested_at) AS model_version
     FROM ({requests_with_valid_rows("pushed_at <= requested_at")}))
 SELECT request_id, seen.model_version, seen.event_timestamp, seen.pushed_at, anomaly_score, is_flagged
-FROM seen LEFT JOIN ({_with_scores("FROM seen WHERE pushed_at IS NOT NULL")}) USING (request_id)
+FROM seen LEFT JOIN ({with_scores("FROM seen WHERE pushed_at IS NOT NULL")}) USING (request_id)
 """
 
 CONTAMINATION_SWEEP = f"""

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.operators.feature_store import serving_view
-from tallyhawk.plans.feature_publishing import read_snapshot
+from tallyhawk.plans.feature_publishing import read_snapshot, upsert_snapshot
 from tallyhawk.schemas import TABLES
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.scratch import scratch_path
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.tables import read_table
+from tallyhawk.streaming.decisions import answer_requests, read_decisions
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups, refresh_snapshot
 from tallyhawk.streaming.landing import read_landing, replay
@@ -55,6 +56,14 @@ def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.unionByName(categories, allowMissingColumns=True)
 
 
+def predict_by_invoice_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision log after all requests were answered from the stored features, with what each answer rested on."""
+    store_dir = scratch_path(spark, "features")
+    upsert_snapshot(read_table(spark, data_dir, "feature_log"), store_dir)
+    job = partial(answer_requests, feature_store_dir=store_dir, bundle=read_newest_bundle(spark, data_dir))
+    return read_decisions(spark, _backfill(spark, data_dir, "feature_requests", "requested_at", job))
+
+
 def _backfill(
     spark: SparkSession, data_dir: str, table: str, arrival: str, job: Callable[[DataFrame, str], None]
 ) -> str:

@@ -2,7 +2,8 @@
 
 from tallyhawk.queries.duplicates_sql import LIKE_BILLS
 from tallyhawk.queries.feature_store_sql import CURRENT_ROWS, SERVED_LIST
-from tallyhawk.queries.scoring_sql import REASON, SCORED_BATCHES
+from tallyhawk.queries.features_sql import NEWEST_VERSION
+from tallyhawk.queries.scoring_sql import REASON, SCORED_BATCHES, with_scores
 
 SCORE_NEW_BATCHES = f"""
 SELECT batch_date, invoice_id, vendor, amount_czk, issued_on, anomaly_score, is_flagged, {REASON}
@@ -35,3 +36,16 @@ SELECT 'category', category, count(*), coalesce(avg(amount_czk), 1),
        coalesce(stddev_samp(amount_czk) * (count(DISTINCT amount_czk) > 1)::INT, 1)
 FROM counted WHERE category IS NOT NULL GROUP BY category
 """
+
+_SERVED_TO_NEWEST_MODEL = f"""
+SELECT invoice_id, event_timestamp, pushed_at, {NEWEST_VERSION} AS model_version,
+       COLUMNS(* EXCLUDE (invoice_id, event_timestamp, pushed_at))::DOUBLE
+FROM (SELECT invoice_id, event_timestamp, pushed_at, {SERVED_LIST} {CURRENT_ROWS})
+"""
+
+PREDICT_BY_INVOICE_ID = f"""
+SELECT request_id, invoice_id, pushed_at IS NOT NULL AS found, {NEWEST_VERSION} AS model_version,
+       event_timestamp, pushed_at, anomaly_score, 1 - 2 * is_flagged AS prediction
+FROM (SELECT DISTINCT request_id, invoice_id FROM feature_requests)
+LEFT JOIN ({with_scores(_SERVED_TO_NEWEST_MODEL)}) USING (invoice_id)
+"""

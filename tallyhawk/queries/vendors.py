@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.operators import vendor_history
+from tallyhawk.operators.lookalikes import match_new_vendors
 from tallyhawk.sources.tables import read_table
 
 
@@ -19,7 +20,7 @@ def vendor_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_history_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new invoice with the profile of its vendor's other invoices in the ledger."""
     batches, ledger = (read_table(spark, data_dir, name) for name in ("new_invoices", "invoices"))
-    summaries = vendor_history.attach_vendor_history(batches, vendor_history.history_of_vendors(ledger, batches))
+    summaries = vendor_history.attach_vendor_history(batches, ledger)
     return summaries.select("batch_date", "invoice_id", *vendor_history.SUMMARY_COLUMNS)
 
 
@@ -43,3 +44,8 @@ def new_vendor_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_first_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors whose very first invoice was above 100,000."""
     return vendor_history.find_high_first_invoices(read_table(spark, data_dir, "invoices"))
+
+
+def lookalike_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor that is new in the batches, with the known one that is at most two typing errors away, if any."""
+    return match_new_vendors(*(read_table(spark, data_dir, name) for name in ("new_invoices", "invoices")))

@@ -47,11 +47,13 @@ class Exports(Protocol):
 class ExportFolder:
     """A CSV file, a folder of them or a glob. Files are told by size and time, so known ones are not even opened.
 
-    A file's name is its path below the folder, or below the part of the glob before the first wildcard.
+    A file's name is its path below the folder, or below the part of the glob before the first wildcard. With
+    `with_days`, each line also has the day that its file was `written_on`.
     """
 
     spark: SparkSession
     path: str
+    with_days: bool = False
     by_header: ClassVar[bool] = False
 
     def checksums(self) -> DataFrame:
@@ -59,15 +61,16 @@ class ExportFolder:
         return self._listing().select("file_name", "checksum")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
-        """Of the other files, those older than all that are named are not opened."""
+        """Of the other files, those older or newer than all that are named are not opened, and none is parsed."""
         return self.read_raw(files).withColumn("line", without_carriage_return())
 
     def read_raw(self, files: DataFrame | None = None) -> DataFrame:
         """Like `read`, but a line that ends in CRLF keeps its carriage return."""
         text = self.spark.read.text(self.path, lineSep="\n")
         if files is not None:
-            (oldest,) = self._listing().join(files, "file_name", "left_semi").agg(F.min("modified_at")).first()
-            text = text.where(F.expr(_MODIFIED_AT) >= oldest)
+            named = self._listing().join(files, "file_name", "left_semi")
+            oldest, newest = named.agg(F.min("modified_at"), F.max("modified_at")).first()
+            text = text.where(F.expr(_MODIFIED_AT).between(oldest, newest))
         return _only_of(self._placed(text), files)
 
     def stream(self) -> DataFrame:
@@ -82,6 +85,7 @@ class ExportFolder:
             _position_in_run(F.xxhash64("_metadata.file_path", "_metadata.file_block_start")).alias("position"),
             F.col("value").alias("line"),
             F.expr(_FILE_CHECKSUM).alias("stamp"),
+            *([F.to_date("_metadata.file_modification_time").alias("written_on")] if self.with_days else []),
         )
         return lines.withColumn("stamp", F.expr(f"if({IS_HEADER}, stamp, 0)"))
 

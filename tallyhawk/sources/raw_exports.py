@@ -109,10 +109,15 @@ def is_standard_header() -> Column:
     return F.array_join(header_names(), ",").isin(",".join(INVOICE), ",".join(INVOICE_FIELDS))
 
 
-def refuse_reordered_headers(headers: DataFrame) -> None:
-    """Raise `ValueError` if a header `line` has an invoice column where reading by position would not find it."""
+def is_reordered_header() -> Column:
+    """Whether a `line` names an invoice column where reading by position would not find it."""
     is_misplaced = (~F.array_position(header_names(), name).isin(0, place) for place, name in enumerate(INVOICE, 1))
-    _refuse_headers(headers, F.greatest(*is_misplaced))
+    return F.greatest(*is_misplaced)
+
+
+def refuse_reordered_headers(headers: DataFrame) -> None:
+    """Raise `ValueError` if any of some files' first lines `is_reordered_header`."""
+    _refuse_headers(headers, is_reordered_header())
 
 
 def _refuse_headers(headers: DataFrame, is_wrong: Column) -> None:

@@ -9,8 +9,9 @@ Superseded folders are left for the storage's retention policy: nothing is delet
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from pathlib import PurePosixPath
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from tallyhawk.sources.files import Folder
 
 MANIFESTS = "manifests"
 DATA = "data"
-BUCKET_KEY = "invoice_id"
+# Spark finds the partitions of several writes together only if the writes' folders are named like partitions too.
+_WRITE = "write="
 
 
 class TableStore:
@@ -40,39 +42,44 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def schema(self, name: str) -> StructType:
+        """A table's columns."""
+        return StructType.fromJson(self._entry(name)["schema"])
+
+    def layout(self, name: str) -> dict[str, Any]:
+        """What a table's writer has recorded of how the rows are divided among its folders, if anything."""
+        return self._tables.get(name, {}).get("layout", {})
+
+    def data_path(self, folder: str = "") -> str:
+        """The full path of one of the store's folders."""
+        return self._folder.child(f"{DATA}/{folder}")
+
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table, for tools that read plain Parquet."""
-        if name not in self._tables:
-            raise FileNotFoundError(f"no table {name!r} in {self._folder.path}")
-        return [self._folder.child(f"{DATA}/{folder}") for folder in self._tables[name]["folders"]]
+        """The folders, or single files, that hold a table, for tools that read plain Parquet."""
+        return [self.data_path(folder) for folder in self._entry(name)["folders"]]
 
     def superseded_paths(self) -> list[str]:
-        """The folders that earlier commits or stopped jobs left behind, for a retention job to remove."""
-        in_use = {folder.partition("/")[0] for table in self._tables.values() for folder in table["folders"]}
-        finished = {folder for folder in self._folder.sizes(DATA) if int(folder.partition("-")[0]) <= self.version}
-        return [self._folder.child(f"{DATA}/{folder}") for folder in sorted(finished - in_use)]
-
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. They stay readable after later commits."""
-        paths = self.paths(name)
-        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
-
-    def n_buckets(self, name: str) -> int | None:
-        """The number of a table's buckets, or None if it is not there or has none."""
-        return self._tables.get(name, {}).get("n_buckets")
-
-    def read_bucketed(self, name: str) -> DataFrame:
-        """Like `read`, for a join on `BUCKET_KEY`: if the table has buckets, Spark is told, and does not shuffle it."""
-        if self.n_buckets(name) is None:
-            return self.read(name)
-        location = Folder(self.spark, *self.paths(name)).uri.replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_entry() as entry:
-            self.spark.sql(
-                f"""CREATE TABLE {entry} ({StructType.fromJson(self._tables[name]["schema"]).toDDL()}) USING parquet
-                CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {self.n_buckets(name)} BUCKETS
-                LOCATION '{location}'"""
-            )
-            return self.spark.table(entry)
+        """The folders and files that earlier commits or stopped jobs left behind, for a retention job to remove."""
+        in_use = {folder for table in self._tables.values() for folder in table["folders"]}
+        partly_used = {str(parent) for folder in in_use for parent in PurePosixPath(folder).parents}
+
+        def unused(entry: str) -> Iterator[str]:
+            if entry in partly_used:
+                for child in self._folder.sizes(f"{DATA}/{entry}"):
+                    yield from unused(f"{entry}/{child}")
+            elif entry not in in_use:
+                yield self.data_path(entry)
+
+        versions = {folder: int(folder.removeprefix(_WRITE).partition("-")[0]) for folder in self._folder.sizes(DATA)}
+        return sorted(path for folder in versions if versions[folder] <= self.version for path in unused(folder))
+
+    def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its folders. They stay readable after later commits."""
+        schema, paths = self.schema(name), self.paths(name) if folders is None else list(map(self.data_path, folders))
+        reader = self.spark.read.schema(schema)
+        if paths and "partitioned_by" in self.layout(name):
+            return reader.option("basePath", self.data_path()).parquet(*paths).select(schema.names)
+        return reader.parquet(*paths)
 
     def get(self, name: str) -> DataFrame | None:
         """A table's rows, or None if there is no such table."""
@@ -82,26 +89,25 @@ class TableStore:
         """Write rows in place of a table and return the table as written."""
         return self._write(name, rows, append=False)
 
-    def replace_bucketed(self, name: str, rows: DataFrame, n_buckets: int) -> DataFrame:
-        """Like `replace`, in sorted buckets of `BUCKET_KEY`. Rows that are partitioned alike give one file each."""
-        folder = self._new_folder(name)
-        writer = rows.write.bucketBy(n_buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
-        with self._catalog_entry() as entry:
-            writer.saveAsTable(entry, format="parquet", path=f"{self._folder.uri}/{DATA}/{folder}")
-        self._register(name, rows.schema.toNullable(), [folder], append=False)
-        self._tables[name]["n_buckets"] = n_buckets
-        return self.read(name)
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in addition to a table and return the whole table."""
         return self._write(name, rows, append=True)
 
     def append_part(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `append`, but return only these rows as written, without listing the table's earlier folders."""
-        folder = self._new_folder(name)
-        rows.write.parquet(self._folder.child(f"{DATA}/{folder}"))
+        folder = self.new_folder(name)
+        rows.write.parquet(self.data_path(folder))
         self._register(name, rows.schema, [folder], append=True)
-        return self.spark.read.schema(rows.schema).parquet(self._folder.child(f"{DATA}/{folder}"))
+        return self.spark.read.schema(rows.schema).parquet(self.data_path(folder))
+
+    def append_partitioned(self, name: str, rows: DataFrame, by: str) -> DataFrame:
+        """Like `append`, with a subfolder for each value of a column, so that a filter on it opens no others."""
+        folder = _WRITE + self.new_folder(name)
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(self.data_path(folder))
+        written = [folder] if self._folder.sizes(f"{DATA}/{folder}") else []
+        kept = self._tables.get(name, {}).get("folders", [])
+        self.define(name, rows.schema, [*kept, *written], {"partitioned_by": by})
+        return self.read(name)
 
     def split(
         self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], *, append: bool = False
@@ -110,17 +116,34 @@ class TableStore:
 
         Column `by` names each row's table, and `tables` lists their columns.
         """
-        folder = self._new_folder("-".join(tables))
-        rows.write.partitionBy(by).parquet(self._folder.child(f"{DATA}/{folder}"))
+        folder = self.new_folder("-".join(tables))
+        rows.write.partitionBy(by).parquet(self.data_path(folder))
         partitions = self._folder.sizes(f"{DATA}/{folder}")
         for name, columns in tables.items():
             written = [f"{folder}/{by}={name}"] if f"{by}={name}" in partitions else []
             self._register(name, rows.select(*columns).schema, written, append)
-        return self.spark.read.schema(rows.schema).parquet(self._folder.child(f"{DATA}/{folder}"))
+        return self.spark.read.schema(rows.schema).parquet(self.data_path(folder))
+
+    def take_out_files(self, name: str, file_names: Collection[str]) -> DataFrame:
+        """Stop counting some Parquet files as part of a table, and return their rows. The files themselves stay."""
+        files = [uri.rpartition(f"/{DATA}/")[2] for uri in self.read(name).inputFiles()]
+        taken = {file for file in files if basename(file) in file_names}
+        opened = set(map(dirname, taken))
+        kept = {*self._entry(name)["folders"], *(file for file in files if dirname(file) in opened)} - opened - taken
+        self.define(name, self.schema(name), sorted(kept))
+        return self.read(name, sorted(taken))
+
+    def new_folder(self, name: str) -> str:
+        """A folder name for the next commit that nothing else uses."""
+        return f"{self.version + 1:06d}-{name}-{uuid.uuid4().hex[:12]}"
+
+    def define(self, name: str, schema: StructType, folders: Sequence[str], layout: Mapping | None = None) -> None:
+        """Make written folders a table, in place of any of that name."""
+        self._tables[name] = {"schema": schema.jsonValue(), "folders": list(folders), "layout": layout or {}}
 
     def compact(self) -> None:
         """Rewrite each table that appends have spread over several folders as one, and commit. No row changes."""
-        scattered = [name for name, table in self._tables.items() if len(table["folders"]) > 1]
+        scattered = [name for name, table in self._tables.items() if table["folders"][1:] and not self.layout(name)]
         for name in scattered:
             self.replace(name, self.read(name))
         if scattered:
@@ -137,26 +160,19 @@ class TableStore:
         self.notes = notes
 
     def _write(self, name: str, rows: DataFrame, append: bool) -> DataFrame:
-        folder = self._new_folder(name)
-        rows.write.parquet(self._folder.child(f"{DATA}/{folder}"))
+        folder = self.new_folder(name)
+        rows.write.parquet(self.data_path(folder))
         self._register(name, rows.schema, [folder], append)
         return self.read(name)
 
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """A name for a short-lived external table, since only a catalog can describe buckets. Its files outlast it."""
-        entry = f"tallyhawk_{uuid.uuid4().hex}"
-        try:
-            yield entry
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-
-    def _new_folder(self, name: str) -> str:
-        return f"{self.version + 1:06d}-{name}-{uuid.uuid4().hex[:12]}"
+    def _entry(self, name: str) -> dict[str, Any]:
+        if name not in self._tables:
+            raise FileNotFoundError(f"no table {name!r} in {self._folder.path}")
+        return self._tables[name]
 
     def _register(self, name: str, schema: StructType, folders: list[str], append: bool) -> None:
         kept = self._tables[name]["folders"] if append and name in self else []
-        self._tables[name] = {"schema": schema.jsonValue(), "folders": [*kept, *folders]}
+        self.define(name, schema, [*kept, *folders])
 
 
 def _manifest_name(version: int) -> str:

@@ -1,49 +1,157 @@
-"""Stored tables with one row per invoice, into which batches are merged when they are written.
+"""Merging batches into a `KeyedTable` when they are written, so that reading stays a plain scan.
 
-Such a table is kept in sorted buckets of `invoice_id`. A merge shuffles only the batch, streams each stored bucket past
-it and writes the table anew, so reading is always a plain scan of the committed files.
+What a merge writes follows the batch, not the table. In each range of keys:
+
+- if nothing changes, because no key of the batch falls there or its rows lose or are known, nothing is written;
+- if keys are only added, they become one more file;
+- if a stored row is replaced, the range is written anew, without being shuffled;
+- if the range has grown too large or has too many files, it is cut anew.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhawk.operators.merging import merge_latest
-from tallyhawk.operators.sizing import MIN_BYTES_PER_TASK, estimated_bytes
-from tallyhawk.sources.store import BUCKET_KEY, TableStore
+from tallyhawk.operators.merging import replaces_stored, side_by_side
+from tallyhawk.operators.ordering import latest_rows
+from tallyhawk.operators.sizing import computed_once
+from tallyhawk.session import rows_per_task
+from tallyhawk.sources.key_ranges import RANGE, KeyedTable, KeyRange, is_in
+from tallyhawk.sources.store import TableStore
 
-# A table whose buckets have grown past the larger size is dealt out again, into buckets of the smaller.
-BUCKET_BYTES = 128 * 2**20
-MAX_BUCKET_BYTES = 1024 * 2**20
-# The store's note of the columns that decide, for each upserted table, which row of an invoice wins.
+# A new range has `rows_per_task` rows, or more if the table would need over this many ranges.
+MAX_NEW_RANGES = 4_096
+MAX_FILES_PER_RANGE = 8
+SAMPLES_PER_RANGE = 32
+# A table with this many times fewer buckets than both its ranges and the session's partitions is dealt out again.
+BUCKET_SHORTAGE = 4
+# The store's note of the columns that decide, for each upserted table, which row of a key wins.
 RECENCY_NOTE = "recency"
 
 
 def upsert(
-    store: TableStore, name: str, changes: DataFrame, recency: Sequence[str], opening: DataFrame | None = None
+    store: TableStore,
+    name: str,
+    changes: DataFrame,
+    recency: Sequence[str],
+    opening: DataFrame | None = None,
+    *,
+    key: str = "invoice_id",
 ) -> DataFrame:
-    """Merge changes with one row per invoice into a table, as in `merge_latest`, and return it as written.
+    """Merge changes with one row per key, never null, into a table, and return it as written.
+
+    For each key the whole row that is greatest in the `recency` columns stays, null being the least. A change that is
+    as recent as the stored row replaces it, so a corrected rerun takes effect. A column that only one side has is null
+    in the other's rows. While nothing is stored, the table is its `opening` rows.
 
-    It takes effect when the caller commits the store. While nothing is stored, the table is its `opening` rows.
+    It takes effect when the caller commits the store.
     """
     established = store.notes.setdefault(RECENCY_NOTE, {}).setdefault(name, list(recency))
     if established != list(recency):
         raise ValueError(f"the rows of {name} are ordered by {established}, not by {list(recency)}")
-    stored = store.read_bucketed(name) if name in store else opening
-    n_buckets = _bucket_count(changes if stored is None else stored, store.n_buckets(name))
-    rows = changes.repartition(n_buckets, BUCKET_KEY)
-    if stored is not None:
-        in_buckets = stored if n_buckets == store.n_buckets(name) else stored.repartition(n_buckets, BUCKET_KEY)
-        rows = merge_latest(in_buckets, rows, recency)
-    return store.replace_bucketed(name, rows, n_buckets)
-
-
-def _bucket_count(rows: DataFrame, current: int | None) -> int:
-    """Rows that are not stored yet have only an estimated size, so the session's partition count limits theirs."""
-    n_bytes, settings = estimated_bytes(rows), rows.sparkSession.conf
-    if current is None:
-        wanted = min(n_bytes // MIN_BYTES_PER_TASK + 1, int(settings.get("spark.sql.shuffle.partitions")))
+    table, changes = KeyedTable(store, name, key), computed_once(changes)
+    stored = store.read(name, [] if table.ranges else None) if name in store else opening
+    fields = {field.name: field for rows in (stored, changes) if rows is not None for field in rows.schema}
+    if table.ranges:
+        ranges = _merge(table, changes, recency)
     else:
-        wanted = current if n_bytes <= current * MAX_BUCKET_BYTES else math.ceil(n_bytes / BUCKET_BYTES)
-    return min(wanted, int(settings.get("spark.sql.sources.bucketing.maxBuckets")))
+        rows = _stacked(stored, changes)
+        n_rows = rows.count()
+        ranges = _cut_anew(table, [KeyRange(0, None, n_rows)], rows, recency, _range_rows(table, n_rows))
+    table.define(StructType(list(fields.values())).toNullable(), ranges)
+    return store.read(name)
+
+
+def _merge(table: KeyedTable, changes: DataFrame, recency: Sequence[str]) -> list[KeyRange]:
+    """All ranges of a table that has some, after the changes."""
+    arrivals = {each.number: n_rows for each, n_rows in table.count_by_range(changes)}
+    range_rows = _range_rows(table, sum(each.n_rows for each in table.ranges) + sum(arrivals.values()))
+    lacks_buckets = min(len(table.ranges), table.n_session_partitions) >= BUCKET_SHORTAGE * table.n_buckets
+    if lacks_buckets:
+        table.n_buckets = table.n_session_partitions
+
+    untouched, roomy, crowded = [], [], []
+    for each in table.ranges:
+        n_rows = each.n_rows + arrivals.get(each.number, 0)
+        if not (each.number in arrivals or lacks_buckets):
+            untouched.append(each)
+        elif lacks_buckets or n_rows > 2 * range_rows or len(each.folders) >= MAX_FILES_PER_RANGE:
+            crowded.append(replace(each, n_rows=n_rows))
+        else:
+            roomy.append(each)
+    if roomy:
+        roomy = _merge_in_place(table, roomy, changes, recency)
+    if crowded:
+        arriving = table.place(changes, table.ranges).where(is_in(crowded)).drop(RANGE)
+        crowded = _cut_anew(table, crowded, _stacked(table.scan(crowded), arriving), recency, range_rows)
+    return untouched + roomy + crowded
+
+
+def _merge_in_place(
+    table: KeyedTable, ranges: Sequence[KeyRange], changes: DataFrame, recency: Sequence[str]
+) -> list[KeyRange]:
+    """First see what the changes do to each range, and then write no more than that calls for."""
+    arriving, keys = table.sent_to_files(changes), [RANGE, table.key]
+    is_added, wins = F.isnull("old"), replaces_stored(recency)
+    with table.in_place(ranges) as stored:
+        met = side_by_side(stored, arriving.where(is_in(ranges)), keys, "right").groupBy(RANGE)
+        effects = met.agg(F.count_if(is_added), F.count_if(wins & (F.col("old") != F.col("new")))).collect()
+        n_added = {number: added for number, added, replaced in effects if added or replaced}
+        with_replacements = {number for number, _, replaced in effects if replaced}
+        if not n_added:
+            return list(ranges)
+        is_changed = is_in([each for each in ranges if each.number in n_added])
+        is_rewritten = is_in([each for each in ranges if each.number in with_replacements])
+        both = side_by_side(stored.where(is_changed), arriving.where(is_changed), keys, "full")
+        winner = F.when(wins, F.col("new")).otherwise(F.col("old")).alias("row")
+        written = table.write(both.where(is_added | is_rewritten).select(winner).select("row.*"))
+
+    def updated(each: KeyRange) -> KeyRange:
+        kept = [] if each.number in with_replacements else each.folders
+        return replace(each, n_rows=each.n_rows + n_added[each.number], folders=[*kept, written[each.number]])
+
+    return [updated(each) if each.number in written else each for each in ranges]
+
+
+def _cut_anew(
+    table: KeyedTable, ranges: Sequence[KeyRange], rows: DataFrame, recency: Sequence[str], range_rows: int
+) -> list[KeyRange]:
+    """Write the `_stacked` rows of some ranges as ranges of about `range_rows`, so no task gets a crowded one whole."""
+    is_oversized = any(each.n_rows > 1.5 * range_rows for each in ranges)
+    pieces = _split(table, ranges, rows, range_rows) if is_oversized else ranges
+    placed = table.place(rows, pieces).repartition(2 * len(pieces) - 1, RANGE)
+    if "_is_change" in rows.columns:
+        placed = latest_rows(placed, [RANGE, table.key], [*recency, "_is_change"]).drop("_is_change")
+    written = table.write(placed)
+    return [replace(each, folders=[written[each.number]]) for each in pieces if each.number in written]
+
+
+def _split(table: KeyedTable, ranges: Sequence[KeyRange], rows: DataFrame, range_rows: int) -> list[KeyRange]:
+    """Cut each range evenly, going by `SAMPLES_PER_RANGE` keys for each piece. Keys are sampled by their hash."""
+    stride, key = math.ceil(range_rows / SAMPLES_PER_RANGE), F.col(table.key)
+    is_sampled = (F.pmod(F.xxhash64(key), F.lit(stride)) == 0) & F.is_valid_utf8(key.cast("string"))
+    by_range = table.place(rows.select(key).where(is_sampled), ranges).groupBy(RANGE)
+    samples = dict(by_range.agg(F.sort_array(F.collect_set(key))).collect())
+    numbers, pieces = count(max(each.number for each in (*table.ranges, *ranges)) + 1), []
+    for each in ranges:
+        sample = samples.get(each.number, [])
+        n_pieces = max(round(len(sample) * stride / range_rows), 1)
+        for start, stop in pairwise(len(sample) * i // n_pieces for i in range(n_pieces + 1)):
+            pieces.append(KeyRange(next(numbers), sample[start] if start else each.first_key, (stop - start) * stride))
+    return pieces
+
+
+def _stacked(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """The changes and any stored rows in one table, told apart by `_is_change` if there are both."""
+    if stored is None:
+        return changes
+    return stored.unionByName(changes.withColumn("_is_change", F.lit(True)), allowMissingColumns=True)
+
+
+def _range_rows(table: KeyedTable, n_rows: int) -> int:
+    return max(rows_per_task(table.store.spark), math.ceil(n_rows / MAX_NEW_RANGES))

@@ -4,21 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.reasons import reason_text
-from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.scoring import Bundle, score_invoices
 from tallyhawk.schemas import QUEUE, Schema, ddl
-from tallyhawk.session import run_together
-from tallyhawk.sources import raw_exports
-from tallyhawk.sources.export_files import IS_HEADER, ExportFolder, count_lines, number_lines
-from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
-from tallyhawk.streaming.landing import update_store
+from tallyhawk.streaming.csv_landing import QUARANTINE, REFUSED_FILES, CsvLanding, Delivery
 
-_PLACE: Schema = {"file_name": "string", "line_no": "bigint"}
+_FILE: Schema = {"file_name": "string"}
 OUTPUTS: dict[str, Schema] = {
-    "scores": {**_PLACE, **QUEUE, "is_flagged": "int"},
-    "quarantine": {**_PLACE, "line": "string", "problem": "string"},
-    "files": {"file_name": "string", "n_scored": "bigint", "n_flagged": "bigint", "n_rejected": "bigint"},
+    "scores": {**_FILE, "line_no": "bigint", **QUEUE, "is_flagged": "int"},
+    "files": {**_FILE, "n_scored": "bigint", "n_flagged": "bigint", "n_rejected": "bigint"},
+    QUARANTINE: {**_FILE, "line_no": "bigint", "line": "string", "problem": "string"},
+    REFUSED_FILES: {**_FILE, "problem": "string", "header": "string", "n_records": "bigint", "checksum": "bigint"},
 }
 
 
@@ -26,44 +22,20 @@ def score_landed_csv(spark: SparkSession, landing_dir: str, output_dir: str, bun
     """Score every readable record of the files that are waiting, exactly once, and then stop.
 
     The output store gains their `scores`, the unreadable records in `quarantine`, and a row of counts in `files`, all
-    in one commit. Repeated records and ids are all scored. Fields are read by position, so a header in another order
-    stops the job before it commits, until that file is mended.
+    in one commit. Repeated records and ids are all scored. A file whose header has the fields in another order is
+    listed in `refused_files` instead, until it is mended.
     """
 
-    def update(store: TableStore, lines: DataFrame) -> None:
-        parsed = materialize(raw_exports.parse_for_storage(_of_new_files(lines, store)))
-        records = number_lines(parsed, materialize(count_lines(parsed))).where("is_record")
-        scored = score_invoices(raw_exports.accepted_records(records), bundle).withColumn("reason", reason_text())
-        scores, *_ = run_together(
-            store.spark,
-            lambda: store.append_part("scores", scored.select(*OUTPUTS["scores"])),
-            lambda: store.append_part("quarantine", raw_exports.rejected_records(records)),
-            lambda: raw_exports.refuse_reordered_headers(parsed.where(IS_HEADER)),
-        )
-        store.append_part("files", _count_per_file(parsed, scores))
+    def update(store: TableStore, delivery: Delivery) -> None:
+        scored = score_invoices(delivery.invoices, bundle).withColumn("reason", reason_text())
+        by_file = store.append_part("scores", scored.select(*OUTPUTS["scores"])).groupBy("file_name")
+        counts = by_file.agg(F.count("*").alias("n_scored"), F.sum("is_flagged").alias("n_flagged"))
+        store.append_part("files", delivery.files.join(counts, "file_name", "left").fillna(0).select(*OUTPUTS["files"]))
 
-    update_store(ExportFolder(spark, landing_dir).stream(), output_dir, update)
+    CsvLanding(spark, landing_dir, any_header=True).feed(output_dir, update)
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """One of the `OUTPUTS` as last committed. It is empty until the first file has landed."""
+    """One of the `OUTPUTS` as last committed. It is empty until it has had a row."""
     store = TableStore(spark, output_dir)
     return store.read(name) if name in store else spark.createDataFrame([], ddl(OUTPUTS[name]))
-
-
-def _of_new_files(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Scored files come again only if the stream's progress folder was lost."""
-    if "files" not in store:
-        return lines
-    known = store.read("files").select("file_name", "n_scored")
-    return join_lookup(lines, known, ["file_name"], row_id="position").where("n_scored IS NULL").drop("n_scored")
-
-
-def _count_per_file(parsed: DataFrame, scores: DataFrame) -> DataFrame:
-    unscored = parsed.where("NOT is_record OR problem IS NOT NULL").selectExpr("file_name", "is_record AS is_rejected")
-    every_line = scores.select("file_name", "is_flagged").unionByName(unscored, allowMissingColumns=True)
-    return every_line.groupBy("file_name").agg(
-        F.count("is_flagged").alias("n_scored"),
-        F.count_if(F.col("is_flagged") == 1).alias("n_flagged"),
-        F.count_if("is_rejected").alias("n_rejected"),
-    )

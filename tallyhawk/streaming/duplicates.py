@@ -8,10 +8,10 @@ from tallyhawk.operators.joins import join_lookup
 from tallyhawk.session import run_together
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
-from tallyhawk.streaming.landing import update_store
+from tallyhawk.streaming.csv_landing import Arrivals, take_in_batches
 
 
-def alert_on_duplicates(batches: DataFrame, store_dir: str, window_days: int = WINDOW_DAYS) -> None:
+def alert_on_duplicates(batches: Arrivals, store_dir: str, window_days: int = WINDOW_DAYS) -> None:
     """Compare the waiting invoices with each other and with all earlier ones, and append new pairs to `alerts`.
 
     A pair of ids is reported once, however many of their versions match, and a correction withdraws no alert.
@@ -29,7 +29,7 @@ def alert_on_duplicates(batches: DataFrame, store_dir: str, window_days: int = W
             lambda: store.append("bills", bills.withColumn("month", _month(0))),
         )
 
-    update_store(batches, store_dir, update)
+    take_in_batches(batches, store_dir, update)
 
 
 def _not_among(alerts: DataFrame, past_alerts: DataFrame) -> DataFrame:

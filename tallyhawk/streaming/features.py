@@ -7,9 +7,11 @@ from tallyhawk.operators.lookups import Lookups, amount_moments, count_vendors
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.plans.feature_publishing import merge_into_snapshot
 from tallyhawk.session import run_together
+from tallyhawk.sources.key_ranges import KeyedTable
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import upsert
+from tallyhawk.streaming.csv_landing import Arrivals, take_in_batches
 from tallyhawk.streaming.landing import update_store
 
 
@@ -18,7 +20,7 @@ def refresh_snapshot(pushes: DataFrame, store_dir: str) -> None:
     update_store(pushes, store_dir, merge_into_snapshot)
 
 
-def refresh_lookups(batches: DataFrame, store_dir: str, history: DataFrame) -> None:
+def refresh_lookups(batches: Arrivals, store_dir: str, history: DataFrame) -> None:
     """Add the waiting batches to stored vendor counts and category moments, which start from the history.
 
     Only an id's first arrival counts. Old invoices are never aggregated again; only their ids are consulted.
@@ -29,12 +31,11 @@ def refresh_lookups(batches: DataFrame, store_dir: str, history: DataFrame) -> N
         opening.commit()
 
     def update(store: TableStore, rows: DataFrame) -> None:
-        first_arrivals = top_rows(rows, ["invoice_id"], ["batch_date"], 1)
-        in_buckets = first_arrivals.repartition(store.n_buckets("counted_ids"), "invoice_id")
-        unseen = in_buckets.join(store.read_bucketed("counted_ids"), "invoice_id", "left_anti")
+        counted = KeyedTable(store, "counted_ids").rows_for(rows)
+        unseen = top_rows(rows, ["invoice_id"], ["batch_date"], 1).join(counted, "invoice_id", "left_anti")
         _count_in(store, materialize(unseen.select("invoice_id", "vendor", "category", "amount_czk")))
 
-    update_store(batches, store_dir, update)
+    take_in_batches(batches, store_dir, update)
 
 
 def read_refreshed_lookups(spark: SparkSession, store_dir: str) -> Lookups:

@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tallyhawk.functions.csv_syntax import header_names, without_carriage_return
-from tallyhawk.schemas import INVOICE, Schema, ddl
+from tallyhawk.schemas import Schema, ddl
 from tallyhawk.sources.files import Folder
-from tallyhawk.sources.ledgers import date_in_file_name
-from tallyhawk.sources.raw_exports import is_standard_header, parse_lines
 from tallyhawk.sources.scratch import scratch_scope
 from tallyhawk.sources.store import TableStore
 
@@ -20,6 +17,8 @@ log = logging.getLogger(__name__)
 
 PROGRESS = "progress"
 
+Update = Callable[[TableStore, DataFrame], object]
+
 
 def read_landing(
     spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None
@@ -31,24 +30,7 @@ def read_landing(
     return reader.parquet(landing_dir)
 
 
-def read_csv_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A folder of raw CSV batches as a stream of invoices, each dated by its file's name or else its day of writing.
-
-    Fields are read by position. A header in another order, or an unreadable record, stops the stream before it commits
-    anything of that file, and the stream goes on once the file is mended.
-    """
-    written_on = F.to_date("_metadata.file_modification_time").alias("written_on")
-    text = spark.readStream.text(landing_dir, lineSep="\n")
-    lines = text.select("_metadata.file_name", written_on, without_carriage_return("value").alias("line"))
-    is_header = F.col("line").contains("invoice_id") & is_standard_header()
-    records = parse_lines(lines.where((F.col("line") != "") & ~is_header))
-    problem = F.when(F.array_contains(header_names(), "invoice_id"), "header").otherwise(F.col("problem"))
-    complaint = F.format_string("unreadable line (%s) in %s: %.200s", problem, "file_name", "line")
-    readable = records.where(F.assert_true(F.isnull("problem"), complaint).isNull())
-    return readable.select(*INVOICE, F.coalesce(date_in_file_name(), "written_on").alias("batch_date"))
-
-
-def update_store(arrivals: DataFrame, store_dir: str, update: Callable[[TableStore, DataFrame], object]) -> None:
+def update_store(arrivals: DataFrame, store_dir: str, update: Update) -> None:
     """Call `update(store, rows)` for each micro-batch that is waiting, commit what it wrote, and then stop.
 
     The batch's identity is committed with the tables, so a batch that Spark offers again after a stop is skipped. If

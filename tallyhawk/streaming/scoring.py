@@ -7,26 +7,38 @@ from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.review import QUEUE_LENGTH, queue_head
 from tallyhawk.operators.scoring import Bundle, score_invoices
 from tallyhawk.schemas import QUEUE, ddl
+from tallyhawk.sources.files import Folder
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import upsert
+from tallyhawk.streaming.csv_landing import Arrivals, CsvLanding
 from tallyhawk.streaming.landing import PROGRESS, update_store
 
 SCORES = {"batch_date": "date", **QUEUE, "is_flagged": "int"}
 
 
-def score_arrivals(batches: DataFrame, output_dir: str, bundle: Bundle) -> None:
+def score_arrivals(batches: Arrivals, output_dir: str, bundle: Bundle) -> None:
     """Score the batch files that are waiting and append them to the output, each exactly once.
 
-    The stream has no state and no watermark, so a back-dated invoice is scored like any other.
+    The stream has no state and no watermark, so a back-dated invoice is scored like any other. The scores of raw
+    files are committed together with what had to be set aside of them.
     """
-    scored = score_invoices(batches, bundle).withColumn("reason", reason_text()).select(*SCORES)
-    writer = scored.writeStream.option("checkpointLocation", f"{output_dir}/{PROGRESS}").trigger(availableNow=True)
-    writer.start(f"{output_dir}/scores", format="parquet").awaitTermination()
+
+    def scored(invoices: DataFrame) -> DataFrame:
+        return score_invoices(invoices, bundle).withColumn("reason", reason_text()).select(*SCORES)
+
+    if isinstance(batches, CsvLanding):
+        batches.feed(output_dir, lambda store, delivery: store.append_part("scores", scored(delivery.invoices)))
+    else:
+        writer = scored(batches).writeStream.option("checkpointLocation", f"{output_dir}/{PROGRESS}")
+        writer.trigger(availableNow=True).start(f"{output_dir}/scores", format="parquet").awaitTermination()
 
 
 def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     """Everything that `score_arrivals` has committed."""
-    return spark.read.schema(ddl(SCORES)).parquet(f"{output_dir}/scores")
+    if Folder(spark, output_dir).exists("scores"):
+        return spark.read.schema(ddl(SCORES)).parquet(f"{output_dir}/scores")
+    store = TableStore(spark, output_dir)
+    return store.read("scores") if "scores" in store else spark.createDataFrame([], ddl(SCORES))
 
 
 def refresh_standing_queue(runs: DataFrame, store_dir: str, length: int = QUEUE_LENGTH) -> None:

@@ -17,11 +17,12 @@ UNUSED_EVENTS = (
 
 @dataclass
 class Work:
-    """The number of jobs, the rows that they read and shuffled, and the physical plan of every statement."""
+    """The number of jobs, the rows that they read, shuffled and wrote, and the physical plan of every statement."""
 
     n_jobs: int = 0
     rows_read: int = 0
     shuffled_rows: int = 0
+    rows_written: int = 0
     plans: list[str] = field(default_factory=list)
 
     def note(self, event):
@@ -33,6 +34,7 @@ class Work:
             totals = {total["Name"]: total["Value"] for total in event["Stage Info"]["Accumulables"]}
             self.rows_read += totals.get("internal.metrics.input.recordsRead", 0)
             self.shuffled_rows += totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
+            self.rows_written += totals.get("internal.metrics.output.recordsWritten", 0)
 
 
 @contextmanager

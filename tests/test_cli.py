@@ -88,8 +88,9 @@ def test_csv_batches_with_the_same_ids_are_scored_in_full(spark, exports, models
 
 
 def test_a_model_is_backtested_on_the_merged_history(spark, models, ledger, new_invoices, tmp_path, capsys):
-    for _ in range(2):
-        run("merge-history", ledger=ledger, batches=new_invoices, output=tmp_path / "history")
+    spark.read.parquet(new_invoices).fillna("corrected", "po_number").write.parquet(f"{tmp_path}/corrected")
+    for batches in (new_invoices, new_invoices, tmp_path / "corrected"):
+        run("merge-history", ledger=ledger, batches=batches, output=tmp_path / "history")
     run("compact", output=tmp_path / "history")
     assert len(capsys.readouterr().out.split()) == 1
 
@@ -121,6 +122,23 @@ def test_the_snapshot_is_loaded_from_the_feature_log(spark, tiny_dir, tmp_path):
     assert not read_snapshot(spark, f"{tmp_path}/features").isEmpty()
 
 
+def test_pushed_features_are_loaded_and_answer_landed_requests(spark, tiny_dir, models, tmp_path):
+    store, requests = tmp_path / "features", read_table(spark, tiny_dir, "feature_requests")
+    run("push-features", feature_log=table_path(tiny_dir, "feature_log"), output=store)
+    run("materialize-features", feature_log=store, until="2024-07-01T00:00Z", output=store)
+    requests.write.parquet(f"{tmp_path}/landing")
+    run("stream-predictions", landing=tmp_path / "landing", feature_store=store, models=models, output=tmp_path / "log")
+    decisions = TableStore(spark, f"{tmp_path}/log").read("decisions")
+    assert decisions.count() == requests.distinct().count() > decisions.where("found").count() > 0
+
+
+def test_precedents_and_lookalikes_are_listed(spark, models, ledger, new_invoices, tmp_path):
+    run("precedents", models=models, ledger=ledger, batches=new_invoices, output=tmp_path / "similar")
+    run("lookalikes", ledger=ledger, batches=new_invoices, output=tmp_path / "vendors")
+    assert {row.rank for row in TableStore(spark, f"{tmp_path}/similar").read("precedents").collect()} == {*range(1, 9)}
+    assert not spark.read.parquet(f"{tmp_path}/vendors").isEmpty()
+
+
 def test_a_report_is_written_but_never_over_another(spark, tiny_dir, tmp_path):
     run("report", query="corpus_profile", tables=tiny_dir, output=tmp_path / "profile")
     with pytest.raises(Exception, match="already exists"):

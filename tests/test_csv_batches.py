@@ -70,6 +70,33 @@ def test_damage_costs_only_its_own_record_or_file(spark, inbox, tmp_path):
     assert staged.refused_files.collect() == [("short.csv", ["amount_czk"])]
 
 
+def test_a_record_of_any_number_of_lines_returns_whole(spark, inbox, tmp_path):
+    vendor = "\n".join(["x"] * 100_000 + [line("no invoice")] + ['say ""x""'] * 100_000)
+    (inbox / "long.csv").write_text("\n".join([HEADER, line("a"), line("b", f'"{vendor}"'), line("c")]))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        staged = stage_exports(HeaderedFolder(spark, str(inbox)), f"{tmp_path}/staging")
+    accepted = sorted(staged.invoices.select("line_no", "vendor").collect())
+    assert accepted == [(2, "Acme"), (3, vendor.replace('""', '"')), (200_004, "Acme")] and staged.quarantine.isEmpty()
+
+
+def test_the_quote_state_crosses_blocks_as_in_a_plain_loop(spark, inbox):
+    opens, closes, either, neither, inside = 'a,"b', 'c",d', '"', 'h,"i",j', 'k"",l'
+    rng = random.Random(2)
+    lines = [*rng.choices([opens, closes, either, either, neither, inside], k=400), *[either] * 301, inside, closes]
+    expected, first = dict(enumerate(lines)), None
+    for number, text in enumerate(lines):
+        if first is not None and text in (closes, either):
+            expected[first] = "\n".join(expected.pop(each) for each in range(first, number + 1))
+            first = None
+        elif text != inside:
+            first = number if text in (opens, either) else None
+    (inbox / "quotes.csv").write_text("\n".join([HEADER, *lines]))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "102"}):
+        found = HeaderedFolder(spark, str(inbox)).read().where("line != ''").collect()
+    in_order = sorted(found, key=lambda row: (row.block, row.position))
+    assert [row.line for row in in_order] == [HEADER, *(expected[number] for number in sorted(expected))]
+
+
 def test_landed_records_are_scored_or_quarantined_exactly_once(spark, tiny_dir, inbox, tmp_path, monkeypatch):
     bundle, output_dir = read_newest_bundle(spark, tiny_dir), f"{tmp_path}/output"
 
@@ -84,6 +111,7 @@ def test_landed_records_are_scored_or_quarantined_exactly_once(spark, tiny_dir,
     catch_up()
     (inbox / "100%.csv").write_text(f"{HEADER}\n{line('a')}\n")
     (inbox / "empty.csv").write_text(f"{HEADER}\n")
+    (inbox / "swapped.csv").write_text(f"{HEADER.replace('vendor,category', 'category,vendor')}\n{line('a')}\n")
     with stopped_before_commit():
         catch_up()
     catch_up()
@@ -102,3 +130,6 @@ def test_landed_records_are_scored_or_quarantined_exactly_once(spark, tiny_dir,
         ("empty.csv", 0, 0, 0),
         ("first night.csv", 41, 41 * expected.is_flagged, 1),
     ]
+    assert [row[:2] for row in read_output(spark, output_dir, "refused_files").collect()] == [
+        ("swapped.csv", "reordered_header")
+    ]

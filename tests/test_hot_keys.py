@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhawk.operators import ordering
 from tallyhawk.operators.joins import join_lookup, narrow_to
-from tallyhawk.operators.sizing import fits_broadcast, measured, spread_out
+from tallyhawk.operators.sizing import estimated_bytes, fits_broadcast, measured, spread_out
 from tallyhawk.operators.slicing import MAX_SLICES, SLICE, plan_slices
 from tallyhawk.session import ROWS_PER_TASK_SETTING, overridden
+from tallyhawk.sources.scratch import materialize
 from tests.support import assert_same_rows, physical_plan, records, table
 
 ROWS_PER_TASK = 1_000
@@ -107,3 +108,12 @@ def test_rows_are_narrowed_only_to_a_short_list_of_keys(spark, skewed):
 def test_only_a_middling_table_is_spread_out(spark):
     shuffled = ["Exchange" in physical_plan(spread_out(spark.range(n), "id")) for n in (100, 400_000, 10**10)]
     assert shuffled == [False, spark.sparkContext.defaultParallelism > 1, False]
+
+
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
+    def table_of(n_rows):
+        return materialize(spark.range(n_rows).selectExpr("id DIV 1024 AS task", "id % 1024 AS length", "id AS first"))
+
+    many_rows = table_of(1_500_000)
+    assert estimated_bytes(many_rows) < 10 * 2**20
+    assert not fits_broadcast(many_rows) and fits_broadcast(table_of(500_000))

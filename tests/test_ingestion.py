@@ -155,6 +155,35 @@ def test_known_files_of_a_folder_are_not_opened_again(spark, exports, tmp_path):
     assert column(staged.invoices, "file_name") == ["old.csv.gz", "a b+c%.csv"]
 
 
+def test_correcting_or_removing_one_file_parses_and_rewrites_no_other(spark, exports, tmp_path):
+    def stage():
+        with recorded_work(spark) as work:
+            staged = stage_exports(ExportFolder(spark, str(exports)), f"{tmp_path}/staging")
+        return staged, work
+
+    def data_files(staged):
+        return set(staged.store.read("invoices").inputFiles())
+
+    for name in "abcd":
+        write_export(exports / f"{name}.csv", [*(record(f"{name}{i}") for i in range(500)), "broken"])
+    first, _ = stage()
+    write_export(exports / "b.csv", ["", record("b0", amount="7")])
+    with stopped_before_commit():
+        stage()
+    corrected, work = stage()
+    assert len(data_files(first) & data_files(corrected)) == 3 and work.rows_written < 20
+    assert corrected.invoices.where("file_name = 'b.csv'").select("line_no", "amount_czk").collect() == [(3, 7)]
+
+    (exports / "c.csv").unlink()
+    removed, work = stage()
+    assert not any("FileScan text" in plan for plan in work.plans)
+    assert column(removed.quarantine, "file_name", order="file_name") == ["a.csv", "d.csv"]
+    assert column(removed.account(), "n_staged", order="file_name") == [500, 1, 500]
+    assert removed.invoices.count() == 1001
+    gone = {Path(path).name for path in removed.store.superseded_paths()}
+    assert {Path(path).name for path in data_files(first) - data_files(removed)} <= gone
+
+
 def test_exploration_writes_its_whole_report(spark, exports, tmp_path):
     write_export(exports / "a.csv", [record("a"), record("b", amount="20000"), record("c", amount="-1"), "broken"])
     report = explore_exports(ExportFolder(spark, str(exports)), f"{tmp_path}/out")

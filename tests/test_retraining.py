@@ -64,3 +64,14 @@ def test_a_candidate_that_passes_the_gate_but_not_the_live_model_stays_unpublish
     found, _ = challenge(*tables, replace(read_newest_bundle(spark, tiny_dir), version="v1"), tmp_path, STUMP, 0)
     assert found.candidate_roc_auc < found.live_roc_auc and not found.promoted
     assert published_versions(spark, f"{tmp_path}/models") == ["v1"]
+
+
+def test_a_second_run_into_the_same_folder_learns_from_its_own_ledger(spark, tables, poor_model, tmp_path):
+    ledger, batches = tables
+    publish_bundle(spark, poor_model, f"{tmp_path}/models")
+    first, second = (
+        challenge_live_model(rows, batches, f"{tmp_path}/models", str(tmp_path), STUMP, min_roc_auc=1.1)
+        for rows in (ledger.where("hash(invoice_id) > 0"), ledger)
+    )
+    assert second.n_train > first.n_train
+    assert ledger.join(read_history(spark, f"{tmp_path}/history"), "invoice_id", "left_anti").isEmpty()

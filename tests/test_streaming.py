@@ -15,9 +15,10 @@ from tallyhawk.schemas import BATCH, INVOICE_FIELDS, SCORED_QUEUE
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.store import TableStore
 from tallyhawk.streaming import landing
+from tallyhawk.streaming.csv_landing import REFUSED_FILES, CsvLanding
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups
-from tallyhawk.streaming.landing import PROGRESS, read_csv_landing, read_landing
+from tallyhawk.streaming.landing import PROGRESS, read_landing
 from tallyhawk.streaming.scoring import read_scores, refresh_standing_queue, score_arrivals
 from tests.event_log import recorded_work
 from tests.support import batches, column, invoices, queue, stopped_before_commit
@@ -71,16 +72,28 @@ def test_csv_files_are_scored_once_and_a_reordered_one_waits_until_it_is_mended(
     bundle, header, folder = read_newest_bundle(spark, tiny_dir), ",".join(INVOICE_FIELDS), tmp_path / "landing"
     folder.mkdir()
 
-    def score_after(name, first_line):
-        (folder / name).write_text(f"{first_line}\r\nA1,Acme,tools,5,2025-03-04,2025-04-03,,CC-1,clerk\r\n\n")
-        score_arrivals(read_csv_landing(spark, str(folder)), output_dir, bundle)
-
-    score_after("2026-01-05.csv", header)
+    def score_after(first_lines):
+        for day, first_line in first_lines.items():
+            record = "A1,Acme,tools,5,2025-03-04,2025-04-03,,CC-1,clerk"
+            (folder / f"2026-01-0{day}.csv").write_text(f"{first_line}\r\n{record}\r\nunreadable\n\n")
+        score_arrivals(CsvLanding(spark, str(folder)), output_dir, bundle)
+        refused = TableStore(spark, output_dir).read(REFUSED_FILES).select("file_name", "problem", "n_records")
+        return column(read_scores(spark, output_dir), F.day("batch_date"), "batch_date"), sorted(refused.collect())
+
+    swapped = header.replace("issued_on,due_on", "due_on,issued_on")
+    dead_letters = [("2026-01-04.csv", "unknown_header", 2), ("2026-01-06.csv", "reordered_header", 2)]
+    assert score_after({4: "no header", 5: header, 6: swapped}) == ([5], dead_letters)
     forget_completion(output_dir, 0)
-    with pytest.raises(Exception, match=r"\(header\) in 2026-01-06.csv"):
-        score_after("2026-01-06.csv", header.replace("issued_on,due_on", "due_on,issued_on"))
-    score_after("2026-01-06.csv", header)
-    assert column(read_scores(spark, output_dir), "batch_date", "batch_date") == [date(2026, 1, 5), date(2026, 1, 6)]
+    assert score_after({7: header}) == ([5, 7], dead_letters)
+    assert score_after({4: "still no header", 6: header}) == ([5, 6, 7], dead_letters[:1])
+
+
+def test_duplicates_are_found_across_csv_files_beside_a_refused_one(spark, tmp_path, output_dir):
+    (tmp_path / "landing").mkdir()
+    for name, fields in (("a", list(INVOICE_FIELDS)), ("b", list(INVOICE_FIELDS)), ("c", reversed(INVOICE_FIELDS))):
+        (tmp_path / f"landing/{name}.csv").write_text(f"{','.join(fields)}\n{name},Acme,tools,5,2025-03-04,,,,\n")
+    alert_on_duplicates(CsvLanding(spark, f"{tmp_path}/landing"), output_dir)
+    assert TableStore(spark, output_dir).read("alerts").collect() == [("a", "b")]
 
 
 def test_a_rescored_invoice_lets_another_back_into_the_queue(spark, land, output_dir):

@@ -1,10 +1,12 @@
-"""Batches are merged when they are written, without shuffling the table, and reading is a plain scan."""
+"""Batches are merged when they are written, touching only their key ranges, and reading is a plain scan."""
 
 import random
 
 import pytest
 
+from tallyhawk.session import ROWS_PER_TASK_SETTING, overridden
 from tallyhawk.sources import upserts
+from tallyhawk.sources.key_ranges import KeyedTable
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 from tests.event_log import recorded_work
@@ -12,20 +14,40 @@ from tests.support import physical_plan, stopped_before_commit, table
 
 ROW = {"invoice_id": "string", "day": "int", "note": "string"}
 N_STORED = 20_000
+RANGE_ROWS = 2_000
+
+
+@pytest.fixture(scope="module", autouse=True)
+def small_ranges(spark):
+    with overridden(spark, {ROWS_PER_TASK_SETTING: str(RANGE_ROWS)}):
+        yield
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """A store whose table `t` has `N_STORED` rows of day 5."""
+    """A store whose table `t` has `N_STORED` rows of day 5, in about ten ranges."""
     store = TableStore(spark, str(tmp_path))
     upserts.upsert(store, "t", numbered_rows(spark, N_STORED, day=5), ["day"])
     store.commit()
     return store
 
 
-def numbered_rows(spark, n_rows, day):
-    rows = spark.range(n_rows).selectExpr("string(id) AS invoice_id", f"{day} AS day", "md5(string(id)) AS note")
-    return materialize(rows)
+@pytest.fixture
+def no_broadcasts(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def numbered_rows(spark, n_rows, day, key="string(id)"):
+    rows = spark.range(n_rows).selectExpr(f"{key} AS invoice_id", f"{day} AS day", "md5(string(id)) AS note")
+    return materialize(rows.coalesce(1))
+
+
+def rows_written(store, batch):
+    with recorded_work(store.spark) as work:
+        upserts.upsert(store, "t", batch, ["day"])
+    store.commit()
+    return work.rows_written
 
 
 def small_batch(spark, *rows):
@@ -39,7 +61,9 @@ def current_rows(spark, path):
     return by_id
 
 
-def test_any_run_of_batches_gives_what_a_plain_loop_gives(spark, any_scale, store, tmp_path):
+@pytest.mark.parametrize("max_files", [upserts.MAX_FILES_PER_RANGE, 1], ids=["in_place", "cut_anew"])
+def test_any_run_of_batches_matches_a_plain_loop(spark, no_broadcasts, store, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr(upserts, "MAX_FILES_PER_RANGE", max_files)
     rng, expected = random.Random(0), current_rows(spark, tmp_path)
     for batch_no in range(6):
         ids = rng.sample(["0", "1", "2", "new", "New", ""], 4)
@@ -60,29 +84,48 @@ def test_the_files_hold_the_whole_table_after_a_batch_of_any_size(spark, store):
     assert dict(plain_parquet.groupBy("day").count().collect()) == {5: N_STORED // 2, 6: N_STORED // 2 - 1, 9: 1}
 
 
-def test_a_merge_shuffles_only_the_batch_and_keeps_one_file_per_bucket(spark, as_if_huge, store):
-    batch = numbered_rows(spark, 300, day=6)
+def test_a_merge_shuffles_only_the_batch_and_keeps_one_file_per_range(spark, no_broadcasts, store):
+    batch = numbered_rows(spark, 300, day=6, key="string(id * 66)")
     with recorded_work(spark) as work:
         merged = upserts.upsert(store, "t", batch, ["day"])
-    assert work.shuffled_rows == 300
-    assert len(merged.inputFiles()) == store.n_buckets("t") > 1
+    # Once to see what it changes and once to merge it, and a count for each range.
+    n_ranges = len(KeyedTable(store, "t").ranges)
+    assert work.shuffled_rows == 2 * 300 + n_ranges and len(merged.inputFiles()) == n_ranges > 1
+
+
+def test_what_is_written_follows_the_batch_as_the_table_grows(spark, store):
+    before = set(store.paths("t"))
+    one_range = rows_written(store, small_batch(spark, ("15000", 6, "corrected")))
+    assert one_range < 2 * RANGE_ROWS and store.superseded_paths() == list(before - set(store.paths("t")))
+    assert len(store.superseded_paths()) == 1
+
+    appended = numbered_rows(spark, 4 * N_STORED, day=5, key="'later ' || id")
+    assert rows_written(store, appended) < 4 * N_STORED + 2 * RANGE_ROWS
+    assert max(n for _, n in store.read("t").groupBy("_metadata.file_path").count().collect()) < 2 * RANGE_ROWS
+    assert rows_written(store, small_batch(spark, ("15000", 7, "again"))) == one_range
+
+
+def test_new_keys_are_only_added_and_known_or_losing_rows_write_nothing(spark, store):
+    scattered = numbered_rows(spark, 300, day=5, key="id * 66 || 'a'")
+    assert [rows_written(store, batch) for batch in (scattered, scattered, numbered_rows(spark, 900, 4))] == [300, 0, 0]
+    assert store.read("t").select("invoice_id").distinct().count() == store.read("t").count() == N_STORED + 300
 
 
-def test_a_filtered_read_is_a_scan_with_the_filter_pushed_down(spark, as_if_huge, store):
+def test_a_filtered_read_is_a_scan_with_the_filter_pushed_down(spark, no_broadcasts, store):
     upserts.upsert(store, "t", small_batch(spark, ("0", 9, "changed")), ["day"])
     plan = physical_plan(store.read("t").where("note = 'changed'"))
     assert "EqualTo(note,changed)" in plan and "Exchange" not in plan
 
 
-def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, no_broadcasts, tmp_path):
     store = TableStore(spark, f"{tmp_path}/it's 100%")
-    upserts.upsert(store, "t", numbered_rows(spark, 2_000, day=5), ["day"])
-    assert store.n_buckets("t") == 1
-    monkeypatch.setattr(upserts, "BUCKET_BYTES", 20_000)
-    monkeypatch.setattr(upserts, "MAX_BUCKET_BYTES", 50_000)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        upserts.upsert(store, "t", numbered_rows(spark, N_STORED, day=5), ["day"])
+    assert KeyedTable(store, "t").n_buckets == 1
     for day in (6, 7):
         merged = upserts.upsert(store, "t", numbered_rows(spark, 500, day), ["day"])
-    assert store.n_buckets("t") > 2 and dict(merged.groupBy("day").count().collect()) == {5: 1_500, 7: 500}
+    assert KeyedTable(store, "t").n_buckets == 8
+    assert dict(merged.groupBy("day").count().collect()) == {5: N_STORED - 500, 7: 500}
 
 
 def test_changes_that_are_ordered_by_other_columns_are_refused(spark, store):
