@@ -20,8 +20,8 @@ from tallyhawk.operators.joins import join_lookup, join_skewed
 from tallyhawk.sources.scratch import materialize
 
 # Repeated words are tokenised once in this much text, which is then aligned in much smaller parts to save memory.
-TOKENISED_BYTES = 8 * 2**20
-ALIGNED_BYTES = 2**19
+TOKENISED_BYTES = 2 * 2**20
+ALIGNED_BYTES = 2**18
 # At most this many id pairs, the most common ones, are broadcast. The links of all others are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 2**20
 
