@@ -1,13 +1,20 @@
 """Size checks that decide between the plan for a small table and the one for a large table."""
 
+import math
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
+from tallyhawk.sources.files import parquet_rows
 from tallyhawk.sources.scratch import materialize
 
 # Below this many stored bytes per task, starting the task costs more than sharing the work saves.
 MIN_BYTES_PER_TASK = 512 * 1024
 # The rows of a broadcast table may take this many times the threshold that applies to its files.
 MAX_EXPANSION = 4
+MAX_FOOTERS = 32
+
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -18,14 +25,18 @@ def estimated_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`, and not far above it in memory.
 
-    Spark's estimate goes by compressed files, in which a row may take a single byte. If that many rows would be too
-    many once decoded, they are counted.
+    Spark's estimate goes by compressed files, in which a row may take a single byte. So the rows are counted, unless
+    that size or the footers of the files read already show that they are few enough.
     """
     n_bytes, threshold = estimated_bytes(table), _sql_settings(table).autoBroadcastJoinThreshold()
     if n_bytes > threshold:
         return False
     max_rows = MAX_EXPANSION * threshold // _row_bytes(table)
-    return n_bytes <= max_rows or table.count() <= max_rows
+    if n_bytes <= max_rows or _rows_read(table) <= max_rows:
+        return True
+    if table not in _row_counts:
+        _row_counts[table] = table.count()
+    return _row_counts[table] <= max_rows
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -58,6 +69,14 @@ def spread_out(rows: DataFrame, row_id: str = "invoice_id") -> DataFrame:
     return rows.repartition(n_tasks, row_id) if n_tasks >= 2 * n_scan_tasks else rows
 
 
+def _rows_read(table: DataFrame) -> float:
+    """The rows in the files behind a table, if those are a few Parquet files."""
+    files = table.inputFiles()
+    if 0 < len(files) <= MAX_FOOTERS and all(file.endswith(".parquet") for file in files):
+        return parquet_rows(table.sparkSession, files)
+    return math.inf
+
+
 def _row_bytes(table: DataFrame) -> int:
     """A row in memory: a word for the nulls and for each column, and Spark's default size for a text or an array."""
     sizes = (field.dataType().defaultSize() for field in table._jdf.schema().fields())

@@ -63,6 +63,9 @@ def score_and_export(
     def export_queues() -> tuple[DataFrame, list[str]]:
         heads = materialize(build_queue(scored, queue_length, per=["batch_date"]))
         digests = refresh_digests(history, heads, f"{output_dir}/vendor_digests")
+        return run_together(spark, lambda: explain(heads, digests.current), digests.save)[0]
+
+    def explain(heads: DataFrame, digests: DataFrame) -> tuple[DataFrame, list[str]]:
         queues = report.replace("queues", with_grounding(explain_rows(heads, history, backend, digests)))
         return queues, write_queue_files(queues, "batch_date", EXPLAINED_QUEUE, f"{output_dir}/review_queue")
 

@@ -1,6 +1,7 @@
 """Stored vendor digests, so that a nightly run does not rank the vendors' whole histories again."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,23 @@ log = logging.getLogger(__name__)
 DIGESTS = "digests"
 
 
-def refresh_digests(history: DataFrame, invoices: DataFrame, store_dir: str) -> DataFrame:
-    """The digests of the invoices' vendors, as `attach_vendor_history` takes them, kept in a store between runs.
+@dataclass(frozen=True)
+class Digests:
+    """The `current` digests of some vendors, as `attach_vendor_history` takes them, and any that are `unsaved`."""
+
+    store: TableStore
+    current: DataFrame
+    unsaved: DataFrame | None
+
+    def save(self) -> None:
+        """Commit the digests that had to be made, for later runs. This may go on while they are being used."""
+        if self.unsaved is not None:
+            upsert(self.store, DIGESTS, self.unsaved, ["vendor"], key="vendor")
+            self.store.commit()
+
+
+def refresh_digests(history: DataFrame, invoices: DataFrame, store_dir: str) -> Digests:
+    """The digests of the invoices' vendors, taken from a store where they are still valid.
 
     Each digest carries a checksum of the rows that it was made from. One scan of the history, which shuffles only
     partial sums, tells which vendors have gained, lost or corrected an invoice since. Only those are digested again
@@ -25,7 +41,8 @@ def refresh_digests(history: DataFrame, invoices: DataFrame, store_dir: str) ->
     """
     store, relevant = TableStore(history.sparkSession, store_dir), of_vendors(history, invoices)
     if DIGESTS not in store:
-        return _store(store, digest_vendors(relevant))
+        fresh = materialize(digest_vendors(relevant))
+        return Digests(store, fresh, fresh)
 
     current = materialize(vendor_checksums(relevant))
     valid = KeyedTable(store, DIGESTS, "vendor").rows_for(current).join(current, current.columns, "left_semi")
@@ -33,13 +50,6 @@ def refresh_digests(history: DataFrame, invoices: DataFrame, store_dir: str) ->
     n_stale = stale.count()
     log.info("%d vendors in %s need a new digest", n_stale, store_dir)
     if not n_stale:
-        return valid
+        return Digests(store, valid, None)
     fresh = materialize(digest_vendors(join_lookup(history, stale, ["vendor"], "left_semi")))
-    _store(store, fresh)
-    return valid.unionByName(fresh)
-
-
-def _store(store: TableStore, digests: DataFrame) -> DataFrame:
-    stored = upsert(store, DIGESTS, digests, ["vendor"], key="vendor")
-    store.commit()
-    return stored
+    return Digests(store, valid.unionByName(fresh), fresh)

@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -94,3 +94,15 @@ class Folder:
 
     def _hadoop_class(self, name: str) -> Any:
         return getattr(self._context._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def parquet_rows(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The rows in some Parquet files, from their footers and so without a job."""
+    jvm, configuration, n_rows = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf(), 0
+    parquet, hadoop_path, uri_of = jvm.org.apache.parquet, jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    input_file, open_reader = parquet.hadoop.util.HadoopInputFile.fromPath, parquet.hadoop.ParquetFileReader.open
+    options = parquet.HadoopReadOptions.builder(configuration).build()
+    for uri in uris:
+        with closing(open_reader(input_file(hadoop_path(uri_of(uri)), configuration), options)) as reader:
+            n_rows += reader.getRecordCount()
+    return n_rows

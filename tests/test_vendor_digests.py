@@ -35,7 +35,9 @@ def test_digests_follow_a_changing_history_without_ranking_the_large_vendor(spar
 
     def refresh(history):
         with recorded_work(spark) as work:
-            found = records(attach_vendor_history(queue, history, refresh_digests(history, queue, str(tmp_path))))
+            digests = refresh_digests(history, queue, str(tmp_path))
+            digests.save()
+            found = records(attach_vendor_history(queue, history, digests.current))
         assert_same_rows(found, records(attach_vendor_history(queue, history)))
         return work
 
