@@ -15,9 +15,6 @@ from tallyhawk.operators.sizing import spread_out
 from tallyhawk.session import SHORT_LIVED_SHUFFLES, overridden
 from tallyhawk.sources.scratch import materialize, scratch_path, scratch_scope
 
-# The signatures that go last in every set are the most common in a sample. Any choice gives the same groups.
-MAX_COMMON_SIGNATURES = 4096
-SAMPLED_SETS = 10_000
 TILE_ROWS = 256
 
 _ROUNDING = 1e-9
@@ -46,12 +43,12 @@ def spot_groups(documents: DataFrame, *, threshold: float = 0.8, spots: Spots =
     return spark.read.schema(groups.schema).parquet(result_path)
 
 
-def _label_sets(sets: DataFrame, threshold: float) -> DataFrame:
+def _label_sets(nodes: DataFrame, threshold: float) -> DataFrame:
+    sets = materialize(_shared_parts(nodes, threshold))
     entries = _index(sets, threshold)
-    # The set with the fewest rare signatures is the likeliest to lie in the middle of a crowd.
-    lists = entries.groupBy("bucket").agg(F.expr("min(struct(n_rare, node)).node AS pivot"), F.expr("count(*) AS n"))
+    # The set with the fewest signatures of its own is the likeliest to lie in the middle of a crowd.
+    lists = entries.groupBy("bucket").agg(F.expr("min(struct(n_own, node)).node AS pivot"), F.expr("count(*) AS n"))
     members = materialize(join_lookup(entries, lists.where("n > 1"), ["bucket"], "inner", row_id="node"))
-    sets = materialize(join_lookup(sets, members.select("node").distinct(), ["node"], "left_semi", row_id="node"))
 
     with_pivots = members.where("node != pivot").selectExpr("node AS a", "pivot AS b")
     labels = label_components(_verified(with_pivots, sets, threshold))
@@ -60,36 +57,26 @@ def _label_sets(sets: DataFrame, threshold: float) -> DataFrame:
     return labels if further.isEmpty() else label_components(further.union(labels.select("node", "component")))
 
 
+def _shared_parts(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each set's `size`, `partition` and shared `signatures`, rarest first, if those are enough for a link."""
+    postings = nodes.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    shared = postings.groupBy("signature").count().where("count > 1")
+    by_node = join_lookup(postings, shared, ["signature"], "inner", row_id="node").groupBy("node", "size")
+    sets = by_node.agg(F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"].alias("signatures"))
+    can_link = F.size("signatures") >= threshold * F.col("size") - _ROUNDING
+    return sets.where(can_link).withColumn("partition", length_partition(F.col("size"), threshold))
+
+
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """Each `node` in the `bucket`s of its first signatures, in its own length partition and in the next.
 
     `n_left` counts that signature and those after it, and so bounds the overlap of two sets that first meet there.
     """
-    common, size = _common_signatures(sets), F.size("signatures")
-    rare = F.filter("signatures", lambda signature: ~signature.isin(common))
-    n_indexed = size - F.ceil(threshold * size - _ROUNDING) + 1
-    first = F.slice(F.array_union("rare", "signatures"), 1, n_indexed.cast("int"))
-    entries = sets.withColumn("rare", rare).select(
-        "node",
-        size.alias("size"),
-        F.size("rare").alias("n_rare"),
-        length_partition(F.col("signatures"), threshold).alias("partition"),
-        first.alias("first"),
-    )
-    placed = entries.select("node", "size", "n_rare", "partition", F.posexplode("first").alias("pos", "signature"))
-    placed = materialize(placed)
-    # Most signatures are in one set only, and need no list.
-    shared = placed.groupBy("signature").count().where("count > 1").drop("count")
-    listed = join_lookup(placed, shared, ["signature"], "left_semi", row_id="node")
-    buckets = "explode(array(xxhash64(signature, partition), xxhash64(signature, partition + 1))) AS bucket"
-    return materialize(listed.selectExpr("node", "size", "n_rare", "size - pos AS n_left", buckets))
-
-
-def _common_signatures(sets: DataFrame) -> list[int]:
-    sample = sets.sample(min(1.0, SAMPLED_SETS / max(sets.count(), 1)), seed=0)
-    counts = sample.select(F.explode("signatures").alias("signature")).groupBy("signature").count()
-    repeated = counts.where("count > 2").orderBy(F.desc("count"), "signature")
-    return [row.signature for row in repeated.take(MAX_COMMON_SIGNATURES)]
+    n_shared = F.size("signatures")
+    first = F.slice("signatures", 1, (n_shared + 1 - F.ceil(threshold * F.col("size") - _ROUNDING)).cast("int"))
+    placed = sets.select("node", "size", "partition", n_shared.alias("n_shared"), F.posexplode(first))
+    buckets = "explode(array(xxhash64(col, partition), xxhash64(col, partition + 1))) AS bucket"
+    return placed.selectExpr("node", "size", "size - n_shared AS n_own", "n_shared - pos AS n_left", buckets)
 
 
 def _candidates_across_groups(members: DataFrame, threshold: float) -> DataFrame:
@@ -117,8 +104,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataF
     """The distinct candidates (`a`, `b`) whose sets are alike enough."""
     both = pairs = materialize(candidates.distinct())
     for side, other in ("ab", "ba"):
-        both = join_skewed(both, sets.toDF(side, f"{side}_set"), [side], "inner", row_id=other, same_keys=pairs)
-    n_needed = _least_overlap(F.size("a_set"), F.size("b_set"), threshold)
+        named = sets.selectExpr(f"node AS {side}", f"size AS {side}_size", f"signatures AS {side}_set")
+        both = join_skewed(both, named, [side], "inner", row_id=other, same_keys=pairs)
+    n_needed = _least_overlap(F.col("a_size"), F.col("b_size"), threshold)
     return both.where(F.size(F.array_intersect("a_set", "b_set")) >= n_needed).select("a", "b")
 
 

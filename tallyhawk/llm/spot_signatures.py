@@ -100,11 +100,11 @@ def compare_texts(
     return signed.withColumns(likenesses).withColumns({name: _as_hex(F.col(name)) for name in prints})
 
 
-def length_partition(signatures: Column, threshold: float) -> Column:
+def length_partition(size: Column, threshold: float) -> Column:
     """A number for each range of set lengths. Sets that are `threshold` alike get the same or neighbouring ones."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / (1e-6 - math.log(threshold)))
+    return F.floor(F.log(F.greatest(size, F.lit(1))) / (1e-6 - math.log(threshold)))
 
 
 def pruned_jaccard(one: Column, other: Column, threshold: float) -> Column:
@@ -116,7 +116,7 @@ def pruned_jaccard(one: Column, other: Column, threshold: float) -> Column:
     def jaccard(n_shared: Column) -> Column:
         return F.coalesce(F.try_divide(n_shared, F.size(one) + F.size(other) - n_shared), F.lit(1.0))
 
-    are_neighbours = F.abs(length_partition(one, threshold) - length_partition(other, threshold)) <= 1
+    are_neighbours = F.abs(length_partition(F.size(one), threshold) - length_partition(F.size(other), threshold)) <= 1
     return F.when(are_neighbours, _once(F.size(F.array_intersect(one, other)), jaccard)).otherwise(0.0)
 
 
