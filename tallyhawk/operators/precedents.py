@@ -48,7 +48,7 @@ def find_precedents(batches: DataFrame, history: DataFrame, bundle: Bundle, k: i
 
 
 def nearest_neighbours(probes: DataFrame, points: DataFrame, scales: np.ndarray, k: int) -> DataFrame:
-    """The `invoice_id`, `distance` and `rank` of each stored `probe`'s nearest points. Both have a `vector` and an id."""
+    """The `invoice_id`, `distance` and `rank` of each stored `probe`'s nearest points. Both have `vector` and id."""
     # Of any number of equal vectors only the first ids can be chosen: k of them, and one more for the probe's own.
     points = materialize(top_rows(points, ["vector"], ["invoice_id"], k + 1).drop("rank"))
     cells = _plan_cells(points, scales, max(rows_per_task(points.sparkSession) // CELLS_PER_TASK, 2 * k))

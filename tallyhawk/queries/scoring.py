@@ -132,7 +132,7 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_past_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each flagged new invoice, the eight most similar invoices of the ledger and how reviewers judged them."""
+    """For each flagged new invoice, the eight most similar invoices of the ledger and how they were judged."""
     batches, ledger = (read_table(spark, data_dir, name) for name in ("new_invoices", "invoices"))
     return find_precedents(batches, ledger, read_newest_bundle(spark, data_dir))
 

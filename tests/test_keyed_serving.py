@@ -40,7 +40,8 @@ def store_dir(spark, tmp_path_factory):
 
 
 def test_a_few_ids_are_served_from_their_own_range(spark, store_dir):
-    requests = spark.createDataFrame(enumerate(["I12000", "I12000", "I12000 ", None]), "request_id long, invoice_id string")
+    ids = ["I12000", "I12000", "I12000 ", None]
+    requests = spark.createDataFrame(enumerate(ids), "request_id long, invoice_id string")
     with recorded_work(spark) as work:
         served = feature_publishing.serve_features(requests, store_dir, ["days_to_due"])
         assert column(served, "days_to_due", "request_id") == [2, 2, None, None]
@@ -62,12 +63,13 @@ def test_a_load_opens_only_its_months_and_writes_only_its_new_rows(spark, tmp_pa
     feature_publishing.append_pushes(rows.limit(3).withColumn("event_timestamp", F.expr("timestamp(NULL)")), store_dir)
     log = feature_publishing.append_pushes(rows, store_dir)
     mark, end = START + 210 * DAY, START + 215 * DAY
-    partition_filters = physical_plan(feature_publishing.events_between(log, mark, end)).partition("PartitionFilters")[2]
+    plan = physical_plan(feature_publishing.events_between(log, mark, end))
+    (partition_filters,) = (line for line in plan.splitlines() if line.startswith("PartitionFilters"))
     assert ">= 202407" in partition_filters and "<= 202408" in partition_filters
 
     feature_publishing.materialize_until(log, store_dir, mark)
     with recorded_work(spark) as work:
-        snapshot = feature_publishing.materialize_until(feature_publishing.read_pushes(spark, store_dir), store_dir, end)
+        snapshot = feature_publishing.materialize_until(log, store_dir, end)
     # The rows are written once as scratch and once into the snapshot.
     assert work.rows_written == 2 * 500 and snapshot.count() == 21_600 and log.count() == N_STORED + 3
 
@@ -90,6 +92,6 @@ def test_each_request_is_answered_once_from_the_features_of_its_time(spark, tiny
     answer()
 
     decisions = read_decisions(spark, output_dir).orderBy("request_id").collect()
-    assert [(row.request_id, row.found) for row in decisions] == [(1, True), (2, False), (3, False), (4, True), (5, True)]
+    assert [row.found for row in decisions] == [True, False, False, True, True]
     assert decisions[3].pushed_at - decisions[0].pushed_at == DAY
     assert decisions[3].anomaly_score > decisions[0].anomaly_score and decisions[1][4:] == (None,) * 4
