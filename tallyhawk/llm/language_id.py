@@ -13,8 +13,10 @@ from tallyhawk.llm.arrays import offsets_of, owners_of
 from tallyhawk.llm.columns import UNDETERMINED, clean_text, map_texts
 from tallyhawk.llm.crf import ChainModel, fit_chain_model
 from tallyhawk.llm.words import Words, split_words
+from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.ordering import top_rows
 from tallyhawk.operators.sizing import spread_out
+from tallyhawk.sources.scratch import materialize
 
 LETTER = r"\p{L}"
 MAX_MODEL_BYTES = 256 * 2**20
@@ -85,10 +87,15 @@ def keep_identified(
 
 
 def _sample(drawn: DataFrame, per_language: int, max_documents: int, max_bytes: int) -> list[Row]:
-    """The documents are chosen by their draws and sizes, and only the chosen texts leave the tasks."""
-    sizes = drawn.select("lang", "draw", F.octet_length("text").alias("n_bytes")).distinct()
+    """The documents are chosen by their draws and sizes, and only the chosen texts leave the tasks.
+
+    However large a language is, only about twice as many of its draws as are wanted are ranked.
+    """
+    sizes = materialize(drawn.select("lang", "draw", F.octet_length("text").alias("n_bytes")).distinct())
+    counted = join_lookup(sizes, sizes.groupBy("lang").count(), ["lang"], "inner", row_id="draw")
+    contenders = counted.where(F.pmod(F.xxhash64("draw"), "count") < 2 * per_language + 32)
     chosen, n_free = [], max_bytes
-    for row in top_rows(sizes, ["lang"], ["draw"], per_language).orderBy("rank", "draw").take(max_documents):
+    for row in top_rows(contenders, ["lang"], ["draw"], per_language).orderBy("rank", "draw").take(max_documents):
         if row.n_bytes <= n_free:
             chosen.append(f"{row.draw}L")
             n_free -= row.n_bytes
