@@ -18,7 +18,7 @@ from tallyhawk.llm.columns import text_slices
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
 # Repeated words are looked for in this much text at a time, and ids are handed on for much less, to save memory.
-VOCABULARY_BYTES = 32 * 2**20
+VOCABULARY_BYTES = 8 * 2**20
 OUTPUT_BYTES = 2**20
 WORDS_PER_CALL = 1024
 
