@@ -54,8 +54,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `simhash_groups`: the one with the smallest id.
 
-    Null ids come last, and a hash of the text decides between rows that share an id. Of rows that are equal in both, one
-    stays. Other columns pass through whatever they are called, and no rows give no rows.
+    Null ids come last, and a hash of the text decides between rows that share an id. Of rows that are equal in both,
+    one stays. Other columns pass through whatever they are called, and no rows give no rows.
     """
     key = unused_name(documents, "_key")
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
