@@ -17,6 +17,8 @@ from tallyhawk.sources.tables import table_path
 
 # A Spark setting: the languages to keep, separated by commas. Without it, all are kept.
 LANGUAGES_SETTING = "spark.tallyhawk.corpus.languages"
+# The earlier stages have grown the executors' heaps by then, which leaves less memory for the tokenizer.
+PACKING_SLICE_BYTES = 8 * 2**20
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is an empty one, and pieces of equal length are interchangeable.
     """
-    return pack_documents(docs, default_tokenizer_path(), end_id=END_OF_DOCUMENT_ID)
+    return pack_documents(docs, default_tokenizer_path(), end_id=END_OF_DOCUMENT_ID, slice_bytes=PACKING_SLICE_BYTES)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhawk.llm.arrays import offsets_of, owners_of, places_within
 from tallyhawk.llm.bin_patterns import Pattern, plan_bins
 from tallyhawk.llm.columns import clean_text
-from tallyhawk.llm.tokens import TextEncoder
+from tallyhawk.llm.tokens import VOCABULARY_BYTES, TextEncoder
 from tallyhawk.operators.joins import join_lookup
 from tallyhawk.operators.sizing import spread_out
 from tallyhawk.sources.scratch import materialize
@@ -26,7 +26,13 @@ _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "per
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, *, end_id: int, capacity: int = 1024, keep_ids: bool = False
+    documents: DataFrame,
+    tokenizer_path: str,
+    *,
+    end_id: int,
+    capacity: int = 1024,
+    keep_ids: bool = False,
+    slice_bytes: int = VOCABULARY_BYTES,
 ) -> DataFrame:
     """Tokenize each `text`, end it with `end_id`, and give each piece of it a place in a sequence.
 
@@ -37,12 +43,13 @@ def pack_documents(
 
     A null or empty text is one piece holding `end_id`. Every row is packed, also one with a null or repeated
     `doc_id`. Among pieces of equal length, places go by input order. A very long text is tokenised whole, in one task.
-    No other column is read, and no rows give no pieces.
+    No other column is read, and no rows give no pieces. `slice_bytes` is that of `TextEncoder`.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     spark = documents.sparkSession
-    pieces = materialize(_cut_pieces(documents, TextEncoder(spark, tokenizer_path), end_id, capacity, keep_ids))
+    encoder = TextEncoder(spark, tokenizer_path, slice_bytes=slice_bytes)
+    pieces = materialize(_cut_pieces(documents, encoder, end_id, capacity, keep_ids))
     histogram = dict(pieces.groupBy("length").count().collect())
     # A few patterns per length, each with fewer than sqrt(2 * capacity) distinct lengths.
     slots = F.broadcast(_slot_table(spark, plan_bins(histogram, capacity)))

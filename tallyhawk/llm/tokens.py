@@ -18,7 +18,7 @@ from tallyhawk.llm.columns import text_slices
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
 # Repeated words are looked for in this much text at a time, and ids are handed on for much less, to save memory.
-VOCABULARY_BYTES = 8 * 2**20
+VOCABULARY_BYTES = 32 * 2**20
 OUTPUT_BYTES = 2**20
 WORDS_PER_CALL = 1024
 
@@ -45,18 +45,26 @@ class TextEncoder:
     `specials_as_text`, a special token's string inside a text is encoded like any other characters.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_path: str, *, specials_as_text: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tokenizer_path: str,
+        *,
+        specials_as_text: bool = False,
+        slice_bytes: int = VOCABULARY_BYTES,
+    ):
         definition = read_tokenizer(tokenizer_path).decode()
         self._by_word = _encodes_words_separately(json.loads(definition))
         self._definition = spark.sparkContext.broadcast(definition)
         self._specials_as_text = specials_as_text
+        self._slice_bytes = slice_bytes
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        """Encode rows with a non-null `text`, a slice at a time."""
+        """Encode rows with a non-null `text`, `slice_bytes` at a time. Less takes less memory and more time."""
         encode = None
         for batch in batches:
             encode = encode or self.bound_to(self.tokenizer())
-            for rows in text_slices(batch["text"], VOCABULARY_BYTES):
+            for rows in text_slices(batch["text"], self._slice_bytes):
                 yield from encode(batch[rows])
 
     def tokenizer(self) -> Tokenizer:
