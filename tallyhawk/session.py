@@ -1,8 +1,9 @@
 """The Spark session and the settings that the library reads from it."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,10 @@ MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MI
 # Where every step is written out, its shuffle files can go as soon as it ends, not at some later garbage collection.
 SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For each overridden setting of a session: the value it had, and then that of each open block, oldest first.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(app_name: str = "tallyhawk", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running the jobs. Master, memory and partition counts come from `settings` or spark-submit."""
@@ -41,18 +46,14 @@ def rows_per_task(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply session settings for the length of a block, then put back what was there.
+
+    The blocks of steps that `run_together` may end in any order: a setting is put back only when the last one does.
+    """
+    with ExitStack() as stack:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            stack.enter_context(_override(spark, name, value))
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -63,3 +64,25 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def _override(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _overrides_lock:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        values = _overrides.setdefault((spark, name), {None: before})
+        values[block] = value
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            del values[block]
+            *older, latest = values.values()
+            if not older:
+                del _overrides[spark, name]
+            if latest is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, latest)
