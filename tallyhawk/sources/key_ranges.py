@@ -2,14 +2,17 @@
 
 The store's manifest lists each range's first key and folders, so work on a few keys opens only their ranges. Ranges are
 stable: one that grows too large is split, and no other is affected. The files are also bucketed by range, so that a
-batch of any size is joined by sending its rows to the files, and the stored rows are never shuffled.
+batch of any size is joined by sending its rows to the files, and the stored rows are never shuffled. Each file is
+sorted by key, so within a range Parquet's page index skips what lies outside the span of the wanted keys.
 """
 
 import json
+import operator
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 
 RANGE = "key_range"
+# Up to this many spans of keys become a filter of the scan. With more, the ranges that they lie in are read whole.
+MAX_PUSHED_SPANS = 64
 
 # Lets a join on range and key use a partitioning by range alone.
 _JOIN_WITHIN_RANGES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -38,6 +43,15 @@ class KeyRange:
     folders: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class KeySpan:
+    """The keys of `n_rows` rows that fall in one range. Its ends are unknown if a key is not valid UTF-8."""
+
+    n_rows: int
+    lowest: str | int | None
+    highest: str | int | None
+
+
 class KeyedTable:
     """One table of a store, with its `ranges` in key order. `upserts.upsert` fills it, and `store.read` scans it."""
 
@@ -57,24 +71,38 @@ class KeyedTable:
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose key some wanted row has. Wanted keys may be null, unknown or often repeated.
 
-        Only the ranges of those keys are read, and no stored row is shuffled.
+        Only the spans of those keys are read, and no stored row is shuffled.
         """
         keys = wanted.select(self.key).dropna()
         if not self.ranges:
             return self.store.read(self.name).join(keys.distinct(), self.key, "left_semi")
-        touched = self.ranges if len(self.ranges) == 1 else [each for each, _ in self.count_by_range(keys)]
+        if len(self.ranges) == 1:
+            touched, may_match = self.ranges, F.lit(True)
+        else:
+            spans = self.spans_of(keys)
+            touched, may_match = [each for each in self.ranges if each.number in spans], self.covering(spans.values())
         if not touched:
             return self.scan([])
         if fits_broadcast(keys):
-            return self.scan(touched).join(F.broadcast(keys), self.key, "left_semi")
+            return self.scan(touched).where(may_match).join(F.broadcast(keys), self.key, "left_semi")
         with self.in_place(touched) as stored:
-            found = stored.join(self.sent_to_files(keys.distinct()), [RANGE, self.key], "left_semi")
+            found = stored.where(may_match).join(self.sent_to_files(keys.distinct()), [RANGE, self.key], "left_semi")
             return materialize(found.select(self.store.schema(self.name).names))
 
-    def count_by_range(self, rows: DataFrame) -> list[tuple[KeyRange, int]]:
-        """Each range in which some rows' keys fall, and how many do."""
-        counts = dict(self.place(rows.select(self.key), self.ranges).groupBy(RANGE).count().collect())
-        return [(each, counts[each.number]) for each in self.ranges if each.number in counts]
+    def spans_of(self, rows: DataFrame) -> dict[int, KeySpan]:
+        """By the number of each range in which some rows' keys fall, their span there."""
+        key = F.col(self.key)
+        are_valid = F.bool_and(F.is_valid_utf8(key.cast("string")))
+        by_range = self.place(rows.select(key), self.ranges).groupBy(RANGE)
+        spans = by_range.agg(F.count("*"), F.when(are_valid, F.min(key)), F.when(are_valid, F.max(key)))
+        return {number: KeySpan(*span) for number, *span in spans.collect()}
+
+    def covering(self, spans: Collection[KeySpan]) -> Column:
+        """A condition that Parquet can skip pages by, and that every key within the spans meets."""
+        if len(spans) > MAX_PUSHED_SPANS or any(span.lowest is None for span in spans):
+            return F.lit(True)
+        key = F.col(self.key)
+        return reduce(operator.or_, (key.between(span.lowest, span.highest) for span in spans), F.lit(False))
 
     def place(self, rows: DataFrame, ranges: Sequence[KeyRange]) -> DataFrame:
         """Add `RANGE`, the number of the one among some ranges that each row's key falls in."""
@@ -116,7 +144,7 @@ class KeyedTable:
 
     def define(self, schema: StructType, ranges: Sequence[KeyRange]) -> None:
         """Make these the table's ranges. It takes effect when the store is committed."""
-        self.ranges = sorted(ranges, key=lambda each: (each.first_key is not None, each.first_key))
+        self.ranges = in_key_order(ranges)
         layout = {"key": self.key, "n_buckets": self.n_buckets, "ranges": list(map(asdict, self.ranges))}
         self.store.define(self.name, schema, [folder for each in self.ranges for folder in each.folders], layout)
 
@@ -130,6 +158,11 @@ class KeyedTable:
             self.store.spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
 
+def in_key_order(ranges: Sequence[KeyRange]) -> list[KeyRange]:
+    """Ranges by their first key, as `KeyedTable.place` needs them."""
+    return sorted(ranges, key=lambda each: (each.first_key is not None, each.first_key))
+
+
 def is_in(ranges: Sequence[KeyRange]) -> Column:
     """Whether a row's `RANGE` is one of these."""
     return F.expr(f"{RANGE} IN ({', '.join(str(each.number) for each in ranges)})" if ranges else "false")

@@ -5,7 +5,9 @@ What a merge writes follows the batch, not the table. In each range of keys:
 - if nothing changes, because no key of the batch falls there or its rows lose or are known, nothing is written;
 - if keys are only added, they become one more file;
 - if a stored row is replaced, the range is written anew, without being shuffled;
-- if the range has grown too large or has too many files, it is cut anew.
+- if a range that changes has grown too large or has too many files, it is cut anew.
+
+Of a range that is not written anew, only the span of the batch's keys is read.
 """
 
 import math
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +23,7 @@ from tallyhawk.operators.merging import replaces_stored, side_by_side
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.sizing import computed_once
 from tallyhawk.session import rows_per_task
-from tallyhawk.sources.key_ranges import RANGE, KeyedTable, KeyRange, is_in
+from tallyhawk.sources.key_ranges import RANGE, KeyedTable, KeyRange, in_key_order, is_in
 from tallyhawk.sources.store import TableStore
 
 # A new range has `rows_per_task` rows, or more if the table would need over this many ranges.
@@ -69,53 +71,71 @@ def upsert(
 
 def _merge(table: KeyedTable, changes: DataFrame, recency: Sequence[str]) -> list[KeyRange]:
     """All ranges of a table that has some, after the changes."""
-    arrivals = {each.number: n_rows for each, n_rows in table.count_by_range(changes)}
-    range_rows = _range_rows(table, sum(each.n_rows for each in table.ranges) + sum(arrivals.values()))
+    spans = table.spans_of(changes)
+    range_rows = _range_rows(table, sum(each.n_rows for each in (*table.ranges, *spans.values())))
     lacks_buckets = min(len(table.ranges), table.n_session_partitions) >= BUCKET_SHORTAGE * table.n_buckets
     if lacks_buckets:
         table.n_buckets = table.n_session_partitions
 
-    untouched, roomy, crowded = [], [], []
+    settled, touched, crowded = [], [], []
     for each in table.ranges:
-        n_rows = each.n_rows + arrivals.get(each.number, 0)
-        if not (each.number in arrivals or lacks_buckets):
-            untouched.append(each)
-        elif lacks_buckets or n_rows > 2 * range_rows or len(each.folders) >= MAX_FILES_PER_RANGE:
-            crowded.append(replace(each, n_rows=n_rows))
+        n_arriving = spans[each.number].n_rows if each.number in spans else 0
+        if lacks_buckets or n_arriving > 2 * range_rows:
+            crowded.append(replace(each, n_rows=each.n_rows + n_arriving))
+        elif n_arriving:
+            touched.append(each)
         else:
-            roomy.append(each)
-    if roomy:
-        roomy = _merge_in_place(table, roomy, changes, recency)
-    if crowded:
-        arriving = table.place(changes, table.ranges).where(is_in(crowded)).drop(RANGE)
-        crowded = _cut_anew(table, crowded, _stacked(table.scan(crowded), arriving), recency, range_rows)
-    return untouched + roomy + crowded
+            settled.append(each)
+    if touched:
+        may_match = table.covering([spans[each.number] for each in touched])
+        merged, outgrown = _merge_in_place(table, touched, may_match, changes, recency, 2 * range_rows)
+        settled, crowded = settled + merged, crowded + outgrown
+    if not crowded:
+        return settled
+    crowded = in_key_order(crowded)
+    arriving = table.place(changes, table.ranges).where(is_in(crowded)).drop(RANGE)
+    return settled + _cut_anew(table, crowded, _stacked(table.scan(crowded), arriving), recency, range_rows)
 
 
 def _merge_in_place(
-    table: KeyedTable, ranges: Sequence[KeyRange], changes: DataFrame, recency: Sequence[str]
-) -> list[KeyRange]:
-    """First see what the changes do to each range, and then write no more than that calls for."""
+    table: KeyedTable,
+    ranges: Sequence[KeyRange],
+    may_match: Column,
+    changes: DataFrame,
+    recency: Sequence[str],
+    max_rows: int,
+) -> tuple[list[KeyRange], list[KeyRange]]:
+    """First see what the changes do to each range, and then write no more than that calls for.
+
+    Returns the ranges that are done with, and those that have no room for their changes and were left as they are.
+    """
     arriving, keys = table.sent_to_files(changes), [RANGE, table.key]
     is_added, wins = F.isnull("old"), replaces_stored(recency)
     with table.in_place(ranges) as stored:
-        met = side_by_side(stored, arriving.where(is_in(ranges)), keys, "right").groupBy(RANGE)
-        effects = met.agg(F.count_if(is_added), F.count_if(wins & (F.col("old") != F.col("new")))).collect()
-        n_added = {number: added for number, added, replaced in effects if added or replaced}
-        with_replacements = {number for number, _, replaced in effects if replaced}
-        if not n_added:
-            return list(ranges)
-        is_changed = is_in([each for each in ranges if each.number in n_added])
-        is_rewritten = is_in([each for each in ranges if each.number in with_replacements])
-        both = side_by_side(stored.where(is_changed), arriving.where(is_changed), keys, "full")
+        met = side_by_side(stored.where(may_match), arriving.where(is_in(ranges)), keys, "right").groupBy(RANGE)
+        counts = met.agg(F.count_if(is_added), F.count_if(wins & (F.col("old") != F.col("new")))).collect()
+        effects = {number: (n_added, n_replaced) for number, n_added, n_replaced in counts}
+
+        unchanged, outgrown, rewritten, extended = [], [], [], []
+        for each in ranges:
+            n_added, n_replaced = effects[each.number]
+            grown = replace(each, n_rows=each.n_rows + n_added)
+            if not (n_added or n_replaced):
+                unchanged.append(each)
+            elif grown.n_rows > max_rows or len(each.folders) >= MAX_FILES_PER_RANGE:
+                outgrown.append(grown)
+            elif n_replaced:
+                rewritten.append(replace(grown, folders=[]))
+            else:
+                extended.append(grown)
+        if not (changed := rewritten + extended):
+            return unchanged, outgrown
+
+        needed = stored.where(is_in(changed) & (is_in(rewritten) | may_match))
+        both = side_by_side(needed, arriving.where(is_in(changed)), keys, "full")
         winner = F.when(wins, F.col("new")).otherwise(F.col("old")).alias("row")
-        written = table.write(both.where(is_added | is_rewritten).select(winner).select("row.*"))
-
-    def updated(each: KeyRange) -> KeyRange:
-        kept = [] if each.number in with_replacements else each.folders
-        return replace(each, n_rows=each.n_rows + n_added[each.number], folders=[*kept, written[each.number]])
-
-    return [updated(each) if each.number in written else each for each in ranges]
+        written = table.write(both.where(is_added | is_in(rewritten)).select(winner).select("row.*"))
+    return unchanged + [replace(each, folders=[*each.folders, written[each.number]]) for each in changed], outgrown
 
 
 def _cut_anew(

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallyhawk.session import ROWS_PER_TASK_SETTING, overridden
-from tallyhawk.sources import upserts
+from tallyhawk.sources import key_ranges, upserts
 from tallyhawk.sources.key_ranges import KeyedTable
 from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
@@ -15,11 +15,12 @@ from tests.support import physical_plan, stopped_before_commit, table
 ROW = {"invoice_id": "string", "day": "int", "note": "string"}
 N_STORED = 20_000
 RANGE_ROWS = 2_000
+PAGE_ROWS = 100
 
 
 @pytest.fixture(scope="module", autouse=True)
 def small_ranges(spark):
-    with overridden(spark, {ROWS_PER_TASK_SETTING: str(RANGE_ROWS)}):
+    with overridden(spark, {ROWS_PER_TASK_SETTING: str(RANGE_ROWS), "parquet.page.row.count.limit": str(PAGE_ROWS)}):
         yield
 
 
@@ -111,6 +112,53 @@ def test_new_keys_are_only_added_and_known_or_losing_rows_write_nothing(spark, s
     assert store.read("t").select("invoice_id").distinct().count() == store.read("t").count() == N_STORED + 300
 
 
+def test_a_replay_of_the_whole_table_writes_only_the_range_of_its_one_correction(spark, store):
+    replay = numbered_rows(spark, N_STORED, day=5)
+    assert rows_written(store, replay) == 0
+    corrected = replay.selectExpr("invoice_id", "if(invoice_id = '15000', 6, day) AS day", "note")
+    assert 0 < rows_written(store, corrected) < 2 * RANGE_ROWS and len(store.superseded_paths()) == 1
+
+
+def test_one_batch_floods_outgrows_rewrites_and_extends_different_ranges(spark, store, tmp_path):
+    flood = numbered_rows(spark, 3 * RANGE_ROWS, day=1, key="'later ' || id")
+    growth = numbered_rows(spark, 2 * RANGE_ROWS - 1, day=1, key="'-' || id")
+    edits = small_batch(spark, ("0", 4, "loses"), ("15000", 6, "corrected"), ("4000a", 1, "added"), ("9999", 6, None))
+    batch = materialize(flood.union(growth).union(edits))
+    winners = {row.invoice_id: (row.day, row.note) for row in batch.collect() if row.note != "loses"}
+    expected = current_rows(spark, tmp_path) | winners
+
+    upserts.upsert(store, "t", batch, ["day"])
+    store.commit()
+    assert current_rows(spark, tmp_path) == expected and len(store.superseded_paths()) == 3
+    assert max(n for _, n in store.read("t").groupBy("_metadata.file_path").count().collect()) < 2 * RANGE_ROWS
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert KeyedTable(store, "t").rows_for(store.read("t")).count() == len(expected)
+
+
+def test_adding_a_key_reads_only_the_page_where_it_would_stand(spark, store):
+    batch = small_batch(spark, ("15000a", 1, "added"))
+    with recorded_work(spark) as work:
+        upserts.upsert(store, "t", batch, ["day"])
+    assert work.rows_written == 1 and work.rows_read < 3 * PAGE_ROWS
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "in_place"])
+def test_a_few_keys_cost_one_page_each(spark, store, threshold):
+    wanted = small_batch(spark, *((key, 0, None) for key in ("15000", "15000", "4000", "unknown", None)))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), recorded_work(spark) as work:
+        found = KeyedTable(store, "t").rows_for(wanted).collect()
+    assert sorted(row.invoice_id for row in found) == ["15000", "4000"] and work.rows_read < 3 * PAGE_ROWS
+
+
+def test_keys_are_found_where_their_spans_cannot_be_pushed_down(spark, store, monkeypatch):
+    # Made up for the test: a key that is not valid UTF-8.
+    broken = numbered_rows(spark, 1, day=1, key="string(x'3135FF')")
+    assert [rows_written(store, broken) for _ in range(2)] == [1, 0]
+    assert KeyedTable(store, "t").rows_for(broken).count() == 1
+    monkeypatch.setattr(key_ranges, "MAX_PUSHED_SPANS", 1)
+    assert KeyedTable(store, "t").rows_for(numbered_rows(spark, 30, day=1, key="string(id * 600)")).count() == 30
+
+
 def test_a_filtered_read_is_a_scan_with_the_filter_pushed_down(spark, no_broadcasts, store):
     upserts.upsert(store, "t", small_batch(spark, ("0", 9, "changed")), ["day"])
     plan = physical_plan(store.read("t").where("note = 'changed'"))
