@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.reasons import CZECH_PHRASES, reason_text
@@ -37,6 +37,18 @@ def queue_head(queue: DataFrame, per: Sequence[str] = (), length: int = QUEUE_LE
     return top_rows(queue, per, _review_order("anomaly_score"), length)
 
 
+def advance_head(head: DataFrame, changed: DataFrame, length: int) -> DataFrame:
+    """As much of a new `queue_head` as follows from the former one and the current rows of all invoices that `changed`.
+
+    Every other row stood behind the whole former head, so the new ranking is certain down to the last row that is left
+    of it. The result ends there, and may be shorter than `length`.
+    """
+    left = head.drop("rank").join(changed, "invoice_id", "left_anti").withColumn("_is_left", F.lit(True))
+    ranked = queue_head(left.unionByName(changed, allowMissingColumns=True), length=length)
+    is_certain = F.bool_or("_is_left").over(Window.orderBy(F.desc("rank")))
+    return ranked.withColumn("_is_certain", is_certain).where("_is_certain").select(head.columns)
+
+
 def rank_queue(queue: DataFrame, per: Sequence[str] = (), score: str = "anomaly_score") -> DataFrame:
     """All rows of each unsorted queue, with their `rank`."""
     return number_rows(queue, per, _review_order(score), "rank")

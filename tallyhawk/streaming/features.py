@@ -23,7 +23,8 @@ def refresh_snapshot(pushes: DataFrame, store_dir: str) -> None:
 def refresh_lookups(batches: Arrivals, store_dir: str, history: DataFrame) -> None:
     """Add the waiting batches to stored vendor counts and category moments, which start from the history.
 
-    Only an id's first arrival counts. Old invoices are never aggregated again; only their ids are consulted.
+    Only an id's first arrival counts. Old invoices are never aggregated again; only their ids are consulted. Of the
+    vendor counts, only the key ranges of the arriving vendors are read and written.
     """
     opening = TableStore(history.sparkSession, store_dir)
     if "counted_ids" not in opening:
@@ -52,13 +53,13 @@ def _count_in(store: TableStore, invoices: DataFrame) -> None:
     by_category = invoices.where("category IS NOT NULL").groupBy("category")
     categories = by_category.agg(F.count("*").alias("n_invoices"), *amount_moments())
     if "counted_ids" in store:
-        by_vendor = vendors.union(store.read("vendor_counts")).groupBy("vendor")
+        by_vendor = vendors.union(KeyedTable(store, "vendor_counts", "vendor").rows_for(invoices)).groupBy("vendor")
         vendors = by_vendor.agg(F.sum("n_invoices").alias("n_invoices"))
         categories = _pool_moments(categories.unionByName(store.read("category_moments")))
     run_together(
         invoices.sparkSession,
         lambda: upsert(store, "counted_ids", invoices.select("invoice_id"), ["invoice_id"]),
-        lambda: store.replace("vendor_counts", vendors),
+        lambda: upsert(store, "vendor_counts", vendors, ["n_invoices"], key="vendor"),
         lambda: store.replace("category_moments", categories),
     )
 

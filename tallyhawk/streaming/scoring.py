@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.functions.reasons import reason_text
 from tallyhawk.operators.ordering import latest_rows
-from tallyhawk.operators.review import QUEUE_LENGTH, queue_head
+from tallyhawk.operators.review import QUEUE_LENGTH, advance_head, queue_head
 from tallyhawk.operators.scoring import Bundle, score_invoices
 from tallyhawk.schemas import QUEUE, ddl
 from tallyhawk.sources.files import Folder
+from tallyhawk.sources.key_ranges import KeyedTable
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import upsert
 from tallyhawk.streaming.csv_landing import Arrivals, CsvLanding
 from tallyhawk.streaming.landing import PROGRESS, update_store
 
 SCORES = {"batch_date": "date", **QUEUE, "is_flagged": "int"}
+# This many rows behind the standing queue are kept ready to move up.
+QUEUE_RESERVE = 500
 
 
 def score_arrivals(batches: Arrivals, output_dir: str, bundle: Bundle) -> None:
@@ -44,11 +47,20 @@ def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
 def refresh_standing_queue(runs: DataFrame, store_dir: str, length: int = QUEUE_LENGTH) -> None:
     """Take in the waiting scoring runs and store the current `queue` after each arrival.
 
-    Every invoice's `latest` row is kept, not just the queue's: when a rescored invoice drops out, another moves up.
+    Every invoice's `latest` row is kept, not just the queue's: when a rescored invoice drops out, another moves up. An
+    arrival is ranked only against the `contenders`, which are the queue and its reserve. All latest rows are read again
+    only when that leaves a place in the queue uncertain.
     """
+    depth = length + QUEUE_RESERVE
 
     def update(store: TableStore, rows: DataFrame) -> None:
         latest = upsert(store, "latest", latest_rows(rows, ["invoice_id"], ["run_date"]), ["run_date"])
-        store.replace("queue", queue_head(latest, length=length).select("rank", *rows.columns))
+        contenders = store.get("contenders")
+        if contenders is not None:
+            changed = KeyedTable(store, "latest").rows_for(rows)
+            contenders = store.replace("contenders", advance_head(contenders, changed, depth))
+        if contenders is None or contenders.count() < length:
+            contenders = store.replace("contenders", queue_head(latest, length=depth).select("rank", *rows.columns))
+        store.replace("queue", contenders.where(f"rank <= {length}").orderBy("rank"))
 
     update_store(runs.select("run_date", *QUEUE), store_dir, update)

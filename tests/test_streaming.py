@@ -1,5 +1,6 @@
 """The streaming jobs under restarts, replays and late arrivals."""
 
+import random
 import re
 from dataclasses import replace
 from datetime import date
@@ -12,9 +13,10 @@ from tallyhawk.operators.features import fit_features
 from tallyhawk.operators.lookups import count_vendors
 from tallyhawk.operators.scoring import score_invoices
 from tallyhawk.schemas import BATCH, INVOICE_FIELDS, SCORED_QUEUE
+from tallyhawk.session import ROWS_PER_TASK_SETTING, overridden
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.store import TableStore
-from tallyhawk.streaming import landing
+from tallyhawk.streaming import landing, scoring
 from tallyhawk.streaming.csv_landing import REFUSED_FILES, CsvLanding
 from tallyhawk.streaming.duplicates import alert_on_duplicates
 from tallyhawk.streaming.features import read_refreshed_lookups, refresh_lookups
@@ -23,6 +25,9 @@ from tallyhawk.streaming.scoring import read_scores, refresh_standing_queue, sco
 from tests.event_log import recorded_work
 from tests.support import batches, column, invoices, queue, stopped_before_commit
 
+N_STORED = 12_000
+RANGE_ROWS = 1_000
+
 
 @pytest.fixture
 def output_dir(tmp_path):
@@ -41,6 +46,18 @@ def land(spark, tmp_path):
     return land_files
 
 
+@pytest.fixture
+def small_ranges(spark):
+    with overridden(spark, {ROWS_PER_TASK_SETTING: str(RANGE_ROWS)}):
+        yield
+
+
+def many_like(row, **values):
+    """`N_STORED` variants of one row, whose values are expressions of their number `n`."""
+    numbered = row.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(N_STORED))))
+    return numbered.withColumns({name: F.expr(value) for name, value in values.items()}).drop("n")
+
+
 def forget_completion(output_dir, batch_no):
     """Leave things as after a stop between writing a micro-batch's results and noting it as done."""
     for name in (f"{batch_no}", f".{batch_no}.crc"):
@@ -107,6 +124,36 @@ def test_a_rescored_invoice_lets_another_back_into_the_queue(spark, land, output
     assert queue_after(rescored, stale) == ["I001", "I002"]
 
 
+def test_the_standing_queue_matches_a_full_sort_as_its_reserve_runs_out(spark, land, output_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "QUEUE_RESERVE", 2)
+    draw, scores = random.Random(0), {}
+
+    def leaders_after(day, run):
+        scores.update(run)
+        rows = [{"invoice_id": key, "anomaly_score": run[key], "run_date": date(2026, 3, day)} for key in run]
+        refresh_standing_queue(land(queue(spark, rows), schema=SCORED_QUEUE), output_dir, length=3)
+        expected = sorted(scores, key=lambda key: (scores[key] is None, -(scores[key] or 0), key))[:3]
+        stored = TableStore(spark, output_dir).read("queue").select("rank", "invoice_id").collect()
+        assert stored == list(enumerate(expected, 1))
+        return expected
+
+    leaders = leaders_after(1, {f"I{i}": float(draw.randrange(6)) for i in range(20)})
+    leaders = leaders_after(2, {leaders[0]: None, "tied": scores[leaders[1]], "low": -1.0})
+    leaders_after(3, dict.fromkeys(leaders, -2.0))
+    leaders_after(4, {f"high {i}": 9.0 for i in range(6)})
+
+
+def test_a_small_run_is_ranked_without_reading_all_latest_rows(spark, small_ranges, land, output_dir):
+    first_run = many_like(queue(spark, [{}]), invoice_id="string(n)", anomaly_score="double(-n)")
+    refresh_standing_queue(land(first_run, schema=SCORED_QUEUE), output_dir, length=2)
+    rescored = queue(spark, [{"invoice_id": "1", "anomaly_score": None, "run_date": date(2027, 1, 1)}])
+    arrivals = land(rescored, schema=SCORED_QUEUE)
+    with recorded_work(spark) as work:
+        refresh_standing_queue(arrivals, output_dir, length=2)
+    assert column(TableStore(spark, output_dir).read("queue"), "invoice_id", order="rank") == ["2", "3"]
+    assert work.rows_read < N_STORED / 2
+
+
 def test_an_alert_is_raised_once_however_often_its_bills_are_resent(spark, land, output_dir):
     original = batches(spark, [{"invoice_id": "b"}])
     alert_on_duplicates(land(original, original), output_dir)
@@ -140,6 +187,17 @@ def test_refreshed_lookups_count_each_id_once_and_feed_training(spark, land, out
     assert features.select("vendor_frequency", "amount_zscore_in_category").first() == pytest.approx((3.0, 3.0))
 
 
+def test_a_batch_rewrites_only_the_counts_near_its_vendors(spark, small_ranges, land, output_dir):
+    history = many_like(invoices(spark, [{}]), invoice_id="string(n)", vendor="'V' || n")
+    refresh_lookups(land(batches(spark, [{"invoice_id": "a", "vendor": None}])), output_dir, history)
+    arrivals = land(batches(spark, [{"vendor": "V7"}, {"vendor": "V7"}, {"vendor": "A"}, {"invoice_id": "1"}]))
+    with recorded_work(spark) as work:
+        refresh_lookups(arrivals, output_dir, history)
+    counts = read_refreshed_lookups(spark, output_dir).vendor_counts.collect()
+    assert sorted(counts) == sorted(({f"V{n + 1}": 1 for n in range(N_STORED)} | {"V7": 3, "A": 1}).items())
+    assert work.rows_written < 2 * RANGE_ROWS
+
+
 def test_a_stream_that_starts_afresh_skips_no_file_and_counts_none_twice(spark, land, output_dir, monkeypatch):
     history = invoices(spark, [{"invoice_id": "old"}])
     refresh_lookups(land(batches(spark, [{"invoice_id": "a"}])), output_dir, history)
