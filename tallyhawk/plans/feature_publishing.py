@@ -11,8 +11,9 @@ from tallyhawk.operators.feature_store import check_parity, current_features, fe
 from tallyhawk.operators.features import FULL, FeatureSet, add_features, fit_features
 from tallyhawk.operators.lookups import Lookups
 from tallyhawk.schemas import FEATURES
-from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden
+from tallyhawk.session import MICROSECOND_TIMESTAMPS, overridden, run_together
 from tallyhawk.sources.key_ranges import KeyedTable
+from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 from tallyhawk.sources.upserts import upsert
 
@@ -141,11 +142,7 @@ def serve_history_features(offline: DataFrame, store_dir: str) -> DataFrame:
 
     The ledger has one row per id. Its `batch_date` is null, so a nightly batch with the same event time wins.
     """
-    rows = servable(offline).drop(LABEL).withColumn("batch_date", F.lit(None).cast("date"))
-    store = TableStore(offline.sparkSession, store_dir)
-    snapshot = upsert(store, SNAPSHOT, rows, ["event_timestamp", "batch_date"])
-    store.commit()
-    return snapshot
+    return _serve_dated(servable(offline).drop(LABEL).withColumn("batch_date", F.lit(None).cast("date")), store_dir)
 
 
 def publish_batch_features(features: DataFrame, store_dir: str) -> DataFrame:
@@ -156,8 +153,21 @@ def publish_batch_features(features: DataFrame, store_dir: str) -> DataFrame:
 def fill_feature_store(history: DataFrame, batches: DataFrame, store_dir: str) -> DataFrame:
     """Publish the history's features, then those of the batches, encoded with the history's lookups."""
     features, lookups = fit_features(history)
-    serve_history_features(store_history_features(features, store_dir), store_dir)
-    return publish_batch_features(add_features(batches, lookups), store_dir)
+    pushed = feature_rows(add_features(batches, lookups), "batch_date")
+    _, changes = run_together(
+        history.sparkSession,
+        lambda: serve_history_features(store_history_features(features, store_dir), store_dir),
+        lambda: materialize(current_features(pushed, "batch_date")),
+    )
+    return _serve_dated(changes, store_dir)
+
+
+def _serve_dated(rows: DataFrame, store_dir: str) -> DataFrame:
+    """Merge servable rows, one per invoice and with their `batch_date`, into the snapshot, which is returned."""
+    store = TableStore(rows.sparkSession, store_dir)
+    snapshot = upsert(store, SNAPSHOT, rows, ["event_timestamp", "batch_date"])
+    store.commit()
+    return snapshot
 
 
 def _replace_offline(rows: DataFrame, store_dir: str) -> DataFrame:
