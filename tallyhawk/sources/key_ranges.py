@@ -26,6 +26,7 @@ from tallyhawk.sources.scratch import materialize
 from tallyhawk.sources.store import TableStore
 
 RANGE = "key_range"
+RESERVED_COLUMNS = frozenset({RANGE, SLICE, "part"})
 # Up to this many spans of keys become a filter of the scan. With more, the ranges that they lie in are read whole.
 MAX_PUSHED_SPANS = 64
 

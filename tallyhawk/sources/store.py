@@ -9,6 +9,7 @@ Superseded folders are left for the storage's retention policy: nothing is delet
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from pathlib import PurePosixPath
 from posixpath import basename, dirname
@@ -17,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhawk.sources.column_types import conform
 from tallyhawk.sources.files import Folder
 
 MANIFESTS = "manifests"
@@ -101,12 +103,16 @@ class TableStore:
         return self.spark.read.schema(rows.schema).parquet(self.data_path(folder))
 
     def append_partitioned(self, name: str, rows: DataFrame, by: str) -> DataFrame:
-        """Like `append`, with a subfolder for each value of a column, so that a filter on it opens no others."""
+        """Like `append`, with a subfolder for each value of a column, so that a filter on it opens no others.
+
+        The rows are made to `conform` to those already stored.
+        """
+        rows, schema = conform(rows, self.schema(name) if name in self else rows.schema)
         folder = _WRITE + self.new_folder(name)
         rows.hint("rebalance", by).write.partitionBy(by).parquet(self.data_path(folder))
         written = [folder] if self._folder.sizes(f"{DATA}/{folder}") else []
         kept = self._tables.get(name, {}).get("folders", [])
-        self.define(name, rows.schema, [*kept, *written], {"partitioned_by": by})
+        self.define(name, schema, [*kept, *written], {"partitioned_by": by})
         return self.read(name)
 
     def split(
@@ -142,11 +148,14 @@ class TableStore:
         self._tables[name] = {"schema": schema.jsonValue(), "folders": list(folders), "layout": layout or {}}
 
     def compact(self) -> None:
-        """Rewrite each table that appends have spread over several folders as one, and commit. No row changes."""
-        scattered = [name for name, table in self._tables.items() if table["folders"][1:] and not self.layout(name)]
-        for name in scattered:
-            self.replace(name, self.read(name))
-        if scattered:
+        """Rewrite as one each table or partition that appends have spread over folders, and commit. No row changes."""
+        before = dict(self._tables)
+        for name, table in before.items():
+            if "partitioned_by" in self.layout(name):
+                self._compact_partitions(name)
+            elif table["folders"][1:] and not self.layout(name):
+                self.replace(name, self.read(name))
+        if self._tables != before:
             self.commit()
 
     def commit(self, **notes: Any) -> None:
@@ -159,6 +168,19 @@ class TableStore:
         self.version += 1
         self.notes = notes
 
+    def _compact_partitions(self, name: str) -> None:
+        """A partition that lies in a single folder stays there, so the settled past is not written again."""
+        folders, layout = [], self.layout(name)
+        for entry in self._entry(name)["folders"]:
+            if basename(entry).startswith(_WRITE):
+                folders += [f"{entry}/{partition}" for partition in self._folder.sizes(f"{DATA}/{entry}")]
+            else:
+                folders.append(entry)
+        n_folders = Counter(map(basename, folders))
+        if scattered := [folder for folder in folders if n_folders[basename(folder)] > 1]:
+            self.define(name, self.schema(name), sorted(set(folders) - set(scattered)), layout)
+            self.append_partitioned(name, self.read(name, scattered), layout["partitioned_by"])
+
     def _write(self, name: str, rows: DataFrame, append: bool) -> DataFrame:
         folder = self.new_folder(name)
         rows.write.parquet(self.data_path(folder))

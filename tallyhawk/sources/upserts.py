@@ -17,13 +17,13 @@ from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhawk.operators.merging import replaces_stored, side_by_side
 from tallyhawk.operators.ordering import latest_rows
 from tallyhawk.operators.sizing import computed_once
 from tallyhawk.session import rows_per_task
-from tallyhawk.sources.key_ranges import RANGE, KeyedTable, KeyRange, in_key_order, is_in
+from tallyhawk.sources.column_types import conform
+from tallyhawk.sources.key_ranges import RANGE, RESERVED_COLUMNS, KeyedTable, KeyRange, in_key_order, is_in
 from tallyhawk.sources.store import TableStore
 
 # A new range has `rows_per_task` rows, or more if the table would need over this many ranges.
@@ -51,21 +51,25 @@ def upsert(
     as recent as the stored row replaces it, so a corrected rerun takes effect. A column that only one side has is null
     in the other's rows. While nothing is stored, the table is its `opening` rows.
 
-    It takes effect when the caller commits the store.
+    Untouched ranges keep their files, so the stored types are fixed and changes are made to `conform` to them. It takes
+    effect when the caller commits the store.
     """
     established = store.notes.setdefault(RECENCY_NOTE, {}).setdefault(name, list(recency))
     if established != list(recency):
         raise ValueError(f"the rows of {name} are ordered by {established}, not by {list(recency)}")
     table, changes = KeyedTable(store, name, key), computed_once(changes)
     stored = store.read(name, [] if table.ranges else None) if name in store else opening
-    fields = {field.name: field for rows in (stored, changes) if rows is not None for field in rows.schema}
+    columns = {column.lower() for rows in (stored, changes) if rows is not None for column in rows.columns}
+    if reserved := sorted(columns & RESERVED_COLUMNS):
+        raise ValueError(f"the column names {reserved} are reserved in a keyed table")
     if table.ranges:
+        changes, schema = conform(changes, stored.schema)
         ranges = _merge(table, changes, recency)
     else:
         rows = _stacked(stored, changes)
-        n_rows = rows.count()
+        n_rows, schema = rows.count(), rows.drop("_is_change").schema.toNullable()
         ranges = _cut_anew(table, [KeyRange(0, None, n_rows)], rows, recency, _range_rows(table, n_rows))
-    table.define(StructType(list(fields.values())).toNullable(), ranges)
+    table.define(schema, ranges)
     return store.read(name)
 
 

@@ -8,6 +8,7 @@ from tallyhawk.schemas import FEATURES, TABLES, ddl
 from tallyhawk.session import ROWS_PER_TASK_SETTING, overridden
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.scratch import materialize
+from tallyhawk.sources.store import TableStore
 from tallyhawk.streaming import landing
 from tallyhawk.streaming.decisions import answer_requests, read_decisions
 from tests.event_log import recorded_work
@@ -74,6 +75,37 @@ def test_a_load_opens_only_its_months_and_writes_only_its_new_rows(spark, tmp_pa
     assert work.rows_written == 2 * 500 and snapshot.count() == 21_600 and log.count() == N_STORED + 3
 
 
+def test_a_push_with_fewer_or_narrower_features_hides_nothing_of_the_log(spark, tmp_path):
+    first = feature_publishing.append_pushes(pushes(spark, [("a", 1, 1, 0.5)]), str(tmp_path))
+    older_model = pushes(spark, [("b", 1, 2, None)]).drop("is_holiday").withColumn("days_to_due", F.lit(30))
+    log = feature_publishing.append_pushes(older_model, str(tmp_path))
+    assert log.dtypes == first.dtypes and log.where("invoice_id = 'a'").collect() == first.collect()
+    assert log.where("invoice_id = 'b'").select("days_to_due", "is_holiday").collect() == [(30.0, None)]
+
+
+def test_compaction_merges_only_the_months_that_several_pushes_share(spark, tmp_path):
+    def push(*rows):
+        return feature_publishing.append_pushes(pushes(spark, rows), str(tmp_path))
+
+    def compacted():
+        TableStore(spark, str(tmp_path)).compact()
+        return feature_publishing.read_pushes(spark, str(tmp_path))
+
+    push(("a", 1, 1, 1.0), ("b", 40, 40, 2.0))
+    log = push(("c", 41, 41, 3.0), ("c", 41, 41, 3.0), ("d", 70, 70, 4.0))
+    with stopped_before_commit():
+        compacted()
+    files = set(compacted().inputFiles())
+    assert len(files) == 3 and len(files & set(log.inputFiles())) == 2
+    assert sorted(compacted().collect()) == sorted(log.collect()) and TableStore(spark, str(tmp_path)).version == 3
+
+    push(("e", 2, 80, 5.0))
+    january = feature_publishing.events_between(compacted(), START, START + 9 * DAY)
+    assert column(january, "invoice_id") == ["a", "e"] and len(compacted().inputFiles()) == 3
+    superseded = TableStore(spark, str(tmp_path)).superseded_paths()
+    assert superseded and not any(path in file for path in superseded for file in january.inputFiles())
+
+
 def test_each_request_is_answered_once_from_the_features_of_its_time(spark, tiny_dir, tmp_path, monkeypatch):
     bundle, schema = read_newest_bundle(spark, tiny_dir), TABLES["feature_requests"]
     store_dir, output_dir = f"{tmp_path}/features", f"{tmp_path}/decisions"

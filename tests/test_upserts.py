@@ -181,6 +181,32 @@ def test_changes_that_are_ordered_by_other_columns_are_refused(spark, store):
         upserts.upsert(store, "t", small_batch(spark, ("0", 9, "later")), ["note"])
 
 
+def test_a_batch_with_narrower_types_leaves_the_untouched_ranges_readable(spark, store, tmp_path):
+    rows_written(store, small_batch(spark, ("9999", 70_000, "wide")))
+    expected = current_rows(spark, tmp_path) | {"0": (6, None)}
+    rows_written(store, small_batch(spark, ("0", 6, "")).selectExpr("invoice_id", "tinyint(day)", "NULL AS note"))
+    assert current_rows(spark, tmp_path) == expected and dict(store.read("t").dtypes) == ROW
+
+
+@pytest.mark.parametrize("retyped", ["bigint(invoice_id), day", "invoice_id, string(day)", "invoice_id, double(day)"])
+def test_a_batch_whose_values_might_not_fit_the_stored_types_is_refused(spark, store, retyped):
+    with pytest.raises(ValueError, match="is stored as"):
+        upserts.upsert(store, "t", small_batch(spark, ("0", 6, "")).selectExpr(*retyped.split(", ")), ["day"])
+
+
+def test_opening_rows_and_a_first_batch_are_stored_in_the_wider_type(spark, tmp_path):
+    opening, store = numbered_rows(spark, 2, day=2**40), TableStore(spark, str(tmp_path))
+    merged = upserts.upsert(store, "t", small_batch(spark, ("2", 1, "")), ["day"], opening)
+    assert dict(merged.select("invoice_id", "day").collect()) == {"0": 2**40, "1": 2**40, "2": 1}
+
+
+@pytest.mark.parametrize("name", ["part", "Key_Range"])
+def test_a_column_that_the_layout_needs_is_refused_and_not_overwritten(spark, tmp_path, name):
+    batch = small_batch(spark, ("0", 1, "kept")).withColumnRenamed("note", name)
+    with pytest.raises(ValueError, match="reserved"):
+        upserts.upsert(TableStore(spark, str(tmp_path)), "t", batch, ["day"])
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, store, tmp_path):
     expected = current_rows(spark, tmp_path)
     with stopped_before_commit():
