@@ -7,11 +7,12 @@ once the blocks have been counted, so the text is read only once.
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +22,13 @@ from tallyhawk.sources.files import Folder
 
 BLOCK = ("file_name", "block")
 IS_HEADER = "block = 0 AND position = 1"
+# Up to this many wanted files are picked from a folder by name. More are picked by the span of their times.
+MAX_NAMED_FILES = 1_024
 
 _MODIFIED_AT = "unix_micros(_metadata.file_modification_time)"
 _FILE_CHECKSUM = f"xxhash64(_metadata.file_size, {_MODIFIED_AT})"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
 
 
 class Exports(Protocol):
@@ -48,12 +52,13 @@ class ExportFolder:
     """A CSV file, a folder of them or a glob. Files are told by size and time, so known ones are not even opened.
 
     A file's name is its path below the folder, or below the part of the glob before the first wildcard. With
-    `with_days`, each line also has the day that its file was `written_on`.
+    `with_days`, each line also has the day that its file was `written_on`. The files named in `skipped` are never opened.
     """
 
     spark: SparkSession
     path: str
     with_days: bool = False
+    skipped: tuple[str, ...] = ()
     by_header: ClassVar[bool] = False
 
     def checksums(self) -> DataFrame:
@@ -61,23 +66,49 @@ class ExportFolder:
         return self._listing().select("file_name", "checksum")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
-        """Of the other files, those older or newer than all that are named are not opened, and none is parsed."""
+        """No other file is parsed, and unless over `MAX_NAMED_FILES` are named, none is opened."""
         return self.read_raw(files).withColumn("line", without_carriage_return())
 
     def read_raw(self, files: DataFrame | None = None) -> DataFrame:
         """Like `read`, but a line that ends in CRLF keeps its carriage return."""
-        text = self.spark.read.text(self.path, lineSep="\n")
-        if files is not None:
-            named = self._listing().join(files, "file_name", "left_semi")
-            oldest, newest = named.agg(F.min("modified_at"), F.max("modified_at")).first()
-            text = text.where(F.expr(_MODIFIED_AT).between(oldest, newest))
-        return _only_of(self._placed(text), files)
+        return _only_of(self._placed(self._text(files)), files)
+
+    def without_unreadable(self, files: DataFrame) -> "ExportFolder":
+        """This folder with those of some files `skipped` that cannot be read to their end, such as a cut-off archive.
+
+        Spark can be told to ignore such a file, but it then keeps the first lines and does not say which file it was.
+        So the files are read through, unparsed, and once more after each that fails.
+        """
+        folder = self
+        while True:
+            try:
+                folder._text(files).count()
+                return folder
+            except Py4JJavaError as error:
+                (name,) = self.spark.range(1).select(self._file_name(F.lit(unreadable_path(error)))).first()
+                if name is None or name in folder.skipped:
+                    raise
+                folder = replace(folder, skipped=(*folder.skipped, name))
 
     def stream(self) -> DataFrame:
         """Like `read`, as a stream of the files that land. All lines of a file come in the same micro-batch."""
         text = self.spark.readStream.text(self.path, lineSep="\n")
         return self._placed(text).withColumn("line", without_carriage_return())
 
+    def _text(self, files: DataFrame | None) -> DataFrame:
+        """Spark applies conditions on a file's name and time to the listing, before it opens anything."""
+        text = self.spark.read.text(self.path, lineSep="\n")
+        if self.skipped:
+            text = text.where(~self._file_name().isin(*self.skipped))
+        if files is None:
+            return text
+        names = [name for (name,) in files.select("file_name").take(MAX_NAMED_FILES + 1)]
+        if len(names) <= MAX_NAMED_FILES:
+            return text.where(self._file_name().isin(names))
+        named = self._listing().join(files, "file_name", "left_semi")
+        oldest, newest = named.agg(F.min("modified_at"), F.max("modified_at")).first()
+        return text.where(F.expr(_MODIFIED_AT).between(oldest, newest))
+
     def _placed(self, text: DataFrame) -> DataFrame:
         lines = text.select(
             self._file_name(),
@@ -93,11 +124,11 @@ class ExportFolder:
         details = (F.expr(f"{_MODIFIED_AT} AS modified_at"), F.expr(f"{_FILE_CHECKSUM} AS checksum"))
         return self.spark.read.format("binaryFile").load(self.path).select(self._file_name(), *details)
 
-    def _file_name(self) -> Column:
+    def _file_name(self, uri: Column | str = "_metadata.file_path") -> Column:
         """Spark reports paths escaped as in a URL, except that a plus sign stands for itself."""
         pattern = re.sub(_SCHEME_AND_HOST, "", Folder(self.spark, self.path).uri)
         root = re.match(r"[^*?\[{]*/", f"{pattern}/")[0]
-        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         below_root = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
         return F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index(path, "/", -1)).alias("file_name")
 
@@ -124,6 +155,12 @@ class ExportTable:
         return _only_of(self.lines.selectExpr(*placed), files)
 
 
+def unreadable_path(error: Py4JJavaError) -> str | None:
+    """The file that a job failed to read, or None if it failed for another reason."""
+    failure = _FAILED_READ.search(str(error))
+    return failure[1] if failure else None
+
+
 def count_lines(lines: DataFrame) -> DataFrame:
     """The `n_lines` of each block."""
     return lines.groupBy(*BLOCK).agg(F.count("*").alias("n_lines"))

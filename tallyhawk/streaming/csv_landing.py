@@ -7,8 +7,9 @@ What cannot be read is set aside in the job's own store, in the same commit as i
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tallyhawk.operators.joins import join_lookup
 from tallyhawk.schemas import BATCH
 from tallyhawk.session import run_together
 from tallyhawk.sources import raw_exports
-from tallyhawk.sources.export_files import IS_HEADER, ExportFolder, count_lines, number_lines
+from tallyhawk.sources.export_files import IS_HEADER, ExportFolder, count_lines, number_lines, unreadable_path
 from tallyhawk.sources.ledgers import date_in_file_name
 from tallyhawk.sources.scratch import materialize, scratch_scope
 from tallyhawk.sources.store import TableStore
@@ -42,7 +43,8 @@ class CsvLanding:
     """A folder in which CSV batches land, each dated by its name or else by its day of writing.
 
     Fields are read by position, so a file is refused unless its first line is the standard header. With `any_header`,
-    it is refused only if that line puts an invoice column in another place.
+    it is refused only if that line puts an invoice column in another place. A file that cannot be read to its end is
+    refused as "unreadable", and none of its lines is used.
     """
 
     spark: SparkSession
@@ -53,29 +55,28 @@ class CsvLanding:
         """Like `update_store`: pass on the waiting files' records exactly once, and then stop.
 
         A refused file is reported once. When it has been mended in place, the next run takes it in and off the list.
+        An unreadable file is tried in every run, since the fault may have been the storage's.
         """
         folder, take = ExportFolder(self.spark, self.path, with_days=True), partial(self._take, update)
         store = TableStore(self.spark, store_dir)
         if REFUSED_FILES in store:
             with scratch_scope(self.spark):
                 self._retry_mended(store, folder, take)
-        update_store(folder.stream(), store_dir, take)
+        update_store(folder.stream(), store_dir, lambda store, lines: take(store, _parse_landed(store, folder, lines)))
 
     def _retry_mended(self, store: TableStore, folder: ExportFolder, take: Update) -> None:
         """Spark's stream offers each path only once, so files that changed since their refusal are read as a batch."""
         refused = store.read(REFUSED_FILES)
         listed = folder.checksums().join(refused, "file_name", "left_semi")
         mended = materialize(listed.subtract(refused.select("file_name", "checksum")))
+        readable = folder.without_unreadable(mended)
+        mended = mended.where(~F.col("file_name").isin(*readable.skipped))
         if not mended.isEmpty():
             store.replace(REFUSED_FILES, refused.join(mended, "file_name", "left_anti"))
-            take(store, folder.read(mended))
+            take(store, _parse(readable.read(mended)))
             store.commit()
 
-    def _take(self, update: Callable[[TableStore, Delivery], object], store: TableStore, lines: DataFrame) -> None:
-        # Known files come again only if the stream's progress folder was lost.
-        for known in (store.read(name) for name in (TAKEN_FILES, REFUSED_FILES) if name in store):
-            lines = _outside(lines, known)
-        parsed = materialize(raw_exports.parse_for_storage(lines))
+    def _take(self, update: Callable[[TableStore, Delivery], object], store: TableStore, parsed: DataFrame) -> None:
         files, blocks = run_together(
             store.spark, lambda: materialize(self._judge_files(parsed)), lambda: materialize(count_lines(parsed))
         )
@@ -121,6 +122,36 @@ def take_in_batches(batches: Arrivals, store_dir: str, update: Update) -> None:
         update_store(batches, store_dir, update)
 
 
+def _parse_landed(store: TableStore, folder: ExportFolder, lines: DataFrame) -> DataFrame:
+    """The parsed lines of a micro-batch's new files. Those that cannot be read go to the dead-letter table.
+
+    One such file fails the whole scan of a micro-batch, so then all waiting files are read as a batch instead.
+    """
+    # Known files come again if they were read in that way, or if the stream's progress folder was lost.
+    known = [store.read(name) for name in (TAKEN_FILES, REFUSED_FILES) if name in store]
+    try:
+        return _parse(reduce(_outside, known, lines))
+    except Py4JJavaError as error:
+        if unreadable_path(error) is None:
+            raise
+    waiting = folder.checksums()
+    for files in known:
+        waiting = waiting.join(files, "file_name", "left_anti")
+    waiting = materialize(waiting)
+    readable = folder.without_unreadable(waiting)
+    if readable.skipped:
+        log.warning("%d files could not be read; the table %s lists them", len(readable.skipped), REFUSED_FILES)
+        # Without a checksum a file always looks mended.
+        unknown = ("string(NULL) AS header", "bigint(NULL) AS n_records", "bigint(NULL) AS checksum")
+        unreadable = waiting.where(F.col("file_name").isin(*readable.skipped))
+        store.append_part(REFUSED_FILES, unreadable.selectExpr("file_name", "'unreadable' AS problem", *unknown))
+    return _parse(readable.read(waiting))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    return materialize(raw_exports.parse_for_storage(lines))
+
+
 def _outside(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of all files but these."""
     listed = files.select("file_name", F.lit(True).alias("is_listed"))

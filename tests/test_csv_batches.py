@@ -1,6 +1,8 @@
 """CSV files as an office receives them. The files, and the damage in them, are made up for the tests."""
 
 import csv
+import gzip
+import os
 import random
 
 import pytest
@@ -12,6 +14,7 @@ from tallyhawk.session import overridden
 from tallyhawk.sources.bundles import read_newest_bundle
 from tallyhawk.sources.export_files import ExportFolder
 from tallyhawk.sources.headered_files import HeaderedFolder
+from tallyhawk.sources.store import TableStore
 from tallyhawk.streaming import landing
 from tallyhawk.streaming.csv_scoring import read_output, score_landed_csv
 from tests.support import assert_same_rows, invoices, records, stopped_before_commit
@@ -133,3 +136,30 @@ def test_landed_records_are_scored_or_quarantined_exactly_once(spark, tiny_dir,
     assert [row[:2] for row in read_output(spark, output_dir, "refused_files").collect()] == [
         ("swapped.csv", "reordered_header")
     ]
+
+
+def test_a_file_that_cannot_be_read_holds_up_no_other(spark, tiny_dir, inbox, tmp_path, monkeypatch):
+    bundle, output_dir = read_newest_bundle(spark, tiny_dir), f"{tmp_path}/output"
+
+    def land(name, content):
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (1_000_000, 1_000_000))
+
+    def catch_up():
+        score_landed_csv(spark, str(inbox), output_dir, bundle)
+        scored = read_output(spark, output_dir, "scores").groupBy("file_name").count()
+        refused = read_output(spark, output_dir, "refused_files").select("file_name", "problem")
+        return dict(scored.collect()), sorted(refused.collect())
+
+    packed = gzip.compress("\n".join([HEADER, *map(line, range(500))]).encode())
+    land("whole.csv.gz", packed)
+    land("cut 50%+.csv.gz", packed[: len(packed) // 2])
+    land("zeroed.csv.gz", bytes(len(packed)))
+    first = ({"whole.csv.gz": 500}, [("cut 50%+.csv.gz", "unreadable"), ("zeroed.csv.gz", "unreadable")])
+    assert catch_up() == catch_up() == first and TableStore(spark, output_dir).version == 1
+
+    # Its size and time stay the same, as they do after an outage of the storage.
+    land("zeroed.csv.gz", packed)
+    land("next.csv", f"{HEADER}\n{line('a')}\n".encode())
+    monkeypatch.setattr(landing, "PROGRESS", "progress-after-a-loss")
+    assert catch_up() == ({"whole.csv.gz": 500, "zeroed.csv.gz": 500, "next.csv": 1}, first[1][:1])

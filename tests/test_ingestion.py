@@ -12,6 +12,7 @@ from tallyhawk.plans.exploration import explore_exports
 from tallyhawk.plans.ingestion import stage_exports
 from tallyhawk.schemas import INVOICE
 from tallyhawk.session import overridden
+from tallyhawk.sources import export_files
 from tallyhawk.sources.export_files import ExportFolder, ExportTable
 from tallyhawk.sources.raw_exports import parse_records, read_exports
 from tallyhawk.sources.scratch import materialize
@@ -155,6 +156,24 @@ def test_known_files_of_a_folder_are_not_opened_again(spark, exports, tmp_path):
     assert column(staged.invoices, "file_name") == ["old.csv.gz", "a b+c%.csv"]
 
 
+@pytest.mark.parametrize(("max_named", "max_read"), [(100, 500), (1, 3_000)], ids=["by_name", "by_time"])
+def test_a_back_dated_file_is_staged_beside_a_new_one(spark, exports, tmp_path, monkeypatch, max_named, max_read):
+    def write_dated(name, n_records, written_at):
+        write_export(exports / name, [record(number) for number in range(n_records)])
+        os.utime(exports / name, (written_at, written_at))
+
+    monkeypatch.setattr(export_files, "MAX_NAMED_FILES", max_named)
+    write_dated("earlier.csv", 2_000, 1_000)
+    write_dated("between.csv", 2_000, 3_000)
+    stage_exports(ExportFolder(spark, str(exports)), f"{tmp_path}/staging")
+    write_dated("restored.csv", 1, 2_000)
+    write_dated("today's 100%+.csv", 2, 4_000)
+    with recorded_work(spark) as work:
+        staged = stage_exports(ExportFolder(spark, str(exports)), f"{tmp_path}/staging")
+    assert column(staged.account(), "n_staged", order="file_name") == [2_000, 2_000, 1, 2]
+    assert work.rows_read < max_read
+
+
 def test_correcting_or_removing_one_file_parses_and_rewrites_no_other(spark, exports, tmp_path):
     def stage():
         with recorded_work(spark) as work:
