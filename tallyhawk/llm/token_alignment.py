@@ -6,6 +6,7 @@ has. Its links are stored, counted once per copy, and measured against the count
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from tallyhawk.sources.scratch import materialize
 # Repeated words are tokenised once in this much text, which is then aligned in much smaller parts to save memory.
 TOKENISED_BYTES = 2 * 2**20
 ALIGNED_BYTES = 2**18
+# Where a group has more tokens than this, as a long rule of equal characters may, equal tokens are linked as one.
+LONG_GROUP = 32
 # At most this many id pairs, the most common ones, are broadcast. The links of all others are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 2**20
 
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNED = """digest string, copies long, n_a long, n_b long, n_groups long, n_links long, n_pairs long, groups string,
-    links array<struct<a: int, b: int, n: int>>"""
+    links array<struct<a: int, b: int, n: long>>"""
 
 
 @dataclass(frozen=True)
@@ -77,9 +80,9 @@ def align_tokenizers(
     long as the text, so only the `details` that the caller derives from it are stored; by default, all of it.
 
     A text that is null or empty has no tokens, and nor has one that either tokenizer does not spell byte for byte.
-    The strings of special tokens are plain text. A very long text is aligned whole, in one task. Null and repeated
-    ids pass through, and each of several equal rows counts as a document. Pairs that tie are all best. No other
-    column is read, and no rows give no rows.
+    The strings of special tokens are plain text. A very long text is aligned whole, in one task, and the links of a
+    very long group are counted without being listed. Null and repeated ids pass through, and each of several equal rows
+    counts as a document. Pairs that tie are all best. No other column is read, and no rows give no rows.
     """
     details = {"groups": F.col("groups")} if details is None else details
     distinct = documents.select(clean_text().alias("text")).groupBy("text").agg(F.count("*").alias("copies"))
@@ -144,30 +147,52 @@ def _align(first: _Side, a_ids: pa.LargeListArray, second: _Side, b_ids: pa.Larg
     a_firsts, b_firsts = (np.append(0, np.flatnonzero(closes) + 1) for closes in (a_closes, b_closes))
     a_sizes, b_sizes = np.diff(a_firsts), np.diff(b_firsts)
 
-    first_partners, n_partners = np.repeat(b_firsts[:-1], a_sizes), np.repeat(b_sizes, a_sizes)
-    partners = b[np.repeat(first_partners, n_partners) + places_within(n_partners)]
-    n_links = np.add.reduceat(n_partners, offsets_of(n_a)[:-1])
-    links = _distinct_links(n_links, np.repeat(a, n_partners), partners)
+    first_groups = np.searchsorted(a_firsts, offsets_of(n_a))
+    links = _distinct_links(first_groups, _tally(a, a_sizes), _tally(b, b_sizes))
 
     labels = np.empty(len(a) + len(b), np.int32)
-    labels[np.arange(len(a)) + first_partners] = 2 * a + a_closes
+    labels[np.arange(len(a)) + np.repeat(b_firsts[:-1], a_sizes)] = 2 * a + a_closes
     labels[np.arange(len(b)) + np.repeat(a_firsts[1:], b_sizes)] = len(first.labels) + 2 * b + b_closes
     data, offsets = flat_bytes(pa.concat_arrays([first.labels, second.labels]).take(labels))
     return {
         "n_a": n_a,
         "n_b": n_b,
-        "n_groups": np.diff(np.searchsorted(a_firsts, offsets_of(n_a))),
-        "n_links": n_links,
+        "n_groups": np.diff(first_groups),
+        "n_links": np.add.reduceat(a_sizes * b_sizes, first_groups[:-1]),
         "n_pairs": links.value_lengths().cast(pa.int64()),
         "groups": pc.ascii_rtrim(cut_bytes(data, offsets[offsets_of(n_a + n_b)], pa.string()), ";"),
         "links": links,
     }
 
 
-def _distinct_links(n_links: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.ListArray:
-    """For each text, whose links are consecutive, its distinct id pairs and how often each is linked."""
-    a_bits, b_bits = int(a.max()).bit_length(), int(b.max()).bit_length()
-    codes, counts = np.unique((owners_of(n_links) << a_bits | a) << b_bits | b, return_counts=True)
-    fields = (codes >> b_bits & (2**a_bits - 1), codes & (2**b_bits - 1), counts)
-    entries = pa.StructArray.from_arrays([field.astype(np.int32) for field in fields], ["a", "b", "n"])
-    return pa.ListArray.from_arrays(np.searchsorted(codes, np.arange(len(n_links) + 1) << a_bits + b_bits), entries)
+class _Tally(NamedTuple):
+    """One side of consecutive groups, which have `sizes` entries: `ids` that each stand for `copies` tokens."""
+
+    ids: np.ndarray
+    copies: np.ndarray
+    sizes: np.ndarray
+
+
+def _tally(ids: np.ndarray, sizes: np.ndarray) -> _Tally:
+    if sizes.max() <= LONG_GROUP:
+        return _Tally(ids, np.ones(len(ids), np.int8), sizes)
+    codes, copies = np.unique(owners_of(sizes) << 32 | ids, return_counts=True)
+    return _Tally(codes.astype(np.int32), copies, np.bincount(codes >> 32))
+
+
+def _distinct_links(first_groups: np.ndarray, first: _Tally, second: _Tally) -> pa.ListArray:
+    """For each text, which begins at one of the `first_groups`, its distinct id pairs and how often each is linked."""
+    n_partners = np.repeat(second.sizes, first.sizes)
+    first_partners = np.repeat(offsets_of(second.sizes)[:-1], first.sizes)
+    partners = np.repeat(first_partners, n_partners) + places_within(n_partners)
+    texts = owners_of(np.add.reduceat(first.sizes * second.sizes, first_groups[:-1]))
+    a_bits, b_bits = int(first.ids.max()).bit_length(), int(second.ids.max()).bit_length()
+    linked = (texts << a_bits | np.repeat(first.ids, n_partners)) << b_bits | second.ids[partners]
+
+    codes, counts = np.unique(linked, return_counts=True)
+    copies = np.repeat(first.copies, n_partners) * second.copies[partners]
+    repeated = np.flatnonzero(copies > 1)
+    np.add.at(counts, np.searchsorted(codes, linked[repeated]), copies[repeated] - 1)
+    a, b = (codes >> b_bits & (2**a_bits - 1)).astype(np.int32), (codes & (2**b_bits - 1)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([a, b, counts], ["a", "b", "n"])
+    return pa.ListArray.from_arrays(np.searchsorted(codes, np.arange(len(first_groups)) << a_bits + b_bits), entries)

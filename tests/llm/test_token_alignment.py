@@ -36,10 +36,14 @@ def plain_groups(text, first, second):
     return [(a[a_at[i] : a_at[j]], b[b_at[i] : b_at[j]]) for i, j in pairwise(sorted(a_at.keys() & b_at))]
 
 
-def plain_alignment(rows):
+def plain_tokenizers():
     first = Tokenizer.from_file(default_tokenizer_path())
     first.encode_special_tokens = True
-    second = SentencePieceProcessor(model_file=default_tokenizer_path(queries.PIECE_TOKENIZER))
+    return first, SentencePieceProcessor(model_file=default_tokenizer_path(queries.PIECE_TOKENIZER))
+
+
+def plain_alignment(rows):
+    first, second = plain_tokenizers()
     grouped = [plain_groups(text, first, second) for _, text in rows]
     linked = [[pair for group in groups for pair in product(*group)] for groups in grouped]
     counts = Counter(pair for links in linked for pair in set(links))
@@ -67,6 +71,7 @@ def spellers(spark):
 def test_odd_texts_and_copies_match_a_plain_loop(spark, any_scale, spellers):
     texts = [invented_text(i % 9, 30, lang) for i in range(12) for lang in ("aa", "bb", "cc")] + ["a copy"] * 150
     texts += [*awkward_texts(300), "a mark ▁ that B reads as a space", "<s> <0x41> </s>", " ", "a ", " a", "a  "]
+    texts += ["#" * 3_000, f"{'_' * 2_000} between {'#' * 900} rules {'#' * 901}", "#" * 20]
     rows = [*enumerate(texts), *odd_rows()]
     expected, alignment = plain_alignment(rows), align_tokenizers(documents(spark, rows), *spellers)
     for max_broadcast_pairs in (400, 2**20):
@@ -74,6 +79,15 @@ def test_odd_texts_and_copies_match_a_plain_loop(spark, any_scale, spellers):
     assert alignment.texts.count() == len({row[-1] for row in expected} - {None})
 
 
+def test_a_group_with_billions_of_links_is_counted_exactly(spark, spellers):
+    rule = "#" * 1_600_000
+    groups = plain_groups(rule, *plain_tokenizers())
+    n_links = sum(len(a) * len(b) for a, b in groups)
+    found = align_tokenizers(documents(spark, [(1, rule), (2, rule)]), *spellers, details={}).per_document()
+    expected = (len(groups), n_links, n_links, 2 * n_links)
+    assert n_links > 2**32 and found.select("n_groups", "n_links", "n_best", "count_sum").collect() == [expected] * 2
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "▁"]])
 def test_without_tokens_there_are_only_zeros(spark, spellers, texts):
     found = align_tokenizers(documents(spark, list(enumerate(texts))), *spellers).per_document().collect()
