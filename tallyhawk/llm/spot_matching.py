@@ -26,8 +26,8 @@ def spot_groups(documents: DataFrame, *, threshold: float = 0.8, spots: Spots =
     The result has one row per input row: `doc_id` and `component_id`, the smallest id in its group. No link is missed,
     and one right at the threshold counts.
 
-    Texts without a signature, such as null ones, form one group, and a very long one is read whole. Repeated rows each
-    get their row. A null id takes part but names no group. No other column is read, and no rows give no rows.
+    Null and blank texts form one group, and a very long one is read whole. Repeated rows each get their row. A null id
+    takes part but names no group. No other column is read, and no rows give no rows.
     """
     spark = documents.sparkSession
     result_path = scratch_path(spark, "groups")

@@ -50,11 +50,17 @@ class Spots:
         """The sorted hashes of a text's signatures. Words are runs of letters and digits, in lower case.
 
         Each repeat of a signature gets a hash of its own, so the Jaccard of two such sets is that of the multisets.
+        A text without any, such as a row of symbols, is its own signature unless it is blank.
         """
         words = F.regexp_extract_all(F.lower(clean_text(text)), F.lit(_WORD), 0)
         skipped = sorted(set(self.stop_words) - set(self.anchors))
         chains = _once(F.filter(words, lambda word: ~word.isin(skipped)), self._chains)
-        return F.sort_array(_once(F.sort_array(chains), _number_repeats))
+
+        def numbered_or_whole(chains: Column) -> Column:
+            is_unsigned = (F.size(chains) == 0) & clean_text(text).rlike(r"\S")
+            return F.when(is_unsigned, F.array(F.xxhash64(clean_text(text)))).otherwise(_number_repeats(chains))
+
+        return F.sort_array(_once(F.sort_array(chains), numbered_or_whole))
 
     def _chains(self, words: Column) -> Column:
         def hashed(anchors: Column, cuts: Column, content: Column) -> Column:
@@ -88,8 +94,9 @@ def compare_texts(
     A fingerprint has 16 hex digits for each signature. It depends on the text alone, so equal texts have equal ones in
     every run. The likeness is its `pruned_jaccard` with that of `text`.
 
-    A text that is null or has only stop words has the empty fingerprint, and a very long one is read whole. Every row
-    is kept, repeated ones too, and the new columns replace any of their names. Nothing is shuffled.
+    A null or blank text has the empty fingerprint, one of only symbols and stop words is like nothing but its exact
+    copies, and a very long one is read whole. Every row is kept, repeated ones too, and the new columns replace any of
+    their names. Nothing is shuffled.
     """
     prints = {"fingerprint": "text", **{f"{name}_fingerprint": name for name in others}}
     likenesses = {

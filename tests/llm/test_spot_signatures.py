@@ -1,6 +1,7 @@
 """Spot signatures against a plain loop over the words, and their groups against all pairs."""
 
 import random
+import string
 from collections import Counter
 from textwrap import wrap
 
@@ -25,6 +26,8 @@ def plain_signatures(text, chain_words=4, distance=1):
             stretches[-1].append((word, len(content)))
     anchors += [start for stretch in stretches if len(stretch) >= 40 or len(content) < 40 for start in stretch]
     chains = Counter((word, *content[n + distance - 1 : n + distance * chain_words : distance]) for word, n in anchors)
+    if not chains and (text or "").strip(string.whitespace):
+        return {text}
     return {(*chain, repeat) for chain, n in chains.items() for repeat in range(n)}
 
 
@@ -76,6 +79,12 @@ def test_sets_of_very_different_lengths_are_not_compared(spark):
     assert row.start_likeness == 0 and set(wrap(row.fingerprint, 16)) & set(wrap(row.start_fingerprint, 16))
 
 
+def test_texts_without_a_content_word_are_like_only_their_copies(spark):
+    pairs = [("#$%!", "#$%!"), ("#$%!", "★★★"), ("#$%!", None), ("or not", "for that"), (" \n", None)]
+    found = compare_texts(spark.createDataFrame(pairs, "text string, other string"), ["other"]).collect()
+    assert [row.other_likeness for row in found] == [1, 0, 0, 0, 1]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_groups_match_all_pairs_without_python_workers(spark, as_if_huge, monkeypatch, threshold):
     monkeypatch.setattr(spot_matching, "TILE_ROWS", 8)
