@@ -52,7 +52,7 @@ class ExportFolder:
     """A CSV file, a folder of them or a glob. Files are told by size and time, so known ones are not even opened.
 
     A file's name is its path below the folder, or below the part of the glob before the first wildcard. With
-    `with_days`, each line also has the day that its file was `written_on`. The files named in `skipped` are never opened.
+    `with_days`, each line also has the day that its file was `written_on`. Files named in `skipped` are not opened.
     """
 
     spark: SparkSession
