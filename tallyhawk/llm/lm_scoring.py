@@ -8,12 +8,12 @@
 No count table is pruned, broadcast or collected, and a very common n-gram is one row per shard.
 
 `count_ngrams` and `score_by_counts` do step 2 as a Spark aggregate and a Spark join, so the tables can be stored and
-used for any number of batches. `score_documents` counts and scores in one go and keeps no table. There the rows between
-one shard and one partition travel together as columns, in about seven bytes each, which shuffles several times less.
+used for any number of batches. `score_documents` counts and scores in one go and keeps no table. Either way the n-grams
+between one shard and one partition travel together as columns, in six or seven bytes each.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +36,9 @@ RUN_BYTES = 2 * 2**20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LARGE_COUNT = 255
-_NGRAMS = "ngram long, n int, count long"
+_NGRAMS = "n int, part int, ngrams binary, counts binary"
 _COUNTS = "shard int, n int, part int, small_counts binary, large_counts array<long>"
+_FOUND = "shard int, n int, part int, counts binary"
 _SCORES = "doc_id long, n_words long, n_top_order long, log10_score double"
 
 
@@ -98,16 +99,28 @@ def score_documents(
     return _scored(shards, joined, score)
 
 
-def count_ngrams(corpus: DataFrame, *, order: int = 3) -> DataFrame:
-    """The count tables of a corpus's `text`: for each `n` from 0 to the order, each `ngram` hash and its `count`."""
+def count_ngrams(corpus: DataFrame, *, order: int = 3, shard_bytes: int = 16 * 2**20) -> DataFrame:
+    """The count tables of a corpus's `text`, for each `n` from 0 to the order.
+
+    The 64-bit hashes are cut into `n_parts` ranges, one for every `shard_bytes` of text. A row holds the `ngrams` of
+    one `part` and their `counts`, both compressed. Every n-gram is there, however rare.
+    """
+    n_parts = _n_shards(corpus, shard_bytes)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], RUN_BYTES):
-                yield from _ngram_rows([_Run(None, *_hashed_words(batch["text"][rows]))], order)
+        for runs in _consecutive_shards(batches, shard_bytes):
+            yield from _ngram_rows(runs, order, n_parts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            keys, counts = _read_ngrams(pa.RecordBatch.from_struct_array(row["sent"].flatten()))
+            by_key = np.argsort(keys)
+            keys, starts = np.unique(keys[by_key], return_index=True)
+            yield _by_part(row["n"][0].as_py(), keys, np.add.reduceat(counts[by_key], starts), n_parts)
 
     exploded = spread_out(corpus, "text").select(clean_text().alias("text")).mapInArrow(explode, _NGRAMS)
-    return exploded.groupBy("ngram", "n").agg(F.sum("count").alias("count"))
+    tables = _gathered(exploded, ["n", "part"], n_parts).mapInArrow(add_up, _NGRAMS)
+    return tables.withColumn("n_parts", F.lit(n_parts))
 
 
 def score_by_counts(
@@ -117,31 +130,44 @@ def score_by_counts(
     are_counted: bool = False,
     order: int = 3,
     backoff: float = 0.4,
-    shard_bytes: int = 4 * 2**20,
+    shard_bytes: int = 16 * 2**20,
 ) -> DataFrame:
-    """Like `score_documents`, by the stored tables of `count_ngrams`, which must reach the order.
+    """Like `score_documents`, by the stored tables of one call of `count_ngrams`, which must reach the order.
 
     If the documents themselves `are_counted` in them, each is scored without its own counts.
     """
     _check_settings(order, backoff)
-    shards, _ = _sharded(documents, shard_bytes)
+    shards, n_shards = _sharded(documents, shard_bytes)
+    (n_parts,) = counts.select("n_parts").first() or (1,)
 
     def explode(shard: pa.Table) -> pa.Table:
-        ngrams = pa.Table.from_batches(_ngram_rows(_runs(shard), order)).drop_columns("count")
+        ngrams = pa.Table.from_batches(_ngram_rows(_runs(shard), order, n_parts)).drop_columns("counts")
         return ngrams.append_column("shard", pa.repeat(shard["shard"][0], len(ngrams)))
 
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            keys, totals = _read_ngrams(row)
+            yield _by_part(row["n"][0].as_py(), keys[totals > 1], totals[totals > 1], n_parts)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_looked_up(row, int(are_counted)) for row in _single_rows(batches))
+
     def score(shard: pa.Table, found: pa.Table) -> pa.Table:
         runs, tables = _runs(shard), []
         for n in range(order + 1):
-            keys, known = _shard_counts(runs, n)[0], found.filter(pc.equal(found["n"], n))
-            totals = np.full(len(keys), int(are_counted))
-            totals[np.searchsorted(keys, known["ngram"].to_numpy().view(np.uint64))] = known["count"].to_numpy()
-            tables.append((keys, totals))
+            totals = found.filter(pc.equal(found["n"], n)).sort_by("part")["counts"]
+            tables.append((_shard_counts(runs, n)[0], _read_counts(totals)))
         return pa.concat_tables(_sum_per_document(run, tables, backoff, are_counted) for run in runs)
 
-    ngrams = shards.groupBy("shard").applyInArrow(explode, "ngram long, n int, shard int")
-    # Most n-grams occur once. If that is in the document itself, its shard need not be told.
-    return _scored(shards, ngrams.join(counts.where(F.col("count") > int(are_counted)), ["ngram", "n"]), score)
+    # Most n-grams occur once. If that is in the document itself, the join can do without them.
+    known = counts.mapInArrow(repeated, _NGRAMS) if are_counted else counts.drop("n_parts")
+    # A part answers the shards in turns, so that a batch far larger than the corpus does not pile up on it.
+    n_turns, keys = math.ceil(n_shards / n_parts), ["n", "part", "turn"]
+    known = known.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(n_turns - 1))))
+    ngrams = shards.groupBy("shard").applyInArrow(explode, "n int, part int, ngrams binary, shard int")
+    asked = _gathered(ngrams.withColumn("turn", F.col("shard") % n_turns), keys, n_parts * n_turns)
+    found = asked.join(known.hint("merge"), keys, "left").mapInArrow(look_up, _FOUND)
+    return _scored(shards, found, score)
 
 
 def _check_settings(order: int, backoff: float) -> None:
@@ -154,10 +180,91 @@ def _scored(shards: DataFrame, joined: DataFrame, score: Callable[[pa.Table, pa.
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words")))
 
 
-def _ngram_rows(runs: Sequence[_Run], order: int) -> Iterator[pa.RecordBatch]:
-    for n in range(order + 1):
-        keys, counts = _shard_counts(runs, n)
-        yield pa.record_batch({"ngram": keys.view(np.int64), "n": np.full(len(keys), n, np.int32), "count": counts})
+def _gathered(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """One row for each key, with the list of what was `sent` to it."""
+    sent = F.collect_list(F.struct(*(name for name in rows.columns if name not in keys)))
+    return rows.repartition(n_tasks, *keys).groupBy(*keys).agg(sent.alias("sent"))
+
+
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _consecutive_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[_Run]]:
+    """Shards of the texts as they come. For counting it does not matter which go together, so none is shuffled."""
+    runs, n_bytes = [], 0
+    for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], RUN_BYTES)):
+        if runs and n_bytes + texts.nbytes > shard_bytes:
+            yield runs
+            runs, n_bytes = [], 0
+        runs.append(_Run(None, *_hashed_words(texts)))
+        n_bytes += texts.nbytes
+    if runs:
+        yield runs
+
+
+def _ngram_rows(runs: Sequence[_Run], order: int, n_parts: int) -> Iterator[pa.RecordBatch]:
+    return (_by_part(n, *_shard_counts(runs, n), n_parts) for n in range(order + 1))
+
+
+def _by_part(n: int, keys: np.ndarray, counts: np.ndarray, n_parts: int) -> pa.RecordBatch:
+    """Sorted n-grams as one row per range of the hash. The gaps between hashes take less room than the hashes."""
+    parts, starts = np.unique((keys >> 32) * n_parts >> 32, return_index=True)
+    gaps = (np.diff(some, prepend=np.uint64(0)) for some in np.split(keys, starts)[1:])
+    columns = {"ngrams": _compressed(gaps), "counts": _compressed(np.split(counts, starts)[1:])}
+    return pa.record_batch({"n": np.full(len(parts), n, np.int32), "part": parts.astype(np.int32), **columns})
+
+
+def _read_ngrams(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and counts in some rows of `_by_part`, end to end."""
+    keys = np.concatenate([np.zeros(0, np.uint64), *map(np.cumsum, _decompressed(rows["ngrams"]))])
+    return keys, _read_counts(rows["counts"])
+
+
+def _read_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *_decompressed(column)]).view(np.int64)
+
+
+def _looked_up(part: pa.RecordBatch, if_absent: int) -> pa.RecordBatch:
+    """For each shard, the counts of the n-grams that it `sent` to one part of a table, in that order."""
+    (keys, totals), sent = _read_ngrams(part), part["sent"].flatten()
+    # A last entry that no hash lies beyond.
+    keys, totals = np.append(keys, np.uint64(2**64 - 1)), np.append(totals, if_absent)
+
+    def counts_of(wanted: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(keys, wanted)
+        return np.where(keys[places] == wanted, totals[places], if_absent)
+
+    counts = _compressed(counts_of(np.cumsum(gaps)) for gaps in _decompressed(sent.field("ngrams")))
+    origin = {name: pa.repeat(part[name][0], len(sent)) for name in ("n", "part")}
+    return pa.record_batch({"shard": sent.field("shard"), **origin, "counts": counts})
+
+
+def _compressed(arrays: Iterable[np.ndarray]) -> pa.Array:
+    """One value per array of whole numbers. Bytes of equal weight are compressed together, as most high ones are 0."""
+    compressor, values = zstandard.ZstdCompressor(level=1), []
+    for numbers in arrays:
+        width = int(numbers.max()).bit_length() // 8 + 1
+        digits = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+        stream, pieces = compressor.compressobj(digits.size), [bytes([len(digits)])]
+        for digit in digits:
+            pieces += stream.compress(digit.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        values.append(b"".join([*pieces, stream.flush()]))
+    return pa.array(values, pa.binary())
+
+
+def _decompressed(values: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    decompressor = zstandard.ZstdDecompressor()
+    for value in values.drop_null().to_pylist():
+        digits = np.frombuffer(decompressor.decompress(value[1:]), np.uint8).reshape(value[0], -1)
+        numbers = np.zeros((digits.shape[1], 8), np.uint8)
+        numbers[:, : len(digits)] = digits.T
+        yield numbers.view("<u8").ravel()
+
+
+def _n_shards(documents: DataFrame, shard_bytes: int) -> int:
+    n_bytes = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    return max(math.ceil(n_bytes / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
 
 
 def _sharded(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
@@ -166,8 +273,7 @@ def _sharded(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     def compress(texts: pa.Array) -> pa.Array:
         return pa.array(map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
 
-    n_bytes = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    n_shards = max(math.ceil(n_bytes / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    n_shards = _n_shards(documents, shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int").alias("shard")
     rows = documents.select(shard, F.col("doc_id").cast("long"), map_texts(compress, "binary").alias("text"))
     return rows.repartition(n_shards, "shard"), n_shards

@@ -17,12 +17,16 @@ UNUSED_EVENTS = (
 
 @dataclass
 class Work:
-    """The number of jobs, the rows that they read, shuffled and wrote, and the physical plan of every statement."""
+    """The number of jobs, the rows that they read, shuffled and wrote, and the physical plan of every statement.
+
+    `bytes_moved` adds up what was shuffled, spilled and written.
+    """
 
     n_jobs: int = 0
     rows_read: int = 0
     shuffled_rows: int = 0
     rows_written: int = 0
+    bytes_moved: int = 0
     plans: list[str] = field(default_factory=list)
 
     def note(self, event):
@@ -35,6 +39,8 @@ class Work:
             self.rows_read += totals.get("internal.metrics.input.recordsRead", 0)
             self.shuffled_rows += totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
             self.rows_written += totals.get("internal.metrics.output.recordsWritten", 0)
+            for name in ("shuffle.write.bytesWritten", "diskBytesSpilled", "output.bytesWritten"):
+                self.bytes_moved += totals.get(f"internal.metrics.{name}", 0)
 
 
 @contextmanager

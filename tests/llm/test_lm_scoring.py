@@ -1,12 +1,14 @@
 """Backoff scores against the recursive definition."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
 
 from tallyhawk.llm.lm_scoring import count_ngrams, score_by_counts, score_documents
 from tallyhawk.sources.scratch import materialize
+from tests.event_log import recorded_work
 from tests.llm.support import documents, invented_text, odd_rows, plain_words
 from tests.support import assert_same_rows, physical_plan, records
 
@@ -66,6 +68,24 @@ def test_stored_counts_score_further_batches_by_a_join(spark):
         assert_same_rows(records(scored), [expected_row(*row, everything, 3) for row in batch])
 
 
+def test_stored_counts_move_few_bytes_per_word(spark):
+    draw, n_texts, n_words = random.Random(0), 200, 1000
+    texts = [" ".join(f"w{draw.randrange(2000)}" for _ in range(n_words)) for _ in range(n_texts)]
+    corpus = materialize(documents(spark, list(enumerate(texts))))
+    with recorded_work(spark) as work:
+        scored = records(score_by_counts(corpus, materialize(count_ngrams(corpus)), are_counted=True))
+    assert_same_rows(scored, records(score_documents(corpus)))
+    assert work.bytes_moved < 55 * n_texts * n_words
+
+
+@pytest.mark.parametrize("text", [None, "", "two words", invented_text(0, 300)], ids=["none", "blank", "short", "long"])
+def test_small_stored_counts_score_a_far_larger_batch(spark, text):
+    stored = materialize(count_ngrams(documents(spark, [] if text is None else [(0, text)])))
+    batch, counts = [(i, f"two words {invented_text(i, 200)}") for i in range(40)], ngram_counts(plain_words(text), 3)
+    scored = score_by_counts(documents(spark, batch), stored, shard_bytes=3_000)
+    assert_same_rows(records(scored), [expected_row(*row, counts, 3) for row in batch])
+
+
 def test_empty_tables_and_a_corpus_without_words(spark):
     assert score_documents(documents(spark, [])).collect() == []
     scored = score_documents(documents(spark, [(1, "lone word"), (2, None)]), documents(spark, []))
