@@ -1,6 +1,7 @@
 """What a task does in a nearest-neighbour search: find the cells that a ball reaches, and search one cell."""
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,35 +15,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances that agree to this many decimals are ties.
 DECIMALS = 9
 DISTANCES_AT_ONCE = 2**18
+# With so few points, or so few pairs of a probe and a point, comparing them all is cheaper than another cut.
+FEW_POINTS = 64
+FEW_PAIRS = 2**13
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A k-d tree whose leaves divide the space. Node k sends values up to `cuts[k]` on `axes[k]` to node 2k.
+    """A k-d tree whose leaves divide the space. Node k sends values up to `cuts[k]` on `axes[k]` to node `lower[k]`.
 
+    The other values go to the node after that one. The root is node 0, and a leaf's `lower` is 0.
     A difference on an axis counts in units of its entry in `scales`.
     """
 
     scales: np.ndarray
     axes: np.ndarray
     cuts: np.ndarray
+    lower: np.ndarray
 
     @classmethod
-    def of_sample(cls, sample: np.ndarray, scales: np.ndarray, depth: int) -> "Cells":
-        """Halve a sample `depth` times, each part on the axis along which it is spread most widely."""
-        axes, cuts, parts = np.zeros(2**depth, int), np.full(2**depth, np.inf), {1: sample}
-        for node in range(1, 2**depth):
-            part = parts.pop(node)
-            if len(part) and np.ptp(part, axis=0).any():
-                medians = np.median(part, axis=0)
-                # The root keeps a few huge values from deciding.
-                axes[node] = axis = np.sqrt(np.abs(part - medians) / scales).mean(axis=0).argmax()
-                values = np.unique(part[:, axis])
-                above = min(np.searchsorted(values, medians[axis], "right"), len(values) - 1)
-                cuts[node] = values[above - 1 : above + 1].mean()
-            is_low = part[:, axes[node]] <= cuts[node]
-            parts[2 * node], parts[2 * node + 1] = part[is_low], part[~is_low]
-        return cls(scales, axes, cuts)
+    def of_sample(cls, sample: np.ndarray, scales: np.ndarray, leaf_rows: int) -> "Cells":
+        """Cut a sample again and again, until its parts have at most `leaf_rows` vectors or cannot be cut."""
+        nodes, parts = [], {0: sample}
+        while parts:
+            first_free = len(nodes) + len(parts)
+            part = parts.pop(len(nodes))
+            axis, cut = _best_cut(part, scales) if len(part) > leaf_rows else (0, np.inf)
+            is_high = part[:, axis] > cut
+            is_cut = 0 < is_high.sum() < len(part)
+            nodes.append((axis, cut, first_free if is_cut else 0))
+            if is_cut:
+                parts[first_free], parts[first_free + 1] = part[~is_high], part[is_high]
+        return cls(scales, *map(np.array, zip(*nodes)))
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """A column of vectors without nulls, one per row."""
@@ -50,41 +54,106 @@ class Cells:
 
     def home(self, vectors: pa.Array) -> pa.Array:
         """The cell that each vector lies in."""
-        points, nodes = self.matrix(vectors), np.ones(len(vectors), np.int64)
-        for _ in range(len(self.cuts).bit_length() - 1):
-            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
-        return pa.array(nodes)
-
-    def within(self, vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        """For each vector, all cells that come within its radius."""
-        points, limits = self.matrix(vectors), radii.to_numpy() * (1 + 1e-9) + 10.0**-DECIMALS
-        rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros_like(points)
-        for _ in range(len(self.cuts).bit_length() - 1):
-            axes = self.axes[nodes]
-            beyond = (points[rows, axes] - self.cuts[nodes]) / self.scales[axes]
-            near, far_gaps = 2 * nodes + (beyond > 0), gaps.copy()
-            far_gaps[np.arange(len(rows)), axes] = beyond
-            reaches = np.hypot.reduce(far_gaps, axis=1, initial=0) <= limits[rows]
-            rows, nodes = np.append(rows, rows[reaches]), np.append(near, near[reaches] ^ 1)
-            gaps = np.concatenate([gaps, far_gaps[reaches]])
-        offsets = np.append(0, np.cumsum(np.bincount(rows)))
+        points, homes = self.matrix(vectors), np.zeros(len(vectors), np.int64)
+        while len(rows := np.flatnonzero(self.lower[homes])):
+            nodes = homes[rows]
+            homes[rows] = self.lower[nodes] + (points[rows, self.axes[nodes]] > self.cuts[nodes])
+        return pa.array(homes)
+
+    def boxes(self, extents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The corners of the box around each node's points, from the `low` and `high` of each `cell` that has any."""
+        lows, highs = (np.full((len(self.cuts), len(self.scales)), end) for end in (np.inf, -np.inf))
+        cells = extents["cell"].to_numpy()
+        lows[cells], highs[cells] = self.matrix(extents["low"]), self.matrix(extents["high"])
+        for node in np.flatnonzero(self.lower)[::-1]:
+            halves = slice(self.lower[node], self.lower[node] + 2)
+            lows[node], highs[node] = lows[halves].min(axis=0), highs[halves].max(axis=0)
+        return lows, highs
+
+    def within(self, vectors: pa.Array, radii: pa.Array, lows: np.ndarray, highs: np.ndarray) -> pa.Array:
+        """For each vector, all cells whose `boxes` come within its radius."""
+        points, limits = self.matrix(vectors), radii.to_numpy()
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
+        found = [(rows[:0], nodes[:0])]
+        while len(rows):
+            reaches = self._reaches(points[rows], limits[rows], lows[nodes], highs[nodes])
+            rows, nodes = rows[reaches], nodes[reaches]
+            is_leaf = self.lower[nodes] == 0
+            found.append((rows[is_leaf], nodes[is_leaf]))
+            rows, nodes = np.repeat(rows[~is_leaf], 2), (self.lower[nodes[~is_leaf], None] + [0, 1]).ravel()
+        rows, nodes = map(np.concatenate, zip(*found))
+        offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=len(points))))
         return pa.ListArray.from_arrays(offsets, nodes[np.argsort(rows, kind="stable")])
 
     def nearest(self, probes: pa.Table, points: pa.Table, k: int) -> pa.Table:
-        """Each probe's `k` nearest points under another id that are within its `radius`, and all that tie with them."""
-        empty = {"probe": np.zeros(0, np.int64), "invoice_id": pa.array([], pa.string())}
-        hits = [pa.table({**empty, "distance": np.zeros(0), "rounded": np.zeros(0)})]
-        targets, ids = self.matrix(points["vector"]).T.copy(), points["invoice_id"].combine_chunks()
-        codes, step = pc.index_in(ids, ids).to_numpy(), DISTANCES_AT_ONCE // max(len(points), 1) + 1
-        for block in probes.to_batches(step) if len(points) else ():
-            with np.errstate(over="ignore"):
-                axes = zip(self.matrix(block["vector"]).T, targets, self.scales)
-                distances = np.sqrt(sum(((ours[:, None] - theirs) / scale) ** 2 for ours, theirs, scale in axes))
-                rounded = distances.round(DECIMALS)
-            rounded[pc.index_in(block["invoice_id"], ids).fill_null(-1).to_numpy()[:, None] == codes] = np.nan
-            last = min(k, len(points)) - 1
-            limits = np.fmin(np.partition(rounded, last, axis=1)[:, last], block["radius"].to_numpy())
-            found = np.nonzero(rounded <= limits[:, None])
-            pairs = {"probe": block["probe"].take(found[0]), "invoice_id": ids.take(found[1])}
-            hits.append(pa.table({**pairs, "distance": distances[found], "rounded": rounded[found]}))
-        return pa.concat_tables(hits)
+        """Hits that include each probe's `k` nearest points under another id within its `radius`, and all ties."""
+        ours, theirs = self.matrix(probes["vector"]), self.matrix(points["vector"]).T.copy()
+        ids, limits = points["invoice_id"].combine_chunks(), probes["radius"].to_numpy().copy()
+        codes, own = pc.index_in(ids, ids).to_numpy(), pc.index_in(probes["invoice_id"], ids).fill_null(-1).to_numpy()
+
+        def compare(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+            axes = zip(ours[rows].T, theirs.take(places, axis=1), self.scales)
+            distances = np.sqrt(sum(((one[:, None] - other) / scale) ** 2 for one, other, scale in axes))
+            rounded = distances.round(DECIMALS)
+            rounded[own[rows, None] == codes[places]] = np.nan
+            if len(places) >= k:
+                limits[rows] = np.fmin(np.partition(rounded, k - 1, axis=1)[:, k - 1], limits[rows])
+            found = np.nonzero(rounded <= limits[rows, None])
+            return rows[found[0]], places[found[1]], distances[found], rounded[found]
+
+        hits = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0))]
+        with np.errstate(over="ignore"):
+            # A first look around each probe only tightens its limit.
+            for block in self._blocks(ours, theirs, limits, enough=k):
+                compare(*block)
+            hits += (compare(*block) for block in self._blocks(ours, theirs, limits, enough=len(points)))
+        rows, places, distances, rounded = map(np.concatenate, zip(*hits))
+        pairs = {"probe": probes["probe"].take(rows), "invoice_id": ids.take(places)}
+        return pa.table({**pairs, "distance": distances, "rounded": rounded}).filter(rounded <= limits[rows])
+
+    def _blocks(
+        self, ours: np.ndarray, theirs: np.ndarray, limits: np.ndarray, enough: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cut the points into small boxes, and yield the probes that reach each one, with the points in it.
+
+        A probe does not cross a cut if there are more than `enough` points on its side. Limits may shrink meanwhile.
+        """
+        parts = [(np.arange(len(ours)), np.arange(theirs.shape[1]))]
+        while parts:
+            rows, places = parts.pop()
+            if not len(rows) or not len(places):
+                continue
+            targets = theirs.take(places, axis=1)
+            low, high = targets.min(axis=1), targets.max(axis=1)
+            rows = rows[self._reaches(ours[rows], limits[rows], low, high)]
+            axis = ((high - low) / self.scales).argmax()
+            cut = low[axis] / 2 + high[axis] / 2
+            is_high = targets[axis] > cut
+            if len(places) > FEW_POINTS and len(rows) * len(places) > FEW_PAIRS and 0 < is_high.sum() < len(places):
+                for side in (False, True):
+                    half = places[is_high == side]
+                    must_cross = len(places) - len(half) <= enough
+                    parts.append((rows[must_cross | ((ours[rows, axis] > cut) == side)], half))
+            else:
+                step = DISTANCES_AT_ONCE // len(places) + 1
+                yield from ((rows[start : start + step], places) for start in range(0, len(rows), step))
+
+    def _reaches(self, points: np.ndarray, radii: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether each ball may touch its box, with room for rounding."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            gaps = np.fmax(np.fmax(low - points, points - high), 0) / self.scales
+            return np.sqrt((gaps**2).sum(axis=1)) <= radii * (1 + 1e-9) + 10.0**-DECIMALS
+
+
+def _best_cut(part: np.ndarray, scales: np.ndarray) -> tuple[int, float]:
+    """The axis and value of the cut that removes the most variance, with at least two vectors on either side.
+
+    Unlike a cut at the median, it sets rare and far-off kinds of points apart, among which unusual probes search.
+    """
+    values, n_below = np.sort(part, axis=0), np.arange(2, len(part) - 1)[:, None]
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = np.cumsum((values - values.mean(axis=0)) / scales, axis=0)[1:-2]
+        gains = np.nan_to_num(np.abs(sums) / np.sqrt(n_below * (len(part) - n_below)))
+    below, above = values[1:-2], values[2:-1]
+    place, axis = np.unravel_index(np.where(below < above, gains, -1).argmax(), gains.shape)
+    return axis, below[place, axis] / 2 + above[place, axis] / 2

@@ -1,7 +1,8 @@
 """The past invoices that are most like a flagged one, whoever sent them, by exact nearest-neighbour search.
 
-The feature space is cut into cells of about equal population. Each flagged invoice first searches its own cell, which
-bounds how far its neighbours can be, and then only the cells that come that near.
+The feature space is cut into cells of bounded population, with rare kinds of invoices in cells of their own. Each
+flagged invoice first searches its own cell, which bounds how far its neighbours can be, and then only the cells whose
+points come that near.
 """
 
 import math
@@ -20,9 +21,9 @@ from tallyhawk.session import rows_per_task
 from tallyhawk.sources.scratch import materialize
 
 N_PRECEDENTS = 8
-CELLS_PER_TASK = 8
-# The sample that the cuts come from has at most 2^14 * 16 vectors. Larger tables have larger cells, cut into tiles.
-MAX_DEPTH = 14
+CELLS_PER_TASK = 2
+# The sample that the cuts come from has at most this many vectors. Larger tables have larger cells, cut into tiles.
+MAX_SAMPLES = 2**14 * 16
 SAMPLES_PER_CELL = 16
 
 _PAST_COLUMNS = ("invoice_id", "vendor", "amount_czk", "is_anomaly")
@@ -49,40 +50,62 @@ def find_precedents(batches: DataFrame, history: DataFrame, bundle: Bundle, k: i
 
 def nearest_neighbours(probes: DataFrame, points: DataFrame, scales: np.ndarray, k: int) -> DataFrame:
     """The `invoice_id`, `distance` and `rank` of each stored `probe`'s nearest points. Both have `vector` and id."""
-    # Of any number of equal vectors only the first ids can be chosen: k of them, and one more for the probe's own.
-    points = materialize(top_rows(points, ["vector"], ["invoice_id"], k + 1).drop("rank"))
+    points = materialize(points)
     cells = _plan_cells(points, scales, max(rows_per_task(points.sparkSession) // CELLS_PER_TASK, 2 * k))
 
     @F.arrow_udf("long")
     def home(vectors: pa.Array) -> pa.Array:
         return cells.home(vectors)
 
+    points = materialize(_without_surplus_copies(points, k).withColumn("cell", home("vector")))
+    extents = materialize(_extents(points, len(scales)))
+    lows, highs = cells.boxes(extents.toArrow())
+
     @F.arrow_udf("array<long>")
     def within(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        return cells.within(vectors, radii)
+        return cells.within(vectors, radii, lows, highs)
 
-    points = materialize(points.withColumn("cell", home("vector")))
     at_home = materialize(probes.withColumn("cell", home("vector")))
-    first = materialize(_search(at_home.withColumn("radius", F.lit(math.inf)), points, cells, k))
+    first = materialize(_search(at_home.withColumn("radius", F.lit(math.inf)), points, extents, cells, k))
     radii = first.where(F.col("rank") == k).selectExpr("probe", "rounded AS radius")
     bounded = at_home.withColumnRenamed("cell", "home").join(radii, "probe", "left").fillna(math.inf, "radius")
     visits = bounded.withColumn("cell", F.explode(within("vector", "radius"))).where("cell != home").drop("home")
-    return _best(first.union(_search(materialize(visits), points, cells, k)).drop("rank"), k).drop("rounded")
+    further = _search(materialize(visits), points, extents, cells, k)
+    return _best(first.union(further).drop("rank"), k).drop("rounded")
+
+
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of any number of equal vectors only the first ids can be chosen: k of them, and one more for the probe's own.
+
+    Hashes are counted first, so that only the vectors with more copies than that are sorted.
+    """
+    hashed = points.withColumn("digest", F.xxhash64("vector"))
+    crowds = materialize(hashed.groupBy("digest").count().where(F.col("count") > k + 1))
+    if crowds.isEmpty():
+        return points
+    marked = join_skewed(hashed, crowds, ["digest"])
+    firsts = top_rows(marked.where("count IS NOT NULL"), ["digest", "vector"], ["invoice_id"], k + 1)
+    return marked.where("count IS NULL").select(*points.columns).union(firsts.select(*points.columns))
 
 
 def _plan_cells(points: DataFrame, scales: np.ndarray, cell_rows: int) -> Cells:
-    n_points = max(points.count(), 1)
-    depth = min((n_points // cell_rows).bit_length(), MAX_DEPTH)
-    sample = points.select("vector").sample(min(1.0, 2**depth * SAMPLES_PER_CELL / n_points), seed=0).toArrow()
-    return Cells.of_sample(np.reshape(sample["vector"].to_pylist(), (-1, len(scales))), scales, depth)
+    share = min(1.0, SAMPLES_PER_CELL / cell_rows, MAX_SAMPLES / max(points.count(), 1))
+    sample = points.select("vector").sample(share, seed=0).toArrow()
+    return Cells.of_sample(np.reshape(sample["vector"].to_pylist(), (-1, len(scales))), scales, SAMPLES_PER_CELL)
+
+
+def _extents(points: DataFrame, n_axes: int) -> DataFrame:
+    """One row per cell: its number of points, and their least and greatest value on each axis."""
+    low, high = (F.array(*(end(F.col("vector")[axis]) for axis in range(n_axes))) for end in (F.min, F.max))
+    return points.groupBy("cell").agg(F.count("*").alias("count"), low.alias("low"), high.alias("high"))
 
 
-def _search(visits: DataFrame, points: DataFrame, cells: Cells, k: int) -> DataFrame:
+def _search(visits: DataFrame, points: DataFrame, extents: DataFrame, cells: Cells, k: int) -> DataFrame:
     """Each probe's best hits in the cells that it visits. A cell with many points or visitors is a grid of tiles."""
-    n_tiles = F.ceil(F.count("*") / rows_per_task(points.sparkSession))
-    heights = visits.groupBy("cell").agg(n_tiles.alias("height"))
+    n_tiles = F.ceil(F.col("count") / rows_per_task(points.sparkSession))
+    heights = visits.groupBy("cell").count().select("cell", n_tiles.alias("height"))
     # One row per cell.
-    grids = F.broadcast(heights.join(points.groupBy("cell").agg(n_tiles.alias("width")), "cell"))
+    grids = F.broadcast(heights.join(extents.select("cell", n_tiles.alias("width")), "cell"))
     across = ("pmod(xxhash64(probe), height) AS y", "explode(sequence(0L, width - 1)) AS x")
     down = ("explode(sequence(0L, height - 1)) AS y", "pmod(xxhash64(invoice_id), width) AS x")
     visitors = visits.join(grids, "cell").selectExpr(*visits.columns, *across).groupBy("cell", "y", "x")

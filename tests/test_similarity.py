@@ -76,6 +76,36 @@ def test_a_probe_visits_only_the_cells_around_it(spark):
     assert Counter(hit.distance for hit in hits) == {1.0: 2 * probes.count()} and work.shuffled_rows < 100_000
 
 
+def test_unusual_probes_do_not_visit_every_cell(spark):
+    # One point in 400 is far out on the third axis, as all probes are. Half of those are alone on the fourth.
+    rng = np.random.default_rng(0)
+    past, new = (np.pad(rng.normal(size=(n, 2)), [(0, 0), (0, 2)]) for n in (8_000, 1_000))
+    past[::400, 2], new[:, 2], new[::2, 3] = 20, 20, 30
+    schema = "probe long, invoice_id string, vector array<double>"
+    points, probes = (
+        materialize(spark.createDataFrame([(i, f"{name}{i}", row) for i, row in enumerate(rows.tolist())], schema))
+        for name, rows in (("past", past), ("new", new))
+    )
+    with overridden(spark, {ROWS_PER_TASK_SETTING: "100"}), recorded_work(spark) as work:
+        hits = nearest_neighbours(probes, points.drop("probe"), np.ones(4), k=3).collect()
+    nearest = (np.argsort(np.linalg.norm(past - vector, axis=1))[:3] for vector in new)
+    expected = [(probe, rank, f"past{i}") for probe, ids in enumerate(nearest) for rank, i in enumerate(ids, 1)]
+    assert sorted((hit.probe, hit.rank, hit.invoice_id) for hit in hits) == expected
+    assert work.shuffled_rows < 60_000
+
+
+def test_a_large_cell_is_searched_exactly_despite_ties_copies_and_outliers(spark):
+    vectors, scales = np.random.default_rng(1).standard_cauchy((6_000, 3)).round(), np.array([1, 2, 0.5])
+    rows = [(i, f"{i:04d}", vector) for i, vector in enumerate(vectors.tolist())]
+    points = materialize(spark.createDataFrame(rows, "probe long, invoice_id string, vector array<double>"))
+    hits = nearest_neighbours(points.where("probe < 500"), points.drop("probe"), scales, k=8).collect()
+    expected = []
+    for probe in range(500):
+        order = np.argsort(np.linalg.norm((vectors - vectors[probe]) / scales, axis=1).round(9), kind="stable")
+        expected += [(probe, rank, f"{i:04d}") for rank, i in enumerate(order[order != probe][:8], 1)]
+    assert sorted((hit.probe, hit.rank, hit.invoice_id) for hit in hits) == expected
+
+
 def test_lookalikes_match_all_pairs_among_crowded_names(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(lookalikes, "NAMES_PER_KEY", 3)
     rng = random.Random(0)
