@@ -3,6 +3,9 @@
 The index is partitioned by set length, and a set is entered only under its rarest few signatures: two sets that are
 alike enough must share one of those. Each list of the index is first compared with one member, its pivot, which
 settles a crowd of near copies at one comparison each. Only members that this leaves in different groups meet again.
+
+Two sets that first meet in a list share none of their rarer signatures. So members of one size that are equal from the
+list's signature on are twins there: one of them meets the other members, and what it finds holds for them all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,23 +49,28 @@ def spot_groups(documents: DataFrame, *, threshold: float = 0.8, spots: Spots =
 def _label_sets(nodes: DataFrame, threshold: float) -> DataFrame:
     sets = materialize(_shared_parts(nodes, threshold))
     entries = _index(sets, threshold)
-    # The set with the fewest signatures of its own is the likeliest to lie in the middle of a crowd.
-    lists = entries.groupBy("bucket").agg(F.expr("min(struct(n_own, node)).node AS pivot"), F.expr("count(*) AS n"))
+    lists = entries.groupBy("bucket").agg(F.expr("min(struct(oddness, node)).node AS pivot"), F.expr("count(*) AS n"))
     members = materialize(join_lookup(entries, lists.where("n > 1"), ["bucket"], "inner", row_id="node"))
 
     with_pivots = members.where("node != pivot").selectExpr("node AS a", "pivot AS b")
-    labels = label_components(_verified(with_pivots, sets, threshold))
+    labels = label_components(_verified(with_pivots, sets, threshold).select("a", "b"))
     members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = materialize(_verified(_candidates_across_groups(materialize(members), threshold), sets, threshold))
+    further = materialize(_links_across_groups(materialize(members.drop("oddness", "pivot", "n")), sets, threshold))
     return labels if further.isEmpty() else label_components(further.union(labels.select("node", "component")))
 
 
 def _shared_parts(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Each set's `size`, `partition` and shared `signatures`, rarest first, if those are enough for a link."""
+    """Each set's `size`, `partition` and shared `signatures`, rarest first, if those are enough for a link.
+
+    Its `oddness` counts the signatures that are at most half as common as its median one, less all the others. It is
+    least in the middle of a crowd, for the set that has all that most members have and nothing else.
+    """
     postings = nodes.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = postings.groupBy("signature").count().where("count > 1")
     by_node = join_lookup(postings, shared, ["signature"], "inner", row_id="node").groupBy("node", "size")
-    sets = by_node.agg(F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"].alias("signatures"))
+    ranked = by_node.agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked"))
+    n_usual = "size(filter(ranked, one -> 2 * one.count > ranked[int(size(ranked) / 2)].count))"
+    sets = ranked.selectExpr("node", "size", "ranked.signature AS signatures", f"size - 2 * {n_usual} AS oddness")
     can_link = F.size("signatures") >= threshold * F.col("size") - _ROUNDING
     return sets.where(can_link).withColumn("partition", length_partition(F.col("size"), threshold))
 
@@ -74,9 +82,39 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """
     n_shared = F.size("signatures")
     first = F.slice("signatures", 1, (n_shared + 1 - F.ceil(threshold * F.col("size") - _ROUNDING)).cast("int"))
-    placed = sets.select("node", "size", "partition", n_shared.alias("n_shared"), F.posexplode(first))
+    placed = sets.select("node", "size", "oddness", "partition", n_shared.alias("n_shared"), F.posexplode(first))
     buckets = "explode(array(xxhash64(col, partition), xxhash64(col, partition + 1))) AS bucket"
-    return placed.selectExpr("node", "size", "size - n_shared AS n_own", "n_shared - pos AS n_left", buckets)
+    return placed.selectExpr("node", "size", "oddness", "n_shared - pos AS n_left", buckets)
+
+
+def _links_across_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (`a`, `b`) that join all groups between which a list holds a link."""
+    split = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_split")).where("is_split")
+    members = materialize(join_lookup(members, split.select("bucket"), ["bucket"], "inner", row_id="node"))
+    members = materialize(members.join(_tails(sets, members), ["node", "n_left"]))
+    # Twins of several groups have to meet every other member, so they get a label that no group has.
+    group = F.expr("if(min(component) = max(component), min(component), -1 - min(node)) AS component")
+    kind = ["bucket", "size", "n_left", "tail"]
+    leaders = materialize(members.groupBy(*kind).agg(F.min("node").alias("node"), group))
+
+    links = materialize(_verified(_candidates_across_groups(leaders, threshold), sets, threshold))
+    ends = links.selectExpr("stack(2, a, a_left, b, b_left) AS (leader, n_enough)")
+    shortest = ends.groupBy("leader").agg(F.min("n_enough").alias("n_enough"))
+    mixed = leaders.where("component < 0").selectExpr(*kind, "node AS leader")
+    twins = materialize(join_lookup(members, mixed, kind, "inner", row_id="node").where("node != leader"))
+    n_enough = F.least("n_enough", _least_overlap(F.col("size"), F.col("size"), threshold))
+    followers = join_lookup(twins, shortest, ["leader"], row_id="node").where(F.col("n_left") >= n_enough)
+    return links.select("a", "b").union(followers.select("node", "leader"))
+
+
+def _tails(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """For each `node` among the members, a hash of its last `n_left` signatures as their `tail`."""
+    shortest = members.groupBy("node").agg(F.min("n_left").alias("n_last"))
+    last = "aggregate(slice(signatures, -n_last, n_last), 0L, (so_far, one) -> so_far ^ one)"
+    steps = f"posexplode(array_prepend(reverse(slice(signatures, 1, size(signatures) - n_last)), {last}))"
+    placed = sets.join(shortest, "node").selectExpr("node", "n_last", steps)
+    tail = "bit_xor(col) OVER (PARTITION BY node ORDER BY pos) AS tail"
+    return placed.selectExpr("node", "n_last + pos AS n_left", tail)
 
 
 def _candidates_across_groups(members: DataFrame, threshold: float) -> DataFrame:
@@ -101,13 +139,19 @@ def _candidates_across_groups(members: DataFrame, threshold: float) -> DataFrame
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct candidates (`a`, `b`) whose sets are alike enough."""
+    """The distinct candidates (`a`, `b`) whose sets are alike enough.
+
+    The last `a_left` signatures of the one, like the last `b_left` of the other, hold all the overlap that is needed.
+    """
     both = pairs = materialize(candidates.distinct())
     for side, other in ("ab", "ba"):
         named = sets.selectExpr(f"node AS {side}", f"size AS {side}_size", f"signatures AS {side}_set")
         both = join_skewed(both, named, [side], "inner", row_id=other, same_keys=pairs)
     n_needed = _least_overlap(F.col("a_size"), F.col("b_size"), threshold)
-    return both.where(F.size(F.array_intersect("a_set", "b_set")) >= n_needed).select("a", "b")
+    overlap = F.array_intersect("a_set", "b_set")
+    decisive = F.try_element_at(overlap, -F.greatest(F.ceil(n_needed), F.lit(1)).cast("int"))
+    lefts = {f"{side}_left": F.size(f"{side}_set") + 1 - F.array_position(f"{side}_set", decisive) for side in "ab"}
+    return both.where(F.size(overlap) >= n_needed).withColumns(lefts).select("a", "b", *lefts)
 
 
 def _least_overlap(size: Column, other_size: Column, threshold: float) -> Column:

@@ -11,6 +11,7 @@ import regex
 from tallyhawk.llm import spot_matching
 from tallyhawk.llm.spot_matching import spot_groups
 from tallyhawk.llm.spot_signatures import ANCHORS, STOP_WORDS, Spots, compare_texts
+from tallyhawk.sources.scratch import materialize
 from tests.event_log import recorded_work
 from tests.llm.support import awkward_texts, documents, in_order, invented_text, odd_rows, smallest_ids, tuples
 
@@ -99,5 +100,25 @@ def test_groups_match_all_pairs_without_python_workers(spark, as_if_huge, monkey
     assert not [plan for plan in work.plans if regex.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plan)]
 
 
+def test_a_crowd_around_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up texts: one passage, less a few of its first words and with some rare ones. Each word is a signature.
+    draw, passage, texts = random.Random(0), [f"word{i}" for i in range(15)], []
+    for _ in range(900):
+        rare = [f"rare{i}" for i in draw.sample(range(2000), draw.randrange(1, 4))]
+        texts.append(" ".join(draw.sample(passage[:6], draw.randrange(3, 6)) + passage[6:] + rare))
+    sets, n_pairs, candidates = [set(text.split()) for text in texts], [], spot_matching._candidates_across_groups
+
+    def counted(*arguments):
+        pairs = materialize(candidates(*arguments))
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spot_matching, "_candidates_across_groups", counted)
+    groups = spot_groups(documents(spark, list(enumerate(texts))), spots=Spots(chain_words=0))
+    expected = smallest_ids(list(range(len(texts))), lambda i, j: jaccard(sets[i], sets[j]) >= 0.8)
+    assert tuples(groups, "doc_id", "component_id") == in_order(enumerate(expected))
+    assert sum(n_pairs) < 2 * len(texts)
+
+
 def test_no_rows_give_no_rows(spark):
     assert compare_texts(documents(spark, [])).collect() == spot_groups(documents(spark, [])).collect() == []
