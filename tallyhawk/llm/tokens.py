@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tallyhawk.llm.arrays import cut_bytes, flat_bytes, offsets_of
 from tallyhawk.llm.columns import text_slices
@@ -75,6 +76,9 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._specials_as_text
+        # A BPE's word cache outlives it, even if cleared, so every task would leave megabytes in its reused worker.
+        if isinstance(tokenizer.model, BPE) and hasattr(BPE, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     def bound_to(self, tokenizer: Tokenizer) -> Callable[[pa.RecordBatch], Iterator[Encoded]]:

@@ -1,16 +1,20 @@
 """The vectorised splitters give what their one-text-at-a-time equivalents give."""
 
 import os
+from concurrent.futures import ProcessPoolExecutor
 from itertools import pairwise
+from multiprocessing import get_context
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.shuffle import get_used_memory
 from tokenizers import Tokenizer
 
 from tallyhawk.llm.columns import text_slices
-from tallyhawk.llm.tokens import TextEncoder
+from tallyhawk.llm.tokens import TextEncoder, default_tokenizer_path
 from tallyhawk.llm.words import split_words
 from tests.llm.support import awkward_texts, plain_words
 
@@ -48,3 +52,21 @@ def test_ids_are_those_of_the_tokenizer(spark, name, specials_as_text):
     for texts, (_, ids, offsets) in zip(columns, encoded, strict=True):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
+def megabytes_after_each_task(n_tasks):
+    """Run tasks that each meet 10,000 new words one after another in this process, as a reused worker does."""
+    session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value)))
+    encoder, used = TextEncoder(session, default_tokenizer_path()), []
+    for task in range(n_tasks):
+        text = " ".join(str(10**12 + 10_000 * task + number) for number in range(10_000))
+        list(encoder.encode([pa.record_batch({"text": [text]})]))
+        used.append(get_used_memory())
+    return used
+
+
+def test_a_worker_does_not_grow_with_the_tasks_that_it_has_run():
+    # In a new process, since memory that other tests have freed would hide the growth.
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        used = worker.submit(megabytes_after_each_task, 20).result()
+    assert used[-1] - used[3] < 20
